@@ -1,0 +1,27 @@
+"""A speech client for dry runs, before a real speech model is connected."""
+
+import io
+import wave
+
+from convoqa.models.backends import Client, Request
+
+
+class UnreadableAudio(Exception):
+    """The bytes are not PCM audio in a WAV container."""
+
+
+def connect_dry_run() -> Client:
+    """A client that decodes each file as a speech service would, but recognises no words.
+
+    It shows which files a real model would refuse, and costs nothing.
+    """
+    return _describe_audio
+
+
+def _describe_audio(request: Request) -> str:
+    try:
+        with wave.open(io.BytesIO(request.content)) as audio:
+            seconds = audio.getnframes() // audio.getframerate()
+            return f"[{seconds} s of audio at {audio.getframerate()} Hz, not transcribed]"
+    except (wave.Error, EOFError, RuntimeError, ZeroDivisionError) as error:
+        raise UnreadableAudio(request.subject_id) from error

@@ -1,0 +1,168 @@
+"""Prose about calls: summaries, coaching notes, and checks on stored summaries."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from convoqa.functions import judgements
+from convoqa.functions.expressions import literal, literals, named, record
+from convoqa.functions.masking import without_identifiers
+from convoqa.functions.numbers import half_up, weighted_mean
+from convoqa.functions.phrases import any_of
+from convoqa.functions.replies import yes_or_no
+from convoqa.functions.text import sentences, shortened, spaced_words, word_count, words
+from convoqa.models import prompts
+from convoqa.models.backends import Backend
+from convoqa.models.lexicon import Lexicon
+from convoqa.models.rubric import Rubric
+from convoqa.operators.call_cues import BY_AGENT, BY_CALLER, agent_hits
+from convoqa.session import materialize
+from convoqa.vocabulary import SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
+
+# Shares of all spoken words. Commoner words are grammar and courtesy; rarer ones are names and slips.
+_TOPICAL_SHARE = (1 / 20_000, 1 / 700)
+
+# A word belongs to the summariser's own phrasing if it makes up at least this share of all summary
+# words, and the transcript lacks it in at least this share of its uses.
+_PHRASING_SHARE = 1 / 2_000
+_PHRASING_ABSENCE = 0.2
+
+
+def summarize_calls(lines: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFrame:
+    """Each call's ``call_summary``: the caller's most telling sentence, and the agent's if it fits.
+
+    Every sentence is weighed by its topical words, which are learned from the whole export. Early
+    sentences of the caller count for more, since that is where the reason for calling is given.
+    """
+    topical = f"regexp_count({spaced_words('sentence')}, {literal(f' {any_of(_topical_words(lines))}(?= )')})"
+    weighed = lines.selectExpr("*", f"explode_outer({sentences('transcribed_text')}) AS sentence").selectExpr(
+        "*", rf"IF(sentence RLIKE r'[\p{{L}}\p{{N}}]', {topical}, NULL) AS weight"
+    )
+
+    def best(speaker: str, weight: str) -> str:
+        candidate = f"struct({weight} AS weight, -line_num, sentence)"
+        return shortened(without_identifiers(f"max(IF({speaker} AND weight >= 0, {candidate}, NULL)).sentence"), max_words - 1)
+
+    chosen = weighed.groupBy("interaction_id").agg(
+        *named(
+            caller=f"concat('Caller: ', {best(BY_CALLER, 'weight / greatest(line_num, 1)')})",
+            agent=f"concat('Agent: ', {best(BY_AGENT, 'weight')})",
+        )
+    )
+    both = "concat(caller, ' ', agent)"
+    summary = f"coalesce(IF({word_count(both)} <= {max_words}, {both}, NULL), caller, agent, 'Nobody spoke.')"
+    return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
+
+
+def _topical_words(lines: DataFrame) -> list[str]:
+    """The words of middling frequency. Their lowest share bounds how many there can be."""
+    spoken = lines.selectExpr(f"explode({words('transcribed_text')}) AS word")
+    frequent = _with_share(spoken.groupBy("word").agg(*named(uses="count(*)")))
+    topical = frequent.where(F.col("share").between(*_TOPICAL_SHARE)).where("word NOT RLIKE '[0-9]'")
+    return [row.word for row in topical.collect()]
+
+
+def _with_share(word_uses: DataFrame) -> DataFrame:
+    counted = materialize(word_uses)
+    return counted.withColumn("share", F.col("uses") / counted.selectExpr("sum(uses)").scalar())
+
+
+def coaching_notes(lines: DataFrame, rubric: Rubric, cues: DataFrame) -> DataFrame:
+    """Each call's ``assessment`` and ``coaching_notes``.
+
+    The assessment quotes what the agent did best. The advice names any broken rule, and then the
+    criterion on which most of the overall score was lost, with a phrase to try.
+    """
+    lexicon = Lexicon(cues, "rubric", "violation")
+    per_label = (
+        agent_hits(lines, lexicon)
+        .groupBy("interaction_id", "hit.task", "hit.label")
+        .agg(*named(cues="1 + int(min(hit.cue_id) != max(hit.cue_id))", first="min(struct(line_num, hit.phrase))"))
+        .selectExpr("*", """concat('"', first.phrase, '" in line ', first.line_num) AS quote""")
+    )
+    calls = per_label.groupBy("interaction_id").agg(
+        *named(
+            heard="map_from_entries(collect_list(IF(task = 'rubric', struct(label, struct(cues, quote)), NULL)))",
+            breach="min(IF(task = 'violation', struct(first, label, quote), NULL))",
+        )
+    )
+    scores = {name: judgements.cue_score(f"coalesce(heard[{literal(name)}].cues, 0)") for name in rubric.categories}
+    examples = lexicon.first_phrases("rubric")
+    strengths, gaps = [record(rank="0D", criterion="string(NULL)", text="'No criterion was met.'")], []
+    gaps.append(record(rank="1e-9D", criterion="string(NULL)", text="'Every criterion was met; keep it up.'"))
+    for criterion in rubric.criteria:
+        name, score = criterion.category, scores[criterion.category]
+        praise = f"concat({literal(f'Strongest on {_spoken(name)}, with ')}, heard[{literal(name)}].quote, '.')"
+        advice = [f"Work on {_spoken(name)}", criterion.behaviour, name in examples and f'Try saying "{examples[name]}"']
+        strengths.append(record(rank=f"nullif({score} - 1, 0) * {criterion.weight!r}D", criterion=literal(name), text=praise))
+        gaps.append(
+            record(
+                rank=f"(5 - {score}) * {criterion.weight!r}D",
+                criterion=literal(name),
+                text=literal(". ".join(filter(None, advice)) + "."),
+            )
+        )
+    ranked = calls.selectExpr(
+        "*",
+        f"{half_up(rubric.weighted_score(scores), 2)} AS overall_qa_score",
+        f"array_max(array({', '.join(strengths)})) AS strength",
+        f"array_max(array({', '.join(gaps)})) AS gap",
+    )
+    warning = "concat('Never say ', breach.quote, ': it counts as ', replace(breach.label, '_', ' '), '.')"
+    return ranked.selectExpr(
+        "interaction_id",
+        "overall_qa_score",
+        "strength.criterion AS strongest_criterion",
+        "gap.criterion AS weakest_criterion",
+        "concat_ws(' ', concat('Scores ', overall_qa_score, ' of 5.'), strength.text) AS assessment",
+        f"concat_ws(' ', {warning}, gap.text) AS coaching_notes",
+    )
+
+
+def _spoken(category: str) -> str:
+    return category.replace("_", " ")
+
+
+def judge_faithfulness(scorecard: DataFrame, judge: Backend | None = None, tolerance: float = 1.0) -> DataFrame:
+    """For each scored call, whether its summary and its overall score are backed by the call itself.
+
+    ``unsupported_words`` are those of the summary that the transcript lacks, apart from phrasing
+    that the summariser uses everywhere. The summary is faithful if there are none or, given a
+    ``judge``, if that says so. The overall score is consistent if it lies within ``tolerance`` of
+    the mean criterion score. What is missing is left unjudged, and fails nothing.
+    """
+    if judge is None:
+        asked = scorecard.selectExpr("*", f"string(NULL) AS {prompts.FAITHFULNESS.reply_column}")
+    else:
+        evidence = r"concat('Summary: ', call_summary, '\n\nTranscript:\n', full_transcript)"
+        asked = judge.ask(scorecard, "interaction_id", evidence, [prompts.FAITHFULNESS])
+    usable_scores = ((f"IF({name} BETWEEN 1 AND 5, {name}, NULL)", 1.0) for name in score_columns(TRANSCRIPT_CRITERIA))
+    compared = materialize(
+        asked.selectExpr(
+            "interaction_id",
+            "evaluated_at",
+            "overall_qa_score",
+            f"{half_up(weighted_mean(usable_scores), 2)} AS criteria_mean",
+            f"{yes_or_no(prompts.FAITHFULNESS.reply_column)} AS judge_agrees",
+            f"IF(call_summary IS NULL, NULL, array_distinct({words('call_summary')})) AS stated",
+            f"array_except(stated, {words('full_transcript')}) AS absent",
+        )
+    )
+    phrasing = f"cast(array({literals(_summary_phrasing(compared))}) AS array<string>)"
+    return compared.selectExpr(
+        "interaction_id",
+        "evaluated_at",
+        f"array_join(array_except(absent, {phrasing}), ',') AS unsupported_words",
+        "coalesce(judge_agrees, unsupported_words = '') AS summary_faithful",
+        "overall_qa_score",
+        "criteria_mean",
+        f"{half_up('abs(overall_qa_score - criteria_mean)', 2)} <= {tolerance} AS score_consistent",
+        "(summary_faithful AND score_consistent) IS NOT FALSE AS passed",
+    )
+
+
+def _summary_phrasing(compared: DataFrame) -> list[str]:
+    """The words with which the summariser habitually paraphrases. Their lowest share bounds their number."""
+    uses = compared.selectExpr("explode(stated) AS word", "absent").groupBy("word")
+    counted = _with_share(uses.agg(*named(uses="count(*)", absences="count_if(array_contains(absent, word))")))
+    habitual = counted.where(f"share >= {_PHRASING_SHARE} AND absences >= greatest(2, {_PHRASING_ABSENCE} * uses)")
+    return [row.word for row in habitual.collect()]

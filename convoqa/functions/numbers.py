@@ -26,6 +26,11 @@ def percent(part: str, whole: str = "count(*)") -> str:
     return half_up(f"try_divide(100 * ({part}), {whole})", 1)
 
 
+def on_scale(score: str) -> str:
+    """``score`` if it lies from 1 to 5, else null."""
+    return f"IF({score} BETWEEN 1 AND 5, {score}, NULL)"
+
+
 def weighted_mean(weighted_values: Iterable[tuple[str, float]]) -> str:
     """The mean of (expression, weight) pairs over the non-null values; null if they weigh nothing."""
     products, weights = ["0D"], ["0D"]

@@ -1,15 +1,18 @@
-"""Regular expressions that find any of many fixed phrases in one pass."""
+"""Finding any of many fixed phrases in one pass over a text."""
 
 import re
 from collections.abc import Iterable
 from itertools import groupby
 from os.path import commonprefix
 
+from convoqa.functions.expressions import literal
+from convoqa.functions.text import SEPARATOR, WORD_END, folded
+
 _NOTHING = "(?!)"
 
 
 def any_of(phrases: Iterable[str]) -> str:
-    """A pattern for ``phrases`` that tries longer ones first.
+    """A regular expression for ``phrases`` that tries longer ones first.
 
     Shared beginnings are factored out, so matching hardly slows down as the list grows.
     """
@@ -20,3 +23,14 @@ def any_of(phrases: Iterable[str]) -> str:
     endings = [phrase.removeprefix(shared) for phrase in ordered]
     branches = [any_of(group) for initial, group in groupby(endings, key=lambda ending: ending[:1]) if initial]
     return f"{re.escape(shared)}(?:{'|'.join(branches)}){'?' if '' in endings else ''}"
+
+
+def wordings_in(text: str, wordings: Iterable[str]) -> str:
+    """For each word of ``text`` at which one of ``wordings`` starts, the longest that does.
+
+    A wording is a sequence of words with single spaces between them; in the text, any separators will do.
+    """
+    alternatives = any_of(wordings).replace(re.escape(" "), f"{SEPARATOR}++")
+    pattern = literal(f"{SEPARATOR}(?=({alternatives}){WORD_END})")
+    spans = f"regexp_extract_all(concat(' ', {folded(text)}), {pattern}, 1)"
+    return f"transform({spans}, span -> regexp_replace(span, {literal(f'{SEPARATOR}+')}, ' '))"

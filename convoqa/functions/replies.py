@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from convoqa.functions import strict_json as js
 from convoqa.functions.expressions import literal, literals
+from convoqa.functions.numbers import on_scale
 from convoqa.functions.text import WORD_CHARACTERS, first_match
 from convoqa.vocabulary import TRANSCRIPT_CRITERIA, score_columns
 
@@ -35,10 +36,9 @@ def yes_or_no(reply: str) -> str:
 
 def scorecard_fields(document: str) -> dict[str, str]:
     """The scorer's ten criterion scores, overall score, notes and review flag; null where unusable."""
-    overall = js.as_number(f"{document}.overall_score")
     scores = {name: js.as_whole_number(f"{document}.{name}", "[1-5]") for name in score_columns(TRANSCRIPT_CRITERIA)}
     return scores | {
-        "overall_qa_score": f"CASE WHEN {overall} BETWEEN 1 AND 5 THEN {overall} END",
+        "overall_qa_score": on_scale(js.as_number(f"{document}.overall_score")),
         "coaching_notes": js.as_string(f"{document}.coaching_notes"),
         "requires_human_review": js.as_boolean(f"{document}.requires_human_review"),
     }

@@ -6,13 +6,12 @@ A word is a maximal run of Unicode letters or digits, lower-cased.
 from convoqa.functions.expressions import let, literal, record
 
 WORD_CHARACTERS = r"\p{L}\p{N}"
+SEPARATOR = f"[^{WORD_CHARACTERS}]"
 
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits, hence U+10400.
 WORD_START = f"(?<![{WORD_CHARACTERS}\U00010400])"
 WORD_END = f"(?![{WORD_CHARACTERS}])"
 
-# Every separator except a lone space, which needs no replacing.
-_SEPARATOR = literal(f"[^{WORD_CHARACTERS}]{{2,}}|[^ {WORD_CHARACTERS}]")
 _NON_BLANK_RUN = literal(r"\S+")
 _SENTENCE_BREAK = literal(r"(?<=[.!?。])\s+|\n")
 
@@ -22,14 +21,20 @@ def first_match(text: str, pattern: str, group: int = 1) -> str:
     return f"nullif(regexp_extract({text}, {literal(pattern)}, {group}), '')"
 
 
-def spaced_words(text: str) -> str:
-    """The words of ``text`` with one space before, between and after them."""
-    return f"lower(regexp_replace(concat(' ', coalesce({text}, ''), ' '), {_SEPARATOR}, ' '))"
+def folded(text: str) -> str:
+    """``text`` in lower case, and empty if null."""
+    # Lower-casing a dotted capital I would add a combining mark, which splits its word.
+    return f"lower(replace(coalesce({text}, ''), 'İ', 'I'))"
+
+
+def words_as_written(text: str) -> str:
+    """The words of ``text`` in order, in their own case."""
+    return f"array_remove(split({text}, {literal(f'{SEPARATOR}+')}), '')"
 
 
 def words(text: str) -> str:
     """The words of ``text`` in order; null text has none."""
-    return f"array_remove(split({spaced_words(text)}, ' '), '')"
+    return words_as_written(folded(text))
 
 
 def word_count(text: str) -> str:

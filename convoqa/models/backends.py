@@ -54,11 +54,15 @@ class HostedBackend(FallibleBackend):
     """Calls a model of the user's from the executors.
 
     ``connect`` runs once per Spark task and returns a client, which maps a ``Request`` to the
-    reply and may raise. Each task keeps up to ``concurrency`` requests in flight. Spark repeats a
-    lost task's calls; wrap this in ``plans.inference.StoredBackend`` to keep what has been paid for.
+    reply and may raise. Each task keeps up to ``concurrency`` requests in flight. Spark sizes tasks
+    by bytes rather than by the wait for a model, so give ``tasks`` to spread a small input wider.
+    A lost task's calls are repeated; wrap this in ``plans.inference.StoredBackend`` to retry
+    failures and keep what has been paid for.
     """
 
-    def __init__(self, spark: SparkSession, connect: Callable[[], Client], concurrency: int = 4):
+    def __init__(
+        self, spark: SparkSession, connect: Callable[[], Client], concurrency: int = 4, tasks: int | None = None
+    ):
         def call_model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             attempt = partial(_attempt, connect())
             with ThreadPoolExecutor(concurrency) as pool:
@@ -66,6 +70,7 @@ class HostedBackend(FallibleBackend):
                     requests = map(Request._make, batch.itertuples(index=False))
                     yield pd.DataFrame(pool.map(attempt, requests), columns=["reply", "error_code"])
 
+        self._tasks = tasks
         self._function = f"hosted_model_{uuid.uuid4().hex}"
         # Catalyst would evaluate a deterministic function again for each filter on its result.
         model = F.pandas_udf(call_model, "reply string, error_code string").asNondeterministic()
@@ -75,9 +80,15 @@ class HostedBackend(FallibleBackend):
         request = f"struct({subject}, {literal(prompt.task)}, {literal(prompt.instructions)}, {content})"
         return f"{self._function}({request}).reply"
 
+    def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
+        return super().ask(self._spread(rows), subject, content, prompts)
+
     def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        answered = requests.selectExpr("*", f"{self._function}(struct({', '.join(Request._fields)})) AS answer")
-        return answered.selectExpr(*requests.columns, "answer.*")
+        answer = f"{self._function}(struct({', '.join(Request._fields)})) AS answer"
+        return self._spread(requests).selectExpr("*", answer).selectExpr(*requests.columns, "answer.*")
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks) if self._tasks else rows
 
 
 def _attempt(client: Client, request: Request) -> tuple[str | None, str | None]:

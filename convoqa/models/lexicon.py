@@ -10,8 +10,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from convoqa.functions.expressions import literal, literals, named
-from convoqa.functions.phrases import any_of
-from convoqa.functions.text import spaced_words, words
+from convoqa.functions.phrases import wordings_in
+from convoqa.functions.text import words
 from convoqa.operators.relational import collect_at_most, skew_join
 
 MAX_COMPILED_CUES = 5000
@@ -30,7 +30,7 @@ class Lexicon:
 
     def __init__(self, cues: DataFrame, *tasks: str, max_compiled: int = MAX_COMPILED_CUES):
         self._table = cues.where(f"task IN ({literals(tasks)})").selectExpr(
-            "cue_id", "task", "cue_label AS label", "phrase", f"trim({spaced_words('phrase')}) AS wording"
+            "cue_id", "task", "cue_label AS label", "phrase", f"array_join({words('phrase')}, ' ') AS wording"
         )
         rows = collect_at_most(self._table, max_compiled)
         self._cues = None if rows is None else sorted(rows)
@@ -78,9 +78,8 @@ class Lexicon:
             wording: [hit for beginning in _beginnings(wording) for hit in by_wording.get(beginning, ())]
             for wording in by_wording
         }
-        found = f"regexp_extract_all({spaced_words(text)}, {literal(f' (?=({any_of(implied)}) )')}, 1)"
         lookup = f"from_json({literal(json.dumps(implied))}, 'map<string, {_HITS_TYPE}>')"
-        return f"flatten(transform({found}, wording -> {lookup}[wording]))"
+        return f"flatten(transform({wordings_in(text, implied)}, wording -> {lookup}[wording]))"
 
     def _compiled_cues(self) -> list:
         if not self.is_compiled:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from convoqa.functions import paths, wav
 from convoqa.functions.expressions import named
-from convoqa.operators.relational import first_per_key, skew_join
+from convoqa.operators.relational import collect_at_most, first_per_key, skew_join
 from convoqa.sources.tables import BRONZE
 
+# Up to this many files are picked out of a scan one by one.
+MAX_LISTED_FILES = 200
+
 
 def all_files(recordings: DataFrame) -> DataFrame:
     """``recordings`` under the ``filename`` and ``file_path`` by which all other tables know them."""
@@ -81,6 +84,21 @@ def not_yet_in(rows: DataFrame, later_layer: DataFrame) -> DataFrame:
     return skew_join(rows, later_layer.select("file_path").distinct(), "file_path", "left_anti")
 
 
+def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A part of ``files`` that includes its subset ``wanted``, chosen by a filter that reaches the scan.
+
+    A join would discard the other files only after loading their audio. Filtering on the wanted
+    files' modification times, or on their range if there are many, skips files and row groups unread.
+    """
+    times = wanted.selectExpr("unix_micros(modified_time) AS micros")
+    few = collect_at_most(times, MAX_LISTED_FILES)
+    if few is None:
+        first, last = times.selectExpr("min(micros)", "max(micros)").first()
+        return files.where(f"modified_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+    listed = ", ".join(f"timestamp_micros({time.micros})" for time in few)
+    return files.where(f"modified_time IN ({listed or 'NULL'})")
+
+
 def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
     """Bronze rows for the WAV files that have none. The call id is a hash of the path, so reruns agree."""
     registered = named(
@@ -90,16 +108,21 @@ def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
         call_timestamp="modified_time",
         ingested_at="current_timestamp()",
     )
-    new_files = not_yet_in(with_duration(wav_files(recordings)), bronze)
-    return new_files.select("*", *registered).selectExpr(*BRONZE.columns)
+    files = wav_files(recordings)
+    measured = with_duration(narrowed_to(files, not_yet_in(files, bronze)))
+    return not_yet_in(measured, bronze).select("*", *registered).selectExpr(*BRONZE.columns)
+
+
+def files_of(rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    """``all_files``, narrowed to little more than those that ``rows`` name in their ``file_path``."""
+    files = all_files(recordings)
+    return narrowed_to(files, files.join(rows.select("file_path").distinct(), "file_path", "left_semi"))
 
 
 def backfill_durations(bronze: DataFrame, recordings: DataFrame) -> DataFrame:
     """``bronze`` with missing durations filled in from headers, and each row's ``outcome``."""
-    lacking = bronze.where("call_duration_seconds IS NULL").select("file_path").distinct()
-    measured = with_duration(skew_join(all_files(recordings), lacking, "file_path", "left_semi")).selectExpr(
-        "file_path", "call_duration_seconds AS measured"
-    )
+    files = files_of(bronze.where("call_duration_seconds IS NULL"), recordings)
+    measured = with_duration(files).selectExpr("file_path", "call_duration_seconds AS measured")
     filled = {name: name for name in bronze.columns} | {
         "call_duration_seconds": "coalesce(call_duration_seconds, measured)",
         "outcome": """CASE WHEN call_duration_seconds IS NOT NULL THEN 'kept'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from convoqa.functions import judgements, replies
 from convoqa.functions.expressions import literal, literals, named
-from convoqa.functions.numbers import half_up
+from convoqa.functions.numbers import half_up, on_scale
 from convoqa.functions.strict_json import json_object
 from convoqa.functions.text import first_match, shortened
 from convoqa.functions.transcript import AGENT, turns
@@ -135,11 +135,7 @@ def build_scorecard(
 
 def recompute_weighted_scores(scorecard: DataFrame, rubric: Rubric) -> DataFrame:
     """Each call's overall score under the rubric's own weights, and whether the model missed a review."""
-    usable = {
-        category: f"IF({category}_score BETWEEN 1 AND 5, {category}_score, NULL)"
-        for category in rubric.categories
-        if f"{category}_score" in scorecard.columns
-    }
+    usable = {name: on_scale(f"{name}_score") for name in rubric.categories if f"{name}_score" in scorecard.columns}
     recomputed = named(
         weighted_score=half_up(rubric.weighted_score(usable), 6),
         criteria_used=" + ".join(["0", *(f"int({score} IS NOT NULL)" for score in usable.values())]),

@@ -8,7 +8,7 @@ from convoqa import sql_functions
 from convoqa.functions.text import word_count
 from convoqa.models.backends import HostedBackend
 from convoqa.models.speech import connect_dry_run
-from convoqa.operators import enrichment, profiles, recordings, transcription
+from convoqa.operators import backlog, enrichment, profiles, recordings, transcription
 from convoqa.plans import audio_flow
 from convoqa.queries.inputs import Inputs
 from convoqa.sources.namespace import Namespace
@@ -54,8 +54,9 @@ def transcribe_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcribe_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the transcription backlog in three runs, giving the run and outcome of each file."""
     data = Inputs(spark, data_dir)
-    backlog = recordings.not_yet_in(data.read(BRONZE), data.read(SILVER)).select("file_path").distinct().count()
-    attempts = audio_flow.transcribe_backlog(data.working_copy(BRONZE, SILVER), data.logged_models(), math.ceil(backlog / 3))
+    pending = recordings.not_yet_in(data.read(BRONZE), data.read(SILVER)).select("file_path").distinct()
+    limit = math.ceil(pending.count() / 3)
+    attempts = audio_flow.transcribe_backlog(data.working_copy(BRONZE, SILVER), data.logged_models(), limit)
     return attempts.select("file_path", "filename", "run_number", "outcome")
 
 
@@ -74,7 +75,7 @@ def enrich_single_call(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files await transcription, and how many transcripts await assessment."""
     data = Inputs(spark, data_dir)
-    return enrichment.layer_status(data.read(RECORDINGS), data.read(SILVER), data.read(GOLD))
+    return backlog.layer_status(data.read(RECORDINGS), data.read(SILVER), data.read(GOLD))
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.functions.times import utc_week
-from convoqa.operators import agreement, narratives, scorers
+from convoqa.operators import agreement, scorers, summaries
 from convoqa.plans import calibration, dashboards
 from convoqa.queries.inputs import Inputs
 from convoqa.sources.namespace import Namespace
@@ -87,4 +87,4 @@ def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_summary_faithfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored summary sticks to its transcript, and its overall score to its criteria."""
-    return narratives.judge_faithfulness(Inputs(spark, data_dir).read_spread(SCORECARD))
+    return summaries.judge_faithfulness(Inputs(spark, data_dir).read_spread(SCORECARD))

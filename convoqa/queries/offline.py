@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convoqa import sql_functions
 from convoqa.models.lexicon import Lexicon
-from convoqa.operators import call_cues, narratives, text_cues, transcription
+from convoqa.operators import call_cues, coaching, summaries, text_cues, transcription
 from convoqa.queries.inputs import Inputs
 from convoqa.sources.tables import CUES, LINES, SCORECARD, SILVER
 
@@ -41,13 +41,13 @@ def script_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported call in at most twenty words."""
-    return narratives.summarize_calls(Inputs(spark, data_dir).read_spread(LINES))
+    return summaries.summarize_calls(Inputs(spark, data_dir).read_spread(LINES))
 
 
 def write_coaching_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An assessment and specific advice for every exported call, quoting the agent and the rubric."""
     data = Inputs(spark, data_dir)
-    return narratives.coaching_notes(data.read_spread(LINES), data.rubric("transcript"), data.read(CUES))
+    return coaching.coaching_notes(data.read_spread(LINES), data.rubric("transcript"), data.read(CUES))
 
 
 def sentiment_skill(spark: SparkSession, data_dir: str) -> DataFrame:

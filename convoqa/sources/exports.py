@@ -27,4 +27,5 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_review_upload(spark: SparkSession, path: str) -> DataFrame:
     """CSV files of reviews, whose header must name the columns of the ``human_reviews`` table."""
     reader = spark.read.schema(REVIEWS.schema).options(**REVIEW_CSV_FORMAT)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False)
+    # With a null marker of its own, the reader keeps quoted empty text apart from a missing value.
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, nullValue="\0")

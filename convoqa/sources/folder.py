@@ -10,7 +10,8 @@ from convoqa.sources.tables import Table
 # Spark's default is to ignore a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-_SPLIT_BYTES = 128 * 1024 * 1024
+# Spark does not split a file into pieces smaller than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 64 * 1024
 
 
@@ -37,7 +38,7 @@ class DataFolder:
             return rows
         size = storage.size_in_bytes(self.spark, self.path(table))
         tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
 
     def find(self, table: Table) -> DataFrame | None:
         """The table with the columns it is really stored in, or None if it is missing."""

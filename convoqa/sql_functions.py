@@ -1,7 +1,8 @@
 """The library's operations as functions that SQL users can call and chain.
 
 They are SQL functions, which Catalyst expands into the calling query: look-ups become joins, and
-nothing leaves the JVM unless a hosted model is called.
+nothing leaves the JVM unless a hosted model is called. A function made from a DataFrame sees the
+files that the DataFrame was read from; register it again to take in new ones.
 """
 
 import uuid
@@ -14,19 +15,17 @@ from convoqa.functions import judgements, masking, paths, replies, text, wav
 from convoqa.functions.expressions import let, literal, record
 from convoqa.functions.strict_json import json_object
 from convoqa.models import prompts
-from convoqa.models.backends import Backend
+from convoqa.models.backends import Backend, HostedBackend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.offline import assessment_record
 from convoqa.models.rubric import Rubric
-from convoqa.operators import enrichment, transcription
+from convoqa.operators import backlog, enrichment, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
 from convoqa.operators.text_cues import name_pattern
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import GOLD, SILVER
 
-_DOCUMENT = "map<string, variant>"
-
 
 class SqlFunction(NamedTuple):
     name: str
@@ -61,8 +60,8 @@ def _view_of(rows: DataFrame) -> str:
     return name
 
 
-def _table_function(name: str, rows: DataFrame, comment: str) -> SqlFunction:
-    return SqlFunction(name, "", f"SELECT * FROM {_view_of(rows)}", comment, returns_table=True)
+def _table_function(name: str, query: str, comment: str) -> SqlFunction:
+    return SqlFunction(name, "", query, comment, returns_table=True)
 
 
 def sentiment_skill(cues: DataFrame) -> SqlFunction:
@@ -178,7 +177,7 @@ def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubr
             SqlFunction(name, "body string, path string DEFAULT NULL", model.reply(prompt, "path", "body"), "A raw reply")
             for name, prompt in zip(single_questions, enrichment.enrichment_prompts(rubric), strict=True)
         ),
-        _table_function("find_all_audio_files", files.manifest(recordings), "The manifest of all WAV files"),
+        _table_function("find_all_audio_files", f"TABLE {_view_of(files.manifest(recordings))}", "All WAV files"),
         SqlFunction("read_audio_base64", "path string", wav.base64_text("read_audio(path)"), "A recording as base64"),
         SqlFunction(
             "describe_transcript",
@@ -196,14 +195,21 @@ def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubr
 
 
 def flow_functions(namespace: Namespace, recordings: DataFrame | None = None) -> list[SqlFunction]:
-    """Table functions that report the audio flow's backlog, and helpers that need no model."""
-    silver, gold = namespace.read(SILVER), namespace.read(GOLD)
+    """Table functions that report the audio flow's current backlog, and helpers that need no model."""
+    silver, gold = namespace.sql_name(SILVER), namespace.sql_name(GOLD)
+    unassessed = backlog.ENRICHMENT_STATUS.format(silver=silver, gold=gold)
     functions = [
-        _table_function("enrichment_status", enrichment.enrichment_status(silver, gold), "What awaits assessment"),
-        SqlFunction("agent_from_filename", "name string", paths.agent_id("name"), "The agent that a file is named after"),
-        SqlFunction("wav_duration", "content binary", wav.duration_seconds("content"), "Seconds that a header declares"),
+        _table_function("enrichment_status", unassessed, "What awaits assessment"),
+        SqlFunction("agent_from_filename", "name string", paths.agent_id("name"), "The agent a file is named after"),
+        SqlFunction("wav_duration", "content binary", wav.duration_seconds("content"), "The seconds a header declares"),
     ]
     if recordings is not None:
-        backlog = enrichment.transcription_status(recordings, silver)
-        functions.append(_table_function("transcription_status", backlog, "What awaits transcription"))
+        untranscribed = backlog.TRANSCRIPTION_STATUS.format(files=_view_of(files.wav_files(recordings)), silver=silver)
+        functions.append(_table_function("transcription_status", untranscribed, "What awaits transcription"))
     return functions
+
+
+def query_function(model: HostedBackend) -> SqlFunction:
+    """``ai_query``, which sends any text to a hosted model."""
+    body = model.reply(prompts.Prompt("query", ""), "''", "request")
+    return SqlFunction("ai_query", "request string", body, "The model's reply; null if the request fails")

@@ -55,14 +55,19 @@ def most_hit(counts: Mapping[str, str], default: str) -> str:
     return f"array_max(array({', '.join(entries)})).label"
 
 
-def cue_score(distinct_cues: str) -> str:
+def distinct_cues(hits: str, task: str, label: str | None = None) -> str:
+    """How many different cues of one task, or of one label of it, were hit."""
+    return f"size(array_distinct({hits_of(hits, task, label)}.cue_id))"
+
+
+def cue_score(cues_heard: str) -> str:
     """A criterion's score: 1, plus 2 for each distinct cue heard, up to 5."""
-    return f"least(5, 1 + 2 * {distinct_cues})"
+    return f"least(5, 1 + 2 * {cues_heard})"
 
 
 def criterion_score(hits: str, category: str) -> str:
     """The score of one rubric criterion in one text."""
-    return cue_score(f"size(array_distinct({hits_of(hits, 'rubric', category)}.cue_id))")
+    return cue_score(distinct_cues(hits, "rubric", category))
 
 
 def needs_review(violation: str, overall_score: str) -> str:

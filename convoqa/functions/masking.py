@@ -1,7 +1,11 @@
 """Redaction of personal data. It is pattern matching, not a guarantee of anonymity."""
 
+import string
+from collections.abc import Iterable
+
 from convoqa.functions.expressions import let, literal
-from convoqa.functions.text import WORD_END, WORD_START
+from convoqa.functions.phrases import any_of
+from convoqa.functions.text import SEPARATOR, WORD_END, WORD_START
 
 MASK = "[MASKED]"
 
@@ -17,26 +21,42 @@ IDENTIFIER_PATTERNS = {
 }
 
 
-def masked(text: str, names: str) -> str:
-    """``text`` with every identifier, then every person, masked.
+def name_pattern(names: Iterable[str]) -> str:
+    """A regular expression for any of the one-word ``names`` standing as a word, in any case."""
+    lowered = {name.lower() for name in names if name.isalnum()}
+    # Almost every position fails this quick test of its first letters, and is spared the rest.
+    possible_letters = ("".join(sorted(set(letters))) for letters in zip(*lowered, strict=False))
+    quick_test = "".join(f"[{letters}{letters.upper()}]" for letters in possible_letters)
+    return f"(?={quick_test}){WORD_START}(?iu:{any_of(lowered)}){WORD_END}"
 
-    ``names`` is an expression that gives a regular expression for the names of persons.
-    """
-    return _without_persons(without_identifiers(text), names)
+
+def name_pattern_of(name_array: str) -> str:
+    """An expression that builds such a pattern for each row, from the few names in an array."""
+    one_word_names = f"filter({name_array}, name -> name NOT RLIKE {literal(SEPARATOR)})"
+    alternatives = f"concat_ws('|', {literal(any_of([]))}, {one_word_names})"
+    return f"concat({literal(f'{WORD_START}(?iu:')}, {alternatives}, {literal(f'){WORD_END}')})"
+
+
+def masked(text: str, names: str) -> str:
+    """``text`` with every identifier masked, and then every match of the expression ``names``."""
+    return _replaced(without_identifiers(text), names)
 
 
 def masked_kinds(text: str, names: str, kinds: str) -> str:
     """Like ``masked``, but only for the kinds in the array ``kinds``: identifiers and ``person``."""
-    for kind in IDENTIFIER_PATTERNS:
-        text = let("rest", text, f"IF(array_contains({kinds}, '{kind}'), {_without('rest', kind)}, rest)")
-    return let("rest", text, f"IF(array_contains({kinds}, 'person'), {_without_persons('rest', names)}, rest)")
+    for kind, pattern in ({kind: _identifiers(kind) for kind in IDENTIFIER_PATTERNS} | {"person": names}).items():
+        text = let("rest", text, f"IF(array_contains({kinds}, '{kind}'), {_replaced('rest', pattern)}, rest)")
+    return text
 
 
 def without_identifiers(text: str) -> str:
-    """``text`` with identifying numbers and addresses masked."""
-    for kind in IDENTIFIER_PATTERNS:
-        text = _without(text, kind)
-    return text
+    """``text`` with identifying numbers and addresses masked.
+
+    Where two of the later kinds overlap, the one listed first also starts first, so one pass does
+    for them all. The first kind needs its own, because masking it can lay bare an adjoining phone.
+    """
+    first, *later = IDENTIFIER_PATTERNS
+    return _replaced(_replaced(text, _identifiers(first)), _identifiers(*later))
 
 
 def mask_count(text: str) -> str:
@@ -44,12 +64,10 @@ def mask_count(text: str) -> str:
     return f"cast((octet_length({text}) - octet_length(replace({text}, '{MASK}', ''))) DIV {len(MASK)} AS int)"
 
 
-def _without(text: str, kind: str) -> str:
-    # Checking the first character up front spares most positions the slower look behind.
-    pattern = rf"(?=[\d(+]){WORD_START}(?:{IDENTIFIER_PATTERNS[kind]}){WORD_END}"
-    return f"regexp_replace({text}, {literal(pattern)}, '{MASK}')"
+def _identifiers(*kinds: str) -> str:
+    forms = "|".join(IDENTIFIER_PATTERNS[kind] for kind in kinds)
+    return literal(f"(?=[{string.digits}(+]){WORD_START}(?:{forms}){WORD_END}")
 
 
-def _without_persons(text: str, names: str) -> str:
-    pattern = f"concat({literal(f'{WORD_START}(?iu:')}, {names}, {literal(f'){WORD_END}')})"
+def _replaced(text: str, pattern: str) -> str:
     return f"regexp_replace({text}, {pattern}, '{MASK}')"

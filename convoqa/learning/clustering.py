@@ -19,42 +19,49 @@ from convoqa.session import materialize
 
 log = logging.getLogger(__name__)
 
-_HASHED_DIMENSIONS = 2**14
+MAX_UNSETTLED_SHARE = 0.025
+MAX_REFINEMENTS = 50
+
 _SEED = 1
 _NOISE = 1e-9
 
 
-def cluster_calls(texts: DataFrame, k: int = 8, unsettled_share: float = 0.025, max_refinements: int = 50) -> DataFrame:
+def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14) -> DataFrame:
     """Each file that has words, with its ``cluster_id`` and its ``distance`` to that cluster's mean.
 
     ``texts`` has one ``transcription`` per ``file_path``. The result is settled: at most
-    ``unsettled_share`` of the files lie nearer to another centre, and no cluster is empty while
+    ``MAX_UNSETTLED_SHARE`` of the files lie nearer to another centre, and no cluster is empty while
     another could be split.
     """
-    bags = materialize(word_bags(texts).sortWithinPartitions("file_path"))
+    bags = materialize(word_bags(texts))
     if bags.isEmpty():
         return bags.selectExpr("file_path", "0 AS cluster_id", "0D AS distance")
-    assigned = _hashed_clusters(bags, k)
-    for _ in range(max_refinements + 1):
+    assigned = _hashed_clusters(bags, k, hashed_dimensions)
+    for _ in range(MAX_REFINEMENTS + 1):
         sizes = dict(assigned.groupBy("cluster_id").count().collect())
         measured = _with_distances(assigned, sizes)
         empty = [cluster for cluster in range(k) if cluster not in sizes]
         moves = _split_off_farthest(measured, empty[0]) if empty else None
-        if moves is None and measured.selectExpr("avg(int(nearest != cluster_id))").first()[0] > unsettled_share:
+        if moves is None and measured.selectExpr("avg(int(nearest != cluster_id))").first()[0] > MAX_UNSETTLED_SHARE:
             moves = measured.selectExpr("file_path", "nearest AS cluster_id")
         if moves is None:
             break
         assigned = materialize(bags.join(moves, "file_path"))
     else:
-        log.warning("The clusters had not settled after %d refinements.", max_refinements)
+        log.warning("The clusters had not settled after %d refinements.", MAX_REFINEMENTS)
     return measured.selectExpr("file_path", "cluster_id", "round(sqrt(greatest(own, 0D)), 9) AS distance")
 
 
-def _hashed_clusters(bags: DataFrame, k: int) -> DataFrame:
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_DIMENSIONS).transform(bags)
+def _hashed_clusters(bags: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """``bags`` with a first ``cluster_id``. Copies are merged into one weighted point, in a fixed order."""
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions).transform(bags)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    model = KMeans(k=k, seed=_SEED, tol=0.003, maxIter=40, predictionCol="cluster_id").fit(vectors.select("features"))
-    return materialize(model.transform(vectors).drop("counts", "features"))
+    points = materialize(vectors.groupBy("features").count().sortWithinPartitions("features"))
+    k = points.limit(k).count()
+    if k < 2:
+        return bags.selectExpr("*", "0 AS cluster_id")
+    learner = KMeans(k=k, initMode="random", seed=_SEED, maxIter=15, weightCol="count", predictionCol="cluster_id")
+    return materialize(learner.fit(points).transform(vectors).drop("counts", "features"))
 
 
 def _with_distances(assigned: DataFrame, sizes: dict[int, int]) -> DataFrame:

@@ -51,7 +51,9 @@ def learn_call_category(gold: DataFrame, model_path: str) -> DataFrame:
     """Each assessed recording's ``known_category`` and the category that naive Bayes predicts for it."""
     known = f"IF(call_category IN ({literals(AUDIO_CATEGORIES)}), call_category, NULL)"
     examples = gold.selectExpr("file_path", f"{is_held_out('file_path')} AS held_out", f"{known} AS known", "transcription")
-    predictions = _classify(with_features(examples, "transcription"), NaiveBayes(), CATEGORY_CLASSES, model_path)
+    # Most hash buckets are empty, so adding a whole count to each would swamp the smaller categories.
+    learner = NaiveBayes(smoothing=0.1)
+    predictions = _classify(with_features(examples, "transcription"), learner, CATEGORY_CLASSES, model_path)
     return predictions.selectExpr("file_path", "held_out", "known AS known_category", "predicted AS predicted_category")
 
 
@@ -61,7 +63,7 @@ def learn_sentiment(scorecard: DataFrame, model_path: str) -> DataFrame:
     examples = scorecard.selectExpr(
         "interaction_id", f"{is_held_out('interaction_id')} AS held_out", f"{known} AS known", "full_transcript"
     )
-    learner = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=30)
+    learner = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=20)
     predictions = _classify(with_features(examples, "full_transcript"), learner, SENTIMENT_CLASSES, model_path)
     return predictions.withColumnsRenamed({"known": "known_sentiment", "predicted": "predicted_sentiment"})
 
@@ -71,7 +73,7 @@ def learn_qa_score(scorecard: DataFrame, reviews: DataFrame, model_path: str) ->
     calls = scorecard.selectExpr("interaction_id", f"{is_held_out('interaction_id')} AS held_out", "full_transcript")
     gradings = human_scores(reviews).selectExpr("interaction_id", "human_score AS label")
     examples = materialize(skew_join(with_features(calls, "full_transcript"), gradings, "interaction_id", "left"))
-    learner = LinearRegression(solver="l-bfgs", regParam=0.03, standardization=False, maxIter=30)
+    learner = LinearRegression(solver="l-bfgs", regParam=0.03, standardization=False, maxIter=20)
     predictions = _fit(examples, learner, [MIDDLE_SCORE], model_path).transform(examples).selectExpr(
         "interaction_id", "held_out", "label AS human_score", "least(5D, greatest(1D, prediction)) AS predicted_score"
     )
@@ -105,7 +107,7 @@ def _fit(examples: DataFrame, learner: Estimator, prior_labels: Sequence[float],
     values = ", ".join(f"({label}D, '')" for label in prior_labels)
     priors = examples.sparkSession.sql(f"VALUES {values} AS priors(label, text)").coalesce(1)
     training = examples.where("NOT held_out").select("label", "features").union(with_features(priors, "text"))
-    model = learner.fit(training.where("label IS NOT NULL"))
+    model = learner.fit(training.where("label IS NOT NULL").hint("rebalance"))
     model.save(model_path)
     return type(model).load(model_path)
 

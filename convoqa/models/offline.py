@@ -88,13 +88,11 @@ class CueBackend(Backend):
 
     def _verdict(self, transcript: str) -> str:
         """A score from conduct and outcome rather than from the rubric, so that it can disagree."""
-
-        def heard(task: str, label: str | None = None) -> str:
-            return f"int(size({judgements.hits_of('found', task, label)}) > 0)"
-
-        merits = [heard("empathy"), heard("protocol", "compliant"), heard("disposition", "routine")]
-        hits = self._speaker_hits(transcript, AGENT, "empathy", "protocol", "disposition", "violation")
-        return let("found", hits, f"string(2 + {' + '.join(merits)} - {heard('violation')})")
+        merits = [("empathy", None), ("protocol", "compliant"), ("disposition", "routine")]
+        scores = [judgements.cue_score(judgements.distinct_cues("found", *merit)) for merit in merits]
+        penalty = f"least(1, {judgements.distinct_cues('found', 'violation')})"
+        hits = self._speaker_hits(transcript, AGENT, "violation", *(task for task, _ in merits))
+        return let("found", hits, f"string(greatest(1, int(round(({' + '.join(scores)}) / {len(scores)})) - {penalty}))")
 
     def _rescore(self, transcript: str) -> str:
         summary = shortened(key_sentence(f"array_join({turns(transcript, CALLER)}, ' ')"), 20)

@@ -15,6 +15,7 @@ from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
 from convoqa.operators.call_cues import CALL_LABELS, adherence
 from convoqa.operators.text_cues import with_redaction
+from convoqa.session import spread
 from convoqa.sources.tables import SCORECARD
 from convoqa.vocabulary import SENTIMENTS, SUMMARY_WORDS
 
@@ -41,7 +42,8 @@ def parse_rescores(rows: DataFrame, reply: str) -> DataFrame:
 
 def logged_replies(log: DataFrame, *tasks: str) -> DataFrame:
     """The logged replies to ``tasks``, each once however often it was delivered."""
-    return log.where(f"task IN ({literals(tasks)})").selectExpr("reply_id", "subject_id", "task", "reply").distinct()
+    of_tasks = log.where(f"task IN ({literals(tasks)})").selectExpr("reply_id", "subject_id", "task", "reply")
+    return spread(of_tasks.distinct())
 
 
 def scoring_requests(scorecard: DataFrame, silver: DataFrame, rubrics: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def score_conversations(conversations: DataFrame, rubric: Rubric, scorer: Backen
     """The conversations that the scorer answers for, with their parsed scores."""
     prompt = prompts.scorecard(rubric)
     asked = scorer.ask(conversations, "interaction_id", "full_transcript", [prompt])
-    return parse_scorecards(asked.where(f"{prompt.reply_column} IS NOT NULL"), prompt.reply_column)
+    return parse_scorecards(spread(asked.where(f"{prompt.reply_column} IS NOT NULL")), prompt.reply_column)
 
 
 def describe_conversations(conversations: DataFrame, cues: DataFrame, annotator: Backend | None = None) -> DataFrame:

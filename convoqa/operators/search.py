@@ -9,6 +9,7 @@ from convoqa.models.embedding import Embedder
 from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
 from convoqa.operators.questions import meets_filters, request_filters
 from convoqa.operators.relational import first_per_key, skew_join, top_k_per_key
+from convoqa.session import spread
 from convoqa.sources.tables import GOLD
 
 # What an index entry carries, so that a search can cite it without going back to the gold table.
@@ -32,7 +33,7 @@ _NEEDS_EMBEDDING = "sync_action IN ('insert', 'reembed')"
 
 def current_assessments(gold: DataFrame) -> DataFrame:
     """Each file's latest assessment; among equally recent ones, the smallest row."""
-    return first_per_key(gold, ["file_path"], ["-unix_micros(evaluated_at)", *GOLD.columns])
+    return spread(first_per_key(gold, ["file_path"], ["-unix_micros(evaluated_at)", *GOLD.columns]))
 
 
 def _fingerprinted(gold: DataFrame) -> DataFrame:

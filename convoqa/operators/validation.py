@@ -9,6 +9,7 @@ from convoqa.functions.times import parse_time
 from convoqa.functions.transcript import SPEAKER_TYPES
 from convoqa.operators.relational import skew_join
 from convoqa.operators.stitching import CALL_KEY
+from convoqa.session import spread
 
 # What must hold of a spoken line, each under the reason given to a line that breaks it.
 LINE_RULES = {
@@ -42,5 +43,6 @@ def check_utterances(lines: DataFrame, interactions: DataFrame) -> DataFrame:
         .agg(*named(call_variants="count_if(is_variant)", lacks_metadata="every(is_variant)"))
         .where("call_variants > 1 OR lacks_metadata")
     )
-    informed = skew_join(skew_join(lines, repeated_lines, line_key, "left"), faulty_calls, "interaction_id", "left")
+    informed = skew_join(spread(lines), repeated_lines, line_key, "left")
+    informed = skew_join(informed, faulty_calls, "interaction_id", "left")
     return expect(informed, LINE_RULES).selectExpr(*lines.columns, "reason")

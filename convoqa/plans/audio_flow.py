@@ -93,12 +93,12 @@ def _transcribe_batch(
     if not taken:
         return silver.limit(0), 0
 
-    new_rows = materialize(transcription.silver_rows(bronze, results))
+    new_rows = transcription.silver_rows(bronze, results)
     namespace.append(SILVER, new_rows)
-    run_number = attempts.selectExpr("coalesce(max(run_number), 0) + 1").first()[0]
-    logged = named(run_number=str(run_number), attempt="int(coalesce(rejections, 0) + 1)", attempted_at="current_timestamp()")
-    namespace.append(TRANSCRIPTION_LOG, results.join(rejects, "file_path", "left").select("*", *logged))
-    log.info("Transcription run %d took on %d files.", run_number, taken)
+    run_number = attempts.selectExpr("coalesce(max(run_number), 0) + 1").scalar().alias("run_number")
+    attempt = named(attempt="int(coalesce(rejections, 0) + 1)")
+    namespace.append(TRANSCRIPTION_LOG, results.join(rejects, "file_path", "left").select("*", run_number, *attempt))
+    log.info("Sent %d files to be transcribed.", taken)
     return new_rows, taken
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from convoqa.functions.expressions import literal
 from convoqa.models.backends import ReplayBackend
 from convoqa.models.rubric import Rubric
-from convoqa.session import run_together
+from convoqa.session import run_together, spread
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_LOG, REQUESTS, RUBRIC, Table
@@ -16,6 +16,10 @@ from convoqa.sources.tables import REPLY_LOG, REQUESTS, RUBRIC, Table
 class Inputs(DataFolder):
     """A data folder that also holds a reply log, rubrics and analysts' saved requests."""
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """The table, ready for heavy work on its text."""
+        return spread(self.read(table))
+
     def logged_models(self) -> ReplayBackend:
         return ReplayBackend(self.read(REPLY_LOG))
 

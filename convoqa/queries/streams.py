@@ -15,9 +15,8 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of talk between silences of over two minutes, in an export that is complete."""
-    namespace = Namespace.scratch(spark)
-    sessions.mark_complete(namespace)
-    return sessions.detect_sessions(namespace, Inputs(spark, data_dir).stream(LINES))
+    lines = Inputs(spark, data_dir).stream(LINES)
+    return sessions.detect_sessions(Namespace.scratch(spark), lines, complete_until=sessions.END_OF_FEED)
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

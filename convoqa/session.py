@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark reads no less than this much of a file in one task.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 64 * 1024
+
 # Results depend on none of these settings; they only make jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -59,6 +64,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` over all cores, ahead of work that costs far more per row than reading does.
+
+    Spark sizes tasks by bytes, which leaves a small input on one core. An input that is large
+    enough to fill the cluster by itself is not shuffled.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    sources = plan.collectLeaves()
+    source_bytes = sum(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, source_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and source_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convoqa.functions.expressions import literal
 from convoqa.sources import storage
 from convoqa.sources.folder import ANY_FILE_AGE
 
@@ -27,10 +26,11 @@ def stream_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_recordings(files: DataFrame, folder: str) -> DataFrame:
-    depth = storage.matching_paths(files.sparkSession, folder)[0].count("/") + 1
-    return files.where(f"length > 0 AND regexp_count(path, {literal('/')}) = {depth}").selectExpr(
+    """The time is taken from the listing's metadata, so that any filter on it skips whole files."""
+    depth = storage.qualified(files.sparkSession, folder).rstrip("/").count("/") + 1
+    return files.where(f"length > 0 AND regexp_count(path, '/') = {depth}").selectExpr(
         "path AS source_path",
-        "modificationTime AS modified_time",
+        "_metadata.file_modification_time AS modified_time",
         "length AS file_size_bytes",
         "content AS file_content",
     )

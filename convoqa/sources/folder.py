@@ -10,10 +10,6 @@ from convoqa.sources.tables import Table
 # Spark's default is to ignore a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-# Spark does not split a file into pieces smaller than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_MIN_BYTES_PER_TASK = 64 * 1024
-
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -27,19 +23,6 @@ class DataFolder:
         """The table in its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def read_spread(self, table: Table) -> DataFrame:
-        """The table spread over all cores, for work that costs far more per row than reading does.
-
-        Only a table too small to fill the cluster by itself is shuffled.
-        """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = storage.size_in_bytes(self.spark, self.path(table))
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
-
     def find(self, table: Table) -> DataFrame | None:
         """The table with the columns it is really stored in, or None if it is missing."""
         if not storage.matching_paths(self.spark, self.path(table)):

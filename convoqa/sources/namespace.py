@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -28,6 +29,9 @@ class Namespace:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"A namespace is named with letters, digits and underscores, not {self.name!r}.")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self.location)}")
+        known_location = dict(spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
+        if storage.qualified(spark, self.location) not in (known_location, unquote(known_location)):
+            raise ValueError(f"The database {self.name} already exists, in {known_location}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -45,7 +49,7 @@ class Namespace:
         """Create the table unless it exists, with its declared columns or else those of ``like``."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
             return
-        version = max(self._versions(table, "/_SUCCESS"), default=0)
+        version = max(self._complete_versions(table), default=0)
         storage.make_folder(self.spark, self._folder(table, version))
         self._register(table, version, table.schema or (None if like is None else like.schema.toNullable().toDDL()))
 
@@ -57,7 +61,7 @@ class Namespace:
 
     def find(self, table: Table) -> DataFrame | None:
         """The table's rows, or None if it was never created."""
-        exists = self.spark.catalog.tableExists(self.sql_name(table)) or self._versions(table, "/_SUCCESS")
+        exists = self.spark.catalog.tableExists(self.sql_name(table)) or self._complete_versions(table)
         return self.read(table) if exists else None
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -102,6 +106,10 @@ class Namespace:
     def _folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.name}/v{version}"
 
+    def _complete_versions(self, table: Table) -> list[int]:
+        """The versions that were written to the end, and version 0, which starts out empty."""
+        return [*self._versions(table, "/_SUCCESS"), *({0} & set(self._versions(table)))]
+
     def _versions(self, table: Table, marker: str = "") -> list[int]:
         """The numbers of the table's stored versions, optionally only those that hold a marker file."""
         paths = storage.matching_paths(self.spark, self._folder(table, "[0-9]*") + marker)

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The path in full, with its file system's scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

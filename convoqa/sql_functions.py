@@ -22,7 +22,6 @@ from convoqa.models.rubric import Rubric
 from convoqa.operators import backlog, enrichment, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
-from convoqa.operators.text_cues import name_pattern
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import GOLD, SILVER
 
@@ -79,6 +78,7 @@ def scoring_skill(cues: DataFrame, rubric: Rubric) -> SqlFunction:
 def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
     """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking."""
     label_hits = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values())).hits("body")
+    names = Lexicon(cues, "person").phrases("person")
     tallies = "transform(labels, (label, place) -> struct(size(filter(heard, other -> other = label)) AS hits, -place, label))"
     return [
         sentiment_skill(cues),
@@ -100,7 +100,7 @@ def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
         SqlFunction(
             "ai_mask",
             "body string, kinds array<string>",
-            masking.masked_kinds("body", name_pattern(Lexicon(cues, "person")), "kinds"),
+            masking.masked_kinds("body", literal(masking.name_pattern(names)), "kinds"),
             f"The text without these kinds of data: person, {', '.join(masking.IDENTIFIER_PATTERNS)}",
         ),
     ]

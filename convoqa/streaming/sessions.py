@@ -1,8 +1,8 @@
 """Telling from silence where a streamed call, or a stretch of it, ends.
 
 Lines arrive days late, so their own times cannot say that nothing earlier is still to come. The
-feed says so itself, through ``mark_complete``. Only those marks move the watermark: no line is
-lost for being late, and the state holds just what has been spoken since the last mark.
+caller says so, and only that moves the watermark: no line is lost for being late, and the state
+holds just what has been spoken since the feed was last known to be complete.
 """
 
 from datetime import UTC, datetime
@@ -16,30 +16,39 @@ from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import CALL_SESSIONS, FEED_MARKS
 from convoqa.streaming.runner import drain_into
 
-END_OF_FEED = datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC)
+# The ``complete_until`` of a feed that has ended.
+END_OF_FEED = datetime.max.replace(tzinfo=UTC)
 
 # Longer than any two four-digit years are apart. Line times are shifted by it to lie after 1970,
-# where watermarks start, and the watermark trails by it, so that no line can move the watermark.
+# where watermarks start, and the watermark trails by it, so that no line can reach the watermark.
 _AEON_DAYS = 3_700_000
 _AEON_SECONDS = _AEON_DAYS * 86_400
 
 
-def mark_complete(namespace: Namespace, until: datetime | None = None) -> None:
-    """Declare that every line spoken up to ``until`` has been delivered; by default, that the feed has ended."""
-    seconds = END_OF_FEED.timestamp() + 86_400 if until is None else until.timestamp()
-    namespace.append(FEED_MARKS, namespace.spark.sql(f"SELECT {int(seconds)}L AS complete_until"))
+def detect_sessions(
+    namespace: Namespace, lines: DataFrame, complete_until: datetime | None = None, silence_seconds: int = 120
+) -> DataFrame:
+    """Take in the lines that have arrived, store each session that is over, and return the sessions so far.
 
-
-def detect_sessions(namespace: Namespace, lines: DataFrame, silence_seconds: int = 120) -> DataFrame:
-    """Store each session once the feed is complete beyond its end, and return the sessions so far.
-
-    A line that follows more than ``silence_seconds`` of silence starts a new session. Lines without
-    a real time take no part, and a line that is delivered twice counts once.
+    A line that follows more than ``silence_seconds`` of silence starts a new session. A session is
+    over once that silence lies before ``complete_until``, the time up to which all lines have been
+    delivered. Lines without a real time take no part, and a line delivered twice counts once.
     """
     namespace.create(FEED_MARKS)
-    marks = namespace.spark.readStream.table(namespace.sql_name(FEED_MARKS)).selectExpr(
-        f"timestamp_seconds(complete_until + 2 * {_AEON_SECONDS}) AS event_time"
-    )
+    marks = namespace.spark.readStream.table(namespace.sql_name(FEED_MARKS))
+    sessions = _sessions(lines, marks, silence_seconds)
+    stored = drain_into(sessions, namespace, CALL_SESSIONS)
+    if complete_until is None:
+        return stored
+
+    # The mark is sent only now, so that it cannot overtake lines that were still queued.
+    mark = int(complete_until.timestamp()) + (silence_seconds + 1 if complete_until == END_OF_FEED else 0)
+    namespace.append(FEED_MARKS, namespace.spark.sql(f"SELECT {mark}L AS complete_until"))
+    return drain_into(sessions, namespace, CALL_SESSIONS)
+
+
+def _sessions(lines: DataFrame, marks: DataFrame, silence_seconds: int) -> DataFrame:
+    ticks = marks.selectExpr(f"timestamp_seconds(complete_until + 2 * {_AEON_SECONDS}) AS event_time")
     timed = (
         lines.selectExpr("interaction_id", "line_num", f"{parse_time('date_time')} AS spoken_at")
         .where("spoken_at IS NOT NULL")
@@ -52,12 +61,14 @@ def detect_sessions(namespace: Namespace, lines: DataFrame, silence_seconds: int
         first_line="min(line_num)",
         last_line="max(line_num)",
     )
-    sessions = (
-        timed.unionByName(marks, allowMissingColumns=True)
+    # Times are whole seconds, so the extra half keeps a pause of exactly the limit inside a session.
+    session = F.session_window("event_time", f"{silence_seconds}.5 seconds")
+    return (
+        timed.unionByName(ticks, allowMissingColumns=True)
         .withWatermark("event_time", f"{_AEON_DAYS} days")
         .dropDuplicates(["interaction_id", "line_num", "event_time"])
-        .groupBy("interaction_id", F.session_window("event_time", f"{silence_seconds}.5 seconds"))
+        .groupBy("interaction_id", session)
         .agg(*figures)
         .where("line_count > 0")
+        .drop("session_window")
     )
-    return drain_into(sessions.drop("session_window"), namespace, CALL_SESSIONS)

@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 
 from convoqa.session import build_session
+from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
+from convoqa.sources.tables import CUES, RUBRIC
+from tests import odd_tables
+from tests.building import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +33,45 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables.CONTENTS)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> DataFolder:
+    return DataFolder(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def cues(odd):
+    return odd.read(CUES)
+
+
+@pytest.fixture(scope="session")
+def rubrics(odd):
+    return odd.read(RUBRIC)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(previous))
+
+
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, tmp_path / "namespace")

@@ -78,6 +78,23 @@ PARTLY_STATED = [
 CASES = [pytest.param(*case, id=case[0].__name__) for case in FULLY_STATED + PARTLY_STATED]
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql", "open_columns"), CASES)
-def test_on_the_sample_tables(spark, sample_dir, query, sql, open_columns):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql, open_columns)
+def test_query_matches_its_sql(spark, request, query, sql, open_columns, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql, open_columns)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (reports.daily_trend, reports_sql.DAILY_TREND),
+        (reports.score_by_period, reports_sql.SCORE_BY_PERIOD),
+        (reports.compliance_flag_trend, reports_sql.COMPLIANCE_FLAG_TREND),
+        (streams.stream_call_sessions, streams_sql.STREAM_CALL_SESSIONS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_days_are_utc_in_any_session_time_zone(spark, configure, odd_dir, query, sql):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)

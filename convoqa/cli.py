@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convoqa import queries
 from convoqa.models.backends import Backend, HostedBackend, ReplayBackend
+from convoqa.models.defaults import default_cues, default_rubrics
 from convoqa.models.offline import CueBackend
 from convoqa.plans import audio_flow, audit, dashboards, transcript_flow
 from convoqa.plans.inference import StoredBackend
@@ -37,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``convoqa.queries`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(module.name) for module in pkgutil.iter_modules(queries.__path__, "convoqa.queries."))
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -46,6 +48,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _write_defaults(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    for table, rows in ((RUBRIC, default_rubrics(source.spark)), (CUES, default_cues(source.spark))):
+        rows.coalesce(1).write.parquet(source.path(table), mode="ignore")
+    return source.read(RUBRIC)
+
+
 def _run_query(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     result = ready_made_queries()[options.name](source.spark, source.location)
     if not options.save:
@@ -96,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
+    defaults = commands.add_parser("init", parents=[reading], help="add default rubrics and cues where --data has none")
+    defaults.set_defaults(run=_write_defaults)
+
     query = commands.add_parser("query", parents=[reading], help="run one ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--save", help="new folder to which the result is written as Parquet")

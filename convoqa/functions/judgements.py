@@ -55,6 +55,13 @@ def most_hit(counts: Mapping[str, str], default: str) -> str:
     return f"array_max(array({', '.join(entries)})).label"
 
 
+def most_hit_among(hits: str, label_array: str) -> str:
+    """The label of an array that was hit most, the earliest among equals; null if none was hit."""
+    tally = record(hits="size(filter(heard, other -> other = label))", precedence="-place", label="label")
+    heard_tallies = f"filter(transform({label_array}, (label, place) -> {tally}), tally -> tally.hits > 0)"
+    return let("heard", f"{hits}.label", f"array_max({heard_tallies}).label")
+
+
 def distinct_cues(hits: str, task: str, label: str | None = None) -> str:
     """How many different cues of one task, or of one label of it, were hit."""
     return f"size(array_distinct({hits_of(hits, task, label)}.cue_id))"
@@ -76,8 +83,8 @@ def needs_review(violation: str, overall_score: str) -> str:
 
 
 def ranked_labels(hits: str, task: str) -> str:
-    """A (label, hits) struct per label of ``task`` that was hit: most hits first, then by label."""
-    counted = record(label="name", hits="bigint(size(filter(heard, other -> other = name)))")
-    order = "(a, b) -> CASE WHEN a.hits != b.hits THEN int(sign(b.hits - a.hits)) WHEN a.label < b.label THEN -1 ELSE 1 END"
-    ranking = f"array_sort(transform(array_distinct(heard), name -> {counted}), {order})"
+    """A (hits, label) struct per label of ``task`` that was hit: most hits first, then by label."""
+    counted = record(hits="bigint(size(filter(heard, other -> other = name)))", label="name")
+    entries = f"transform(array_distinct(heard), name -> {counted})"
+    ranking = f"array_sort({entries}, (a, b) -> IF((-a.hits, a.label) < (-b.hits, b.label), -1, 1))"
     return let("heard", f"{hits_of(hits, task)}.label", ranking)

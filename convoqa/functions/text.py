@@ -58,9 +58,11 @@ def capitalized(text: str) -> str:
 
 
 def shortened(text: str, max_words: int | str) -> str:
-    """``text`` on one line, with at most ``max_words`` blank-separated words."""
+    """``text`` on one line, with at most ``max_words`` words, whether split at blanks or at all punctuation."""
     pieces = f"regexp_extract_all({text}, {literal(r'(?U)\S+')}, 0)"
-    return f"array_join(slice({pieces}, 1, {max_words}), ' ')"
+    one_word = literal(f"(?:{SEPARATOR}*+[{WORD_CHARACTERS}]++)")
+    leading_words = f"concat({one_word}, '{{0,', {max_words}, '}}', {literal(f'[^ {WORD_CHARACTERS}]*')})"
+    return f"regexp_extract(array_join(slice({pieces}, 1, {max_words}), ' '), {leading_words}, 0)"
 
 
 def sentences(text: str) -> str:

@@ -6,6 +6,7 @@ is, so they stay in a DataFrame.
 """
 
 import logging
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -34,9 +35,10 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
     another could be split.
     """
     bags = materialize(word_bags(texts))
-    if bags.isEmpty():
+    files = bags.count()
+    if not files:
         return bags.selectExpr("file_path", "0 AS cluster_id", "0D AS distance")
-    assigned = _hashed_clusters(bags, k, hashed_dimensions)
+    assigned = _hashed_clusters(bags, files, k, hashed_dimensions)
     for _ in range(MAX_REFINEMENTS + 1):
         sizes = dict(assigned.groupBy("cluster_id").count().collect())
         measured = _with_distances(assigned, sizes)
@@ -52,11 +54,17 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
     return measured.selectExpr("file_path", "cluster_id", "round(sqrt(greatest(own, 0D)), 9) AS distance")
 
 
-def _hashed_clusters(bags: DataFrame, k: int, dimensions: int) -> DataFrame:
-    """``bags`` with a first ``cluster_id``. Copies are merged into one weighted point, in a fixed order."""
+def _hashed_clusters(bags: DataFrame, files: int, k: int, dimensions: int) -> DataFrame:
+    """``bags`` with a first ``cluster_id``.
+
+    Copies are merged into one weighted point. How the points are partitioned and ordered depends on
+    the data alone, so the seed picks the same starting points on every run.
+    """
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions).transform(bags)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    points = materialize(vectors.groupBy("features").count().sortWithinPartitions("features"))
+    weighted = vectors.groupBy("features").count()
+    partitions = math.isqrt(files // 500) + 1
+    points = materialize(weighted.repartition(partitions, "features").sortWithinPartitions("features"))
     k = points.limit(k).count()
     if k < 2:
         return bags.selectExpr("*", "0 AS cluster_id")

@@ -12,7 +12,7 @@ def logged_verdicts(log: DataFrame) -> DataFrame:
     """Each judge model's latest ``judge_score`` for each call; unreadable ones are left out."""
     answers = log.where("task = 'judge' AND reply != ''").drop("task", "error_code")
     latest = latest_per_key(answers, ["subject_id", "model_name"], ["replied_at", "reply_id"])
-    verdicts = latest.selectExpr("subject_id AS interaction_id", "model_name", f"{verdict_score('reply')} AS judge_score")
+    verdicts = latest.select("model_name", *named(interaction_id="subject_id", judge_score=verdict_score("reply")))
     return verdicts.where("judge_score IS NOT NULL")
 
 
@@ -28,13 +28,15 @@ def calibrate(verdicts: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("model_name", "judge_score")
         .agg(*named(pairs="count(*)", total="sum(human_score)"))
     )
-    five_at_most = points.groupBy("model_name").agg(*named(scale="sort_array(collect_list(struct(judge_score, pairs, total)))"))
+    five_points_at_most = named(scale="sort_array(collect_list(struct(judge_score, pairs, total)))")
+    scales = points.groupBy("model_name").agg(*five_points_at_most)
 
     def run_sum(field: str) -> str:
         return f"aggregate(slice(scale.{field}, low, high - low + 1), 0D, (so_far, next) -> so_far + next)"
 
-    smallest = f"array_min(transform(sequence(place + 1, size(scale)), high -> {run_sum('total')} / {run_sum('pairs')}))"
-    return five_at_most.selectExpr("*", "posexplode(scale) AS (place, point)").selectExpr(
+    pooled_mean = f"{run_sum('total')} / {run_sum('pairs')}"
+    smallest = f"array_min(transform(sequence(place + 1, size(scale)), high -> {pooled_mean}))"
+    return scales.selectExpr("*", "posexplode(scale) AS (place, point)").selectExpr(
         "model_name",
         "point.judge_score",
         "point.pairs",

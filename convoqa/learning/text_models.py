@@ -15,8 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literals, named
-from convoqa.functions.text import capitalized, words
+from convoqa.functions.expressions import literal, literals, named
+from convoqa.functions.text import capitalized, folded
 from convoqa.operators.agreement import human_scores
 from convoqa.operators.relational import skew_join
 from convoqa.session import materialize
@@ -32,6 +32,9 @@ SENTIMENT_CLASSES = tuple(dict.fromkeys(("Neutral", *SENTIMENTS)))
 
 MIDDLE_SCORE = 3.0
 
+# Further places depend on the order in which training sums its rows.
+_PLACES = 6
+
 
 def is_held_out(key: str) -> str:
     """Whether a key belongs to the quarter that is never trained on."""
@@ -43,14 +46,15 @@ def with_features(rows: DataFrame, text: str) -> DataFrame:
 
     They say which words occur. Digits are dropped, since times and amounts never repeat usefully.
     """
-    worded = rows.selectExpr(f"* EXCEPT ({text})", f"{words(f"regexp_replace({text}, '[0-9]+', '')")} AS words")
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True).transform(worded).drop("words")
+    runs_of_letters = f"array_remove(split(upper({folded(text)}), {literal(r'\P{L}+')}), '')"
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(rows.selectExpr(f"* EXCEPT ({text})", f"{runs_of_letters} AS words")).drop("words")
 
 
 def learn_call_category(gold: DataFrame, model_path: str) -> DataFrame:
     """Each assessed recording's ``known_category`` and the category that naive Bayes predicts for it."""
     known = f"IF(call_category IN ({literals(AUDIO_CATEGORIES)}), call_category, NULL)"
-    examples = gold.selectExpr("file_path", f"{is_held_out('file_path')} AS held_out", f"{known} AS known", "transcription")
+    examples = gold.select("file_path", *named(held_out=is_held_out("file_path"), known=known), "transcription")
     # Most hash buckets are empty, so adding a whole count to each would swamp the smaller categories.
     learner = NaiveBayes(smoothing=0.1)
     predictions = _classify(with_features(examples, "transcription"), learner, CATEGORY_CLASSES, model_path)
@@ -74,8 +78,10 @@ def learn_qa_score(scorecard: DataFrame, reviews: DataFrame, model_path: str) ->
     gradings = human_scores(reviews).selectExpr("interaction_id", "human_score AS label")
     examples = materialize(skew_join(with_features(calls, "full_transcript"), gradings, "interaction_id", "left"))
     learner = LinearRegression(solver="l-bfgs", regParam=0.03, standardization=False, maxIter=20)
-    predictions = _fit(examples, learner, [MIDDLE_SCORE], model_path).transform(examples).selectExpr(
-        "interaction_id", "held_out", "label AS human_score", "least(5D, greatest(1D, prediction)) AS predicted_score"
+    model = _fit(examples, learner, [MIDDLE_SCORE], model_path)
+    on_the_scale = f"round(least(5D, greatest(1D, prediction)), {_PLACES})"
+    predictions = model.transform(examples).selectExpr(
+        "interaction_id", "held_out", "label AS human_score", f"{on_the_scale} AS predicted_score"
     )
     _report(predictions, "human_score", mean_absolute_error="avg(abs(predicted_score - human_score))")
     return predictions
@@ -85,15 +91,10 @@ def _classify(examples: DataFrame, learner: Estimator, classes: Sequence[str], m
     """``examples`` with the ``predicted`` one of ``classes`` and its probability, as ``confidence``."""
     labels = f"array({literals(classes)})"
     numbered = materialize(examples.selectExpr("*", f"double(array_position({labels}, known) - 1) AS label"))
-    predictions = (
-        _fit(numbered, learner, range(len(classes)), model_path)
-        .transform(numbered)
-        .select(
-            *examples.drop("features").columns,
-            *named(predicted=f"{labels}[int(prediction)]"),
-            F.greatest(F.array_max(vector_to_array(F.col("probability"))), F.lit(1 / len(classes))).alias("confidence"),
-        )
-    )
+    model = _fit(numbered, learner, range(len(classes)), model_path)
+    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), _PLACES).alias("confidence")
+    predicted = named(predicted=f"{labels}[int(prediction)]")
+    predictions = model.transform(numbered).select(*examples.drop("features").columns, *predicted, confidence)
     _report(predictions, "known", accuracy="avg(int(predicted = known))")
     return predictions
 

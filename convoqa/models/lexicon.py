@@ -68,11 +68,12 @@ class Lexicon:
             return rows.selectExpr("*", f"{self.hits(text)} AS hits")
         return self._with_joined_hits(rows, text)
 
-    def hits(self, text: str) -> str:
-        """The hits in ``text`` as a single expression. The lexicon must be compiled."""
+    def hits(self, text: str, *tasks: str) -> str:
+        """The hits in ``text``, of all tasks or only of some, as one expression. The lexicon must be compiled."""
         by_wording = defaultdict(list)
         for cue in self._compiled_cues():
-            by_wording[cue.wording].append({field: cue[field] for field in _HIT_FIELDS})
+            if not tasks or cue.task in tasks:
+                by_wording[cue.wording].append({field: cue[field] for field in _HIT_FIELDS})
         # The pattern finds the longest phrase that starts at each word; its beginnings hit there too.
         implied = {
             wording: [hit for beginning in _beginnings(wording) for hit in by_wording.get(beginning, ())]
@@ -87,11 +88,11 @@ class Lexicon:
         return self._cues
 
     def _with_joined_hits(self, rows: DataFrame, text: str) -> DataFrame:
-        lengths = self._table.selectExpr("collect_set(size(split(wording, ' ')))").first()[0]
+        lengths = self._table.selectExpr("array_join(collect_set(size(split(wording, ' '))), ', ')").first()[0]
         keyed = rows.selectExpr("*", f"sha2(coalesce({text}, ''), 256) AS text_id")
         texts = keyed.selectExpr("text_id", f"{text} AS text").distinct()
         sequences = (
-            texts.selectExpr("text_id", f"{words('text')} AS words", f"explode(array({str(lengths)[1:-1]})) AS n")
+            texts.selectExpr("text_id", f"{words('text')} AS words", f"explode(array({lengths})) AS n")
             .where("size(words) >= n")
             .selectExpr("text_id", "words", "n", "explode(sequence(1, size(words) - n + 1)) AS start")
             .selectExpr("text_id", "array_join(slice(words, start, n), ' ') AS wording")

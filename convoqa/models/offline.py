@@ -4,6 +4,8 @@ Its answers are cheap and repeatable, and have the form that the prompts ask for
 cruder than a language model's, because only the listed wordings are noticed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from convoqa.functions import judgements
@@ -15,15 +17,30 @@ from convoqa.models.backends import Backend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.prompts import Prompt
 from convoqa.models.rubric import Rubric
-from convoqa.vocabulary import AUDIO_CRITERIA, TRANSCRIPT_CRITERIA
+from convoqa.vocabulary import AUDIO_CRITERIA, SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
+
+_CUE_TASKS = (
+    "rubric",
+    "violation",
+    "sentiment",
+    "topic",
+    "category",
+    "disposition",
+    "protocol",
+    "empathy",
+    "frustration",
+)
+
+# What the judge listens for, by task and label. It is not the rubric, so the judge can disagree.
+_JUDGED_MERITS = (("empathy", None), ("protocol", "compliant"), ("disposition", "routine"))
 
 
 def assessment_record(hits: str, rubric: Rubric) -> str:
     """A struct of five criterion scores, the whole overall score, the compliance flags and the review flag."""
-    return _graded(hits, rubric, AUDIO_CRITERIA, lambda score: f"cast({half_up(score, 0)} AS int)")
+    return _grading(hits, rubric, AUDIO_CRITERIA, lambda overall: f"int({half_up(overall, 0)})")
 
 
-def _graded(hits: str, rubric: Rubric, criteria: tuple[str, ...], rounded) -> str:
+def _grading(hits: str, rubric: Rubric, criteria: tuple[str, ...], rounded: Callable[[str], str]) -> str:
     scores = {category: f"heard.{category}" for category in criteria}
     heard = record(
         **{category: judgements.criterion_score("found", category) for category in criteria},
@@ -53,8 +70,9 @@ class CueBackend(Backend):
     """Answers the scoring, judging and enrichment prompts. It cannot transcribe audio."""
 
     def __init__(self, cues: DataFrame, rubrics: DataFrame):
-        self._cues = cues
-        self._rubrics = rubrics
+        self._hits = Lexicon(cues, *_CUE_TASKS).hits
+        self._transcript_rubric = Rubric.load(rubrics, "transcript")
+        self._audio_rubric = Rubric.load(rubrics, "audio")
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         answers = {
@@ -73,29 +91,35 @@ class CueBackend(Backend):
             raise ValueError(f"Cue phrases cannot answer the task {prompt.task!r}; it needs a model.")
         return answers[prompt.task](content)
 
-    def _hits(self, text: str, *tasks: str) -> str:
-        return Lexicon(self._cues, *tasks).hits(text)
-
     def _speaker_hits(self, transcript: str, speaker: str, *tasks: str) -> str:
         return f"flatten(transform({turns(transcript, speaker)}, turn -> {self._hits('turn', *tasks)}))"
 
+    def _ranked_labels(self, text: str, task: str) -> str:
+        return f"{judgements.ranked_labels(self._hits(text, task), task)}.label"
+
+    def _graded_text(self, text: str) -> str:
+        return assessment_record(self._hits(text, "rubric", "violation"), self._audio_rubric)
+
     def _scorecard(self, transcript: str) -> str:
         hits = self._speaker_hits(transcript, AGENT, "rubric", "violation")
-        grading = _graded(hits, Rubric.load(self._rubrics, "transcript"), TRANSCRIPT_CRITERIA, lambda s: half_up(s, 2))
-        copied = [*(f"{name}_score" for name in TRANSCRIPT_CRITERIA), "overall_score", "requires_human_review"]
-        fields = {name: f"grading.{name}" for name in copied} | {"coaching_notes": _advice("grading", TRANSCRIPT_CRITERIA)}
-        return let("grading", grading, f"to_json({record(**fields)})")
+        grading = _grading(hits, self._transcript_rubric, TRANSCRIPT_CRITERIA, lambda overall: half_up(overall, 2))
+        answer = record(
+            **{name: f"grading.{name}" for name in score_columns(TRANSCRIPT_CRITERIA)},
+            overall_score="grading.overall_score",
+            coaching_notes=_advice("grading", TRANSCRIPT_CRITERIA),
+            requires_human_review="grading.requires_human_review",
+        )
+        return let("grading", grading, f"to_json({answer})")
 
     def _verdict(self, transcript: str) -> str:
-        """A score from conduct and outcome rather than from the rubric, so that it can disagree."""
-        merits = [("empathy", None), ("protocol", "compliant"), ("disposition", "routine")]
-        scores = [judgements.cue_score(judgements.distinct_cues("found", *merit)) for merit in merits]
+        hits = self._speaker_hits(transcript, AGENT, "violation", *(task for task, _ in _JUDGED_MERITS))
+        scores = [judgements.cue_score(judgements.distinct_cues("found", *merit)) for merit in _JUDGED_MERITS]
+        mean_score = f"int(round(({' + '.join(scores)}) / {len(scores)}))"
         penalty = f"least(1, {judgements.distinct_cues('found', 'violation')})"
-        hits = self._speaker_hits(transcript, AGENT, "violation", *(task for task, _ in merits))
-        return let("found", hits, f"string(greatest(1, int(round(({' + '.join(scores)}) / {len(scores)})) - {penalty}))")
+        return let("found", hits, f"string(greatest(1, {mean_score} - {penalty}))")
 
     def _rescore(self, transcript: str) -> str:
-        summary = shortened(key_sentence(f"array_join({turns(transcript, CALLER)}, ' ')"), 20)
+        summary = shortened(key_sentence(f"array_join({turns(transcript, CALLER)}, ' ')"), SUMMARY_WORDS)
         return f"to_json({record(score=f'int({self._verdict(transcript)})', summary=summary)})"
 
     def _safety(self, transcript: str) -> str:
@@ -111,19 +135,13 @@ class CueBackend(Backend):
     def _sentiment(self, text: str) -> str:
         return f"to_json({judgements.sentiment_record(text, self._hits(text, 'sentiment'))})"
 
-    def _graded_text(self, text: str) -> str:
-        return assessment_record(self._hits(text, "rubric", "violation"), Rubric.load(self._rubrics, "audio"))
-
     def _topics(self, text: str) -> str:
-        answer = record(
-            topics="slice(ranked, 1, 5)",
-            intent="get(ranked, 0)",
-            improvement_areas=let("grading", self._graded_text(text), _weak_criteria("grading", AUDIO_CRITERIA)),
-        )
-        return let("ranked", f"{judgements.ranked_labels(self._hits(text, 'topic'), 'topic')}.label", f"to_json({answer})")
+        weaknesses = let("grading", self._graded_text(text), _weak_criteria("grading", AUDIO_CRITERIA))
+        answer = record(topics="slice(ranked, 1, 5)", intent="get(ranked, 0)", improvement_areas=weaknesses)
+        return let("ranked", self._ranked_labels(text, "topic"), f"to_json({answer})")
 
     def _category(self, text: str) -> str:
-        return f"coalesce(get({judgements.ranked_labels(self._hits(text, 'category'), 'category')}, 0).label, 'Other')"
+        return f"coalesce(get({self._ranked_labels(text, 'category')}, 0), 'Other')"
 
     def _assessment(self, text: str) -> str:
         answer = record(

@@ -50,21 +50,30 @@ def agrees_enough(agreeing: str, total: str, min_percent: float) -> str:
 
 
 def agreement_figures(other: str) -> dict[str, str]:
-    """Aggregates on how ``qa_score`` agrees with the column ``other``. A null score agrees with nothing."""
+    """Aggregates on how ``qa_score`` agrees with the column ``other``, over the calls that have the latter.
+
+    A null ``qa_score`` agrees with nothing.
+    """
+    pairs = f"count({other})"
     return {
-        "total_evaluated": "count(*)",
+        "total_evaluated": pairs,
         "mean_absolute_error": mean(f"abs(qa_score - {other})"),
-        "pct_within_1_point": percent(within_one(other)),
-        "pct_exact_match": percent(f"count_if(qa_score = {other})"),
-        "avg_qa_score": mean("qa_score"),
+        "pct_within_1_point": percent(within_one(other), pairs),
+        "pct_exact_match": percent(f"count_if(qa_score = {other})", pairs),
+        "avg_qa_score": mean(_paired_score(other)),
         f"avg_{other}": mean(other),
     }
 
 
+def _paired_score(other: str) -> str:
+    return f"IF({other} IS NULL, NULL, qa_score)"
+
+
 def _gate_figures(max_mean_gap: float, min_percent: float = 0) -> dict[str, str]:
-    calibrated = f"{settled('abs(avg(qa_score) - avg(judge_score))')} <= {max_mean_gap}"
-    agreeing = agrees_enough(within_one("judge_score"), "count(*)", min_percent)
-    return agreement_figures("judge_score") | {"quality_gate": f"IF({calibrated} AND {agreeing}, 'PASS', 'FAIL')"}
+    mean_gap = settled(f"abs(avg({_paired_score('judge_score')}) - avg(judge_score))")
+    agreeing = agrees_enough(within_one("judge_score"), "count(judge_score)", min_percent)
+    verdict = f"IF({mean_gap} <= {max_mean_gap} AND {agreeing}, 'PASS', 'FAIL')"
+    return agreement_figures("judge_score") | {"quality_gate": verdict}
 
 
 def quality_gate(judged: DataFrame, max_mean_gap: float = MAX_MEAN_GAP, min_percent: float = 0) -> DataFrame:
@@ -73,16 +82,13 @@ def quality_gate(judged: DataFrame, max_mean_gap: float = MAX_MEAN_GAP, min_perc
     The gate passes if the two mean scores differ by at most ``max_mean_gap`` and at least
     ``min_percent`` of the calls agree within a point. Without data it fails.
     """
-    figures = named(evaluated_at="current_timestamp()", **_gate_figures(max_mean_gap, min_percent))
-    return judged.where("judge_score IS NOT NULL").agg(*figures)
+    return judged.agg(*named(evaluated_at="current_timestamp()", **_gate_figures(max_mean_gap, min_percent)))
 
 
 def weekly_quality_gates(judged: DataFrame, max_mean_gap: float = MAX_MEAN_GAP) -> DataFrame:
     """``quality_gate`` for each UTC week, stamped with the week's last evaluation."""
-    weekly = judged.selectExpr("*", f"{utc_week('evaluated_at')} AS week")
-    stamps = weekly.groupBy("week").agg(*named(evaluated_at="max(evaluated_at)"))
-    gates = weekly.where("judge_score IS NOT NULL").groupBy("week").agg(*named(**_gate_figures(max_mean_gap)))
-    return stamps.join(gates, "week", "left").drop("week").fillna({"total_evaluated": 0, "quality_gate": "FAIL"})
+    figures = named(evaluated_at="max(evaluated_at)", **_gate_figures(max_mean_gap))
+    return judged.groupBy(*named(week=utc_week("evaluated_at"))).agg(*figures).drop("week")
 
 
 def agreement_alerts(judged: DataFrame, min_percent: float = MIN_AGREEMENT_PERCENT) -> DataFrame:
@@ -148,7 +154,7 @@ def calibration_sample(scorecard: DataFrame, per_band: int = 10) -> DataFrame:
     """A repeatable sample of ``per_band`` calls for each whole score, for supervisors to grade by hand."""
     shown = ["overall_qa_score", "agent_name", "queue", *score_columns(CALIBRATED_CRITERIA)]
     eligible = scorecard.where("overall_qa_score BETWEEN 1 AND 5").selectExpr("interaction_id", "evaluated_at", *shown)
-    calls = first_per_key(eligible, ["interaction_id"], ["-unix_micros(evaluated_at)", *shown]).selectExpr(
+    calls = first_per_key(eligible, ["interaction_id"], ["-unix_micros(evaluated_at)"]).selectExpr(
         "*", "cast(round(overall_qa_score) AS int) AS score_band", "md5(interaction_id) AS draw"
     )
     sample = top_k_per_key(calls, ["score_band"], ["draw", "interaction_id"], per_band, "place")

@@ -13,7 +13,8 @@ from convoqa.operators.relational import side_by_side
 
 # One row on how many WAV files there are and await transcription, naming the first five.
 TRANSCRIPTION_STATUS = r"""
-    WITH pending AS (SELECT file_path FROM {files} ANTI JOIN (SELECT DISTINCT file_path FROM {silver}) USING (file_path))
+    WITH pending AS (
+        SELECT file_path FROM {files} ANTI JOIN (SELECT DISTINCT file_path FROM {silver}) USING (file_path))
     SELECT (SELECT count(*) FROM {files}) AS total_files,
         (SELECT count(*) FROM pending) AS pending_transcription,
         (SELECT array_join(sort_array(collect_list(file_path)), '\n')
@@ -25,7 +26,8 @@ ENRICHMENT_STATUS = f"""
         SELECT file_path, 'silver' AS layer, {longer_than("transcription", MIN_ASSESSED_CHARACTERS)} AS usable
         FROM {{silver}} UNION ALL SELECT file_path, 'gold', false FROM {{gold}}),
     per_file AS (
-        SELECT count_if(layer = 'silver') AS transcripts, count_if(usable) AS usable, count_if(layer = 'gold') AS assessed
+        SELECT count_if(layer = 'silver') AS transcripts, count_if(usable) AS usable,
+            count_if(layer = 'gold') AS assessed
         FROM layers GROUP BY file_path),
     totals AS (
         SELECT coalesce(sum(transcripts), 0) AS silver_total, coalesce(sum(assessed), 0) AS gold_total,

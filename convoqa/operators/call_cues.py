@@ -88,11 +88,12 @@ def score_rubric(lines: DataFrame, rubric: Rubric, cues: DataFrame) -> DataFrame
     """Each call's ten criterion scores and weighted overall score, from what the agent said."""
     scores = dict(zip(TRANSCRIPT_CRITERIA, score_columns(TRANSCRIPT_CRITERIA), strict=True))
     heard = {column: criterion_score(category) for category, column in scores.items()}
+    overall = half_up(rubric.weighted_score(scores), 2)
     return (
         agent_hits(lines, Lexicon(cues, "rubric", "violation"))
         .groupBy("interaction_id")
         .agg(*named(**heard, violation=f"count_if({is_hit('violation')}) > 0"))
-        .selectExpr("interaction_id", *heard, f"{half_up(rubric.weighted_score(scores), 2)} AS overall_qa_score", "violation")
+        .select("interaction_id", *heard, *named(overall_qa_score=overall), "violation")
         .selectExpr("*", f"{judgements.needs_review('violation', 'overall_qa_score')} AS requires_human_review")
     )
 

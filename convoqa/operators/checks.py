@@ -1,6 +1,6 @@
 """Audits of the audio flow's tables. Each returns one row per check, with a ``status``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +46,13 @@ def _status(passed: str) -> str:
     return f"IF({passed}, 'PASS', 'FAIL')"
 
 
-def check_schema(spark: SparkSession, layers: Mapping[Table, DataFrame | None]) -> DataFrame:
-    """Whether each required column is stored with its declared type. A missing table is None."""
+def check_schema(spark: SparkSession, find: Callable[[Table], DataFrame | None]) -> DataFrame:
+    """Whether each required column is stored with its declared type. ``find`` gives None for a missing table."""
     findings = []
-    for table, rows in layers.items():
+    for table, required in REQUIRED_COLUMNS.items():
+        rows = find(table)
         stored = {} if rows is None else dict(rows.dtypes)
-        for column in REQUIRED_COLUMNS[table]:
+        for column in required:
             finding = (table.name, column, table.column_types[column], stored.get(column, "MISSING"))
             findings.append(f"({literals(finding)})")
     return spark.sql(f"""

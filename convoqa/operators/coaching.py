@@ -30,12 +30,13 @@ def coaching_notes(lines: DataFrame, rubric: Rubric, cues: DataFrame) -> DataFra
         "IF(array_max(findings).score > 1, array_max(findings), NULL) AS strength",
         "IF(array_min(findings).score < 5, array_min(findings), NULL) AS gap",
     )
+    headline = "concat('Scores ', overall_qa_score, ' of 5.')"
     praise = "concat('Strongest on ', replace(strength.criterion, '_', ' '), ', with ', strength.quote, '.')"
     warning = "concat('Never say ', breach.quote, ': it counts as ', replace(breach.label, '_', ' '), '.')"
     notes = named(
         strongest_criterion="strength.criterion",
         weakest_criterion="gap.criterion",
-        assessment=f"concat_ws(' ', 'Scores ' || overall_qa_score || ' of 5.', coalesce({praise}, 'Meets no criterion.'))",
+        assessment=f"concat_ws(' ', {headline}, coalesce({praise}, 'Meets no criterion.'))",
         coaching_notes=f"concat_ws(' ', {warning}, coalesce(gap.advice, 'Every criterion is fully met.'))",
     )
     return ranked.select("interaction_id", "overall_qa_score", *notes)

@@ -1,7 +1,6 @@
 """Audio files: listing, finding, registering and reading them.
 
-Audio is large, so ``file_content`` is selected only where it is needed, and headers are read where
-the files are scanned rather than after a shuffle.
+Audio is large, so ``file_content`` is selected only where it is needed.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from convoqa.operators.relational import collect_at_most, first_per_key, skew_jo
 from convoqa.sources.tables import BRONZE
 
 # Up to this many files are picked out of a scan one by one.
-MAX_LISTED_FILES = 200
+MAX_LISTED_FILES = 5000
 
 
 def all_files(recordings: DataFrame) -> DataFrame:
@@ -64,7 +63,8 @@ def latest_recording_per_speaker(recordings: DataFrame) -> DataFrame:
 def lookup_outcome(speaker_id: str, file_path: str) -> dict[str, str]:
     """The ``status`` of looking up a speaker's recording, and a ``message`` unless it was found."""
     return {
-        "status": f"CASE WHEN {speaker_id} IS NULL THEN 'error' WHEN {file_path} IS NULL THEN 'not_found' ELSE 'found' END",
+        "status": f"""CASE WHEN {speaker_id} IS NULL THEN 'error'
+            WHEN {file_path} IS NULL THEN 'not_found' ELSE 'found' END""",
         "message": f"""CASE WHEN {speaker_id} IS NULL THEN 'The request names no speaker number.'
             WHEN {file_path} IS NULL THEN concat('There is no recording of speaker ', {speaker_id}, '.') END""",
     }
@@ -88,15 +88,27 @@ def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """A part of ``files`` that includes its subset ``wanted``, chosen by a filter that reaches the scan.
 
     A join would discard the other files only after loading their audio. Filtering on the wanted
-    files' modification times, or on their range if there are many, skips files and row groups unread.
+    files' period, and on their exact times if they are few, skips files and row groups unread.
     """
-    times = wanted.selectExpr("unix_micros(modified_time) AS micros")
-    few = collect_at_most(times, MAX_LISTED_FILES)
+    micros = "unix_micros(modified_time)"
+    few = collect_at_most(wanted.selectExpr(micros), MAX_LISTED_FILES)
     if few is None:
-        first, last = times.selectExpr("min(micros)", "max(micros)").first()
-        return files.where(f"modified_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-    listed = ", ".join(f"timestamp_micros({time.micros})" for time in few)
-    return files.where(f"modified_time IN ({listed or 'NULL'})")
+        times = wanted.selectExpr(f"min({micros})", f"max({micros})").first()
+    else:
+        times = [time for (time,) in few] or [0]
+        files = files.where(f"{micros} IN ({', '.join(map(str, times))})")
+    return files.where(f"modified_time BETWEEN timestamp_micros({min(times)}) AND timestamp_micros({max(times)})")
+
+
+def files_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``files`` that ``rows`` name in their ``file_path``, loading as few others as possible."""
+    wanted = rows.select("file_path").distinct()
+    return narrowed_to(files, files.join(wanted, "file_path")).join(wanted, "file_path")
+
+
+def _headers(files: DataFrame) -> DataFrame:
+    """``files`` with only as much content as ``with_duration`` reads, so that no audio is shuffled."""
+    return files.withColumn("file_content", files.file_content.substr(1, wav.HEADER_BYTES))
 
 
 def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -108,20 +120,14 @@ def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
         call_timestamp="modified_time",
         ingested_at="current_timestamp()",
     )
-    files = wav_files(recordings)
-    measured = with_duration(narrowed_to(files, not_yet_in(files, bronze)))
-    return not_yet_in(measured, bronze).select("*", *registered).selectExpr(*BRONZE.columns)
-
-
-def files_of(rows: DataFrame, recordings: DataFrame) -> DataFrame:
-    """``all_files``, narrowed to little more than those that ``rows`` name in their ``file_path``."""
-    files = all_files(recordings)
-    return narrowed_to(files, files.join(rows.select("file_path").distinct(), "file_path", "left_semi"))
+    files = _headers(wav_files(recordings))
+    new_files = not_yet_in(narrowed_to(files, not_yet_in(files, bronze)), bronze)
+    return with_duration(new_files).select("*", *registered).selectExpr(*BRONZE.columns)
 
 
 def backfill_durations(bronze: DataFrame, recordings: DataFrame) -> DataFrame:
     """``bronze`` with missing durations filled in from headers, and each row's ``outcome``."""
-    files = files_of(bronze.where("call_duration_seconds IS NULL"), recordings)
+    files = files_of(bronze.where("call_duration_seconds IS NULL"), _headers(all_files(recordings)))
     measured = with_duration(files).selectExpr("file_path", "call_duration_seconds AS measured")
     filled = {name: name for name in bronze.columns} | {
         "call_duration_seconds": "coalesce(call_duration_seconds, measured)",

@@ -29,19 +29,22 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest values of the expressions ``order``, chosen before the shuffle."""
-    return _one_per_key(rows, keys, "max_by", order)
+    """Each key's greatest row, by the expressions ``order`` and then by its other columns.
+
+    As an aggregation, it leaves one row per key and task to shuffle.
+    """
+    return _one_per_key(rows, keys, "max", order)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the smallest values of the expressions ``order``, nulls being smallest."""
-    return _one_per_key(rows, keys, "min_by", order)
+    """Like ``latest_per_key``, but each key's smallest row. Nulls are smallest."""
+    return _one_per_key(rows, keys, "min", order)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str]) -> DataFrame:
-    values = ", ".join(name for name in rows.columns if name not in keys)
-    chosen = named(chosen=f"{pick}(struct({values}), struct({', '.join(order)}))")
-    return rows.groupBy(*keys).agg(*chosen).selectExpr(*keys, "chosen.*")
+    values = [name for name in rows.columns if name not in keys]
+    chosen = named(chosen=f"{pick}(struct({', '.join(dict.fromkeys([*order, *values]))}))")
+    return rows.groupBy(*keys).agg(*chosen).selectExpr(*keys, *(f"chosen.{name}" for name in values))
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -68,12 +71,12 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     serials = materialize(ranges.sortWithinPartitions(*order).withColumn("serial", F.monotonically_increasing_id()))
     numbered = serials.selectExpr("*", f"shiftright(serial, {_ROW_BITS}) AS part")
-    offsets = (
+    one_row_per_range = (
         numbered.groupBy("part")
         .agg(*named(size="count(*)", first_serial="min(serial)"))
         .selectExpr("part", "sum(size) OVER (ORDER BY part) - size - first_serial + 1 AS shift")
     )
-    return numbered.join(F.broadcast(offsets), "part").selectExpr("serial + shift AS place", *rows.columns)
+    return numbered.join(F.broadcast(one_row_per_range), "part").selectExpr("serial + shift AS place", *rows.columns)
 
 
 def rows_per_label(label: str, fields_by_label: Mapping[str, Mapping[str, str]]) -> str:

@@ -53,7 +53,7 @@ RULE_SCORERS = (
         "concat('The summary has ', coalesce(length(summary), 0), ' characters')",
     ),
 )
-NOT_EXTREME = Scorer("score_not_extreme", "coalesce(score NOT IN (1, 5), true)", f"concat('Judged ', {_shown('score')})")
+NOT_EXTREME = Scorer("score_not_extreme", "coalesce(score NOT IN (1, 5), true)", f"'Judged ' || {_shown('score')}")
 EVALUATION_SCORERS = (*map(guideline_scorer, prompts.CONDUCT_GUIDELINES), *RULE_SCORERS)
 
 
@@ -89,7 +89,7 @@ def apply_scorers(rescored: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
 
 def pass_rates(verdicts: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """One row per scorer: the calls it ``judged``, those that ``passed``, and their ratio."""
-    counts = {scorer.name: {"judged": f"count({scorer.name})", "passed": f"count_if({scorer.name})"} for scorer in scorers}
+    counts = {name: {"judged": f"count({name})", "passed": f"count_if({name})"} for name, *_ in scorers}
     tallies = verdicts.selectExpr(rows_per_label("scorer", counts))
     return tallies.selectExpr("*", f"{half_up('try_divide(passed, judged)', 4)} AS pass_rate")
 

@@ -36,7 +36,8 @@ def parse_scorecards(rows: DataFrame, reply: str) -> DataFrame:
 
 def parse_rescores(rows: DataFrame, reply: str) -> DataFrame:
     """``rows`` with the judge's ``reply`` turned into a ``score`` and ``summary``; null without a reply."""
-    fields = {name: f"IF({reply} != '', {value}, NULL)" for name, value in replies.rescore_fields(reply, "document").items()}
+    parsed = replies.rescore_fields(reply, "document")
+    fields = {name: f"IF({reply} != '', {value}, NULL)" for name, value in parsed.items()}
     return with_reply_document(rows, reply).select("*", *named(**fields)).drop(reply, "span", "document")
 
 
@@ -115,7 +116,7 @@ def _annotated(described: DataFrame, lexicon: Lexicon, annotator: Backend) -> Da
         for column, labels in allowed.items()
         if labels
     }
-    answers = {column: replies.chosen_label(prompt.reply_column, allowed[column]) for column, prompt in questions.items()}
+    answers = {name: replies.chosen_label(prompt.reply_column, allowed[name]) for name, prompt in questions.items()}
     answers["call_summary"] = shortened(prompts.SUMMARY.reply_column, SUMMARY_WORDS)
     answers["redacted_transcript"] = prompts.REDACTION.reply_column
     asked = annotator.ask(

@@ -33,7 +33,7 @@ _NEEDS_EMBEDDING = "sync_action IN ('insert', 'reembed')"
 
 def current_assessments(gold: DataFrame) -> DataFrame:
     """Each file's latest assessment; among equally recent ones, the smallest row."""
-    return spread(first_per_key(gold, ["file_path"], ["-unix_micros(evaluated_at)", *GOLD.columns]))
+    return spread(first_per_key(gold, ["file_path"], ["-unix_micros(evaluated_at)"]))
 
 
 def _fingerprinted(gold: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from convoqa.functions.text import (
     folded,
     sentences,
     shortened,
-    word_count,
     words,
     words_as_written,
 )
@@ -55,7 +54,7 @@ def summarize_calls(lines: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFra
         )
     )
     both = "concat(caller, ' ', agent)"
-    summary = f"coalesce(IF({word_count(both)} <= {max_words}, {both}, NULL), caller, agent, 'Nobody spoke.')"
+    summary = f"coalesce(IF({shortened(both, max_words)} = {both}, {both}, NULL), caller, agent, 'Nobody spoke.')"
     return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
 
 
@@ -64,7 +63,8 @@ def _topical_words(lines: DataFrame) -> list[str]:
 
     Their lowest share bounds how many there can be.
     """
-    spoken = lines.selectExpr(f"explode({words_as_written('transcribed_text')}) AS spelling").groupBy("spelling").count()
+    spellings = lines.selectExpr(f"explode({words_as_written('transcribed_text')}) AS spelling")
+    spoken = spellings.groupBy("spelling").count()
     uses = named(uses="sum(count)", plain_uses="sum(IF(spelling = lower(spelling), count, 0))")
     counted = _with_share(spoken.groupBy(*named(word=folded("spelling"))).agg(*uses))
     topical = counted.where(F.col("share").between(*_TOPICAL_SHARE))

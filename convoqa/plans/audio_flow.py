@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from convoqa import sql_functions
 from convoqa.functions.expressions import named
 from convoqa.models.backends import Backend
+from convoqa.models.defaults import default_rubrics
 from convoqa.models.embedding import Embedder, hashed_embedding
 from convoqa.models.rubric import Rubric
 from convoqa.operators import enrichment, reports, transcription
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 FLOW_TABLES = (RUBRIC, BRONZE, SILVER, GOLD)
 
 
-def set_up(namespace: Namespace, rubrics: DataFrame) -> None:
+def set_up(namespace: Namespace, rubrics: DataFrame | None = None) -> None:
     """Create the flow's tables where missing, seed an empty rubric, and register the flow's SQL functions."""
     for table in FLOW_TABLES:
         namespace.create(table)
@@ -33,10 +34,11 @@ def set_up(namespace: Namespace, rubrics: DataFrame) -> None:
     sql_functions.register(namespace.spark, sql_functions.flow_functions(namespace))
 
 
-def seed_rubric(namespace: Namespace, rubrics: DataFrame) -> None:
-    """Store the audio criteria of ``rubrics``, unless the namespace has a rubric already."""
+def seed_rubric(namespace: Namespace, rubrics: DataFrame | None = None) -> None:
+    """Store the audio criteria of ``rubrics``, or the default ones, unless the namespace has a rubric already."""
     if namespace.read(RUBRIC).isEmpty():
-        namespace.append(RUBRIC, rubrics.where("rubric_set = 'audio'"))
+        offered = default_rubrics(namespace.spark) if rubrics is None else rubrics
+        namespace.append(RUBRIC, offered.where("rubric_set = 'audio'"))
 
 
 def ingest_call_metadata(namespace: Namespace, recordings: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def ingest_call_metadata(namespace: Namespace, recordings: DataFrame) -> DataFra
 def backfill_durations(namespace: Namespace, recordings: DataFrame) -> DataFrame:
     """Fill bronze's missing durations from the audio headers, and return its rows with their ``outcome``."""
     merged = materialize(files.backfill_durations(namespace.read(BRONZE), recordings))
-    resolved, unresolved = merged.selectExpr("count_if(outcome = 'resolved')", "count_if(outcome = 'unresolved')").first()
+    outcomes = merged.selectExpr("count_if(outcome = 'resolved')", "count_if(outcome = 'unresolved')")
+    resolved, unresolved = outcomes.first()
     if resolved:
         namespace.overwrite(BRONZE, merged.drop("outcome"))
     log.info("Resolved %d missing durations; %d remain unresolved.", resolved, unresolved)
@@ -132,9 +135,9 @@ def run_audio_flow(
 
 def flow_summary(namespace: Namespace) -> DataFrame:
     """One row with the size of every layer and a spot check of the assessments."""
-    gold = namespace.read(GOLD)
+    bronze, gold = namespace.read(BRONZE), namespace.read(GOLD)
     return side_by_side(
-        namespace.read(BRONZE).agg(*named(bronze_rows="count(*)", null_durations="count_if(call_duration_seconds IS NULL)")),
+        bronze.agg(*named(bronze_rows="count(*)", null_durations="count_if(call_duration_seconds IS NULL)")),
         namespace.read(SILVER).agg(*named(silver_rows="count(*)")),
         gold.agg(*named(gold_rows="count(*)")),
         namespace.read(SEARCH_INDEX).agg(*named(indexed_rows="count(*)")),

@@ -39,7 +39,7 @@ def _need(source: Tables, table: Table) -> DataFrame:
 
 
 SUITES: dict[str, Callable[[Tables], DataFrame]] = {
-    "check_schema": lambda source: checks.check_schema(source.spark, {t: source.find(t) for t in checks.REQUIRED_COLUMNS}),
+    "check_schema": lambda source: checks.check_schema(source.spark, source.find),
     "check_rubric": lambda source: checks.check_rubric(_need(source, RUBRIC)),
     "check_replies": lambda source: checks.check_replies(_need(source, REPLY_LOG)),
     "check_lineage": lambda source: checks.check_lineage(*(_need(source, table) for table in (BRONZE, SILVER, GOLD))),
@@ -57,8 +57,9 @@ def run_audit(source: Tables, namespace: Namespace, suites: Iterable[str] = tupl
     namespace.append(CHECK_LOG, results.selectExpr("*", "current_timestamp() AS checked_at").coalesce(1))
     namespace.create_view(
         LATEST_RESULTS_VIEW,
-        f"""SELECT * EXCEPT (age)
-        FROM (SELECT *, rank() OVER (PARTITION BY suite ORDER BY checked_at DESC) AS age FROM {namespace.sql_name(CHECK_LOG)})
+        f"""SELECT * EXCEPT (age) FROM (
+            SELECT *, rank() OVER (PARTITION BY suite ORDER BY checked_at DESC) AS age
+            FROM {namespace.sql_name(CHECK_LOG)})
         WHERE age = 1""",
     )
     for failure in results.where("status = 'FAIL'").take(_FAILURES_LOGGED):
@@ -82,7 +83,8 @@ def _run_suite(source: Tables, suite: str) -> DataFrame:
         outcome = ("SKIPPED", str(error))
     except (PySparkException, Py4JJavaError) as error:
         outcome = ("FAIL", str(error).splitlines()[0])
-    return source.spark.sql(f"VALUES ({literals((suite, 'can_run', *outcome))}) AS t(suite, check_name, status, detail)")
+    only_result = literals((suite, "can_run", *outcome))
+    return source.spark.sql(f"VALUES ({only_result}) AS results(suite, check_name, status, detail)")
 
 
 def audit_summary(results: DataFrame) -> DataFrame:

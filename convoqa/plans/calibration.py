@@ -58,7 +58,7 @@ def enforce_gate(namespace: Namespace) -> DataFrame:
     if run.avg_qa_score is not None:
         log.info("Calibration gap, scorer minus judge: %+.2f.", run.avg_qa_score - run.avg_judge_score)
     if run.quality_gate != "PASS":
-        raise GateClosed(f"Calibration failed: the scorer averages {run.avg_qa_score}, the judge {run.avg_judge_score}.")
+        raise GateClosed(f"Calibration failed, with mean scores of {run.avg_qa_score} and {run.avg_judge_score}.")
     return _latest(history)
 
 

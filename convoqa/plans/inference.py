@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from convoqa.functions.expressions import literal, named
 from convoqa.models.backends import Backend, FallibleBackend
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import rows_per_label, skew_join
+from convoqa.operators.relational import latest_per_key, rows_per_label, skew_join
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_STORE
 
@@ -47,8 +47,8 @@ def run_inference(
         )
         namespace.append(REPLY_STORE, answered.select(*_KEY, *outcome))
 
-    last_attempts = namespace.read(REPLY_STORE).groupBy(*_KEY).agg(*named(last="max(struct(attempt, reply, error_code))"))
-    outcomes = last_attempts.selectExpr(*_KEY, "last.attempt AS attempts", "last.reply", "last.error_code")
+    last_attempts = latest_per_key(namespace.read(REPLY_STORE), _KEY, ["attempt"])
+    outcomes = last_attempts.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
     return outcomes.join(distinct, _KEY, "left_semi")
 
 
@@ -62,7 +62,7 @@ class StoredBackend(Backend):
     pause_seconds: float = 0
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        tasks = rows_per_label("task", {prompt.task: {"instructions": literal(prompt.instructions)} for prompt in prompts})
+        tasks = rows_per_label("task", {task: {"instructions": literal(wording)} for task, wording in prompts})
         requests = rows.selectExpr(f"{subject} AS subject_id", tasks, f"{content} AS content")
         outcomes = run_inference(self.namespace, requests, self.backend, self.max_attempts, self.pause_seconds)
         for prompt in prompts:

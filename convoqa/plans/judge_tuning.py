@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, named
+from convoqa.functions.expressions import named
 from convoqa.functions.replies import verdict_score
 from convoqa.functions.times import utc_date
 from convoqa.learning.judge_calibration import calibrate, logged_verdicts
@@ -35,7 +35,7 @@ def recalibrate_judge(namespace: Namespace, log: DataFrame, reviews: DataFrame)
 
 def revised_prompt(corrections: Mapping[int, int]) -> Prompt:
     """The judge's instructions, extended by what supervisors made of each of its verdicts."""
-    rules = [_CORRECTION.format(given, deserved) for given, deserved in sorted(corrections.items()) if given != deserved]
+    rules = [_CORRECTION.format(given, due) for given, due in sorted(corrections.items()) if given != due]
     preface = ["Supervisors have corrected your earlier ratings."] if rules else []
     return Prompt(JUDGE.task, "\n".join([JUDGE.instructions, *preface, *rules]))
 
@@ -69,36 +69,38 @@ def revise_judge_prompt(
     A version learns from the corrections made before its day. It is measured on a quarter of the
     reviewed calls that no version learns from.
     """
-    stored = namespace.find(JUDGE_PROMPTS)
-    done = [] if stored is None else stored.selectExpr("collect_set(revised_on)").first()[0]
     transcripts = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
     reviewed = skew_join(transcripts, human_scores(reviews), "interaction_id")
-    golden = latest_per_key(reviewed, ["interaction_id"], ["evaluated_at", "full_transcript"])
-    test_calls = materialize(golden.where(is_held_out("interaction_id")))
-    lessons = materialize(_grade(golden.where(f"NOT {is_held_out('interaction_id')}"), judge, JUDGE))
+    golden = materialize(latest_per_key(reviewed, ["interaction_id"], ["evaluated_at"]))
+    held_out = is_held_out("interaction_id")
+    first_verdicts = materialize(_grade(golden.where(f"NOT {held_out}"), judge, JUDGE).drop("human_score"))
 
     def version(day: date) -> DataFrame:
-        scale = calibrate(lessons.drop("human_score"), reviews.where(f"{utc_date('reviewed_at')} < DATE '{day}'")).collect()
-        prompt = revised_prompt(
-            {point.judge_score: int(point.calibrated_score + 0.5) for point in scale if point.pairs >= MIN_CORRECTIONS}
-        )
-        graded = _grade(test_calls, judge, prompt).selectExpr("judge_score AS qa_score", "round(human_score) AS human_score")
-        figures = named(
-            revised_on=f"DATE '{day}'",
-            corrections=f"{sum(point.pairs for point in scale)}L",
-            instructions=literal(prompt.instructions),
-            **agreement_figures("human_score"),
-        )
-        return graded.agg(*figures).withColumnRenamed("avg_qa_score", "avg_judge_score")
+        prompt, corrections = _learn_prompt(first_verdicts, reviews.where(f"{utc_date('reviewed_at')} < DATE '{day}'"))
+        facts = {"revised_on": day, "corrections": corrections, "instructions": prompt.instructions}
+        accuracy = _accuracy(_grade(golden.where(held_out), judge, prompt))
+        return accuracy.withColumns({name: F.lit(value) for name, value in facts.items()})
 
+    done = namespace.read(JUDGE_PROMPTS).selectExpr("collect_set(revised_on)").first()[0]
     versions = run_together(namespace.spark, [partial(version, day) for day in schedule if day not in done])
-    namespace.append(JUDGE_PROMPTS, union_all(versions or [version(date.min).limit(0)]))
-    one_per_revision = namespace.read(JUDGE_PROMPTS)
-    return one_per_revision.orderBy("revised_on")
+    if versions:
+        namespace.append(JUDGE_PROMPTS, union_all(versions))
+    return namespace.read(JUDGE_PROMPTS).orderBy("revised_on")
+
+
+def _learn_prompt(verdicts: DataFrame, reviews: DataFrame) -> tuple[Prompt, int]:
+    """The instructions that ``reviews`` call for, and the number of corrections behind them."""
+    scale = calibrate(verdicts.selectExpr("*", "'judge' AS model_name"), reviews).collect()
+    deserved = {row.judge_score: int(row.calibrated_score + 0.5) for row in scale if row.pairs >= MIN_CORRECTIONS}
+    return revised_prompt(deserved), sum(row.pairs for row in scale)
 
 
 def _grade(calls: DataFrame, judge: Backend, prompt: Prompt) -> DataFrame:
-    graded = judge.ask(calls, "interaction_id", "full_transcript", [prompt]).selectExpr(
-        "interaction_id", "'judge' AS model_name", f"{verdict_score(prompt.reply_column)} AS judge_score", "human_score"
-    )
+    asked = judge.ask(calls, "interaction_id", "full_transcript", [prompt])
+    graded = asked.selectExpr("interaction_id", f"{verdict_score(prompt.reply_column)} AS judge_score", "human_score")
     return graded.where("judge_score IS NOT NULL")
+
+
+def _accuracy(graded: DataFrame) -> DataFrame:
+    pairs = graded.selectExpr("judge_score AS qa_score", "round(human_score) AS human_score")
+    return pairs.agg(*named(**agreement_figures("human_score")))

@@ -31,10 +31,10 @@ def load_raw_exports(namespace: Namespace, lines_folder: str, interactions_folde
 
 def _load_export(namespace: Namespace, table: Table, folder: str) -> None:
     essential = _ESSENTIAL_COLUMNS[table]
-    filled = namespace.overwrite(
-        table, read_export(namespace.spark, folder, table), rows="count(*)", **{name: f"count({name})" for name in essential}
-    )
-    log.info("Loaded %d rows into %s; %d have no id.", filled["rows"], table.name, filled["rows"] - filled[essential[0]])
+    export = read_export(namespace.spark, folder, table)
+    filled = namespace.overwrite(table, export, rows="count(*)", **{name: f"count({name})" for name in essential})
+    without_id = filled["rows"] - filled[essential[0]]
+    log.info("Loaded %d rows into %s; %d have no id.", filled["rows"], table.name, without_id)
     absent = [name for name in essential if filled["rows"] and not filled[name]]
     if absent:
         log.warning("The export for %s has no values for: %s.", table.name, ", ".join(absent))
@@ -45,7 +45,8 @@ def validate_utterances(namespace: Namespace, lines: DataFrame, interactions: Da
 
     Raises if they do not add up to the input.
     """
-    checked = check_utterances(lines, interactions).selectExpr("*", "IF(reason IS NULL, 'valid', 'rejected') AS outcome")
+    outcome = "IF(reason IS NULL, 'valid', 'rejected') AS outcome"
+    checked = check_utterances(lines, interactions).selectExpr("*", outcome)
     per_rule = {rule: f"count_if(reason = {literal(rule)})" for rule in LINE_RULES}
     counts = namespace.overwrite(CHECKED_LINES, checked, valid="count_if(reason IS NULL)", **per_rule)
     log.info("Checked lines: %s.", counts)
@@ -53,4 +54,5 @@ def validate_utterances(namespace: Namespace, lines: DataFrame, interactions: Da
     if sum(counts.values()) != received:
         raise RuntimeError(f"Received {received} lines but stored {sum(counts.values())}.")
     stored = namespace.read(CHECKED_LINES)
-    return stored.where("outcome = 'valid'").drop("outcome", "reason"), stored.where("outcome = 'rejected'").drop("outcome")
+    valid, rejected = stored.where("outcome = 'valid'"), stored.where("outcome = 'rejected'")
+    return valid.drop("outcome", "reason"), rejected.drop("outcome")

@@ -19,8 +19,8 @@ def apply_delivery(namespace: Namespace, lines: DataFrame, delivery: str) -> Non
     Only the call dates that occur in the delivery are read and rewritten. Lines are stored under
     the name ``delivery``, so applying it again changes nothing.
     """
-    dated = lines.selectExpr("*", _CALL_DATE, f"{literal(delivery)} AS delivery")
-    namespace.overwrite_partitions(DELIVERED_LINES, dated.selectExpr(*DELIVERED_LINES.columns).hint("rebalance", "call_date"))
+    dated = lines.selectExpr("*", _CALL_DATE, f"{literal(delivery)} AS delivery").selectExpr(*DELIVERED_LINES.columns)
+    namespace.overwrite_partitions(DELIVERED_LINES, dated.hint("rebalance", "call_date"))
 
     stored_lines = namespace.read(DELIVERED_LINES)
     delivered = stored_lines.where(f"delivery = {literal(delivery)}")

@@ -76,7 +76,8 @@ FROM {WAV_FILES} LEFT JOIN {_SPEECH} USING (file_path)"""
 
 _LATEST = "arg_max(reply, (replied_at, reply_id)) FILTER (task = '@' AND reply <> '') AS @_reply"
 _ANSWERS = f"""(
-SELECT file_path, category_reply, {sql.each(f"{sql.json_object('@_reply')} AS @_doc", ("sentiment", "topics", "rubric"))}
+SELECT file_path, category_reply,
+    {sql.each(f"{sql.json_object('@_reply')} AS @_doc", ("sentiment", "topics", "rubric"))}
 FROM (SELECT subject_id AS file_path, {sql.each(_LATEST, ("sentiment", "topics", "category", "rubric"))}
     FROM model_replies WHERE task IN ('sentiment', 'topics', 'category', 'rubric') GROUP BY subject_id))"""
 
@@ -96,7 +97,8 @@ SELECT file_path, {_CALLER_FIELDS}, coalesce({sql.json_typed("topics_doc", "inte
 FROM {_ANSWERS}"""
 
 _CRITERION = sql.json_number("rubric_doc", "criterion_scores.@")
-_AWAITS_ASSESSMENT = "length(trim(transcription, ' ')) > 10 AND file_path NOT IN (SELECT file_path FROM gold_enriched_calls)"
+_AWAITS_ASSESSMENT = """length(trim(transcription, ' ')) > 10
+    AND file_path NOT IN (SELECT file_path FROM gold_enriched_calls)"""
 _ASSESSED_FIELDS = f"""coalesce({sql.json_number("rubric_doc", "overall_score")}, 0) AS overall_qa_score,
     {sql.each(f"coalesce(if({_CRITERION} % 1 = 0, try_cast({_CRITERION} AS INT), 0), 0) AS @_score", AUDIO_CRITERIA)},
     {_CALLER_FIELDS}, coalesce(trim(category_reply, ' '), 'Other') AS call_category,
@@ -169,7 +171,8 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY modified_time DESC,
 ANALYZE_SPEAKER = f"""
 SELECT request_id, if(status = 'found', if(heard, 'success', 'transcription_failed'), status) AS status, file_path,
     transcription, {sql.word_count("transcription")} AS word_count,
-    if(heard, coalesce(sentiment, 'Unknown'), NULL) AS sentiment, if(heard, coalesce(intent, 'Unknown'), NULL) AS intent,
+    if(heard, coalesce(sentiment, 'Unknown'), NULL) AS sentiment,
+    if(heard, coalesce(intent, 'Unknown'), NULL) AS intent,
     if(heard, coalesce(call_category, 'Other'), NULL) AS call_category,
     if(heard, coalesce(rubric_score, 0), NULL) AS rubric_score
 FROM ({SPEAKER_RECORDINGS}) LEFT JOIN (SELECT *, true AS heard FROM {_SPEECH}) USING (file_path)

@@ -18,8 +18,7 @@ def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three layers have their required columns, with the right types."""
-    data = Inputs(spark, data_dir)
-    return checks.check_schema(spark, {table: data.find(table) for table in checks.REQUIRED_COLUMNS})
+    return checks.check_schema(spark, Inputs(spark, data_dir).find)
 
 
 def check_rubric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ CHECK_SCHEMA = " UNION ALL ".join(
 CHECK_RUBRIC = f"""
 SELECT rubric_set, unnest(['has_rows', 'weights_sum_to_1', 'no_null_text']) AS check_name,
     unnest([criteria, weights, gaps])::DOUBLE AS observed,
-    unnest(list_transform([criteria >= 5, abs(weights - 1) < 0.01, gaps = 0], lambda ok: if(ok, 'PASS', 'FAIL'))) AS status
+    ['FAIL', 'PASS'][1 + unnest([criteria >= 5, abs(weights - 1) < 0.01, gaps = 0])::INT] AS status
 FROM (SELECT rubric_set, count(*) AS criteria, round(sum(weight::DECIMAL(18, 9)), 6) AS weights,
         {sql.tally("criterion || score_1_desc || score_5_desc IS NULL")} AS gaps
     FROM qa_rubric GROUP BY rubric_set)"""

@@ -16,7 +16,8 @@ def _judged_calls(data: Inputs) -> DataFrame:
 
 def judge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored call's whole score beside the judge's."""
-    return _judged_calls(Inputs(spark, data_dir)).select("interaction_id", "agent_name", "queue", "qa_score", "judge_score")
+    judged = _judged_calls(Inputs(spark, data_dir))
+    return judged.select("interaction_id", "agent_name", "queue", "qa_score", "judge_score")
 
 
 def judge_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def scorer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call by call, which rule-based checks the judge's second grading passes."""
     data = Inputs(spark, data_dir)
     rules = (*scorers.RULE_SCORERS, scorers.NOT_EXTREME)
-    verdicts = scorers.apply_scorers(scorers.rescore(scorers.eval_dataset(data.read(SCORECARD)), data.logged_models()), rules)
+    rescored = scorers.rescore(scorers.eval_dataset(data.read(SCORECARD)), data.logged_models())
+    verdicts = scorers.apply_scorers(rescored, rules)
     return verdicts.select("interaction_id", "expected_score", "judge_score", *(rule.name for rule in rules))
 
 

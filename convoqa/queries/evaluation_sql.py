@@ -48,7 +48,8 @@ SELECT interaction_id, full_transcript[:20000] AS transcript, transcript <> full
 FROM gold_scorecard"""
 
 _ANSWER = f"regexp_extract(lower(reply), '^[{sql.BLANK}]*(yes|no)[{sql.BLANK}]*$', 1)"
-_GUIDELINE = f"(SELECT nullif({_ANSWER}, '') = 'yes' FROM {sql.latest_reply('@')} WHERE subject_id = interaction_id) AS @"
+_GUIDELINE = f"""(SELECT nullif({_ANSWER}, '') = 'yes' FROM {sql.latest_reply("@")}
+    WHERE subject_id = interaction_id) AS @"""
 _VERDICTS = rf"""(
 SELECT interaction_id, evaluated_at, round_even(overall_qa_score, 0) AS expected_score, score AS judge_score,
     coalesce(score - expected_score BETWEEN -1 AND 1, false) AS score_accuracy,

@@ -66,7 +66,7 @@ def assess_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcribed recording against the five-criterion rubric, through its SQL function."""
     data = Inputs(spark, data_dir)
     sql_functions.register(spark, [sql_functions.scoring_skill(data.read(CUES), data.rubric("audio"))])
-    assessed = data.read_spread(SILVER).selectExpr("call_id", "file_path", "ai_skill_qa_scorer(transcription) AS result")
+    assessed = data.read_spread(SILVER).selectExpr("*", "ai_skill_qa_scorer(transcription) AS result")
     return assessed.selectExpr("call_id", "file_path", "result.*").selectExpr(
         "* EXCEPT (compliance_flags, requires_human_review)",
         "array_join(compliance_flags, ',') AS compliance_flags",
@@ -84,7 +84,8 @@ def extract_topics_and_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored transcript without names, addresses and identifying numbers, fit for sharing."""
     data = Inputs(spark, data_dir)
-    redacted = text_cues.with_redaction(data.read_spread(SCORECARD), "full_transcript", Lexicon(data.read(CUES), "person"))
+    persons = Lexicon(data.read(CUES), "person")
+    redacted = text_cues.with_redaction(data.read_spread(SCORECARD), "full_transcript", persons)
     return redacted.select("interaction_id", "evaluated_at", "redacted_transcript", "masks")
 
 

@@ -5,7 +5,8 @@ from convoqa.vocabulary import AUDIO_CRITERIA, REPORTED_CRITERIA, TRANSCRIPT_CRI
 
 _MEAN = f"{sql.mean('overall_qa_score')} AS avg_score"
 _FLAGGED = f"{sql.tally('requires_human_review')} AS flagged_calls"
-_EXTREMES = f"{sql.tally('overall_qa_score >= 4')} AS excellent_calls, {sql.tally('overall_qa_score < 3')} AS poor_calls"
+_EXTREMES = f"""{sql.tally("overall_qa_score >= 4")} AS excellent_calls,
+    {sql.tally("overall_qa_score < 3")} AS poor_calls"""
 _DAY = sql.utc_date("evaluated_at")
 
 SCORING_SUMMARY = f"""
@@ -95,7 +96,10 @@ RECENT_TRANSCRIPTIONS = _first(
     "transcribed_at filename agent_id word_count transcription_preview",
 )
 LONGEST_RECORDINGS = _first(
-    15, "bronze_call_metadata", "call_duration_seconds DESC NULLS LAST", "call_id filename agent_id call_duration_seconds"
+    15,
+    "bronze_call_metadata",
+    "call_duration_seconds DESC NULLS LAST",
+    "call_id filename agent_id call_duration_seconds",
 )
 
 TOP_AGENTS = f"""

@@ -99,8 +99,8 @@ def ascending(columns: Iterable[str]) -> str:
 STITCHED = f"""(SELECT {CALL_KEY},
         coalesce(string_agg(line, chr(10) ORDER BY line_num, line), '') AS full_transcript,
         count(*) AS num_utterances
-    FROM (SELECT *, coalesce('[' || date_time || '] ', '') || upper(participant_type) || ': ' || transcribed_text AS line
-        FROM transcripts_raw)
+    FROM (SELECT *, coalesce('[' || date_time || '] ', '') || upper(participant_type) || ': ' || transcribed_text
+        AS line FROM transcripts_raw)
     GROUP BY ALL)"""
 
 SPOT_CHECK = f"""{mean("overall_qa_score")} AS avg_qa_score, {tally("sentiment = 'Positive'")} AS positive_calls,

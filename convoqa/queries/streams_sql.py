@@ -10,8 +10,10 @@ SELECT filename, file_path, file_size_bytes, modified_time FROM {WAV_FILES} WHER
 STREAM_CALL_SESSIONS = f"""
 WITH lines AS (SELECT DISTINCT interaction_id, line_num, epoch({export_time("date_time")}) AS at_second
     FROM transcripts_raw WHERE at_second IS NOT NULL),
-pauses AS (SELECT *, at_second - lag(at_second) OVER (PARTITION BY interaction_id ORDER BY at_second) AS pause FROM lines),
-numbered AS (SELECT *, count(*) FILTER (pause > 120) OVER (PARTITION BY interaction_id ORDER BY at_second) AS n FROM pauses)
+pauses AS (
+    SELECT *, at_second - lag(at_second) OVER (PARTITION BY interaction_id ORDER BY at_second) AS pause FROM lines),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 120) OVER (PARTITION BY interaction_id ORDER BY at_second) AS n FROM pauses)
 SELECT interaction_id, to_timestamp(min(at_second)) AS session_start, to_timestamp(max(at_second)) AS session_end,
     count(*) AS line_count, min(line_num) AS first_line, max(line_num) AS last_line
 FROM numbered GROUP BY interaction_id, n"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convoqa.functions import paths
 from convoqa.sources import storage
 from convoqa.sources.folder import ANY_FILE_AGE
 
@@ -28,7 +29,8 @@ def stream_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _as_recordings(files: DataFrame, folder: str) -> DataFrame:
     """The time is taken from the listing's metadata, so that any filter on it skips whole files."""
     depth = storage.qualified(files.sparkSession, folder).rstrip("/").count("/") + 1
-    return files.where(f"length > 0 AND regexp_count(path, '/') = {depth}").selectExpr(
+    visible = files.where(f"regexp_count(path, '/') = {depth} AND left({paths.filename('path')}, 1) NOT IN ('.', '_')")
+    return visible.where("length > 0").selectExpr(
         "path AS source_path",
         "_metadata.file_modification_time AS modified_time",
         "length AS file_size_bytes",

@@ -80,7 +80,7 @@ class Namespace:
         version = max(self._versions(table), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(table, version), partitionBy=list(table.partition_by) or None)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        self._unregister(table)
         self._register(table, version, rows.schema.toNullable().toDDL())
         return observation.get if measures else {}
 
@@ -103,6 +103,14 @@ class Namespace:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name(table))
 
+    def _unregister(self, table: Table) -> None:
+        name = self.sql_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not made by this library, and replacing it would delete its files.")
+        self.spark.sql(f"DROP TABLE {name}")
+
     def _folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.name}/v{version}"
 

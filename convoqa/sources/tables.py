@@ -138,7 +138,13 @@ METRICS = Table("eval_quality_metrics", "One row per calibration run, with its g
 REVIEW_QUEUE = Table("review_queue", "Calls on which scorer and judge disagree")
 VERDICTS = Table("scorer_verdicts", "Each call's verdict and rationale under every scorer")
 JUDGE_CALIBRATION = Table("judge_calibration", "What each judge's verdicts are worth on the supervisors' scale")
-JUDGE_PROMPTS = Table("judge_prompt_versions", "Each version of the judge's instructions and its accuracy")
+JUDGE_PROMPTS = Table(
+    "judge_prompt_versions",
+    "Each version of the judge's instructions and its accuracy",
+    "gold",
+    """revised_on date, corrections bigint, instructions string, total_evaluated bigint,
+    mean_absolute_error double, pct_within_1_point double, pct_exact_match double""",
+)
 
 # The audio flow.
 
@@ -217,7 +223,7 @@ EMBEDDINGS = Table(
 
 # The streams.
 
-FEED_MARKS = Table("line_feed_marks", "Up to which Unix time all lines are delivered", "bronze", "complete_until bigint")
+FEED_MARKS = Table("line_feed_marks", "Up to which Unix time all lines are in", "bronze", "complete_until bigint")
 CALL_SESSIONS = Table("call_sessions", "One row per stretch of talk between silences", "silver")
 STREAMED_SCORES = Table("streamed_scorecard", "Calls scored as they finish", partition_by=("batch_id",))
 MONITOR_VERDICTS = Table("monitor_verdicts", "Checks on the judge's outputs", partition_by=("batch_id",))

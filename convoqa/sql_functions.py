@@ -24,6 +24,10 @@ from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import GOLD, SILVER
+from convoqa.vocabulary import SUMMARY_WORDS
+
+# The path identifies the text to a backend that answers from a log.
+_TEXT_AND_PATH = "body string, path string DEFAULT NULL"
 
 
 class SqlFunction(NamedTuple):
@@ -34,13 +38,23 @@ class SqlFunction(NamedTuple):
     returns_table: bool = False
 
 
+# Further names under which existing queries call some of the functions. None of them writes anything.
+ALIASES = {
+    "assess_rubric": "assess_rubric_rag",
+    "transcribe_with_metadata": "transcribe_and_save_to_silver",
+    "transcription_status": "process_all_audio_to_silver",
+    "enrichment_status": "enrich_silver_to_gold",
+}
+
+
 def register(spark: SparkSession, functions: Iterable[SqlFunction]) -> None:
     """Make ``functions`` callable in this session, replacing any of the same names."""
     for function in functions:
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {function.name}({function.parameters})
-            {"RETURNS TABLE" if function.returns_table else ""} COMMENT {literal(function.comment)}
-            RETURN {function.body}""")
+        for name in filter(None, (function.name, ALIASES.get(function.name))):
+            spark.sql(f"""
+                CREATE OR REPLACE TEMPORARY FUNCTION {name}({function.parameters})
+                {"RETURNS TABLE" if function.returns_table else ""} COMMENT {literal(function.comment)}
+                RETURN {function.body}""")
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -65,42 +79,59 @@ def _table_function(name: str, query: str, comment: str) -> SqlFunction:
 
 def sentiment_skill(cues: DataFrame) -> SqlFunction:
     """Offline sentiment for any text column."""
-    body = judgements.sentiment_record("body", Lexicon(cues, "sentiment").hits("body"))
-    return SqlFunction("ai_skill_sentiment_analysis", "body string", body, "Sentiment, confidence and emotional phrases")
+    return SqlFunction(
+        "ai_skill_sentiment_analysis",
+        "body string",
+        judgements.sentiment_record("body", Lexicon(cues, "sentiment").hits("body")),
+        "Sentiment, confidence and the emotional phrases found",
+    )
 
 
 def scoring_skill(cues: DataFrame, rubric: Rubric) -> SqlFunction:
     """Offline rubric scores for any transcript, chat or email."""
-    body = assessment_record(Lexicon(cues, "rubric", "violation").hits("body"), rubric)
-    return SqlFunction("ai_skill_qa_scorer", "body string", body, "Criterion scores, overall score and compliance flags")
+    return SqlFunction(
+        "ai_skill_qa_scorer",
+        "body string",
+        assessment_record(Lexicon(cues, "rubric", "violation").hits("body"), rubric),
+        "Criterion scores, overall score and compliance flags",
+    )
 
 
 def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
     """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking."""
     label_hits = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values())).hits("body")
-    names = Lexicon(cues, "person").phrases("person")
-    tallies = "transform(labels, (label, place) -> struct(size(filter(heard, other -> other = label)) AS hits, -place, label))"
+    names = masking.name_pattern(Lexicon(cues, "person").phrases("person"))
     return [
         sentiment_skill(cues),
         scoring_skill(cues, rubric),
-        SqlFunction("ai_analyze_sentiment", "body string", "ai_skill_sentiment_analysis(body).sentiment", "A sentiment label"),
+        SqlFunction(
+            "ai_analyze_sentiment",
+            "body string",
+            "ai_skill_sentiment_analysis(body).sentiment",
+            "Positive, Negative, Neutral or Mixed",
+        ),
         SqlFunction(
             "ai_classify",
             "body string, labels array<string>",
-            let("heard", f"{label_hits}.label", f"array_max(filter({tallies}, tally -> tally.hits > 0)).label"),
+            judgements.most_hit_among(label_hits, "labels"),
             "The label whose cues are heard most; null if none is heard",
         ),
-        SqlFunction("ai_similarity", "one string, other string", text.word_overlap("one", "other"), "Word overlap, 0 to 1"),
+        SqlFunction(
+            "ai_similarity",
+            "one string, other string",
+            text.word_overlap("one", "other"),
+            "How many of their words two texts share, from 0 to 1",
+        ),
         SqlFunction(
             "ai_summarize",
-            "body string, max_words int DEFAULT 20",
+            f"body string, max_words int DEFAULT {SUMMARY_WORDS}",
             text.shortened(text.key_sentence("body"), "max_words"),
             "The most informative sentence",
         ),
         SqlFunction(
             "ai_mask",
             "body string, kinds array<string>",
-            masking.masked_kinds("body", literal(masking.name_pattern(names)), "kinds"),
+            masking.masked_kinds("body", literal(names), "kinds"),
             f"The text without these kinds of data: person, {', '.join(masking.IDENTIFIER_PATTERNS)}",
         ),
     ]
@@ -159,24 +190,34 @@ def call_record_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
         ),
         SqlFunction(
             "enrich_single_call",
-            "body string, path string DEFAULT NULL",
+            _TEXT_AND_PATH,
             f"call_record({sentiment}, {topics}, {category}, {assessment})",
             "Sentiment, topics, category and rubric assessment of a transcript",
         ),
     ]
 
 
+def question_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
+    """One function for each question about a transcript, giving the model's reply as it is."""
+    questions = {
+        "analyze_call_sentiment": prompts.SENTIMENT,
+        "extract_topics_and_intent": prompts.TOPICS,
+        "classify_call_category": prompts.CATEGORY,
+        "assess_rubric": prompts.assessment(rubric),
+    }
+    return [
+        SqlFunction(name, _TEXT_AND_PATH, model.reply(prompt, "path", "body"), f"The model's {prompt.task} reply")
+        for name, prompt in questions.items()
+    ]
+
+
 def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubric: Rubric) -> list[SqlFunction]:
     """All functions that find, read, transcribe and assess recordings."""
-    single_questions = ("analyze_call_sentiment", "extract_topics_and_intent", "classify_call_category", "assess_rubric")
     return [
         *lookup_functions(recordings),
         *speech_functions(recordings, speech),
         *call_record_functions(model, rubric),
-        *(
-            SqlFunction(name, "body string, path string DEFAULT NULL", model.reply(prompt, "path", "body"), "A raw reply")
-            for name, prompt in zip(single_questions, enrichment.enrichment_prompts(rubric), strict=True)
-        ),
+        *question_functions(model, rubric),
         _table_function("find_all_audio_files", f"TABLE {_view_of(files.manifest(recordings))}", "All WAV files"),
         SqlFunction("read_audio_base64", "path string", wav.base64_text("read_audio(path)"), "A recording as base64"),
         SqlFunction(

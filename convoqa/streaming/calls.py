@@ -26,7 +26,11 @@ STREAMED_SCORE_COLUMNS = (
 
 def stitch_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     """Re-stitch a call whenever more of its lines arrive, however late, and return the stitched calls."""
-    drain_batches(lines, namespace, STITCHED_CALLS, lambda batch, number: apply_delivery(namespace, batch, f"batch-{number}"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        apply_delivery(namespace, batch, f"batch-{batch_id}")
+
+    drain_batches(lines, namespace, STITCHED_CALLS, upsert)
     return stitched_calls(namespace)
 
 

@@ -5,16 +5,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from convoqa.functions.expressions import literal, named
-from convoqa.functions.replies import flag_list, verdict_score
+from convoqa.functions.replies import flag_list, verdict_score, yes_or_no
 from convoqa.functions.times import utc_date
+from convoqa.models import prompts
+from convoqa.models.backends import Backend
 from convoqa.operators.agreement import MIN_AGREEMENT_PERCENT, agrees_enough
 from convoqa.operators.relational import skew_join
 from convoqa.operators.scorers import NOT_EXTREME, Scorer
 from convoqa.operators.scoring import parse_rescores
+from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import AGREEMENT_ALERTS, AGREEMENT_TALLIES, COMPLIANCE_ALERTS, MONITOR_VERDICTS
 from convoqa.streaming.runner import append_batches, first_arrivals
 
+DEFAULT_SCORER_RATES = {NOT_EXTREME: 1.0}
+
 _DRAWS = 1_000_000
 
 
@@ -24,22 +29,38 @@ def is_sampled(key: str, purpose: str, rate: float) -> str:
 
 
 def monitor_judge(
-    namespace: Namespace, replies: DataFrame, scorer_rates: Mapping[Scorer, float] | None = None, review_rate: float = 0.5
+    namespace: Namespace,
+    replies: DataFrame,
+    scorer_rates: Mapping[Scorer, float] = DEFAULT_SCORER_RATES,
+    review_rate: float = 0.5,
+    guideline_judge: Backend | None = None,
 ) -> DataFrame:
     """Check each new output of the judge once, and return the verdicts so far.
 
-    Each scorer sees the ``score`` of its own share of the outputs, and is null on the rest; by
-    default every score is checked for extremes. ``sampled`` picks outputs for guideline review.
+    Each scorer sees the ``score`` of its own share of the outputs, and is null on the rest.
+    ``sampled`` picks outputs for the costly guideline review. Given a ``guideline_judge``, they are
+    reviewed at once, in the column ``well_formed``.
     """
-    outputs = parse_rescores(replies.where("task = 'rescore' AND reply != ''"), "reply")
+    outputs = replies.where("task = 'rescore' AND reply != ''").selectExpr("*", "reply AS output")
+    sampled = is_sampled("reply_id", "guideline_review", review_rate)
     verdicts = {
         scorer.name: f"IF({is_sampled('reply_id', scorer.name, rate)}, {scorer.passed}, NULL)"
-        for scorer, rate in (scorer_rates or {NOT_EXTREME: 1.0}).items()
+        for scorer, rate in scorer_rates.items()
     }
-    checked = first_arrivals(outputs, ["reply_id", "subject_id", "replied_at", "score"]).select(
-        "*", *named(**verdicts, sampled=is_sampled("reply_id", "guideline_review", review_rate))
+    for_review = f"IF({sampled}, output, NULL)" if guideline_judge else "string(NULL)"
+    checked = parse_rescores(outputs, "reply").select(
+        "reply_id", "subject_id", "replied_at", "score", *named(**verdicts, sampled=sampled, output=for_review)
     )
-    return append_batches(checked, namespace, MONITOR_VERDICTS)
+
+    def review(batch: DataFrame) -> DataFrame:
+        if guideline_judge is None:
+            return batch.drop("output")
+        answer = prompts.WELL_FORMED.reply_column
+        reviewed = guideline_judge.ask(materialize(batch), "subject_id", "output", [prompts.WELL_FORMED])
+        verdict = f"IF(sampled, {yes_or_no(answer)}, NULL) AS well_formed"
+        return reviewed.selectExpr("*", verdict).drop("output", answer)
+
+    return append_batches(first_arrivals(checked), namespace, MONITOR_VERDICTS, review)
 
 
 def watch_agreement(
@@ -56,13 +77,14 @@ def watch_agreement(
         "model_name",
         f"{verdict_score('reply')} AS judge_score",
     )
-    scores = scorecard.groupBy("interaction_id", *named(qa_score="round(overall_qa_score)")).agg(*named(calls="count(*)"))
+    whole_scores = scorecard.selectExpr("interaction_id", "round(overall_qa_score) AS qa_score")
+    scores = whole_scores.groupBy("interaction_id", "qa_score").agg(*named(calls="count(*)"))
 
     def tally(new_verdicts: DataFrame) -> DataFrame:
         counts = named(pairs="sum(calls)", agreeing="sum(IF(abs(qa_score - judge_score) <= 1, calls, 0))")
         return skew_join(new_verdicts, scores, "interaction_id").groupBy("reply_date", "model_name").agg(*counts)
 
-    new_verdicts = first_arrivals(verdicts.where("judge_score IS NOT NULL"), verdicts.columns)
+    new_verdicts = first_arrivals(verdicts.where("judge_score IS NOT NULL"))
     tallies = append_batches(new_verdicts, namespace, AGREEMENT_TALLIES, tally)
     alert = f"NOT {agrees_enough('sum(agreeing)', 'sum(pairs)', min_percent)}"
     daily = named(total_evaluated="sum(pairs)", within_1_point="sum(agreeing)", alert=alert)
@@ -73,4 +95,4 @@ def watch_agreement(
 def raise_compliance_alerts(namespace: Namespace, assessments: DataFrame) -> DataFrame:
     """Store one alert per call and violation, never a second one, and return the alerts so far."""
     flags = assessments.selectExpr("call_id", "agent_id", f"explode({flag_list('compliance_flags')}) AS flag")
-    return append_batches(first_arrivals(flags, flags.columns), namespace, COMPLIANCE_ALERTS)
+    return append_batches(first_arrivals(flags), namespace, COMPLIANCE_ALERTS)

@@ -1,6 +1,6 @@
 """What the streaming jobs share: how they run, write, and recognise rows they have seen."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +11,8 @@ from convoqa.sources.tables import Table
 
 
 def _writer(stream: DataFrame, namespace: Namespace, table: Table) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", namespace.stream_checkpoint(table)).trigger(availableNow=True)
+    checkpoint = namespace.stream_checkpoint(table)
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
 
 
 def drain_into(stream: DataFrame, namespace: Namespace, table: Table) -> DataFrame:
@@ -21,13 +22,18 @@ def drain_into(stream: DataFrame, namespace: Namespace, table: Table) -> DataFra
     return namespace.read(table)
 
 
-def drain_batches(stream: DataFrame, namespace: Namespace, table: Table, handle: Callable[[DataFrame, int], None]) -> None:
+def drain_batches(
+    stream: DataFrame, namespace: Namespace, table: Table, handle: Callable[[DataFrame, int], None]
+) -> None:
     """Call ``handle`` with each micro-batch and its id. After a failure the last batch comes again."""
     _writer(stream, namespace, table).outputMode("update").foreachBatch(handle).start().awaitTermination()
 
 
 def append_batches(
-    stream: DataFrame, namespace: Namespace, table: Table, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    stream: DataFrame,
+    namespace: Namespace,
+    table: Table,
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Store ``transform`` of each micro-batch in ``table``, and return the table.
 
@@ -43,12 +49,12 @@ def append_batches(
     return namespace.read(table).drop("batch_id")
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``keys`` once, in the batch in which it first arrives.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
 
     This is ``dropDuplicates`` as an aggregation: copies are merged before the shuffle, so a flood of
     them cannot swamp one task. A batch has one ``current_timestamp``, even when it is replayed. No
     watermark applies, so the state holds one small entry for every row given out.
     """
-    seen = stream.selectExpr(*keys, "current_timestamp() AS batch_time").groupBy(*keys)
+    seen = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
     return seen.agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new").drop("is_new")

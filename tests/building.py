@@ -118,7 +118,11 @@ def recording(name: str, content: bytes | None = None, **more) -> dict:
 
 def cue_rows(phrases: Mapping[tuple[str, str], Iterable[str]]) -> list[dict]:
     """Cues from their phrases, keyed by task and label."""
-    return [{"task": task, "cue_label": label, "phrase": one} for (task, label), some in phrases.items() for one in some]
+    return [
+        {"task": task, "cue_label": label, "phrase": phrase}
+        for (task, label), listed in phrases.items()
+        for phrase in listed
+    ]
 
 
 def chunk(tag: bytes, body: bytes, size: int | None = None) -> bytes:

@@ -53,7 +53,7 @@ CUES = cue_rows(
 )
 
 TEXTS = [
-    "Good morning!  HOW can I help? Welcome, welcome.",
+    "Good morning!  HOW can\xa0I help? Welcome, welcome.",
     "Ha ha ha, very kind indeed. ¡QUÉ ALIVIO! Que alivio.",
     "I can’t stand it: awful, rude, a late-fee invoice. Fed up, on hold, get your boss.",
     "So sorry,\nI hear you. No rush. I double checked; the record shows it's all done.",
@@ -95,7 +95,7 @@ INTERACTIONS = [
     {"conversation_id": "split", "users": " ann", "queue": "", "duration": -5},
     {"conversation_id": "silent"},
     {"conversation_id": "twins", "users": "Zoë"},
-    {"conversation_id": "texts", "users": "Ann", "duration": 0, "wrap_up_notes": 'say "hi"\n '},
+    {"conversation_id": "texts", "users": "Ann", "duration": 0, "wrap_up_notes": 'say "hi"\n\u2028'},
     {"conversation_id": "no lines", "duration": 30},
     {"conversation_id": None, "users": ""},
 ]
@@ -204,6 +204,7 @@ SILVER = [
     {"file_path": _OLD_PATHS[4], "transcription": "A newer parcel.", "transcribed_at": at("2025-10-02")},
 ]
 
+_FLAG_LISTS = ('[" Late ", "late", null, 3, ""]', '["late"', None, "none", '{"a": "b"}', '["a"] ["b"]', '["x", ["y"]]')
 _ASSESSED = [
     {
         "file_path": path,
@@ -228,7 +229,7 @@ _ASSESSED = [
         cycle((4.0, 0.0, None, 0.5, 7.0, 2.995, 3.0)),
         cycle(("Positive", "negative", None, "NEGATIVE", "", "Unknown")),
         cycle(("Sales", None, "sales", "Billing", "Other")),
-        cycle(('[" Late ", "late", null, 3, ""]', '["late"', None, "none", '{"a": "b"}', '["a"] ["b"]', '["x", ["y"]]')),
+        cycle(_FLAG_LISTS),
         cycle((True, False, None)),
         cycle(("2025-09-07 23:59:59", "2025-09-08", "2025-10-15", "2025-11-13 23:00", "2025-10-14 23:59:59")),
         cycle(((2, 3), (0,), (None, 4), (4, 1, 3))),
@@ -261,11 +262,13 @@ _ENRICHMENT_REPLIES = {
     ],
 }
 
+_VERDICTS = (" 3\n", "4", "5", "2", "10", "three", "3", "1")
+_SPEECH = ("\n one\xa0two three\vfour ", "word " * 100, "sixsix")
 _LOGGED = [
     *(reply(call, "scorecard", text) for call, text in zip(("order", "split", "texts", "silent"), SCORECARD_REPLIES)),
     *(reply("twins", "scorecard", text) for text in SCORECARD_REPLIES[4:]),
     *(reply(call, "judge", text) for call, text in (("order", "4"), ("split", "1"), ("texts", "5"), ("twins", "5"))),
-    *(reply(call, "judge", text) for call, text in zip(_CALLS, cycle((" 3\n", "4", "5", "2", "10", "three", "3", "1")))),
+    *(reply(call, "judge", text) for call, text in zip(_CALLS, cycle(_VERDICTS))),
     reply("scored-0", "judge", "1", replied_at=at("2025-09-30 23:59:59"), model_name="trial"),
     reply("scored-1", "judge", None, replied_at=at("2025-10-09"), error_code="timeout"),
     *(reply(call, "rescore", text) for call, text in zip(_CALLS, RESCORE_REPLIES)),
@@ -273,7 +276,7 @@ _LOGGED = [
         reply(call, task, text)
         for (call, task), text in zip(product(_CALLS, ("safety", "empathy_check")), cycle(("YES\n", "no", "unsure")))
     ),
-    *(reply(path, "speech", text) for path, text in zip(_PATHS, ("\n one two three\vfour ", "word " * 100, "sixsix"))),
+    *(reply(path, "speech", text) for path, text in zip(_PATHS, _SPEECH)),
     reply(_PATHS[3], "speech", "  five!  "),
     reply(_PATHS[5], "speech", "word " * 500),
     *(reply(_PATHS[4], "speech", text, error_code="busy") for text in (None, "", None, None)),
@@ -304,10 +307,8 @@ REVIEWS = [
 ]
 
 REQUESTS = [
-    *(
-        {"kind": "speaker", "request_text": text}
-        for text in ("top 3 of SPEAKER_ 001", "0", "agent 12.", "1234", "speaker 5", "desk7b row_4 é9", "9" * 30, "", None)
-    ),
+    *({"kind": "speaker", "request_text": text} for text in ("top 3 of SPEAKER_ 001", "0", "agent 12.", "1234")),
+    *({"kind": "speaker", "request_text": text} for text in ("speaker 5", "desk7b row_4 é9", "9" * 30, "", None)),
     {"kind": "search", "request_text": "REFUND the refund invoice"},
     {"kind": "search", "request_text": "I", "queue_type": "billing", "requires_human_review": True},
     {"kind": "search", "request_text": "?!"},
@@ -319,7 +320,7 @@ REQUESTS = [
 ]
 
 EMBEDDINGS = [
-    *({"embedding": [float(place % step) for place in range(64)], "label": step % 2} for step in (2, 3, 3, 5, 8, 9) * 2),
+    *({"embedding": [float(n % step) for n in range(64)], "label": step % 2} for step in (2, 3, 3, 5, 8, 9) * 2),
     {"embedding": [1.0] * 64, "label": 7},
     {"embedding": [-1.0] * 64, "label": 7},
     {"embedding": [0.5] * 64},

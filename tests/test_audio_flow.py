@@ -71,13 +71,14 @@ def test_a_large_batch_is_chosen_like_a_small_one(spark, monkeypatch):
 
 def test_only_pending_transcripts_reach_the_models(spark, flow, tmp_path):
     journal = tmp_path / "journal"
-    texts = {"/done.wav": "Assessed already", "/next.wav": "Waiting its turn", "/z.wav": "Over the limit", "/a.wav": "tiny"}
-    flow.append(SILVER, frame(spark, SILVER, [{"file_path": path, "transcription": text} for path, text in texts.items()]))
+    texts = {"/a.wav": "tiny", "/done.wav": "Assessed already", "/next.wav": "Next in line", "/z.wav": "Over the limit"}
+    transcripts = [{"file_path": path, "transcription": text} for path, text in texts.items()]
+    flow.append(SILVER, frame(spark, SILVER, transcripts))
     flow.append(GOLD, frame(spark, GOLD, [{"file_path": "/done.wav"}]))
 
     added = audio_flow.enrich_pending(flow, answering(spark, {"rubric": "no JSON today"}, journal), limit=1)
 
-    assert values(added, "file_path", "overall_qa_score", "sentiment", "parse_ok") == [("/next.wav", 0, "Unknown", False)]
+    assert values(added, "overall_qa_score", "sentiment", "parse_ok") == [(0, "Unknown", False)]
     assert requests_in(journal) == [("/next.wav", task) for task in ("category", "rubric", "sentiment", "topics")]
     assert flow.read(GOLD).count() == 2
 
@@ -89,14 +90,15 @@ def test_backfill_changes_only_missing_durations(spark, flow):
 
     assert values(audio_flow.backfill_durations(flow, audio), "outcome") == ["kept", "resolved", "unresolved"]
     assert values(audio_flow.backfill_durations(flow, audio), "outcome") == ["kept", "kept", "unresolved"]
-    assert values(flow.read(BRONZE)) == values(frame(spark, BRONZE, [stored[0] | {"call_duration_seconds": 2}, *stored[1:]]))
+    stored[0]["call_duration_seconds"] = 2
+    assert values(flow.read(BRONZE)) == values(frame(spark, BRONZE, stored))
 
 
 @pytest.fixture
 def audio_folder(tmp_path):
     folder = tmp_path / "audio"
     (folder / "day=1").mkdir(parents=True)
-    for name in ("Speaker 1%20+.wav", "LOUD.WAV", "notes.txt", "_partial.wav", ".hidden.wav", "day=1/deeper.wav"):
+    for name in ("Speaker 1%20+.wav", "LOUD.WAV", "notes.txt", "_part=1.wav", ".hidden.wav", "day=1/deeper.wav"):
         (folder / name).write_bytes(wav())
     (folder / "empty.wav").touch()
     return folder
@@ -122,14 +124,19 @@ def test_the_audio_of_registered_files_is_not_loaded_again(spark, configure, flo
 
 def test_many_wanted_files_narrow_the_scan_to_their_period(spark, monkeypatch):
     monkeypatch.setattr(files, "MAX_LISTED_FILES", 1)
-    days = frame(spark, RECORDINGS, [recording(f"{day}.wav", modified_time=at(f"2025-10-0{day}")) for day in range(1, 6)])
+    days = frame(spark, RECORDINGS, [recording(f"{n}.wav", modified_time=at(f"2025-10-0{n}")) for n in range(1, 6)])
     narrowed = files.narrowed_to(days, days.where("day(modified_time) IN (2, 4)"))
     assert values(narrowed, "day(modified_time)") == [2, 3, 4]
 
 
 def test_the_grouped_reports_account_for_every_call(odd, namespace):
     total = dashboards.publish_audio_dashboard(namespace, odd.read(GOLD)).first().total_calls
-    counts = {"agents": "calls_evaluated", "queues": "total_calls", "daily_trend": "calls_evaluated", "sentiment": "call_count"}
+    counts = {
+        "agents": "calls_evaluated",
+        "queues": "total_calls",
+        "daily_trend": "calls_evaluated",
+        "sentiment": "call_count",
+    }
     for report, column in counts.items():
         assert values(namespace.read(dashboards.report_table(f"audio_{report}")), f"sum({column})") == [total]
     assert len(odd.spark.catalog.listTables(namespace.name, "report_*")) == 7

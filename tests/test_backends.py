@@ -101,7 +101,8 @@ def test_the_scorer_receives_the_rubric_and_the_whole_transcript(spark, conversa
 
 
 def test_an_annotator_replaces_only_what_it_answers_usably(spark, conversation, cues):
-    annotator = answering(spark, {"sentiment_label": " mixed\n", "call_category_label": "Weather", "summary": "la " * 30})
+    answers = {"sentiment_label": " mixed\n", "call_category_label": "Weather", "summary": "la " * 30}
+    annotator = answering(spark, answers)
     described = scoring.describe_conversations(conversation, cues, annotator).first()
     assert (described.sentiment, described.call_category) == ("Mixed", "Billing Dispute")
     assert described.call_summary.split() == ["la"] * 20
@@ -128,14 +129,17 @@ def test_requests_hold_the_rubric_and_then_the_whole_text(spark, odd_dir):
 def test_cue_phrases_score_and_judge_a_transcript_from_the_agents_turns(conversation, rubrics, cues):
     offline = CueBackend(cues, rubrics)
     scorecard = scoring.build_scorecard(conversation, Rubric.load(rubrics, "transcript"), cues, offline)
-    assert values(scorecard, "greeting_score", "empathy_score", "resolution_score", "overall_qa_score") == [(5, 3, 1, 1.75)]
+    scores = values(scorecard, "greeting_score", "empathy_score", "resolution_score", "overall_qa_score")
+    assert scores == [(5, 3, 1, 1.75)]
 
+    # Empathy and protocol score 3 each, and the outcome 1.
     rescored = scorers.rescore(scorers.eval_dataset(scorecard), offline, prompts.CONDUCT_GUIDELINES)
-    assert values(rescored, "score", "safety_reply", "frustration_handling_reply") == [(4, "yes", "yes")]
+    assert values(rescored, "score", "safety_reply", "frustration_handling_reply") == [(2, "yes", "yes")]
 
 
 def test_cue_phrases_assess_a_recording(spark, rubrics, cues):
-    transcripts = frame(spark, SILVER, [{"transcription": "Welcome. A refund, an invoice, a refund. Very kind, I promise."}])
+    text = "Welcome. A refund, an invoice, a refund. Very kind, I promise."
+    transcripts = frame(spark, SILVER, [{"transcription": text}])
     assessed = enrichment.assess_transcripts(
         transcripts, frame(spark, BRONZE), Rubric.load(rubrics, "audio"), CueBackend(cues, rubrics)
     ).first()

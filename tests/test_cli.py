@@ -21,12 +21,14 @@ def test_the_transcript_flow_runs_without_any_model(spark, sample_dir, tmp_path)
     assert values(spark.table("offline_run.report_transcript_headline"), "quality_gate") == ["PASS"]
 
 
-def test_the_audio_flow_runs_on_a_folder_and_can_be_audited(spark, odd_dir, tmp_path):
+def test_the_audio_flow_runs_on_nothing_but_a_folder_and_can_be_audited(spark, tmp_path):
     (tmp_path / "audio").mkdir()
     (tmp_path / "audio" / "Speaker_4_1.wav").write_bytes(wav())
-    places = ["--data", odd_dir, "--output", str(tmp_path / "tables"), "--namespace", "folder_run"]
+    main(["init", "--data", str(tmp_path)])
+    places = ["--data", str(tmp_path), "--output", str(tmp_path / "tables"), "--namespace", "folder_run"]
 
-    main(["audio", *places, "--wav-folder", str(tmp_path / "audio"), "--speech", "convoqa.models.speech:connect_dry_run"])
+    dry_run = "convoqa.models.speech:connect_dry_run"
+    main(["audio", *places, "--wav-folder", str(tmp_path / "audio"), "--speech", dry_run])
     main(["audit", *places, "--stored"])
 
     assert values(spark.table("folder_run.report_audio_agents"), "agent_id") == ["agent_004"]

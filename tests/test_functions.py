@@ -52,6 +52,11 @@ def test_duration_hint_boundaries(spark):
     assert_cases(spark, text.duration_hint("x"), cases, "int")
 
 
+def test_shortening_counts_words_both_ways(spark):
+    cases = {"One\n two.": "One two.", "My check-up, today": "My check-up,", "a - b c": "a - b", None: None}
+    assert_cases(spark, text.shortened("x", 3), cases)
+
+
 def test_word_count_norm(spark):
     assert_cases(spark, text.word_count_norm(text.words("x")), {"a b a b a b b": 5.0, "": 0.0})
 

@@ -52,7 +52,7 @@ def test_held_out_labels_and_letter_case_influence_nothing(odd, tmp_path):
     relabelled = F.expr(f"IF({text_models.is_held_out('file_path')}, 'Retention', call_category)")
     altered = gold.withColumns({"call_category": relabelled, "transcription": F.upper("transcription")})
     first, second = (
-        values(text_models.learn_call_category(rows, str(tmp_path / name)), "file_path", "held_out", "predicted_category")
+        values(text_models.learn_call_category(rows, str(tmp_path / name)).drop("known_category"))
         for name, rows in (("first", gold), ("second", altered))
     )
     assert first == second and len(first) == len(odd_tables.GOLD)

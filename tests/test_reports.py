@@ -35,12 +35,13 @@ def test_coaching_tiers_end_just_below_their_bounds(spark):
 
 
 def test_flagged_calls_come_unscored_first_then_worst_then_newest(spark):
-    calls = [("old", 2.0, "2025-10-01"), ("fair", 3.0, "2025-10-03"), ("new", 2.0, "2025-10-02"), ("none", None, "2025-10-01")]
+    calls = [("old", 2.0, 1), ("fair", 3.0, 3), ("new", 2.0, 2), ("none", None, 1)]
     rows = [
-        {"call_id": name, "overall_qa_score": score, "evaluated_at": at(day), "requires_human_review": True}
+        {"call_id": name, "overall_qa_score": score, "evaluated_at": at(f"2025-10-0{day}")}
         for name, score, day in calls
     ]
-    assert column(reports.outlier_calls(frame(spark, GOLD, rows), AUDIO), "call_id") == ["none", "new", "old", "fair"]
+    flagged = frame(spark, GOLD, rows).fillna({"requires_human_review": True})
+    assert column(reports.outlier_calls(flagged, AUDIO), "call_id") == ["none", "new", "old", "fair"]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

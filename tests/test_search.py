@@ -17,7 +17,8 @@ from tests.vectors import unit_vectors
 
 
 def assessed(spark, **texts):
-    return frame(spark, GOLD, [{"file_path": path, "call_id": path, "transcription": text} for path, text in texts.items()])
+    rows = [{"file_path": path, "call_id": path, "transcription": text} for path, text in texts.items()]
+    return frame(spark, GOLD, rows)
 
 
 def transcripts(spark, texts):
@@ -87,7 +88,8 @@ def test_nearest_vectors_equal_a_brute_force_search(spark, monkeypatch, queries_
 
 def test_searching_the_index_equals_a_brute_force_search(spark, odd):
     entries = values(search.index_entries(odd.read(GOLD), hashed_embedding), "file_path", "embedding")
-    asked = values(hashed_embedding(odd.read(REQUESTS).where("kind = 'search'"), "request_text"), "request_id", "embedding")
+    searches = odd.read(REQUESTS).where("kind = 'search'")
+    asked = values(hashed_embedding(searches, "request_text"), "request_id", "embedding")
     found = values(queries.search_index(spark, odd.location), "request_id", "hit_rank", "file_path", "similarity")
     assert found and found == brute_force_nearest(entries, asked, 5)
 

@@ -51,7 +51,8 @@ def test_a_delivery_rewrites_only_the_dates_it_touches(spark, namespace):
     def files():
         return {path for path in namespace.read(STITCHED_CALLS).inputFiles() if "2025-12-01" in path}
 
-    apply_delivery(namespace, frame(spark, LINES, [on_day("old", 1, 1), on_day("kept", 1, 2), on_day("grown", 2, 2)]), "a")
+    earlier = [on_day("old", 1, 1), on_day("kept", 1, 2), on_day("grown", 2, 2)]
+    apply_delivery(namespace, frame(spark, LINES, earlier), "a")
     before = files()
     apply_delivery(namespace, frame(spark, LINES, [on_day("grown", 1, 2), on_day("new", 1, 2)]), "b")
 

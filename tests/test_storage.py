@@ -42,6 +42,13 @@ def test_partitions_are_replaced_one_by_one_and_found_again(spark, namespace):
     assert values(reopened.find(DAYS)) == [(1, "01"), (3, "02")]
 
 
+def test_somebody_elses_table_is_not_dropped(spark, namespace):
+    spark.range(2).write.saveAsTable(namespace.sql_name(FREE))
+    with pytest.raises(ValueError, match="would delete"):
+        namespace.overwrite(FREE, spark.range(5))
+    assert values(namespace.read(FREE), "id") == [0, 1]
+
+
 def test_a_namespace_name_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="letters, digits"):
         Namespace(spark, tmp_path, "a; DROP DATABASE b")

@@ -87,18 +87,29 @@ def test_the_monitor_checks_each_reply_once_and_samples_at_each_rate(namespace,
     for delivered in (replies[:100], replies):
         verdicts = monitoring.monitor_judge(namespace, arrive(REPLY_LOG, delivered), {NOT_EXTREME: 0.25})
 
-    total, sampled, extreme = verdicts.selectExpr("count(*)", "count_if(sampled)", "count_if(NOT score_not_extreme)").first()
+    ((total, sampled, extreme),) = values(verdicts, "count(*)", "count_if(sampled)", "count_if(NOT score_not_extreme)")
     assert total == 400
     assert abs(sampled - 200) < 2.5 * math.sqrt(400) and abs(extreme - 100) < 2.5 * math.sqrt(400)
 
 
+def test_only_the_sampled_outputs_reach_the_guideline_judge(spark, namespace, arrive, tmp_path):
+    journal = tmp_path / "journal"
+    outputs = arrive(REPLY_LOG, [reply(f"call-{n}", "rescore", "3") for n in range(20)])
+    judge = answering(spark, {"well_formed": "no"}, journal)
+    verdicts = monitoring.monitor_judge(namespace, outputs, guideline_judge=judge)
+
+    assert set(values(verdicts, "sampled", "well_formed")) == {(True, False), (False, None)}
+    assert [subject for subject, _ in requests_in(journal)] == values(verdicts.where("sampled"), "subject_id")
+
+
 def test_a_late_verdict_updates_its_own_day(spark, namespace, arrive):
     scorecard = frame(spark, SCORECARD, [{"overall_qa_score": 4.5}])
     on_time = [reply("call", "judge", "4"), reply("call", "judge", "5", replied_at=at("2026-01-01"))]
     alerts = monitoring.watch_agreement(namespace, arrive(REPLY_LOG, on_time), scorecard)
     assert values(alerts, "alert") == [False, False]
 
-    alerts = monitoring.watch_agreement(namespace, arrive(REPLY_LOG, [*on_time, reply("call", "judge", "3")]), scorecard)
+    repeats_and_a_late_one = [*on_time, reply("call", "judge", "3")]
+    alerts = monitoring.watch_agreement(namespace, arrive(REPLY_LOG, repeats_and_a_late_one), scorecard)
     assert values(alerts, "string(reply_date)", "total_evaluated", "within_1_point", "alert") == [
         ("2025-10-01", 2, 1, True),
         ("2026-01-01", 1, 1, False),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import literal, literals, named
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import skew_join, top_k_per_key
+from convoqa.operators.relational import match_keys, skew_join, top_k_per_key
 
 
 class Backend(ABC):
@@ -127,7 +127,7 @@ class ReplayBackend(FallibleBackend):
 
     def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         keys = ["subject_id", "task"]
-        asked = skew_join(self._log.drop("model_name"), requests.selectExpr(*keys), keys, "left_semi").distinct()
+        asked = match_keys(self._log.drop("model_name"), requests.selectExpr(*keys)).distinct()
         numbered = top_k_per_key(asked, keys, ["replied_at", "reply_id"], attempt, "attempt")
         answers = numbered.where(f"attempt = {attempt}").selectExpr(*keys, "reply", "error_code")
         return skew_join(requests, answers, keys)

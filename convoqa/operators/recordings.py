@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from convoqa.functions import paths, wav
 from convoqa.functions.expressions import named
-from convoqa.operators.relational import collect_at_most, first_per_key, skew_join
+from convoqa.operators.relational import collect_at_most, first_per_key, match_keys, skew_join
+from convoqa.session import is_large
 from convoqa.sources.tables import BRONZE
 
 # Up to this many files are picked out of a scan one by one.
@@ -44,7 +45,7 @@ def with_duration(files: DataFrame) -> DataFrame:
 
 def audio_base64(wanted: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each distinct ``file_path`` of ``wanted`` with its audio as base64 text; null if the file is gone."""
-    found = skew_join(wanted.select("file_path").distinct(), all_files(recordings), "file_path", "left")
+    found = wanted.select("file_path").distinct().join(files_of(wanted, all_files(recordings)), "file_path", "left")
     return found.selectExpr("file_path", f"{wav.base64_text('file_content')} AS audio_base64")
 
 
@@ -90,6 +91,8 @@ def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
     A join would discard the other files only after loading their audio. Filtering on the wanted
     files' period, and on their exact times if they are few, skips files and row groups unread.
     """
+    if not is_large(files):
+        return files
     micros = "unix_micros(modified_time)"
     few = collect_at_most(wanted.selectExpr(micros), MAX_LISTED_FILES)
     if few is None:
@@ -103,7 +106,7 @@ def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
 def files_of(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The ``files`` that ``rows`` name in their ``file_path``, loading as few others as possible."""
     wanted = rows.select("file_path").distinct()
-    return narrowed_to(files, files.join(wanted, "file_path")).join(wanted, "file_path")
+    return match_keys(narrowed_to(files, files.join(wanted, "file_path")), wanted)
 
 
 def _headers(files: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import literal, named, record
-from convoqa.session import materialize
+from convoqa.session import is_large, materialize
 
 Order = Sequence[Column | str]
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Spark numbers a partition's rows in the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = 33
 
@@ -28,6 +30,20 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("key_hash")
 
 
+def match_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that match ``wanted`` in all its columns or, with ``left_anti``, those that do not.
+
+    Adaptive execution learns that a side is small only after it has begun to shuffle the other. So
+    against a large table the wanted keys are counted first, and broadcast if there are few enough.
+    """
+    keys = wanted.distinct()
+    if is_large(rows):
+        keys = materialize(keys)
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(keys), keys.columns, how).selectExpr(*rows.columns)
+    return skew_join(rows, keys, keys.columns, how).selectExpr(*rows.columns)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row, by the expressions ``order`` and then by its other columns.
 

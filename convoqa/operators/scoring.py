@@ -72,7 +72,8 @@ def score_conversations(conversations: DataFrame, rubric: Rubric, scorer: Backen
     """The conversations that the scorer answers for, with their parsed scores."""
     prompt = prompts.scorecard(rubric)
     asked = scorer.ask(conversations, "interaction_id", "full_transcript", [prompt])
-    return parse_scorecards(spread(asked.where(f"{prompt.reply_column} IS NOT NULL")), prompt.reply_column)
+    answered = spread(asked.where(f"{prompt.reply_column} IS NOT NULL"), "full_transcript")
+    return parse_scorecards(answered, prompt.reply_column)
 
 
 def describe_conversations(conversations: DataFrame, cues: DataFrame, annotator: Backend | None = None) -> DataFrame:

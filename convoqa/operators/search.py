@@ -8,8 +8,8 @@ from convoqa.functions.text import word_count_norm, words
 from convoqa.models.embedding import Embedder
 from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
 from convoqa.operators.questions import meets_filters, request_filters
-from convoqa.operators.relational import first_per_key, skew_join, top_k_per_key
-from convoqa.session import spread
+from convoqa.operators.relational import first_per_key, match_keys, skew_join, top_k_per_key
+from convoqa.session import materialize, spread
 from convoqa.sources.tables import GOLD
 
 # What an index entry carries, so that a search can cite it without going back to the gold table.
@@ -28,24 +28,20 @@ INDEX_METADATA = (
 INDEX_COLUMNS = ("file_path", *INDEX_METADATA, "embedding", "text_hash", "row_hash")
 
 _EVIDENCE = ("filename", "agent_id", "overall_qa_score", "sentiment", "call_category")
+_ROW_VALUES = ", ".join("unix_micros(evaluated_at)" if name == "evaluated_at" else name for name in GOLD.columns)
+_ROW_HASH = f"sha2(to_json(struct({_ROW_VALUES})), 256)"
 _NEEDS_EMBEDDING = "sync_action IN ('insert', 'reembed')"
 
 
 def current_assessments(gold: DataFrame) -> DataFrame:
     """Each file's latest assessment; among equally recent ones, the smallest row."""
-    return spread(first_per_key(gold, ["file_path"], ["-unix_micros(evaluated_at)"]))
+    return spread(first_per_key(gold.selectExpr(*GOLD.columns), ["file_path"], ["-unix_micros(evaluated_at)"]))
 
 
 def _fingerprinted(gold: DataFrame) -> DataFrame:
     """The current assessments, with hashes that tell whether their text or anything else has changed."""
-    values = ", ".join("unix_micros(evaluated_at)" if name == "evaluated_at" else name for name in GOLD.columns)
-    return current_assessments(gold).selectExpr(
-        "file_path",
-        *INDEX_METADATA,
-        "transcription",
-        "sha2(transcription, 256) AS text_hash",
-        f"sha2(to_json(struct({values})), 256) AS row_hash",
-    )
+    hashes = named(text_hash="sha2(transcription, 256)", row_hash=_ROW_HASH)
+    return current_assessments(gold).select("file_path", *INDEX_METADATA, "transcription", *hashes)
 
 
 def index_entries(gold: DataFrame, embed: Embedder) -> DataFrame:
@@ -53,6 +49,14 @@ def index_entries(gold: DataFrame, embed: Embedder) -> DataFrame:
     return embed(_fingerprinted(gold), "transcription").selectExpr(*INDEX_COLUMNS)
 
 
+def files_to_revisit(index: DataFrame, gold: DataFrame) -> DataFrame:
+    """Each ``file_path`` whose entry may be missing, stale or obsolete. Only hashes are shuffled to find them."""
+    hashed = gold.selectExpr("file_path", "unix_micros(evaluated_at) AS micros", f"{_ROW_HASH} AS hash")
+    newest = named(lowest="min(struct(-micros, hash)).hash", highest="max(struct(micros, hash)).hash")
+    compared = hashed.groupBy("file_path").agg(*newest).join(index, "file_path", "full")
+    return compared.where("(lowest = row_hash AND highest = row_hash) IS NOT TRUE").select("file_path")
+
+
 def index_changes(index: DataFrame, gold: DataFrame) -> DataFrame:
     """Each file of ``index`` or ``gold`` with the ``sync_action`` that brings its entry up to date.
 
@@ -80,8 +84,9 @@ def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
 def search_index(index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5) -> DataFrame:
     """The ``k`` index entries nearest to the embedding of each ``request_text``, with their metadata."""
     questions = embed(requests.select("request_id", "request_text"), "request_text").select("request_id", "embedding")
-    hits = nearest_vectors(index.select("file_path", "embedding"), questions, k)
-    return hits.join(index, "file_path").selectExpr(*hits.columns, *_EVIDENCE)
+    hits = materialize(nearest_vectors(index.select("file_path", "embedding"), questions, k))
+    cited = match_keys(index, hits.select("file_path"))
+    return skew_join(hits, cited, "file_path").selectExpr(*hits.columns, *_EVIDENCE)
 
 
 def search_calls(gold: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:

@@ -16,7 +16,7 @@ LINE_RULES = {
     "missing_text": r"transcribed_text RLIKE r'\S'",
     "unknown_speaker": f"lower(participant_type) IN ({literals(SPEAKER_TYPES)})",
     "bad_time": f"date_time IS NULL OR {parse_time('date_time')} IS NOT NULL",
-    "repeated_line": "line_copies IS NULL",
+    "repeated_line": "coalesce(line_copies, 1) = 1",
     "split_call": "coalesce(call_variants, 1) = 1",
     "no_metadata": "NOT coalesce(lacks_metadata, false)",
 }
@@ -31,18 +31,24 @@ def expect(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def check_utterances(lines: DataFrame, interactions: DataFrame) -> DataFrame:
     """Every line with the ``reason`` to set it aside, which is null for a valid line.
 
-    Facts about whole calls are aggregated first, and only the offending keys are joined back.
+    Facts about repeated lines and whole calls are worked out on keys alone, so the lines themselves
+    take part in a single join, with just the offending keys.
     """
     line_key = ["interaction_id", "line_num"]
-    repeated_lines = lines.groupBy(*line_key).agg(*named(line_copies="count(*)")).where("line_copies > 1")
+    copies = lines.groupBy(*line_key).agg(*named(line_copies="count(*)"))
+    facts = skew_join(copies, _faulty_calls(lines, interactions), "interaction_id", "left")
+    offenders = facts.where("line_copies > 1 OR call_variants IS NOT NULL")
+    informed = skew_join(spread(lines), offenders, line_key, "left")
+    return expect(informed, LINE_RULES).selectExpr(*lines.columns, "reason")
+
+
+def _faulty_calls(lines: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The calls whose lines disagree about the call, or which the metadata does not know."""
     variants = lines.selectExpr(*CALL_KEY).distinct().selectExpr("interaction_id", "true AS is_variant")
     metadata = interactions.selectExpr("conversation_id AS interaction_id", "false AS is_variant")
-    faulty_calls = (
+    return (
         variants.unionByName(metadata)
         .groupBy("interaction_id")
         .agg(*named(call_variants="count_if(is_variant)", lacks_metadata="every(is_variant)"))
         .where("call_variants > 1 OR lacks_metadata")
     )
-    informed = skew_join(spread(lines), repeated_lines, line_key, "left")
-    informed = skew_join(informed, faulty_calls, "interaction_id", "left")
-    return expect(informed, LINE_RULES).selectExpr(*lines.columns, "reason")

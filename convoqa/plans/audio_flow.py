@@ -15,7 +15,7 @@ from convoqa.models.embedding import Embedder, hashed_embedding
 from convoqa.models.rubric import Rubric
 from convoqa.operators import enrichment, reports, transcription
 from convoqa.operators import recordings as files
-from convoqa.operators.relational import side_by_side, skew_join
+from convoqa.operators.relational import match_keys, side_by_side
 from convoqa.plans.indexing import sync_index
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
@@ -109,7 +109,7 @@ def enrich_pending(namespace: Namespace, model: Backend, limit: int | None = Non
     """Assess the transcripts of up to ``limit`` files that are not in gold, and return the new rows."""
     pending = enrichment.pending_enrichment(namespace.read(SILVER), namespace.read(GOLD))
     if limit is not None:
-        pending = skew_join(pending, transcription.next_batch(pending, limit), "file_path", "left_semi")
+        pending = match_keys(pending, transcription.next_batch(pending, limit).select("file_path"))
     rubric = Rubric.load(namespace.read(RUBRIC), "audio")
     new_rows = materialize(enrichment.assess_transcripts(pending, namespace.read(BRONZE), rubric, model))
     namespace.append(GOLD, new_rows)

@@ -1,12 +1,13 @@
 """The stored search index over assessed recordings."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from convoqa.functions.expressions import named
 from convoqa.models.embedding import Embedder, hashed_embedding
 from convoqa.operators import search
+from convoqa.operators.relational import match_keys
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import SEARCH_INDEX
@@ -27,14 +28,15 @@ def sync_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_e
     index = namespace.find(SEARCH_INDEX)
     if index is None:
         return build_index(namespace, gold, embed).selectExpr("file_path", "'insert' AS sync_action")
-    changes = materialize(search.index_changes(index, gold))
-    sizes = named(
-        before="count_if(sync_action != 'insert')",
-        after="count_if(sync_action != 'delete')",
-        changed="count_if(sync_action != 'unchanged')",
-    )
-    counts = changes.agg(*sizes).first().asDict()
-    if counts["changed"]:
-        namespace.overwrite(SEARCH_INDEX, search.apply_index_changes(changes, embed))
-    log.info("The index went from %(before)d to %(after)d entries; %(changed)d changed.", counts)
-    return changes.select("file_path", "sync_action")
+    revisited = materialize(search.files_to_revisit(index, gold))
+    changes = materialize(search.index_changes(match_keys(index, revisited), match_keys(gold, revisited)))
+    left_alone = match_keys(index, revisited, "left_anti")
+    actions = Counter(dict(changes.where("sync_action != 'unchanged'").groupBy("sync_action").count().collect()))
+    if actions:
+        synced = left_alone.unionByName(search.apply_index_changes(changes, embed))
+        size = namespace.overwrite(SEARCH_INDEX, synced, entries="count(*)")["entries"]
+        log.info("The index went from %d to %d entries.", size - actions["insert"] + actions["delete"], size)
+    else:
+        log.info("The index is up to date, with %d entries.", index.count())
+    unchanged = left_alone.selectExpr("file_path", "'unchanged' AS sync_action")
+    return unchanged.unionByName(changes.select("file_path", "sync_action"))

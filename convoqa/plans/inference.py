@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from convoqa.functions.expressions import literal, named
 from convoqa.models.backends import Backend, FallibleBackend
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import latest_per_key, rows_per_label, skew_join
+from convoqa.operators.relational import latest_per_key, match_keys, rows_per_label, skew_join
+from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_STORE
 
@@ -29,17 +30,15 @@ def run_inference(
     what is not stored yet is sent, so a rerun costs nothing. A request whose instructions or
     content have changed counts as a new one.
     """
-    distinct = requests.selectExpr("*", f"{_request_hash('instructions', 'content')} AS request_hash").distinct()
+    keyed = requests.selectExpr("*", f"{_request_hash('instructions', 'content')} AS request_hash")
+    asked = materialize(keyed.selectExpr(*_KEY).distinct())
     for attempt in range(1, max_attempts + 1):
-        stored = namespace.read(REPLY_STORE)
-        due = distinct
+        due = materialize(_due(asked, namespace.read(REPLY_STORE), attempt))
+        if due.isEmpty():
+            continue
         if attempt > 1:
-            failures = stored.where(f"attempt = {attempt - 1} AND reply IS NULL")
-            if failures.isEmpty():
-                break
             time.sleep(pause_seconds)
-            due = due.join(failures, _KEY, "left_semi")
-        answered = backend.send(due.join(stored.where(f"attempt = {attempt}"), _KEY, "left_anti"), attempt)
+        answered = backend.send(match_keys(keyed, due).distinct(), attempt)
         outcome = named(
             reply="nullif(reply, '')",
             error_code="IF(reply != '', NULL, coalesce(error_code, 'empty_reply'))",
@@ -49,7 +48,14 @@ def run_inference(
 
     last_attempts = latest_per_key(namespace.read(REPLY_STORE), _KEY, ["attempt"])
     outcomes = last_attempts.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
-    return outcomes.join(distinct, _KEY, "left_semi")
+    return outcomes.join(asked, _KEY, "left_semi")
+
+
+def _due(asked: DataFrame, stored: DataFrame, attempt: int) -> DataFrame:
+    """The keys of the requests for which ``attempt`` is the next one to make."""
+    if attempt > 1:
+        asked = asked.join(stored.where(f"attempt = {attempt - 1} AND reply IS NULL"), _KEY, "left_semi")
+    return asked.join(stored.where(f"attempt = {attempt}"), _KEY, "left_anti")
 
 
 @dataclass(frozen=True)

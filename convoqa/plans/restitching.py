@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from convoqa.functions.expressions import literal, literals, named
 from convoqa.functions.times import parse_time, utc_date
-from convoqa.operators.relational import skew_join
+from convoqa.operators.relational import match_keys, skew_join
 from convoqa.operators.stitching import stitch_transcripts
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import DELIVERED_LINES, STITCHED_CALLS
@@ -27,10 +27,9 @@ def apply_delivery(namespace: Namespace, lines: DataFrame, delivery: str) -> Non
     dates = delivered.selectExpr("collect_set(call_date)").first()[0]
     if not dates:
         return
-    on_dates, key = f"call_date IN ({literals(dates)})", ["call_date", "interaction_id"]
-    touched = delivered.selectExpr(*key).distinct()
-    restitched = stitch_transcripts(skew_join(stored_lines.where(on_dates), touched, key, "left_semi"))
-    untouched = skew_join(namespace.read(STITCHED_CALLS).where(on_dates), touched, key, "left_anti")
+    on_dates, touched = f"call_date IN ({literals(dates)})", delivered.select("call_date", "interaction_id")
+    restitched = stitch_transcripts(match_keys(stored_lines.where(on_dates), touched))
+    untouched = match_keys(namespace.read(STITCHED_CALLS).where(on_dates), touched, "left_anti")
     upserted = untouched.unionByName(restitched.selectExpr("*", _CALL_DATE))
     namespace.overwrite_partitions(STITCHED_CALLS, upserted.hint("rebalance", "call_date"))
 

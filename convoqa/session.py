@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LARGE_INPUT_SETTING = "spark.convoqa.largeInputBytes"
 
 # Spark reads no less than this much of a file in one task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -22,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -64,18 +67,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as the planner knows it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so much data that an extra pass to avoid moving them pays off."""
+    return source_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(2**30)))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """``rows`` over all cores, ahead of work that costs far more per row than reading does.
 
     Spark sizes tasks by bytes, which leaves a small input on one core. An input that is large
-    enough to fill the cluster by itself is not shuffled.
+    enough to fill the cluster by itself is not shuffled. Rows that hold a model's replies must be
+    spread ``by`` other columns, so that a repeated task sends them to the same place.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    sources = plan.collectLeaves()
-    source_bytes = sum(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, source_bytes // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and source_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from convoqa.models.backends import Backend
 from convoqa.models.rubric import Rubric
-from convoqa.operators.relational import skew_join
+from convoqa.operators.relational import match_keys
 from convoqa.operators.scoring import score_conversations
 from convoqa.operators.stitching import build_conversations
 from convoqa.plans.restitching import apply_delivery, stitched_calls
@@ -43,8 +43,8 @@ def score_finished_calls(
     """
 
     def score(finished: DataFrame) -> DataFrame:
-        ids = finished.selectExpr("conversation_id AS interaction_id").distinct()
-        conversations = build_conversations(skew_join(lines, ids, "interaction_id", "left_semi"), finished)
+        their_lines = match_keys(lines, finished.selectExpr("conversation_id AS interaction_id"))
+        conversations = build_conversations(their_lines, finished)
         return score_conversations(conversations, rubric, scorer).selectExpr(*STREAMED_SCORE_COLUMNS)
 
     return append_batches(interactions, namespace, STREAMED_SCORES, score)

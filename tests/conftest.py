@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from convoqa.session import build_session
+from convoqa.session import LARGE_INPUT_SETTING, build_session
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import CUES, RUBRIC
@@ -65,11 +65,20 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
+            previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    change(dict(previous))
+    for name, value in previous.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes the jobs treat the small test tables as they would treat large ones."""
+    configure({LARGE_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture

@@ -111,7 +111,7 @@ def test_a_folder_lists_its_own_visible_wav_files(spark, audio_folder):
     ]
 
 
-def test_the_audio_of_registered_files_is_not_loaded_again(spark, configure, flow, audio_folder):
+def test_the_audio_of_registered_files_is_not_loaded_again(spark, configure, as_if_large, flow, audio_folder):
     too_large_to_load = audio_folder / "LOUD.WAV"
     too_large_to_load.write_bytes(wav() + bytes(1000))
     os.utime(too_large_to_load, (0, 0))
@@ -122,7 +122,7 @@ def test_the_audio_of_registered_files_is_not_loaded_again(spark, configure, flo
     assert values(added, "agent_id", "call_duration_seconds") == [("agent_001", 2)]
 
 
-def test_many_wanted_files_narrow_the_scan_to_their_period(spark, monkeypatch):
+def test_many_wanted_files_narrow_the_scan_to_their_period(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(files, "MAX_LISTED_FILES", 1)
     days = frame(spark, RECORDINGS, [recording(f"{n}.wav", modified_time=at(f"2025-10-0{n}")) for n in range(1, 6)])
     narrowed = files.narrowed_to(days, days.where("day(modified_time) IN (2, 4)"))

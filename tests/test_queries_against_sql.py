@@ -85,6 +85,11 @@ def test_query_matches_its_sql(spark, request, query, sql, open_columns, tables)
     assert_matches_sql(query(spark, data_dir), data_dir, sql, open_columns)
 
 
+@pytest.mark.parametrize(("query", "sql", "open_columns"), [case for case in CASES if hasattr(audio, case.id)])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, as_if_large, odd_dir, query, sql, open_columns):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql, open_columns)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
-from convoqa.operators import agreement, call_cues, questions, recordings, reports, stitching, text_cues
-from convoqa.operators.relational import latest_per_key, number_rows, skew_join
+from convoqa.operators import agreement, call_cues, questions, recordings, relational, reports, stitching, text_cues
+from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
 from convoqa.sources.tables import GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
 from tests.building import values
 
@@ -42,6 +42,14 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark,
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize(("max_keys", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_keys_are_broadcast_only_after_being_counted(spark, as_if_large, plan, monkeypatch, max_keys, join):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", max_keys)
+    matched = match_keys(spark.range(100), spark.range(50).selectExpr("id % 3 AS id"))
+    assert join in plan(matched)
+    assert values(matched, "id") == [0, 1, 2]
+
+
 def test_numbering_spreads_a_crowd_of_equal_rows_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(4000, numPartitions=8).selectExpr("IF(id % 4 = 0, id, 2000) AS value")

@@ -34,7 +34,7 @@ def test_embeddings_have_length_one_and_depend_on_the_words_alone(spark, namespa
     assert indexing.build_index(namespace, gold.limit(1)).count() == 5
 
 
-def test_a_sync_equals_a_rebuild_and_embeds_only_new_texts(spark, namespace, tmp_path):
+def test_a_sync_equals_a_rebuild_and_embeds_only_new_texts(spark, as_if_large, namespace, tmp_path):
     journal = tmp_path / "journal"
 
     def client(texts):

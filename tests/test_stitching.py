@@ -37,7 +37,7 @@ def test_input_order_and_segment_size_change_nothing(spark, odd, segment_lines):
     assert values(segmented) == values(stitching.stitch_transcripts(odd.read(LINES), segment_lines=10**9))
 
 
-def test_deliveries_add_up_to_one_stitching_and_may_be_repeated(spark, odd, namespace):
+def test_deliveries_add_up_to_one_stitching_and_may_be_repeated(spark, as_if_large, odd, namespace):
     first, second = odd_tables.LINES[::2], odd_tables.LINES[1::2]
     for name, lines in (("first", first), ("nothing", []), ("second", second), ("second", second)):
         apply_delivery(namespace, frame(spark, LINES, lines), name)

@@ -50,7 +50,7 @@ def test_streamed_stitching_equals_stitching_at_once(odd, namespace, arrive):
     assert values(stitched) == values(stitch_transcripts(odd.read(LINES)))
 
 
-def test_only_newly_finished_calls_are_scored(spark, odd, namespace, arrive, tmp_path):
+def test_only_newly_finished_calls_are_scored(spark, as_if_large, odd, namespace, arrive, tmp_path):
     journal = tmp_path / "journal"
     scorer = answering(spark, {"scorecard": '{"overall_score": 4}'}, journal)
     for finished in (["order", None], ["silent", "no lines"], []):

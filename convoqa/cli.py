@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +14,30 @@ from convoqa import queries
 from convoqa.models.backends import Backend, HostedBackend, ReplayBackend
 from convoqa.models.defaults import default_cues, default_rubrics
 from convoqa.models.offline import CueBackend
-from convoqa.plans import audio_flow, audit, dashboards, transcript_flow
+from convoqa.models.rubric import Rubric
+from convoqa.plans import audio_flow, audit, dashboards, golden_set, transcript_flow
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import build_session
 from convoqa.sources.audio_files import read_audio_folder
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import CUES, GOLD, RECORDINGS, REPLY_LOG, RUBRIC
+from convoqa.sources.tables import CUES, GOLD, INTERACTIONS, LINES, RECORDINGS, REPLY_LOG, RUBRIC, SCORECARD
+from convoqa.streaming import calls, monitoring, sessions
+from convoqa.streaming.recordings import ingest_recordings
 
 _BACKEND_HELP = "'replay' for the reply log, 'cues' for cue phrases, or module:function that connects to a model"
 
+# The table that each streaming job reads.
+_STREAM_SOURCES = {
+    "recordings": RECORDINGS,
+    "stitch": LINES,
+    "sessions": LINES,
+    "score": INTERACTIONS,
+    "monitor": REPLY_LOG,
+    "agreement": REPLY_LOG,
+    "compliance": GOLD,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -63,13 +78,13 @@ def _run_query(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_transcripts(source: DataFolder, options: argparse.Namespace) -> DataFrame:
-    namespace = Namespace(source.spark, options.output, options.namespace)
+    namespace = _output(source, options)
     scorer, judge = (_backend(choice, source, namespace) for choice in (options.scorer, options.judge))
     return transcript_flow.run_transcript_flow(source, namespace, scorer, judge)
 
 
 def _run_audio(source: DataFolder, options: argparse.Namespace) -> DataFrame:
-    namespace = Namespace(source.spark, options.output, options.namespace)
+    namespace = _output(source, options)
     speech, model = (_backend(choice, source, namespace) for choice in (options.speech, options.model))
     recordings = read_audio_folder(source.spark, options.wav_folder) if options.wav_folder else source.read(RECORDINGS)
     audio_flow.set_up(namespace, source.read(RUBRIC))
@@ -79,10 +94,39 @@ def _run_audio(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_audit(source: DataFolder, options: argparse.Namespace) -> DataFrame:
-    namespace = Namespace(source.spark, options.output, options.namespace)
+    namespace = _output(source, options)
     return audit.run_audit(namespace if options.stored else source, namespace)
 
 
+def _run_reviews(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    return golden_set.merge_corrections(_output(source, options), options.upload, delivery=options.upload)
+
+
+def _run_stream(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    namespace = _output(source, options)
+    arriving = source.stream(_STREAM_SOURCES[options.job], options.files_per_batch)
+    match options.job:
+        case "recordings":
+            return ingest_recordings(namespace, arriving)
+        case "stitch":
+            return calls.stitch_lines(namespace, arriving)
+        case "sessions":
+            return sessions.detect_sessions(namespace, arriving, options.complete_until)
+        case "score":
+            rubric, scorer = Rubric.load(source.read(RUBRIC), "transcript"), _backend(options.scorer, source, namespace)
+            return calls.score_finished_calls(namespace, arriving, source.read(LINES), rubric, scorer)
+        case "monitor":
+            return monitoring.monitor_judge(namespace, arriving)
+        case "agreement":
+            return monitoring.watch_agreement(namespace, arriving, source.read(SCORECARD))
+        case "compliance":
+            return monitoring.raise_compliance_alerts(namespace, arriving)
+
+
+def _output(source: DataFolder, options: argparse.Namespace) -> Namespace:
+    return Namespace(source.spark, options.output, options.namespace)
+
+
 def _backend(choice: str, source: DataFolder, namespace: Namespace) -> Backend:
     if choice == "replay":
         return ReplayBackend(source.read(REPLY_LOG))
@@ -93,7 +137,7 @@ def _backend(choice: str, source: DataFolder, namespace: Namespace) -> Backend:
 
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--data", required=True, help="folder of input tables, each stored as <table>.parquet")
+    reading.add_argument("--data", default=".", help="folder of input tables, each stored as <table>.parquet")
     reading.add_argument("--master", help="Spark master; leave it out under spark-submit")
     reading.add_argument("--show", type=int, default=20, help="number of result rows to print")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
@@ -124,6 +168,17 @@ def _parser() -> argparse.ArgumentParser:
     audio.add_argument("--limit", type=int, help="most files to send to the models in this run")
     audio.set_defaults(run=_run_audio)
 
+    stream = commands.add_parser("stream", parents=[writing], help="work off the files added to a table, then stop")
+    stream.add_argument("job", choices=_STREAM_SOURCES)
+    stream.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
+    stream.add_argument("--scorer", default="cues", help=_BACKEND_HELP)
+    stream.add_argument("--complete-until", type=datetime.fromisoformat, help="time up to which all lines are in")
+    stream.set_defaults(run=_run_stream)
+
+    reviews = commands.add_parser("reviews", parents=[writing], help="merge supervisors' reviews into the golden set")
+    reviews.add_argument("upload", help="CSV file or folder")
+    reviews.set_defaults(run=_run_reviews)
+
     checks = commands.add_parser("audit", parents=[writing], help="run and log all data checks")
     checks.add_argument("--stored", action="store_true", help="check the tables under --output, not those in --data")
     checks.set_defaults(run=_run_audit)

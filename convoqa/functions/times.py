@@ -2,6 +2,7 @@
 
 from convoqa.functions.expressions import literal
 
+_EXPORT_DAY = literal(r"\A\d{4}-\d\d-\d\d")
 _EXPORT_TIME = literal(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
 
 
@@ -10,6 +11,11 @@ def parse_time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {_EXPORT_TIME} THEN try_cast(concat({text}, 'Z') AS timestamp) END"
 
 
+def export_day(text: str) -> str:
+    """The ``yyyy-MM-dd`` with which an exported time begins, or ``unknown``."""
+    return f"IF({text} RLIKE {_EXPORT_DAY}, left({text}, 10), 'unknown')"
+
+
 def utc_date(instant: str) -> str:
     """The UTC day on which ``instant`` falls."""
     return f"cast(convert_timezone('UTC', {instant}) AS date)"

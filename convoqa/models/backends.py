@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import literal, literals, named
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import match_keys, skew_join, top_k_per_key
+from convoqa.operators.relational import skew_join, top_k_per_key
 
 
 class Backend(ABC):
@@ -126,11 +126,9 @@ class ReplayBackend(FallibleBackend):
         return f"(SELECT {_latest_reply(prompt.task)} FROM {self._view} AS logged WHERE {asked})"
 
     def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        keys = ["subject_id", "task"]
-        asked = match_keys(self._log.drop("model_name"), requests.selectExpr(*keys)).distinct()
-        numbered = top_k_per_key(asked, keys, ["replied_at", "reply_id"], attempt, "attempt")
-        answers = numbered.where(f"attempt = {attempt}").selectExpr(*keys, "reply", "error_code")
-        return skew_join(requests, answers, keys)
+        logged = skew_join(requests, self._log.drop("model_name"), ["subject_id", "task"]).distinct()
+        numbered = top_k_per_key(logged, requests.columns, ["replied_at", "reply_id"], attempt, "attempt")
+        return numbered.where(f"attempt = {attempt}").selectExpr(*requests.columns, "reply", "error_code")
 
     @cached_property
     def _view(self) -> str:

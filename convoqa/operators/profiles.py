@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import literal, named
-from convoqa.functions.text import first_match
+from convoqa.functions.times import export_day
 from convoqa.operators.relational import rows_per_label, union_all
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -45,10 +45,10 @@ def approx_raw_profile(lines: DataFrame) -> DataFrame:
     Only sketches are shuffled, and the total is their union, so the export is read once.
     """
     counted = {"calls": "interaction_id", "agents": "internal_participants", "callers": "external_participants"}
-    day = f"coalesce({first_match('transcript_start_time', r'\A(\d{4}-\d\d-\d\d)')}, 'unknown')"
     # A sketch skips empty text, which is a value here; the prefix keeps it.
     sketches = {name: f"hll_sketch_agg(concat('=', {column}), {_SKETCH_BITS})" for name, column in counted.items()}
-    daily = lines.groupBy(*named(day=day)).agg(*named(line_count="count(*)", **sketches))
+    by_day = lines.groupBy(*named(day=export_day("transcript_start_time")))
+    daily = by_day.agg(*named(line_count="count(*)", **sketches))
     zero_total = lines.sparkSession.sql("SELECT 'all' AS call_day, 0L AS line_count")
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
     return (

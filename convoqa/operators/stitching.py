@@ -7,6 +7,7 @@ from convoqa.functions.expressions import named
 from convoqa.functions.numbers import mean
 from convoqa.functions.transcript import rendered_line
 from convoqa.operators.relational import number_rows, skew_join, top_k, top_k_per_key
+from convoqa.session import spread
 
 # Lines that disagree on any of these belong to different conversations.
 CALL_KEY = ("interaction_id", "direction", "transcript_duration", "transcript_start_time", "transcript_end_time")
@@ -16,6 +17,11 @@ SEGMENT_LINES = 10_000
 _IN_ORDER = r"array_join(sort_array(collect_list(struct(line_num, text))).text, '\n')"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """A small export over all cores. Ordinary calls stay in one piece, and long ones are cut up."""
+    return spread(lines, "interaction_id", "line_num DIV 64")
+
+
 def stitch_transcripts(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """One row per call, with its ``full_transcript`` in line order and its ``num_utterances``.
 

@@ -8,8 +8,7 @@ from convoqa.functions.expressions import literal, literals, named
 from convoqa.functions.times import parse_time
 from convoqa.functions.transcript import SPEAKER_TYPES
 from convoqa.operators.relational import skew_join
-from convoqa.operators.stitching import CALL_KEY
-from convoqa.session import spread
+from convoqa.operators.stitching import CALL_KEY, spread_lines
 
 # What must hold of a spoken line, each under the reason given to a line that breaks it.
 LINE_RULES = {
@@ -38,7 +37,7 @@ def check_utterances(lines: DataFrame, interactions: DataFrame) -> DataFrame:
     copies = lines.groupBy(*line_key).agg(*named(line_copies="count(*)"))
     facts = skew_join(copies, _faulty_calls(lines, interactions), "interaction_id", "left")
     offenders = facts.where("line_copies > 1 OR call_variants IS NOT NULL")
-    informed = skew_join(spread(lines), offenders, line_key, "left")
+    informed = skew_join(spread_lines(lines), offenders, line_key, "left")
     return expect(informed, LINE_RULES).selectExpr(*lines.columns, "reason")
 
 

@@ -31,14 +31,13 @@ def run_inference(
     content have changed counts as a new one.
     """
     keyed = requests.selectExpr("*", f"{_request_hash('instructions', 'content')} AS request_hash")
-    asked = materialize(keyed.selectExpr(*_KEY).distinct())
     for attempt in range(1, max_attempts + 1):
-        due = materialize(_due(asked, namespace.read(REPLY_STORE), attempt))
-        if due.isEmpty():
+        due = _due(keyed, namespace.read(REPLY_STORE), attempt)
+        if due is None:
             continue
         if attempt > 1:
             time.sleep(pause_seconds)
-        answered = backend.send(match_keys(keyed, due).distinct(), attempt)
+        answered = backend.send(due.distinct(), attempt)
         outcome = named(
             reply="nullif(reply, '')",
             error_code="IF(reply != '', NULL, coalesce(error_code, 'empty_reply'))",
@@ -48,14 +47,17 @@ def run_inference(
 
     last_attempts = latest_per_key(namespace.read(REPLY_STORE), _KEY, ["attempt"])
     outcomes = last_attempts.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
-    return outcomes.join(asked, _KEY, "left_semi")
+    return match_keys(outcomes, keyed.selectExpr(*_KEY))
 
 
-def _due(asked: DataFrame, stored: DataFrame, attempt: int) -> DataFrame:
-    """The keys of the requests for which ``attempt`` is the next one to make."""
-    if attempt > 1:
-        asked = asked.join(stored.where(f"attempt = {attempt - 1} AND reply IS NULL"), _KEY, "left_semi")
-    return asked.join(stored.where(f"attempt = {attempt}"), _KEY, "left_anti")
+def _due(requests: DataFrame, stored: DataFrame, attempt: int) -> DataFrame | None:
+    """The requests for which ``attempt`` is the next one to make; None if there cannot be any."""
+    made = stored.where(f"attempt = {attempt}").selectExpr(*_KEY)
+    if attempt == 1 and made.isEmpty():
+        return requests
+    candidates = requests if attempt == 1 else stored.where(f"attempt = {attempt - 1} AND reply IS NULL")
+    keys = materialize(candidates.selectExpr(*_KEY).distinct().join(made, _KEY, "left_anti"))
+    return None if keys.isEmpty() else match_keys(requests, keys)
 
 
 @dataclass(frozen=True)

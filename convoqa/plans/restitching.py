@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame
 
 from convoqa.functions.expressions import literal, literals, named
-from convoqa.functions.times import parse_time, utc_date
+from convoqa.functions.times import export_day
 from convoqa.operators.relational import match_keys, skew_join
-from convoqa.operators.stitching import stitch_transcripts
+from convoqa.operators.stitching import spread_lines, stitch_transcripts
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import DELIVERED_LINES, STITCHED_CALLS
 
 # The start time is part of a call's key, so all its lines share one date however late they come.
-_CALL_DATE = f"coalesce(string({utc_date(parse_time('transcript_start_time'))}), 'unknown') AS call_date"
+_CALL_DATE = f"{export_day('transcript_start_time')} AS call_date"
 
 
 def apply_delivery(namespace: Namespace, lines: DataFrame, delivery: str) -> None:
     """Store a delivery's lines, then re-stitch and upsert the calls that it touches.
 
-    Only the call dates that occur in the delivery are read and rewritten. Lines are stored under
-    the name ``delivery``, so applying it again changes nothing.
+    Only the call dates that occur in the delivery are read and rewritten. Lines are filed by month,
+    in date order, under the name ``delivery``, so applying it again changes nothing.
     """
-    dated = lines.selectExpr("*", _CALL_DATE, f"{literal(delivery)} AS delivery").selectExpr(*DELIVERED_LINES.columns)
-    namespace.overwrite_partitions(DELIVERED_LINES, dated.hint("rebalance", "call_date"))
+    dated = spread_lines(lines).selectExpr("*", _CALL_DATE)
+    filed = dated.selectExpr("*", "left(call_date, 7) AS call_month", f"{literal(delivery)} AS delivery")
+    namespace.overwrite_partitions(DELIVERED_LINES, filed.sortWithinPartitions("call_month", "delivery", "call_date"))
 
     stored_lines = namespace.read(DELIVERED_LINES)
-    delivered = stored_lines.where(f"delivery = {literal(delivery)}")
-    dates = delivered.selectExpr("collect_set(call_date)").first()[0]
+    touched = stored_lines.where(f"delivery = {literal(delivery)}").select("call_date", "interaction_id")
+    dates = touched.selectExpr("collect_set(call_date)").first()[0]
     if not dates:
         return
-    on_dates, touched = f"call_date IN ({literals(dates)})", delivered.select("call_date", "interaction_id")
-    restitched = stitch_transcripts(match_keys(stored_lines.where(on_dates), touched))
+    on_dates = f"call_date IN ({literals(dates)})"
+    in_months = f"call_month IN ({literals({date[:7] for date in dates})})"
+    restitched = stitch_transcripts(match_keys(stored_lines.where(in_months).where(on_dates), touched))
     untouched = match_keys(namespace.read(STITCHED_CALLS).where(on_dates), touched, "left_anti")
     upserted = untouched.unionByName(restitched.selectExpr("*", _CALL_DATE))
     namespace.overwrite_partitions(STITCHED_CALLS, upserted.hint("rebalance", "call_date"))

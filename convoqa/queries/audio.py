@@ -11,17 +11,7 @@ from convoqa.models.speech import connect_dry_run
 from convoqa.operators import backlog, enrichment, profiles, recordings, transcription
 from convoqa.plans import audio_flow
 from convoqa.queries.inputs import Inputs
-from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, RUBRIC, SILVER
-
-
-def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a namespace, move the three layers into it, set it up again, and describe its columns."""
-    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    audio_flow.set_up(namespace, data.read(RUBRIC))
-    data.copy_into(namespace, BRONZE, SILVER, GOLD)
-    audio_flow.set_up(namespace, data.read(RUBRIC))
-    return profiles.column_profile({table.name: namespace.read(table) for table in audio_flow.FLOW_TABLES})
+from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, SILVER
 
 
 def audio_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ SELECT file_path, {_CALLER_FIELDS}, coalesce({sql.json_typed("topics_doc", "inte
     coalesce({sql.json_typed("topics_doc", "improvement_areas", "ARRAY")}, '[]') AS improvement_areas
 FROM {_ANSWERS}"""
 
-_CRITERION = sql.json_number("rubric_doc", "criterion_scores.@")
+_IN_RUBRIC = "EXISTS (FROM qa_rubric WHERE rubric_set = 'audio' AND category = '@')"
+_CRITERION = f"if({_IN_RUBRIC}, {sql.json_number('rubric_doc', 'criterion_scores.@')}, 0)"
 _AWAITS_ASSESSMENT = """length(trim(transcription, ' ')) > 10
     AND file_path NOT IN (SELECT file_path FROM gold_enriched_calls)"""
 _ASSESSED_FIELDS = f"""coalesce({sql.json_number("rubric_doc", "overall_score")}, 0) AS overall_qa_score,
@@ -177,16 +178,3 @@ SELECT request_id, if(status = 'found', if(heard, 'success', 'transcription_fail
     if(heard, coalesce(rubric_score, 0), NULL) AS rubric_score
 FROM ({SPEAKER_RECORDINGS}) LEFT JOIN (SELECT *, true AS heard FROM {_SPEECH}) USING (file_path)
 LEFT JOIN ({ENRICH_SINGLE_CALL}) USING (file_path)"""
-
-
-def _columns(table: str, condition: str = "true") -> str:
-    return f"""SELECT '{table}' AS table_name, column_name, column_position, data_type, table_rows, filled_rows
-    FROM (SELECT column_name, (row_number() OVER ())::INT AS column_position, {sql.SPARK_TYPE} AS data_type
-        FROM (DESCRIBE {table}))
-    JOIN (UNPIVOT (SELECT count(*) AS table_rows, count(COLUMNS(*)) FROM {table} WHERE {condition})
-        ON COLUMNS(* EXCLUDE table_rows) INTO NAME column_name VALUE filled_rows) USING (column_name)"""
-
-
-SETUP_TABLES = f"""
-{_columns("qa_rubric", "rubric_set = 'audio'")} UNION ALL {_columns("bronze_call_metadata")}
-UNION ALL {_columns("silver_transcriptions")} UNION ALL {_columns("gold_enriched_calls")}"""

@@ -3,19 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.operators import checks
-from convoqa.plans.audit import run_audit
 from convoqa.queries.inputs import Inputs
-from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import BRONZE, GOLD, REPLY_LOG, RUBRIC, SILVER
 
 
-def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and log all checks, check gold once more, and summarise the latest results."""
-    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    run_audit(data, namespace)
-    return run_audit(data, namespace, ["check_gold"])
-
-
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three layers have their required columns, with the right types."""
     return checks.check_schema(spark, Inputs(spark, data_dir).find)

@@ -88,17 +88,3 @@ CHECK_GOLD = " UNION ALL ".join(
     FROM gold_enriched_calls"""
     for name, fault in _GOLD_FAULTS.items()
 )
-
-AUDIT_LAYERS = f"""
-SELECT suite, count(status) AS total, {sql.tally("status = 'PASS'")} AS passed,
-    {sql.tally("status = 'FAIL'")} AS failed, {sql.tally("status = 'SKIPPED'")} AS skipped,
-    {sql.ratio("100 * (total - failed)", "total", 1)} AS pass_rate
-FROM (SELECT unnest(['check_schema', 'check_rubric', 'check_replies', 'check_lineage', 'check_gold', 'all']) AS suite)
-LEFT JOIN (
-    SELECT 'check_schema' AS origin, status FROM ({CHECK_SCHEMA})
-    UNION ALL SELECT 'check_rubric', status FROM ({CHECK_RUBRIC})
-    UNION ALL SELECT 'check_replies', status FROM ({CHECK_REPLIES})
-    UNION ALL SELECT 'check_lineage', status FROM ({CHECK_LINEAGE})
-    UNION ALL SELECT 'check_gold', status FROM ({CHECK_GOLD})
-) ON suite IN (origin, 'all')
-GROUP BY suite"""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from convoqa.functions.expressions import literal
 from convoqa.models.backends import ReplayBackend
 from convoqa.models.rubric import Rubric
+from convoqa.operators.stitching import spread_lines
 from convoqa.session import run_together, spread
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import REPLY_LOG, REQUESTS, RUBRIC, Table
+from convoqa.sources.tables import LINES, REPLY_LOG, REQUESTS, RUBRIC, Table
 
 
 class Inputs(DataFolder):
@@ -18,7 +19,7 @@ class Inputs(DataFolder):
 
     def read_spread(self, table: Table) -> DataFrame:
         """The table, ready for heavy work on its text."""
-        return spread(self.read(table))
+        return spread_lines(self.read(table)) if table == LINES else spread(self.read(table))
 
     def logged_models(self) -> ReplayBackend:
         return ReplayBackend(self.read(REPLY_LOG))

@@ -3,10 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa import sql_functions
+from convoqa.functions.expressions import literals
+from convoqa.functions.masking import IDENTIFIER_PATTERNS
 from convoqa.models.lexicon import Lexicon
+from convoqa.models.offline import CueBackend
 from convoqa.operators import call_cues, coaching, summaries, text_cues, transcription
+from convoqa.plans.transcript_flow import run_transcript_flow
 from convoqa.queries.inputs import Inputs
-from convoqa.sources.tables import CUES, LINES, SCORECARD, SILVER
+from convoqa.sources.namespace import Namespace
+from convoqa.sources.tables import CUES, LINES, RUBRIC, SCORECARD, SILVER
+
+
+def grade_offline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole transcript flow, with cue phrases standing in for both scorer and judge."""
+    data = Inputs(spark, data_dir)
+    model = CueBackend(data.read(CUES), data.read(RUBRIC))
+    return run_transcript_flow(data, Namespace.scratch(spark), scorer=model, judge=model)
 
 
 def score_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +86,20 @@ def assess_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def annotate_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transcribed recording's sentiment, topic and masked summary, through the SQL functions on text."""
+    data = Inputs(spark, data_dir)
+    sql_functions.register(spark, sql_functions.text_functions(data.read(CUES), data.rubric("audio")))
+    topics, kinds = Lexicon(data.read(CUES), "topic").labels("topic"), ("person", *IDENTIFIER_PATTERNS)
+    return data.read_spread(SILVER).selectExpr(
+        "call_id",
+        "file_path",
+        "ai_analyze_sentiment(transcription) AS sentiment",
+        f"ai_classify(transcription, array({literals(topics)})) AS topic",
+        f"ai_summarize(ai_mask(transcription, array({literals(kinds)}))) AS summary",
+    )
+
+
 def extract_topics_and_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five topics of every transcribed recording, the first being the caller's intent."""
     data = Inputs(spark, data_dir)

@@ -17,6 +17,7 @@ def _hits(rows: str, text: str) -> str:
 
 
 _DISTINCT_LINES = "(SELECT DISTINCT interaction_id, line_num, transcribed_text FROM transcripts_raw)"
+_FIRST_CUES = "(SELECT task, cue_label, min(cue_id) AS first_cue FROM cue_phrases GROUP BY ALL)"
 _BY_AGENT = "lower(participant_type) = 'internal'"
 
 _SENTIMENT_COUNTS = f"""{tally("task = 'sentiment' AND cue_label = 'Positive'")} AS positive_hits,
@@ -46,9 +47,20 @@ SELECT interaction_id, {_winner("category", "General Inquiry")} AS call_category
     {_winner("protocol", "partially_compliant")} AS protocol_adherence
 FROM (SELECT interaction_id, task, cue_label, count(*) AS hits
     FROM {_hits(_DISTINCT_LINES, "transcribed_text")} GROUP BY ALL)
-LEFT JOIN (SELECT task, cue_label, min(cue_id) AS first_cue FROM cue_phrases GROUP BY ALL) USING (task, cue_label)
+LEFT JOIN {_FIRST_CUES} USING (task, cue_label)
 GROUP BY interaction_id"""
 
+# The columns of annotate_in_sql other than the summary.
+RECORDING_LABELS = f"""
+WITH hits AS MATERIALIZED {_hits("silver_transcriptions", "transcription")},
+topics AS (
+    SELECT n, arg_max(cue_label, (hits, -first_cue)) AS topic
+    FROM (SELECT n, task, cue_label, count(*) AS hits FROM hits WHERE task = 'topic' GROUP BY ALL)
+    JOIN {_FIRST_CUES} USING (task, cue_label) GROUP BY n)
+SELECT call_id, file_path, if(silent, 'Unknown', {_SENTIMENT}) AS sentiment, topic
+FROM (SELECT n, call_id, file_path, transcription IS NULL AS silent, {_SENTIMENT_COUNTS} FROM hits GROUP BY ALL)
+LEFT JOIN topics USING (n)"""
+
 _CUE_SCORE = "least(5, 1 + 2 * count(DISTINCT cue_id) FILTER (task = 'rubric' AND cue_label = '@'))::INT AS @_score"
 
 

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LARGE_INPUT_SETTING = "spark.convoqa.largeInputBytes"
@@ -27,7 +28,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,6 +40,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -48,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="convoqa-")
     if context.getCheckpointDir() is None:
@@ -82,12 +87,15 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """``rows`` over all cores, ahead of work that costs far more per row than reading does.
 
     Spark sizes tasks by bytes, which leaves a small input on one core. An input that is large
-    enough to fill the cluster by itself is not shuffled. Rows that hold a model's replies must be
-    spread ``by`` other columns, so that a repeated task sends them to the same place.
+    enough to fill the cluster by itself is not shuffled. Rows that agree on the expressions ``by``
+    stay together. Rows that hold a model's replies need them, so that a repeated task sends each
+    row to the same place.
     """
     size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, *map(F.expr, by))
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -24,13 +24,13 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self.location = storage.qualified(spark, str(location))
         self.name = name or f"convoqa_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"A namespace is named with letters, digits and underscores, not {self.name!r}.")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self.location)}")
         known_location = dict(spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
-        if storage.qualified(spark, self.location) not in (known_location, unquote(known_location)):
+        if self.location not in (known_location, unquote(known_location)):
             raise ValueError(f"The database {self.name} already exists, in {known_location}.")
 
     @classmethod

@@ -15,12 +15,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The total size of a file or folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

@@ -86,8 +86,8 @@ DELIVERED_LINES = Table(
     "bronze",
     """interaction_id string, direction string, transcript_duration string, transcript_start_time string,
     transcript_end_time string, line_num bigint, participant_type string, transcribed_text string,
-    date_time string, call_date string, delivery string""",
-    partition_by=("call_date", "delivery"),
+    date_time string, call_date string, call_month string, delivery string""",
+    partition_by=("call_month", "delivery"),
 )
 STITCHED_CALLS = Table(
     "stitched_calls",

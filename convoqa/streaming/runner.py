@@ -1,24 +1,43 @@
 """What the streaming jobs share: how they run, write, and recognise rows they have seen."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from convoqa.functions.expressions import named
+from convoqa.session import is_local
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
-def _writer(stream: DataFrame, namespace: Namespace, table: Table) -> DataStreamWriter:
-    checkpoint = namespace.stream_checkpoint(table)
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+
+def _drain(stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
+    """Run a stream until it has caught up.
+
+    It keeps one state store per shuffle partition, and these are never coalesced. On a single
+    machine it is therefore started with no more partitions than there are cores.
+    """
+    spark = stream.sparkSession
+    with _STARTING:
+        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        try:
+            if is_local(spark):
+                spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), spark.sparkContext.defaultParallelism))
+            query = start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    query.awaitTermination()
 
 
 def drain_into(stream: DataFrame, namespace: Namespace, table: Table) -> DataFrame:
     """Append the stream's rows to ``table`` through Spark's exactly-once file sink, and return the table."""
     namespace.create(table, like=stream)
-    _writer(stream, namespace, table).format("parquet").toTable(namespace.sql_name(table)).awaitTermination()
+    checkpoint = namespace.stream_checkpoint(table)
+    _drain(stream, checkpoint, lambda writer: writer.format("parquet").toTable(namespace.sql_name(table)))
     return namespace.read(table)
 
 
@@ -26,7 +45,8 @@ def drain_batches(
     stream: DataFrame, namespace: Namespace, table: Table, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call ``handle`` with each micro-batch and its id. After a failure the last batch comes again."""
-    _writer(stream, namespace, table).outputMode("update").foreachBatch(handle).start().awaitTermination()
+    checkpoint = namespace.stream_checkpoint(table)
+    _drain(stream, checkpoint, lambda writer: writer.outputMode("update").foreachBatch(handle).start())
 
 
 def append_batches(

@@ -19,6 +19,9 @@ from convoqa.streaming.runner import drain_into
 # The ``complete_until`` of a feed that has ended.
 END_OF_FEED = datetime.max.replace(tzinfo=UTC)
 
+# Has each task merge its own lines into sessions first, so that a huge call cannot swamp one task.
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # Longer than any two four-digit years are apart. Line times are shifted by it to lie after 1970,
 # where watermarks start, and the watermark trails by it, so that no line can reach the watermark.
 _AEON_DAYS = 3_700_000
@@ -34,6 +37,7 @@ def detect_sessions(
     over once that silence lies before ``complete_until``, the time up to which all lines have been
     delivered. Lines without a real time take no part, and a line delivered twice counts once.
     """
+    namespace.spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
     namespace.create(FEED_MARKS)
     marks = namespace.spark.readStream.table(namespace.sql_name(FEED_MARKS))
     sessions = _sessions(lines, marks, silence_seconds)

@@ -7,6 +7,7 @@ import pytest
 from convoqa.models.offline import CueBackend
 from convoqa.operators import recordings as files
 from convoqa.operators import transcription
+from convoqa.operators.profiles import column_profile
 from convoqa.plans import audio_flow, dashboards
 from convoqa.sources.audio_files import read_audio_folder
 from convoqa.sources.namespace import Namespace
@@ -35,6 +36,17 @@ def test_setup_labels_its_tables_and_keeps_an_edited_rubric(spark, flow, rubrics
     assert spark.catalog.getTable(flow.sql_name(SILVER)).description == SILVER.comment
 
 
+def test_setting_up_again_keeps_rows_and_columns(odd, flow, rubrics):
+    flow.append(SILVER, odd.read(SILVER))
+    audio_flow.set_up(flow, rubrics)
+    profile = column_profile({table.name: flow.read(table) for table in audio_flow.FLOW_TABLES})
+    assert values(profile.where("column_name IN ('transcription', 'weight')")) == [
+        ("gold_enriched_calls", "transcription", 6, "string", 0, 0),
+        ("qa_rubric", "weight", 8, "double", 5, 5),
+        ("silver_transcriptions", "transcription", 5, "string", 16, 14),
+    ]
+
+
 def test_a_stopped_run_resumes_elsewhere_and_a_repeat_adds_nothing(spark, flow, spoken, rubrics, cues):
     models = echoing(spark), CueBackend(cues, rubrics)
     audio_flow.ingest_call_metadata(flow, spoken)

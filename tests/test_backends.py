@@ -1,16 +1,19 @@
 """Hosted, stored, replayed and offline models. All dialogue and replies are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from convoqa.models import prompts
 from convoqa.models.backends import HostedBackend, ReplayBackend
 from convoqa.models.offline import CueBackend
 from convoqa.models.rubric import Rubric
-from convoqa.operators import enrichment, scorers, scoring, stitching
+from convoqa.operators import call_cues, enrichment, reports, scorers, scoring, stitching
 from convoqa.plans.inference import StoredBackend, run_inference
 from convoqa.queries import audio
+from convoqa.queries import offline as offline_queries
 from convoqa.queries import scoring as scoring_queries
-from convoqa.sources.tables import BRONZE, INTERACTIONS, LINES, REPLY_LOG, SCORECARD, SILVER
+from convoqa.sources.folder import DataFolder
+from convoqa.sources.tables import BRONZE, CUES, INTERACTIONS, LINES, REPLY_LOG, RUBRIC, SCORECARD, SILVER
 from convoqa.vocabulary import SENTIMENTS
 from tests import odd_tables
 from tests.building import at, frame, line, reply, values
@@ -137,6 +140,19 @@ def test_cue_phrases_score_and_judge_a_transcript_from_the_agents_turns(conversa
     assert values(rescored, "score", "safety_reply", "frustration_handling_reply") == [(2, "yes", "yes")]
 
 
+def test_the_offline_flow_ranks_agents_as_scoring_their_lines_does(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    conversation_id = F.to_json(F.struct(*stitching.CALL_KEY))
+    by_conversation = data.read(LINES).withColumn("interaction_id", conversation_id)
+    scores = call_cues.score_rubric(by_conversation, Rubric.load(data.read(RUBRIC), "transcript"), data.read(CUES))
+    agents = stitching.conversation_sizes(data.read(LINES), data.read(INTERACTIONS))
+    scored = agents.withColumn("interaction_id", conversation_id).join(scores, "interaction_id")
+    expected = scored.groupBy("agent_name").agg(F.count("*"), F.expr(reports.AVG_SCORE), F.expr(reports.FLAGGED))
+
+    ranking = offline_queries.grade_offline(spark, sample_dir)
+    assert values(ranking, "agent_name", "calls_evaluated", "avg_score", "flagged_calls") == values(expected)
+
+
 def test_cue_phrases_assess_a_recording(spark, rubrics, cues):
     text = "Welcome. A refund, an invoice, a refund. Very kind, I promise."
     transcripts = frame(spark, SILVER, [{"transcription": text}])

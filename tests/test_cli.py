@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from convoqa.cli import main
 from tests.building import values, wav
 
@@ -16,6 +18,17 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "counts")), "layer") == ["bronze", "gold", "silver"]
 
 
+@pytest.mark.parametrize("job", ["recordings", "stitch", "sessions", "score", "monitor", "agreement", "compliance"])
+def test_a_stream_restarted_without_its_catalog_adds_nothing(spark, odd_dir, tmp_path, capsys, job):
+    def printed_rows(namespace):
+        places = ["--data", odd_dir, "--output", str(tmp_path), "--namespace", f"{job}_{namespace}"]
+        main(["stream", job, *places, "--complete-until", "2030-01-01T00:00Z", "--show", "100"])
+        return sorted(capsys.readouterr().out.splitlines())
+
+    first = printed_rows("first")
+    assert len(first) > 6 and first == printed_rows("second")
+
+
 def test_the_transcript_flow_runs_without_any_model(spark, sample_dir, tmp_path):
     main(["transcripts", "--data", sample_dir, "--output", str(tmp_path), "--namespace", "offline_run"])
     assert values(spark.table("offline_run.report_transcript_headline"), "quality_gate") == ["PASS"]

@@ -79,16 +79,18 @@ def _run_query(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 
 def _run_transcripts(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     namespace = _output(source, options)
-    scorer, judge = (_backend(choice, source, namespace) for choice in (options.scorer, options.judge))
+    scorer, judge = (_backend(choice, source, options) for choice in (options.scorer, options.judge))
     return transcript_flow.run_transcript_flow(source, namespace, scorer, judge)
 
 
 def _run_audio(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     namespace = _output(source, options)
-    speech, model = (_backend(choice, source, namespace) for choice in (options.speech, options.model))
+    speech, model = (_backend(choice, source, options) for choice in (options.speech, options.model))
     recordings = read_audio_folder(source.spark, options.wav_folder) if options.wav_folder else source.read(RECORDINGS)
     audio_flow.set_up(namespace, source.read(RUBRIC))
-    summary = audio_flow.run_audio_flow(namespace, recordings, speech, model, limit=options.limit)
+    summary = audio_flow.run_audio_flow(
+        namespace, recordings, speech, model, limit=options.limit, max_attempts=options.attempts
+    )
     dashboards.publish_audio_dashboard(namespace, namespace.read(GOLD))
     return summary
 
@@ -113,7 +115,7 @@ def _run_stream(source: DataFolder, options: argparse.Namespace) -> DataFrame:
         case "sessions":
             return sessions.detect_sessions(namespace, arriving, options.complete_until)
         case "score":
-            rubric, scorer = Rubric.load(source.read(RUBRIC), "transcript"), _backend(options.scorer, source, namespace)
+            rubric, scorer = Rubric.load(source.read(RUBRIC), "transcript"), _backend(options.scorer, source, options)
             return calls.score_finished_calls(namespace, arriving, source.read(LINES), rubric, scorer)
         case "monitor":
             return monitoring.monitor_judge(namespace, arriving)
@@ -127,12 +129,13 @@ def _output(source: DataFolder, options: argparse.Namespace) -> Namespace:
     return Namespace(source.spark, options.output, options.namespace)
 
 
-def _backend(choice: str, source: DataFolder, namespace: Namespace) -> Backend:
+def _backend(choice: str, source: DataFolder, options: argparse.Namespace) -> Backend:
     if choice == "replay":
         return ReplayBackend(source.read(REPLY_LOG))
     if choice == "cues":
         return CueBackend(source.read(CUES), source.read(RUBRIC))
-    return StoredBackend(HostedBackend(source.spark, pkgutil.resolve_name(choice)), namespace)
+    hosted = HostedBackend(source.spark, pkgutil.resolve_name(choice), name=choice, tasks=options.model_tasks)
+    return StoredBackend(hosted, _output(source, options), options.attempts)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -143,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--output", required=True, help="folder in which the job keeps its tables")
     writing.add_argument("--namespace", help="catalog database under which SQL users find them")
+    asking = argparse.ArgumentParser(add_help=False, parents=[writing])
+    asking.add_argument("--attempts", type=int, default=3, help="tries per request; raise it to retry old failures")
+    asking.add_argument("--model-tasks", type=int, help="number of tasks that call a hosted model")
 
     parser = argparse.ArgumentParser(prog="convoqa", description="Grade customer conversations on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -156,19 +162,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="new folder to which the result is written as Parquet")
     query.set_defaults(run=_run_query)
 
-    transcripts = commands.add_parser("transcripts", parents=[writing], help="stitch, score, judge and report")
+    transcripts = commands.add_parser("transcripts", parents=[asking], help="stitch, score, judge and report")
     transcripts.add_argument("--scorer", default="cues", help=_BACKEND_HELP)
     transcripts.add_argument("--judge", default="cues", help=_BACKEND_HELP)
     transcripts.set_defaults(run=_run_transcripts)
 
-    audio = commands.add_parser("audio", parents=[writing], help="register, transcribe, assess, index and report")
+    audio = commands.add_parser("audio", parents=[asking], help="register, transcribe, assess, index and report")
     audio.add_argument("--speech", required=True, help=_BACKEND_HELP)
     audio.add_argument("--model", default="cues", help=_BACKEND_HELP)
     audio.add_argument("--wav-folder", help="read WAV files from here instead of from the recordings table")
     audio.add_argument("--limit", type=int, help="most files to send to the models in this run")
     audio.set_defaults(run=_run_audio)
 
-    stream = commands.add_parser("stream", parents=[writing], help="work off the files added to a table, then stop")
+    stream = commands.add_parser("stream", parents=[asking], help="work off the files added to a table, then stop")
     stream.add_argument("job", choices=_STREAM_SOURCES)
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
     stream.add_argument("--scorer", default="cues", help=_BACKEND_HELP)

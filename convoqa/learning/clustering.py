@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import double_literal, named
-from convoqa.operators.relational import skew_join
+from convoqa.operators.relational import counted_join
 from convoqa.operators.similarity import word_bags
 from convoqa.session import materialize
 
@@ -82,7 +82,7 @@ def _with_distances(assigned: DataFrame, sizes: dict[int, int]) -> DataFrame:
     centres = occurrences.groupBy("word").agg(*named(**means))
     dots = {f"dot_{c}": f"sum(weight * centre_{c})" for c in sizes}
     products = materialize(
-        skew_join(occurrences, centres, "word")
+        counted_join(occurrences, centres, "word")
         .groupBy("file_path", "cluster_id")
         .agg(*named(**dots, signature="sum(weight * hash(word) / pow(2, 31))"))
     )

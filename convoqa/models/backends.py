@@ -30,7 +30,12 @@ class Backend(ABC):
 
 
 class FallibleBackend(Backend):
-    """A backend whose requests can fail, and are then worth sending again."""
+    """A backend whose requests can fail, and are then worth sending again.
+
+    Its ``name`` tells its stored replies from those of other models.
+    """
+
+    name: str
 
     @abstractmethod
     def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
@@ -61,7 +66,12 @@ class HostedBackend(FallibleBackend):
     """
 
     def __init__(
-        self, spark: SparkSession, connect: Callable[[], Client], concurrency: int = 4, tasks: int | None = None
+        self,
+        spark: SparkSession,
+        connect: Callable[[], Client],
+        name: str = "hosted",
+        concurrency: int = 4,
+        tasks: int | None = None,
     ):
         def call_model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             attempt = partial(_attempt, connect())
@@ -70,6 +80,7 @@ class HostedBackend(FallibleBackend):
                     requests = map(Request._make, batch.itertuples(index=False))
                     yield pd.DataFrame(pool.map(attempt, requests), columns=["reply", "error_code"])
 
+        self.name = name
         self._tasks = tasks
         self._function = f"hosted_model_{uuid.uuid4().hex}"
         # Catalyst would evaluate a deterministic function again for each filter on its result.
@@ -109,6 +120,8 @@ class ReplayBackend(FallibleBackend):
     attempt, failures included, and leaves out a request whose logged attempts are used up.
     """
 
+    name = "replay"
+
     def __init__(self, log: DataFrame):
         self._log = log
 

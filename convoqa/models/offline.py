@@ -4,7 +4,7 @@ Its answers are cheap and repeatable, and have the form that the prompts ask for
 cruder than a language model's, because only the listed wordings are noticed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from convoqa.models.backends import Backend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.prompts import Prompt
 from convoqa.models.rubric import Rubric
+from convoqa.session import spread
 from convoqa.vocabulary import AUDIO_CRITERIA, SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
 
 _CUE_TASKS = (
@@ -74,6 +75,11 @@ class CueBackend(Backend):
         self._transcript_rubric = Rubric.load(rubrics, "transcript")
         self._audio_rubric = Rubric.load(rubrics, "audio")
 
+    def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
+        replies = record(**{prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts})
+        # Behind a generator, the replies are not worked out again for a filter on them.
+        return spread(rows).selectExpr("*", f"inline(array({replies}))")
+
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         answers = {
             "scorecard": self._scorecard,

@@ -30,18 +30,24 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("key_hash")
 
 
+def counted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that counts the narrow ``lookup`` side first, and broadcasts it only if it has few enough rows.
+
+    Adaptive execution learns that a side is small only after it has begun to shuffle the other.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return skew_join(rows, lookup.hint("merge"), on, how)
+
+
 def match_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` that match ``wanted`` in all its columns or, with ``left_anti``, those that do not.
 
-    Adaptive execution learns that a side is small only after it has begun to shuffle the other. So
-    against a large table the wanted keys are counted first, and broadcast if there are few enough.
+    A large table is not shuffled for the sake of a few keys.
     """
-    keys = wanted.distinct()
-    if is_large(rows):
-        keys = materialize(keys)
-        if keys.count() <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(keys), keys.columns, how).selectExpr(*rows.columns)
-    return skew_join(rows, keys, keys.columns, how).selectExpr(*rows.columns)
+    join = counted_join if is_large(rows) else skew_join
+    return join(rows, wanted.distinct(), wanted.columns, how).selectExpr(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

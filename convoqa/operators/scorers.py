@@ -12,6 +12,7 @@ from convoqa.models import prompts
 from convoqa.models.backends import Backend
 from convoqa.operators.relational import rows_per_label
 from convoqa.operators.scoring import parse_rescores
+from convoqa.session import spread
 from convoqa.vocabulary import CALIBRATED_CRITERIA
 
 # How many characters of a transcript fit into the judge model's context.
@@ -77,7 +78,7 @@ def eval_dataset(scorecard: DataFrame, context: int | None = JUDGE_CONTEXT) -> D
 def rescore(dataset: DataFrame, judge: Backend, guidelines: Sequence[prompts.Prompt] = ()) -> DataFrame:
     """An ``eval_dataset`` with the judge's own ``score`` and ``summary``, and its reply to each guideline."""
     asked = judge.ask(dataset, "interaction_id", "transcript", [prompts.RESCORE, *guidelines])
-    return parse_rescores(asked, prompts.RESCORE.reply_column)
+    return parse_rescores(spread(asked), prompts.RESCORE.reply_column)
 
 
 def apply_scorers(rescored: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:

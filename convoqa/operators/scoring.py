@@ -72,7 +72,7 @@ def score_conversations(conversations: DataFrame, rubric: Rubric, scorer: Backen
     """The conversations that the scorer answers for, with their parsed scores."""
     prompt = prompts.scorecard(rubric)
     asked = scorer.ask(conversations, "interaction_id", "full_transcript", [prompt])
-    answered = spread(asked.where(f"{prompt.reply_column} IS NOT NULL"), "full_transcript")
+    answered = spread(asked.where(f"{prompt.reply_column} IS NOT NULL"))
     return parse_scorecards(answered, prompt.reply_column)
 
 

@@ -19,7 +19,7 @@ _IN_ORDER = r"array_join(sort_array(collect_list(struct(line_num, text))).text,
 
 def spread_lines(lines: DataFrame) -> DataFrame:
     """A small export over all cores. Ordinary calls stay in one piece, and long ones are cut up."""
-    return spread(lines, "interaction_id", "line_num DIV 64")
+    return spread(lines, "interaction_id", "transcript_start_time", "line_num DIV 64")
 
 
 def stitch_transcripts(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:

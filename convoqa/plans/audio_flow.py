@@ -64,7 +64,7 @@ def transcribe_pending(
     speech: Backend,
     recordings: DataFrame | None = None,
     limit: int | None = None,
-    max_attempts: int = 1,
+    max_attempts: int = 3,
 ) -> DataFrame:
     """Transcribe up to ``limit`` of the bronze files that are not in silver, and return the new silver rows.
 
@@ -105,13 +105,21 @@ def _transcribe_batch(
     return new_rows, taken
 
 
-def enrich_pending(namespace: Namespace, model: Backend, limit: int | None = None) -> DataFrame:
-    """Assess the transcripts of up to ``limit`` files that are not in gold, and return the new rows."""
+def enrich_pending(
+    namespace: Namespace, model: Backend, limit: int | None = None, keep_unreadable: bool = True
+) -> DataFrame:
+    """Assess the transcripts of up to ``limit`` files that are not in gold, and return the new rows.
+
+    A transcript whose rubric reply is missing or unreadable is stored with scores of 0, which lower
+    every mean. Without ``keep_unreadable`` it stays pending for the next run instead.
+    """
     pending = enrichment.pending_enrichment(namespace.read(SILVER), namespace.read(GOLD))
     if limit is not None:
         pending = match_keys(pending, transcription.next_batch(pending, limit).select("file_path"))
     rubric = Rubric.load(namespace.read(RUBRIC), "audio")
     new_rows = materialize(enrichment.assess_transcripts(pending, namespace.read(BRONZE), rubric, model))
+    if not keep_unreadable:
+        new_rows = new_rows.where("parse_ok")
     namespace.append(GOLD, new_rows)
     return new_rows
 
@@ -123,11 +131,12 @@ def run_audio_flow(
     model: Backend,
     embed: Embedder = hashed_embedding,
     limit: int | None = None,
+    max_attempts: int = 3,
 ) -> DataFrame:
     """Bring every layer of a namespace that has been set up to date, and return its ``flow_summary``."""
     ingest_call_metadata(namespace, recordings)
     backfill_durations(namespace, recordings)
-    transcribe_pending(namespace, speech, recordings, limit)
+    transcribe_pending(namespace, speech, recordings, limit, max_attempts)
     enrich_pending(namespace, model, limit)
     sync_index(namespace, namespace.read(GOLD), embed)
     return flow_summary(namespace)

@@ -17,8 +17,8 @@ from convoqa.sources.tables import REPLY_STORE
 _KEY = ["subject_id", "task", "request_hash"]
 
 
-def _request_hash(instructions: str, content: str) -> str:
-    return f"xxhash64({instructions}, {content})"
+def _with_request_hash(rows: DataFrame, backend: FallibleBackend, instructions: str, content: str) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({literal(backend.name)}, {instructions}, {content}) AS request_hash")
 
 
 def run_inference(
@@ -27,10 +27,10 @@ def run_inference(
     """Each distinct request with its ``attempts``, and either its ``reply`` or its last ``error_code``.
 
     Requests go out in waves. Each wave is stored before the next one resends its failures, and only
-    what is not stored yet is sent, so a rerun costs nothing. A request whose instructions or
-    content have changed counts as a new one.
+    what is not stored yet is sent, so a rerun costs nothing; raise ``max_attempts`` to give the
+    failures another try. A request counts as new if its model, instructions or content have changed.
     """
-    keyed = requests.selectExpr("*", f"{_request_hash('instructions', 'content')} AS request_hash")
+    keyed = _with_request_hash(requests, backend, "instructions", "content")
     for attempt in range(1, max_attempts + 1):
         due = _due(keyed, namespace.read(REPLY_STORE), attempt)
         if due is None:
@@ -74,7 +74,7 @@ class StoredBackend(Backend):
         requests = rows.selectExpr(f"{subject} AS subject_id", tasks, f"{content} AS content")
         outcomes = run_inference(self.namespace, requests, self.backend, self.max_attempts, self.pause_seconds)
         for prompt in prompts:
-            asked = rows.selectExpr("*", f"{_request_hash(literal(prompt.instructions), content)} AS request_hash")
+            asked = _with_request_hash(rows, self.backend, literal(prompt.instructions), content)
             answers = outcomes.where(f"task = {literal(prompt.task)}").selectExpr(
                 f"subject_id AS {subject}", "request_hash", f"reply AS {prompt.reply_column}"
             )

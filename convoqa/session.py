@@ -1,4 +1,4 @@
-"""Spark sessions, and the shared folder in which jobs keep intermediate results."""
+"""Sessions, the shared folder for intermediate results, and fitting work to the cluster."""
 
 import tempfile
 import uuid
@@ -74,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` are computed from, as far as the planner knows it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = _logical_plan(rows).collectLeaves()
     return sum(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
 
 
@@ -88,16 +88,20 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Spark sizes tasks by bytes, which leaves a small input on one core. An input that is large
     enough to fill the cluster by itself is not shuffled. Rows that agree on the expressions ``by``
-    stay together. Rows that hold a model's replies need them, so that a repeated task sends each
-    row to the same place.
+    stay together. A hosted model's replies are left where they are, because a repeated task could
+    deal them out differently.
     """
     size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES or not _logical_plan(rows).deterministic():
         return rows
     return rows.repartition(tasks, *map(F.expr, by))
 
 
+def _logical_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().analyzed()
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,10 @@ from convoqa.models.backends import HostedBackend
 
 
 def answering(
-    spark: SparkSession, answers: Mapping[str, str], journal: Path | None = None, failures: Mapping[str, int] = {}
+    spark: SparkSession,
+    answers: Mapping[str, str],
+    journal: Path | None = None,
+    failures: Mapping[str, int] | None = None,
 ) -> HostedBackend:
     """A model that gives one fixed answer per task and notes each request in ``journal``.
 
@@ -22,7 +25,7 @@ def answering(
             entry = json.dumps([request.subject_id, request.task])
             with journal.open("a") as notes:
                 notes.write(entry + "\n")
-            if journal.read_text().count(entry) <= failures.get(request.subject_id, 0):
+            if failures and journal.read_text().count(entry) <= failures.get(request.subject_id, 0):
                 raise TimeoutError
         return answers.get(request.task)
 

@@ -95,6 +95,13 @@ def test_only_pending_transcripts_reach_the_models(spark, flow, tmp_path):
     assert flow.read(GOLD).count() == 2
 
 
+def test_an_outage_can_leave_transcripts_pending(spark, flow):
+    flow.append(SILVER, frame(spark, SILVER, [{"transcription": "Waiting for the model"}]))
+    assert audio_flow.enrich_pending(flow, answering(spark, {}), keep_unreadable=False).isEmpty()
+    audio_flow.enrich_pending(flow, answering(spark, {"rubric": '{"overall_score": 4}'}), keep_unreadable=False)
+    assert values(flow.read(GOLD), "overall_qa_score") == [4.0]
+
+
 def test_backfill_changes_only_missing_durations(spark, flow):
     stored = [{"file_path": "/audio/a.wav"}, {"file_path": "/audio/a.wav", "call_duration_seconds": 9}, {}]
     flow.append(BRONZE, frame(spark, BRONZE, stored))

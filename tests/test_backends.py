@@ -55,6 +55,19 @@ def test_changed_content_is_a_new_request(spark, namespace):
     assert values(outcomes, "reply") == ["2"]
 
 
+def test_another_models_replies_are_not_reused(spark, namespace):
+    run_inference(namespace, requests(spark, "call"), answering(spark, {"judge": "4"}))
+    newer_model = HostedBackend(spark, lambda: lambda request: "2", name="newer")
+    assert values(run_inference(namespace, requests(spark, "call"), newer_model), "reply") == ["2"]
+
+
+def test_more_attempts_reopen_only_the_failures(spark, namespace, tmp_path):
+    model = answering(spark, {"judge": "4"}, tmp_path / "journal", failures={"flaky": 1})
+    run_inference(namespace, requests(spark, "fine", "flaky"), model, max_attempts=1)
+    outcomes = run_inference(namespace, requests(spark, "fine", "flaky"), model, max_attempts=2)
+    assert values(outcomes, "subject_id", "attempts", "reply") == [("fine", 1, "4"), ("flaky", 2, "4")]
+
+
 def test_the_log_is_relived_attempt_by_attempt(spark, namespace):
     log = [
         reply("retried", "judge", None, error_code="busy"),

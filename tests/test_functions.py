@@ -5,7 +5,10 @@ Every reply, name and number here is made up for the tests, and many are broken
 
 import base64
 import io
+import json
+import random
 import re
+import struct
 import wave
 
 import pytest
@@ -115,6 +118,29 @@ def test_duration_of_odd_headers(spark):
     assert_cases(spark, duration_seconds("x"), dict.fromkeys(readable, 2) | dict.fromkeys(unreadable), "binary")
 
 
+def declared_seconds(content):
+    header, offset, layout = content[:4096], 12, b""
+    while header[:4] + header[8:12] == b"RIFFWAVE" and offset + 8 <= len(header):
+        tag, size = struct.unpack_from("<4sI", header, offset)
+        if tag == b"data":
+            encoding, channels, rate, bits = struct.unpack("<HHI6xH", layout[:16] if len(layout) >= 16 else bytes(16))
+            bytes_per_second = channels * -(-bits // 8) * rate
+            readable = encoding == 1 and bytes_per_second and size // bytes_per_second < 2**31
+            return size // bytes_per_second if readable else None
+        if tag == b"fmt ":
+            layout = header[offset + 8 : offset + 8 + size]
+        offset += 8 + size + size % 2
+    return None
+
+
+def test_duration_of_damaged_headers_agrees_with_a_plain_python_reader(spark):
+    intact = wav(data_size=2**31, extra=chunk(b"LIST", b"odd"))
+    damaged = [intact[:n] + bytes([value]) + intact[n + 1 :] for n in range(len(intact)) for value in (0, 1, 15, 255)]
+    cut = [intact[:length] for length in range(len(intact))]
+    cases = {content: declared_seconds(content) for content in damaged + cut}
+    assert_cases(spark, duration_seconds("x"), cases, "binary")
+
+
 def test_base64_has_no_line_breaks(spark):
     content = bytes(range(256)) * 3
     assert_cases(spark, base64_text("x"), {content: base64.b64encode(content).decode(), b"": ""}, "binary")
@@ -128,6 +154,24 @@ def test_json_must_be_one_strict_object(spark):
     assert_cases(spark, f"{strict_json.json_object('x')} IS NOT NULL", cases)
 
 
+def test_json_validity_agrees_with_the_standard_library_on_damaged_documents(spark):
+    chance = random.Random(5)
+    intact = '{"a": [1, -2.5e3, true, null], "bc": {"def": "x\\n\\u00e9"}, "ghij": 0}'
+
+    def damaged():
+        place = chance.randrange(len(intact) + 1)
+        return intact[:place] + chance.choice([*'{}[],:"\'\\/0.-+e \t\x0b', ""]) + intact[place + chance.randrange(2) :]
+
+    def is_object(document):
+        try:
+            return isinstance(json.loads(document), dict)
+        except ValueError:
+            return False
+
+    cases = {document: is_object(document) for document in (damaged() for _ in range(3000))}
+    assert_cases(spark, f"{strict_json.json_object('x')} IS NOT NULL", cases)
+
+
 def test_verdicts_are_single_digits(spark):
     assert_cases(spark, replies.verdict_score("x"), {" 3\n": 3} | dict.fromkeys(["0", "10", "3.5", "Score: 2", None]))
 

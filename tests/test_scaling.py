@@ -9,6 +9,7 @@ from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, call_cues, questions, recordings, relational, reports, stitching, text_cues
 from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
+from convoqa.session import spread
 from convoqa.sources.tables import GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
 from tests.building import values
 
@@ -59,6 +60,15 @@ def test_numbering_spreads_a_crowd_of_equal_rows_over_tasks(spark, configure):
     assert numbered.where("value = 2000").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_only_a_small_and_repeatable_input_is_spread(spark):
+    def is_spread(rows):
+        return spread(rows) is not rows
+
+    assert is_spread(spark.range(100_000))
+    assert not is_spread(spark.range(10**12))
+    assert not is_spread(spark.range(100_000).selectExpr("rand()"))
+
+
 def test_ordinary_lines_are_shuffled_once_and_never_sorted_globally(odd, plan):
     stitched = plan(stitching.stitch_transcripts(odd.read(LINES)))
     assert "rangepartitioning" not in stitched

@@ -65,14 +65,11 @@ def _sessions(lines: DataFrame, marks: DataFrame, silence_seconds: int) -> DataF
         first_line="min(line_num)",
         last_line="max(line_num)",
     )
+    events = timed.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", f"{_AEON_DAYS} days")
+    # As an aggregation, this merges the copies of a line before they are shuffled.
+    second = F.window("event_time", "1 second")
+    distinct_lines = events.groupBy("interaction_id", "line_num", "spoken_at", second).count()
     # Times are whole seconds, so the extra half keeps a pause of exactly the limit inside a session.
-    session = F.session_window("event_time", f"{silence_seconds}.5 seconds")
-    return (
-        timed.unionByName(ticks, allowMissingColumns=True)
-        .withWatermark("event_time", f"{_AEON_DAYS} days")
-        .dropDuplicates(["interaction_id", "line_num", "event_time"])
-        .groupBy("interaction_id", session)
-        .agg(*figures)
-        .where("line_count > 0")
-        .drop("session_window")
-    )
+    session = F.session_window(F.window_time("window"), f"{silence_seconds}.5 seconds")
+    sessions = distinct_lines.groupBy("interaction_id", session).agg(*figures)
+    return sessions.where("line_count > 0").drop("session_window")

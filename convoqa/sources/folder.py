@@ -19,18 +19,21 @@ class DataFolder:
     def path(self, table: Table) -> str:
         return f"{str(self.location).rstrip('/')}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return bool(storage.matching_paths(self.spark, self.path(table)))
+
     def read(self, table: Table) -> DataFrame:
         """The table in its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def find(self, table: Table) -> DataFrame | None:
         """The table with the columns it is really stored in, or None if it is missing."""
-        if not storage.matching_paths(self.spark, self.path(table)):
-            return None
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table)) if self.has(table) else None
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, including those that are added later."""
+        if not self.has(table):
+            raise FileNotFoundError(self.path(table))
         reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -79,11 +79,16 @@ def _table_function(name: str, query: str, comment: str) -> SqlFunction:
 
 def sentiment_skill(cues: DataFrame) -> SqlFunction:
     """Offline sentiment for any text column."""
+    mood = judgements.sentiment_record("body", Lexicon(cues, "sentiment").hits("body"))
+    answer = record(
+        **{name: f"mood.{name}" for name in ("sentiment", "confidence", "emotional_indicators")},
+        summary="concat_ws(', ', mood.sentiment, mood.emotional_indicators)",
+    )
     return SqlFunction(
         "ai_skill_sentiment_analysis",
         "body string",
-        judgements.sentiment_record("body", Lexicon(cues, "sentiment").hits("body")),
-        "Sentiment, confidence and the emotional phrases found",
+        let("mood", mood, answer),
+        "Sentiment, confidence, the emotional phrases found, and a one-line summary of these",
     )
 
 

@@ -15,6 +15,7 @@ def test_text_functions(spark, cues, rubrics):
     sql_functions.register(spark, sql_functions.text_functions(cues, Rubric.load(rubrics, "audio")))
     expected = {
         "ai_analyze_sentiment('Awful!')": "Negative",
+        "ai_skill_sentiment_analysis('Awful!').summary": "Negative, awful",
         "ai_classify('A late fee, rude invoice', array('Complaint', 'Billing Dispute'))": "Billing Dispute",
         "ai_classify('Hello', array('Complaint'))": None,
         "ai_similarity('a b', 'B, c')": 0.5,

@@ -137,3 +137,8 @@ def test_a_stream_without_files_gives_an_empty_table(spark, namespace, tmp_path)
     (tmp_path / f"{GOLD.name}.parquet").mkdir()
     alerts = monitoring.raise_compliance_alerts(namespace, DataFolder(spark, str(tmp_path)).stream(GOLD))
     assert (alerts.columns, alerts.count()) == (["call_id", "agent_id", "flag"], 0)
+
+
+def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=GOLD.name):
+        DataFolder(spark, str(tmp_path)).stream(GOLD)

@@ -6,7 +6,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +14,34 @@ from convoqa.models.backends import Backend, HostedBackend, ReplayBackend
 from convoqa.models.defaults import default_cues, default_rubrics
 from convoqa.models.offline import CueBackend
 from convoqa.models.rubric import Rubric
-from convoqa.plans import audio_flow, audit, dashboards, golden_set, transcript_flow
+from convoqa.operators.agreement import as_calibrated
+from convoqa.plans import audio_flow, audit, dashboards, golden_set, judge_tuning, settling, transcript_flow
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import build_session
-from convoqa.sources.audio_files import read_audio_folder
+from convoqa.sources.audio_files import read_audio_folder, stream_audio_folder
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import CUES, GOLD, INTERACTIONS, LINES, RECORDINGS, REPLY_LOG, RUBRIC, SCORECARD
+from convoqa.sources.tables import (
+    CUES,
+    GOLD,
+    INTERACTIONS,
+    JUDGED_CALLS,
+    LINES,
+    RECORDINGS,
+    REPLY_LOG,
+    REVIEW_TRAIL,
+    RUBRIC,
+    SCORECARD,
+)
 from convoqa.streaming import calls, monitoring, sessions
-from convoqa.streaming.recordings import ingest_recordings
+from convoqa.streaming.recordings import carry_to_gold, ingest_recordings
 
 _BACKEND_HELP = "'replay' for the reply log, 'cues' for cue phrases, or module:function that connects to a model"
 
 # The table that each streaming job reads.
 _STREAM_SOURCES = {
     "recordings": RECORDINGS,
+    "audio": RECORDINGS,
     "stitch": LINES,
     "sessions": LINES,
     "score": INTERACTIONS,
@@ -59,7 +71,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -80,16 +92,22 @@ def _run_query(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 def _run_transcripts(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     namespace = _output(source, options)
     scorer, judge = (_backend(choice, source, options) for choice in (options.scorer, options.judge))
-    return transcript_flow.run_transcript_flow(source, namespace, scorer, judge)
+    annotator = options.annotator and _backend(options.annotator, source, options)
+    validator = None if options.skip_validation else judge
+    return transcript_flow.run_transcript_flow(source, namespace, scorer, judge, annotator, validator)
+
+
+def _recordings(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    return read_audio_folder(source.spark, options.wav_folder) if options.wav_folder else source.read(RECORDINGS)
 
 
 def _run_audio(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     namespace = _output(source, options)
     speech, model = (_backend(choice, source, options) for choice in (options.speech, options.model))
-    recordings = read_audio_folder(source.spark, options.wav_folder) if options.wav_folder else source.read(RECORDINGS)
-    audio_flow.set_up(namespace, source.read(RUBRIC))
+    recordings = _recordings(source, options)
+    audio_flow.set_up(namespace, source.read(RUBRIC), recordings, speech, model)
     summary = audio_flow.run_audio_flow(
-        namespace, recordings, speech, model, limit=options.limit, max_attempts=options.attempts
+        namespace, recordings, speech, model, limit=options.limit, max_attempts=options.give_up_after
     )
     dashboards.publish_audio_dashboard(namespace, namespace.read(GOLD))
     return summary
@@ -101,19 +119,39 @@ def _run_audit(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_reviews(source: DataFolder, options: argparse.Namespace) -> DataFrame:
-    return golden_set.merge_corrections(_output(source, options), options.upload, delivery=options.upload)
+    namespace = _output(source, options)
+    golden = golden_set.merge_corrections(namespace, options.upload, delivery=options.upload)
+    judged = namespace.find(JUDGED_CALLS)
+    if judged is not None:
+        settling.settle_reviews(namespace, as_calibrated(judged), namespace.read(REVIEW_TRAIL))
+    return golden
+
+
+def _run_tuning(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    namespace = _output(source, options)
+    reviews, judge = namespace.read(REVIEW_TRAIL), _backend(options.judge, source, options)
+    judge_tuning.store_calibration(namespace, namespace.read(JUDGED_CALLS), reviews)
+    schedule = judge_tuning.monthly_schedule(reviews)
+    return judge_tuning.revise_judge_prompt(namespace, namespace.read(SCORECARD), reviews, judge, schedule)
 
 
 def _run_stream(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     namespace = _output(source, options)
-    arriving = source.stream(_STREAM_SOURCES[options.job], options.files_per_batch)
+    if options.wav_folder and _STREAM_SOURCES[options.job] == RECORDINGS:
+        arriving = stream_audio_folder(source.spark, options.wav_folder)
+    else:
+        arriving = source.stream(_STREAM_SOURCES[options.job], options.files_per_batch)
     match options.job:
         case "recordings":
             return ingest_recordings(namespace, arriving)
+        case "audio":
+            speech, model = (_backend(choice, source, options) for choice in (options.speech, options.scorer))
+            audio_flow.seed_rubric(namespace, source.read(RUBRIC))
+            return carry_to_gold(namespace, arriving, lambda: _recordings(source, options), speech, model)
         case "stitch":
             return calls.stitch_lines(namespace, arriving)
         case "sessions":
-            return sessions.detect_sessions(namespace, arriving, options.complete_until)
+            return sessions.detect_sessions(namespace, arriving)
         case "score":
             rubric, scorer = Rubric.load(source.read(RUBRIC), "transcript"), _backend(options.scorer, source, options)
             return calls.score_finished_calls(namespace, arriving, source.read(LINES), rubric, scorer)
@@ -147,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--output", required=True, help="folder in which the job keeps its tables")
     writing.add_argument("--namespace", help="catalog database under which SQL users find them")
     asking = argparse.ArgumentParser(add_help=False, parents=[writing])
-    asking.add_argument("--attempts", type=int, default=3, help="tries per request; raise it to retry old failures")
+    asking.add_argument("--attempts", type=int, default=3, help="tries per request in each run")
     asking.add_argument("--model-tasks", type=int, help="number of tasks that call a hosted model")
 
     parser = argparse.ArgumentParser(prog="convoqa", description="Grade customer conversations on Apache Spark.")
@@ -165,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     transcripts = commands.add_parser("transcripts", parents=[asking], help="stitch, score, judge and report")
     transcripts.add_argument("--scorer", default="cues", help=_BACKEND_HELP)
     transcripts.add_argument("--judge", default="cues", help=_BACKEND_HELP)
+    transcripts.add_argument("--annotator", help="module:function of a model that labels, summarises and masks")
+    transcripts.add_argument("--skip-validation", action="store_true", help="leave out the seven scorers")
     transcripts.set_defaults(run=_run_transcripts)
 
     audio = commands.add_parser("audio", parents=[asking], help="register, transcribe, assess, index and report")
@@ -172,19 +212,25 @@ def _parser() -> argparse.ArgumentParser:
     audio.add_argument("--model", default="cues", help=_BACKEND_HELP)
     audio.add_argument("--wav-folder", help="read WAV files from here instead of from the recordings table")
     audio.add_argument("--limit", type=int, help="most files to send to the models in this run")
+    audio.add_argument("--give-up-after", type=int, help="number of runs after which a failing file is skipped")
     audio.set_defaults(run=_run_audio)
 
     stream = commands.add_parser("stream", parents=[asking], help="work off the files added to a table, then stop")
     stream.add_argument("job", choices=_STREAM_SOURCES)
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
     stream.add_argument("--scorer", default="cues", help=_BACKEND_HELP)
-    stream.add_argument("--complete-until", type=datetime.fromisoformat, help="time up to which all lines are in")
+    stream.add_argument("--speech", default="replay", help=_BACKEND_HELP)
+    stream.add_argument("--wav-folder", help="watch this folder instead of the recordings table")
     stream.set_defaults(run=_run_stream)
 
-    reviews = commands.add_parser("reviews", parents=[writing], help="merge supervisors' reviews into the golden set")
+    reviews = commands.add_parser("reviews", parents=[writing], help="merge supervisors' reviews and settle the queue")
     reviews.add_argument("upload", help="CSV file or folder")
     reviews.set_defaults(run=_run_reviews)
 
+    tuning = commands.add_parser("tune", parents=[asking], help="recalibrate the judge and revise its instructions")
+    tuning.add_argument("--judge", default="cues", help=_BACKEND_HELP)
+    tuning.set_defaults(run=_run_tuning)
+
     checks = commands.add_parser("audit", parents=[writing], help="run and log all data checks")
     checks.add_argument("--stored", action="store_true", help="check the tables under --output, not those in --data")
     checks.set_defaults(run=_run_audit)

@@ -9,7 +9,7 @@ from convoqa.functions.text import SEPARATOR, WORD_END, WORD_START
 
 MASK = "[MASKED]"
 
-_GAP = r"[\s\u00a0]+"
+_GAP = r"[\s\p{Zs}]+"
 
 # The written forms of each kind of identifier, in the order in which they are masked.
 IDENTIFIER_PATTERNS = {

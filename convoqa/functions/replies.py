@@ -10,7 +10,7 @@ from convoqa.functions import strict_json as js
 from convoqa.functions.expressions import literal, literals
 from convoqa.functions.numbers import on_scale
 from convoqa.functions.text import WORD_CHARACTERS, first_match
-from convoqa.vocabulary import TRANSCRIPT_CRITERIA, score_columns
+from convoqa.vocabulary import SENTIMENTS, TRANSCRIPT_CRITERIA, score_columns
 
 
 def json_span(reply: str) -> str:
@@ -25,8 +25,13 @@ def verdict_score(reply: str) -> str:
 
 def chosen_label(reply: str, labels: Sequence[str]) -> str:
     """The one of ``labels`` that the reply consists of, give or take case and white space; else null."""
-    answer = f"lower(btrim({reply}, {literal(string.whitespace)}))"
-    return f"get(filter(array({literals(labels)}), label -> lower(label) = {answer}), 0)"
+    return chosen_among(reply, f"array({literals(labels)})")
+
+
+def chosen_among(reply: str, label_array: str) -> str:
+    """Like ``chosen_label``, for labels that are given by an expression."""
+    answer, label = (f"lower(btrim({text}, {literal(string.whitespace)}))" for text in (reply, "label"))
+    return f"get(filter({label_array}, label -> {label} = {answer}), 0)"
 
 
 def yes_or_no(reply: str) -> str:
@@ -98,6 +103,32 @@ def _caller_fields(sentiment: str, topics: str) -> dict[str, str]:
     }
 
 
+def sentiment_skill_fields(document: str) -> dict[str, str]:
+    """A model's reading of a text's mood. Whatever is missing, mistyped or out of range is null."""
+    confidence = js.as_number(f"{document}.confidence")
+    return {
+        "sentiment": chosen_label(js.as_string(f"{document}.sentiment"), SENTIMENTS),
+        "confidence": f"IF({confidence} BETWEEN 0 AND 1, {confidence}, NULL)",
+        "emotional_indicators": _strings(f"{document}.emotional_indicators"),
+        "summary": js.as_string(f"{document}.summary"),
+    }
+
+
+def scoring_skill_fields(document: str, categories: Sequence[str]) -> dict[str, str]:
+    """A model's assessment of a text. Whatever is missing, mistyped or out of range is null."""
+    return {f"{name}_score": on_scale(criterion_score(document, name)) for name in categories} | {
+        "overall_score": on_scale(js.as_number(f"{document}.overall_score")),
+        "compliance_flags": _strings(f"{document}.compliance_flags"),
+        "requires_human_review": js.as_boolean(f"{document}.requires_human_review"),
+        "assessment": js.as_string(f"{document}.assessment"),
+        "coaching_notes": js.as_string(f"{document}.coaching_notes"),
+    }
+
+
+def _strings(value: str) -> str:
+    return f"array_compact(transform(try_cast({value} AS array<variant>), item -> {js.as_string('item')}))"
+
+
 def criterion_score(rubric: str, category: str) -> str:
     """The whole number that the rubric reply gives to ``category``; 0 if it gives none."""
     value = f"try_cast({rubric}.criterion_scores AS map<string, variant>)[{literal(category)}]"

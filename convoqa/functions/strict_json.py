@@ -4,15 +4,26 @@ Documents are parsed once into variants, which remember whether a value was a st
 something else. The ``as_*`` builders then read one such value.
 """
 
-from convoqa.functions.expressions import let
+from convoqa.functions.expressions import let, literal, record
 from convoqa.functions.text import first_match
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING = literal(r'"((?:[^"\\]++|\\.)*+")')
 
 
 def json_object(text: str) -> str:
-    """A map from key to variant if the whole of ``text`` is one JSON object."""
-    return _whole_document(text, "map<string, variant>", f"""concat('{{"end":', xxhash64({text}), '}}')""")
+    """A map from key to variant if the whole of ``text`` is one JSON object.
+
+    A variant cannot hold an object that repeats a key. A document with such a value is read once
+    more, field by field, so that only that field is null.
+    """
+    end_mark = f"""concat('{{"end":"', xxhash64({text}), '"}}')"""
+    # Read as text, a string loses its quotes. Reading a copy in which each begins with "!" tells which they were.
+    marked = f"""from_json(regexp_replace({text}, {_STRING}, '"!$1'), 'map<string, string>')"""
+    readings = record(plain=_whole_document(text, "map<string, string>", end_mark), marked=marked)
+    field = "IF(startswith(read.marked['!' || key], '!'), cast(value AS variant), try_parse_json(value))"
+    by_field = let("read", readings, f"transform_values(read.plain, (key, value) -> {field})")
+    return f"coalesce({_whole_document(text, 'map<string, variant>', end_mark)}, {by_field})"
 
 
 def json_array(text: str) -> str:

@@ -70,11 +70,22 @@ def sentences(text: str) -> str:
     return f"split({text}, {_SENTENCE_BREAK})"
 
 
-def key_sentence(text: str) -> str:
-    """The sentence of ``text`` with the most distinct long words; the earliest among equals."""
-    richness = f"size(filter(array_distinct({words('sentence')}), word -> length(word) > 4))"
-    ranked = f"transform({sentences(text)}, (sentence, place) -> struct({richness}, -place, sentence))"
-    return f"array_max({ranked}).sentence"
+def long_words(text: str) -> str:
+    """How many distinct words of more than four characters ``text`` has."""
+    return f"size(filter(array_distinct({words(text)}), word -> length(word) > 4))"
+
+
+def key_sentence(text: str, topical_phrases: str) -> str:
+    """The first sentence of ``text`` that holds one of an array of phrases, or else the one richest in long words."""
+
+    def spaced(some_text: str) -> str:
+        return f"concat(' ', array_join({words(some_text)}, ' '), ' ')"
+
+    topical = let("said", spaced("sentence"), "exists(sought, wording -> contains(said, wording))")
+    weight = f"IF({topical}, double('inf'), {long_words('sentence')})"
+    ranked = f"transform({sentences(text)}, (sentence, place) -> struct({weight}, -place, sentence))"
+    wordings = f"transform(array_distinct({topical_phrases}), phrase -> {spaced('phrase')})"
+    return let("sought", wordings, f"array_max({ranked}).sentence")
 
 
 def word_overlap(left: str, right: str) -> str:
@@ -84,6 +95,15 @@ def word_overlap(left: str, right: str) -> str:
     return let("sets", word_sets, f"coalesce({cosine}, 0D)")
 
 
+def word_counts(word_array: str) -> str:
+    """A struct of ``word`` and ``uses`` for each distinct word of an array."""
+    places = "transform(sorted, (word, place) -> place)"
+    last_uses = f"filter({places}, place -> NOT sorted[place] <=> get(sorted, place + 1))"
+    counted = record(word="sorted[place]", uses="bigint(place - coalesce(get(ends, entry - 1), -1))")
+    each_word = let("ends", last_uses, f"transform(ends, (place, entry) -> {counted})")
+    return let("sorted", f"sort_array({word_array})", each_word)
+
+
 def word_count_norm(word_array: str) -> str:
     """The Euclidean length of the vector that counts each word of an array."""
     # A word's n-th occurrence adds 2n - 1, and these sum to its count squared.

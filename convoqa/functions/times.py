@@ -24,3 +24,8 @@ def utc_date(instant: str) -> str:
 def utc_week(instant: str) -> str:
     """The Monday of the UTC week in which ``instant`` falls."""
     return f"trunc({utc_date(instant)}, 'week')"
+
+
+def utc_month(instant: str) -> str:
+    """The UTC month in which ``instant`` falls, as ``yyyy-MM``, or ``unknown``."""
+    return f"coalesce(left(string({utc_date(instant)}), 7), 'unknown')"

@@ -5,7 +5,6 @@ need be refined, on the exact word counts. The exact centres have one entry for
 is, so they stay in a DataFrame.
 """
 
-import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -16,12 +15,9 @@ from pyspark.sql import functions as F
 from convoqa.functions.expressions import double_literal, named
 from convoqa.operators.relational import counted_join
 from convoqa.operators.similarity import word_bags
-from convoqa.session import materialize
-
-log = logging.getLogger(__name__)
+from convoqa.session import materialize, store
 
 MAX_UNSETTLED_SHARE = 0.025
-MAX_REFINEMENTS = 50
 
 _SEED = 1
 _NOISE = 1e-9
@@ -32,14 +28,14 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
 
     ``texts`` has one ``transcription`` per ``file_path``. The result is settled: at most
     ``MAX_UNSETTLED_SHARE`` of the files lie nearer to another centre, and no cluster is empty while
-    another could be split.
+    another could be split. Every refinement lowers the sum of squared distances, so that point is reached.
     """
     bags = materialize(word_bags(texts))
     files = bags.count()
     if not files:
         return bags.selectExpr("file_path", "0 AS cluster_id", "0D AS distance")
     assigned = _hashed_clusters(bags, files, k, hashed_dimensions)
-    for _ in range(MAX_REFINEMENTS + 1):
+    while True:
         sizes = dict(assigned.groupBy("cluster_id").count().collect())
         measured = _with_distances(assigned, sizes)
         empty = [cluster for cluster in range(k) if cluster not in sizes]
@@ -47,11 +43,9 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
         if moves is None and measured.selectExpr("avg(int(nearest != cluster_id))").first()[0] > MAX_UNSETTLED_SHARE:
             moves = measured.selectExpr("file_path", "nearest AS cluster_id")
         if moves is None:
-            break
-        assigned = materialize(bags.join(moves, "file_path"))
-    else:
-        log.warning("The clusters had not settled after %d refinements.", MAX_REFINEMENTS)
-    return measured.selectExpr("file_path", "cluster_id", "round(sqrt(greatest(own, 0D)), 9) AS distance")
+            return measured.selectExpr("file_path", "cluster_id", "round(sqrt(greatest(own, 0D)), 9) AS distance")
+        # Written out, the moves have a true size, and the planner's estimates do not compound from pass to pass.
+        assigned = materialize(bags.join(store(moves, "clusters"), "file_path"))
 
 
 def _hashed_clusters(bags: DataFrame, files: int, k: int, dimensions: int) -> DataFrame:

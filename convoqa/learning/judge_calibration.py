@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from convoqa.functions.expressions import named
+from convoqa.functions.numbers import half_up
 from convoqa.functions.replies import verdict_score
 from convoqa.operators.agreement import human_scores
 from convoqa.operators.relational import latest_per_key, skew_join
@@ -46,7 +47,8 @@ def calibrate(verdicts: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def apply_calibration(verdicts: DataFrame, calibration: DataFrame) -> DataFrame:
-    """``verdicts`` with their ``calibrated_score``; a verdict that was never calibrated keeps its value."""
+    """``verdicts`` with their ``calibrated_score``, which is the verdict itself unless it ``was_calibrated``."""
     key = ["model_name", "judge_score"]
     matched = skew_join(verdicts, calibration.select(*key, "calibrated_score"), key, "left")
-    return matched.selectExpr(*verdicts.columns, "coalesce(calibrated_score, judge_score) AS calibrated_score")
+    score = f"coalesce({half_up('calibrated_score', 6)}, judge_score) AS calibrated_score"
+    return matched.selectExpr(*verdicts.columns, "calibrated_score IS NOT NULL AS was_calibrated", score)

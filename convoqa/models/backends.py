@@ -8,43 +8,68 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, literals, named
-from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import skew_join, top_k_per_key
+from convoqa.functions.expressions import literal, literals, named, record
+from convoqa.models.prompts import JUDGE, Prompt
+from convoqa.operators.relational import match_keys, skew_join
+from convoqa.session import temporary_view
 
 
 class Backend(ABC):
-    """Answers prompts about the rows of a DataFrame. A failed request gives a null reply."""
+    """Answers prompts about the rows of a DataFrame. A failed request gives a null reply.
+
+    Its ``name`` tells its stored replies and its calibration from those of other models.
+    """
+
+    name: str
+    needs_content = True
 
     @abstractmethod
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         """An expression for the reply to ``prompt``, given expressions for a row's id and its content."""
 
+    def replies(self, prompts: Sequence[Prompt], subject: str, content: str) -> str:
+        """Like ``reply``, as a struct with a ``<task>_reply`` field for each prompt."""
+        return record(**{prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts})
+
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
         """``rows`` with a ``<task>_reply`` column for each prompt. ``subject`` names the id column."""
         replies = {prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts}
         return rows.select("*", *named(**replies))
 
+    def ask_signed(self, rows: DataFrame, subject: str, content: str, prompt: Prompt) -> DataFrame:
+        """Like ``ask`` for one prompt, with the ``model_name`` of whoever replied."""
+        signature = f"IF({prompt.reply_column} IS NULL, NULL, {literal(self.name)}) AS model_name"
+        return self.ask(rows, subject, content, [prompt]).selectExpr("*", signature)
 
-class FallibleBackend(Backend):
-    """A backend whose requests can fail, and are then worth sending again.
+    def about(self, subjects: DataFrame) -> "Backend":
+        """This backend for questions about only the ids in a one-column DataFrame, which may cost less."""
+        return self
 
-    Its ``name`` tells its stored replies from those of other models.
-    """
 
-    name: str
+class FallibleBackend(Backend):
+    """A backend whose requests can fail, and are then worth sending again."""
 
     @abstractmethod
-    def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+    def send(self, requests: DataFrame) -> DataFrame:
         """One attempt at each request: the rows that were sent, with ``reply`` and ``error_code``.
 
-        ``requests`` has the columns of ``Request``.
+        ``requests`` has the columns of ``Request``, and the number of the ``attempt``.
         """
 
 
+class NoModel(Backend):
+    """Stands where no model has been connected, and answers nothing."""
+
+    name = "none"
+    needs_content = False
+
+    def reply(self, prompt: Prompt, subject: str, content: str) -> str:
+        return "string(NULL)"
+
+
 class Request(NamedTuple):
     subject_id: str
     task: str
@@ -88,13 +113,13 @@ class HostedBackend(FallibleBackend):
         spark.udf.register(self._function, model)
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
-        request = f"struct({subject}, {literal(prompt.task)}, {literal(prompt.instructions)}, {content})"
+        request = f"struct({subject}, {literal(prompt.task)}, {prompt.wording}, {content})"
         return f"{self._function}({request}).reply"
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
         return super().ask(self._spread(rows), subject, content, prompts)
 
-    def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+    def send(self, requests: DataFrame) -> DataFrame:
         answer = f"{self._function}(struct({', '.join(Request._fields)})) AS answer"
         return self._spread(requests).selectExpr("*", answer).selectExpr(*requests.columns, "answer.*")
 
@@ -121,34 +146,80 @@ class ReplayBackend(FallibleBackend):
     """
 
     name = "replay"
+    needs_content = False
 
     def __init__(self, log: DataFrame):
         self._log = log
 
+    @classmethod
+    def of_answers(cls, answers: DataFrame) -> "ReplayBackend":
+        """Answers from rows of ``subject_id``, ``task`` and ``reply`` that were worked out some other way."""
+        unlogged = named(reply_id="0L", model_name=literal(cls.name), replied_at="0L", error_code="string(NULL)")
+        return cls(answers.select("subject_id", "task", "reply", *unlogged))
+
+    def by_content(self, rows: DataFrame, subject: str, content: str) -> "ReplayBackend":
+        """Answers for the ``content_id`` of a text what was logged for any subject that has it in ``rows``."""
+        texts = rows.selectExpr(f"{subject} AS subject_id", f"{content_id(content)} AS content_id").distinct()
+        return ReplayBackend(skew_join(self._log, texts, "subject_id").withColumn("subject_id", F.col("content_id")))
+
+    def about(self, subjects: DataFrame) -> "ReplayBackend":
+        return type(self)(match_keys(self._log, subjects.toDF("subject_id")))
+
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        answers = self.latest_replies([prompt.task for prompt in prompts]).withColumnRenamed("subject_id", subject)
+        answers = self.latest_replies([self._task(prompt) for prompt in prompts])
+        return skew_join(rows, answers.toDF(subject, *(prompt.reply_column for prompt in prompts)), subject, "left")
+
+    def ask_signed(self, rows: DataFrame, subject: str, content: str, prompt: Prompt) -> DataFrame:
+        task = self._task(prompt)
+        signed = named(**{prompt.reply_column: _latest("reply", task)}, model_name=_latest("model_name", task))
+        answers = self._log.where(f"task = {literal(task)}").groupBy(F.col("subject_id").alias(subject)).agg(*signed)
         return skew_join(rows, answers, subject, "left")
 
     def latest_replies(self, tasks: Sequence[str]) -> DataFrame:
         """One row per subject that was asked any of ``tasks``, with a ``<task>_reply`` column for each."""
-        answers = {f"{task}_reply": _latest_reply(task) for task in tasks}
+        answers = {f"{task}_reply": _latest("reply", task) for task in tasks}
         return self._log.where(f"task IN ({literals(tasks)})").groupBy("subject_id").agg(*named(**answers))
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
-        asked = f"logged.task = {literal(prompt.task)} AND logged.subject_id = {subject}"
-        return f"(SELECT {_latest_reply(prompt.task)} FROM {self._view} AS logged WHERE {asked})"
+        return f"{self.replies([prompt], subject, content)}.{prompt.reply_column}"
 
-    def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
+    def replies(self, prompts: Sequence[Prompt], subject: str, content: str) -> str:
+        answers = record(**{prompt.reply_column: _latest("reply", self._task(prompt)) for prompt in prompts})
+        asked = f"logged.task IN ({literals(map(self._task, prompts))}) AND logged.subject_id = {subject}"
+        return f"(SELECT {answers} FROM {self._view} AS logged WHERE {asked})"
+
+    def send(self, requests: DataFrame) -> DataFrame:
         logged = skew_join(requests, self._log.drop("model_name"), ["subject_id", "task"]).distinct()
-        numbered = top_k_per_key(logged, requests.columns, ["replied_at", "reply_id"], attempt, "attempt")
-        return numbered.where(f"attempt = {attempt}").selectExpr(*requests.columns, "reply", "error_code")
+        turn = F.row_number().over(Window.partitionBy(*requests.columns).orderBy("replied_at", "reply_id"))
+        return logged.withColumn("turn", turn).where("turn = attempt").select(*requests.columns, "reply", "error_code")
+
+    def _task(self, prompt: Prompt) -> str:
+        return prompt.task
 
     @cached_property
     def _view(self) -> str:
-        name = f"reply_log_{uuid.uuid4().hex}"
-        self._log.createTempView(name)
-        return name
+        return temporary_view(self._log)
+
+
+class TrialReplay(ReplayBackend):
+    """Answers from a log that tells the versions of a task's instructions apart."""
+
+    name = "replayed trials"
+
+    @classmethod
+    def of_judge(cls, trials: DataFrame) -> "TrialReplay":
+        """The judge, as it is logged in the ``judge_trials`` table."""
+        renamed = named(reply_id="trial_id", subject_id="interaction_id", model_name=literal(cls.name))
+        return cls(trials.select("*", *renamed, *named(task=f"concat('{JUDGE.task}_', prompt_version)")))
+
+    def _task(self, prompt: Prompt) -> str:
+        return f"{prompt.task}_{prompt.version}"
+
+
+def content_id(text: str) -> str:
+    """An expression for the subject of a request about a text that has no id of its own."""
+    return f"sha2({text}, 256)"
 
 
-def _latest_reply(task: str) -> str:
-    return f"max_by(reply, IF(task = {literal(task)} AND reply != '', struct(replied_at, reply_id), NULL))"
+def _latest(column: str, task: str) -> str:
+    return f"max_by({column}, IF(task = {literal(task)} AND reply != '', struct(replied_at, reply_id), NULL))"

@@ -43,6 +43,15 @@ _PHRASES = {
         "Insurance Question": ["insurance", "claim", "covered"],
         "Prescription Refill": ["prescription", "refill"],
     },
+    "audio_category": {
+        "Sales": ["upgrade", "a quote", "offer", "new contract", "buy"],
+        "Support": ["set up", "manual", "parcel", "courier", "how do I"],
+        "Billing": ["invoice", "refund", "charged", "direct debit", "due date", "payment"],
+        "Technical": ["outage", "error code", "no signal", "firmware", "restarting", "not working", "technician"],
+        "Complaints": ["complaint", "rude", "grievance", "nobody turned up", "broken promise"],
+        "Retention": ["cancel", "end my contract", "notice period", "competitor", "loyalty", "match the price"],
+        "Account Management": ["password", "locked out", "moving house", "account holder", "new address"],
+    },
     "disposition": {
         "escalate_to_supervisor": ["your manager", "a supervisor"],
         "routine": ["all set", "taken care of"],

@@ -6,16 +6,19 @@ not matter, and overlapping occurrences all count.
 
 import json
 from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from convoqa.functions import masking
+from convoqa.functions.definitions import SqlFunction
 from convoqa.functions.expressions import literal, literals, named
 from convoqa.functions.phrases import wordings_in
 from convoqa.functions.text import words
 from convoqa.operators.relational import collect_at_most, skew_join
+from convoqa.session import temporary_view
 
 MAX_COMPILED_CUES = 5000
-MAX_LABELS = 1000
 
 _HIT_FIELDS = ("cue_id", "task", "label", "phrase")
 _HITS_TYPE = "array<struct<cue_id: bigint, task: string, label: string, phrase: string>>"
@@ -34,6 +37,7 @@ class Lexicon:
         )
         rows = collect_at_most(self._table, max_compiled)
         self._cues = None if rows is None else sorted(rows)
+        self._subqueries = {}
 
     @property
     def is_compiled(self) -> bool:
@@ -50,17 +54,17 @@ class Lexicon:
         else:
             by_label = self._table.where(f"task = {literal(task)}").groupBy("label")
             firsts = by_label.agg(*named(cue_id="min(cue_id)", phrase="min_by(phrase, cue_id)"))
-            cues = collect_at_most(firsts.orderBy("cue_id"), MAX_LABELS)
-            if cues is None:
-                raise ValueError(f"The task {task!r} has more than {MAX_LABELS} labels.")
+            cues = firsts.orderBy("cue_id").collect()
         phrases = {}
         for cue in cues:
             phrases.setdefault(cue.label, cue.phrase)
         return phrases
 
-    def phrases(self, task: str) -> list[str]:
-        """All phrases of ``task``. The lexicon must be compiled."""
-        return [cue.phrase for cue in self._compiled_cues() if cue.task == task]
+    def name_pattern(self, text: str) -> str:
+        """An expression for a regular expression that matches the ``person`` cues in ``text``."""
+        if self.is_compiled:
+            return literal(masking.name_pattern(cue.phrase for cue in self._cues if cue.task == "person"))
+        return masking.name_pattern_of(f"array_distinct({self.hits(text, 'person')}.phrase)")
 
     def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         """``rows`` with ``hits``: a (cue_id, task, label, phrase) struct per occurrence of a cue in ``text``."""
@@ -69,9 +73,33 @@ class Lexicon:
         return self._with_joined_hits(rows, text)
 
     def hits(self, text: str, *tasks: str) -> str:
-        """The hits in ``text``, of all tasks or only of some, as one expression. The lexicon must be compiled."""
+        """The hits in ``text``, of all tasks or only of some, as one expression.
+
+        For a long list it stands for a subquery, and is valid only in the body of a ``function``.
+        """
+        return self._compiled_hits(text, tasks) if self.is_compiled else self.hits_in_each(f"array({text})", *tasks)
+
+    def hits_in_each(self, texts: str, *tasks: str) -> str:
+        """Like ``hits``, for an array of texts. No hit spans two of them."""
+        if self.is_compiled:
+            return f"flatten(transform({texts}, each -> {self._compiled_hits('each', tasks)}))"
+        runs = "transform(said, (word, place) -> array_join(slice(said, place + 1, n), ' '))"
+        of_all_lengths = f"flatten(transform({self._lengths}, n -> slice({runs}, 1, greatest(size(said) - n + 1, 0))))"
+        sequences = f"flatten(transform(transform({texts}, each -> {words('each')}), said -> {of_all_lengths}))"
+        of_tasks = f"AND cue.task IN ({literals(tasks)})" if tasks else ""
+        subquery = f"""(SELECT collect_list(struct({", ".join(f"cue.{field}" for field in _HIT_FIELDS)}))
+            FROM explode({sequences}) AS heard(wording) JOIN {self._view} AS cue
+            ON heard.wording = cue.wording {of_tasks})"""
+        return self._subqueries.setdefault(subquery, f"joined_{len(self._subqueries)}_hits")
+
+    def function(self, name: str, parameters: str, body: str, comment: str) -> SqlFunction:
+        """A SQL function whose ``body`` uses this lexicon's hits. Spark turns any subqueries for them into joins."""
+        inputs = {f"{hits} {_HITS_TYPE}": subquery for subquery, hits in self._subqueries.items() if hits in body}
+        return SqlFunction(name, parameters, body, comment, inputs)
+
+    def _compiled_hits(self, text: str, tasks: tuple[str, ...]) -> str:
         by_wording = defaultdict(list)
-        for cue in self._compiled_cues():
+        for cue in self._cues:
             if not tasks or cue.task in tasks:
                 by_wording[cue.wording].append({field: cue[field] for field in _HIT_FIELDS})
         # The pattern finds the longest phrase that starts at each word; its beginnings hit there too.
@@ -82,17 +110,21 @@ class Lexicon:
         lookup = f"from_json({literal(json.dumps(implied))}, 'map<string, {_HITS_TYPE}>')"
         return f"flatten(transform({wordings_in(text, implied)}, wording -> {lookup}[wording]))"
 
-    def _compiled_cues(self) -> list:
-        if not self.is_compiled:
-            raise ValueError("There are too many cues to fit in an expression; use with_hits on a DataFrame.")
-        return self._cues
+    @cached_property
+    def _view(self) -> str:
+        return temporary_view(self._table)
 
-    def _with_joined_hits(self, rows: DataFrame, text: str) -> DataFrame:
+    @cached_property
+    def _lengths(self) -> str:
+        """An array of the numbers of words that phrases have."""
         lengths = self._table.selectExpr("array_join(collect_set(size(split(wording, ' '))), ', ')").first()[0]
+        return f"array({lengths})"
+
+    def _with_joined_hits(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.selectExpr("*", f"sha2(coalesce({text}, ''), 256) AS text_id")
         texts = keyed.selectExpr("text_id", f"{text} AS text").distinct()
         sequences = (
-            texts.selectExpr("text_id", f"{words('text')} AS words", f"explode(array({lengths})) AS n")
+            texts.selectExpr("text_id", f"{words('text')} AS words", f"explode({self._lengths}) AS n")
             .where("size(words) >= n")
             .selectExpr("text_id", "words", "n", "explode(sequence(1, size(words) - n + 1)) AS start")
             .selectExpr("text_id", "array_join(slice(words, start, n), ' ') AS wording")

@@ -4,21 +4,26 @@ Its answers are cheap and repeatable, and have the form that the prompts ask for
 cruder than a language model's, because only the listed wordings are noticed.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from convoqa.functions import judgements
-from convoqa.functions.expressions import let, literal, record
+from convoqa.functions.expressions import let, literal, literals, record
 from convoqa.functions.numbers import half_up
 from convoqa.functions.text import key_sentence, shortened
 from convoqa.functions.transcript import AGENT, CALLER, turns
 from convoqa.models.backends import Backend
+from convoqa.models.defaults import default_cues
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.prompts import Prompt
 from convoqa.models.rubric import Rubric
 from convoqa.session import spread
-from convoqa.vocabulary import AUDIO_CRITERIA, SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
+from convoqa.vocabulary import AUDIO_CATEGORIES, AUDIO_CRITERIA, SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
+
+# The tasks whose cues tell what a call is about.
+TOPICAL_TASKS = ("category", "topic")
 
 _CUE_TASKS = (
     "rubric",
@@ -26,6 +31,7 @@ _CUE_TASKS = (
     "sentiment",
     "topic",
     "category",
+    "audio_category",
     "disposition",
     "protocol",
     "empathy",
@@ -68,17 +74,28 @@ def _advice(grading: str, criteria: tuple[str, ...]) -> str:
 
 
 class CueBackend(Backend):
-    """Answers the scoring, judging and enrichment prompts. It cannot transcribe audio."""
+    """Answers the scoring, judging and enrichment prompts. It cannot transcribe audio.
+
+    A recording's category comes from the cues of the task ``audio_category``, or from the default
+    ones if there are none.
+    """
+
+    name = "cues"
 
     def __init__(self, cues: DataFrame, rubrics: DataFrame):
-        self._hits = Lexicon(cues, *_CUE_TASKS).hits
+        if cues.where("task = 'audio_category'").isEmpty():
+            cues = cues.unionByName(default_cues(cues.sparkSession).where("task = 'audio_category'"))
+        self._spark = cues.sparkSession
+        self._lexicon = Lexicon(cues, *_CUE_TASKS)
+        self._hits = self._lexicon.hits
         self._transcript_rubric = Rubric.load(rubrics, "transcript")
         self._audio_rubric = Rubric.load(rubrics, "audio")
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        replies = record(**{prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts})
+        if not self._lexicon.is_compiled:
+            return super().ask(rows, subject, content, prompts)
         # Behind a generator, the replies are not worked out again for a filter on them.
-        return spread(rows).selectExpr("*", f"inline(array({replies}))")
+        return spread(rows).selectExpr("*", f"inline(array({self.replies(prompts, subject, content)}))")
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         answers = {
@@ -95,10 +112,14 @@ class CueBackend(Backend):
         }
         if prompt.task not in answers:
             raise ValueError(f"Cue phrases cannot answer the task {prompt.task!r}; it needs a model.")
-        return answers[prompt.task](content)
+        if self._lexicon.is_compiled:
+            return answers[prompt.task](content)
+        name = f"cue_reply_{uuid.uuid4().hex}"
+        self._lexicon.function(name, "body string", answers[prompt.task]("body"), prompt.task).create(self._spark)
+        return f"{name}({content})"
 
     def _speaker_hits(self, transcript: str, speaker: str, *tasks: str) -> str:
-        return f"flatten(transform({turns(transcript, speaker)}, turn -> {self._hits('turn', *tasks)}))"
+        return self._lexicon.hits_in_each(turns(transcript, speaker), *tasks)
 
     def _ranked_labels(self, text: str, task: str) -> str:
         return f"{judgements.ranked_labels(self._hits(text, task), task)}.label"
@@ -125,7 +146,8 @@ class CueBackend(Backend):
         return let("found", hits, f"string(greatest(1, {mean_score} - {penalty}))")
 
     def _rescore(self, transcript: str) -> str:
-        summary = shortened(key_sentence(f"array_join({turns(transcript, CALLER)}, ' ')"), SUMMARY_WORDS)
+        matters = f"{self._speaker_hits(transcript, CALLER, *TOPICAL_TASKS)}.phrase"
+        summary = shortened(key_sentence(f"array_join({turns(transcript, CALLER)}, ' ')", matters), SUMMARY_WORDS)
         return f"to_json({record(score=f'int({self._verdict(transcript)})', summary=summary)})"
 
     def _safety(self, transcript: str) -> str:
@@ -143,11 +165,13 @@ class CueBackend(Backend):
 
     def _topics(self, text: str) -> str:
         weaknesses = let("grading", self._graded_text(text), _weak_criteria("grading", AUDIO_CRITERIA))
-        answer = record(topics="slice(ranked, 1, 5)", intent="get(ranked, 0)", improvement_areas=weaknesses)
-        return let("ranked", self._ranked_labels(text, "topic"), f"to_json({answer})")
+        findings = record(ranked=self._ranked_labels(text, "topic"), weak=weaknesses)
+        answer = record(topics="slice(seen.ranked, 1, 5)", intent="get(seen.ranked, 0)", improvement_areas="seen.weak")
+        return let("seen", findings, f"to_json({answer})")
 
     def _category(self, text: str) -> str:
-        return f"coalesce(get({self._ranked_labels(text, 'category')}, 0), 'Other')"
+        categories = f"array({literals(AUDIO_CATEGORIES)})"
+        return f"coalesce({judgements.most_hit_among(self._hits(text, 'audio_category'), categories)}, 'Other')"
 
     def _assessment(self, text: str) -> str:
         answer = record(

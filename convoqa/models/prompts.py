@@ -10,18 +10,29 @@ from convoqa.vocabulary import AUDIO_CATEGORIES, SENTIMENTS, TRANSCRIPT_CRITERIA
 
 
 class Prompt(NamedTuple):
-    """What a model is asked about a text or a recording. Replies are logged under ``task``."""
+    """What a model is asked about a text or a recording. Replies are logged under ``task``.
+
+    ``details`` is an expression for what follows the instructions and differs from row to row.
+    """
 
     task: str
     instructions: str
+    version: int = 0
+    details: str | None = None
 
     @property
     def reply_column(self) -> str:
         return f"{self.task}_reply"
 
+    @property
+    def wording(self) -> str:
+        """An expression for the instructions with their details."""
+        fixed = literal(self.instructions)
+        return f"concat_ws(' ', {fixed}, {self.details})" if self.details else fixed
+
     def request_text(self, content: str) -> str:
         """An expression for the instructions followed by the text ``content``."""
-        return f"concat({literal(self.instructions)}, '\\n\\n', {content})"
+        return f"concat({self.wording}, '\\n\\n', {content})"
 
 
 def choice(task: str, question: str, labels: Sequence[str]) -> Prompt:
@@ -60,6 +71,33 @@ def assessment(rubric: Rubric) -> Prompt:
     )
 
 
+def coaching(rubric: Rubric) -> Prompt:
+    """Asks for the notes that a supervisor would write on a stitched transcript."""
+    return Prompt(
+        "coaching",
+        f"Coach the agent in the call below on these criteria.\n\n{rubric.brief_text()}\n\n"
+        "Answer with one JSON object: assessment names the strongest and the weakest criterion, and "
+        "coaching_notes says what to do differently. Quote the agent, and keep each under sixty words of your own.",
+    )
+
+
+def classification(label_array: str) -> Prompt:
+    """Asks for one of the labels that an expression gives."""
+    question = "Which label fits the text below? Answer with one of these and nothing else:"
+    return Prompt(CATEGORY.task, question, details=f"array_join({label_array}, '; ')")
+
+
+def summary(max_words: str) -> Prompt:
+    """Asks for a summary of as many words as an expression gives."""
+    return Prompt(SUMMARY.task, "Sum up the text below in at most this many words:", details=f"string({max_words})")
+
+
+def redaction(kind_array: str) -> Prompt:
+    """Asks for a text without the kinds of data that an expression gives."""
+    request = f"Repeat the text below, with {MASK} in place of all data of these kinds:"
+    return Prompt(REDACTION.task, request, details=f"array_join({kind_array}, '; ')")
+
+
 SPEECH = Prompt("speech", "Write down everything that is said in this recording.")
 CATEGORY = choice("category", "What is the conversation below about?", AUDIO_CATEGORIES)
 SENTIMENT = Prompt(
@@ -67,6 +105,11 @@ SENTIMENT = Prompt(
     "How does the caller feel in the conversation below? Answer with one JSON object: "
     f"sentiment is one of {', '.join(SENTIMENTS)}, and confidence is a number from 0 to 1.",
 )
+MOOD = Prompt(
+    SENTIMENT.task,
+    f"{SENTIMENT.instructions} Add emotional_indicators, the phrases that show it, and summary, one sentence on it.",
+)
+SIMILARITY = Prompt("similarity", "How alike in meaning are the two texts below? Answer with a number from 0 to 1.")
 TOPICS = Prompt(
     "topics",
     "Describe the conversation below as one JSON object: topics lists two to five subjects, intent says "

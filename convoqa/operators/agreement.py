@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import named
-from convoqa.functions.numbers import mean, percent, settled
+from convoqa.functions.numbers import half_up, mean, percent, settled
 from convoqa.functions.replies import verdict_score
 from convoqa.functions.times import utc_date, utc_week
 from convoqa.models import prompts
@@ -26,7 +26,7 @@ _REVIEW_PRIORITY = f"""CASE WHEN {_DISAGREEMENT} IS NULL THEN 'UNSCORED'
 
 def judge_calls(scorecard: DataFrame, judge: Backend, prompt: prompts.Prompt = prompts.JUDGE) -> DataFrame:
     """Each scored call with its whole ``qa_score`` beside the ``judge_score``, null if unreadable."""
-    return judge.ask(scorecard, "interaction_id", "full_transcript", [prompt]).selectExpr(
+    return judge.ask_signed(scorecard, "interaction_id", "full_transcript", prompt).selectExpr(
         "interaction_id",
         "agent_name",
         "queue",
@@ -34,11 +34,32 @@ def judge_calls(scorecard: DataFrame, judge: Backend, prompt: prompts.Prompt = p
         "requires_human_review",
         "round(overall_qa_score) AS qa_score",
         f"{verdict_score(prompt.reply_column)} AS judge_score",
+        "model_name",
+        f"{prompt.version} AS prompt_version",
         "left(full_transcript, 150) AS transcript_preview",
         "evaluated_at",
     )
 
 
+def as_calibrated(judged: DataFrame) -> DataFrame:
+    """``judged`` with each verdict replaced by its ``calibrated_score``, as a whole number."""
+    return judged.withColumn("judge_score", F.expr(f"int({half_up('calibrated_score', 0)})"))
+
+
+def calibrated_routing(judged: DataFrame) -> DataFrame:
+    """Each call's raw and calibrated verdict, and the review priority that follows from the latter."""
+    return as_calibrated(judged.withColumn("verdict", F.col("judge_score"))).selectExpr(
+        "interaction_id",
+        "qa_score",
+        "model_name",
+        "verdict AS judge_score",
+        "was_calibrated",
+        "calibrated_score",
+        f"{_DISAGREEMENT} AS disagreement",
+        f"coalesce({_REVIEW_PRIORITY}, 'NONE') AS review_priority",
+    )
+
+
 def within_one(other: str) -> str:
     """Aggregate: the calls whose ``qa_score`` is within a point of the column ``other``."""
     return f"count_if(abs(qa_score - {other}) <= 1)"
@@ -134,13 +155,38 @@ def approved_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where("reviewer_status = 'approved'").selectExpr(*GOLDEN_SET.columns)
 
 
+def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """The approved reviews whose overall score lies on the scale."""
+    return approved_reviews(reviews).where("human_overall_score BETWEEN 1 AND 5")
+
+
 def human_scores(reviews: DataFrame) -> DataFrame:
     """Each reviewed call's ``human_score``: its latest approved grading that lies on the scale."""
-    usable = approved_reviews(reviews).where("human_overall_score BETWEEN 1 AND 5")
+    usable = usable_reviews(reviews)
     gradings = usable.selectExpr("interaction_id", "human_overall_score AS human_score", *NEWEST_REVIEW)
     return latest_per_key(gradings, ["interaction_id"], NEWEST_REVIEW).drop("review_id")
 
 
+def final_scores(judged: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each call's ``final_score``, which is the latest of the supervisors' ``decisions`` or else the model's.
+
+    ``review_state`` says whether a decision confirmed or corrected the whole score, or, without
+    one, whether a review is open or not needed.
+    """
+    state = f"""CASE WHEN round(human_overall_score) = qa_score THEN 'confirmed'
+        WHEN review_id IS NOT NULL THEN 'corrected'
+        WHEN {_REVIEW_PRIORITY} IS NULL THEN 'not_needed' ELSE 'open' END"""
+    latest = latest_per_key(decisions, ["interaction_id"], NEWEST_REVIEW)
+    return skew_join(judged, latest, "interaction_id", "left").selectExpr(
+        "interaction_id",
+        "overall_qa_score",
+        f"coalesce({_REVIEW_PRIORITY}, 'NONE') AS review_priority",
+        f"{state} AS review_state",
+        "review_id",
+        "coalesce(human_overall_score, overall_qa_score) AS final_score",
+    )
+
+
 def human_agreement(scorecard: DataFrame, reviews: DataFrame, min_percent: float = MIN_AGREEMENT_PERCENT) -> DataFrame:
     """One row on how the scores agree with supervisors'. It passes at ``min_percent`` within a point."""
     pairs = skew_join(scorecard, human_scores(reviews), "interaction_id").selectExpr(

@@ -1,73 +1,80 @@
 """Coaching notes, written from what the agent said and from the rubric."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import double_literal, literal, named, record
-from convoqa.functions.judgements import cue_score
-from convoqa.functions.numbers import half_up
+from convoqa.functions.strict_json import as_string
+from convoqa.models import prompts
+from convoqa.models.backends import Backend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Criterion, Rubric
-from convoqa.operators.call_cues import agent_hits
+from convoqa.operators.call_cues import agent_hits, criterion_score, is_hit
+from convoqa.operators.scoring import with_reply_document
+from convoqa.operators.stitching import CALL_KEY, stitch_transcripts
+
+_NOTES = ("assessment", "coaching_notes")
 
 
-def coaching_notes(lines: DataFrame, rubric: Rubric, cues: DataFrame) -> DataFrame:
-    """Each call's ``assessment`` and ``coaching_notes``.
+def coaching_notes(lines: DataFrame, rubric: Rubric, cues: DataFrame, writer: Backend | None = None) -> DataFrame:
+    """Each call's ``strength`` and ``focus``, the agent's lines that show them, and two notes built on these.
 
-    The assessment quotes what the agent did best. The advice names any broken rule, and then the
-    lowest-scoring criterion with a phrase to try. Among equal scores the weightier criterion is
-    chosen for advice, and the lighter one for praise.
+    The strength is the criterion scoring highest above 1, and the focus the one scoring lowest
+    below 5; ties go to the weightier, then the earlier one. The assessment quotes the first line
+    that shows the strength. The advice quotes the first line that breaks a rule, and says what the
+    focus asks for. A ``writer`` gets the rubric and the whole call, and its usable notes replace these.
     """
-    lexicon = Lexicon(cues, "rubric", "violation")
-    scores = {name: cue_score(f"coalesce(heard[{literal(name)}].cues, 0)") for name in rubric.categories}
-    examples = lexicon.first_phrases("rubric")
-    findings = [_finding(criterion, scores[criterion.category], examples) for criterion in rubric.criteria]
-    ranked = _evidence(lines, lexicon).selectExpr(
-        "*",
-        f"{half_up(rubric.weighted_score(scores), 2)} AS overall_qa_score",
-        f"array({', '.join(findings or [_finding(Criterion('', 0), 'int(NULL)', {})])}) AS findings",
-        "IF(array_max(findings).score > 1, array_max(findings), NULL) AS strength",
-        "IF(array_min(findings).score < 5, array_min(findings), NULL) AS gap",
-    )
-    headline = "concat('Scores ', overall_qa_score, ' of 5.')"
-    praise = "concat('Strongest on ', replace(strength.criterion, '_', ' '), ', with ', strength.quote, '.')"
-    warning = "concat('Never say ', breach.quote, ': it counts as ', replace(breach.label, '_', ' '), '.')"
-    notes = named(
-        strongest_criterion="strength.criterion",
-        weakest_criterion="gap.criterion",
-        assessment=f"concat_ws(' ', {headline}, coalesce({praise}, 'Meets no criterion.'))",
-        coaching_notes=f"concat_ws(' ', {warning}, coalesce(gap.advice, 'Every criterion is fully met.'))",
+    findings = [_finding(criterion, place) for place, criterion in enumerate(rubric.criteria or [Criterion("", 0)])]
+    heard = named(
+        findings=f"slice(array({', '.join(findings)}), 1, {len(rubric.criteria)})",
+        violation_quote=_first_line(is_hit("violation")),
     )
-    return ranked.select("interaction_id", "overall_qa_score", *notes)
-
-
-def _evidence(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per call, what was ``heard`` for each criterion and the first ``breach``: one entry per cue label."""
-    per_label = (
-        agent_hits(lines, lexicon)
-        .groupBy("interaction_id", "hit.task", "hit.label")
-        .agg(*named(cues="1 + int(min(hit.cue_id) != max(hit.cue_id))", first="min(struct(line_num, hit.phrase))"))
-        .selectExpr("*", """concat('"', first.phrase, '" in line ', first.line_num) AS quote""")
+    weakest = "array_max(transform(filter(findings, each -> each.score < 5), each -> struct(-each.score, each))).each"
+    ranked = (
+        agent_hits(lines, Lexicon(cues, "rubric", "violation"))
+        .groupBy("interaction_id")
+        .agg(*heard)
+        .selectExpr("*", "array_max(filter(findings, each -> each.score > 1)) AS best", f"{weakest} AS gap")
     )
-    return per_label.groupBy("interaction_id").agg(
+    praise = """coalesce(concat('Strongest on ', best.category, ': "', best.quote, '"'), 'Meets no criterion.')"""
+    warning = """concat('This broke a rule: "', violation_quote, '"')"""
+    advice = "coalesce(concat('Work on ', gap.category, ': ', gap.behaviour), 'Every criterion is fully met.')"
+    notes = ranked.select(
+        "interaction_id",
         *named(
-            heard="map_from_entries(collect_list(IF(task = 'rubric', struct(label, struct(cues, quote)), NULL)))",
-            breach="min(IF(task = 'violation', struct(first, label, quote), NULL))",
-        )
+            strength="best.category",
+            focus="gap.category",
+            strength_quote="best.quote",
+            violation_quote="violation_quote",
+            assessment=f"concat_ws(' ', {praise}, concat('Weakest on ', gap.category, '.'))",
+            coaching_notes=f"concat_ws(' ', {warning}, {advice})",
+        ),
     )
+    return notes if writer is None else _rewritten(notes, lines, rubric, writer)
 
 
-def _finding(criterion: Criterion, score: str, examples: Mapping[str, str]) -> str:
-    """A struct on one criterion of one call, which sorts from the weakest to the strongest."""
-    name = criterion.category
-    advice = [f"Work on {name.replace('_', ' ')}", criterion.behaviour]
-    if name in examples:
-        advice.append(f'Try saying "{examples[name]}"')
+def _first_line(condition: str) -> str:
+    return f"min(IF({condition}, struct(line_num, transcribed_text), NULL)).transcribed_text"
+
+
+def _finding(criterion: Criterion, place: int) -> str:
+    """Aggregate: a struct on one criterion of one call, which sorts by score and then by precedence."""
     return record(
-        score=score,
-        lightness=double_literal(-criterion.weight),
-        criterion=literal(name),
-        quote=f"heard[{literal(name)}].quote",
-        advice=literal(" ".join(f"{sentence.rstrip('.')}." for sentence in advice if sentence)),
+        score=criterion_score(criterion.category),
+        weight=double_literal(criterion.weight),
+        earliness=str(-place),
+        category=literal(criterion.category),
+        behaviour=literal(criterion.behaviour),
+        quote=_first_line(is_hit("rubric", criterion.category)),
+    )
+
+
+def _rewritten(notes: DataFrame, lines: DataFrame, rubric: Rubric, writer: Backend) -> DataFrame:
+    prompt = prompts.coaching(rubric)
+    one_per_id = lines.withColumns({name: F.lit("") for name in CALL_KEY if name != "interaction_id"})
+    asked = writer.ask(stitch_transcripts(one_per_id), "interaction_id", "full_transcript", [prompt])
+    written = with_reply_document(asked, prompt.reply_column).select(
+        "interaction_id", *named(**{f"written_{note}": as_string(f"document.{note}") for note in _NOTES})
     )
+    improved = {note: F.expr(f"coalesce(nullif(trim(written_{note}), ''), {note})") for note in _NOTES}
+    return notes.join(written, "interaction_id", "left").withColumns(improved).select(*notes.columns)

@@ -13,7 +13,7 @@ from convoqa.operators.relational import rows_per_label, skew_join, union_all
 from convoqa.operators.reports import FLAGGED, Layout, criterion_averages
 
 # How each filter of a saved request is compared with the column of the same name.
-_FILTERS = {
+FILTERS = {
     "queue_type": "lower(queue_type)",
     "sentiment": "lower(sentiment)",
     "requires_human_review": "requires_human_review",
@@ -57,27 +57,27 @@ def score_by_period(
 
 
 def filter_calls(gold: DataFrame, requests: DataFrame) -> DataFrame:
-    """The calls that meet each saved request's filters, with its ``request_id``. A null filter accepts all.
+    """The calls that meet each saved request's filters, with its ``request_id``. A null filter accepts all."""
+    wanted = requests.selectExpr("request_id", f"{request_filters()} AS filters")
+    return skew_join(with_filters_met(gold), wanted, "filters").drop("filters")
+
+
+def with_filters_met(gold: DataFrame) -> DataFrame:
+    """Each call once for every ``filters`` struct that it meets.
 
-    A call can meet only eight combinations of filters, each being its own value or null. Listing
-    them makes this an equi-join, however many requests there are.
+    There are only eight, each filter being the call's own value or null. Listing them lets calls
+    meet requests in an equi-join, however many requests there are.
     """
     calls = gold
-    for name, value in _FILTERS.items():
+    for name, value in FILTERS.items():
         calls = calls.selectExpr("*", f"explode(array_distinct(array({value}, NULL))) AS met_{name}")
-    met = ", ".join(f"met_{name} AS {name}" for name in _FILTERS)
-    wanted = requests.selectExpr("request_id", f"{request_filters()} AS filters")
-    return skew_join(calls.selectExpr(*gold.columns, f"struct({met}) AS filters"), wanted, "filters").drop("filters")
+    met = ", ".join(f"met_{name} AS {name}" for name in FILTERS)
+    return calls.selectExpr(*gold.columns, f"struct({met}) AS filters")
 
 
 def request_filters() -> str:
     """A saved request's filters as one struct, in the form in which they are compared."""
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in _FILTERS.items())})"
-
-
-def meets_filters(filters: str) -> str:
-    """Whether a call meets every non-null member of a ``request_filters`` struct."""
-    return " AND ".join(f"({filters}.{name} IS NULL OR {filters}.{name} = {value})" for name, value in _FILTERS.items())
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in FILTERS.items())})"
 
 
 def compliance_flag_trend(gold: DataFrame, days: int = 30) -> DataFrame:

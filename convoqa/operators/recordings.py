@@ -1,14 +1,18 @@
 """Audio files: listing, finding, registering and reading them.
 
-Audio is large, so ``file_content`` is selected only where it is needed.
+Audio is large, so ``file_content`` is selected only where it is needed, and used where it is read.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from convoqa.functions import paths, wav
-from convoqa.functions.expressions import named
-from convoqa.operators.relational import collect_at_most, first_per_key, match_keys, skew_join
+from convoqa.functions.expressions import literals, named
+from convoqa.operators.relational import collect_at_most, first_per_key, in_slices, skew_join, union_all
 from convoqa.session import is_large
+from convoqa.sources.audio_files import file_reader
 from convoqa.sources.tables import BRONZE
 
 # Up to this many files are picked out of a scan one by one.
@@ -22,7 +26,7 @@ def all_files(recordings: DataFrame) -> DataFrame:
         f"{paths.without_scheme('source_path')} AS file_path",
         "file_size_bytes",
         "modified_time",
-        "file_content",
+        "* EXCEPT (source_path, file_size_bytes, modified_time)",
     )
 
 
@@ -33,7 +37,7 @@ def wav_files(recordings: DataFrame) -> DataFrame:
 
 def manifest(recordings: DataFrame) -> DataFrame:
     """The WAV files without their audio, each with the ``total_files`` of the list."""
-    files = wav_files(recordings).drop("file_content")
+    files = wav_files(recordings).drop("file_content", "file_uri")
     return files.withColumn("total_files", files.selectExpr("count(*)").scalar())
 
 
@@ -45,8 +49,10 @@ def with_duration(files: DataFrame) -> DataFrame:
 
 def audio_base64(wanted: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each distinct ``file_path`` of ``wanted`` with its audio as base64 text; null if the file is gone."""
-    found = wanted.select("file_path").distinct().join(files_of(wanted, all_files(recordings)), "file_path", "left")
-    return found.selectExpr("file_path", f"{wav.base64_text('file_content')} AS audio_base64")
+    encoded = all_files(recordings_of(wanted, recordings)).selectExpr(
+        "file_path", f"{wav.base64_text('file_content')} AS audio_base64"
+    )
+    return union_all([encoded, not_yet_in(wanted.select("file_path").distinct(), all_files(recordings))])
 
 
 def latest_recording_per_speaker(recordings: DataFrame) -> DataFrame:
@@ -85,37 +91,46 @@ def not_yet_in(rows: DataFrame, later_layer: DataFrame) -> DataFrame:
     return skew_join(rows, later_layer.select("file_path").distinct(), "file_path", "left_anti")
 
 
-def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A part of ``files`` that includes its subset ``wanted``, chosen by a filter that reaches the scan.
-
-    A join would discard the other files only after loading their audio. Filtering on the wanted
-    files' period, and on their exact times if they are few, skips files and row groups unread.
-    """
-    if not is_large(files):
-        return files
-    micros = "unix_micros(modified_time)"
-    few = collect_at_most(wanted.selectExpr(micros), MAX_LISTED_FILES)
-    if few is None:
-        times = wanted.selectExpr(f"min({micros})", f"max({micros})").first()
-    else:
-        times = [time for (time,) in few] or [0]
-        files = files.where(f"{micros} IN ({', '.join(map(str, times))})")
-    return files.where(f"modified_time BETWEEN timestamp_micros({min(times)}) AND timestamp_micros({max(times)})")
-
+def recordings_of(rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The ``recordings`` that ``rows`` name in their ``file_path``. No audio is shuffled to find them."""
+    return union_all([recordings.limit(0), *recordings_in_slices(rows, recordings)])
 
-def files_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``files`` that ``rows`` name in their ``file_path``, loading as few others as possible."""
-    wanted = rows.select("file_path").distinct()
-    return match_keys(narrowed_to(files, files.join(wanted, "file_path")), wanted)
 
+def recordings_in_slices(rows: DataFrame, recordings: DataFrame) -> Iterator[DataFrame]:
+    """``recordings_of``, in as many parts as it takes to broadcast the wanted paths.
 
-def _headers(files: DataFrame) -> DataFrame:
-    """``files`` with only as much content as ``with_duration`` reads, so that no audio is shuffled."""
-    return files.withColumn("file_content", files.file_content.substr(1, wav.HEADER_BYTES))
-
-
-def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Bronze rows for the WAV files that have none. The call id is a hash of the path, so reruns agree."""
+    A join would discard the other files only after loading their audio. Filtering on the wanted
+    files' period, and on their paths if they are few, skips files and row groups unread.
+    """
+    listing = recordings.selectExpr(f"{paths.without_scheme('source_path')} AS file_path", "*")
+    listed = skew_join(listing, rows.select("file_path").distinct(), "file_path", "left_semi")
+    for wanted in in_slices(listed.selectExpr("unix_micros(modified_time) AS micros", "source_path"), ["micros"]):
+        few = collect_at_most(wanted, MAX_LISTED_FILES)
+        if few is None:
+            times = wanted.selectExpr("min(micros)", "max(micros)").first()
+            chosen = recordings.join(F.broadcast(wanted), "source_path", "left_semi")
+        else:
+            times = [file.micros for file in few]
+            chosen = recordings.where(f"source_path IN ({literals(file.source_path for file in few)})")
+        yield chosen.where(f"modified_time BETWEEN timestamp_micros({min(times)}) AND timestamp_micros({max(times)})")
+
+
+def measure(rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The files that ``rows`` name, with ``call_duration_seconds``. Of a file in a folder, only the header is read."""
+    if is_large(recordings) and "file_uri" not in recordings.columns:
+        return with_duration(all_files(recordings_of(rows, recordings)))
+    headers = all_files(recordings).withColumn("file_content", F.substring("file_content", 1, wav.HEADER_BYTES))
+    wanted = skew_join(headers, rows.select("file_path").distinct(), "file_path")
+    if "file_uri" in wanted.columns:
+        wanted = wanted.withColumn("file_content", file_reader(wav.HEADER_BYTES)("file_uri")).drop("file_uri")
+    return with_duration(wanted)
+
+
+def new_call_metadata(recordings: DataFrame, bronze: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """Bronze rows for the WAV files, or for the ``arrivals``, that have none.
+
+    The call id is a hash of the path, so reruns agree.
+    """
     registered = named(
         call_id="left(sha2(file_path, 256), 32)",
         agent_id=paths.agent_id("filename"),
@@ -123,18 +138,16 @@ def new_call_metadata(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
         call_timestamp="modified_time",
         ingested_at="current_timestamp()",
     )
-    files = _headers(wav_files(recordings))
-    new_files = not_yet_in(narrowed_to(files, not_yet_in(files, bronze)), bronze)
-    return with_duration(new_files).select("*", *registered).selectExpr(*BRONZE.columns)
+    new_files = not_yet_in(wav_files(recordings) if arrivals is None else arrivals, bronze)
+    return measure(new_files, recordings).select("*", *registered).selectExpr(*BRONZE.columns)
 
 
-def backfill_durations(bronze: DataFrame, recordings: DataFrame) -> DataFrame:
-    """``bronze`` with missing durations filled in from headers, and each row's ``outcome``."""
-    files = files_of(bronze.where("call_duration_seconds IS NULL"), _headers(all_files(recordings)))
-    measured = with_duration(files).selectExpr("file_path", "call_duration_seconds AS measured")
+def backfill_durations(bronze: DataFrame, measured: DataFrame) -> DataFrame:
+    """``bronze`` with missing durations filled in from those that were ``measured``, and each row's ``outcome``."""
     filled = {name: name for name in bronze.columns} | {
         "call_duration_seconds": "coalesce(call_duration_seconds, measured)",
         "outcome": """CASE WHEN call_duration_seconds IS NOT NULL THEN 'kept'
             WHEN measured IS NOT NULL THEN 'resolved' ELSE 'unresolved' END""",
     }
-    return skew_join(bronze, measured, "file_path", "left").select(*named(**filled))
+    durations = measured.selectExpr("file_path", "call_duration_seconds AS measured")
+    return skew_join(bronze, durations, "file_path", "left").select(*named(**filled))

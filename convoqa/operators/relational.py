@@ -1,6 +1,6 @@
 """Relational building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -12,6 +12,7 @@ from convoqa.session import is_large, materialize
 Order = Sequence[Column | str]
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 # Spark numbers a partition's rows in the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = 33
@@ -31,16 +32,30 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 
 
 def counted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """A join that counts the narrow ``lookup`` side first, and broadcasts it only if it has few enough rows.
+    """A join that measures the ``lookup`` side first, and broadcasts it only if it has few enough rows and bytes.
 
     Adaptive execution learns that a side is small only after it has begun to shuffle the other.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_KEYS:
+    widths = (f"coalesce(octet_length(string({name})), 0)" for name in lookup.columns)
+    count, size = lookup.selectExpr("count(*)", f"coalesce(sum(0L + {' + '.join(widths)}), 0)").first()
+    if count <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
     return skew_join(rows, lookup.hint("merge"), on, how)
 
 
+def in_slices(keys: DataFrame, order: Order, size: int | None = None) -> Iterator[DataFrame]:
+    """The narrow ``keys`` in consecutive, non-empty slices, each small enough to broadcast.
+
+    This serves rows that are too heavy to shuffle, however many of them are wanted.
+    """
+    keys, size = materialize(keys), size or MAX_BROADCAST_KEYS
+    total = keys.count()
+    numbered = number_rows(keys, order) if total > size else keys.withColumn("place", F.lit(1))
+    for before in range(0, total, size):
+        yield numbered.where(f"place > {before} AND place <= {before + size}").drop("place")
+
+
 def match_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` that match ``wanted`` in all its columns or, with ``left_anti``, those that do not.
 

@@ -58,16 +58,13 @@ NOT_EXTREME = Scorer("score_not_extreme", "coalesce(score NOT IN (1, 5), true)",
 EVALUATION_SCORERS = (*map(guideline_scorer, prompts.CONDUCT_GUIDELINES), *RULE_SCORERS)
 
 
-def eval_dataset(scorecard: DataFrame, context: int | None = JUDGE_CONTEXT) -> DataFrame:
-    """Each transcript as the judge will see it, with the scores expected of it.
-
-    ``was_cut`` marks those that exceed the judge's ``context``; None means that it has no limit.
-    """
+def eval_dataset(scorecard: DataFrame) -> DataFrame:
+    """Each whole transcript, whether it ``exceeds_judge_context``, and the scores expected of it."""
     return scorecard.select(
         "interaction_id",
         *named(
-            transcript="full_transcript" if context is None else f"left(full_transcript, {context})",
-            was_cut="false" if context is None else f"length(full_transcript) > {context}",
+            transcript="full_transcript",
+            exceeds_judge_context=f"length(full_transcript) > {JUDGE_CONTEXT}",
             expected_score="bround(overall_qa_score)",
             **{f"expected_{criterion}": f"{criterion}_score" for criterion in CALIBRATED_CRITERIA},
             expected_summary="call_summary",
@@ -75,9 +72,16 @@ def eval_dataset(scorecard: DataFrame, context: int | None = JUDGE_CONTEXT) -> D
     )
 
 
-def rescore(dataset: DataFrame, judge: Backend, guidelines: Sequence[prompts.Prompt] = ()) -> DataFrame:
-    """An ``eval_dataset`` with the judge's own ``score`` and ``summary``, and its reply to each guideline."""
-    asked = judge.ask(dataset, "interaction_id", "transcript", [prompts.RESCORE, *guidelines])
+def rescore(
+    dataset: DataFrame, judge: Backend, guidelines: Sequence[prompts.Prompt] = (), context: int | None = None
+) -> DataFrame:
+    """An ``eval_dataset`` with the judge's own ``score`` and ``summary``, and its reply to each guideline.
+
+    The judge gets whole transcripts, unless it has a ``context`` of so many characters; ``was_cut`` then tells.
+    """
+    seen = "transcript" if context is None else f"left(transcript, {context})"
+    marked = dataset.selectExpr("*", f"{'false' if context is None else f'length(transcript) > {context}'} AS was_cut")
+    asked = judge.ask(marked, "interaction_id", seen, [prompts.RESCORE, *guidelines])
     return parse_rescores(spread(asked), prompts.RESCORE.reply_column)
 
 
@@ -85,7 +89,8 @@ def apply_scorers(rescored: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """Each call with a verdict and a ``<scorer>_rationale`` column per scorer."""
     verdicts = {scorer.name: scorer.passed for scorer in scorers}
     rationales = {f"{scorer.name}_rationale": scorer.rationale for scorer in scorers}
-    return rescored.select("interaction_id", "expected_score", *named(judge_score="score", **verdicts, **rationales))
+    outcomes = named(judge_score="score", **verdicts, **rationales)
+    return rescored.select("interaction_id", "was_cut", "expected_score", *outcomes)
 
 
 def pass_rates(verdicts: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scoring stitched conversations with a model, and reading what it replies."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from convoqa.session import spread
 from convoqa.sources.tables import SCORECARD
 from convoqa.vocabulary import SENTIMENTS, SUMMARY_WORDS
 
+log = logging.getLogger(__name__)
+
 
 def with_reply_document(rows: DataFrame, reply: str) -> DataFrame:
     """``rows`` with the JSON ``span`` of the column ``reply``, and the ``document`` that it parses to."""
@@ -106,7 +110,10 @@ def describe_conversations(conversations: DataFrame, cues: DataFrame, annotator:
         .selectExpr("*", f"{shortened(summary, SUMMARY_WORDS)} AS call_summary")
         .drop("hits", "agent_turns", "matters")
     )
-    described = with_redaction(described, "full_transcript", Lexicon(cues, "person")).drop("masks")
+    persons = Lexicon(cues, "person")
+    if annotator is None and not persons.labels("person"):
+        log.warning("There are no 'person' cues and no annotator, so names stay in the redacted transcripts.")
+    described = with_redaction(described, "full_transcript", persons).drop("masks")
     return described if annotator is None else _annotated(described, lexicon, annotator)
 
 

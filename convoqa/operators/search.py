@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import named
-from convoqa.functions.text import word_count_norm, words
+from convoqa.functions.text import word_counts, words
 from convoqa.models.embedding import Embedder
 from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
-from convoqa.operators.questions import meets_filters, request_filters
-from convoqa.operators.relational import first_per_key, match_keys, skew_join, top_k_per_key
+from convoqa.operators.questions import FILTERS, request_filters, with_filters_met
+from convoqa.operators.relational import counted_join, first_per_key, match_keys, skew_join, top_k_per_key
 from convoqa.session import materialize, spread
 from convoqa.sources.tables import GOLD
 
@@ -25,7 +25,7 @@ INDEX_METADATA = (
     "coaching_notes",
     "requires_human_review",
 )
-INDEX_COLUMNS = ("file_path", *INDEX_METADATA, "embedding", "text_hash", "row_hash")
+INDEX_COLUMNS = ("file_path", *INDEX_METADATA, "embedding", "text_hash", "row_hash", "evaluated_at")
 
 _EVIDENCE = ("filename", "agent_id", "overall_qa_score", "sentiment", "call_category")
 _ROW_VALUES = ", ".join("unix_micros(evaluated_at)" if name == "evaluated_at" else name for name in GOLD.columns)
@@ -35,13 +35,14 @@ _NEEDS_EMBEDDING = "sync_action IN ('insert', 'reembed')"
 
 def current_assessments(gold: DataFrame) -> DataFrame:
     """Each file's latest assessment; among equally recent ones, the smallest row."""
-    return spread(first_per_key(gold.selectExpr(*GOLD.columns), ["file_path"], ["-unix_micros(evaluated_at)"]))
+    current = first_per_key(gold.selectExpr(*GOLD.columns), ["file_path"], ["-unix_micros(evaluated_at)"])
+    return spread(current, "file_path")
 
 
 def _fingerprinted(gold: DataFrame) -> DataFrame:
     """The current assessments, with hashes that tell whether their text or anything else has changed."""
     hashes = named(text_hash="sha2(transcription, 256)", row_hash=_ROW_HASH)
-    return current_assessments(gold).select("file_path", *INDEX_METADATA, "transcription", *hashes)
+    return current_assessments(gold).select("file_path", *INDEX_METADATA, "transcription", "evaluated_at", *hashes)
 
 
 def index_entries(gold: DataFrame, embed: Embedder) -> DataFrame:
@@ -82,31 +83,45 @@ def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
 
 
 def search_index(index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5) -> DataFrame:
-    """The ``k`` index entries nearest to the embedding of each ``request_text``, with their metadata."""
-    questions = embed(requests.select("request_id", "request_text"), "request_text").select("request_id", "embedding")
-    hits = materialize(nearest_vectors(index.select("file_path", "embedding"), questions, k))
-    cited = match_keys(index, hits.select("file_path"))
-    return skew_join(hits, cited, "file_path").selectExpr(*hits.columns, *_EVIDENCE)
+    """For each request, the ``k`` index entries within its filters that lie nearest to its text's embedding."""
+    compared = ["embedding", *named(**FILTERS)]
+    questions = embed(requests, "request_text").select("request_id", *compared)
+    hits = nearest_vectors(index.select("file_path", *compared), questions, k, list(FILTERS))
+    return _with_evidence(hits, match_keys(index, hits.select("file_path")))
 
 
 def search_calls(gold: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:
-    """For each request, the ``k`` calls within its filters whose word counts are most like its text's.
+    """For each request, the ``k`` calls within its filters whose word counts are most like its text's."""
+    hits = materialize(best_matches(current_assessments(gold), requests, k))
+    return _with_evidence(hits, current_assessments(match_keys(gold, hits.select("file_path"))))
 
-    Requests meet calls through the words they share, so a call that shares none costs nothing.
+
+def best_matches(calls: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """The ranks and similarities of ``search_calls``.
+
+    A request meets a call once for each distinct word they share, and only if the call meets its
+    filters. While the requests can be broadcast, each task ranks its own calls and passes on its best.
     """
-    asked = _word_rows(requests, "request_text", "request_id", f"{request_filters()} AS filters")
-    spoken = _word_rows(current_assessments(gold), "transcription", "* EXCEPT (transcription)")
+    filtered = requests.selectExpr("request_id", "request_text", f"{request_filters()} AS filters")
+    asked = _with_counts(filtered, "request_text").selectExpr("request_id", "filters", "norm", "inline(counts)")
+    asked = asked.withColumnsRenamed({"norm": "request_norm", "uses": "request_uses"})
+    candidates = with_filters_met(_with_counts(calls.select("file_path", "transcription", *FILTERS), "transcription"))
+    spoken = counted_join(candidates, filtered.select("filters").distinct(), "filters")
+    cosine = f"round(sum(uses * request_uses) / (norm * request_norm), {SIMILARITY_PLACES})"
     scored = (
-        skew_join(spoken, asked.withColumnRenamed("norm", "request_norm"), "word")
-        .where(meets_filters("filters"))
-        .groupBy("request_id", "request_norm", "file_path", "norm", *_EVIDENCE)
-        .agg(*named(similarity=f"round(count(*) / (norm * request_norm), {SIMILARITY_PLACES})"))
+        counted_join(spoken.selectExpr("file_path", "filters", "norm", "inline(counts)"), asked, ["filters", "word"])
+        .groupBy("request_id", "request_norm", "file_path", "norm")
+        .agg(*named(similarity=cosine))
     )
     best = top_k_per_key(scored, ["request_id"], [F.desc("similarity"), "file_path"], k, "hit_rank")
-    return best.selectExpr("request_id", "hit_rank", "file_path", "similarity", *_EVIDENCE)
+    return best.select("request_id", "hit_rank", "file_path", "similarity")
+
+
+def _with_counts(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the word ``counts`` of ``text`` in its place, and their ``norm``."""
+    counted = rows.selectExpr(f"* EXCEPT ({text})", f"explode(array({word_counts(words(text))})) AS counts")
+    return counted.selectExpr("*", "sqrt(aggregate(counts.uses, 0L, (total, uses) -> total + uses * uses)) AS norm")
 
 
-def _word_rows(rows: DataFrame, text: str, *kept: str) -> DataFrame:
-    """One row per occurrence of a ``word`` in ``text``, with the ``norm`` of the text's word counts."""
-    counted = rows.selectExpr(*kept, f"{words(text)} AS words").selectExpr("*", f"{word_count_norm('words')} AS norm")
-    return counted.selectExpr("* EXCEPT (words)", "explode_outer(words) AS word")
+def _with_evidence(hits: DataFrame, calls: DataFrame) -> DataFrame:
+    return skew_join(hits, calls, "file_path").selectExpr(*hits.columns, *_EVIDENCE)

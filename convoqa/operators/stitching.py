@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from convoqa.functions.expressions import named
 from convoqa.functions.numbers import mean
 from convoqa.functions.transcript import rendered_line
-from convoqa.operators.relational import number_rows, skew_join, top_k, top_k_per_key
-from convoqa.session import spread
+from convoqa.operators.relational import match_keys, number_rows, skew_join, top_k, top_k_per_key
+from convoqa.session import materialize, spread
 
 # Lines that disagree on any of these belong to different conversations.
 CALL_KEY = ("interaction_id", "direction", "transcript_duration", "transcript_start_time", "transcript_end_time")
@@ -26,21 +26,28 @@ def stitch_transcripts(lines: DataFrame, segment_lines: int = SEGMENT_LINES) ->
     """One row per call, with its ``full_transcript`` in line order and its ``num_utterances``.
 
     A line without speaker or text is counted but not shown. Lines are sorted within their call, so
-    an ordinary call costs one shuffle. Whatever follows the first ``segment_lines`` lines of a very
-    long call is first stitched in segments on other tasks, and reaches the call's task as text.
+    an ordinary call costs one shuffle. Ids are counted first, and a call with more than
+    ``segment_lines`` rows is sorted and stitched in segments on many tasks, which reach its own as text.
     """
-    rendered = _rendered(lines).selectExpr("*", "1L AS line_count")
-    in_first_segment = f"line_num < {segment_lines} OR line_num IS NULL"
-    later_segments = (
-        rendered.where(f"line_num >= {segment_lines}")
-        .groupBy(*CALL_KEY, *named(segment=f"line_num DIV {segment_lines}"))
-        .agg(*named(first_line="min(line_num)", segment_text=_IN_ORDER, line_count="sum(line_count)"))
-        .selectExpr(*CALL_KEY, "first_line AS line_num", "nullif(segment_text, '') AS text", "line_count")
-    )
-    pieces = rendered.where(in_first_segment).unionByName(later_segments)
+    pieces = _rendered(lines).selectExpr("*", "1L AS line_count")
+    long_calls = lines.groupBy("interaction_id").count().where(f"count > {segment_lines}").select("interaction_id")
+    if not long_calls.isEmpty():
+        long_calls = materialize(long_calls)
+        segments = stitch_segments(match_keys(pieces, long_calls), segment_lines)
+        pieces = match_keys(pieces, long_calls, "left_anti").unionByName(segments)
     return pieces.groupBy(*CALL_KEY).agg(*named(full_transcript=_IN_ORDER, num_utterances="sum(line_count)"))
 
 
+def stitch_segments(pieces: DataFrame, segment_lines: int) -> DataFrame:
+    """Rendered lines joined, up to ``segment_lines`` consecutive ones at a time, however their numbers repeat."""
+    return (
+        number_rows(pieces, [*CALL_KEY, "line_num", "text"])
+        .groupBy(*CALL_KEY, *named(segment=f"place DIV {segment_lines}"))
+        .agg(*named(segment_text=_IN_ORDER, line_count="count(*)"))
+        .selectExpr(*CALL_KEY, "segment AS line_num", "nullif(segment_text, '') AS text", "line_count")
+    )
+
+
 def _rendered(lines: DataFrame) -> DataFrame:
     text = rendered_line("date_time", "participant_type", "transcribed_text")
     return lines.selectExpr(*CALL_KEY, "line_num", f"{text} AS text")

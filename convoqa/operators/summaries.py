@@ -1,123 +1,98 @@
-"""Summarising calls, and checking stored summaries against their calls."""
+"""Summarising calls, and checking summaries against their calls. No call's result depends on another call."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, literals, named
+from convoqa.functions import judgements
+from convoqa.functions.expressions import literal, named
 from convoqa.functions.masking import without_identifiers
 from convoqa.functions.numbers import half_up, on_scale, weighted_mean
-from convoqa.functions.phrases import any_of
 from convoqa.functions.replies import yes_or_no
-from convoqa.functions.text import (
-    WORD_CHARACTERS,
-    WORD_END,
-    WORD_START,
-    folded,
-    sentences,
-    shortened,
-    words,
-    words_as_written,
-)
+from convoqa.functions.text import WORD_CHARACTERS, long_words, sentences, shortened, words
 from convoqa.models import prompts
-from convoqa.models.backends import Backend
+from convoqa.models.backends import Backend, NoModel
+from convoqa.models.lexicon import Lexicon
+from convoqa.models.offline import TOPICAL_TASKS
 from convoqa.operators.call_cues import BY_AGENT, BY_CALLER
-from convoqa.session import materialize
+from convoqa.operators.relational import latest_per_key, rows_per_label, skew_join
+from convoqa.session import spread
 from convoqa.vocabulary import SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
 
-# Shares of all spoken words. Commoner words are grammar and courtesy; rarer ones are slips.
-_TOPICAL_SHARE = (1 / 20_000, 1 / 700)
 
-# A word belongs to the summariser's own phrasing if it makes up at least this share of all summary
-# words, and the transcript lacks it in at least this share of its uses.
-_PHRASING_SHARE = 1 / 2_000
-_PHRASING_ABSENCE = 0.2
-
-
-def summarize_calls(lines: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFrame:
+def summarize_calls(lines: DataFrame, cues: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFrame:
     """Each call's ``call_summary``: the caller's most telling sentence, and the agent's if it fits.
 
-    Every sentence is weighed by its topical words, which are learned from the whole export. Early
-    sentences of the caller count for more, since that is where the reason for calling is given.
+    That is the first sentence with a cue of a category or topic, or else the one richest in long words.
     """
     spoken = lines.selectExpr("*", f"explode_outer({sentences('transcribed_text')}) AS sentence")
-    topical = f"regexp_count({folded('sentence')}, {literal(f'{WORD_START}{any_of(_topical_words(lines))}{WORD_END}')})"
-    weighed = spoken.selectExpr("*", f"IF(sentence RLIKE {literal(f'[{WORD_CHARACTERS}]')}, {topical}, NULL) AS weight")
+    weight = f"""CASE WHEN size(hits) > 0 THEN double('inf')
+        WHEN sentence RLIKE {literal(f"[{WORD_CHARACTERS}]")} THEN {long_words("sentence")} END"""
+    weighed = Lexicon(cues, *TOPICAL_TASKS).with_hits(spoken, "sentence").selectExpr("*", f"{weight} AS weight")
 
-    def best(speaker: str, weight: str) -> str:
-        sentence = f"max(IF({speaker} AND weight >= 0, struct({weight}, -line_num, sentence), NULL)).sentence"
+    def best(speaker: str) -> str:
+        sentence = f"max(IF({speaker} AND weight >= 0, struct(weight, -line_num, sentence), NULL)).sentence"
         return shortened(without_identifiers(sentence), max_words - 1)
 
     chosen = weighed.groupBy("interaction_id").agg(
-        *named(
-            caller=f"concat('Caller: ', {best(BY_CALLER, 'weight / greatest(line_num, 1)')})",
-            agent=f"concat('Agent: ', {best(BY_AGENT, 'weight')})",
-        )
+        *named(caller=f"concat('Caller: ', {best(BY_CALLER)})", agent=f"concat('Agent: ', {best(BY_AGENT)})")
     )
     both = "concat(caller, ' ', agent)"
     summary = f"coalesce(IF({shortened(both, max_words)} = {both}, {both}, NULL), caller, agent, 'Nobody spoke.')"
     return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
 
 
-def _topical_words(lines: DataFrame) -> list[str]:
-    """The words of middling frequency, other than numbers and names, which are mostly capitalised.
+def with_faithfulness(calls: DataFrame, summary: str, phrases: DataFrame, judge: Backend | None = None) -> DataFrame:
+    """``calls`` with the ``unsupported_words`` of the column ``summary``, and whether it is ``summary_faithful``.
 
-    Their lowest share bounds how many there can be.
+    A word is supported if ``full_transcript`` has it, or if it belongs to one of the allowed
+    ``phrases`` that the summary uses, whose evidence, if it needs any, is in the transcript. No
+    phrase excuses a number. A ``judge`` that answers has the last word. Without a summary or a
+    transcript, both results are null.
     """
-    spellings = lines.selectExpr(f"explode({words_as_written('transcribed_text')}) AS spelling")
-    spoken = spellings.groupBy("spelling").count()
-    uses = named(uses="sum(count)", plain_uses="sum(IF(spelling = lower(spelling), count, 0))")
-    counted = _with_share(spoken.groupBy(*named(word=folded("spelling"))).agg(*uses))
-    topical = counted.where(F.col("share").between(*_TOPICAL_SHARE))
-    return [row.word for row in topical.where("2 * plain_uses > uses AND word NOT RLIKE '[0-9]'").collect()]
-
-
-def _with_share(word_uses: DataFrame) -> DataFrame:
-    counted = materialize(word_uses)
-    return counted.withColumn("share", F.col("uses") / counted.selectExpr("sum(uses)").scalar())
+    roles = {"wording": {"phrase": "phrase"}, "evidence": {"phrase": "evidence"}}
+    kind = "IF(evidence IS NULL, 'neutral', 'paraphrase') AS cue_label"
+    cues = phrases.selectExpr("phrase_id AS cue_id", kind, rows_per_label("task", roles))
+    cues = cues.where(f"size({words('phrase')}) > 0")
+
+    request = rf"concat('Summary: ', {summary}, '\n\nTranscript:\n', full_transcript)"
+    asked = (judge or NoModel()).ask(calls, "interaction_id", request, [prompts.FAITHFULNESS])
+    proven = Lexicon(cues, "evidence").with_hits(asked, "full_transcript").withColumnRenamed("hits", "proofs")
+    paraphrases = "filter(hits, hit -> array_contains(proofs.cue_id, hit.cue_id))"
+    allowed = f"array_join(concat({judgements.hits_of('hits', 'wording', 'neutral')}, {paraphrases}).phrase, ' ')"
+    supported = f"concat({words('full_transcript')}, filter({words(allowed)}, word -> word NOT RLIKE '[0-9]'))"
+    unsupported = f"array_join(array_except({words(summary)}, {supported}), ',')"
+    verdict = named(
+        unsupported_words=f"IF({summary} IS NULL OR full_transcript IS NULL, NULL, {unsupported})",
+        summary_faithful=f"coalesce({yes_or_no(prompts.FAITHFULNESS.reply_column)}, unsupported_words = '')",
+    )
+    return Lexicon(cues, "wording").with_hits(proven, summary).select(*calls.columns, *verdict)
 
 
-def judge_faithfulness(scorecard: DataFrame, judge: Backend | None = None, tolerance: float = 1.0) -> DataFrame:
+def judge_faithfulness(
+    scorecard: DataFrame, phrases: DataFrame, judge: Backend | None = None, tolerance: float = 1.0
+) -> DataFrame:
     """For each scored call, whether its summary and its overall score are backed by the call itself.
 
-    ``unsupported_words`` are the numbers and longer words of the summary that the transcript lacks,
-    apart from the summariser's stock phrasing. The summary is faithful if there are none or, given a
-    ``judge``, if that says so. The overall score is consistent if it lies within ``tolerance`` of
-    the mean criterion score. What is missing is left unjudged, and fails nothing.
+    The overall score is consistent if it lies within ``tolerance`` of the mean criterion score.
+    What is missing is left unjudged, and fails nothing.
     """
-    if judge is None:
-        asked = scorecard.selectExpr("*", f"string(NULL) AS {prompts.FAITHFULNESS.reply_column}")
-    else:
-        evidence = r"concat('Summary: ', call_summary, '\n\nTranscript:\n', full_transcript)"
-        asked = judge.ask(scorecard, "interaction_id", evidence, [prompts.FAITHFULNESS])
-    claims = f"filter(array_distinct({words('call_summary')}), word -> length(word) > 3 OR word RLIKE '[0-9]')"
     usable_scores = ((on_scale(name), 1.0) for name in score_columns(TRANSCRIPT_CRITERIA))
-    compared = materialize(
-        asked.selectExpr(
-            "interaction_id",
-            "evaluated_at",
-            "overall_qa_score",
-            f"{half_up(weighted_mean(usable_scores), 2)} AS criteria_mean",
-            f"{yes_or_no(prompts.FAITHFULNESS.reply_column)} AS judge_agrees",
-            f"IF(call_summary IS NULL, NULL, {claims}) AS stated",
-            f"array_except(stated, {words('full_transcript')}) AS absent",
-        )
-    )
-    phrasing = f"cast(array({literals(_summary_phrasing(compared))}) AS array<string>)"
-    return compared.selectExpr(
+    return with_faithfulness(scorecard, "call_summary", phrases, judge).selectExpr(
         "interaction_id",
         "evaluated_at",
-        f"array_join(array_except(absent, {phrasing}), ',') AS unsupported_words",
-        "coalesce(judge_agrees, unsupported_words = '') AS summary_faithful",
+        "unsupported_words",
+        "summary_faithful",
         "overall_qa_score",
-        "criteria_mean",
+        f"{half_up(weighted_mean(usable_scores), 2)} AS criteria_mean",
         f"{half_up('abs(overall_qa_score - criteria_mean)', 2)} <= {tolerance} AS score_consistent",
         "(summary_faithful AND score_consistent) IS NOT FALSE AS passed",
     )
 
 
-def _summary_phrasing(compared: DataFrame) -> list[str]:
-    """The words with which the summariser habitually paraphrases. Their lowest share bounds their number."""
-    uses = compared.selectExpr("explode(stated) AS word", "absent").groupBy("word")
-    counted = _with_share(uses.agg(*named(uses="count(*)", absences="count_if(array_contains(absent, word))")))
-    habitual = counted.where(f"share >= {_PHRASING_SHARE} AND absences >= greatest(2, {_PHRASING_ABSENCE} * uses)")
-    return [row.word for row in habitual.collect()]
+def check_drafts(
+    drafts: DataFrame, scorecard: DataFrame, phrases: DataFrame, judge: Backend | None = None
+) -> DataFrame:
+    """Each proposed summary ``with_faithfulness`` to its call's latest transcript; unjudged if the call is unknown."""
+    calls = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
+    paired = skew_join(drafts, latest_per_key(calls, ["interaction_id"], ["evaluated_at"]), "interaction_id", "left")
+    checked = with_faithfulness(spread(paired), "draft_text", phrases, judge)
+    return checked.select("draft_id", "interaction_id", "model_name", "unsupported_words", "summary_faithful")

@@ -1,6 +1,7 @@
 """The audio flow: files become bronze metadata, silver transcripts, gold assessments and an index.
 
-Every stage finds its work by comparing stored tables, so it does only what is left to do.
+Every stage finds its work by comparing stored tables, so it does only what is left to do. Given
+``only``, a DataFrame with a ``file_path``, it leaves all other files alone.
 """
 
 import logging
@@ -9,29 +10,66 @@ from pyspark.sql import DataFrame
 
 from convoqa import sql_functions
 from convoqa.functions.expressions import named
-from convoqa.models.backends import Backend
+from convoqa.models.backends import Backend, NoModel
 from convoqa.models.defaults import default_rubrics
 from convoqa.models.embedding import Embedder, hashed_embedding
 from convoqa.models.rubric import Rubric
 from convoqa.operators import enrichment, reports, transcription
 from convoqa.operators import recordings as files
-from convoqa.operators.relational import match_keys, side_by_side
+from convoqa.operators.relational import match_keys, side_by_side, skew_join
 from convoqa.plans.indexing import sync_index
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import BRONZE, GOLD, RUBRIC, SEARCH_INDEX, SILVER, TRANSCRIPTION_LOG
+from convoqa.sources.tables import (
+    BRONZE,
+    GOLD,
+    RECORDINGS,
+    RUBRIC,
+    SEARCH_INDEX,
+    SILVER,
+    TRANSCRIPTION_LOG,
+    UNREADABLE_FILES,
+)
 
 log = logging.getLogger(__name__)
 
 FLOW_TABLES = (RUBRIC, BRONZE, SILVER, GOLD)
 
 
-def set_up(namespace: Namespace, rubrics: DataFrame | None = None) -> None:
-    """Create the flow's tables where missing, seed an empty rubric, and register the flow's SQL functions."""
+def set_up(
+    namespace: Namespace,
+    rubrics: DataFrame | None = None,
+    recordings: DataFrame | None = None,
+    speech: Backend | None = None,
+    model: Backend | None = None,
+) -> None:
+    """Create the flow's tables where missing, seed an empty rubric, and ``register_functions``."""
     for table in FLOW_TABLES:
         namespace.create(table)
     seed_rubric(namespace, rubrics)
-    sql_functions.register(namespace.spark, sql_functions.flow_functions(namespace))
+    register_functions(namespace, recordings, speech, model)
+
+
+def register_functions(
+    namespace: Namespace,
+    recordings: DataFrame | None = None,
+    speech: Backend | None = None,
+    model: Backend | None = None,
+) -> None:
+    """Give the SQL users of the namespace's session all ``sql_functions.AUDIO_FLOW_FUNCTIONS``.
+
+    Functions last as long as their session, so a later one calls this again. Without ``recordings``
+    they find no file, and without a model they give nulls and defaults.
+    """
+    spark = namespace.spark
+    recordings = spark.createDataFrame([], RECORDINGS.schema) if recordings is None else recordings
+    rubric = Rubric.load(namespace.read(RUBRIC), "audio")
+    functions = sql_functions.audio_functions(recordings, speech or NoModel(), model or NoModel(), rubric)
+    for table in (SILVER, GOLD):
+        namespace.create(table)
+    sql_functions.register(spark, [*functions, *sql_functions.flow_functions(namespace, recordings)])
+    if absent := sql_functions.missing(spark):
+        log.warning("These SQL functions are not registered: %s.", ", ".join(absent))
 
 
 def seed_rubric(namespace: Namespace, rubrics: DataFrame | None = None) -> None:
@@ -41,22 +79,30 @@ def seed_rubric(namespace: Namespace, rubrics: DataFrame | None = None) -> None:
         namespace.append(RUBRIC, offered.where("rubric_set = 'audio'"))
 
 
-def ingest_call_metadata(namespace: Namespace, recordings: DataFrame) -> DataFrame:
+def ingest_call_metadata(namespace: Namespace, recordings: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Register the WAV files that are not in bronze yet, and return the new rows."""
-    new_rows = materialize(files.new_call_metadata(recordings, namespace.read(BRONZE)))
+    new_rows = materialize(files.new_call_metadata(recordings, namespace.read(BRONZE), only))
     namespace.append(BRONZE, new_rows)
     return new_rows
 
 
 def backfill_durations(namespace: Namespace, recordings: DataFrame) -> DataFrame:
-    """Fill bronze's missing durations from the audio headers, and return its rows with their ``outcome``."""
-    merged = materialize(files.backfill_durations(namespace.read(BRONZE), recordings))
-    outcomes = merged.selectExpr("count_if(outcome = 'resolved')", "count_if(outcome = 'unresolved')")
-    resolved, unresolved = outcomes.first()
-    if resolved:
-        namespace.overwrite(BRONZE, merged.drop("outcome"))
-    log.info("Resolved %d missing durations; %d remain unresolved.", resolved, unresolved)
-    return merged
+    """Fill bronze's missing durations from the audio headers, and return its rows with their ``outcome``.
+
+    Only the months with a resolved row are rewritten, and an unreadable file is tried again only once it changes.
+    """
+    lacking = namespace.read(BRONZE).where("call_duration_seconds IS NULL")
+    listed = files.all_files(recordings).select(*UNREADABLE_FILES.columns)
+    hopeless = listed.join(namespace.read(UNREADABLE_FILES), UNREADABLE_FILES.columns)
+    measured = materialize(files.measure(files.not_yet_in(lacking, hopeless), recordings))
+    tried = materialize(files.backfill_durations(lacking, measured))
+    namespace.append(UNREADABLE_FILES, measured.where("call_duration_seconds IS NULL"))
+    resolved = tried.where("outcome = 'resolved'")
+    namespace.amend(BRONZE, resolved, lambda rows: files.backfill_durations(rows, measured).drop("outcome"))
+    outcomes = tried.selectExpr("count_if(outcome = 'resolved')", "count_if(outcome = 'unresolved')")
+    log.info("Resolved %d missing durations; %d remain unresolved.", *outcomes.first())
+    merged = skew_join(namespace.read(BRONZE), tried.select("call_id", "outcome"), "call_id", "left")
+    return merged.fillna({"outcome": "kept"})
 
 
 def transcribe_pending(
@@ -64,56 +110,73 @@ def transcribe_pending(
     speech: Backend,
     recordings: DataFrame | None = None,
     limit: int | None = None,
-    max_attempts: int = 3,
+    max_attempts: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Transcribe up to ``limit`` of the bronze files that are not in silver, and return the new silver rows.
 
-    Every attempt is logged. A file that has been rejected ``max_attempts`` times is skipped, so that
-    it cannot hold up the backlog; raise the number to give such files another try.
+    Every attempt is logged. A rejected file stays pending, behind those that were tried less often,
+    so that it cannot hold up the backlog. Give ``max_attempts`` to stop trying it at some point.
     """
-    return _transcribe_batch(namespace, speech, recordings, limit, max_attempts)[0]
+    return _transcribe_batch(namespace, speech, recordings, limit, max_attempts, only)[0]
 
 
 def transcribe_backlog(
     namespace: Namespace, speech: Backend, limit: int, recordings: DataFrame | None = None, max_attempts: int = 1
 ) -> DataFrame:
-    """Repeat ``transcribe_pending`` until nothing is left, and return the log of attempts."""
-    while _transcribe_batch(namespace, speech, recordings, limit, max_attempts)[1]:
+    """Repeat ``transcribe_pending`` until only rejects are left, and return the log of attempts."""
+    while _transcribe_batch(namespace, speech, recordings, limit, max_attempts, None)[1]:
         pass
     return namespace.read(TRANSCRIPTION_LOG)
 
 
 def _transcribe_batch(
-    namespace: Namespace, speech: Backend, recordings: DataFrame | None, limit: int | None, max_attempts: int
+    namespace: Namespace,
+    speech: Backend,
+    recordings: DataFrame | None,
+    limit: int | None,
+    max_attempts: int | None,
+    only: DataFrame | None,
 ) -> tuple[DataFrame, int]:
     """The silver rows that one run adds, and the number of files that it took on."""
-    bronze, silver, attempts = namespace.read(BRONZE), namespace.read(SILVER), namespace.read(TRANSCRIPTION_LOG)
+    bronze, silver = (_among(namespace.read(table), only) for table in (BRONZE, SILVER))
+    attempts = namespace.read(TRANSCRIPTION_LOG)
     rejects = attempts.where("outcome != 'transcribed'").groupBy("file_path").agg(*named(rejections="count(*)"))
-    settled = silver.select("file_path").union(rejects.where(f"rejections >= {max_attempts}").select("file_path"))
-    batch = transcription.next_batch(files.not_yet_in(bronze, settled), limit)
-    results = materialize(transcription.transcribe_files(batch, recordings, speech))
-    taken = results.count()
+    pending = skew_join(files.not_yet_in(bronze, silver), rejects, "file_path", "left").fillna({"rejections": 0})
+    if max_attempts is not None:
+        pending = pending.where(f"rejections < {max_attempts}")
+    batch = materialize(transcription.next_batch(pending, limit, setbacks="rejections"))
+    taken = batch.count()
     if not taken:
         return silver.limit(0), 0
 
+    results = transcription.transcribe_files(batch, recordings, speech)
     new_rows = transcription.silver_rows(bronze, results)
     namespace.append(SILVER, new_rows)
     run_number = attempts.selectExpr("coalesce(max(run_number), 0) + 1").scalar().alias("run_number")
-    attempt = named(attempt="int(coalesce(rejections, 0) + 1)")
-    namespace.append(TRANSCRIPTION_LOG, results.join(rejects, "file_path", "left").select("*", run_number, *attempt))
+    logged = results.join(batch, "file_path").select("*", run_number, *named(attempt="int(setbacks + 1)"))
+    namespace.append(TRANSCRIPTION_LOG, logged)
     log.info("Sent %d files to be transcribed.", taken)
     return new_rows, taken
 
 
+def _among(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else match_keys(rows, only.select("file_path"))
+
+
 def enrich_pending(
-    namespace: Namespace, model: Backend, limit: int | None = None, keep_unreadable: bool = True
+    namespace: Namespace,
+    model: Backend,
+    limit: int | None = None,
+    keep_unreadable: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Assess the transcripts of up to ``limit`` files that are not in gold, and return the new rows.
 
     A transcript whose rubric reply is missing or unreadable is stored with scores of 0, which lower
     every mean. Without ``keep_unreadable`` it stays pending for the next run instead.
     """
-    pending = enrichment.pending_enrichment(namespace.read(SILVER), namespace.read(GOLD))
+    pending = enrichment.pending_enrichment(_among(namespace.read(SILVER), only), namespace.read(GOLD))
     if limit is not None:
         pending = match_keys(pending, transcription.next_batch(pending, limit).select("file_path"))
     rubric = Rubric.load(namespace.read(RUBRIC), "audio")
@@ -131,7 +194,7 @@ def run_audio_flow(
     model: Backend,
     embed: Embedder = hashed_embedding,
     limit: int | None = None,
-    max_attempts: int = 3,
+    max_attempts: int | None = None,
 ) -> DataFrame:
     """Bring every layer of a namespace that has been set up to date, and return its ``flow_summary``."""
     ingest_call_metadata(namespace, recordings)

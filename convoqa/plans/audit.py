@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 Tables = DataFolder | Namespace
 
 LATEST_RESULTS_VIEW = "latest_check_results"
+LATEST_FAILURES_VIEW = "latest_check_failures"
 
-_FAILURES_LOGGED = 100
 _NAMING_COLUMNS = ("table_name", "column_name", "rubric_set", "check_name")
 
 
@@ -51,7 +51,7 @@ def run_audit(source: Tables, namespace: Namespace, suites: Iterable[str] = tupl
     """Run ``suites`` on the tables of ``source``, log the results, and return the ``audit_summary``.
 
     A suite whose table is missing is logged as skipped, and one that breaks as failed; neither
-    stops the others.
+    stops the others. Every failure is named in the log, and SQL users find them in a view.
     """
     results = union_all(run_together(source.spark, [partial(_run_suite, source, name) for name in suites]))
     namespace.append(CHECK_LOG, results.selectExpr("*", "current_timestamp() AS checked_at").coalesce(1))
@@ -62,9 +62,11 @@ def run_audit(source: Tables, namespace: Namespace, suites: Iterable[str] = tupl
             FROM {namespace.sql_name(CHECK_LOG)})
         WHERE age = 1""",
     )
-    for failure in results.where("status = 'FAIL'").take(_FAILURES_LOGGED):
+    latest = f"{namespace.name}.{LATEST_RESULTS_VIEW}"
+    namespace.create_view(LATEST_FAILURES_VIEW, f"SELECT * FROM {latest} WHERE status = 'FAIL'")
+    for failure in results.where("status = 'FAIL'").coalesce(1).toLocalIterator():
         log.warning("%s failed %s: %s", failure.suite, failure.check_name, failure.detail)
-    return audit_summary(namespace.spark.table(f"{namespace.name}.{LATEST_RESULTS_VIEW}"))
+    return audit_summary(namespace.spark.table(latest))
 
 
 def _run_suite(source: Tables, suite: str) -> DataFrame:

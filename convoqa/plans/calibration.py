@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoqa.learning.judge_calibration import apply_calibration
 from convoqa.models import prompts
 from convoqa.models.backends import Backend
 from convoqa.operators import agreement, scorers
-from convoqa.operators.relational import union_all
+from convoqa.operators.relational import match_keys, union_all
+from convoqa.plans.judge_tuning import current_prompt
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import JUDGED_CALLS, METRICS, REVIEW_QUEUE, VERDICTS
+from convoqa.sources.tables import JUDGE_CALIBRATION, JUDGED_CALLS, METRICS, REVIEW_DECISIONS, REVIEW_QUEUE, VERDICTS
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,19 @@ class GateClosed(Exception):
 
 
 def judge_scorecard(namespace: Namespace, scorecard: DataFrame, judge: Backend) -> DataFrame:
-    """Have the judge grade every call once, and store its grades for the gate and the review queue."""
-    namespace.overwrite(JUDGED_CALLS, agreement.judge_calls(scorecard, judge))
+    """Have the judge grade every call once, and store its raw and calibrated grades.
+
+    It gets the latest instructions stored in the namespace, and its verdicts go through the stored calibration.
+    """
+    judged = agreement.judge_calls(scorecard, judge, current_prompt(namespace))
+    namespace.overwrite(JUDGED_CALLS, apply_calibration(judged, namespace.read_if_any(JUDGE_CALIBRATION)))
     return namespace.read(JUDGED_CALLS)
 
 
 def record_quality_gate(namespace: Namespace, judged: DataFrame, min_percent: float = 0) -> DataFrame:
     """Add a calibration run to the metrics history and return its row.
 
-    A run whose figures equal the latest one's is a repeat of it, and takes its place.
+    A run whose figures equal the latest one's is a repeat of it, and takes its place and its pass rates.
     """
     runs = agreement.quality_gate(judged, min_percent=min_percent)
     history = namespace.find(METRICS)
@@ -37,6 +43,7 @@ def record_quality_gate(namespace: Namespace, judged: DataFrame, min_percent: fl
         run = materialize(runs)
         figures = run.drop("evaluated_at")
         if _latest(history).selectExpr(*figures.columns).first() == figures.first():
+            run = _latest(history).withColumn("evaluated_at", run.select("evaluated_at").scalar())
             history = history.exceptAll(_latest(history))
         runs = union_all([history, run])
     namespace.overwrite(METRICS, runs)
@@ -63,22 +70,23 @@ def enforce_gate(namespace: Namespace) -> DataFrame:
 
 
 def route_reviews(namespace: Namespace, judged: DataFrame) -> DataFrame:
-    """Rewrite the review queue and return it, largest disagreement first."""
-    counts = namespace.overwrite(
-        REVIEW_QUEUE, agreement.triage_queue(judged), queued="count(*)", high="count_if(review_priority = 'HIGH')"
-    )
+    """Rewrite the review queue, without the calls that are settled, and return it, largest disagreement first."""
+    queue, decisions = agreement.triage_queue(judged), namespace.find(REVIEW_DECISIONS)
+    if decisions is not None:
+        queue = match_keys(queue, decisions.select("interaction_id"), "left_anti")
+    counts = namespace.overwrite(REVIEW_QUEUE, queue, queued="count(*)", high="count_if(review_priority = 'HIGH')")
     log.info("Queued %(queued)d calls for review, %(high)d of them with high priority.", counts)
     return namespace.read(REVIEW_QUEUE).orderBy(F.desc("disagreement"), "interaction_id")
 
 
 def evaluate_scorers(
-    namespace: Namespace, scorecard: DataFrame, judge: Backend, context: int | None = scorers.JUDGE_CONTEXT
+    namespace: Namespace, scorecard: DataFrame, judge: Backend, context: int | None = None
 ) -> DataFrame:
     """Put the judge's grading of every call through the seven scorers, and return their pass rates.
 
     Each call's verdicts are stored, and the rates are added to the latest calibration run.
     """
-    rescored = scorers.rescore(scorers.eval_dataset(scorecard, context), judge, prompts.CONDUCT_GUIDELINES)
+    rescored = scorers.rescore(scorers.eval_dataset(scorecard), judge, prompts.CONDUCT_GUIDELINES, context)
     namespace.overwrite(VERDICTS, scorers.apply_scorers(rescored, scorers.EVALUATION_SCORERS))
     rates = materialize(scorers.pass_rates(namespace.read(VERDICTS), scorers.EVALUATION_SCORERS))
     update_latest_metrics(namespace, {f"{rate.scorer}_mean": rate.pass_rate for rate in rates.collect()})

@@ -24,19 +24,26 @@ def build_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_
 
 
 def sync_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_embedding) -> DataFrame:
-    """Make the index match ``gold``, building it if need be, and return each file's ``sync_action``."""
+    """Make the index match ``gold``, building it if need be, and return each file's ``sync_action``.
+
+    Only the months in which an entry changes are rewritten.
+    """
     index = namespace.find(SEARCH_INDEX)
     if index is None:
         return build_index(namespace, gold, embed).selectExpr("file_path", "'insert' AS sync_action")
     revisited = materialize(search.files_to_revisit(index, gold))
     changes = materialize(search.index_changes(match_keys(index, revisited), match_keys(gold, revisited)))
-    left_alone = match_keys(index, revisited, "left_anti")
     actions = Counter(dict(changes.where("sync_action != 'unchanged'").groupBy("sync_action").count().collect()))
+    size = index.count()
     if actions:
-        synced = left_alone.unionByName(search.apply_index_changes(changes, embed))
-        size = namespace.overwrite(SEARCH_INDEX, synced, entries="count(*)")["entries"]
-        log.info("The index went from %d to %d entries.", size - actions["insert"] + actions["delete"], size)
-    else:
-        log.info("The index is up to date, with %d entries.", index.count())
+        current = materialize(search.apply_index_changes(changes.where("sync_action != 'unchanged'"), embed))
+        stale = changes.where("sync_action NOT IN ('insert', 'unchanged')").select("file_path")
+        if actions.keys() == {"insert"}:
+            namespace.append(SEARCH_INDEX, current)
+        else:
+            touched = match_keys(index, stale).unionByName(current)
+            namespace.amend(SEARCH_INDEX, touched, lambda old: match_keys(old, stale, "left_anti").unionByName(current))
+    log.info("The index went from %d to %d entries.", size, size + actions["insert"] - actions["delete"])
+    left_alone = match_keys(namespace.read(SEARCH_INDEX), revisited, "left_anti")
     unchanged = left_alone.selectExpr("file_path", "'unchanged' AS sync_action")
     return unchanged.unionByName(changes.select("file_path", "sync_action"))

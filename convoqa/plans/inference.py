@@ -5,82 +5,100 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import literal, named
 from convoqa.models.backends import Backend, FallibleBackend
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import latest_per_key, match_keys, rows_per_label, skew_join
-from convoqa.session import materialize
+from convoqa.operators.relational import counted_join, in_slices, latest_per_key, match_keys, rows_per_label, skew_join
+from convoqa.session import materialize, store
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_STORE
 
 _KEY = ["subject_id", "task", "request_hash"]
 
 
-def _with_request_hash(rows: DataFrame, backend: FallibleBackend, instructions: str, content: str) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({literal(backend.name)}, {instructions}, {content}) AS request_hash")
-
-
 def run_inference(
     namespace: Namespace, requests: DataFrame, backend: FallibleBackend, max_attempts: int = 3, pause_seconds: float = 0
 ) -> DataFrame:
     """Each distinct request with its ``attempts``, and either its ``reply`` or its last ``error_code``.
 
-    Requests go out in waves. Each wave is stored before the next one resends its failures, and only
-    what is not stored yet is sent, so a rerun costs nothing; raise ``max_attempts`` to give the
-    failures another try. A request counts as new if its model, instructions or content have changed.
+    No request is tried more than ``max_attempts`` times in all, so a rerun costs nothing; raise the
+    number to give the failures another try.
     """
-    keyed = _with_request_hash(requests, backend, "instructions", "content")
-    for attempt in range(1, max_attempts + 1):
-        due = _due(keyed, namespace.read(REPLY_STORE), attempt)
-        if due is None:
-            continue
-        if attempt > 1:
-            time.sleep(pause_seconds)
-        answered = backend.send(due.distinct(), attempt)
-        outcome = named(
-            reply="nullif(reply, '')",
-            error_code="IF(reply != '', NULL, coalesce(error_code, 'empty_reply'))",
-            attempt=str(attempt),
-        )
-        namespace.append(REPLY_STORE, answered.select(*_KEY, *outcome))
+    stored = StoredBackend(backend, namespace, max_attempts, pause_seconds, retry_each_run=False)
+    return stored.outcomes(stored.with_request_hash(_set_aside(requests, "content")))
 
-    last_attempts = latest_per_key(namespace.read(REPLY_STORE), _KEY, ["attempt"])
-    outcomes = last_attempts.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
-    return match_keys(outcomes, keyed.selectExpr(*_KEY))
 
-
-def _due(requests: DataFrame, stored: DataFrame, attempt: int) -> DataFrame | None:
-    """The requests for which ``attempt`` is the next one to make; None if there cannot be any."""
-    made = stored.where(f"attempt = {attempt}").selectExpr(*_KEY)
-    if attempt == 1 and made.isEmpty():
-        return requests
-    candidates = requests if attempt == 1 else stored.where(f"attempt = {attempt - 1} AND reply IS NULL")
-    keys = materialize(candidates.selectExpr(*_KEY).distinct().join(made, _KEY, "left_anti"))
-    return None if keys.isEmpty() else match_keys(requests, keys)
+def _set_aside(rows: DataFrame, content: str) -> DataFrame:
+    """``rows`` computed and hashed once, and numbered so that they can be picked out where they lie."""
+    marks = named(content_hash=f"xxhash64({content})", row_id="monotonically_increasing_id()")
+    return store(rows.select("*", *marks), "requests")
 
 
 @dataclass(frozen=True)
 class StoredBackend(Backend):
-    """Puts the questions of any job through ``run_inference``, so that they are retried and remembered."""
+    """Retries the questions of any job, and remembers the replies.
+
+    Requests go out in waves, and each wave is stored before the next one resends its failures. A
+    request counts as new if its model, instructions or content have changed. One that is still
+    unanswered gets ``max_attempts`` more tries in every run, unless ``retry_each_run`` is off.
+    What is due is worked out on hashes alone, so content is never shuffled.
+    """
 
     backend: FallibleBackend
     namespace: Namespace
     max_attempts: int = 3
     pause_seconds: float = 0
+    retry_each_run: bool = True
+
+    @property
+    def name(self) -> str:
+        return self.backend.name
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        tasks = rows_per_label("task", {task: {"instructions": literal(wording)} for task, wording in prompts})
-        requests = rows.selectExpr(f"{subject} AS subject_id", tasks, f"{content} AS content")
-        outcomes = run_inference(self.namespace, requests, self.backend, self.max_attempts, self.pause_seconds)
-        for prompt in prompts:
-            asked = _with_request_hash(rows, self.backend, literal(prompt.instructions), content)
-            answers = outcomes.where(f"task = {literal(prompt.task)}").selectExpr(
-                f"subject_id AS {subject}", "request_hash", f"reply AS {prompt.reply_column}"
-            )
-            rows = skew_join(asked, answers, [subject, "request_hash"], "left").drop("request_hash")
-        return rows
+        numbered = _set_aside(rows, content)
+        tasks = rows_per_label("task", {prompt.task: {"instructions": prompt.wording} for prompt in prompts})
+        requests = self.with_request_hash(
+            numbered.selectExpr(f"{subject} AS subject_id", tasks, f"{content} AS content", "content_hash", "row_id")
+        )
+        replies = {prompt.reply_column: f"max(IF(task = {literal(prompt.task)}, reply, NULL))" for prompt in prompts}
+        answered = skew_join(requests.select("row_id", *_KEY), self.outcomes(requests), _KEY)
+        pivoted = answered.groupBy("row_id").agg(*named(**replies))
+        return counted_join(numbered, pivoted, "row_id", "left").selectExpr(*rows.columns, *replies)
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         """An expression cannot write to a table, so calls from SQL go straight to the model."""
         return self.backend.reply(prompt, subject, content)
+
+    def with_request_hash(self, requests: DataFrame) -> DataFrame:
+        """``requests`` with the hash under which this model's replies to them are stored."""
+        return requests.selectExpr("*", f"xxhash64({literal(self.name)}, instructions, content_hash) AS request_hash")
+
+    def outcomes(self, requests: DataFrame) -> DataFrame:
+        """Sends what is due of these hashed and numbered requests, and returns the last attempt at each."""
+        distinct = materialize(requests.groupBy(*_KEY).agg(*named(row_id="min(row_id)")))
+        for wave in range(self.max_attempts):
+            unanswered = distinct.join(self._last_attempts(distinct), _KEY, "left").where("reply IS NULL")
+            due = unanswered.selectExpr("row_id", "task", "coalesce(attempts, 0) + 1 AS attempt")
+            if not self.retry_each_run:
+                due = due.where(f"attempt <= {self.max_attempts}")
+            slices = list(in_slices(due, ["row_id", "task"]))
+            if not slices:
+                break
+            time.sleep(self.pause_seconds if wave else 0)
+            for some in slices:
+                self._send(requests, some)
+        return self._last_attempts(distinct)
+
+    def _send(self, requests: DataFrame, due: DataFrame) -> None:
+        nearby = requests.where(F.col("row_id").between(*due.selectExpr("min(row_id)", "max(row_id)").first()))
+        answered = self.backend.send(nearby.join(F.broadcast(due), ["row_id", "task"]))
+        outcome = named(
+            reply="nullif(reply, '')", error_code="IF(reply != '', NULL, coalesce(error_code, 'empty_reply'))"
+        )
+        self.namespace.append(REPLY_STORE, answered.select(*_KEY, *outcome, "attempt"))
+
+    def _last_attempts(self, requests: DataFrame) -> DataFrame:
+        last = latest_per_key(match_keys(self.namespace.read(REPLY_STORE), requests.select(*_KEY)), _KEY, ["attempt"])
+        return last.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")

@@ -1,9 +1,7 @@
 """Improving the judge from supervisors' corrections: calibrating its scale and revising its instructions."""
 
-import re
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +11,11 @@ from convoqa.functions.replies import verdict_score
 from convoqa.functions.times import utc_date
 from convoqa.learning.judge_calibration import calibrate, logged_verdicts
 from convoqa.learning.text_models import is_held_out
-from convoqa.models.backends import Backend, ReplayBackend
+from convoqa.models.backends import Backend
 from convoqa.models.prompts import JUDGE, Prompt
 from convoqa.operators.agreement import agreement_figures, human_scores
 from convoqa.operators.relational import latest_per_key, skew_join, union_all
-from convoqa.session import materialize, run_together
+from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import JUDGE_CALIBRATION, JUDGE_PROMPTS
 
@@ -29,7 +27,13 @@ _CORRECTION = "Where you would answer {}, answer {}."
 
 def recalibrate_judge(namespace: Namespace, log: DataFrame, reviews: DataFrame) -> DataFrame:
     """Store and return what each judge model's logged verdicts are worth on the supervisors' scale."""
-    namespace.overwrite(JUDGE_CALIBRATION, calibrate(logged_verdicts(log), reviews))
+    return store_calibration(namespace, logged_verdicts(log), reviews)
+
+
+def store_calibration(namespace: Namespace, judged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Like ``recalibrate_judge``, from the ``model_name`` and ``judge_score`` of calls that have been judged."""
+    verdicts = judged.select("interaction_id", "model_name", "judge_score").dropna().distinct()
+    namespace.overwrite(JUDGE_CALIBRATION, calibrate(verdicts, reviews))
     return namespace.read(JUDGE_CALIBRATION)
 
 
@@ -40,18 +44,11 @@ def revised_prompt(corrections: Mapping[int, int]) -> Prompt:
     return Prompt(JUDGE.task, "\n".join([JUDGE.instructions, *preface, *rules]))
 
 
-class CorrectedReplay(ReplayBackend):
-    """A log cannot react to new instructions. This replays it as a judge that obeys them to the letter."""
-
-    def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        answered = super().ask(rows, subject, content, prompts)
-        for prompt in prompts:
-            corrections = re.findall(_CORRECTION.format(r"(\d)", r"(\d)"), prompt.instructions)
-            if corrections:
-                cases = " ".join(f"WHEN {given} THEN '{deserved}'" for given, deserved in corrections)
-                reply = prompt.reply_column
-                answered = answered.withColumn(reply, F.expr(f"CASE {verdict_score(reply)} {cases} ELSE {reply} END"))
-        return answered
+def current_prompt(namespace: Namespace) -> Prompt:
+    """The latest stored version of the judge's instructions, or else the default ones."""
+    versions = namespace.find(JUDGE_PROMPTS)
+    latest = None if versions is None else versions.orderBy(F.desc("version")).first()
+    return JUDGE if latest is None else Prompt(JUDGE.task, latest.instructions, latest.version)
 
 
 def monthly_schedule(reviews: DataFrame) -> list[date]:
@@ -66,8 +63,9 @@ def revise_judge_prompt(
 ) -> DataFrame:
     """Add a version of the instructions for each day of ``schedule`` that has none, and return all versions.
 
-    A version learns from the corrections made before its day. It is measured on a quarter of the
-    reviewed calls that no version learns from.
+    A version learns from the corrections made before its day. The judge then grades again, under those
+    instructions, a quarter of the reviewed calls that no version learns from. ``graded_by`` names the
+    backend, and so tells a live measurement from a back-test on a log.
     """
     transcripts = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
     reviewed = skew_join(transcripts, human_scores(reviews), "interaction_id")
@@ -75,17 +73,17 @@ def revise_judge_prompt(
     held_out = is_held_out("interaction_id")
     first_verdicts = materialize(_grade(golden.where(f"NOT {held_out}"), judge, JUDGE).drop("human_score"))
 
-    def version(day: date) -> DataFrame:
+    def version(number: int, day: date) -> DataFrame:
         prompt, corrections = _learn_prompt(first_verdicts, reviews.where(f"{utc_date('reviewed_at')} < DATE '{day}'"))
-        facts = {"revised_on": day, "corrections": corrections, "instructions": prompt.instructions}
-        accuracy = _accuracy(_grade(golden.where(held_out), judge, prompt))
-        return accuracy.withColumns({name: F.lit(value) for name, value in facts.items()})
+        facts = {"version": number, "revised_on": day, "corrections": corrections, "instructions": prompt.instructions}
+        accuracy = _accuracy(_grade(golden.where(held_out), judge, prompt._replace(version=number)))
+        return accuracy.withColumns({name: F.lit(value) for name, value in (facts | {"graded_by": judge.name}).items()})
 
     done = namespace.read(JUDGE_PROMPTS).selectExpr("collect_set(revised_on)").first()[0]
-    versions = run_together(namespace.spark, [partial(version, day) for day in schedule if day not in done])
+    versions = [version(number, day) for number, day in enumerate(sorted(set(schedule) - set(done)), len(done))]
     if versions:
         namespace.append(JUDGE_PROMPTS, union_all(versions))
-    return namespace.read(JUDGE_PROMPTS).orderBy("revised_on")
+    return namespace.read(JUDGE_PROMPTS).orderBy("version")
 
 
 def _learn_prompt(verdicts: DataFrame, reviews: DataFrame) -> tuple[Prompt, int]:

@@ -10,7 +10,7 @@ from convoqa.operators.profiles import raw_profile
 from convoqa.operators.validation import LINE_RULES, check_utterances
 from convoqa.session import run_together
 from convoqa.sources.exports import read_export
-from convoqa.sources.namespace import Namespace
+from convoqa.sources.namespace import Draft, Namespace
 from convoqa.sources.tables import CHECKED_LINES, INTERACTIONS, LINES, Table
 
 log = logging.getLogger(__name__)
@@ -22,22 +22,32 @@ _ESSENTIAL_COLUMNS = {
 }
 
 
+class MisshapenExport(Exception):
+    """An export has rows, but none of them has a value for a column that stitching needs."""
+
+
 def load_raw_exports(namespace: Namespace, lines_folder: str, interactions_folder: str) -> DataFrame:
-    """Replace both raw tables with the JSON-lines exports in two folders, and profile what was stored."""
+    """Replace both raw tables with the JSON-lines exports in two folders, and profile what was stored.
+
+    Raises ``MisshapenExport``, leaving both tables as they were, if either export is wrongly shaped.
+    """
     exports = {LINES: lines_folder, INTERACTIONS: interactions_folder}
-    run_together(namespace.spark, [partial(_load_export, namespace, *export) for export in exports.items()])
+    for draft in run_together(namespace.spark, [partial(_checked_draft, namespace, *each) for each in exports.items()]):
+        namespace.publish(draft)
     return raw_profile(namespace.read(LINES), namespace.read(INTERACTIONS))
 
 
-def _load_export(namespace: Namespace, table: Table, folder: str) -> None:
+def _checked_draft(namespace: Namespace, table: Table, folder: str) -> Draft:
     essential = _ESSENTIAL_COLUMNS[table]
     export = read_export(namespace.spark, folder, table)
-    filled = namespace.overwrite(table, export, rows="count(*)", **{name: f"count({name})" for name in essential})
-    without_id = filled["rows"] - filled[essential[0]]
-    log.info("Loaded %d rows into %s; %d have no id.", filled["rows"], table.name, without_id)
+    draft = namespace.draft(table, export, rows="count(*)", **{name: f"count({name})" for name in essential})
+    filled = draft.measures
     absent = [name for name in essential if filled["rows"] and not filled[name]]
     if absent:
-        log.warning("The export for %s has no values for: %s.", table.name, ", ".join(absent))
+        raise MisshapenExport(f"The export for {table.name} has no values for: {', '.join(absent)}.")
+    without_id = filled["rows"] - filled[essential[0]]
+    log.info("Read %d rows for %s; %d have no id.", filled["rows"], table.name, without_id)
+    return draft
 
 
 def validate_utterances(namespace: Namespace, lines: DataFrame, interactions: DataFrame) -> tuple[DataFrame, DataFrame]:

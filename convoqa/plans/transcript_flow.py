@@ -42,16 +42,27 @@ def rebuild_scorecard(
     return namespace.read(SCORECARD)
 
 
-def run_transcript_flow(source: DataFolder, namespace: Namespace, scorer: Backend, judge: Backend) -> DataFrame:
+def run_transcript_flow(
+    source: DataFolder,
+    namespace: Namespace,
+    scorer: Backend,
+    judge: Backend,
+    annotator: Backend | None = None,
+    validator: Backend | None = None,
+) -> DataFrame:
     """Run the whole flow and return the agents' ranking, which is empty if the gate fails.
 
+    An ``annotator`` labels, summarises and masks in place of the cue phrases. A ``validator`` grades
+    every call once more for the seven scorers, whose pass rates then appear in the validation report.
     Every stage replaces its table as a whole, so a run that stopped can simply be started again.
     """
     conversations = rebuild_conversations(namespace, source.read(LINES), source.read(INTERACTIONS))
     rubric = Rubric.load(source.read(RUBRIC), "transcript")
-    scorecard = rebuild_scorecard(namespace, conversations, rubric, source.read(CUES), scorer)
-    judged = calibration.judge_scorecard(namespace, scorecard, judge)
+    scorecard = rebuild_scorecard(namespace, conversations, rubric, source.read(CUES), scorer, annotator)
+    judged = agreement.as_calibrated(calibration.judge_scorecard(namespace, scorecard, judge))
     calibration.record_quality_gate(namespace, judged)
+    if validator is not None:
+        calibration.evaluate_scorers(namespace, scorecard, validator)
     calibration.route_reviews(namespace, judged)
     leaderboard = agreement.judged_leaderboard(judged)
     try:

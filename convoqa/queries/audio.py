@@ -5,13 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa import sql_functions
+from convoqa.functions.expressions import literals, named
 from convoqa.functions.text import word_count
-from convoqa.models.backends import HostedBackend
-from convoqa.models.speech import connect_dry_run
+from convoqa.models.backends import Backend
 from convoqa.operators import backlog, enrichment, profiles, recordings, transcription
+from convoqa.operators.relational import rows_per_label, union_all
 from convoqa.plans import audio_flow
 from convoqa.queries.inputs import Inputs
-from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, SILVER
+from convoqa.session import fresh_folder
+from convoqa.sources.namespace import Namespace
+from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, RUBRIC, SILVER
+from convoqa.vocabulary import AUDIO_CATEGORIES
 
 
 def audio_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +100,10 @@ def find_audio_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings.find_audio_files(data.requests("speaker"), data.read(RECORDINGS))
 
 
-def transcribe_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every recording to a speech client, here the dry-run one, and keep each text or error."""
-    speech = HostedBackend(spark, connect_dry_run, concurrency=1)
-    return transcription.transcribe_audio(Inputs(spark, data_dir).read(RECORDINGS), speech)
+def transcribe_audio(spark: SparkSession, data_dir: str, speech: Backend | None = None) -> DataFrame:
+    """Every recording's text from a speech model, by default the logged one, or why there is none."""
+    data = Inputs(spark, data_dir)
+    return transcription.transcribe_audio(data.read(RECORDINGS), speech or data.logged_models())
 
 
 def transcribe_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +116,10 @@ def analyze_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, transcribe and assess the recording of each requested speaker, by chaining SQL functions."""
     data = Inputs(spark, data_dir)
     models, files = data.logged_models(), data.read(RECORDINGS)
-    sql_functions.register(spark, sql_functions.lookup_functions(files))
-    sql_functions.register(spark, sql_functions.speech_functions(files, models))
-    sql_functions.register(spark, sql_functions.call_record_functions(models, data.rubric("audio")))
+    sql_functions.register(spark, [sql_functions.lookup_function(files)])
+    requested = recordings.recordings_of(recordings.find_audio_files(data.requests("speaker"), files), files)
+    sql_functions.register(spark, sql_functions.speech_functions(requested, models))
+    sql_functions.register(spark, [sql_functions.call_record_function(models, data.rubric("audio"))])
     analyzed = spark.sql(
         """WITH found AS (SELECT request_id, find_audio_file(request_text) AS file FROM {requests}),
             heard AS (SELECT *, transcribe_audio(file.file_path) AS transcription FROM found)
@@ -131,3 +136,68 @@ def analyze_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{word_count('transcription')} AS word_count",
         *(f"IF(transcription IS NULL, NULL, call.{name}) AS {name}" for name in findings),
     )
+
+
+def sql_function_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the audio flow up, then call each of its twelve SQL functions on the stored data from a later session."""
+    data, folder = Inputs(spark, data_dir), fresh_folder(spark, "answers")
+    namespace, models = data.working_copy(SILVER, GOLD), data.logged_models()
+    audio_flow.set_up(namespace, data.read(RUBRIC), data.read(RECORDINGS), models, models)
+
+    later = Inputs(spark.newSession(), data_dir)
+    reopened, models = Namespace(later.spark, namespace.location), later.logged_models()
+    audio_flow.register_functions(reopened, later.read(RECORDINGS), models, models)
+    _function_answers(later).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _function_answers(data: Inputs) -> DataFrame:
+    """One field of each function's result, for every request, file or transcript that it applies to."""
+
+    def answers(rows: DataFrame, subject: str, **calls: str) -> DataFrame:
+        answered = rows.select(*named(subject=f"string({subject})", **calls))
+        each = rows_per_label("function_name", {name: {"answer": f"string({name})"} for name in calls})
+        return answered.selectExpr("subject", each).select("function_name", "subject", "answer")
+
+    sql = data.spark.sql
+    heard = sql("SELECT file_path AS wav, transcribe_audio(file_path) AS words FROM find_all_audio_files()")
+    listed = sql("SELECT coalesce(max(total_files), 0) AS total_files FROM find_all_audio_files()")
+    untranscribed, unassessed = sql("FROM process_all_audio_to_silver()"), sql("FROM enrich_silver_to_gold()")
+    return union_all(
+        [
+            answers(data.requests("speaker"), "request_id", find_audio_file="find_audio_file(request_text).file_path"),
+            answers(
+                heard,
+                "wav",
+                transcribe_audio="words",
+                transcribe_and_save_to_silver="transcribe_and_save_to_silver(wav).word_count",
+                read_audio_base64="read_audio_base64(wav)",
+            ),
+            answers(
+                heard.where("words IS NOT NULL"),
+                "wav",
+                classify_call_category="classify_call_category(words, wav)",
+                analyze_call_sentiment="analyze_call_sentiment(words, wav).sentiment",
+                extract_topics_and_intent="extract_topics_and_intent(words, wav).intent",
+                assess_rubric_rag="assess_rubric_rag(words, wav).rubric_score",
+                enrich_single_call="enrich_single_call(words, wav).rubric_assessment",
+            ),
+            answers(listed, "'all'", find_all_audio_files="total_files"),
+            answers(untranscribed, "'all'", process_all_audio_to_silver="pending_transcription"),
+            answers(unassessed, "'all'", enrich_silver_to_gold="pending_enrichment"),
+        ]
+    )
+
+
+def model_text_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transcript's sentiment, score and category, through SQL functions that a model answers."""
+    data = Inputs(spark, data_dir)
+    model = data.logged_models().by_content(data.read(SILVER), "file_path", "transcription")
+    sql_functions.register(spark, sql_functions.model_text_functions(model, data.rubric("audio")))
+    return spark.sql(
+        f"""SELECT call_id, file_path, mood.sentiment, mood.confidence, grade.overall_score,
+            grade.requires_human_review, call_category
+        FROM (SELECT *, ai_skill_sentiment_analysis(transcription) AS mood, ai_skill_qa_scorer(transcription) AS grade,
+            ai_classify(transcription, array({literals(AUDIO_CATEGORIES)})) AS call_category FROM {{texts}})""",
+        texts=data.read(SILVER),
+    )

@@ -2,7 +2,9 @@
 
 from convoqa.queries import shared_sql as sql
 from convoqa.queries.shared_sql import FILES, WAV_FILES
-from convoqa.vocabulary import AUDIO_CRITERIA
+from convoqa.vocabulary import AUDIO_CATEGORIES, AUDIO_CRITERIA, SENTIMENTS
+
+_LAYERS = ("bronze", "silver", "gold")
 
 
 def _unsigned(offset: str, width: int) -> str:
@@ -178,3 +180,65 @@ SELECT request_id, if(status = 'found', if(heard, 'success', 'transcription_fail
     if(heard, coalesce(rubric_score, 0), NULL) AS rubric_score
 FROM ({SPEAKER_RECORDINGS}) LEFT JOIN (SELECT *, true AS heard FROM {_SPEECH}) USING (file_path)
 LEFT JOIN ({ENRICH_SINGLE_CALL}) USING (file_path)"""
+
+SQL_FUNCTION_SUITE = f"""
+WITH heard AS (SELECT *, file_path AS subject FROM ({TRANSCRIBE_WITH_METADATA})),
+files AS (
+    SELECT subject, transcription AS transcribe_audio, word_count::VARCHAR AS transcribe_and_save_to_silver,
+        to_base64(file_content) AS read_audio_base64
+    FROM heard JOIN {FILES} USING (file_path)),
+calls AS (
+    SELECT subject, coalesce(call_category, 'Other') AS classify_call_category,
+        coalesce(sentiment, 'Unknown') AS analyze_call_sentiment,
+        coalesce(intent, 'Unknown') AS extract_topics_and_intent,
+        coalesce(rubric_score, 0)::VARCHAR AS assess_rubric_rag,
+        coalesce(rubric_assessment, 'N/A') AS enrich_single_call
+    FROM heard LEFT JOIN ({ENRICH_SINGLE_CALL}) USING (file_path) WHERE status = 'success'),
+totals AS (
+    SELECT 'all' AS subject, total_files::VARCHAR AS find_all_audio_files,
+        pending_transcription::VARCHAR AS process_all_audio_to_silver,
+        pending_enrichment::VARCHAR AS enrich_silver_to_gold
+    FROM ({BACKLOG})),
+found AS (SELECT request_id::VARCHAR AS subject, file_path AS find_audio_file FROM ({SPEAKER_RECORDINGS}))
+""" + " UNION ALL ".join(
+    f"""SELECT function_name, subject, answer
+    FROM {answers} UNPIVOT INCLUDE NULLS (answer FOR function_name IN (COLUMNS(* EXCLUDE subject)))"""
+    for answers in ("files", "calls", "totals", "found")
+)
+
+
+def _listed(answer: str, labels: tuple[str, ...]) -> str:
+    bare = f"lower(regexp_replace({answer}, '^[{sql.BLANK}]+|[{sql.BLANK}]+$', '', 'g'))"
+    return f"CASE {bare} {' '.join(f"WHEN '{label.lower()}' THEN '{label}'" for label in labels)} END"
+
+
+MODEL_TEXT_SKILLS = f"""
+WITH answers AS (
+    SELECT transcription, {sql.each(_LATEST, ("sentiment", "category", "rubric"))}
+    FROM model_replies JOIN silver_transcriptions ON subject_id = file_path GROUP BY transcription),
+parsed AS (
+    SELECT *, {sql.each(f"{sql.json_object('@_reply')} AS @_doc", ("sentiment", "rubric"))},
+        {sql.json_number("sentiment_doc", "confidence")} AS share,
+        {sql.json_number("rubric_doc", "overall_score")} AS mark
+    FROM answers)
+SELECT call_id, file_path, {_listed(sql.json_typed("sentiment_doc", "sentiment", "VARCHAR"), SENTIMENTS)} AS sentiment,
+    if(share BETWEEN 0 AND 1, share, NULL) AS confidence, if(mark BETWEEN 1 AND 5, mark, NULL) AS overall_score,
+    {sql.json_boolean("rubric_doc", "requires_human_review")} AS requires_human_review,
+    {_listed("category_reply", AUDIO_CATEGORIES)} AS call_category
+FROM silver_transcriptions LEFT JOIN parsed USING (transcription)"""
+
+# What carrying every non-empty WAV file on to gold adds to the stored layers.
+PROGRESS_OF_ARRIVALS = f"""
+WITH catalogue AS (SELECT file_path FROM {WAV_FILES} WHERE file_size_bytes > 0),
+new_bronze AS (FROM ({NEW_CALL_METADATA}) SEMI JOIN catalogue USING (file_path)),
+bronze AS (SELECT file_path FROM bronze_call_metadata UNION ALL SELECT file_path FROM new_bronze),
+new_silver AS (SELECT file_path, transcription FROM {_new_transcriptions("bronze")}),
+silver AS (SELECT file_path, transcription FROM silver_transcriptions UNION ALL FROM new_silver),
+new_gold AS (
+    SELECT file_path, {_ASSESSED_FIELDS} FROM silver LEFT JOIN {_ANSWERS} USING (file_path) WHERE {_AWAITS_ASSESSMENT})
+SELECT DISTINCT file_path,
+    CASE WHEN parse_ok IS NOT NULL OR file_path IN (SELECT file_path FROM gold_enriched_calls) THEN 'gold'
+        WHEN file_path IN (SELECT file_path FROM silver) THEN 'silver' ELSE 'bronze' END AS layer_reached,
+    {sql.each("(SELECT count(*) FROM new_@ added WHERE added.file_path = catalogue.file_path) AS @_added", _LAYERS)},
+    call_duration_seconds, overall_qa_score, sentiment, call_category, requires_human_review
+FROM catalogue LEFT JOIN new_bronze USING (file_path) LEFT JOIN new_gold USING (file_path)"""

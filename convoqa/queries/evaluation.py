@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.functions.times import utc_week
-from convoqa.operators import agreement, scorers, summaries
-from convoqa.plans import calibration, dashboards
+from convoqa.models.backends import Backend, ReplayBackend
+from convoqa.operators import agreement, call_cues, scorers, stitching, summaries
+from convoqa.plans import calibration, dashboards, judge_tuning, settling, transcript_flow
 from convoqa.queries.inputs import Inputs
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import METRICS, REVIEWS, SCORECARD
+from convoqa.sources.tables import (
+    CUES,
+    INTERACTIONS,
+    LINES,
+    METRICS,
+    REPLY_LOG,
+    REVIEWS,
+    SCORECARD,
+    SUMMARY_DRAFTS,
+    SUMMARY_PHRASES,
+    VERDICTS,
+)
 
 
 def _judged_calls(data: Inputs) -> DataFrame:
@@ -46,7 +58,7 @@ def publish_gated_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transcript as the judge will see it, with the scores expected of it."""
+    """Each whole transcript, with the scores expected of it."""
     return scorers.eval_dataset(Inputs(spark, data_dir).read(SCORECARD))
 
 
@@ -63,7 +75,7 @@ def evaluate_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate of each of the seven scorers, recorded on a fresh calibration run."""
     data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
     calibration.record_quality_gate(namespace, _judged_calls(data))
-    return calibration.evaluate_scorers(namespace, data.read(SCORECARD), data.logged_models())
+    return calibration.evaluate_scorers(namespace, data.read(SCORECARD), data.logged_models(), scorers.JUDGE_CONTEXT)
 
 
 def validation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +84,7 @@ def validation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     history = calibration.record_weekly_history(namespace, _judged_calls(data))
     scorecard = data.read(SCORECARD).selectExpr("*", f"{utc_week('evaluated_at')} AS week")
     latest_week = scorecard.where(scorecard.week == history.selectExpr(utc_week("max(evaluated_at)")).scalar())
-    calibration.evaluate_scorers(namespace, latest_week, data.logged_models())
+    calibration.evaluate_scorers(namespace, latest_week, data.logged_models(), scorers.JUDGE_CONTEXT)
     return scorers.validation_panel(namespace.read(METRICS))
 
 
@@ -87,6 +99,55 @@ def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.human_agreement(data.read(SCORECARD), data.read(REVIEWS))
 
 
-def judge_summary_faithfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_summary_faithfulness(spark: SparkSession, data_dir: str, judge: Backend | None = None) -> DataFrame:
     """Whether each stored summary sticks to its transcript, and its overall score to its criteria."""
-    return summaries.judge_faithfulness(Inputs(spark, data_dir).read_spread(SCORECARD))
+    data = Inputs(spark, data_dir)
+    return summaries.judge_faithfulness(data.read_spread(SCORECARD), data.read(SUMMARY_PHRASES), judge)
+
+
+def check_summary_drafts(spark: SparkSession, data_dir: str, judge: Backend | None = None) -> DataFrame:
+    """Which of the summaries that models proposed state something that their call does not."""
+    data = Inputs(spark, data_dir)
+    return summaries.check_drafts(data.read(SUMMARY_DRAFTS), data.read(SCORECARD), data.read(SUMMARY_PHRASES), judge)
+
+
+def transcripts_to_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole transcript flow with its validation: each scorer's pass rate, beside the gate."""
+    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    models = data.logged_models()
+    transcript_flow.run_transcript_flow(data, namespace, models, models, validator=_logged_validator(data))
+    judged = agreement.judge_calls(namespace.read(SCORECARD), models)
+    run = calibration.record_quality_gate(namespace, judged)
+    return scorers.pass_rates(namespace.read(VERDICTS), scorers.EVALUATION_SCORERS).withColumns(
+        {name: run.select(name).scalar() for name in ("total_evaluated", "quality_gate")}
+    )
+
+
+def _logged_validator(data: Inputs) -> Backend:
+    """Grades as the log does, by the second grading or else the judge's, and checks conduct by cue phrases."""
+    graded = data.logged_models().latest_replies(["rescore", "judge"])
+    gradings = graded.selectExpr("subject_id", "'rescore' AS task", "coalesce(rescore_reply, judge_reply) AS reply")
+    conduct = call_cues.guideline_judge(data.read_spread(LINES), data.read(CUES))
+    verdicts = conduct.selectExpr("interaction_id", "guideline", "IF(passed, 'yes', 'no')")
+    return ReplayBackend.of_answers(gradings.union(verdicts))
+
+
+def calibrated_judging_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the judge's calibration, then judge and route freshly scored calls by it."""
+    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    judge_tuning.recalibrate_judge(namespace, data.read(REPLY_LOG), data.read(REVIEWS))
+
+    models, rubric = data.logged_models(), data.rubric("transcript")
+    conversations = stitching.build_conversations(data.read(LINES), data.read(INTERACTIONS))
+    scorecard = transcript_flow.rebuild_scorecard(namespace, conversations, rubric, data.read(CUES), models)
+    judged = calibration.judge_scorecard(namespace, scorecard, models)
+    calibration.route_reviews(namespace, agreement.as_calibrated(judged))
+    return agreement.calibrated_routing(judged)
+
+
+def settle_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the doubtful calls, apply supervisors' reviews, and give every call's final score and review state."""
+    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    judged = calibration.judge_scorecard(namespace, data.read(SCORECARD), data.logged_models())
+    calibration.route_reviews(namespace, judged)
+    return settling.settle_reviews(namespace, judged, data.read(REVIEWS))

@@ -1,7 +1,9 @@
 """What the queries of ``evaluation`` return, in DuckDB's SQL."""
 
 from convoqa.queries import shared_sql as sql
-from convoqa.queries.scoring_sql import GATE, judged, rescores
+from convoqa.queries.learning_sql import RECALIBRATE_JUDGE
+from convoqa.queries.offline_sql import GUIDELINE_VERDICTS
+from convoqa.queries.scoring_sql import GATE, SCORED_CONVERSATIONS, judged, rescores
 from convoqa.vocabulary import CALIBRATED_CRITERIA, REPORTED_CRITERIA, score_columns
 
 _JUDGED = judged("gold_scorecard")
@@ -42,7 +44,7 @@ SELECT 'PASS' AS quality_gate, {sql.headline(REPORTED_CRITERIA)},
 FROM gold_scorecard HAVING (SELECT {GATE} FROM {_PAIRS}) = 'PASS'"""
 
 EVAL_DATASET = f"""
-SELECT interaction_id, full_transcript[:20000] AS transcript, transcript <> full_transcript AS was_cut,
+SELECT interaction_id, full_transcript AS transcript, length(full_transcript) > 20000 AS exceeds_judge_context,
     round_even(overall_qa_score, 0) AS expected_score, {sql.each("@_score AS expected_@", CALIBRATED_CRITERIA)},
     call_summary AS expected_summary
 FROM gold_scorecard"""
@@ -50,22 +52,89 @@ FROM gold_scorecard"""
 _ANSWER = f"regexp_extract(lower(reply), '^[{sql.BLANK}]*(yes|no)[{sql.BLANK}]*$', 1)"
 _GUIDELINE = f"""(SELECT nullif({_ANSWER}, '') = 'yes' FROM {sql.latest_reply("@")}
     WHERE subject_id = interaction_id) AS @"""
-_VERDICTS = rf"""(
-SELECT interaction_id, evaluated_at, round_even(overall_qa_score, 0) AS expected_score, score AS judge_score,
+_RULE_VERDICTS = rf"""round_even(overall_qa_score, 0) AS expected_score, score AS judge_score,
     coalesce(score - expected_score BETWEEN -1 AND 1, false) AS score_accuracy,
     coalesce(score <= expected_score + 1, true) AS score_inflation_check,
     list_count([{", ".join(score_columns(CALIBRATED_CRITERIA))}]) = 4 AS rubric_completeness,
-    coalesce(length(summary) > 9 AND NOT regexp_full_match(summary, '\d+'), false) AS summary_quality,
+    coalesce(length(summary) > 9 AND NOT regexp_full_match(summary, '\d+'), false) AS summary_quality"""
+_VERDICTS = f"""(
+SELECT interaction_id, evaluated_at, {_RULE_VERDICTS},
     coalesce(score BETWEEN 2 AND 4, true) AS score_not_extreme, {sql.each(_GUIDELINE, _GUIDELINES)}
 FROM gold_scorecard LEFT JOIN {rescores(sql.latest_reply("rescore"))} ON subject_id = interaction_id)"""
 
 SCORER_VERDICTS = f"SELECT * EXCLUDE (evaluated_at, {', '.join(_GUIDELINES)}) FROM {_VERDICTS}"
 
-EVALUATE_SCORERS = f"""
-SELECT *, {sql.ratio("passed", "judged", 4)} AS pass_rate FROM (
-    SELECT unnest([{sql.each("{scorer: '@', judged: count(@), passed: count(*) FILTER (@)}", _SCORERS)}],
-        recursive := true)
-    FROM {_VERDICTS})"""
+
+def _pass_rates(verdicts: str) -> str:
+    return f"""SELECT *, {sql.ratio("passed", "judged", 4)} AS pass_rate FROM (
+        SELECT unnest([{sql.each("{scorer: '@', judged: count(@), passed: count(*) FILTER (@)}", _SCORERS)}],
+            recursive := true)
+        FROM {verdicts})"""
+
+
+EVALUATE_SCORERS = _pass_rates(_VERDICTS)
+
+TRANSCRIPTS_TO_VALIDATION = f"""
+WITH scored AS MATERIALIZED ({SCORED_CONVERSATIONS}),
+gradings AS (
+    SELECT subject_id, arg_max(reply, (task = 'rescore', replied_at, reply_id)) AS reply
+    FROM model_replies WHERE task IN ('rescore', 'judge') AND reply <> '' GROUP BY subject_id),
+conduct AS (
+    SELECT interaction_id, {sql.each("bool_and(passed) FILTER (guideline = '@') AS @", _GUIDELINES)}
+    FROM ({GUIDELINE_VERDICTS}) GROUP BY interaction_id),
+verdicts AS (
+    SELECT {_RULE_VERDICTS}, {", ".join(_GUIDELINES)} FROM scored JOIN conduct USING (interaction_id)
+    LEFT JOIN {rescores("gradings")} ON subject_id = interaction_id),
+gate AS (
+    SELECT count(*) AS total_evaluated, {GATE} AS quality_gate FROM {judged("scored")} WHERE judge_score IS NOT NULL)
+SELECT *, {sql.each("(SELECT @ FROM gate) AS @", ("total_evaluated", "quality_gate"))}
+FROM ({_pass_rates("verdicts")})"""
+
+CALIBRATED_JUDGING_RUN = f"""
+SELECT *, abs(qa_score - round(calibrated_score)) AS disagreement,
+    coalesce(['NONE', 'LOW', 'HIGH'][1 + sign(disagreement) + (disagreement >= 2)::INT], 'UNSCORED') AS review_priority
+FROM (
+    SELECT interaction_id, qa_score, model_name, judge_score, pairs IS NOT NULL AS was_calibrated,
+        coalesce(round(calibrated_score + 1e-12, 6), judge_score) AS calibrated_score
+    FROM {judged(f"({SCORED_CONVERSATIONS})")} LEFT JOIN (
+        SELECT subject_id AS interaction_id, arg_max(model_name, (replied_at, reply_id)) AS model_name
+        FROM model_replies WHERE task = 'judge' AND reply <> '' GROUP BY subject_id) USING (interaction_id)
+    LEFT JOIN ({RECALIBRATE_JUDGE}) USING (model_name, judge_score))"""
+
+SETTLE_REVIEW_QUEUE = f"""
+SELECT interaction_id, overall_qa_score,
+    CASE WHEN gap >= 2 THEN 'HIGH' WHEN gap = 1 THEN 'LOW' WHEN gap = 0 THEN 'NONE' ELSE 'UNSCORED' END
+        AS review_priority,
+    if(review_id IS NULL, if(gap = 0, 'not_needed', 'open'),
+        if(round(human_overall_score) = qa_score, 'confirmed', 'corrected')) AS review_state,
+    review_id, coalesce(human_overall_score, overall_qa_score) AS final_score
+FROM (SELECT *, abs(qa_score - judge_score) AS gap FROM {_JUDGED}) LEFT JOIN (
+    FROM human_reviews WHERE reviewer_status = 'approved' AND human_overall_score BETWEEN 1 AND 5
+    QUALIFY row_number() OVER (PARTITION BY interaction_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+) USING (interaction_id)"""
+
+
+def _has_words(text: str, phrase: str) -> str:
+    spaced = (f"concat(' ', array_to_string({sql.words(part)}, ' '), ' ')" for part in (text, phrase))
+    return f"(len({sql.words(phrase)}) > 0 AND contains({', '.join(spaced)}))"
+
+
+CHECK_SUMMARY_DRAFTS = rf"""
+WITH paired AS (
+    FROM summary_drafts LEFT JOIN (
+        SELECT interaction_id, arg_max(full_transcript, (evaluated_at, full_transcript)) AS transcript
+        FROM gold_scorecard GROUP BY interaction_id) USING (interaction_id)),
+excuses AS (
+    SELECT draft_id, string_agg(phrase, ' ') AS allowed FROM paired JOIN summary_phrases
+    ON {_has_words("draft_text", "phrase")} AND (evidence IS NULL OR {_has_words("transcript", "evidence")})
+    GROUP BY draft_id)
+SELECT draft_id, interaction_id, model_name,
+    CASE WHEN draft_text IS NOT NULL AND transcript IS NOT NULL THEN coalesce(array_to_string(list_filter(
+        stated, lambda word, place: list_position(stated, word) = place AND NOT list_contains(said, word)
+            AND (regexp_matches(word, '\d') OR NOT list_contains(excused, word))), ','), '') END AS unsupported_words,
+    unsupported_words = '' AS summary_faithful
+FROM (SELECT *, {sql.words("draft_text")} AS stated, {sql.words("transcript")} AS said,
+    {sql.words("allowed")} AS excused FROM paired LEFT JOIN excuses USING (draft_id))"""
 
 _RATE = sql.ratio("count(*) FILTER (@)", "count(@)", 4)
 

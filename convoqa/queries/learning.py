@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.learning import clustering, rubric_weights, text_models
+from convoqa.models.backends import TrialReplay
 from convoqa.operators.transcription import current_transcriptions
 from convoqa.plans import judge_tuning
 from convoqa.queries.inputs import Inputs
 from convoqa.session import fresh_folder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import GOLD, REPLY_LOG, REVIEWS, SCORECARD, SILVER
+from convoqa.sources.tables import GOLD, JUDGE_TRIALS, REPLY_LOG, REVIEWS, SCORECARD, SILVER
 
 
 def learn_call_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,9 @@ def recalibrate_judge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revise_judge_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The judge's instructions as revised month by month from corrections, with each version's accuracy."""
+    """The judge's instructions as revised month by month from corrections, back-tested on its logged trials."""
     data = Inputs(spark, data_dir)
-    reviews, judge = data.read(REVIEWS), judge_tuning.CorrectedReplay(data.read(REPLY_LOG))
+    reviews, judge = data.read(REVIEWS), TrialReplay.of_judge(data.read(JUDGE_TRIALS))
     schedule = judge_tuning.monthly_schedule(reviews)
     return judge_tuning.revise_judge_prompt(Namespace.scratch(spark), data.read(SCORECARD), reviews, judge, schedule)
 

@@ -53,7 +53,8 @@ def script_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported call in at most twenty words."""
-    return summaries.summarize_calls(Inputs(spark, data_dir).read_spread(LINES))
+    data = Inputs(spark, data_dir)
+    return summaries.summarize_calls(data.read_spread(LINES), data.read(CUES))
 
 
 def write_coaching_notes(spark: SparkSession, data_dir: str) -> DataFrame:

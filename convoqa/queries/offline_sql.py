@@ -86,6 +86,23 @@ SELECT *, compliance_flags <> '' OR coalesce(overall_score <= 2, false) AS requi
             string_agg(DISTINCT cue_label, ',' ORDER BY cue_label) FILTER (task = 'violation') AS flags
         FROM {_hits("silver_transcriptions", "transcription")} GROUP BY n, call_id, file_path))"""
 
+# The columns of write_coaching_notes other than the wording of the notes.
+COACHING_EVIDENCE = f"""
+WITH hits AS MATERIALIZED {_hits("transcripts_raw", f"if({_BY_AGENT}, transcribed_text, '')")},
+calls AS (
+    SELECT interaction_id, 'transcript' AS rubric_set,
+        arg_min(transcribed_text, (line_num, transcribed_text)) FILTER (task = 'violation') AS violation_quote
+    FROM hits GROUP BY interaction_id),
+heard AS (
+    SELECT interaction_id, cue_label AS category, least(2, count(DISTINCT cue_id)) AS cues,
+        arg_min(transcribed_text, (line_num, transcribed_text)) AS quote
+    FROM hits WHERE task = 'rubric' GROUP BY ALL)
+SELECT interaction_id, arg_max(category, (cues, weight, -rubric_id)) FILTER (cues > 0) AS strength,
+    arg_min(category, (coalesce(cues, 0), -weight, rubric_id)) FILTER (cues IS DISTINCT FROM 2) AS focus,
+    arg_max(quote, (cues, weight, -rubric_id)) FILTER (cues > 0) AS strength_quote, violation_quote
+FROM calls LEFT JOIN qa_rubric USING (rubric_set) LEFT JOIN heard USING (interaction_id, category)
+GROUP BY interaction_id, violation_quote"""
+
 # The columns of guideline_judge other than the wording of the rationale.
 GUIDELINE_VERDICTS = f"""
 WITH hits AS MATERIALIZED {_hits("transcripts_raw", "transcribed_text")},

@@ -14,9 +14,8 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of talk between silences of over two minutes, in an export that is complete."""
-    lines = Inputs(spark, data_dir).stream(LINES)
-    return sessions.detect_sessions(Namespace.scratch(spark), lines, complete_until=sessions.END_OF_FEED)
+    """The stretches of talk between silences of over two minutes."""
+    return sessions.detect_sessions(Namespace.scratch(spark), Inputs(spark, data_dir).stream(LINES))
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later steps read only the columns and row groups they need."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def temporary_view(rows: DataFrame) -> str:
+    """A new name under which SQL in this session finds ``rows``."""
+    name = f"convoqa_input_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    return name
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` are computed from, as far as the planner knows it."""
     sources = _logical_plan(rows).collectLeaves()

@@ -1,6 +1,11 @@
 """Folders of WAV files, read in the layout of the ``recordings`` table."""
 
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from convoqa.functions import paths
 from convoqa.sources import storage
@@ -15,7 +20,8 @@ _WAV_FILES = {"pathGlobFilter": "*.[wW][aA][vV]", "recursiveFileLookup": "true"}
 def read_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty, non-hidden WAV files directly inside ``folder``.
 
-    No audio is loaded unless ``file_content`` is selected.
+    No audio is loaded unless ``file_content`` is selected. Where tasks can open the files themselves,
+    there is also a ``file_uri`` for ``file_reader``.
     """
     return _as_recordings(spark.read.format("binaryFile").options(**_WAV_FILES).load(folder), folder)
 
@@ -26,13 +32,45 @@ def stream_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_recordings(reader.options(maxFileAge=ANY_FILE_AGE, **_WAV_FILES).load(folder), folder)
 
 
+def file_reader(first_bytes: int | None = None):
+    """A function from a ``file_uri`` to the file's content, or to only its first bytes; null if it is gone.
+
+    Spark's own reader can neither stop after a header nor be told by another table which files to open.
+    """
+
+    def read(uri: str | None) -> bytes | None:
+        if uri is None:
+            return None
+        file_system, path = FileSystem.from_uri(uri)
+        try:
+            with file_system.open_input_file(path) as file:
+                return file.read(first_bytes)
+        except FileNotFoundError:
+            return None
+
+    def read_all(uris: pa.Array) -> pa.Array:
+        return pa.array(map(read, uris.to_pylist()), pa.binary(), size=len(uris))
+
+    return F.arrow_udf(read_all, "binary").asNondeterministic()
+
+
 def _as_recordings(files: DataFrame, folder: str) -> DataFrame:
-    """The time is taken from the listing's metadata, so that any filter on it skips whole files."""
-    depth = storage.qualified(files.sparkSession, folder).rstrip("/").count("/") + 1
+    """Path and time are taken from the listing's metadata, so that any filter on them skips whole files."""
+    location = storage.qualified(files.sparkSession, folder)
+    depth = location.rstrip("/").count("/") + 1
     visible = files.where(f"regexp_count(path, '/') = {depth} AND left({paths.filename('path')}, 1) NOT IN ('.', '_')")
     return visible.where("length > 0").selectExpr(
-        "path AS source_path",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_path",
         "_metadata.file_modification_time AS modified_time",
         "length AS file_size_bytes",
         "content AS file_content",
+        *(["_metadata.file_path AS file_uri"] if _can_open(location) else []),
     )
+
+
+def _can_open(location: str) -> bool:
+    try:
+        FileSystem.from_uri(quote(location, safe=":/@"))
+    except (pa.ArrowException, OSError):
+        return False
+    return True

@@ -2,16 +2,27 @@
 
 import hashlib
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from convoqa.functions.expressions import literal, named
-from convoqa.session import fresh_folder
+from convoqa.functions.expressions import literal, literals, named
+from convoqa.session import fresh_folder, materialize
 from convoqa.sources import storage
 from convoqa.sources.tables import Table
 
 
+class Draft(NamedTuple):
+    """A version of a table that has been written but is not current yet, with what was measured on the way."""
+
+    table: Table
+    version: int
+    columns: str
+    measures: dict[str, object]
+
+
 class Namespace:
     """The tables that jobs write, visible to SQL users as ``<name>.<table>``.
 
@@ -51,19 +62,25 @@ class Namespace:
             return
         version = max(self._complete_versions(table), default=0)
         storage.make_folder(self.spark, self._folder(table, version))
-        self._register(table, version, table.schema or (None if like is None else like.schema.toNullable().toDDL()))
+        columns = table.schema or (None if like is None else like.schema.toNullable().toDDL())
+        if columns and table.partition_as:
+            columns += f", {table.partition_by[0]} string"
+        self._register(table, version, columns)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table with declared columns is created empty if it is missing."""
-        self.create(table)
-        self.spark.catalog.refreshTable(self.sql_name(table))
-        return self.spark.table(self.sql_name(table))
+        return self._stored(table).drop(*table.partition_by) if table.partition_as else self._stored(table)
 
     def find(self, table: Table) -> DataFrame | None:
         """The table's rows, or None if it was never created."""
         exists = self.spark.catalog.tableExists(self.sql_name(table)) or self._complete_versions(table)
         return self.read(table) if exists else None
 
+    def read_if_any(self, table: Table) -> DataFrame:
+        """The table's rows, or none in its declared columns, without creating it."""
+        found = self.find(table)
+        return self.spark.createDataFrame([], table.schema).limit(0) if found is None else found
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name and leaving out those that the table lacks."""
         self._insert(table, rows, overwrite=False)
@@ -74,24 +91,61 @@ class Namespace:
 
     def overwrite(self, table: Table, rows: DataFrame, /, **measures: str) -> dict[str, object]:
         """Replace the table's rows and columns. Returns the aggregate ``measures``, taken while writing."""
+        draft = self.draft(table, rows, **measures)
+        self.publish(draft)
+        return draft.measures
+
+    def draft(self, table: Table, rows: DataFrame, /, **measures: str) -> Draft:
+        """Write the table's next version, which no reader sees until it is published."""
         observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *named(**measures))
+        rows = _with_partition(table, rows.observe(observation, *named(**measures)) if measures else rows)
         version = max(self._versions(table), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self._folder(table, version), partitionBy=list(table.partition_by) or None)
-        self._unregister(table)
-        self._register(table, version, rows.schema.toNullable().toDDL())
-        return observation.get if measures else {}
+        return Draft(table, version, rows.schema.toNullable().toDDL(), observation.get if measures else {})
+
+    def publish(self, draft: Draft) -> None:
+        """Make a draft current. A table without partitions that keeps its columns is never missing meanwhile."""
+        table, name = draft.table, self.sql_name(draft.table)
+        exists, folder = self.spark.catalog.tableExists(name), self._folder(table, draft.version)
+        if exists and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not made by this library, and replacing it would delete its files.")
+        storage.make_marker(self.spark, f"{folder}/_SUCCESS")
+        if exists and not table.partition_by and self.spark.table(name).schema.toDDL() == draft.columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+            return
+        if exists:
+            self.spark.sql(f"DROP TABLE {name}")
+        self._register(table, draft.version, draft.columns)
+
+    def amend(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to just those partitions to which ``partition_as`` assigns the ``touched`` rows."""
+        partitions = f"collect_set({table.partition_as})"
+        before = touched.selectExpr(partitions).first()[0]
+        if not before:
+            return
+        stored, is_touched = self._stored(table), f"{table.partition_by[0]} IN ({literals(before)})"
+        changed = materialize(change(stored.where(is_touched).drop(*table.partition_by)))
+        if set(before) == set(changed.selectExpr(partitions).first()[0]):
+            self.overwrite_partitions(table, changed)
+        else:
+            # Replacing partitions cannot empty one.
+            self.overwrite(table, stored.where(f"NOT {is_touched}").drop(*table.partition_by).unionByName(changed))
 
     def create_view(self, name: str, query: str) -> None:
         """Offer ``query`` to SQL users as a view in this namespace."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
 
+    def _stored(self, table: Table) -> DataFrame:
+        self.create(table)
+        self.spark.catalog.refreshTable(self.sql_name(table))
+        return self.spark.table(self.sql_name(table))
+
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.create(table, like=rows)
         name = self.sql_name(table)
-        rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
+        filed = _with_partition(table, rows).selectExpr(*self.spark.table(name).columns)
+        filed.write.insertInto(name, overwrite=overwrite)
 
     def _register(self, table: Table, version: int, columns: str | None) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if columns and table.partition_by else ""
@@ -103,14 +157,6 @@ class Namespace:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name(table))
 
-    def _unregister(self, table: Table) -> None:
-        name = self.sql_name(table)
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} was not made by this library, and replacing it would delete its files.")
-        self.spark.sql(f"DROP TABLE {name}")
-
     def _folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.name}/v{version}"
 
@@ -122,3 +168,7 @@ class Namespace:
         """The numbers of the table's stored versions, optionally only those that hold a marker file."""
         paths = storage.matching_paths(self.spark, self._folder(table, "[0-9]*") + marker)
         return [int(path.removesuffix(marker).rpartition("/v")[2]) for path in paths]
+
+
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{table.partition_as} AS {table.partition_by[0]}") if table.partition_as else rows

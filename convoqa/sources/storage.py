@@ -21,6 +21,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, False).close()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

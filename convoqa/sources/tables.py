@@ -2,18 +2,23 @@
 
 from dataclasses import dataclass
 
+from convoqa.functions.times import utc_month
 from convoqa.vocabulary import AUDIO_CRITERIA, CALIBRATED_CRITERIA, TRANSCRIPT_CRITERIA, score_columns
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, purpose and layout. Without a ``schema`` it takes that of the rows written."""
+    """A table's name, purpose and layout. Without a ``schema`` it takes that of the rows written.
+
+    With ``partition_as``, the one partition column is worked out by that expression, and readers do not get it.
+    """
 
     name: str
     comment: str
     layer: str = "gold"
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    partition_as: str | None = None
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -51,6 +56,12 @@ REQUESTS = Table(
     """request_id bigint, kind string, request_text string, queue_type string, sentiment string,
     requires_human_review boolean""",
 )
+SUMMARY_PHRASES = Table(
+    "summary_phrases",
+    "Wording that a summary may use although the call does not, always or given some evidence",
+    "config",
+    "phrase_id bigint, phrase string, evidence string",
+)
 
 # The transcript flow.
 
@@ -133,17 +144,41 @@ GOLDEN_SET = Table(
     f"""interaction_id string, review_id bigint, reviewer_id bigint, human_overall_score double,
     {_scores(CALIBRATED_CRITERIA, "human_")}, reviewed_at timestamp""",
 )
+SUMMARY_DRAFTS = Table(
+    "summary_drafts",
+    "Summaries that models have proposed for scored calls",
+    "bronze",
+    "draft_id bigint, interaction_id string, model_name string, draft_text string, written_at timestamp",
+)
+JUDGE_TRIALS = Table(
+    "judge_trials",
+    "One row per attempt of the judge to grade a call under some version of its instructions",
+    "bronze",
+    "trial_id bigint, interaction_id string, prompt_version int, replied_at timestamp, reply string, error_code string",
+)
+REVIEW_DECISIONS = Table(
+    "review_decisions",
+    "Every approved grading of a scored call, with its reviewer and time",
+    "gold",
+    "interaction_id string, review_id bigint, reviewer_id bigint, human_overall_score double, reviewed_at timestamp",
+)
+FINAL_SCORES = Table("final_scores", "Each call's score after review, beside the model's")
 JUDGED_CALLS = Table("judge_scores", "Each call's score beside the judge's")
 METRICS = Table("eval_quality_metrics", "One row per calibration run, with its gate verdict")
 REVIEW_QUEUE = Table("review_queue", "Calls on which scorer and judge disagree")
 VERDICTS = Table("scorer_verdicts", "Each call's verdict and rationale under every scorer")
-JUDGE_CALIBRATION = Table("judge_calibration", "What each judge's verdicts are worth on the supervisors' scale")
+JUDGE_CALIBRATION = Table(
+    "judge_calibration",
+    "What each judge's verdicts are worth on the supervisors' scale",
+    "gold",
+    "model_name string, judge_score int, pairs bigint, mean_human_score double, calibrated_score double",
+)
 JUDGE_PROMPTS = Table(
     "judge_prompt_versions",
     "Each version of the judge's instructions and its accuracy",
     "gold",
-    """revised_on date, corrections bigint, instructions string, total_evaluated bigint,
-    mean_absolute_error double, pct_within_1_point double, pct_exact_match double""",
+    """version int, revised_on date, corrections bigint, instructions string, graded_by string,
+    total_evaluated bigint, mean_absolute_error double, pct_within_1_point double, pct_exact_match double""",
 )
 
 # The audio flow.
@@ -166,6 +201,14 @@ BRONZE = Table(
     "bronze",
     """call_id string, filename string, file_path string, agent_id string, queue_type string,
     call_duration_seconds int, call_timestamp timestamp, file_size_bytes bigint, ingested_at timestamp""",
+    partition_by=("ingest_month",),
+    partition_as=utc_month("ingested_at"),
+)
+UNREADABLE_FILES = Table(
+    "unreadable_recordings",
+    "Files whose header gave no duration, which are not read again unless they change",
+    "bronze",
+    "file_path string, modified_time timestamp",
 )
 SILVER = Table(
     "silver_transcriptions",
@@ -189,7 +232,12 @@ GOLD = Table(
     sentiment_confidence double, topics string, call_category string, compliance_flags string,
     coaching_notes string, requires_human_review boolean, evaluated_at timestamp""",
 )
-SEARCH_INDEX = Table("call_search_index", "One embedding per assessed recording")
+SEARCH_INDEX = Table(
+    "call_search_index",
+    "One embedding per assessed recording",
+    partition_by=("evaluation_month",),
+    partition_as=utc_month("evaluated_at"),
+)
 CHECK_LOG = Table(
     "check_results",
     "Every result of every data check",
@@ -223,8 +271,21 @@ EMBEDDINGS = Table(
 
 # The streams.
 
-FEED_MARKS = Table("line_feed_marks", "Up to which Unix time all lines are in", "bronze", "complete_until bigint")
-CALL_SESSIONS = Table("call_sessions", "One row per stretch of talk between silences", "silver")
+LINE_TIMES = Table(
+    "line_times",
+    "When each streamed line was spoken",
+    "bronze",
+    "interaction_id string, line_num bigint, spoken_second bigint, batch_id bigint",
+    partition_by=("batch_id",),
+)
+CALL_SESSIONS = Table(
+    "call_sessions",
+    "One row per stretch of talk between silences, filed under the batch that first brought its call",
+    "silver",
+    """interaction_id string, session_start timestamp, session_end timestamp, line_count bigint,
+    first_line bigint, last_line bigint, first_batch bigint""",
+    partition_by=("first_batch",),
+)
 STREAMED_SCORES = Table("streamed_scorecard", "Calls scored as they finish", partition_by=("batch_id",))
 MONITOR_VERDICTS = Table("monitor_verdicts", "Checks on the judge's outputs", partition_by=("batch_id",))
 AGREEMENT_TALLIES = Table("agreement_tallies", "What each batch adds to the day's counts", partition_by=("batch_id",))

@@ -5,38 +5,46 @@ nothing leaves the JVM unless a hosted model is called. A function made from a D
 files that the DataFrame was read from; register it again to take in new ones.
 """
 
-import uuid
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.functions import judgements, masking, paths, replies, text, wav
+from convoqa.functions.definitions import SqlFunction
 from convoqa.functions.expressions import let, literal, record
 from convoqa.functions.strict_json import json_object
 from convoqa.models import prompts
-from convoqa.models.backends import Backend, HostedBackend
+from convoqa.models.backends import Backend, HostedBackend, content_id
 from convoqa.models.lexicon import Lexicon
-from convoqa.models.offline import assessment_record
+from convoqa.models.offline import TOPICAL_TASKS, assessment_record
 from convoqa.models.rubric import Rubric
 from convoqa.operators import backlog, enrichment, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
+from convoqa.session import temporary_view
+from convoqa.sources.audio_files import file_reader
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import GOLD, SILVER
-from convoqa.vocabulary import SUMMARY_WORDS
+from convoqa.vocabulary import AUDIO_CRITERIA, SUMMARY_WORDS
 
 # The path identifies the text to a backend that answers from a log.
 _TEXT_AND_PATH = "body string, path string DEFAULT NULL"
 
-
-class SqlFunction(NamedTuple):
-    name: str
-    parameters: str
-    body: str
-    comment: str
-    returns_table: bool = False
-
+# What SQL users of the audio flow can count on once it has been set up.
+AUDIO_FLOW_FUNCTIONS = (
+    "find_audio_file",
+    "find_all_audio_files",
+    "read_audio_base64",
+    "transcribe_audio",
+    "classify_call_category",
+    "analyze_call_sentiment",
+    "extract_topics_and_intent",
+    "assess_rubric_rag",
+    "transcribe_and_save_to_silver",
+    "process_all_audio_to_silver",
+    "enrich_silver_to_gold",
+    "enrich_single_call",
+)
 
 # Further names under which existing queries call some of the functions. None of them writes anything.
 ALIASES = {
@@ -46,15 +54,19 @@ ALIASES = {
     "enrichment_status": "enrich_silver_to_gold",
 }
 
+_PLAIN_SENTIMENT = SqlFunction(
+    "ai_analyze_sentiment",
+    "body string",
+    "ai_skill_sentiment_analysis(body).sentiment",
+    "Positive, Negative, Neutral or Mixed",
+)
+
 
 def register(spark: SparkSession, functions: Iterable[SqlFunction]) -> None:
     """Make ``functions`` callable in this session, replacing any of the same names."""
     for function in functions:
         for name in filter(None, (function.name, ALIASES.get(function.name))):
-            spark.sql(f"""
-                CREATE OR REPLACE TEMPORARY FUNCTION {name}({function.parameters})
-                {"RETURNS TABLE" if function.returns_table else ""} COMMENT {literal(function.comment)}
-                RETURN {function.body}""")
+            function._replace(name=name).create(spark)
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -67,10 +79,9 @@ def registered(spark: SparkSession, pattern: str = "*") -> list[str]:
     return [row.function for row in spark.sql(f"SHOW USER FUNCTIONS LIKE {literal(pattern)}").collect()]
 
 
-def _view_of(rows: DataFrame) -> str:
-    name = f"function_input_{uuid.uuid4().hex}"
-    rows.createTempView(name)
-    return name
+def missing(spark: SparkSession) -> list[str]:
+    """Those of the ``AUDIO_FLOW_FUNCTIONS`` that this session lacks."""
+    return sorted(set(AUDIO_FLOW_FUNCTIONS) - set(registered(spark)))
 
 
 def _table_function(name: str, query: str, comment: str) -> SqlFunction:
@@ -79,12 +90,13 @@ def _table_function(name: str, query: str, comment: str) -> SqlFunction:
 
 def sentiment_skill(cues: DataFrame) -> SqlFunction:
     """Offline sentiment for any text column."""
-    mood = judgements.sentiment_record("body", Lexicon(cues, "sentiment").hits("body"))
+    lexicon = Lexicon(cues, "sentiment")
+    mood = judgements.sentiment_record("body", lexicon.hits("body"))
     answer = record(
         **{name: f"mood.{name}" for name in ("sentiment", "confidence", "emotional_indicators")},
         summary="concat_ws(', ', mood.sentiment, mood.emotional_indicators)",
     )
-    return SqlFunction(
+    return lexicon.function(
         "ai_skill_sentiment_analysis",
         "body string",
         let("mood", mood, answer),
@@ -94,28 +106,25 @@ def sentiment_skill(cues: DataFrame) -> SqlFunction:
 
 def scoring_skill(cues: DataFrame, rubric: Rubric) -> SqlFunction:
     """Offline rubric scores for any transcript, chat or email."""
-    return SqlFunction(
+    lexicon = Lexicon(cues, "rubric", "violation")
+    return lexicon.function(
         "ai_skill_qa_scorer",
         "body string",
-        assessment_record(Lexicon(cues, "rubric", "violation").hits("body"), rubric),
+        assessment_record(lexicon.hits("body"), rubric),
         "Criterion scores, overall score and compliance flags",
     )
 
 
 def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
     """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking."""
-    label_hits = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values())).hits("body")
-    names = masking.name_pattern(Lexicon(cues, "person").phrases("person"))
+    lexicon = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values()))
+    label_hits, matters = lexicon.hits("body"), f"{lexicon.hits('body', *TOPICAL_TASKS)}.phrase"
+    persons = Lexicon(cues, "person")
     return [
         sentiment_skill(cues),
         scoring_skill(cues, rubric),
-        SqlFunction(
-            "ai_analyze_sentiment",
-            "body string",
-            "ai_skill_sentiment_analysis(body).sentiment",
-            "Positive, Negative, Neutral or Mixed",
-        ),
-        SqlFunction(
+        _PLAIN_SENTIMENT,
+        lexicon.function(
             "ai_classify",
             "body string, labels array<string>",
             judgements.most_hit_among(label_hits, "labels"),
@@ -127,47 +136,110 @@ def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
             text.word_overlap("one", "other"),
             "How many of their words two texts share, from 0 to 1",
         ),
-        SqlFunction(
+        lexicon.function(
             "ai_summarize",
             f"body string, max_words int DEFAULT {SUMMARY_WORDS}",
-            text.shortened(text.key_sentence("body"), "max_words"),
-            "The most informative sentence",
+            text.shortened(text.key_sentence("body", matters), "max_words"),
+            "The first sentence that names a topic, or else the most informative one",
         ),
-        SqlFunction(
+        persons.function(
             "ai_mask",
             "body string, kinds array<string>",
-            masking.masked_kinds("body", literal(names), "kinds"),
+            masking.masked_kinds("body", persons.name_pattern("body"), "kinds"),
             f"The text without these kinds of data: person, {', '.join(masking.IDENTIFIER_PATTERNS)}",
         ),
     ]
 
 
-def lookup_functions(recordings: DataFrame) -> list[SqlFunction]:
-    """``find_audio_file``, which resolves a request such as "speaker 12", and its helper."""
-    described = ("file_path", "filename", "file_size_bytes")
-    newest = f"""(SELECT max(struct({", ".join(described)}))
-        FROM {_view_of(files.latest_recording_per_speaker(recordings))}
-        WHERE speaker_id = {paths.requested_speaker("request")})"""
-    outcome = files.lookup_outcome("number", "found.file_path")
+def model_text_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
+    """The functions of ``text_functions``, answered by a model. A failed or unusable reply gives nulls."""
+
+    def answered(name: str, parameters: str, prompt: prompts.Prompt, reading: str, comment: str, content: str = "body"):
+        reply = model.reply(prompt, content_id(content), content)
+        return SqlFunction(name, parameters, reading, comment, {"reply string": reply})
+
+    def parsed(fields: dict[str, str]) -> str:
+        return let("document", json_object("reply"), record(**fields))
+
+    number = f"try_cast({text.first_match('reply', r'\A\s*(0?\.\d+|0|1(\.0*)?)\s*\z')} AS double)"
     return [
-        SqlFunction(
-            "describe_lookup",
-            "number string, found struct<file_path: string, filename: string, file_size_bytes: bigint>",
-            record(**outcome, speaker_id="number", **{name: f"found.{name}" for name in described}),
-            "The outcome of looking for a speaker's recording",
+        answered(
+            "ai_skill_sentiment_analysis",
+            "body string",
+            prompts.MOOD,
+            parsed(replies.sentiment_skill_fields("document")),
+            "Sentiment, confidence, the emotional phrases found, and a one-line summary of these",
         ),
-        SqlFunction(
-            "find_audio_file",
-            "request string",
-            f"describe_lookup({paths.requested_speaker('request')}, {newest})",
-            "The newest recording of the speaker that a request names",
+        answered(
+            "ai_skill_qa_scorer",
+            "body string",
+            prompts.assessment(rubric),
+            parsed(replies.scoring_skill_fields("document", AUDIO_CRITERIA)),
+            "Criterion scores, overall score, compliance flags and notes",
+        ),
+        _PLAIN_SENTIMENT,
+        answered(
+            "ai_classify",
+            "body string, labels array<string>",
+            prompts.classification("labels"),
+            replies.chosen_among("reply", "labels"),
+            "The label that fits best",
+        ),
+        answered(
+            "ai_similarity",
+            "one string, other string",
+            prompts.SIMILARITY,
+            number,
+            "How alike two texts are in meaning, from 0 to 1",
+            content=r"concat('First: ', one, '\n\nSecond: ', other)",
+        ),
+        answered(
+            "ai_summarize",
+            f"body string, max_words int DEFAULT {SUMMARY_WORDS}",
+            prompts.summary("max_words"),
+            text.shortened("reply", "max_words"),
+            "A summary",
+        ),
+        answered(
+            "ai_mask",
+            "body string, kinds array<string>",
+            prompts.redaction("kinds"),
+            "reply",
+            "The text without these kinds of data",
         ),
     ]
 
 
+def lookup_function(recordings: DataFrame) -> SqlFunction:
+    """``find_audio_file``, which resolves a request such as "speaker 12"."""
+    described = ("file_path", "filename", "file_size_bytes")
+    newest = f"""(SELECT max(struct({", ".join(described)}))
+        FROM {temporary_view(files.latest_recording_per_speaker(recordings))}
+        WHERE speaker_id = {paths.requested_speaker("request")})"""
+    outcome = files.lookup_outcome("number", "found.file_path")
+    return SqlFunction(
+        "find_audio_file",
+        "request string",
+        record(**outcome, speaker_id="number", **{name: f"found.{name}" for name in described}),
+        "The newest recording of the speaker that a request names",
+        {
+            "number string": paths.requested_speaker("request"),
+            "found struct<file_path: string, filename: string, file_size_bytes: bigint>": newest,
+        },
+    )
+
+
 def speech_functions(recordings: DataFrame, speech: Backend) -> list[SqlFunction]:
-    """``read_audio`` and ``transcribe_audio``, which take the path of a recording."""
-    content = f"(SELECT max(file_content) FROM {_view_of(files.all_files(recordings))} WHERE file_path = path)"
+    """``read_audio`` and ``transcribe_audio``, which take the path of a recording.
+
+    In a folder, they open just that file. A table of audio is joined instead, so narrow a large one
+    with ``recordings_of`` first.
+    """
+    listing = temporary_view(files.all_files(recordings))
+    content = f"(SELECT file_content FROM {listing} WHERE file_path = path)"
+    if "file_uri" in recordings.columns:
+        recordings.sparkSession.udf.register(f"{listing}_content", file_reader())
+        content = f"{listing}_content((SELECT max(file_uri) FROM {listing} WHERE file_path = path))"
     return [
         SqlFunction("read_audio", "path string", content, "A recording's bytes; null if there is no such file"),
         SqlFunction(
@@ -179,80 +251,71 @@ def speech_functions(recordings: DataFrame, speech: Backend) -> list[SqlFunction
     ]
 
 
-def call_record_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
-    """``enrich_single_call``, which combines four model answers on a transcript, and its helper."""
-    sentiment, topics, category, assessment = (
-        model.reply(prompt, "path", "body") for prompt in enrichment.enrichment_prompts(rubric)
+def call_record_function(model: Backend, rubric: Rubric) -> SqlFunction:
+    """``enrich_single_call``, which combines four model answers on a transcript."""
+    questions = enrichment.enrichment_prompts(rubric)
+    documents = ", ".join(json_object(f"answers.{task}_reply") for task in ("sentiment", "topics", "rubric"))
+    fields = replies.call_record_fields("documents[0]", "documents[1]", "answers.category_reply", "documents[2]")
+    answers = f"answers struct<{', '.join(f'{prompt.reply_column}: string' for prompt in questions)}>"
+    return SqlFunction(
+        "enrich_single_call",
+        _TEXT_AND_PATH,
+        let("documents", f"array({documents})", record(**fields)),
+        "Sentiment, topics, category and rubric assessment of a transcript",
+        {answers: model.replies(questions, "path", "body")},
     )
-    documents = f"array({json_object('sentiment')}, {json_object('topics')}, {json_object('rubric')})"
-    fields = replies.call_record_fields("documents[0]", "documents[1]", "category", "documents[2]")
-    return [
-        SqlFunction(
-            "call_record",
-            "sentiment string, topics string, category string, rubric string",
-            let("documents", documents, record(**fields)),
-            "Nine fields out of four raw model replies",
-        ),
-        SqlFunction(
-            "enrich_single_call",
-            _TEXT_AND_PATH,
-            f"call_record({sentiment}, {topics}, {category}, {assessment})",
-            "Sentiment, topics, category and rubric assessment of a transcript",
-        ),
-    ]
 
 
 def question_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
-    """One function for each question about a transcript, giving the model's reply as it is."""
+    """One function for each question about a transcript, with the fields and defaults of the stored assessments."""
+    parsed = ("document", "document", "NULL", "document")
+    fields = replies.assessment_fields(*parsed) | replies.call_record_fields(*parsed)
+    assessment = ("rubric_score", "rubric_assessment", "criterion_scores", "compliance_flags", "coaching_notes")
     questions = {
-        "analyze_call_sentiment": prompts.SENTIMENT,
-        "extract_topics_and_intent": prompts.TOPICS,
-        "classify_call_category": prompts.CATEGORY,
-        "assess_rubric": prompts.assessment(rubric),
+        "analyze_call_sentiment": (prompts.SENTIMENT, ("sentiment", "sentiment_confidence")),
+        "extract_topics_and_intent": (prompts.TOPICS, ("topics", "intent", "improvement_areas")),
+        "assess_rubric": (prompts.assessment(rubric), (*assessment, "requires_human_review")),
     }
-    return [
-        SqlFunction(name, _TEXT_AND_PATH, model.reply(prompt, "path", "body"), f"The model's {prompt.task} reply")
-        for name, prompt in questions.items()
-    ]
+    category = f"coalesce({model.reply(prompts.CATEGORY, 'path', 'body')}, 'Other')"
+    functions = [SqlFunction("classify_call_category", _TEXT_AND_PATH, category, "What a call is about")]
+    for name, (prompt, shown) in questions.items():
+        answer = let("document", json_object("reply"), record(**{field: fields[field] for field in shown}))
+        reply = {"reply string": model.reply(prompt, "path", "body")}
+        functions.append(SqlFunction(name, _TEXT_AND_PATH, answer, f"A transcript's {', '.join(shown)}", reply))
+    return functions
 
 
 def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubric: Rubric) -> list[SqlFunction]:
     """All functions that find, read, transcribe and assess recordings."""
     return [
-        *lookup_functions(recordings),
+        lookup_function(recordings),
         *speech_functions(recordings, speech),
-        *call_record_functions(model, rubric),
+        call_record_function(model, rubric),
         *question_functions(model, rubric),
-        _table_function("find_all_audio_files", f"TABLE {_view_of(files.manifest(recordings))}", "All WAV files"),
+        _table_function("find_all_audio_files", f"TABLE {temporary_view(files.manifest(recordings))}", "All WAV files"),
         SqlFunction("read_audio_base64", "path string", wav.base64_text("read_audio(path)"), "A recording as base64"),
-        SqlFunction(
-            "describe_transcript",
-            "path string, body string",
-            record(**transcription.transcript_metadata("path", "body")),
-            "A transcript with its speaker, word count and length class",
-        ),
         SqlFunction(
             "transcribe_with_metadata",
             "path string",
-            "describe_transcript(path, transcribe_audio(path))",
+            record(**transcription.transcript_metadata("path", "body")),
             "A recording's transcript with its speaker, word count and length class",
+            {"body string": "transcribe_audio(path)"},
         ),
     ]
 
 
-def flow_functions(namespace: Namespace, recordings: DataFrame | None = None) -> list[SqlFunction]:
+def flow_functions(namespace: Namespace, recordings: DataFrame) -> list[SqlFunction]:
     """Table functions that report the audio flow's current backlog, and helpers that need no model."""
     silver, gold = namespace.sql_name(SILVER), namespace.sql_name(GOLD)
+    listing = temporary_view(files.wav_files(recordings))
+    untranscribed = backlog.TRANSCRIPTION_STATUS.format(files=listing, silver=silver)
     unassessed = backlog.ENRICHMENT_STATUS.format(silver=silver, gold=gold)
-    functions = [
+    return [
+        _table_function("transcription_status", untranscribed, "What awaits transcription"),
         _table_function("enrichment_status", unassessed, "What awaits assessment"),
         SqlFunction("agent_from_filename", "name string", paths.agent_id("name"), "The agent a file is named after"),
         SqlFunction("wav_duration", "content binary", wav.duration_seconds("content"), "The seconds a header declares"),
     ]
-    if recordings is not None:
-        untranscribed = backlog.TRANSCRIPTION_STATUS.format(files=_view_of(files.wav_files(recordings)), silver=silver)
-        functions.append(_table_function("transcription_status", untranscribed, "What awaits transcription"))
-    return functions
 
 
 def query_function(model: HostedBackend) -> SqlFunction:

@@ -43,8 +43,8 @@ def score_finished_calls(
     """
 
     def score(finished: DataFrame) -> DataFrame:
-        their_lines = match_keys(lines, finished.selectExpr("conversation_id AS interaction_id"))
-        conversations = build_conversations(their_lines, finished)
-        return score_conversations(conversations, rubric, scorer).selectExpr(*STREAMED_SCORE_COLUMNS)
+        ids = finished.selectExpr("conversation_id AS interaction_id")
+        conversations = build_conversations(match_keys(lines, ids), finished)
+        return score_conversations(conversations, rubric, scorer.about(ids)).selectExpr(*STREAMED_SCORE_COLUMNS)
 
     return append_batches(interactions, namespace, STREAMED_SCORES, score)

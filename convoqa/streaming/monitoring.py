@@ -10,7 +10,7 @@ from convoqa.functions.times import utc_date
 from convoqa.models import prompts
 from convoqa.models.backends import Backend
 from convoqa.operators.agreement import MIN_AGREEMENT_PERCENT, agrees_enough
-from convoqa.operators.relational import skew_join
+from convoqa.operators.relational import match_keys, skew_join
 from convoqa.operators.scorers import NOT_EXTREME, Scorer
 from convoqa.operators.scoring import parse_rescores
 from convoqa.session import materialize
@@ -78,9 +78,11 @@ def watch_agreement(
         f"{verdict_score('reply')} AS judge_score",
     )
     whole_scores = scorecard.selectExpr("interaction_id", "round(overall_qa_score) AS qa_score")
-    scores = whole_scores.groupBy("interaction_id", "qa_score").agg(*named(calls="count(*)"))
 
-    def tally(new_verdicts: DataFrame) -> DataFrame:
+    def tally(batch: DataFrame) -> DataFrame:
+        new_verdicts = materialize(batch)
+        their_scores = match_keys(whole_scores, new_verdicts.select("interaction_id"))
+        scores = their_scores.groupBy("interaction_id", "qa_score").agg(*named(calls="count(*)"))
         counts = named(pairs="sum(calls)", agreeing="sum(IF(abs(qa_score - judge_score) <= 1, calls, 0))")
         return skew_join(new_verdicts, scores, "interaction_id").groupBy("reply_date", "model_name").agg(*counts)
 

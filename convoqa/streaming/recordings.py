@@ -1,14 +1,71 @@
-"""Cataloguing audio files as they arrive."""
+"""Cataloguing audio files as they arrive, and carrying them on to gold."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from convoqa.operators.recordings import wav_files
+from convoqa.functions.expressions import named
+from convoqa.models.backends import Backend
+from convoqa.operators.recordings import not_yet_in, wav_files
+from convoqa.operators.relational import union_all
+from convoqa.plans import audio_flow
+from convoqa.session import materialize
+from convoqa.sources.folder import ANY_FILE_AGE, DataFolder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import AUDIO_FILES
-from convoqa.streaming.runner import drain_into
+from convoqa.sources.tables import AUDIO_FILES, BRONZE, GOLD, SILVER
+from convoqa.streaming.runner import drain_batches, drain_into
+
+# What the progress report shows of a row that the stream added to each layer.
+_SHOWN = {
+    BRONZE: ("call_duration_seconds",),
+    SILVER: (),
+    GOLD: ("overall_qa_score", "sentiment", "call_category", "requires_human_review"),
+}
 
 
 def ingest_recordings(namespace: Namespace, recordings: DataFrame) -> DataFrame:
     """Add each non-empty WAV file of a stream to the catalogue once, without loading its audio."""
     arrivals = wav_files(recordings).where("file_size_bytes > 0").selectExpr("*", "current_timestamp() AS ingested_at")
     return drain_into(arrivals.selectExpr(*AUDIO_FILES.columns), namespace, AUDIO_FILES)
+
+
+def carry_to_gold(
+    namespace: Namespace,
+    arriving: DataFrame,
+    read_recordings: Callable[[], DataFrame],
+    speech: Backend,
+    model: Backend,
+    catalogue_files_per_batch: int = 100,
+) -> DataFrame:
+    """Catalogue the ``arriving`` files, then register, transcribe and assess them, and return the catalogue.
+
+    The catalogue is itself the stream that feeds the stages. It holds no audio, which comes from
+    ``read_recordings``: the same table or folder, not as a stream. Each stage adds only what its
+    layer lacks, so a batch that comes again after a failure duplicates nothing.
+    """
+    catalogue = ingest_recordings(namespace, arriving)
+    recordings = read_recordings()
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.select("file_path"))
+        audio_flow.ingest_call_metadata(namespace, recordings, only=arrived)
+        audio_flow.transcribe_pending(namespace, speech.about(arrived), recordings, only=arrived)
+        audio_flow.enrich_pending(namespace, model.about(arrived), only=arrived)
+
+    reader = namespace.spark.readStream.options(maxFilesPerTrigger=catalogue_files_per_batch, maxFileAge=ANY_FILE_AGE)
+    drain_batches(reader.table(namespace.sql_name(AUDIO_FILES)), namespace, GOLD, advance)
+    return catalogue
+
+
+def progress_since(namespace: Namespace, earlier: DataFolder) -> DataFrame:
+    """For each catalogued file: the ``layer_reached``, and what each layer has gained since an ``earlier`` copy."""
+    marks = [namespace.read(AUDIO_FILES).selectExpr("file_path", "true AS catalogued")]
+    figures = {"layer_reached": "max_by(layer, depth)"}
+    for depth, (table, shown) in enumerate(_SHOWN.items()):
+        rows = namespace.read(table)
+        marks.append(rows.selectExpr("file_path", f"'{table.layer}' AS layer", f"{depth} AS depth"))
+        marks.append(not_yet_in(rows, earlier.read(table)).selectExpr("file_path", f"{depth} AS added_at", *shown))
+        figures[f"{table.layer}_added"] = f"count_if(added_at = {depth})"
+    figures |= {name: f"max({name})" for shown in _SHOWN.values() for name in shown}
+    per_file = union_all(marks).groupBy("file_path").agg(*named(**figures, catalogued="any(catalogued)"))
+    return per_file.where("catalogued").drop("catalogued")

@@ -12,24 +12,32 @@ from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import Table
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
 def _drain(stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
     """Run a stream until it has caught up.
 
-    It keeps one state store per shuffle partition, and these are never coalesced. On a single
-    machine it is therefore started with no more partitions than there are cores.
+    Unless the session names a state store, state is kept in RocksDB, off the heap. There is one store
+    per shuffle partition, and these are never coalesced. On a single machine the stream is therefore
+    started with no more partitions than there are cores. The session's settings stay as they were.
     """
     spark = stream.sparkSession
     with _STARTING:
-        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        before = {name: spark.conf.get(name, None) for name in (_SHUFFLE_PARTITIONS, _STATE_STORE)}
         try:
+            spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ROCKSDB)
             if is_local(spark):
-                spark.conf.set(_SHUFFLE_PARTITIONS, min(int(partitions), spark.sparkContext.defaultParallelism))
+                cores = spark.sparkContext.defaultParallelism
+                spark.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
             query = start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True))
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+            for name, value in before.items():
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)
     query.awaitTermination()
 
 
@@ -74,7 +82,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     This is ``dropDuplicates`` as an aggregation: copies are merged before the shuffle, so a flood of
     them cannot swamp one task. A batch has one ``current_timestamp``, even when it is replayed. No
-    watermark applies, so the state holds one small entry for every row given out.
+    watermark applies, so the state holds one small entry on disk for every row given out.
     """
     seen = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
     return seen.agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new").drop("is_new")

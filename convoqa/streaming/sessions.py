@@ -1,75 +1,69 @@
 """Telling from silence where a streamed call, or a stretch of it, ends.
 
-Lines arrive days late, so their own times cannot say that nothing earlier is still to come. The
-caller says so, and only that moves the watermark: no line is lost for being late, and the state
-holds just what has been spoken since the feed was last known to be complete.
+Lines arrive days late, so no watermark can say that a session is final. Instead the lines' times
+are kept, and whenever more of a call arrives, its sessions are worked out again and replaced.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import named
 from convoqa.functions.times import parse_time
+from convoqa.operators.relational import match_keys
+from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import CALL_SESSIONS, FEED_MARKS
-from convoqa.streaming.runner import drain_into
-
-# The ``complete_until`` of a feed that has ended.
-END_OF_FEED = datetime.max.replace(tzinfo=UTC)
-
-# Has each task merge its own lines into sessions first, so that a huge call cannot swamp one task.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+from convoqa.sources.tables import CALL_SESSIONS, LINE_TIMES
+from convoqa.streaming.runner import drain_batches
 
-# Longer than any two four-digit years are apart. Line times are shifted by it to lie after 1970,
-# where watermarks start, and the watermark trails by it, so that no line can reach the watermark.
-_AEON_DAYS = 3_700_000
-_AEON_SECONDS = _AEON_DAYS * 86_400
 
+def detect_sessions(namespace: Namespace, lines: DataFrame, silence_seconds: int = 120) -> DataFrame:
+    """Take in the lines that have arrived, however late, and return the sessions so far, each once.
 
-def detect_sessions(
-    namespace: Namespace, lines: DataFrame, complete_until: datetime | None = None, silence_seconds: int = 120
-) -> DataFrame:
-    """Take in the lines that have arrived, store each session that is over, and return the sessions so far.
-
-    A line that follows more than ``silence_seconds`` of silence starts a new session. A session is
-    over once that silence lies before ``complete_until``, the time up to which all lines have been
-    delivered. Lines without a real time take no part, and a line delivered twice counts once.
+    A line that follows more than ``silence_seconds`` of silence starts a new session. Lines without
+    a real time take no part, and a line delivered twice counts once.
     """
-    namespace.spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-    namespace.create(FEED_MARKS)
-    marks = namespace.spark.readStream.table(namespace.sql_name(FEED_MARKS))
-    sessions = _sessions(lines, marks, silence_seconds)
-    stored = drain_into(sessions, namespace, CALL_SESSIONS)
-    if complete_until is None:
-        return stored
 
-    # The mark is sent only now, so that it cannot overtake lines that were still queued.
-    mark = int(complete_until.timestamp()) + (silence_seconds + 1 if complete_until == END_OF_FEED else 0)
-    namespace.append(FEED_MARKS, namespace.spark.sql(f"SELECT {mark}L AS complete_until"))
-    return drain_into(sessions, namespace, CALL_SESSIONS)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        namespace.overwrite_partitions(LINE_TIMES, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
+        times, stored = namespace.read(LINE_TIMES), namespace.read(CALL_SESSIONS)
+        touched = times.where(f"batch_id = {batch_id}").select("interaction_id")
+        partitions = {batch_id, *match_keys(stored, touched).selectExpr("collect_set(first_batch)").first()[0]}
+        renewed = _sessions(match_keys(times.where(f"batch_id >= {min(partitions)}"), touched), silence_seconds)
+        others = match_keys(stored.where(stored.first_batch.isin(partitions)), touched, "left_anti")
+        namespace.overwrite_partitions(CALL_SESSIONS, materialize(others.unionByName(renewed)))
+
+    timed = lines.selectExpr("interaction_id", "line_num", f"unix_seconds({parse_time('date_time')}) AS spoken_second")
+    drain_batches(timed.where("spoken_second IS NOT NULL"), namespace, CALL_SESSIONS, upsert)
+    return namespace.read(CALL_SESSIONS).drop("first_batch")
 
 
-def _sessions(lines: DataFrame, marks: DataFrame, silence_seconds: int) -> DataFrame:
-    ticks = marks.selectExpr(f"timestamp_seconds(complete_until + 2 * {_AEON_SECONDS}) AS event_time")
-    timed = (
-        lines.selectExpr("interaction_id", "line_num", f"{parse_time('date_time')} AS spoken_at")
-        .where("spoken_at IS NOT NULL")
-        .selectExpr("*", f"timestamp_seconds(unix_seconds(spoken_at) + {_AEON_SECONDS}) AS event_time")
+def _sessions(times: DataFrame, silence_seconds: int) -> DataFrame:
+    """Lines are first merged within slots too short to hold a silence, so that a huge call cannot swamp a task."""
+    slots = (
+        times.groupBy("interaction_id", "line_num", "spoken_second")
+        .agg(*named(batch_id="min(batch_id)"))
+        .groupBy("interaction_id", *named(slot=f"floor(spoken_second / {silence_seconds + 1})"))
+        .agg(
+            *named(
+                opening="min(spoken_second)",
+                closing="max(spoken_second)",
+                line_count="count(*)",
+                first_line="min(line_num)",
+                last_line="max(line_num)",
+                batch_id="min(batch_id)",
+            )
+        )
+    )
+    in_order = "OVER (PARTITION BY interaction_id ORDER BY slot)"
+    numbered = slots.selectExpr("*", f"opening - lag(closing) {in_order} AS pause").selectExpr(
+        "*",
+        f"count_if(pause > {silence_seconds}) {in_order} AS session",
+        "min(batch_id) OVER (PARTITION BY interaction_id) AS first_batch",
     )
     figures = named(
-        session_start="min(spoken_at)",
-        session_end="max(spoken_at)",
-        line_count="count(spoken_at)",
-        first_line="min(line_num)",
-        last_line="max(line_num)",
+        session_start="timestamp_seconds(min(opening))",
+        session_end="timestamp_seconds(max(closing))",
+        line_count="sum(line_count)",
+        first_line="min(first_line)",
+        last_line="max(last_line)",
     )
-    events = timed.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", f"{_AEON_DAYS} days")
-    # As an aggregation, this merges the copies of a line before they are shuffled.
-    second = F.window("event_time", "1 second")
-    distinct_lines = events.groupBy("interaction_id", "line_num", "spoken_at", second).count()
-    # Times are whole seconds, so the extra half keeps a pause of exactly the limit inside a session.
-    session = F.session_window(F.window_time("window"), f"{silence_seconds}.5 seconds")
-    sessions = distinct_lines.groupBy("interaction_id", session).agg(*figures)
-    return sessions.where("line_count > 0").drop("session_window")
+    return numbered.groupBy("interaction_id", "first_batch", "session").agg(*figures).select(*CALL_SESSIONS.columns)

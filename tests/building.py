@@ -26,6 +26,9 @@ INPUT_TABLES = (
     tables.CUES,
     tables.REQUESTS,
     tables.EMBEDDINGS,
+    tables.SUMMARY_PHRASES,
+    tables.SUMMARY_DRAFTS,
+    tables.JUDGE_TRIALS,
 )
 
 _ARROW_TYPES = {
@@ -48,6 +51,7 @@ def _with_defaults(table: Table, row: dict, number: int) -> dict:
     path = row.get("file_path", f"/audio/file_{number}.wav")
     defaults = {
         **dict.fromkeys(("line_num", "reply_id", "review_id", "cue_id", "rubric_id", "request_id", "vec_id"), number),
+        **dict.fromkeys(("phrase_id", "draft_id", "trial_id"), number),
         **{name: at("2025-10-01") for name, kind in table.column_types.items() if kind == "timestamp"},
         "interaction_id": "call",
         "conversation_id": row.get("interaction_id", "call"),

@@ -41,6 +41,11 @@ def echoing(spark: SparkSession) -> HostedBackend:
     return HostedBackend(spark, lambda: client, tasks=2)
 
 
+def connect_to_speech():
+    """A client that hears the same made-up words in every recording."""
+    return lambda request: "I would like a refund of this invoice."
+
+
 def requests_in(journal: Path) -> list[tuple[str, str]]:
     """The subject and task of every request noted, sorted."""
     return sorted(tuple(json.loads(entry)) for entry in journal.read_text().splitlines())

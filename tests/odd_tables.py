@@ -328,7 +328,24 @@ EMBEDDINGS = [
     *({"embedding": vector, "label": 0} for vector in ([0.0] * 64, [1.0], None)),
 ]
 
+SUMMARY_PHRASES = [
+    {"phrase": "caller raised"},
+    {"phrase": "double charge", "evidence": "invoice"},
+    {"phrase": "double charge", "evidence": "late fee"},
+    {"phrase": "line 2"},
+    {"phrase": "never backed", "evidence": "?!"},
+]
+
+_DRAFTS = ["Caller raised a DOUBLE-charge.", "Line 2, never backed: refund, refund.", "raised caller", "?!", "", None]
+SUMMARY_DRAFTS = [
+    {"interaction_id": call, "draft_text": text}
+    for call in (*(row.get("interaction_id", "call") for row in SCORECARD), "unknown")
+    for text in _DRAFTS
+]
+
 CONTENTS = {
+    tables.SUMMARY_PHRASES: SUMMARY_PHRASES,
+    tables.SUMMARY_DRAFTS: SUMMARY_DRAFTS,
     tables.RUBRIC: RUBRIC,
     tables.CUES: CUES,
     tables.LINES: LINES,

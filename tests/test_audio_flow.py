@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from convoqa.models.backends import NoModel
 from convoqa.models.offline import CueBackend
 from convoqa.operators import recordings as files
-from convoqa.operators import transcription
+from convoqa.operators import relational, transcription
 from convoqa.operators.profiles import column_profile
 from convoqa.plans import audio_flow, dashboards
 from convoqa.sources.audio_files import read_audio_folder
@@ -54,7 +55,7 @@ def test_a_stopped_run_resumes_elsewhere_and_a_repeat_adds_nothing(spark, flow,
     assert values(spark.sql("SELECT * FROM enrichment_status()"), "pending_enrichment") == [1]
 
     reopened = Namespace(spark, flow.location, f"{flow.name}_reopened")
-    expected = [(4, 4, 2, 2, 2, 1.0, 1, 2, 1)]
+    expected = [(4, 4, 2, 2, 2, 1.0, 1, 2, 2)]
     assert values(audio_flow.run_audio_flow(reopened, spoken, *models)) == expected
     assert values(audio_flow.run_audio_flow(reopened, spoken, *models)) == expected
 
@@ -74,6 +75,19 @@ def test_rejects_do_not_block_later_runs_and_can_be_tried_again(spark, flow, spo
     assert values(flow.read(TRANSCRIPTION_LOG).where("run_number = 3"), "attempt") == [2, 2]
 
 
+def test_a_healthy_run_after_any_number_of_outages_transcribes_everything(spark, flow, spoken):
+    audio_flow.ingest_call_metadata(flow, spoken)
+    for _ in range(4):
+        assert audio_flow.transcribe_pending(flow, NoModel(), spoken).isEmpty()
+    assert audio_flow.transcribe_pending(flow, answering(spark, {"speech": "Heard at last"}), spoken).count() == 4
+
+
+def test_with_a_limit_untried_files_go_before_rejects(spark, flow, spoken):
+    audio_flow.ingest_call_metadata(flow, spoken)
+    runs = [values(audio_flow.transcribe_pending(flow, echoing(spark), spoken, limit=2), "filename") for _ in range(2)]
+    assert runs == [[], ["c.wav", "d.wav"]]
+
+
 def test_a_large_batch_is_chosen_like_a_small_one(spark, monkeypatch):
     pending = frame(spark, BRONZE, [{"file_path": f"/{9 - n}/{n // 2}.wav"} for n in range(10)])
     small = values(transcription.next_batch(pending, 5))
@@ -113,6 +127,21 @@ def test_backfill_changes_only_missing_durations(spark, flow):
     assert values(flow.read(BRONZE)) == values(frame(spark, BRONZE, stored))
 
 
+def test_backfill_rewrites_only_the_resolved_month_and_rereads_only_changed_files(spark, flow):
+    stored = [{"file_path": "/audio/a.wav"}, {"file_path": "/audio/b.wav", "ingested_at": at("2025-09-01")}]
+    flow.append(BRONZE, frame(spark, BRONZE, stored))
+    september = {path for path in flow.read(BRONZE).inputFiles() if "2025-09" in path}
+
+    def outcome_of_b(*arguments, **more):
+        audio = frame(spark, RECORDINGS, [recording("a.wav"), recording("b.wav", *arguments, **more)])
+        return audio_flow.backfill_durations(flow, audio).where("filename = 'b.wav'").first().outcome
+
+    assert outcome_of_b(b"junk") == "unresolved"
+    assert september and september < set(flow.read(BRONZE).inputFiles())
+    assert outcome_of_b(wav()) == "unresolved"
+    assert outcome_of_b(wav(), modified_time=at("2025-10-02")) == "resolved"
+
+
 @pytest.fixture
 def audio_folder(tmp_path):
     folder = tmp_path / "audio"
@@ -130,22 +159,34 @@ def test_a_folder_lists_its_own_visible_wav_files(spark, audio_folder):
     ]
 
 
-def test_the_audio_of_registered_files_is_not_loaded_again(spark, configure, as_if_large, flow, audio_folder):
-    too_large_to_load = audio_folder / "LOUD.WAV"
-    too_large_to_load.write_bytes(wav() + bytes(1000))
-    os.utime(too_large_to_load, (0, 0))
+def test_registering_a_folder_loads_no_whole_file(spark, configure, flow, audio_folder):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    added = audio_flow.ingest_call_metadata(flow, read_audio_folder(spark, str(audio_folder)))
+    assert values(added, "agent_id", "call_duration_seconds") == [("agent_001", 2), ("unknown", 2)]
+
+
+def test_only_the_wanted_file_of_a_folder_is_loaded(spark, configure, flow, audio_folder):
+    wanted, too_large_to_load = audio_folder / "Speaker_1_a +.wav", audio_folder / "LOUD.WAV"
+    wanted.write_bytes(b"The words of the call")
+    too_large_to_load.write_bytes(bytes(1000))
+    for file in (wanted, too_large_to_load):
+        os.utime(file, (0, 0))
     configure({"spark.sql.sources.binaryFile.maxLength": "100"})
-    flow.append(BRONZE, frame(spark, BRONZE, [{"file_path": str(too_large_to_load)}]))
+    flow.append(BRONZE, frame(spark, BRONZE, [{"file_path": str(wanted)}]))
+    folder = read_audio_folder(spark, str(audio_folder))
+    audio_flow.register_functions(flow, folder, echoing(spark))
 
-    added = audio_flow.ingest_call_metadata(flow, read_audio_folder(spark, str(audio_folder)))
-    assert values(added, "agent_id", "call_duration_seconds") == [("agent_001", 2)]
+    on_request = spark.sql("SELECT transcribe_audio(find_audio_file('speaker 1').file_path) AS transcription")
+    for heard in (on_request, audio_flow.transcribe_pending(flow, echoing(spark), folder)):
+        assert values(heard, "transcription") == ["The words of the call"]
 
 
-def test_many_wanted_files_narrow_the_scan_to_their_period(spark, as_if_large, monkeypatch):
+def test_many_wanted_files_are_picked_slice_by_slice(spark, monkeypatch):
     monkeypatch.setattr(files, "MAX_LISTED_FILES", 1)
-    days = frame(spark, RECORDINGS, [recording(f"{n}.wav", modified_time=at(f"2025-10-0{n}")) for n in range(1, 6)])
-    narrowed = files.narrowed_to(days, days.where("day(modified_time) IN (2, 4)"))
-    assert values(narrowed, "day(modified_time)") == [2, 3, 4]
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 2)
+    days = frame(spark, RECORDINGS, [recording(f"{n}.wav", modified_time=at(f"2025-10-0{n}")) for n in range(1, 7)])
+    picked = files.recordings_of(files.all_files(days).where("day(modified_time) % 2 = 0"), days)
+    assert values(picked, "day(modified_time)") == [2, 4, 6]
 
 
 def test_the_grouped_reports_account_for_every_call(odd, namespace):

@@ -2,7 +2,7 @@
 
 import logging
 
-from convoqa.plans.audit import LATEST_RESULTS_VIEW, run_audit
+from convoqa.plans.audit import LATEST_FAILURES_VIEW, LATEST_RESULTS_VIEW, run_audit
 from convoqa.sources.tables import CHECK_LOG, GOLD, RUBRIC
 from tests.building import frame, values
 
@@ -33,3 +33,11 @@ def test_only_a_suites_latest_run_counts_but_all_are_logged(spark, namespace):
     assert values(summary.where("suite = 'all'"), "total", "pass_rate") == [(6, 100.0)]
     assert spark.table(f"{namespace.name}.{LATEST_RESULTS_VIEW}").count() == 6
     assert namespace.read(CHECK_LOG).count() == 7
+
+
+def test_every_failure_is_listed_however_many_there_are(spark, namespace, caplog):
+    namespace.append(RUBRIC, frame(spark, RUBRIC, [{"rubric_set": f"draft {n}", "weight": 0.5} for n in range(60)]))
+    failed = run_audit(namespace, namespace, ["check_rubric"]).where("suite = 'all'").first().failed
+
+    assert failed >= 180
+    assert spark.table(f"{namespace.name}.{LATEST_FAILURES_VIEW}").count() == caplog.text.count(" failed ") == failed

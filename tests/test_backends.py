@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convoqa.models import prompts
-from convoqa.models.backends import HostedBackend, ReplayBackend
+from convoqa.models.backends import HostedBackend, NoModel, ReplayBackend
 from convoqa.models.offline import CueBackend
 from convoqa.models.rubric import Rubric
 from convoqa.operators import call_cues, enrichment, reports, scorers, scoring, stitching
@@ -14,7 +14,7 @@ from convoqa.queries import offline as offline_queries
 from convoqa.queries import scoring as scoring_queries
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.tables import BRONZE, CUES, INTERACTIONS, LINES, REPLY_LOG, RUBRIC, SCORECARD, SILVER
-from convoqa.vocabulary import SENTIMENTS
+from convoqa.vocabulary import AUDIO_CATEGORIES, SENTIMENTS
 from tests import odd_tables
 from tests.building import at, frame, line, reply, values
 from tests.fakes import answering, requests_in
@@ -182,8 +182,35 @@ def test_cue_phrases_cannot_transcribe(rubrics, cues):
         CueBackend(cues, rubrics).reply(prompts.SPEECH, "file_path", "file_content")
 
 
-def test_unreadable_audio_fails_alone(spark, odd_dir):
-    outcomes = {row.file_path: row for row in audio.transcribe_audio(spark, odd_dir).collect()}
+def test_only_what_a_model_heard_counts_as_transcribed(spark, odd_dir):
+    def client(request):
+        if request.subject_id != "/audio/Speaker_0001_1.wav":
+            raise OSError("refused")
+        return "Hello"
+
+    heard = audio.transcribe_audio(spark, odd_dir, HostedBackend(spark, lambda: client))
+    outcomes = {row.file_path: row[1:] for row in heard.collect()}
     assert len(outcomes) == len(odd_tables.RECORDINGS)
-    assert outcomes["/audio/Speaker_0001_1.wav"].transcription.startswith("[2 s of audio")
-    assert outcomes["/audio/empty.wav"][1:] == ("failed", None, "UnreadableAudio")
+    assert outcomes["/audio/Speaker_0001_1.wav"] == ("success", "Hello", None)
+    assert outcomes["/audio/empty.wav"] == ("failed", None, "unreadable_audio")
+
+    unheard = values(audio.transcribe_audio(spark, odd_dir, NoModel()), "status", "transcription", "error_code")
+    assert set(unheard) == {("failed", None, "no_reply"), ("failed", None, "unreadable_audio")}
+
+
+def test_a_stored_backend_tries_again_after_an_outage(spark, namespace, tmp_path):
+    backend = StoredBackend(answering(spark, {"judge": "4"}, tmp_path / "journal", {"call": 3}), namespace, 2)
+    calls = frame(spark, SCORECARD, [{}])
+    runs = (backend.ask(calls, "interaction_id", "full_transcript", [prompts.JUDGE]) for _ in range(3))
+    assert [values(answered, "judge_reply") for answered in runs] == [[None], ["4"], ["4"]]
+    assert len(requests_in(tmp_path / "journal")) == 4
+
+
+def test_the_offline_category_is_always_one_of_the_eight(odd, rubrics, cues):
+    asked = CueBackend(cues, rubrics).ask(odd.read(SILVER), "file_path", "transcription", [prompts.CATEGORY])
+    assert {"Billing", "Other"} <= set(values(asked, "category_reply")) <= set(AUDIO_CATEGORIES)
+
+
+def test_redacting_without_any_names_is_warned_of(conversation, cues, caplog):
+    scoring.describe_conversations(conversation, cues.where("task != 'person'"))
+    assert "names stay" in caplog.text

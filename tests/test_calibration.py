@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from convoqa.models.backends import ReplayBackend
+from convoqa.models.backends import HostedBackend, ReplayBackend, TrialReplay
 from convoqa.operators import agreement, scorers
-from convoqa.plans import calibration, dashboards, judge_tuning
+from convoqa.plans import calibration, dashboards, judge_tuning, settling
 from convoqa.plans.golden_set import merge_corrections
 from convoqa.plans.transcript_flow import run_transcript_flow
 from convoqa.sources import tables
@@ -72,10 +72,56 @@ def test_pass_rates_land_on_the_latest_run_only(spark, odd, namespace):
     assert set(values(namespace.read(VERDICTS), "safety_rationale")) == {"The judge answered yes"}
 
 
-def test_a_judge_without_a_context_limit_sees_whole_transcripts(spark):
-    calls = frame(spark, SCORECARD, [{"full_transcript": "🙂" * 20_001}])
-    assert values(scorers.eval_dataset(calls), "length(transcript)", "was_cut") == [(20_000, True)]
-    assert values(scorers.eval_dataset(calls, context=None), "length(transcript)", "was_cut") == [(20_001, False)]
+def test_repeating_the_gate_keeps_its_pass_rates(spark, namespace):
+    calibration.record_quality_gate(namespace, judged(spark, (3, "3")))
+    calibration.update_latest_metrics(namespace, {"safety_mean": 0.5})
+    calibration.record_quality_gate(namespace, judged(spark, (3, "3")))
+    assert values(namespace.read(METRICS), "safety_mean") == [0.5]
+
+
+@pytest.mark.parametrize(("context", "seen"), [((), (4, False)), ((scorers.JUDGE_CONTEXT,), (2, True))])
+def test_the_judge_sees_whole_transcripts_unless_it_has_a_context_limit(spark, namespace, context, seen):
+    measuring = HostedBackend(spark, lambda: lambda request: str(len(request.content) // 10_000))
+    calls = frame(spark, SCORECARD, [{"full_transcript": "🙂" * 40_000}])
+    calibration.evaluate_scorers(namespace, calls, measuring, *context)
+    assert values(namespace.read(VERDICTS), "judge_score", "was_cut") == [seen]
+
+
+def test_the_flow_uses_its_annotator_and_publishes_all_seven_pass_rates(spark, odd, namespace):
+    answers = {"scorecard": '{"overall_score": 4}', "judge": "4", "rescore": "4", "summary": "All went well."}
+    model = answering(spark, answers | dict.fromkeys(("safety", "empathy_check", "frustration_handling"), "yes"))
+    run_transcript_flow(odd, namespace, model, model, annotator=model, validator=model)
+
+    assert set(values(namespace.read(SCORECARD), "call_summary")) == {"All went well."}
+    report = namespace.read(dashboards.report_table("transcript_validation")).first()
+    assert report[2:] == ("PASS", 100, 100, 100, 100, 100, 0, 100)
+
+
+def test_the_judge_gets_the_latest_stored_instructions(spark, namespace):
+    versions = [{"version": 0, "instructions": "Answer 2"}, {"version": 1, "instructions": "Answer 5"}]
+    namespace.overwrite(tables.JUDGE_PROMPTS, spark.createDataFrame(versions))
+    obedient = HostedBackend(spark, lambda: lambda request: request.instructions[-1], name="obedient")
+    verdicts = calibration.judge_scorecard(namespace, frame(spark, SCORECARD, [{}]), obedient)
+    assert values(verdicts, "model_name", "prompt_version", "judge_score") == [("obedient", 1, 5)]
+
+
+def test_reviews_settle_the_queue_in_any_order_and_only_once(spark, namespace):
+    calls = judged(spark, (2.4, "5"), (2.5, "5"), (1, "5"), (3, "3"))
+    newer = [review("0", 2.0, review_id=5), review("1", 4.5, review_id=6, reviewer_id=7), review("2", 1.0, "pending")]
+    older = [review("0", 5.0, reviewed_at=at("2025-09-01")), review("unknown", 3.0)]
+    for reviews in (newer, older, older):
+        final = settling.settle_reviews(namespace, calls, frame(spark, REVIEWS, reviews))
+
+    assert values(final, "interaction_id", "review_state", "final_score") == [
+        ("0", "confirmed", 2.0),
+        ("1", "corrected", 4.5),
+        ("2", "open", 1.0),
+        ("3", "not_needed", 3.0),
+    ]
+    assert values(namespace.read(tables.REVIEW_QUEUE), "interaction_id") == ["2"]
+    assert namespace.read(tables.REVIEW_DECISIONS).count() == 3
+    corrections = spark.table(f"{namespace.name}.{settling.CORRECTIONS_VIEW}")
+    assert values(corrections, "overall_qa_score", "final_score", "reviewer_id") == [(2.5, 4.5, 7)]
 
 
 def test_restarting_the_transcript_flow_duplicates_nothing(odd, namespace):
@@ -109,16 +155,18 @@ def test_the_golden_set_keeps_the_latest_approved_review_whatever_the_upload_ord
     assert namespace.read(REVIEW_TRAIL).count() == 4
 
 
-def test_revised_instructions_correct_a_harsh_judge_on_held_out_calls(spark, namespace):
+def test_each_version_of_the_instructions_is_measured_by_what_the_judge_then_answered(spark, namespace):
     calls = [f"call-{number}" for number in range(40)]
     scorecard = frame(spark, SCORECARD, [{"interaction_id": call} for call in calls])
     reviews = frame(spark, REVIEWS, [review(call, 4.0, reviewed_at=at("2025-10-20")) for call in calls])
-    judge = judge_tuning.CorrectedReplay(frame(spark, REPLY_LOG, [reply(call, "judge", "2") for call in calls]))
+    trials = [{"interaction_id": call, "prompt_version": n, "reply": "23"[n]} for call in calls for n in (0, 1)]
+    judge = TrialReplay.of_judge(frame(spark, tables.JUDGE_TRIALS, trials))
     schedule = judge_tuning.monthly_schedule(reviews)
     for _ in range(2):
         before, after = judge_tuning.revise_judge_prompt(namespace, scorecard, reviews, judge, schedule).collect()
 
     assert schedule == [date(2025, 10, 1), date(2025, 11, 1)]
-    assert (before.corrections, before.pct_exact_match, after.pct_exact_match) == (0, 0, 100)
+    assert (before.corrections, before.mean_absolute_error, after.mean_absolute_error) == (0, 2, 1)
+    assert (after.version, after.graded_by) == (1, "replayed trials")
     assert after.corrections + after.total_evaluated == len(calls)
     assert after.instructions.endswith("Where you would answer 2, answer 4.")

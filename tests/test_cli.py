@@ -3,6 +3,7 @@
 import pytest
 
 from convoqa.cli import main
+from convoqa.sources.tables import REVIEWS
 from tests.building import values, wav
 
 
@@ -18,11 +19,13 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "counts")), "layer") == ["bronze", "gold", "silver"]
 
 
-@pytest.mark.parametrize("job", ["recordings", "stitch", "sessions", "score", "monitor", "agreement", "compliance"])
+@pytest.mark.parametrize(
+    "job", ["recordings", "audio", "stitch", "sessions", "score", "monitor", "agreement", "compliance"]
+)
 def test_a_stream_restarted_without_its_catalog_adds_nothing(spark, odd_dir, tmp_path, capsys, job):
     def printed_rows(namespace):
         places = ["--data", odd_dir, "--output", str(tmp_path), "--namespace", f"{job}_{namespace}"]
-        main(["stream", job, *places, "--complete-until", "2030-01-01T00:00Z", "--show", "100"])
+        main(["stream", job, *places, "--show", "100"])
         return sorted(capsys.readouterr().out.splitlines())
 
     first = printed_rows("first")
@@ -32,6 +35,21 @@ def test_a_stream_restarted_without_its_catalog_adds_nothing(spark, odd_dir, tmp
 def test_the_transcript_flow_runs_without_any_model(spark, sample_dir, tmp_path):
     main(["transcripts", "--data", sample_dir, "--output", str(tmp_path), "--namespace", "offline_run"])
     assert values(spark.table("offline_run.report_transcript_headline"), "quality_gate") == ["PASS"]
+    assert None not in spark.table("offline_run.report_transcript_validation").first()
+
+
+def test_uploaded_reviews_settle_the_queue_and_tune_the_next_run(spark, odd_dir, tmp_path):
+    places = ["--data", odd_dir, "--output", str(tmp_path / "tables"), "--namespace", "tuned_run"]
+    main(["transcripts", *places, "--skip-validation"])
+    (tmp_path / "upload.csv").write_text(f"{','.join(REVIEWS.columns)}\n1,order,7,approved,5,,,,,2025-12-02T00:00:00Z")
+    main(["reviews", str(tmp_path / "upload.csv"), *places])
+    main(["tune", *places])
+    main(["transcripts", *places, "--skip-validation"])
+
+    judged = spark.table("tuned_run.judge_scores").where("interaction_id = 'order'")
+    assert set(values(judged, "prompt_version", "calibrated_score")) == {(1, 5.0)}
+    assert values(spark.table("tuned_run.score_corrections"), "interaction_id", "reviewer_id") == [("order", 7)]
+    assert "order" not in values(spark.table("tuned_run.review_queue"), "interaction_id")
 
 
 def test_the_audio_flow_runs_on_nothing_but_a_folder_and_can_be_audited(spark, tmp_path):
@@ -40,10 +58,10 @@ def test_the_audio_flow_runs_on_nothing_but_a_folder_and_can_be_audited(spark, t
     main(["init", "--data", str(tmp_path)])
     places = ["--data", str(tmp_path), "--output", str(tmp_path / "tables"), "--namespace", "folder_run"]
 
-    dry_run = "convoqa.models.speech:connect_dry_run"
-    main(["audio", *places, "--wav-folder", str(tmp_path / "audio"), "--speech", dry_run])
+    main(["audio", *places, "--wav-folder", str(tmp_path / "audio"), "--speech", "tests.fakes:connect_to_speech"])
     main(["audit", *places, "--stored"])
 
     assert values(spark.table("folder_run.report_audio_agents"), "agent_id") == ["agent_004"]
+    assert values(spark.table("folder_run.gold_enriched_calls"), "call_category") == ["Billing"]
     lineage = spark.table("folder_run.latest_check_results").where("suite = 'check_lineage'")
     assert values(lineage, "status") == ["PASS"] * 4

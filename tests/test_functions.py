@@ -172,6 +172,14 @@ def test_json_validity_agrees_with_the_standard_library_on_damaged_documents(spa
     assert_cases(spark, f"{strict_json.json_object('x')} IS NOT NULL", cases)
 
 
+def test_a_key_repeated_inside_one_field_spoils_no_other(spark):
+    document = '{"greeting_score":4,"overall_score":3,"coaching_notes":"[1] \\"x\\"","x":{"a":1,"a":2},"n":"7"}'
+    fields = replies.scorecard_fields(strict_json.json_object("x"))
+    read = [fields[name] for name in ("greeting_score", "overall_qa_score", "coaching_notes")]
+    read.append(strict_json.as_string(f"{strict_json.json_object('x')}.n"))
+    assert [evaluate(spark, field, [document])[0] for field in read] == [4, 3.0, '[1] "x"', "7"]
+
+
 def test_verdicts_are_single_digits(spark):
     assert_cases(spark, replies.verdict_score("x"), {" 3\n": 3} | dict.fromkeys(["0", "10", "3.5", "Score: 2", None]))
 

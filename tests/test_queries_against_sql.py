@@ -64,6 +64,7 @@ PARTLY_STATED = [
     ),
     (scoring.scoring_requests, scoring_sql.RUBRIC_TEXTS, ("request_text",)),
     (offline.guideline_judge, offline_sql.GUIDELINE_VERDICTS, ("rationale",)),
+    (offline.write_coaching_notes, offline_sql.COACHING_EVIDENCE, ("assessment", "coaching_notes")),
     (offline.annotate_in_sql, offline_sql.RECORDING_LABELS, ("summary",)),
     (evaluation.judge_quality_gate, evaluation_sql.GATE_FIGURES, ("evaluated_at",)),
     (audio.ingest_call_metadata, audio_sql.NEW_CALL_METADATA, ("call_id", "call_timestamp", "ingested_at")),

@@ -69,3 +69,36 @@ def test_estimated_percentiles_are_durations_of_about_the_right_rank(spark, requ
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [rank for rank, duration in enumerate(durations, 1) if duration == estimate]
             assert any(abs(rank - share * row.calls) <= 0.005 * row.calls + 1 for rank in ranks)
+
+
+def test_the_rollup_counts_an_agent_once_at_every_level(spark):
+    calls = [("North", "Billing", "Ann", 2.0), ("North", "Sales", "Ann", 4.0), ("South", None, "Bo", None)]
+    rows = [dict(zip(("division", "queue", "agent_name", "overall_qa_score"), call, strict=True)) for call in calls]
+    assert values(questions.division_rollup(frame(spark, SCORECARD, rows)).drop("flagged_calls")) == [
+        ("division", "North", None, 2, 1, 3.0),
+        ("division", "South", None, 1, 1, None),
+        ("queue", "North", "Billing", 1, 1, 2.0),
+        ("queue", "North", "Sales", 1, 1, 4.0),
+        ("queue", "South", None, 1, 1, None),
+        ("total", None, None, 3, 2, 3.0),
+    ]
+
+
+def test_a_month_ends_at_midnight_and_unscored_calls_only_count(spark):
+    calls = [("2025-09-30 23:59:59", 1.0), ("2025-10-01", 2.0), ("2025-10-31", 5.0), ("2025-10-02", None)]
+    rows = [{"queue_type": "Sales", "evaluated_at": at(time), "overall_qa_score": score} for time, score in calls]
+    means = questions.score_by_period(frame(spark, GOLD, rows), ["queue_type"], ["overall_qa_score"])
+    assert values(means, "string(month_start)", "calls", "scored_calls", "avg_score") == [
+        ("2025-09-01", 1, 1, 1.0),
+        ("2025-10-01", 3, 2, 3.5),
+    ]
+
+
+def test_the_flag_trend_covers_the_last_days_and_counts_a_flag_once_per_call(spark):
+    calls = [("01", '["rude"]'), ("02", '["Rude", " rude", "late"]'), ("02", "[]"), ("03", "broken")]
+    rows = [{"evaluated_at": at(f"2025-10-{day}"), "compliance_flags": flags} for day, flags in calls]
+    trend = questions.compliance_flag_trend(frame(spark, GOLD, rows), days=2)
+    assert values(trend, "day(eval_date)", "flag", "flagged_calls", "share_of_calls") == [
+        (2, "late", 1, 0.5),
+        (2, "rude", 1, 0.5),
+    ]

@@ -1,5 +1,6 @@
 """The shape of the plans: what they read, what they shuffle, and how they meet a hot key."""
 
+import random
 import re
 
 import pytest
@@ -8,10 +9,15 @@ from pyspark.sql import functions as F
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, call_cues, questions, recordings, relational, reports, stitching, text_cues
+from convoqa.operators.nearest_vectors import nearest_vectors
 from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
+from convoqa.operators.search import best_matches, current_assessments
+from convoqa.plans import audio_flow
+from convoqa.plans.inference import StoredBackend
 from convoqa.session import spread
-from convoqa.sources.tables import GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
-from tests.building import values
+from convoqa.sources.tables import BRONZE, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
+from tests.building import frame, recording, values
+from tests.fakes import answering
 
 
 @pytest.fixture
@@ -72,7 +78,7 @@ def test_only_a_small_and_repeatable_input_is_spread(spark):
 def test_ordinary_lines_are_shuffled_once_and_never_sorted_globally(odd, plan):
     stitched = plan(stitching.stitch_transcripts(odd.read(LINES)))
     assert "rangepartitioning" not in stitched
-    assert stitched.count("Exchange") == 2 and "GreaterThanOrEqual(line_num,10000)" in stitched
+    assert stitched.count("Exchange") == stitched.count("FileScan") == 1
 
 
 def test_length_statistics_read_no_text(odd, plan):
@@ -105,3 +111,56 @@ def test_the_sample_is_cut_down_before_its_shuffle(odd, plan):
 
 def test_saved_filters_are_an_equi_join(odd, plan):
     assert not re.search("NestedLoop|Cartesian", plan(questions.filter_calls(odd.read(GOLD), odd.read(REQUESTS))))
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure):
+    """Gives the bytes that all tasks have written to shuffles since the test began."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return lambda: so_far() - before
+
+
+@pytest.fixture
+def noise(spark, tmp_path):
+    """Four stored recordings, each a made-up megabyte that does not compress."""
+    files = [recording(f"{number}.wav", random.Random(number).randbytes(2**20)) for number in range(4)]
+    frame(spark, RECORDINGS, files).write.parquet(str(tmp_path / "noise"))
+    return spark.read.parquet(str(tmp_path / "noise"))
+
+
+@pytest.mark.parametrize("listed_files", [10, 1], ids=["few files", "many files"])
+@pytest.mark.parametrize("stored", [False, True], ids=["bare", "stored"])
+def test_transcribing_shuffles_no_audio(spark, namespace, noise, shuffled_bytes, monkeypatch, stored, listed_files):
+    monkeypatch.setattr(recordings, "MAX_LISTED_FILES", listed_files)
+    model = answering(spark, {"speech": "Only noise here"})
+    audio_flow.ingest_call_metadata(namespace, noise)
+    added = audio_flow.transcribe_pending(namespace, StoredBackend(model, namespace) if stored else model, noise)
+    assert added.count() == 4
+    assert 0 < shuffled_bytes() < 2**19
+
+
+def test_encoding_audio_shuffles_none(spark, noise, shuffled_bytes):
+    wanted = frame(spark, BRONZE, [{"file_path": path} for path in ("/audio/1.wav", "/audio/gone.wav")])
+    assert values(recordings.audio_base64(wanted, noise), "length(audio_base64) DIV 1000000") == [None, 1]
+    assert 0 < shuffled_bytes() < 2**19
+
+
+def test_the_index_stays_in_place_for_thousands_of_queries(spark, shuffled_bytes):
+    def vectors(count):
+        return spark.range(count, numPartitions=2).select("id", F.array(*map(F.rand, range(64))).alias("embedding"))
+
+    assert nearest_vectors(vectors(8000), vectors(2000).toDF("query_id", "embedding"), k=1).count() == 2000
+    assert shuffled_bytes() < 8000 * 64 * 8 / 10
+
+
+def test_a_search_joins_on_filters_and_words_and_ranks_before_shuffling(odd, plan):
+    searched = plan(best_matches(current_assessments(odd.read(GOLD)), odd.read(REQUESTS), 5))
+    assert re.search(r"BroadcastHashJoin \[filters#\d+, word#\d+\]", searched)
+    assert re.search("WindowGroupLimit.*Partial", searched) and searched.count("Exchange hashpartitioning") == 2

@@ -12,7 +12,7 @@ from convoqa.plans import indexing
 from convoqa.queries import search as queries
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.tables import EMBEDDINGS, GOLD, REQUESTS, SEARCH_INDEX, SILVER
-from tests.building import frame, values
+from tests.building import at, frame, values
 from tests.vectors import unit_vectors
 
 
@@ -75,23 +75,42 @@ def brute_force_nearest(entries, queries, k):
     return hits
 
 
-@pytest.mark.parametrize("queries_per_tile", [100, 3], ids=["broadcast", "tiled"])
-def test_nearest_vectors_equal_a_brute_force_search(spark, monkeypatch, queries_per_tile):
-    monkeypatch.setattr(vectors, "ENTRIES_PER_TILE", 25)
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 160], ids=["one pass", "several passes"])
+def test_nearest_vectors_equal_a_brute_force_search(spark, broadcast_bytes):
     points = [*np.random.default_rng(3).integers(-2, 3, (80, 3)).astype(float).tolist(), [0.0] * 3, None]
     index = frame(spark, EMBEDDINGS, [{"embedding": point} for point in points]).select("vec_id", "embedding")
     asked = index.where("vec_id > 70").toDF("query_id", "embedding")
 
-    found = vectors.nearest_vectors(index, asked, 4, queries_per_tile)
+    found = vectors.nearest_vectors(index, asked, 4, broadcast_bytes=broadcast_bytes)
     assert values(found) == brute_force_nearest(values(index), values(asked), 4)
 
 
-def test_searching_the_index_equals_a_brute_force_search(spark, odd):
-    entries = values(search.index_entries(odd.read(GOLD), hashed_embedding), "file_path", "embedding")
-    searches = odd.read(REQUESTS).where("kind = 'search'")
-    asked = values(hashed_embedding(searches, "request_text"), "request_id", "embedding")
-    found = values(queries.search_index(spark, odd.location), "request_id", "hit_rank", "file_path", "similarity")
-    assert found and found == brute_force_nearest(entries, asked, 5)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_searching_the_index_equals_a_brute_force_search_within_the_filters(spark, request, tables):
+    data = DataFolder(spark, request.getfixturevalue(tables))
+    entries = search.index_entries(data.read(GOLD), hashed_embedding).collect()
+    expected = []
+    for asked in hashed_embedding(data.read(REQUESTS).where("kind = 'search'"), "request_text").collect():
+        filters = [name for name in ("queue_type", "sentiment", "requires_human_review") if asked[name] is not None]
+        allowed = [row for row in entries if all(str(row[key]).lower() == str(asked[key]).lower() for key in filters)]
+        candidates = [(row.file_path, row.embedding) for row in allowed]
+        expected += brute_force_nearest(candidates, [(asked.request_id, asked.embedding)], 5)
+
+    found = values(queries.search_index(spark, data.location), "request_id", "hit_rank", "file_path", "similarity")
+    assert found and found == sorted(expected)
+
+
+def test_one_changed_entry_leaves_the_other_months_of_the_index_alone(spark, namespace):
+    def gold(text):
+        months = [{"evaluated_at": at("2025-09-01")}, {"evaluated_at": at("2025-10-01"), "transcription": text}]
+        return frame(spark, GOLD, months)
+
+    before = set(indexing.build_index(namespace, gold("old")).inputFiles())
+    indexing.sync_index(namespace, gold("new"))
+    kept = before & set(namespace.read(SEARCH_INDEX).inputFiles())
+
+    assert kept and kept == {path for path in before if "2025-09" in path}
+    assert values(namespace.read(SEARCH_INDEX)) == values(search.index_entries(gold("new"), hashed_embedding))
 
 
 def share_of_the_best(texts, found):

@@ -3,9 +3,12 @@
 import base64
 
 from convoqa import sql_functions
+from convoqa.models.backends import HostedBackend
 from convoqa.models.offline import CueBackend
 from convoqa.models.rubric import Rubric
-from convoqa.plans.audio_flow import set_up
+from convoqa.plans.audio_flow import register_functions, set_up
+from convoqa.queries.offline import annotate_in_sql
+from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import RECORDINGS, SILVER
 from tests.building import frame, recording, values
 from tests.fakes import answering, echoing, requests_in
@@ -20,6 +23,7 @@ def test_text_functions(spark, cues, rubrics):
         "ai_classify('Hello', array('Complaint'))": None,
         "ai_similarity('a b', 'B, c')": 0.5,
         "ai_summarize('Hi. Another invoice arrived today. Bye.', 3)": "Another invoice arrived",
+        "ai_summarize('The record shows changes on Wednesday. My parcel is lost.')": "My parcel is lost.",
         "ai_mask('Ann: 555-010-0199, 000-00-0000', array('person', 'ssn'))": "[MASKED]: 555-010-0199, [MASKED]",
         "ai_skill_qa_scorer(ai_mask('Welcome, Ann', array('person'))).greeting_score": 3,
     }
@@ -46,7 +50,7 @@ def test_audio_functions_chain_over_hosted_and_offline_models(spark, cues, rubri
             enrich_single_call(transcribe_audio(path)) AS call, classify_call_category('An invoice') AS category
         FROM (SELECT find_audio_file('speaker 7').file_path AS path)""").first()
     assert (answer.heard.speaker_id, answer.heard.word_count, answer.heard.status) == ("7", 3, "success")
-    assert (answer.call.sentiment, answer.call.intent, answer.category) == ("Negative", "refund", "Billing Dispute")
+    assert (answer.call.sentiment, answer.call.intent, answer.category) == ("Negative", "refund", "Billing")
     assert base64.b64decode(answer.audio) == b"An awful refund"
     assert values(spark.sql("SELECT * FROM find_all_audio_files()"), "total_files") == [2, 2]
 
@@ -76,3 +80,63 @@ def test_status_functions_follow_the_tables(spark, namespace, rubrics):
     namespace.append(SILVER, frame(spark, SILVER, [{"file_path": "/audio/a.wav", "transcription": "Long enough text"}]))
     assert values(spark.sql("SELECT * FROM transcription_status()")) == [(2, 1, "/audio/b.wav")]
     assert values(spark.sql("SELECT * FROM enrichment_status()"), "enrichment_status") == ["pending_enrichment"]
+
+
+def test_setup_offers_all_twelve_functions_and_one_call_restores_them_in_a_later_session(spark, namespace, rubrics):
+    set_up(namespace, rubrics)
+    later = spark.newSession()
+    assert sql_functions.missing(spark) == [] and len(sql_functions.missing(later)) == 12
+
+    answers = {"speech": "Two words", "category": "Sales", "sentiment": '{"sentiment": "Mixed", "confidence": 0.5}'}
+    model = answering(later, answers | {"topics": '{"intent": "buy"}', "rubric": '{"overall_score": 4}'})
+    files = frame(later, RECORDINGS, [recording("Speaker_1.wav", b"abc")])
+    register_functions(Namespace(later, namespace.location), files, model, model)
+    expected = {
+        "find_audio_file('speaker 1').filename": "Speaker_1.wav",
+        "(SELECT total_files FROM find_all_audio_files())": 1,
+        "read_audio_base64('/audio/Speaker_1.wav')": "YWJj",
+        "transcribe_audio('/audio/Speaker_1.wav')": "Two words",
+        "classify_call_category('Hi')": "Sales",
+        "analyze_call_sentiment('Hi')": ("Mixed", 0.5),
+        "extract_topics_and_intent('Hi')": ("[]", "buy", "[]"),
+        "assess_rubric_rag('Hi')": (4, "N/A", "[]", "[]", "", False),
+        "transcribe_and_save_to_silver('/audio/Speaker_1.wav').word_count": 2,
+        "(SELECT pending_transcription FROM process_all_audio_to_silver())": 1,
+        "(SELECT silver_total FROM enrich_silver_to_gold())": 0,
+        "enrich_single_call('Hi').intent": "buy",
+    }
+    assert {call: later.sql(f"SELECT {call}").collect()[0][0] for call in expected} == expected
+
+
+def test_a_model_answers_the_text_functions_for_any_labels(spark, rubrics):
+    def client(request):
+        last_detail = request.instructions.rpartition("; ")[2]
+        return {
+            "category": f" {last_detail.upper()}\n",
+            "redaction": request.content.replace(last_detail, "#"),
+            "summary": request.content,
+            "similarity": "0.25",
+            "sentiment": '{"sentiment": "mixed", "confidence": 7, "emotional_indicators": ["ugh", 1]}',
+            "rubric": '{"overall_score": "4"}' if "Shows empathy" in request.instructions else "",
+        }[request.task]
+
+    functions = sql_functions.model_text_functions(HostedBackend(spark, lambda: client), Rubric.load(rubrics, "audio"))
+    sql_functions.register(spark, functions)
+    expected = {
+        "ai_classify('Rain', array('Sport', 'Weather'))": "Weather",
+        "ai_mask('My pet', array('car', 'pet'))": "My #",
+        "ai_summarize('One two three', 2)": "One two",
+        "ai_similarity('a', 'b')": 0.25,
+        "ai_analyze_sentiment('Hm')": "Mixed",
+        "ai_skill_sentiment_analysis('Hm')": ("Mixed", None, ["ugh"], None),
+        "ai_skill_qa_scorer('Hm').overall_score": 4.0,
+        "ai_skill_qa_scorer(NULL).overall_score": None,
+    }
+    assert {call: spark.sql(f"SELECT {call}").collect()[0][0] for call in expected} == expected
+
+
+def test_the_annotated_summary_is_short_and_masked(spark, odd_dir):
+    found = values(annotate_in_sql(spark, odd_dir).dropna(subset="summary"), "summary")
+    assert "I can’t stand it: awful, rude, a late-fee invoice." in found
+    assert "[MASKED] [MASKED], [MASKED], [MASKED] 🙂 番号" in found
+    assert all(len(summary.split()) <= 20 for summary in found)

@@ -1,7 +1,6 @@
 """Stitching, re-stitching and checking lines. All dialogue is made up for the tests."""
 
 import json
-import logging
 import random
 
 import pytest
@@ -10,6 +9,7 @@ from convoqa.operators import stitching
 from convoqa.operators.validation import expect
 from convoqa.plans import raw_tables
 from convoqa.plans.restitching import apply_delivery, changes_by_delivery, stitched_calls
+from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import INTERACTIONS, LINES, STITCHED_CALLS
 from tests import odd_tables
 from tests.building import arrow_rows, frame, line, values
@@ -96,8 +96,29 @@ def test_loading_exports_keeps_every_value_and_replaces_on_rerun(odd, namespace,
     assert values(profile, "table_name", "null_ids") == [("interactions_raw", 1), ("transcripts_raw", 0)]
 
 
-def test_an_export_without_an_essential_column_is_reported(namespace, tmp_path, caplog):
-    lines = write_export(tmp_path / "lines", [{"interaction_id": "a", "line_num": 1, "participant_type": "system"}])
-    with caplog.at_level(logging.WARNING):
-        raw_tables.load_raw_exports(namespace, lines, write_export(tmp_path / "calls", []))
-    assert "no values for: transcribed_text" in caplog.text
+@pytest.mark.parametrize("record", [{"foo": 1}, {"interaction_id": "a", "line_num": 1, "participant_type": "system"}])
+def test_a_wrongly_shaped_export_raises_and_leaves_both_tables_current(spark, odd, namespace, tmp_path, record):
+    for table in (LINES, INTERACTIONS):
+        namespace.overwrite(table, odd.read(table))
+    folders = write_export(tmp_path / "lines", [record]), write_export(tmp_path / "calls", [])
+    with pytest.raises(raw_tables.MisshapenExport, match="no values for: .*transcribed_text"):
+        raw_tables.load_raw_exports(namespace, *folders)
+
+    reopened = Namespace(spark, namespace.location, f"{namespace.name}_reopened")
+    for table in (LINES, INTERACTIONS):
+        assert values(namespace.read(table)) == values(reopened.read(table)) == values(odd.read(table))
+
+
+def test_a_call_that_repeats_one_line_number_is_split_before_its_last_concatenation(spark, monkeypatch):
+    segments = []
+
+    def noted(*arguments, stitch=stitching.stitch_segments):
+        segments.append(stitch(*arguments))
+        return segments[0]
+
+    monkeypatch.setattr(stitching, "stitch_segments", noted)
+    lines = frame(spark, LINES, [line("stuck", 1, "internal", "Hi")] * 50 + [line("short", 1, "internal", "Bye")])
+    stitched = stitching.stitch_transcripts(lines, segment_lines=10)
+
+    assert values(stitched, "full_transcript") == ["INTERNAL: Bye", "\n".join(["INTERNAL: Hi"] * 50)]
+    assert values(segments[0], "max(line_count)", "sum(line_count)") == [(10, 50)]

@@ -42,6 +42,21 @@ def test_partitions_are_replaced_one_by_one_and_found_again(spark, namespace):
     assert values(reopened.find(DAYS)) == [(1, "01"), (3, "02")]
 
 
+def test_a_table_that_keeps_its_columns_is_repointed_in_place(spark, namespace):
+    namespace.overwrite(FREE, spark.range(2))
+    spark.sql(f"ALTER TABLE {namespace.sql_name(FREE)} SET TBLPROPERTIES ('steward' = 'quality')")
+    namespace.overwrite(FREE, spark.range(3))
+    assert values(spark.table(namespace.sql_name(FREE)), "id") == [0, 1, 2]
+    assert values(spark.sql(f"SHOW TBLPROPERTIES {namespace.sql_name(FREE)} ('steward')"), "value") == ["quality"]
+
+
+def test_amending_can_empty_a_partition(spark, namespace):
+    tens = Table("tens", "For the tests", schema="id bigint", partition_by=("ten",), partition_as="string(id DIV 10)")
+    namespace.append(tens, spark.range(9, 12))
+    namespace.amend(tens, spark.range(10, 11), lambda rows: rows.limit(0))
+    assert values(namespace.read(tens)) == [(9,)]
+
+
 def test_somebody_elses_table_is_not_dropped(spark, namespace):
     spark.range(2).write.saveAsTable(namespace.sql_name(FREE))
     with pytest.raises(ValueError, match="would delete"):

@@ -6,14 +6,16 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from convoqa.models.backends import ReplayBackend
 from convoqa.models.rubric import Rubric
 from convoqa.operators.scorers import NOT_EXTREME
 from convoqa.operators.stitching import stitch_transcripts
-from convoqa.sources.audio_files import stream_audio_folder
+from convoqa.plans import audio_flow
+from convoqa.sources.audio_files import read_audio_folder, stream_audio_folder
 from convoqa.sources.folder import DataFolder
-from convoqa.sources.tables import GOLD, INTERACTIONS, LINES, REPLY_LOG, SCORECARD
+from convoqa.sources.tables import BRONZE, GOLD, INTERACTIONS, LINES, REPLY_LOG, SCORECARD
 from convoqa.streaming import calls, monitoring, sessions
-from convoqa.streaming.recordings import ingest_recordings
+from convoqa.streaming.recordings import carry_to_gold, ingest_recordings
 from tests import odd_tables
 from tests.building import at, deliver, frame, line, reply, values, wav
 from tests.fakes import answering, requests_in
@@ -61,25 +63,49 @@ def test_only_newly_finished_calls_are_scored(spark, as_if_large, odd, namespace
     assert requests_in(journal) == [("order", "scorecard"), ("silent", "scorecard")]
 
 
-def test_sessions_close_only_when_the_feed_is_complete_and_are_written_once(namespace, arrive):
-    def said(number, time):
-        return line("call", number, "internal", "Hi", date_time=time)
+def test_sessions_take_in_late_lines_after_any_restart_and_are_stored_once(namespace, arrive):
+    def said(number, time, call="call"):
+        return line(call, number, "internal", "Hi", date_time=time)
 
-    def detected(*batches, until=None):
-        found = sessions.detect_sessions(namespace, arrive(LINES, *batches), until)
+    def detected(*batches):
+        found = sessions.detect_sessions(namespace, arrive(LINES, *batches))
         return values(found, "first_line", "last_line", "line_count")
 
-    opening = said(1, "2025-12-01 10:00:00")
-    assert detected([opening, said(3, "2025-12-01 10:04:00"), said(9, "2099-01-01 00:00:00")]) == []
-    assert detected([opening, said(2, "2025-12-01 10:02:00"), said(4, "2025-12-01 10:06:01")]) == []
-    assert detected(until=at("2025-12-01 10:07:00")) == [(1, 3, 3)]
-    assert detected([said(5, "2025-12-01 10:08:00")], until=sessions.END_OF_FEED) == [(1, 3, 3), (4, 5, 2), (9, 9, 1)]
+    opening, far_ahead = said(1, "2025-12-01 10:00:00"), said(9, "2099-01-01 00:00:00", "other")
+    assert detected([opening, said(3, "2025-12-01 10:04:00"), far_ahead]) == [(1, 1, 1), (3, 3, 1), (9, 9, 1)]
 
+    bridging = [opening, said(2, "2025-12-01 10:02:00")]
+    assert detected(bridging, [said(4, "2025-12-01 10:06:01")]) == [(1, 3, 3), (4, 4, 1), (9, 9, 1)]
 
-def test_the_end_of_the_feed_does_not_overtake_lines_that_are_still_queued(namespace, arrive):
-    queued = [[line("call", n, "internal", "Hi", date_time=f"2025-12-01 10:0{n}:00")] for n in (1, 2, 3, 4)]
-    found = sessions.detect_sessions(namespace, arrive(LINES, *queued), sessions.END_OF_FEED)
-    assert values(found, "first_line", "last_line") == [(1, 4)]
+    much_later = [said(5, "2025-12-01 10:08:01"), said(7, "1999-01-01 00:00:00", "ancient")]
+    assert detected(much_later) == detected() == [(1, 3, 3), (4, 5, 2), (7, 7, 1), (9, 9, 1)]
+
+
+def test_a_micro_batch_is_answered_from_its_own_part_of_the_log(spark):
+    log = frame(spark, REPLY_LOG, [reply(call, "scorecard", "{}") for call in ("finished", "other")])
+    narrowed = ReplayBackend(log).about(spark.sql("SELECT 'finished' AS interaction_id"))
+    assert values(narrowed.latest_replies(["scorecard"]), "subject_id") == ["finished"]
+
+
+def test_streamed_audio_reaches_gold_once_even_if_a_batch_dies_midway(spark, namespace, tmp_path, monkeypatch):
+    folder, journal = tmp_path / "audio", tmp_path / "journal"
+    folder.mkdir()
+    model = answering(spark, {"speech": "Long enough to assess", "rubric": '{"overall_score": 4}'}, journal)
+
+    def carry(name, content):
+        (folder / name).write_bytes(content)
+        arriving = stream_audio_folder(spark, str(folder))
+        carry_to_gold(namespace, arriving, lambda: read_audio_folder(spark, str(folder)), model, model)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(audio_flow, "enrich_pending", None)
+        carry("first a+%20.wav", wav())
+    carry("corrupt.wav", b"junk")
+
+    bronze = values(namespace.read(BRONZE), "filename", "call_duration_seconds")
+    assert bronze == [("corrupt.wav", None), ("first a+%20.wav", 2)]
+    assert values(namespace.read(GOLD), "overall_qa_score") == [4.0, 4.0]
+    assert [task for _, task in requests_in(journal)].count("speech") == 2
 
 
 def test_the_monitor_checks_each_reply_once_and_samples_at_each_rate(namespace, arrive):

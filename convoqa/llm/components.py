@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.operators.relational import skew_join
-from convoqa.session import materialize
+from convoqa.session import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         neighbours = links.select("*", ends.alias("end")).select("end", ends.alias("other")).toDF("node", "other")
         parents.append(materialize(neighbours.groupBy("node").agg(F.min_by("other", order).alias("component"))))
         merged = renamed(renamed(links, "node", parents[-1]), "other", parents[-1]).where("node <> other")
-        links = materialize(merged.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct())
+        ordered = merged.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        # A checkpoint would hand the planner's size estimate on, whose digits triple with every pass.
+        links = store(ordered.distinct(), "links")
 
     components = parents.pop() if parents else links.toDF("node", "component")
     for earlier in reversed(parents):

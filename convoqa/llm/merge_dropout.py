@@ -8,6 +8,7 @@ is encoded. See Provilkov et al., "BPE-Dropout: simple and effective subword reg
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -43,10 +44,10 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a share from 0 to 1.")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(model_path)))
+    vocabulary = Vocabulary.read(model_path)
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return Segmentation(Vocabulary(**vocabulary.value), texts, keys.to_numpy(), dropout).ids()
+        return Segmentation(vocabulary, texts, keys.to_numpy(), dropout).ids()
 
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"), "text")
     return docs.withColumn("piece_ids", column_function(encode, "array<int>")("text", key))
@@ -58,8 +59,7 @@ def decode_pieces(rows: DataFrame, model_path: str, into: str = "text") -> DataF
     Each row is decoded alone and whole. A null or empty list gives an empty text. Ids that are null,
     unknown or control symbols spell nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(model_path)))
-    decode = column_function(lambda lists: Vocabulary(**vocabulary.value).spell(lists), "binary")
+    decode = column_function(Vocabulary.read(model_path).spell, "binary")
     return rows.withColumn(into, F.make_valid_utf8(decode("piece_ids").cast("string")))
 
 
@@ -112,6 +112,13 @@ class Vocabulary:
             spelling_offsets=arrays.offsets_of([len(spelling) for spelling in spellings]),
         )
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """For any two pieces that merge, the rank and the id of the result."""
+        results = zip(self.ranks[self.merged[:-1]].tolist(), self.merged[:-1].tolist(), strict=True)
+        by_pair = zip(self.pairs.tolist(), results, strict=True)
+        return {divmod(pair, self.none + 1): result for pair, result in by_pair if result[1] != self.none}
+
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where these neighbours are among the ``pairs``, or -1."""
         return self.pairs.get_indexer(left * (self.none + 1) + right)
@@ -147,7 +154,7 @@ class Segmentation:
         self.standing[self.offsets[:-1]] = False
         self.following, self.preceding = np.arange(1, len(self.symbols) + 1), np.arange(-1, len(self.symbols) - 1)
         places = arrays.ranges(0, lengths).view(np.uint64)
-        self.keys = np.repeat(np.append(keys, 0).view(np.uint64), lengths) + places * arrays.GOLDEN
+        self.keys = arrays.mix(np.repeat(np.append(keys, 0).view(np.uint64), lengths) + places * arrays.GOLDEN)
         self.skip_below = round(dropout * 2**32)
 
         found = vocabulary.find(self.symbols[:-1], self.symbols[1:])
@@ -182,7 +189,8 @@ class Segmentation:
             if 2 * len(words) < len(starts):
                 agendas, starts, words = agendas.take(words, axis=1), starts[words], np.arange(len(words))
             agendas[slot, words] = _NO_MERGE
-            taken = np.flatnonzero(self._is_taken(starts[words] + slot))
+            at = starts[words] + slot
+            taken = np.flatnonzero(self._is_taken(self.keys[at], self.offers[at].view(np.uint64)))
             words, slot = words[taken], slot[taken]
             origin = starts[words]
             before, absorbed = self._merge(origin + slot)
@@ -194,23 +202,35 @@ class Segmentation:
 
     def _merge_long_word(self, start: int, width: int) -> None:
         """Keeps the agenda as a heap, and passes over the entries that a later offer has replaced."""
-        agenda, changed = [], np.arange(start, start + width)
-        while True:
-            for entry in zip(self._ranks(changed).tolist(), changed.tolist(), self.offers[changed].tolist()):
-                heapq.heappush(agenda, entry)
-            while agenda and (not self.standing[agenda[0][1]] or self.offers[agenda[0][1]] != agenda[0][2]):
-                heapq.heappop(agenda)
-            if not agenda or agenda[0][0] == _NO_MERGE:
-                return
-            at = np.array([heapq.heappop(agenda)[1]])
-            changed = np.append(self._merge(at)[0], at) if self._is_taken(at)[0] else at[:0]
+        word, merges, none = slice(start, start + width), self.vocabulary.merges, self.vocabulary.none
+        symbols, keys = [*self.symbols[word].tolist(), none], self.keys[word].tolist()
+        following, preceding = list(range(1, width + 2)), list(range(-1, width))
+        agenda = []
+
+        def offer(at: int) -> None:
+            if merge := merges.get((symbols[at], symbols[following[at]])):
+                heapq.heappush(agenda, (merge[0], at, merge[1]))
+
+        for at in range(width):
+            offer(at)
+        while agenda:
+            rank, at, piece = heapq.heappop(agenda)
+            absorbed = following[at]
+            if merges.get((symbols[at], symbols[absorbed])) == (rank, piece) and self._is_taken(keys[at], piece):
+                symbols[at], symbols[absorbed] = piece, none
+                following[at], preceding[following[absorbed]] = following[absorbed], at
+                offer(at)
+                if at:
+                    offer(preceding[at])
+        self.symbols[word] = symbols[:-1]
+        self.standing[word] = self.symbols[word] != none
 
     def _ranks(self, at: np.ndarray) -> np.ndarray:
         return self.vocabulary.ranks[self.offers[at]]
 
-    def _is_taken(self, at: np.ndarray) -> np.ndarray:
-        """Whether the merges on offer here escape dropout, by a hash of document, place and piece."""
-        return arrays.mix(self.keys[at] ^ self.offers[at].view(np.uint64)) >> 32 >= self.skip_below
+    def _is_taken(self, key, piece):
+        """Whether a merge escapes dropout, by a hash of its place's key and its piece. Takes numbers or arrays."""
+        return (key ^ piece) * arrays.MIXERS[0] >> 32 & 0xFFFFFFFF >= self.skip_below
 
     def _merge(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Makes the merges on offer here, and returns the places of the symbols before and of those absorbed."""

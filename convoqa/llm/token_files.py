@@ -51,6 +51,7 @@ class Layout:
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": self.page_rows,
         }
 
 

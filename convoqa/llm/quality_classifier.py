@@ -159,7 +159,7 @@ def _features(texts: pa.Array, size: int, longest: int) -> tuple[np.ndarray, np.
         grams = np.maximum(counts - n + 1, 0)
         places, origin = arrays.ranges(words.offsets[:-1], grams), arrays.owners(grams) * size + reserved
         of_words, of_shapes = (arrays.mix(arrays.rolling_hashes(tokens, n)[places]) for tokens in (codes, shapes))
-        cells += [origin + ((hashes >> 32) * (size - reserved) >> 32).view(np.int64) for hashes in (of_words, of_shapes)]
+        cells += [origin + ((each >> 32) * (size - reserved) >> 32).view(np.int64) for each in (of_words, of_shapes)]
         fixed.append((grams - np.diff(arrays.tally(of_words, arrays.offsets_of(grams))[1])) * per_word)
 
     cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)

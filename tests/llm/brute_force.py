@@ -59,11 +59,12 @@ def repeated_lines(texts: Texts, width: int) -> dict[int, set[int]]:
         for doc_id, text in texts.items()
     }
     later = later_windows({doc_id: tuple(lines.values()) for doc_id, lines in solid.items()}, width)
-    numbers = {doc_id: list(lines) for doc_id, lines in solid.items()}
-    return {
-        doc_id: {at for start, end in spans(places) for at in range(numbers[doc_id][start], numbers[doc_id][end - 1] + 1)}
-        for doc_id, places in later.items()
-    }
+    removed = {doc_id: set() for doc_id in texts}
+    for doc_id, places in later.items():
+        numbers = list(solid[doc_id])
+        for start, end in spans(places):
+            removed[doc_id].update(range(numbers[start], numbers[end - 1] + 1))
+    return removed
 
 
 def text_counts(text: str | None) -> dict[str, int]:

@@ -6,6 +6,8 @@ true to the text. Long texts are processed whole, and an empty table stays empty
 the text's hash decides which row is the earlier, and a null id comes last.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from convoqa.llm.line_dedup import remove_repeated_lines
 from convoqa.llm.quality_rules import apply_quality_rules
 from convoqa.llm.queries import packed_pieces
 from convoqa.llm.substring_dedup import remove_repeated_passages
-from convoqa.session import fresh_folder
+from convoqa.session import build_session, fresh_folder
 
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Runs all stages on the folder's documents. Each is written to the shared folder and read by the next."""
-    folder, docs = fresh_folder(spark, "corpus"), read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Runs all stages on the folder's documents, and returns the last one's rows.
+
+    Each is written under its name to ``output``, by default a new folder in the shared one, and read by the next.
+    """
+    folder, docs = output or fresh_folder(spark, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
@@ -68,7 +73,20 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _what_is_left(cut: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``cut`` texts with the columns of ``docs``, except those from which the last word was removed."""
-    left = restored(cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select("row", "text"), docs.columns)
+    not_emptied = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
+    left = restored(cut.where(not_emptied).select("row", "text"), docs.columns)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

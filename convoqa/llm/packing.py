@@ -8,7 +8,6 @@ et al., "Heuristics for vector bin packing" (2011).
 
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from convoqa.llm import arrays
 from convoqa.llm.batches import portions
-from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, Encoder
+from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, Encoder, shared_encoder
 
 POOL_PIECES = 2048
 
@@ -72,10 +71,10 @@ def pack_documents(
     """
     if min(*limits, pool_pieces) < 1:
         raise ValueError("Every limit must be at least 1.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, Encoder(definition.value), limits, end_id)
+        pieces = _pieces(batches, encoder(), limits, end_id)
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         sequences = enumerate(_sequences(pieces, limits, pool_pieces), first_id)
         while some := list(islice(sequences, 256)):

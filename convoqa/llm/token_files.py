@@ -8,7 +8,6 @@ and every text is tokenized once.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from convoqa.functions.expressions import named
 from convoqa.llm import arrays
 from convoqa.llm.batches import portions
-from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, Encoder
+from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, shared_encoder
 from convoqa.operators.relational import counted_join
 
 _TOKENS = "doc_id long, shard int, shard_start long, shard_end long, token_ids array<int>"
@@ -71,13 +70,13 @@ def write_token_files(
     An empty table gives an empty corpus. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = shared_encoder(spark, tokenizer_path)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(definition.value), 0
+        written = 0
         for batch in batches:
             for rows in portions(batch["text"], TOKENIZING_PORTION):
-                ids, offsets = encoder.encode(batch["text"][rows], end_id)
+                ids, offsets = encoder().encode(batch["text"][rows], end_id)
                 places = {"shard_start": written + offsets[:-1], "shard_end": written + offsets[1:]}
                 passed = {name: batch[name][rows] for name in ("doc_id", "shard")}
                 yield pa.record_batch(passed | places | {"token_ids": arrays.as_lists(ids, offsets)})

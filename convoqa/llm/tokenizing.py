@@ -1,13 +1,14 @@
-"""Token ids from a tokenizer of the ``tokenizers`` library, which sees each distinct word once per task."""
+"""Token ids from a tokenizer of the ``tokenizers`` library, which is spared the words that it has seen before."""
 
 import os
 import zlib
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from convoqa.llm import arrays
@@ -43,7 +44,7 @@ class Encoder:
         self._tokenizer = _load(definition)
         expected = self._encode_whole(pa.array([_PROBE]))[0]
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._forget()
+        self._entries, self._cached, self._offsets = {}, np.empty(0, np.int32), np.zeros(1, np.int64)
         self.by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], expected)
         if not self.by_word:
             self._tokenizer = _load(definition)
@@ -60,8 +61,7 @@ class Encoder:
         return np.concatenate(each), arrays.offsets_of([len(ids) for ids in each])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._entries) > _CACHED_WORDS or len(self._cached) > _CACHED_IDS:
-            self._forget()
+        self._trim()
         source = Bytes(texts)
         cuts = _word_cuts(source)
         words = arrays.as_binary(source.data, cuts).dictionary_encode()
@@ -89,8 +89,24 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
-    def _forget(self) -> None:
-        self._entries, self._cached, self._offsets = {}, np.empty(0, np.int32), np.zeros(1, np.int64)
+    def _trim(self) -> None:
+        """A full cache keeps the words that came first, among which are the common ones."""
+        kept = min(_CACHED_WORDS, np.searchsorted(self._offsets, _CACHED_IDS, "right") - 1)
+        for _ in range(len(self._entries) - kept):
+            self._entries.popitem()
+        self._cached, self._offsets = self._cached[: self._offsets[kept]], self._offsets[: kept + 1]
+
+
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, which lives as long as the worker keeps the broadcast."""
+    holder = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in holder.value:
+            holder.value["encoder"] = Encoder(holder.value["definition"])
+        return holder.value["encoder"]
+
+    return encoder
 
 
 def _load(definition: str) -> Tokenizer:

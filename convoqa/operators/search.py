@@ -10,7 +10,7 @@ from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
 from convoqa.operators.questions import FILTERS, request_filters, with_filters_met
 from convoqa.operators.relational import counted_join, first_per_key, match_keys, skew_join, top_k_per_key
 from convoqa.session import materialize, spread
-from convoqa.sources.tables import GOLD
+from convoqa.sources.tables import GOLD, SEARCH_INDEX
 
 # What an index entry carries, so that a search can cite it without going back to the gold table.
 INDEX_METADATA = (
@@ -25,7 +25,6 @@ INDEX_METADATA = (
     "coaching_notes",
     "requires_human_review",
 )
-INDEX_COLUMNS = ("file_path", *INDEX_METADATA, "embedding", "text_hash", "row_hash", "evaluated_at")
 
 _EVIDENCE = ("filename", "agent_id", "overall_qa_score", "sentiment", "call_category")
 _ROW_VALUES = ", ".join("unix_micros(evaluated_at)" if name == "evaluated_at" else name for name in GOLD.columns)
@@ -47,7 +46,7 @@ def _fingerprinted(gold: DataFrame) -> DataFrame:
 
 def index_entries(gold: DataFrame, embed: Embedder) -> DataFrame:
     """One index entry per assessed file."""
-    return embed(_fingerprinted(gold), "transcription").selectExpr(*INDEX_COLUMNS)
+    return embed(_fingerprinted(gold), "transcription").selectExpr(*SEARCH_INDEX.columns)
 
 
 def files_to_revisit(index: DataFrame, gold: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
     """The index after ``index_changes``. Only new and changed texts are embedded."""
     embedded = embed(changes.where(_NEEDS_EMBEDDING).drop("embedding"), "transcription")
     kept = changes.where("sync_action IN ('update', 'unchanged')")
-    return embedded.unionByName(kept).selectExpr(*INDEX_COLUMNS)
+    return embedded.unionByName(kept).selectExpr(*SEARCH_INDEX.columns)
 
 
 def search_index(index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5) -> DataFrame:

@@ -212,6 +212,6 @@ def flow_summary(namespace: Namespace) -> DataFrame:
         bronze.agg(*named(bronze_rows="count(*)", null_durations="count_if(call_duration_seconds IS NULL)")),
         namespace.read(SILVER).agg(*named(silver_rows="count(*)")),
         gold.agg(*named(gold_rows="count(*)")),
-        namespace.read(SEARCH_INDEX).agg(*named(indexed_rows="count(*)")),
+        namespace.read_if_any(SEARCH_INDEX).agg(*named(indexed_rows="count(*)")),
         reports.spot_check(gold),
     )

@@ -235,6 +235,11 @@ GOLD = Table(
 SEARCH_INDEX = Table(
     "call_search_index",
     "One embedding per assessed recording",
+    "gold",
+    """file_path string, filename string, agent_id string, queue_type string, sentiment string,
+    sentiment_confidence double, topics string, call_category string, overall_qa_score double,
+    coaching_notes string, requires_human_review boolean, embedding array<float>, text_hash string,
+    row_hash string, evaluated_at timestamp""",
     partition_by=("evaluation_month",),
     partition_as=utc_month("evaluated_at"),
 )

@@ -11,6 +11,7 @@ from convoqa.operators.transcription import current_transcriptions
 from convoqa.plans import indexing
 from convoqa.queries import search as queries
 from convoqa.sources.folder import DataFolder
+from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import EMBEDDINGS, GOLD, REQUESTS, SEARCH_INDEX, SILVER
 from tests.building import at, frame, values
 from tests.vectors import unit_vectors
@@ -113,6 +114,12 @@ def test_one_changed_entry_leaves_the_other_months_of_the_index_alone(spark, nam
     assert values(namespace.read(SEARCH_INDEX)) == values(search.index_entries(gold("new"), hashed_embedding))
 
 
+def test_an_empty_index_is_found_again_by_a_later_session(spark, namespace):
+    indexing.build_index(namespace, assessed(spark))
+    reopened = Namespace(spark, namespace.location, f"{namespace.name}_reopened")
+    assert values(indexing.sync_index(reopened, assessed(spark, first="text"))) == [("first", "insert")]
+
+
 def share_of_the_best(texts, found):
     """Checks ranks and similarities, and gives their sum as a share of the true five nearest's."""
     paths, matrix = unit_vectors(dict(values(texts)))

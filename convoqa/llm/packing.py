@@ -7,7 +7,7 @@ et al., "Heuristics for vector bin packing" (2011).
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,7 @@ def pack_documents(
     prompt: str | None = None,
     end_id: int = END_OF_DOCUMENT,
     pool_pieces: int = POOL_PIECES,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Tokenizes ``docs`` and packs them: one row for each piece, with its ``token_ids``.
 
@@ -60,7 +61,8 @@ def pack_documents(
     ``prompt`` goes before them and bears none. An example is cut only if it exceeds a limit by
     itself. A piece is the ``length`` ids from ``start`` of its example's ``doc_tokens``, and its
     last ``loss_tokens`` bear loss. It lies at ``offset`` in the sequence ``sequence_id``. Ids of
-    sequences are unique but not consecutive.
+    sequences are unique but not consecutive. With ``as_bytes``, ``token_ids`` is not a list but
+    little-endian 32-bit integers, ready to be copied into a training batch.
 
     Each task packs the rows it reads, choosing among ``pool_pieces`` at a time, so nothing is
     shuffled. It sorts them first, so that it packs them alike if it has to be repeated.
@@ -78,11 +80,12 @@ def pack_documents(
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         sequences = enumerate(_sequences(pieces, limits, pool_pieces), first_id)
         while some := list(islice(sequences, 256)):
-            yield _as_rows(some)
+            yield _as_rows(some, as_bytes)
 
     prompts = F.col(prompt) if prompt else F.lit("")
     rows = docs.select(F.col("doc_id").cast("long"), "text", prompts.alias("prompt"))
-    schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "token_ids array<int>"])
+    ids = "token_ids binary" if as_bytes else "token_ids array<int>"
+    schema = ", ".join([*(f"{name} long" for name in _NUMBERS), ids])
     return rows.sortWithinPartitions("doc_id", "text", "prompt").mapInArrow(pack, schema)
 
 
@@ -128,14 +131,15 @@ def best_fit(demands: np.ndarray, room: np.ndarray, capacity: np.ndarray) -> int
     return best if scores[best] > 0 else None
 
 
-def _as_rows(sequences: list[tuple[int, list[_Piece]]]) -> pa.RecordBatch:
+def _as_rows(sequences: list[tuple[int, list[_Piece]]], as_bytes: bool) -> pa.RecordBatch:
     numbers = []
     for sequence_id, pieces in sequences:
         offset = 0
         for piece in pieces:
             numbers.append((*piece[:-1], sequence_id, offset))
             offset += piece.length
-    ids = [piece.ids for piece in chain.from_iterable(pieces for _, pieces in sequences)]
-    lists = arrays.as_lists(np.concatenate(ids), arrays.offsets_of([len(some) for some in ids]))
+    each = [piece.ids for _, pieces in sequences for piece in pieces]
+    ids, offsets = np.concatenate(each, dtype="<i4"), arrays.offsets_of([len(some) for some in each])
+    lists = arrays.as_binary(ids, ids.itemsize * offsets) if as_bytes else arrays.as_lists(ids, offsets)
     columns = [pa.array(column, pa.int64()) for column in zip(*numbers, strict=True)]
     return pa.record_batch([*columns, lists], [*_NUMBERS, "token_ids"])

@@ -101,9 +101,9 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, each with its ids and their checksum."""
-    checksum = ids_crc32("token_ids").alias("ids_crc32")
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).select(
+    """The pieces of ``docs`` in sequences of 2,048 tokens, each with its ids as bytes and their checksum."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), as_bytes=True).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens", "token_ids"
     )
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -44,7 +45,8 @@ class Encoder:
         self._tokenizer = _load(definition)
         expected = self._encode_whole(pa.array([_PROBE]))[0]
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._entries, self._cached, self._offsets = {}, np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.binary())
+        self._cached, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
         self.by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], expected)
         if not self.by_word:
             self._tokenizer = _load(definition)
@@ -65,25 +67,27 @@ class Encoder:
         source = Bytes(texts)
         cuts = _word_cuts(source)
         words = arrays.as_binary(source.data, cuts).dictionary_encode()
-        entry = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        entry = self._look_up(words.dictionary)[words.indices.to_numpy()]
         starts = self._offsets[entry]
         counts = self._offsets[entry + 1] - starts
         offsets = arrays.offsets_of(counts)[np.searchsorted(cuts, source.offsets)]
         return self._cached[arrays.ranges(starts, counts)], offsets
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
         """The cache entries of distinct ``words``. New ones are encoded many to a call, with a token between them."""
-        entries, known = self._entries, len(self._entries)
-        found = np.array([entries.setdefault(word, len(entries)) for word in words.tolist()], np.int64)
-        new, separator = words[found >= known].tolist(), _SEPARATOR.encode()
-        if new:
+        matches, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new, separator = words.filter(entries < 0), _SEPARATOR.encode()
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        if len(new):
+            self._words, new = pa.concat_arrays([self._words, new]), new.to_numpy(zero_copy_only=False)
             calls = (separator.join(new[first : first + 256]) + separator for first in range(0, len(new), 256))
             ids = np.concatenate([self._ids(text) for text in calls])
             between = ids == self._tokenizer.token_to_id(_SEPARATOR)
             ends = np.flatnonzero(between) - np.arange(len(new))
             self._offsets = np.append(self._offsets, len(self._cached) + ends)
             self._cached = np.append(self._cached, ids[~between])
-        return found
+        return entries
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
@@ -92,8 +96,7 @@ class Encoder:
     def _trim(self) -> None:
         """A full cache keeps the words that came first, among which are the common ones."""
         kept = min(_CACHED_WORDS, np.searchsorted(self._offsets, _CACHED_IDS, "right") - 1)
-        for _ in range(len(self._entries) - kept):
-            self._entries.popitem()
+        self._words = self._words[:kept]
         self._cached, self._offsets = self._cached[: self._offsets[kept]], self._offsets[: kept + 1]
 
 

@@ -86,7 +86,10 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentencepiece_dropout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's pieces with a tenth of the merges skipped, and whether they decode to its text."""
     model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_documents(spark, sf_dir), model), model, into="decoded").selectExpr(
+    encoded = encode_pieces(read_documents(spark, sf_dir), model)
+    # Behind a generator, the ids are not worked out a second time for the decoder.
+    encoded = encoded.withColumn("piece_ids", F.explode(F.array("piece_ids")))
+    return decode_pieces(encoded, model, into="decoded").selectExpr(
         "doc_id",
         "bigint(size(piece_ids)) AS n_pieces",
         "piece_ids",

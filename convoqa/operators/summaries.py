@@ -19,9 +19,10 @@ from convoqa.vocabulary import SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
 
 
 def summarize_calls(lines: DataFrame, cues: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFrame:
-    """Each call's ``call_summary``: the caller's most telling sentence, and the agent's if it fits.
+    """Each call's ``call_summary``: the caller's most telling sentence, and the agent's if it is topical and fits.
 
-    That is the first sentence with a cue of a category or topic, or else the one richest in long words.
+    A sentence is topical if it has a cue of a category or topic. The first such is the most telling,
+    or else the one richest in long words.
     """
     spoken = lines.selectExpr("*", f"explode_outer({sentences('transcribed_text')}) AS sentence")
     weight = f"""CASE WHEN size(hits) > 0 THEN double('inf')
@@ -33,9 +34,13 @@ def summarize_calls(lines: DataFrame, cues: DataFrame, max_words: int = SUMMARY_
         return shortened(without_identifiers(sentence), max_words - 1)
 
     chosen = weighed.groupBy("interaction_id").agg(
-        *named(caller=f"concat('Caller: ', {best(BY_CALLER)})", agent=f"concat('Agent: ', {best(BY_AGENT)})")
+        *named(
+            caller=f"concat('Caller: ', {best(BY_CALLER)})",
+            agent=f"concat('Agent: ', {best(BY_AGENT)})",
+            agent_is_topical=f"any({BY_AGENT} AND weight = double('inf'))",
+        )
     )
-    both = "concat(caller, ' ', agent)"
+    both = "concat(caller, ' ', IF(agent_is_topical, agent, NULL))"
     summary = f"coalesce(IF({shortened(both, max_words)} = {both}, {both}, NULL), caller, agent, 'Nobody spoke.')"
     return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
 

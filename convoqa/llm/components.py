@@ -1,22 +1,27 @@
 """Connected components by repeated contraction, using only aggregations and joins that can be split."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.operators.relational import skew_join
 from convoqa.session import materialize, store
 
+LAST_LINKS = 50_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """For each ``node`` that ``links`` (``node``, ``other``) join to another, one node that names its ``component``.
 
     In each pass, every node merges into the least of itself and its neighbours. Ordering them by
     number collapses stars at once. Every other pass orders them by a hash, which shortens any chain
-    by a constant factor, so that the number of passes is logarithmic.
+    by a constant factor, so that the number of passes is logarithmic. Once no more than
+    ``last_links`` remain between the merged nodes, one task resolves those instead of further passes.
     """
-    parents = []
-    links = materialize(links.where("node <> other"))
-    while not links.isEmpty():
+    parents, links = [], materialize(links)
+    while not parents or links.count() > last_links:
         order = F.xxhash64("other", F.lit(len(parents))) if len(parents) % 2 else F.col("other")
         ends = F.explode(F.array("node", "other"))
         neighbours = links.select("*", ends.alias("end")).select("end", ends.alias("other")).toDF("node", "other")
@@ -26,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A checkpoint would hand the planner's size estimate on, whose digits triple with every pass.
         links = store(ordered.distinct(), "links")
 
-    components = parents.pop() if parents else links.toDF("node", "component")
+    components = materialize(links.coalesce(1).mapInArrow(_union_find, "node long, component long"))
     for earlier in reversed(parents):
         components = renamed(earlier, "component", components)
     return components
@@ -36,3 +41,19 @@ def renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its component, if it has one."""
     joined = skew_join(rows, components.selectExpr(f"node AS {column}", "component AS new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node], node = parent[above], above
+        return node
+
+    for batch in batches:
+        for link in batch.to_pylist():
+            low, high = sorted(map(root, link.values()))
+            parent[high] = low
+    nodes = list(parent)
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})

@@ -72,18 +72,18 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_documents: int) -> Dat
     rows = rows.selectExpr(*IDENTITY, "bigint(row.doc_id) AS doc_id", "unhex(sha2(text, 256)) AS digest", "text")
     schema = "id long, variant long, doc_id long, digest binary, n_shingles long, sent long, needed long"
     profiles = materialize(map_texts(rows, partial(_profiles, similarity), schema, _PORTION))
-    suspects = match_keys(rows.select("id", "text"), settle(_suspect_ids(rows, profiles, similarity)))
-    nodes = settle(suspects.select("text").distinct().withColumn("node", F.monotonically_increasing_id()))
+    suspects = match_keys(rows.drop("digest"), settle(_suspect_ids(rows, profiles, similarity)))
+    copies = suspects.groupBy("variant", "text").agg(*named(id="min(id)", doc_id="min(doc_id)"))
+    nodes = settle(copies.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = nodes.selectExpr("unhex(sha2(text, 256)) AS digest", "node AS component")
-    for components in _components(nodes, similarity, tile_documents):
+    own = f"struct({', '.join(IDENTITY)}, doc_id)"
+    labels = nodes.selectExpr(f"{own} AS own", "unhex(sha2(text, 256)) AS digest", "node AS component")
+    for components in _components(nodes.select("node", "text"), similarity, tile_documents):
         labels = renamed(labels, "component", components)
-    own = F.struct(*IDENTITY, "doc_id")
-    labelled = skew_join(profiles.where("n_shingles > 0"), labels, "digest")
-    texts = labelled.groupBy("digest", "component").agg(F.min(own).alias("own"))
-    firsts = skew_join(texts, texts.groupBy("component").agg(F.min("own").alias("first")), "component")
+    labels = materialize(labels)
+    firsts = skew_join(labels, labels.groupBy("component").agg(*named(first="min(own)")), "component")
     groups = skew_join(profiles, firsts.select("digest", "first"), "digest", "left")
-    return groups.withColumn("first", F.coalesce("first", own))
+    return groups.withColumn("first", F.expr(f"IF(n_shingles > 0 AND first IS NOT NULL, first, {own})"))
 
 
 def _profiles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
@@ -127,8 +127,11 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_documents: int) -
     members = settle(_neighbourhoods(nodes, similarity, tile_documents))
     within = materialize(connected_components(_links(_single_tiles(members), nodes, similarity)))
     spread_out = members.where("tiles > 1").withColumn("component", F.col("node"))
-    tile_pairs = materialize(_open_tile_pairs(renamed(spread_out, "component", within)))
-    return [within] if tile_pairs.isEmpty() else [within, connected_components(_links(tile_pairs, nodes, similarity))]
+    labelled = renamed(spread_out, "component", within)
+    unconnected = materialize(_unconnected(labelled))
+    if unconnected.isEmpty():
+        return [within]
+    return [within, connected_components(_links(_tile_pairs(labelled, unconnected), nodes, similarity))]
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
@@ -168,12 +171,9 @@ def _single_tiles(members: DataFrame) -> DataFrame:
     return dealt.union(pivots).selectExpr("xxhash64(pivot, tile) AS key", "node", "node AS component")
 
 
-def _open_tile_pairs(members: DataFrame) -> DataFrame:
-    """The members of each pair of tiles that can hold a link between two components.
-
-    A neighbourhood is tiled anew, with ``loose`` tiles first and then those of its main component.
-    """
-    shapes = (
+def _unconnected(members: DataFrame) -> DataFrame:
+    """The neighbourhoods in several parts: their ``main`` one, its ``settled`` tiles and the others' ``loose`` ones."""
+    return (
         members.groupBy("pivot", "component")
         .agg(*named(load="sum(load)"))
         .groupBy("pivot")
@@ -181,9 +181,13 @@ def _open_tile_pairs(members: DataFrame) -> DataFrame:
         .where("parts > 1")
         .selectExpr("pivot", "main", "ceil(largest) AS settled", "ceil(total - largest) AS loose")
     )
+
+
+def _tile_pairs(members: DataFrame, unconnected: DataFrame) -> DataFrame:
+    """The members of each pair of tiles of which at least one is loose. Loose tiles are numbered first."""
     tile = F.when(F.expr("component = main"), F.col("loose") + _tile("settled")).otherwise(_tile("loose"))
     return (
-        skew_join(members, materialize(shapes), "pivot")
+        skew_join(members, unconnected, "pivot")
         .withColumn("tile", tile)
         .selectExpr("*", "explode(sequence(0, loose + if(component = main, 0, settled) - 1)) AS partner")
         .where("partner <> tile")

@@ -81,10 +81,11 @@ def test_very_long_texts_are_compared_whole(spark):
     assert values(near_duplicate_groups(documents(spark, texts)), "component_id") == [1, 2, 2]
 
 
-def test_long_chains_and_stars_become_components(spark):
+@pytest.mark.parametrize("last_links", [0, 100, 1000])
+def test_long_chains_and_stars_become_components(spark, last_links):
     chain = spark.range(300).selectExpr("id AS node", "id + 1 AS other")
     star = spark.range(1000, 1100).selectExpr("id AS node", "1050L AS other")
-    sizes = connected_components(chain.union(star)).groupBy("component").count()
+    sizes = connected_components(chain.union(star), last_links).groupBy("component").count()
     assert values(sizes, "count") == [100, 301]
 
 

@@ -4,7 +4,7 @@ Documents are parsed once into variants, which remember whether a value was a st
 something else. The ``as_*`` builders then read one such value.
 """
 
-from convoqa.functions.expressions import let, literal, record
+from convoqa.functions.expressions import let, literal
 from convoqa.functions.text import first_match
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -20,9 +20,8 @@ def json_object(text: str) -> str:
     end_mark = f"""concat('{{"end":"', xxhash64({text}), '"}}')"""
     # Read as text, a string loses its quotes. Reading a copy in which each begins with "!" tells which they were.
     marked = f"""from_json(regexp_replace({text}, {_STRING}, '"!$1'), 'map<string, string>')"""
-    readings = record(plain=_whole_document(text, "map<string, string>", end_mark), marked=marked)
-    field = "IF(startswith(read.marked['!' || key], '!'), cast(value AS variant), try_parse_json(value))"
-    by_field = let("read", readings, f"transform_values(read.plain, (key, value) -> {field})")
+    field = f"IF(startswith({marked}['!' || field], '!'), cast(plain AS variant), try_parse_json(plain))"
+    by_field = f"transform_values({_whole_document(text, 'map<string, string>', end_mark)}, (field, plain) -> {field})"
     return f"coalesce({_whole_document(text, 'map<string, variant>', end_mark)}, {by_field})"
 
 

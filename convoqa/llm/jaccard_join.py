@@ -61,7 +61,7 @@ def drop_near_duplicates(
     """
     rows = identified(docs)
     groups = _groups(rows, similarity, tile_documents)
-    followers = groups.where("id <> first.id OR variant <> first.variant").select(*IDENTITY)
+    followers = groups.where("id <> first.id OR variant <> first.variant").select(*IDENTITY).hint("merge")
     delivery = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.col("row").cast("string")))
     firsts = rows.join(followers, IDENTITY, "left_anti").withColumn("delivery", delivery).where("delivery = 1")
     return restored(firsts.select("row", "text"), docs.columns)

@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, named, record
+from convoqa.functions.expressions import literal, literals, named, record
 from convoqa.session import is_large, materialize
 
 Order = Sequence[Column | str]
 
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_LISTED_KEYS = 5000
 
 # Spark numbers a partition's rows in the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = 33
@@ -36,7 +37,10 @@ def counted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
 
     Adaptive execution learns that a side is small only after it has begun to shuffle the other.
     """
-    lookup = materialize(lookup)
+    return _join_by_size(rows, materialize(lookup), on, how)
+
+
+def _join_by_size(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     widths = (f"coalesce(octet_length(string({name})), 0)" for name in lookup.columns)
     count, size = lookup.selectExpr("count(*)", f"coalesce(sum(0L + {' + '.join(widths)}), 0)").first()
     if count <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES:
@@ -59,10 +63,25 @@ def in_slices(keys: DataFrame, order: Order, size: int | None = None) -> Iterato
 def match_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` that match ``wanted`` in all its columns or, with ``left_anti``, those that do not.
 
-    A large table is not shuffled for the sake of a few keys.
+    A large table is not shuffled for the sake of a few keys. If they can be listed, its scan also
+    skips the buckets and row groups that hold none of them.
     """
-    join = counted_join if is_large(rows) else skew_join
-    return join(rows, wanted.distinct(), wanted.columns, how).selectExpr(*rows.columns)
+    keys = wanted.distinct()
+    if not is_large(rows):
+        return skew_join(rows, keys, keys.columns, how).selectExpr(*rows.columns)
+    keys = materialize(keys)
+    candidates = _with_listed_values(rows, keys) if how == "left_semi" else rows
+    return _join_by_size(candidates, keys, keys.columns, how).selectExpr(*rows.columns)
+
+
+def _with_listed_values(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` filtered on each text column of a few ``keys``. Unlike a join, a filter reaches the Parquet reader."""
+    names = [name for name, kind in keys.dtypes if kind == "string"]
+    listed = collect_at_most(keys.select(*names).dropna(), MAX_LISTED_KEYS) if names else None
+    if listed is None:
+        return rows
+    conditions = (f"{name} IN ({literals(sorted({key[name] for key in listed}))})" for name in names)
+    return rows.where(" AND ".join(conditions) if listed else "false")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from convoqa.session import fresh_folder, materialize
 from convoqa.sources import storage
 from convoqa.sources.tables import Table
 
+_WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Draft(NamedTuple):
     """A version of a table that has been written but is not current yet, with what was measured on the way."""
@@ -100,7 +102,7 @@ class Namespace:
         observation = Observation()
         rows = _with_partition(table, rows.observe(observation, *named(**measures)) if measures else rows)
         version = max(self._versions(table), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer = rows.write.options(**table.parquet_options, **_WITHOUT_SUCCESS_MARKER)
         writer.parquet(self._folder(table, version), partitionBy=list(table.partition_by) or None)
         return Draft(table, version, rows.schema.toNullable().toDDL(), observation.get if measures else {})
 
@@ -149,9 +151,11 @@ class Namespace:
 
     def _register(self, table: Table, version: int, columns: str | None) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if columns and table.partition_by else ""
+        settings = {"partitionOverwriteMode": "dynamic"} | table.parquet_options
+        options = ", ".join(f"{literal(name)} {literal(value)}" for name, value in settings.items())
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {f"({columns})" if columns else ""}
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}
+            USING parquet OPTIONS ({options}) {partitioning}
             LOCATION {literal(self._folder(table, version))}
             COMMENT {literal(table.comment)} TBLPROPERTIES ('layer' = {literal(table.layer)})""")
         if table.partition_by:

@@ -11,6 +11,7 @@ class Table:
     """A table's name, purpose and layout. Without a ``schema`` it takes that of the rows written.
 
     With ``partition_as``, the one partition column is worked out by that expression, and readers do not get it.
+    The column ``looked_up_by`` gets Bloom filters, since random ids span the whole range of every row group.
     """
 
     name: str
@@ -19,6 +20,17 @@ class Table:
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
     partition_as: str | None = None
+    looked_up_by: str | None = None
+
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """The settings with which the table's files are written."""
+        if self.looked_up_by is None:
+            return {}
+        return {
+            f"parquet.bloom.filter.enabled#{self.looked_up_by}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -73,6 +85,7 @@ LINES = Table(
     participant_type string, transcribed_text string, date_time string, transcript_start_time string,
     transcript_end_time string, transcript_duration string, direction string, interaction_type string,
     internal_participants string, external_participants string""",
+    looked_up_by="interaction_id",
 )
 INTERACTIONS = Table(
     "interactions_raw",
@@ -99,6 +112,7 @@ DELIVERED_LINES = Table(
     transcript_end_time string, line_num bigint, participant_type string, transcribed_text string,
     date_time string, call_date string, call_month string, delivery string""",
     partition_by=("call_month", "delivery"),
+    looked_up_by="interaction_id",
 )
 STITCHED_CALLS = Table(
     "stitched_calls",
@@ -119,6 +133,7 @@ SCORECARD = Table(
     overall_qa_score double, greeting_adherence double, closing_adherence double, coaching_notes string,
     requires_human_review boolean, call_summary string, redacted_transcript string,
     full_transcript string, evaluated_at timestamp""",
+    looked_up_by="interaction_id",
 )
 
 # Checking the scores.
@@ -216,6 +231,7 @@ SILVER = Table(
     "silver",
     """call_id string, filename string, file_path string, agent_id string, transcription string,
     word_count int, call_duration_seconds int, transcribed_at timestamp""",
+    looked_up_by="file_path",
 )
 TRANSCRIPTION_LOG = Table(
     "transcription_attempts",
@@ -231,6 +247,7 @@ GOLD = Table(
     transcription string, overall_qa_score double, {_scores(AUDIO_CRITERIA)}, sentiment string,
     sentiment_confidence double, topics string, call_category string, compliance_flags string,
     coaching_notes string, requires_human_review boolean, evaluated_at timestamp""",
+    looked_up_by="file_path",
 )
 SEARCH_INDEX = Table(
     "call_search_index",

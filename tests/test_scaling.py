@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from convoqa.operators.search import best_matches, current_assessments
 from convoqa.plans import audio_flow
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import spread
+from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import BRONZE, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
 from tests.building import frame, recording, values
 from tests.fakes import answering
@@ -57,6 +59,40 @@ def test_keys_are_broadcast_only_after_being_counted(spark, as_if_large, plan, m
     assert values(matched, "id") == [0, 1, 2]
 
 
+@pytest.fixture
+def scanned_rows(configure):
+    """Runs a DataFrame, and gives the number of rows that it read from Parquet."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def run(rows):
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+        return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+    return run
+
+
+@pytest.mark.parametrize("write", [Namespace.overwrite, Namespace.append])
+def test_a_few_calls_are_read_from_just_the_files_that_hold_them(spark, as_if_large, namespace, scanned_rows, write):
+    calls = spark.range(8000, numPartitions=8).selectExpr("md5(string(id)) AS interaction_id")
+    write(namespace, LINES, calls.to(frame(spark, LINES).schema))
+    matched = match_keys(namespace.read(LINES), spark.range(20).selectExpr("md5(string(id)) AS interaction_id"))
+    assert scanned_rows(matched) == 1000
+    assert matched.count() == 20
+
+
+@pytest.mark.parametrize("listed_keys", [10, 1], ids=["listed", "too many to list"])
+@pytest.mark.parametrize("wanted", [[], [None], ["", "it's", "${a}\\", "absent", None]], ids=["none", "null", "odd"])
+def test_listing_keys_changes_no_match(spark, as_if_large, monkeypatch, listed_keys, wanted):
+    monkeypatch.setattr(relational, "MAX_LISTED_KEYS", listed_keys)
+    stored = [None, "", "${a}\\", "it's", "it's", "other"]
+    rows, keys = (spark.createDataFrame(pa.table({"key": pa.array(each, pa.string())})) for each in (stored, wanted))
+    found = [key for key in stored if key is not None and key in wanted]
+    assert values(match_keys(rows, keys), "key") == found
+    assert values(match_keys(rows, keys, "left_anti"), "key") == [key for key in stored if key not in found]
+
+
 def test_numbering_spreads_a_crowd_of_equal_rows_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(4000, numPartitions=8).selectExpr("IF(id % 4 = 0, id, 2000) AS value")

@@ -57,6 +57,16 @@ def files_to_revisit(index: DataFrame, gold: DataFrame) -> DataFrame:
     return compared.where("(lowest = row_hash AND highest = row_hash) IS NOT TRUE").select("file_path")
 
 
+def files_assessed_anew(index: DataFrame, gold: DataFrame) -> DataFrame:
+    """``files_to_revisit`` for a table whose rows are added or purged but never edited. It reads no text.
+
+    A file with several assessments is always among them, since times alone cannot settle a tie.
+    """
+    assessed = gold.groupBy("file_path").agg(*named(assessments="count(*)", latest="max(evaluated_at)"))
+    compared = assessed.join(index.selectExpr("file_path", "evaluated_at", "true AS indexed"), "file_path", "full")
+    return compared.where("(indexed AND assessments = 1 AND latest <=> evaluated_at) IS NOT TRUE").select("file_path")
+
+
 def index_changes(index: DataFrame, gold: DataFrame) -> DataFrame:
     """Each file of ``index`` or ``gold`` with the ``sync_action`` that brings its entry up to date.
 

@@ -196,12 +196,15 @@ def run_audio_flow(
     limit: int | None = None,
     max_attempts: int | None = None,
 ) -> DataFrame:
-    """Bring every layer of a namespace that has been set up to date, and return its ``flow_summary``."""
+    """Bring every layer of a namespace that has been set up to date, and return its ``flow_summary``.
+
+    The flow only ever adds to gold. After editing its rows some other way, call ``sync_index``.
+    """
     ingest_call_metadata(namespace, recordings)
     backfill_durations(namespace, recordings)
     transcribe_pending(namespace, speech, recordings, limit, max_attempts)
     enrich_pending(namespace, model, limit)
-    sync_index(namespace, namespace.read(GOLD), embed)
+    sync_index(namespace, namespace.read(GOLD), embed, find_edits=False)
     return flow_summary(namespace)
 
 

@@ -23,15 +23,20 @@ def build_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_
     return namespace.read(SEARCH_INDEX)
 
 
-def sync_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_embedding) -> DataFrame:
+def sync_index(
+    namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_embedding, find_edits: bool = True
+) -> DataFrame:
     """Make the index match ``gold``, building it if need be, and return each file's ``sync_action``.
 
-    Only the months in which an entry changes are rewritten.
+    Only the months in which an entry changes are rewritten. Finding rows that were edited in place
+    takes a hash of every row. Without ``find_edits``, a file counts as unchanged while its
+    ``evaluated_at`` is, and only the other files' text is needed.
     """
     index = namespace.find(SEARCH_INDEX)
     if index is None:
         return build_index(namespace, gold, embed).selectExpr("file_path", "'insert' AS sync_action")
-    revisited = materialize(search.files_to_revisit(index, gold))
+    suspects = search.files_to_revisit if find_edits else search.files_assessed_anew
+    revisited = materialize(suspects(index, gold))
     changes = materialize(search.index_changes(match_keys(index, revisited), match_keys(gold, revisited)))
     actions = Counter(dict(changes.where("sync_action != 'unchanged'").groupBy("sync_action").count().collect()))
     size = index.count()

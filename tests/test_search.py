@@ -63,6 +63,24 @@ def test_a_sync_equals_a_rebuild_and_embeds_only_new_texts(spark, as_if_large, n
     assert values(namespace.read(SEARCH_INDEX)) == values(search.index_entries(newer, embed))
 
 
+def test_added_and_purged_assessments_are_found_by_their_times_alone(spark, as_if_large, namespace):
+    def gold(*assessments):
+        rows = [
+            {"file_path": path, "transcription": text, "evaluated_at": day and at(f"2025-10-0{day}")}
+            for path, text, day in assessments
+        ]
+        return frame(spark, GOLD, [row | {"call_id": "call", "filename": "file"} for row in rows])
+
+    kept = [("same", "s", 1), ("undated", "u", None), ("again", "old", 1), ("tied", "b", 1)]
+    index = indexing.build_index(namespace, gold(*kept, ("purged", "p", 1)))
+    newer = gold(*kept, ("again", "new", 2), ("tied", "a", 1), ("added", "fresh", None))
+
+    without_text = newer.select("file_path", "evaluated_at")
+    assert values(search.files_assessed_anew(index, without_text), "file_path") == ["added", "again", "purged", "tied"]
+    indexing.sync_index(namespace, newer, find_edits=False)
+    assert values(namespace.read(SEARCH_INDEX)) == values(search.index_entries(newer, hashed_embedding))
+
+
 def brute_force_nearest(entries, queries, k):
     hits = []
     for query_id, query in queries:

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoqa.functions.expressions import named
 from convoqa.llm import arrays
 from convoqa.llm.batches import portions
 from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, Encoder, shared_encoder
@@ -89,6 +90,31 @@ def pack_documents(
     return rows.sortWithinPartitions("doc_id", "text", "prompt").mapInArrow(pack, schema)
 
 
+def assemble_sequences(pieces: DataFrame, length: int = DEFAULT_LIMITS.tokens, pad_id: int = 0) -> DataFrame:
+    """The pieces of ``pack_documents``, with their ids as lists, as one row of a training batch per ``sequence_id``.
+
+    ``input_ids``, ``loss_mask`` and ``position_ids`` are padded to ``length``, and never cut to it.
+    Positions start from 0 in every piece, which marks where attention must stop. Neither prompts
+    nor padding bear loss. ``doc_ids`` and ``piece_lengths`` list the pieces in order, null ids
+    included. The packing limits bound what is gathered in a row. An empty table stays empty.
+    """
+
+    def padded(per_piece: str, filler: str) -> str:
+        return f"flatten(transform(pieces, piece -> {per_piece})) || array_repeat({filler}, int({length} - n_tokens))"
+
+    without_loss = "array_repeat(false, int(piece.length - piece.loss_tokens))"
+    in_order = "sort_array(collect_list(struct(offset, doc_id, length, loss_tokens, token_ids)))"
+    columns = named(
+        input_ids=padded("piece.token_ids", str(pad_id)),
+        loss_mask=padded(f"{without_loss} || array_repeat(true, int(piece.loss_tokens))", "false"),
+        position_ids=padded("sequence(0, int(piece.length) - 1)", "0"),
+        doc_ids="pieces.doc_id",
+        piece_lengths="pieces.length",
+    )
+    sequences = pieces.groupBy("sequence_id").agg(*named(pieces=in_order, n_tokens="sum(length)"))
+    return sequences.select("sequence_id", "n_tokens", *columns)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, limits: Limits, end_id: int) -> Iterator[_Piece]:
     for batch in batches:
         for rows in portions(batch["text"], TOKENIZING_PORTION):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from convoqa.llm import queries
-from convoqa.llm.packing import Limits, best_fit, pack_documents
+from convoqa.llm.packing import Limits, assemble_sequences, best_fit, pack_documents
 from convoqa.llm.queries import PACKING_TOKENIZER
 from convoqa.llm.tokenizing import tokenizer_file
 from tests.building import values
@@ -39,6 +39,23 @@ def test_every_id_is_packed_once_within_all_limits(spark, limits, pool):
         assert (np.sum([(piece.length, 1, piece.loss_tokens) for piece in sequence], axis=0) <= limits).all()
 
 
+def test_assembled_sequences_are_padded_and_bear_loss_on_the_answers_alone(spark):
+    texts = {1: "Yes.", 2: None, None: "No, never.", 3: prose(random.Random(1), 40)}
+    examples = documents(spark, texts).selectExpr("*", "'Is it so?' AS question").coalesce(1)
+    pieces = pack_documents(examples, tokenizer_file(PACKING_TOKENIZER), Limits(24, 3, 16), "question").checkpoint()
+    expected, asked = gapless(pieces.collect(), "sequence_id", "offset"), ids_of("Is it so?", PACKING_TOKENIZER)[:-1]
+
+    sequences = assemble_sequences(pieces, 24, pad_id=7).collect()
+    assert len(sequences) == len(expected) < pieces.count()
+    for sequence in sequences:
+        own = expected[sequence.sequence_id]
+        slots = [(token, each.start + at >= len(asked), at) for each in own for at, token in enumerate(each.token_ids)]
+        found = list(zip(sequence.input_ids, sequence.loss_mask, sequence.position_ids, strict=True))
+        assert found == slots + [(7, False, 0)] * (24 - len(slots))
+        assert sequence.doc_ids == [piece.doc_id for piece in own]
+    assert assemble_sequences(pieces.limit(0)).collect() == []
+
+
 def test_the_piece_best_aligned_with_the_room_beats_the_longest():
     capacity, demands = np.array([100.0, 10, 50]), np.array([[60, 1, 0], [45, 1, 45], [90, 1, 50]]).T
     assert best_fit(demands, np.array([60, 9, 50]), capacity) == 1

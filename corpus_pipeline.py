@@ -18,6 +18,7 @@ from convoqa.llm.quality_rules import apply_quality_rules
 from convoqa.llm.queries import packed_pieces
 from convoqa.llm.substring_dedup import remove_repeated_passages
 from convoqa.session import build_session, fresh_folder
+from convoqa.sources.storage import matching_paths
 
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,18 +55,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Runs all stages on the folder's documents, and returns the last one's rows.
 
     Each is written under its name to ``output``, by default a new folder in the shared one, and read by the next.
+    With ``resume``, the stages that an earlier run on the same documents finished there are not run again.
     """
     folder, docs = output or fresh_folder(spark, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = _past_failed_attempts(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not (resume and matching_paths(spark, table)):
+            stage(spark, docs, sf_dir).write.parquet(table)
+        docs = spark.read.parquet(table)
     return docs
 
 
+def _past_failed_attempts(spark: SparkSession, table: str) -> str:
+    """The first of ``table``, ``table-2``, ``table-3`` and so on that is either finished or not begun."""
+    path, attempt = table, 1
+    while matching_paths(spark, path) and not matching_paths(spark, f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{table}-{attempt}"
+    return path
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, and the other columns in a struct, where no operator's result replaces them."""
     return identified(docs).select("row.doc_id", "text", "row")
@@ -84,8 +97,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the stages' tables")
+    parser.add_argument("--resume", action="store_true", help="go on from the last stage finished in that folder")
     options = parser.parse_args()
-    run(build_session(), options.data, options.output)
+    run(build_session(), options.data, options.output, options.resume)
 
 
 if __name__ == "__main__":

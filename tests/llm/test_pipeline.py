@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline, judged on its own input."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from convoqa.llm.queries import PACKING_TOKENIZER
 from tests.building import values
@@ -37,3 +40,27 @@ def test_every_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_resumed_run_repeats_no_finished_stage_and_reads_no_unfinished_one(spark, tmp_path, monkeypatch):
+    def finished(spark, docs, folder):
+        pytest.fail("A finished stage ran again.")
+
+    def shout(spark, docs, folder):
+        return docs.selectExpr("doc_id", "upper(text) AS text")
+
+    data, output = str(tmp_path), tmp_path / "output"
+    documents(spark, {1: "raw"}).write.parquet(f"{data}/documents.parquet")
+    documents(spark, {1: "cleaned"}).write.parquet(f"{output}/first")
+    # Made up for the test: a stage that died while its files were being committed.
+    unfinished = documents(spark, {2: "half"}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{output}/second")
+
+    for second in (shout, finished):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", finished), ("second", second)])
+        assert values(corpus_pipeline.run(spark, data, str(output), resume=True)) == [(1, "CLEANED")]
+    assert sorted(path.name for path in output.iterdir()) == ["first", "second", "second-2"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shout)])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, data, str(output))

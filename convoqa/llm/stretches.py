@@ -153,7 +153,7 @@ def _spared_places(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
         codes, counts = units.codes(), np.diff(units.offsets) - search.window + 1
         row, step = arrays.owners(counts), arrays.ranges(0, counts)
         high, low = (
-            arrays.rolling_hashes(codes, search.window, base)[units.offsets[row] + step].view(np.int64)
+            arrays.window_hashes(codes, search.window, base)[units.offsets[row] + step].view(np.int64)
             for base in arrays.MIXERS
         )
         start = (batch["start"].to_numpy()[row] + step).astype(np.int32)

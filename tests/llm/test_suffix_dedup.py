@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from convoqa.llm import queries
 from convoqa.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
+from tests.building import values
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, stored_texts, tangled
 
@@ -50,3 +51,11 @@ def test_the_query_reports_what_is_left(spark, corpus_dir):
     for doc_id, removed in brute_force.repeated_bytes(texts, 200).items():
         digest = hashlib.sha256(bytes(brute_force.without(texts[doc_id].encode(), removed))).hexdigest()
         assert found[doc_id][2:] == (len(removed), len(brute_force.spans(removed)), digest)
+
+
+@pytest.mark.parametrize("bucket_limit", [0, 256])
+def test_wide_strings_on_which_all_polynomial_hashes_agree_are_told_apart(spark, bucket_limit):
+    thue_morse, complement = ("".join(pair[n.bit_count() % 2] for n in range(2048)) for pair in ("ab", "ba"))
+    docs = documents(spark, {1: f"{thue_morse}!", 2: f"{complement}!", 3: f"so {complement}!"})
+    removed = values(remove_repeated_bytes(docs, 2049, bucket_limit), "doc_id", "n_removed")
+    assert removed == [(1, 0), (2, 2049), (3, 2049)]

@@ -58,7 +58,7 @@ def files_to_revisit(index: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def files_assessed_anew(index: DataFrame, gold: DataFrame) -> DataFrame:
-    """``files_to_revisit`` for a table whose rows are added or purged but never edited. It reads no text.
+    """``files_to_revisit`` for a table whose rows are added, or purged by age, but never edited. It reads no text.
 
     A file with several assessments is always among them, since times alone cannot settle a tie.
     """

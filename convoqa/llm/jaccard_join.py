@@ -61,10 +61,12 @@ def drop_near_duplicates(
     """
     rows = identified(docs)
     groups = _groups(rows, similarity, tile_documents)
-    followers = groups.where("id <> first.id OR variant <> first.variant").select(*IDENTITY).hint("merge")
+    followers = groups.where("id <> first.id OR variant <> first.variant").select(*IDENTITY).distinct()
     delivery = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.col("row").cast("string")))
-    firsts = rows.join(followers, IDENTITY, "left_anti").withColumn("delivery", delivery).where("delivery = 1")
-    return restored(firsts.select("row", "text"), docs.columns)
+    once = rows.withColumn("delivery", delivery).where("delivery = 1")
+    # An anti-join would be moved ahead of the window, and then gather all deliveries of a row in one task.
+    marked = once.join(followers.withColumn("follows", F.lit(True)).hint("merge"), IDENTITY, "left")
+    return restored(marked.where("follows IS NULL").select("row", "text"), docs.columns)
 
 
 def _groups(rows: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import let, literal, record
 from convoqa.llm.documents import IDENTITY, WHITE_SPACE, identified, restored
+from convoqa.operators.relational import skew_join
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -33,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .agg(F.collect_list("start").alias("originals"))
     )
     cut = f"inline(array({_over_lines(window, _without_later_windows(window))}))"
-    return restored(rows.join(originals, IDENTITY, "left").selectExpr("row", cut), docs.columns)
+    return restored(skew_join(rows, originals, IDENTITY, "left").selectExpr("row", cut), docs.columns)
 
 
 def _over_lines(window: int, body: str) -> str:

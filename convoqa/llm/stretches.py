@@ -75,7 +75,7 @@ def cut_repeats(rows: DataFrame, search: RepeatSearch, cut: Callable[..., dict],
         .agg(F.collect_list(F.struct("start", "windows", "sign")).alias("runs"))
     )
     result = StructType([rows.schema["row"], *StructType.fromDDL(f"{schema}, n_removed long, {SPANS}")])
-    return map_texts(rows.join(runs, IDENTITY, "left"), partial(_cut, search, cut), result)
+    return map_texts(skew_join(rows, runs, IDENTITY, "left"), partial(_cut, search, cut), result)
 
 
 def _shared_stretches(rows: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -132,7 +132,7 @@ def _with_text(stretches: DataFrame, rows: DataFrame, search: RepeatSearch) -> D
         text = units.cut(units.offsets[row] + start, windows + search.window - 1)
         return _identities(batch, row) | {"start": start, "key": key, "text": text}
 
-    return map_texts(rows.join(stretches.hint("merge"), IDENTITY), excerpts, f"{_PLACE}, key long, text binary")
+    return map_texts(skew_join(rows, stretches.hint("merge"), IDENTITY), excerpts, f"{_PLACE}, key long, text binary")
 
 
 def _find(search: RepeatSearch, buckets: pa.RecordBatch) -> dict:

@@ -84,6 +84,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def equal_runs(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each run of equal ``values``."""
+    return np.split(np.arange(len(values)), np.flatnonzero(changes(values)))[1:]
+
+
 def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true ``flags`` that cross none of the ``offsets``."""
     joined = np.zeros(len(flags) + 1, bool)
@@ -109,6 +114,20 @@ def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[firsts[:-1]], np.searchsorted(firsts, offsets), np.diff(firsts)
 
 
+def overlaps(values: np.ndarray, offsets: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For pairs of consecutive lists without repeats, how many values both hold. It pays to sort them by ``ones``."""
+    codes, lengths = pa.array(values).dictionary_encode().indices.to_numpy(), np.diff(offsets)
+    held, counts = np.zeros(len(values), bool), np.zeros(len(ones), np.int64)
+    for pairs in equal_runs(ones):
+        one, partners = ones[pairs[0]], others[pairs]
+        own = codes[offsets[one] : offsets[one + 1]]
+        held[own] = True
+        hits = np.flatnonzero(held[codes[ranges(offsets[partners], lengths[partners])]])
+        counts[pairs] = np.diff(np.searchsorted(hits, offsets_of(lengths[partners])))
+        held[own] = False
+    return counts
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Consecutive lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

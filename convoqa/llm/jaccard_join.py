@@ -1,39 +1,29 @@
-"""An exact self-join on the Jaccard similarity of word shingles, by parity sketches.
-
-1. Every document sends the fullest blocks of its sketch. One that shares too few of them with the
-   rest of the corpus has no partner, and most documents end here.
-2. Of the others, equal texts become one node. Each node keeps the rarest blocks of its sketch, of
-   which two partners must share one. The least node that has a block names a neighbourhood, so a
-   pair meets in a few neighbourhoods rather than once for every common block.
-3. Neighbourhoods are cut into tiles of bounded size. A task compares the nodes of a tile by Hamming
-   distance, verifies the close ones, and returns only as many links as it takes to connect them.
-4. Where a neighbourhood of several tiles is still not connected, the nodes outside its largest
-   component are compared with all the others, tile against tile. A large group of near copies thus
-   costs linear work, and yet no link is missed that would join two components.
-"""
+"""Groups of near duplicates, by an exact self-join on the Jaccard similarity of word shingles.
+
+Parity sketches bring the texts that may link together in tiles (see ``neighbourhoods``). A task
+compares the nodes of a tile by Hamming distance, verifies the close ones, and returns only as many
+links as it takes to connect them.
 
-from functools import partial
+Where a neighbourhood of several tiles is still not connected, the nodes outside its largest
+component are compared with all the others, tile against tile. A large group of near copies thus
+costs linear work, and yet no link is missed that would join two components.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import named
 from convoqa.llm import arrays
-from convoqa.llm.batches import map_buckets, map_texts
+from convoqa.llm.batches import map_buckets
 from convoqa.llm.components import connected_components, renamed
 from convoqa.llm.documents import IDENTITY, identified, restored, settle
-from convoqa.llm.parity_sketches import ShingleSets, Similarity
-from convoqa.operators.relational import match_keys, skew_join
+from convoqa.llm.neighbourhoods import DIGEST, TILE_DOCUMENTS, neighbourhoods, profiles_and_nodes, tile_among
+from convoqa.llm.parity_sketches import NEAR_DUPLICATE, ShingleSets, Similarity
+from convoqa.operators.relational import skew_join
 from convoqa.session import materialize
 
-TILE_DOCUMENTS = 128
-NEAR_DUPLICATE = Similarity()
-
-_TILE_SHINGLES = 2**20
-_PORTION = 2**20
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, tile_documents: int = TILE_DOCUMENTS
@@ -71,15 +61,9 @@ def drop_near_duplicates(
 
 def _groups(rows: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
     """Each row's identity, ``doc_id`` and ``n_shingles``, and the identity and id of its group's ``first`` row."""
-    rows = rows.selectExpr(*IDENTITY, "bigint(row.doc_id) AS doc_id", "unhex(sha2(text, 256)) AS digest", "text")
-    schema = "id long, variant long, doc_id long, digest binary, n_shingles long, sent long, needed long"
-    profiles = materialize(map_texts(rows, partial(_profiles, similarity), schema, _PORTION))
-    suspects = match_keys(rows.drop("digest"), settle(_suspect_ids(rows, profiles, similarity)))
-    copies = suspects.groupBy("variant", "text").agg(*named(id="min(id)", doc_id="min(doc_id)"))
-    nodes = settle(copies.withColumn("node", F.monotonically_increasing_id()))
-
+    profiles, nodes = profiles_and_nodes(rows, similarity)
     own = f"struct({', '.join(IDENTITY)}, doc_id)"
-    labels = nodes.selectExpr(f"{own} AS own", "unhex(sha2(text, 256)) AS digest", "node AS component")
+    labels = nodes.selectExpr(f"{own} AS own", DIGEST, "node AS component")
     for components in _components(nodes.select("node", "text"), similarity, tile_documents):
         labels = renamed(labels, "component", components)
     labels = materialize(labels)
@@ -88,45 +72,9 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_documents: int) -> Dat
     return groups.withColumn("first", F.expr(f"IF(n_shingles > 0 AND first IS NOT NULL, first, {own})"))
 
 
-def _profiles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
-    """How many blocks each document will have ``sent``, and how many of them it ``needed`` to share with a partner."""
-    sets = ShingleSets(batch["text"], similarity.width)
-    sent, needed = np.zeros(len(batch), np.int64), np.ones(len(batch), np.int64)
-    for band in reversed(list(similarity.bands(sets))):
-        sent[band.rows] += band.slack + band.witnesses
-        needed[band.rows] = band.witnesses
-    passed = {name: batch[name] for name in batch.schema.names if name != "text"}
-    return passed | {"n_shingles": sets.sizes, "sent": sent, "needed": needed}
-
-
-def _suspect_ids(rows: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids under which some document may have a partner.
-
-    Counting the blocks that are not shared takes only aggregations, however common the others are.
-    """
-
-    def fullest_blocks(batch: pa.RecordBatch) -> dict:
-        keys, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for band in similarity.bands(ShingleSets(batch["text"], similarity.width)):
-            sent = band.slack + band.witnesses
-            keys.append(band.keys[np.arange(band.keys.shape[1]) < sent[:, None]])
-            ids.append(np.repeat(batch["id"].to_numpy()[band.rows], sent))
-        return {"key": np.concatenate(keys), "id": np.concatenate(ids)}
-
-    unshared = (
-        map_texts(rows.select("id", "text"), fullest_blocks, "key long, id long", _PORTION)
-        .groupBy("key")
-        .agg(*named(holders="count(*)", id="max(id)"))
-        .where("holders = 1")
-        .selectExpr("id", "-1 AS sent", "NULL AS needed")
-    )
-    balance = profiles.select("id", "sent", "needed").union(unshared).groupBy("id")
-    return balance.agg(F.expr("sum(sent) >= min(needed) AS suspect")).where("suspect").select("id")
-
-
 def _components(nodes: DataFrame, similarity: Similarity, tile_documents: int) -> list[DataFrame]:
     """The renamings that, one after the other, take each node to its component."""
-    members = settle(_neighbourhoods(nodes, similarity, tile_documents))
+    members = settle(neighbourhoods(nodes, similarity, tile_documents))
     within = materialize(connected_components(_links(_single_tiles(members), nodes, similarity)))
     spread_out = members.where("tiles > 1").withColumn("component", F.col("node"))
     labelled = renamed(spread_out, "component", within)
@@ -136,39 +84,9 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_documents: int) -
     return [within, connected_components(_links(_tile_pairs(labelled, unconnected), nodes, similarity))]
 
 
-def _neighbourhoods(nodes: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
-    """For each ``pivot`` and ``node`` near it: the share of a tile that is the node's ``load``, and all ``tiles``."""
-
-    def all_blocks(batch: pa.RecordBatch) -> dict:
-        columns = [np.empty((4, 0), np.int64)]
-        for band in similarity.bands(ShingleSets(batch["text"], similarity.width)):
-            node, spare = batch["node"].to_numpy()[band.rows], band.keys.shape[1] - band.slack - 1
-            fields = np.broadcast_arrays(band.keys, node[:, None], band.number, spare[:, None])
-            columns.append(np.stack(fields).reshape(4, -1))
-        return dict(zip(("key", "node", "band", "spare"), np.concatenate(columns, axis=1), strict=True))
-
-    blocks = map_texts(nodes, all_blocks, "key long, node long, band long, spare long", _PORTION)
-    shared = blocks.groupBy("key").agg(*named(holders="count(*)", pivot="min(node)")).where("holders > 1")
-    commonness = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key"))
-    load = f"least(greatest(1 / {tile_documents}, pow(2, max(band)) / {_TILE_SHINGLES}), 0.5D)"
-    members = (
-        skew_join(blocks, shared, "key")
-        .withColumn("commonness", commonness)
-        .where("commonness > spare AND node <> pivot")
-        .groupBy("pivot", "node")
-        .agg(*named(load=load))
-    )
-    members = materialize(members)
-    return skew_join(members, members.groupBy("pivot").agg(*named(tiles="ceil(sum(load))")), "pivot")
-
-
-def _tile(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))
-
-
 def _single_tiles(members: DataFrame) -> DataFrame:
     """Every member in one tile of its neighbourhood, and the pivot, which tends to connect them, in each."""
-    dealt = members.select("pivot", "node", _tile("tiles").alias("tile"))
+    dealt = members.select("pivot", "node", tile_among("tiles").alias("tile"))
     pivots = dealt.selectExpr("pivot", "pivot AS node", "tile").distinct()
     return dealt.union(pivots).selectExpr("xxhash64(pivot, tile) AS key", "node", "node AS component")
 
@@ -187,7 +105,7 @@ def _unconnected(members: DataFrame) -> DataFrame:
 
 def _tile_pairs(members: DataFrame, unconnected: DataFrame) -> DataFrame:
     """The members of each pair of tiles of which at least one is loose. Loose tiles are numbered first."""
-    tile = F.when(F.expr("component = main"), F.col("loose") + _tile("settled")).otherwise(_tile("loose"))
+    tile = F.when(F.expr("component = main"), F.col("loose") + tile_among("settled")).otherwise(tile_among("loose"))
     return (
         skew_join(members, unconnected, "pivot")
         .withColumn("tile", tile)
@@ -202,7 +120,7 @@ def _links(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
 
     def connect(batch: pa.RecordBatch) -> dict:
         sets, before = ShingleSets(batch["text"], similarity.width), batch["component"].to_numpy()
-        each_tile = np.split(np.arange(len(batch)), np.flatnonzero(arrays.changes(batch["key"].to_numpy()))[1:])
+        each_tile = arrays.equal_runs(batch["key"].to_numpy())
         after = np.concatenate([similarity.merge(sets, rows, before[rows]) for rows in each_tile])
         return {"node": before[before != after], "other": after[before != after]}
 

@@ -121,10 +121,25 @@ class Similarity:
         labels, sizes, sketches = labels.copy(), sets.sizes[rows], sets.bit_sketches(rows)
         for one in range(len(rows) - 1):
             others = one + np.flatnonzero(labels[one:] != labels[one])
-            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-            for other in others[self.allows(distances, sizes[one] + sizes[others])]:
+            for other in self._close_to(one, others, sketches, sizes):
                 low, high = sorted((labels[one], labels[other]))
                 total = sizes[one] + sizes[other]
                 if low != high and self.allows(total - 2 * sets.common(rows[one], rows[other]), total):
                     labels[labels == high] = low
         return labels
+
+    def close_pairs(self, sets: ShingleSets, rows: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """As columns, the pairs of these sets whose ``sides`` add up to 0 and whose sketches allow a link."""
+        sizes, sketches = sets.sizes[rows], sets.bit_sketches(rows)
+        partners = [
+            self._close_to(one, one + 1 + np.flatnonzero(sides[one + 1 :] == -side), sketches, sizes)
+            for one, side in enumerate(sides)
+        ]
+        return rows[np.stack([arrays.owners([len(some) for some in partners]), np.concatenate(partners)])]
+
+    def _close_to(self, one: int, others: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+        return others[self.allows(distances, sizes[one] + sizes[others])]
+
+
+NEAR_DUPLICATE = Similarity()

@@ -98,3 +98,10 @@ def jaccard_groups(texts: Texts, width: int = 5, percent: int = 80) -> dict[int,
                 low, high = sorted((group[one], group[other]))
                 group = {doc_id: low if label == high else label for doc_id, label in group.items()}
     return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in texts}
+
+
+def jaccard_links(texts: Texts, width: int = 5, percent: int = 80) -> list[tuple[int, int, int, float]]:
+    """Every two ids that link, in ascending order, with their common shingles and their similarity."""
+    sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(texts), 2))
+    return [(a, b, common, common / union) for a, b, common, union in sizes if 100 * common >= percent * union > 0]

@@ -60,6 +60,18 @@ def tangled(seed: int, count: int = 120) -> Texts:
     return dict(zip(chance.sample(range(-5, 10 * count), count), texts, strict=True))
 
 
+def families(seed: int) -> Texts:
+    """Texts of many lengths, each with descendants whose similarities lie on both sides of the threshold."""
+    chance, texts = random.Random(seed), ODD_TEXTS * 2
+    for words in (3, 8, 12, 20, 36, 68, 130, 260):
+        family = [prose(chance, words)]
+        for _ in range(22):
+            parent = chance.choice(family[:4])
+            family.append(chance.choice([edited(chance, parent, 1 + words // 45), f"{parent} {prose(chance, 2)}"]))
+        texts += family
+    return dict(zip(chance.sample(range(1000), len(texts)), texts, strict=True))
+
+
 def stored_texts(folder: str) -> Texts:
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
 

@@ -11,19 +11,7 @@ from convoqa.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from convoqa.llm.parity_sketches import ShingleSets, Similarity
 from tests.building import values
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored_texts
-
-
-def families(seed: int) -> dict[int, str | None]:
-    """Texts of many lengths, each with descendants whose similarities lie on both sides of the threshold."""
-    chance, texts = random.Random(seed), ODD_TEXTS * 2
-    for words in (3, 8, 12, 20, 36, 68, 130, 260):
-        family = [prose(chance, words)]
-        for _ in range(22):
-            parent = chance.choice(family[:4])
-            family.append(chance.choice([edited(chance, parent, 1 + words // 45), f"{parent} {prose(chance, 2)}"]))
-        texts += family
-    return dict(zip(chance.sample(range(1000), len(texts)), texts, strict=True))
+from tests.llm.corpora import by_id, documents, families, prose, stored_texts
 
 
 def groups_of(rows) -> dict[int, tuple[int, int]]:

@@ -9,6 +9,7 @@ import corpus_pipeline
 from convoqa.llm import queries
 from convoqa.llm.fingerprints import build_lexicon, with_fingerprints
 from convoqa.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from convoqa.llm.jaccard_links import count_links, near_duplicate_links
 from convoqa.llm.line_dedup import remove_repeated_lines
 from convoqa.llm.merge_dropout import encode_pieces
 from convoqa.llm.quality_classifier import Training, train_quality_model, with_quality_scores
@@ -47,6 +48,8 @@ CASES = {
     "line dedup": (remove_repeated_lines, "n_removed", [4, 0, 0, 0, 4, 0, 0, 0]),
     "quality rules": (apply_quality_rules, "n_words", [80, 80, 80, 81, 81, 80, 0, 0]),
     "jaccard join": (near_duplicate_groups, "component_id", [3, 1, 1, 2, 2, 3, 4, 5]),
+    "counting links": (count_links, "n_links", [1, 0, 0, 1, 1, 1, 0, 0]),
+    "representatives": (lambda docs: near_duplicate_links(docs).members, "representative_id", [3, 1, 1, 2, 2, 3, 4, 5]),
     "dropping near duplicates": (drop_near_duplicates, "doc_id", [1, 2, 3, 4, 5]),
     "fingerprints": (
         lambda docs: with_fingerprints(docs, build_lexicon(docs)),

@@ -24,6 +24,8 @@ _CACHED_IDS = 2**22
 
 # Texts are cut in its middle, so no word holds it.
 _SEPARATOR = "~ ~"
+_MARKS = ".,;:!?\")]#*$%&@+=/"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _PROBE = "It's one, two... 3.5 e.g.\nNew\n\n  line, \r\n\tCafé é 語   x́ ́y (z). end "
 
 
@@ -37,17 +39,23 @@ class Encoder:
 
     Most tokenizers never merge across white space, so texts are cut into words, and the words' ids
     are remembered in a cache of bounded size. A tokenizer that gives a probe other ids when it is
-    cut that way is given whole texts.
+    cut that way is given whole texts. If it ignores case and white space, a word has one
+    entry wherever it stands in a sentence or line.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = _load(definition)
-        expected = self._encode_whole(pa.array([_PROBE]))[0]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([*added, *(f"So{mark} né{mark * 2}" for mark in _MARKS), _PROBE])])
+        expected = self._encode_whole(probe)[0]
+        folded = arrays.as_binary(_folded(Bytes(probe).data), Bytes(probe).offsets)
+        unaffected = all(token.split() == [token] and not token[0].isalpha() for token in added)
+        self.folds = unaffected and np.array_equal(self._encode_whole(folded)[0], expected)
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._words = pa.array([], pa.binary())
         self._cached, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
-        self.by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], expected)
+        self.by_word = np.array_equal(self._encode_by_word(probe)[0], expected)
         if not self.by_word:
             self._tokenizer = _load(definition)
 
@@ -65,8 +73,9 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         self._trim()
         source = Bytes(texts)
-        cuts = _word_cuts(source)
-        words = arrays.as_binary(source.data, cuts).dictionary_encode()
+        data = _folded(source.data) if self.folds else source.data
+        cuts = _word_cuts(data, source.offsets)
+        words = arrays.as_binary(data, cuts).dictionary_encode()
         entry = self._look_up(words.dictionary)[words.indices.to_numpy()]
         starts = self._offsets[entry]
         counts = self._offsets[entry + 1] - starts
@@ -119,15 +128,29 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _word_cuts(texts: Bytes) -> np.ndarray:
-    """Cuts before a space next to a visible ASCII character, a line break after one, and . or , after a letter."""
-    data = texts.data
-    visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
+def _folded(data: np.ndarray) -> np.ndarray:
+    """``data`` with spaces for line breaks, and words' initials in lower case unless an accent may follow."""
+    data = data.copy()
+    data[data == 0x0A] = 0x20
+    inner = data[1:-1]
+    inner[(data[:-2] == 0x20) & (inner >= ord("A")) & (inner <= ord("Z")) & (data[2:] < 0x80)] |= 0x20
+    return data
+
+
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cuts before a space next to a letter or visible ASCII, a line break after one, and a mark after a letter."""
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # U+00C0 to U+00FF are letters, except for the signs of multiplication and division.
+    accented = (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    visible, space = letter | (data > 0x20) & (data < 0x7F), data == 0x20
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (space | (data == 0x0A))[1:] | letter[:-1] & ((data == 0x2E) | (data == 0x2C))[1:]
+    cuts[1:-1] = visible[:-1] & (space | (data == 0x0A))[1:]
+    after_letter = np.flatnonzero(letter[:-1] & ~(letter | space)[1:]) + 1
+    cuts[after_letter[_IS_MARK[data[after_letter]]]] = True
     cuts[:-2] |= space[:-1] & visible[1:]
-    cuts[texts.offsets] = True
+    cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 

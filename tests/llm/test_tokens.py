@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, prose, stored_texts, tangled
 from tests.llm.token_ids import crc32, ids_of
 
 _FRAGMENTS = [*" \n\t\r.,'~aZs3!é́\xa0　\x1c\x85🙂Σİ", "  ", "'ll", "word", "~ ~", "<|endoftext|>"]
+_FRAGMENTS += [*';:?")]#*$%&@+=/×÷Éßÿ', " J", "\u030c", "\u0338", "\nWord", " <|ENDOFTEXT|>", " 'S"]
 
 
 @cache
@@ -34,6 +35,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [ids[offsets[n] : offsets[n + 1]].tolist() for n in range(len(texts))] == [ids_of(t, name) for t in texts]
 
 
+def test_only_a_tokenizer_that_ignores_case_and_white_space_has_them_folded():
+    assert encoder(queries.STORAGE_TOKENIZER).folds and not encoder(queries.PACKING_TOKENIZER).folds
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 2)
     for text in ("one two three", "three four one"):

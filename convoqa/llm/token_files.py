@@ -46,6 +46,7 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -75,7 +76,7 @@ def write_token_files(
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for rows in portions(batch["text"], TOKENIZING_PORTION):
+            for rows in portions(batch["text"], 2 * TOKENIZING_PORTION):
                 ids, offsets = encoder().encode(batch["text"][rows], end_id)
                 places = {"shard_start": written + offsets[:-1], "shard_end": written + offsets[1:]}
                 passed = {name: batch[name][rows] for name in ("doc_id", "shard")}

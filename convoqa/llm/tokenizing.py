@@ -86,8 +86,10 @@ class Encoder:
         """The cache entries of distinct ``words``. New ones are encoded many to a call, with a token between them."""
         matches, entries = pc.index_in(self._words, words), np.full(len(words), -1)
         entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new, separator = words.filter(entries < 0), _SEPARATOR.encode()
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        # In sorted order, a word mostly needs the merges that the one before it has just used.
+        missing = np.flatnonzero(entries < 0)[pc.sort_indices(words.filter(entries < 0)).to_numpy()]
+        new, separator = words.take(missing), _SEPARATOR.encode()
+        entries[missing] = len(self._words) + np.arange(len(new))
         if len(new):
             self._words, new = pa.concat_arrays([self._words, new]), new.to_numpy(zero_copy_only=False)
             calls = (separator.join(new[first : first + 256]) + separator for first in range(0, len(new), 256))

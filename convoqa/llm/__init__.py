@@ -1,5 +1,5 @@
 """Preparing a text corpus for training language models: filtering, deduplicating, tokenizing and packing.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Nothing else in
-the library depends on this package.
+The operators on text take a DataFrame with an integer ``doc_id`` and a string ``text``, and those on
+embeddings one with a ``vec_id`` and an ``embedding``. Nothing else in the library depends on this package.
 """

@@ -7,6 +7,7 @@ and to compare between runs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoqa.llm.curve_search import nearest_neighbours
 from convoqa.llm.documents import read_documents, read_labels, words_of
 from convoqa.llm.jaccard_join import near_duplicate_groups
 from convoqa.llm.line_dedup import remove_repeated_lines
@@ -18,6 +19,7 @@ from convoqa.llm.substring_dedup import remove_repeated_passages
 from convoqa.llm.suffix_dedup import remove_repeated_bytes
 from convoqa.llm.token_files import read_token_files, write_token_files
 from convoqa.llm.tokenizing import ids_crc32, tokenizer_file
+from convoqa.llm.vectors import read_embeddings
 from convoqa.session import fresh_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -115,3 +117,10 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_documents(spark, sf_dir))
     return cleaned.selectExpr("doc_id", "n_lines", "n_removed", "bigint(size(removed_spans)) AS n_spans", "text")
+
+
+def curve_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest of all vectors to every twentieth, with the recall that was measured against exact search."""
+    vectors = read_embeddings(spark, sf_dir)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.hits.withColumn("measured_recall", F.lit(found.recall))

@@ -1,5 +1,7 @@
-"""The corpus operators' definitions in the plainest Python. Each takes texts by id."""
+"""The corpus operators' definitions in the plainest Python. Those on text take texts by id."""
 
+import hashlib
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -105,3 +107,50 @@ def jaccard_links(texts: Texts, width: int = 5, percent: int = 80) -> list[tuple
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(texts), 2))
     return [(a, b, common, common / union) for a, b, common, union in sizes if 100 * common >= percent * union > 0]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_verdicts(rows: list[tuple], changed: list[tuple], fan_out: int) -> list[tuple]:
+    """For rows that begin with an id and a source: id, leaf, subroot, root, proof, folded root and verdict."""
+
+    def leaf(row: tuple) -> str:
+        return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+    def climb(nodes: list[str], place: int) -> tuple[str, list]:
+        proof = []
+        while len(nodes) > 1:
+            first = place - place % fan_out
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + fan_out])))
+            nodes = [sha256("".join(nodes[start : start + fan_out])) for start in range(0, len(nodes), fan_out)]
+            place //= fan_out
+        return nodes[0], proof
+
+    trees = [
+        sorted((old[0] is None, old[0], leaf(old), leaf(new)) for old, new in zip(rows, changed) if old[1] == source)
+        for source in sorted({row[1] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    ]
+    subroots, verdicts = [climb([entry[2] for entry in tree], 0)[0] for tree in trees], []
+    for number, tree in enumerate(trees):
+        root, above = climb(subroots, number)
+        for place, (_, doc_id, recorded, folded) in enumerate(tree):
+            proof = climb([entry[2] for entry in tree], place)[1] + above
+            for left, right in proof:
+                folded = sha256(left + folded + right)
+            verdicts.append((doc_id, recorded, subroots[number], root, proof, folded, folded == root))
+    return verdicts
+
+
+def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
+    """The triples of rows that have an id, a vector and a label, for the anchors with an id divisible by ``every``."""
+    rows = [(vec_id, [math.floor(256 * x) for x in vector], label) for vec_id, vector, label in rows]
+    triples = []
+    for anchor, own_vector, own_label in (row for row in rows if row[0] % every == 0):
+        scored = [(math.sumprod(own_vector, vector), vec_id, label) for vec_id, vector, label in rows]
+        ranking = sorted((row for row in scored if row[1] != anchor), key=lambda row: (-row[0], row[1]))
+        for high, positive, _ in [row for row in ranking if row[2] == own_label][:5]:
+            negatives = [row for row in ranking if row[2] != own_label and 50 * high <= 100 * row[0] <= 95 * high]
+            triples += [(anchor, positive, rank, row[1], high, row[0]) for rank, row in enumerate(negatives[:3], 1)]
+    return sorted(triples)

@@ -8,8 +8,7 @@ from convoqa.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 IDENTITY = ["id", "variant"]
-
-_AFTER_EVERY_ID = 2**63 - 1
+AFTER_EVERY_ID = 2**63 - 1
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +35,7 @@ def identified(docs: DataFrame) -> DataFrame:
     """
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_EVERY_ID)).alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(AFTER_EVERY_ID)).alias("id"),
         F.xxhash64("text").alias("variant"),
         "text",
         F.struct(*others).alias("row"),

@@ -38,17 +38,27 @@ def map_tiles(
     sizes = marks[0].union(marks[1]).groupBy("tile_key").agg(*named(held="sum(1 - side)", asked="sum(side)"))
     pieces = named(entry_pieces=f"int(ceil(held / {tile[0]}))", query_pieces=f"int(ceil(asked / {tile[1]}))")
     grids = materialize(sizes.where("held > 0 AND asked > 0").select("*", *pieces))
-    keys, tiles, rows = grids.selectExpr(
-        "count(*)", "sum(1L * entry_pieces * query_pieces)", "sum(held * query_pieces + asked * entry_pieces)"
+    keys, tiles, rows, last = grids.selectExpr(
+        "count(*)",
+        "sum(1L * entry_pieces * query_pieces)",
+        "sum(held * query_pieces + asked * entry_pieces)",
+        "max(struct(tile_key, entry_pieces, query_pieces))",
     ).first()
     # Adaptive execution would size these tasks by their bytes, which says little about their work.
     cores = entries.sparkSession.sparkContext.defaultParallelism
     tasks = min(tiles, max(2 * cores, rows // _ROWS_PER_TASK)) if keys else 1
-    grid, few = grids.drop("held", "asked"), keys <= MAX_BROADCAST_KEYS
+
+    def with_grid(side: DataFrame) -> DataFrame:
+        if keys == 1:
+            counts = {name: F.lit(last[name]) for name in ("entry_pieces", "query_pieces")}
+            return side.where(f"tile_key = {last.tile_key}").withColumns(counts)
+        grid = grids.drop("held", "asked")
+        if keys <= MAX_BROADCAST_KEYS:
+            return side.join(F.broadcast(grid), "tile_key")
+        return skew_join(side, grid, "tile_key")
 
     def dealt(side: DataFrame, own: str, other: str):
-        placed = side.join(F.broadcast(grid), "tile_key") if few else skew_join(side, grid, "tile_key")
-        copies = placed.selectExpr(
+        copies = with_grid(side).selectExpr(
             *(f"{name} AS {name}" for name in side.columns),
             f"int(pmod(xxhash64({side.columns[0]}), {own}_pieces)) AS {own}_piece",
             f"explode(sequence(0, {other}_pieces - 1)) AS {other}_piece",

@@ -9,6 +9,7 @@ from convoqa.models.embedding import Embedder
 from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
 from convoqa.operators.questions import FILTERS, request_filters, with_filters_met
 from convoqa.operators.relational import counted_join, first_per_key, match_keys, skew_join, top_k_per_key
+from convoqa.operators.vector_index import VectorIndex
 from convoqa.session import materialize, spread
 from convoqa.sources.tables import GOLD, SEARCH_INDEX
 
@@ -91,14 +92,34 @@ def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
     return embedded.unionByName(kept).selectExpr(*SEARCH_INDEX.columns)
 
 
-def search_index(index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5) -> DataFrame:
-    """For each request, the ``k`` index entries within its filters that lie nearest to its text's embedding."""
-    compared = ["embedding", *named(**FILTERS)]
-    questions = embed(requests, "request_text").select("request_id", *compared)
-    hits = nearest_vectors(index.select("file_path", *compared), questions, k, list(FILTERS))
+def file_by_cell(index: DataFrame, folder: str, embed: Embedder, requests: DataFrame, k: int = 5) -> VectorIndex:
+    """Store the index's embeddings as an inverted file, with its recall measured on some typical ``requests``."""
+    dimensions = index.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
+    return VectorIndex.build(_compared(index, "file_path"), folder, dimensions, k, _questions(requests, embed))
+
+
+def search_index(
+    index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5, cells: VectorIndex | None = None
+) -> DataFrame:
+    """For each request, the ``k`` index entries within its filters that lie nearest to its text's embedding.
+
+    The search is exact and reads every embedding, unless it is given the ``cells`` of ``file_by_cell``.
+    """
+    if cells is None:
+        hits = nearest_vectors(_compared(index, "file_path"), _questions(requests, embed), k, list(FILTERS))
+    else:
+        hits = materialize(cells.search(_questions(requests, embed), k, filters=list(FILTERS)).hits)
     return _with_evidence(hits, match_keys(index, hits.select("file_path")))
 
 
+def _questions(requests: DataFrame, embed: Embedder) -> DataFrame:
+    return _compared(embed(requests, "request_text"), "request_id")
+
+
+def _compared(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.select(id_column, "embedding", *named(**FILTERS))
+
+
 def search_calls(gold: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:
     """For each request, the ``k`` calls within its filters whose word counts are most like its text's."""
     hits = materialize(best_matches(current_assessments(gold), requests, k))

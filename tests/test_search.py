@@ -153,15 +153,25 @@ def share_of_the_best(texts, found):
     return sum(row[3] for row in rows) / np.sort(cosines)[:, -per_file:].sum()
 
 
-def test_similar_calls_are_exact_within_one_block(odd):
-    texts = current_transcriptions(odd.read(SILVER))
-    assert share_of_the_best(texts, similar_calls(texts)) == pytest.approx(1)
+def recall_at_five(texts, found):
+    paths, matrix = unit_vectors(dict(values(texts)))
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, -1)
+    fifth_best = dict(zip(paths, np.sort(cosines)[:, -5], strict=True))
+    return np.mean([similarity >= fifth_best[path] - 1e-8 for path, _, _, similarity in values(found)])
+
+
+@pytest.mark.parametrize(("tables", "block_size"), [("odd_dir", None), ("sample_dir", 100)])
+def test_similar_calls_can_be_exact_in_one_block_or_across_many(spark, request, tables, block_size):
+    texts = current_transcriptions(DataFolder(spark, request.getfixturevalue(tables)).read(SILVER))
+    assert share_of_the_best(texts, similar_calls(texts, recall=1, block_size=block_size)) == pytest.approx(1)
 
 
 def test_similar_calls_come_close_to_the_true_neighbours_and_repeat(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    found = queries.similar_calls(spark, data_dir)
-    assert share_of_the_best(current_transcriptions(DataFolder(spark, data_dir).read(SILVER)), found) > 0.95
+    texts = current_transcriptions(DataFolder(spark, data_dir).read(SILVER))
+    found = queries.similar_calls(spark, data_dir).checkpoint()
+    assert share_of_the_best(texts, found) > 0.99 and recall_at_five(texts, found) >= 0.9
     assert values(found) == values(queries.similar_calls(spark, data_dir))
 
 

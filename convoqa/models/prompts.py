@@ -135,4 +135,5 @@ CONDUCT_GUIDELINES = (
     guideline("frustration_handling", "Whenever the caller shows frustration, the agent goes on to acknowledge it."),
 )
 FAITHFULNESS = guideline("faithfulness", "The summary states nothing that the transcript does not support.")
+SCORE_CONSISTENCY = guideline("score_consistency", "The overall score follows from the scores on the criteria.")
 WELL_FORMED = guideline("well_formed", "It gives a score from 1 to 5.", "It sums up the call in a businesslike way.")

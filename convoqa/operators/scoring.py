@@ -144,11 +144,20 @@ def build_scorecard(
     return stamped.selectExpr(*SCORECARD.columns)
 
 
+def weighted_score(scorecard: DataFrame, rubric: Rubric) -> str:
+    """An expression for a call's overall score under the rubric's weights, from the criterion scores on the scale."""
+    return half_up(rubric.weighted_score(_usable_scores(scorecard, rubric)), 6)
+
+
+def _usable_scores(scorecard: DataFrame, rubric: Rubric) -> dict[str, str]:
+    return {name: on_scale(f"{name}_score") for name in rubric.categories if f"{name}_score" in scorecard.columns}
+
+
 def recompute_weighted_scores(scorecard: DataFrame, rubric: Rubric) -> DataFrame:
     """Each call's overall score under the rubric's own weights, and whether the model missed a review."""
-    usable = {name: on_scale(f"{name}_score") for name in rubric.categories if f"{name}_score" in scorecard.columns}
+    usable = _usable_scores(scorecard, rubric)
     recomputed = named(
-        weighted_score=half_up(rubric.weighted_score(usable), 6),
+        weighted_score=weighted_score(scorecard, rubric),
         criteria_used=" + ".join(["0", *(f"int({score} IS NOT NULL)" for score in usable.values())]),
     )
     needs_review = f"coalesce(weighted_score < {judgements.REVIEW_BELOW}, true)"

@@ -43,61 +43,3 @@ def summarize_calls(lines: DataFrame, cues: DataFrame, max_words: int = SUMMARY_
     both = "concat(caller, ' ', IF(agent_is_topical, agent, NULL))"
     summary = f"coalesce(IF({shortened(both, max_words)} = {both}, {both}, NULL), caller, agent, 'Nobody spoke.')"
     return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
-
-
-def with_faithfulness(calls: DataFrame, summary: str, phrases: DataFrame, judge: Backend | None = None) -> DataFrame:
-    """``calls`` with the ``unsupported_words`` of the column ``summary``, and whether it is ``summary_faithful``.
-
-    A word is supported if ``full_transcript`` has it, or if it belongs to one of the allowed
-    ``phrases`` that the summary uses, whose evidence, if it needs any, is in the transcript. No
-    phrase excuses a number. A ``judge`` that answers has the last word. Without a summary or a
-    transcript, both results are null.
-    """
-    roles = {"wording": {"phrase": "phrase"}, "evidence": {"phrase": "evidence"}}
-    kind = "IF(evidence IS NULL, 'neutral', 'paraphrase') AS cue_label"
-    cues = phrases.selectExpr("phrase_id AS cue_id", kind, rows_per_label("task", roles))
-    cues = cues.where(f"size({words('phrase')}) > 0")
-
-    request = rf"concat('Summary: ', {summary}, '\n\nTranscript:\n', full_transcript)"
-    asked = (judge or NoModel()).ask(calls, "interaction_id", request, [prompts.FAITHFULNESS])
-    proven = Lexicon(cues, "evidence").with_hits(asked, "full_transcript").withColumnRenamed("hits", "proofs")
-    paraphrases = "filter(hits, hit -> array_contains(proofs.cue_id, hit.cue_id))"
-    allowed = f"array_join(concat({judgements.hits_of('hits', 'wording', 'neutral')}, {paraphrases}).phrase, ' ')"
-    supported = f"concat({words('full_transcript')}, filter({words(allowed)}, word -> word NOT RLIKE '[0-9]'))"
-    unsupported = f"array_join(array_except({words(summary)}, {supported}), ',')"
-    verdict = named(
-        unsupported_words=f"IF({summary} IS NULL OR full_transcript IS NULL, NULL, {unsupported})",
-        summary_faithful=f"coalesce({yes_or_no(prompts.FAITHFULNESS.reply_column)}, unsupported_words = '')",
-    )
-    return Lexicon(cues, "wording").with_hits(proven, summary).select(*calls.columns, *verdict)
-
-
-def judge_faithfulness(
-    scorecard: DataFrame, phrases: DataFrame, judge: Backend | None = None, tolerance: float = 1.0
-) -> DataFrame:
-    """For each scored call, whether its summary and its overall score are backed by the call itself.
-
-    The overall score is consistent if it lies within ``tolerance`` of the mean criterion score.
-    What is missing is left unjudged, and fails nothing.
-    """
-    usable_scores = ((on_scale(name), 1.0) for name in score_columns(TRANSCRIPT_CRITERIA))
-    return with_faithfulness(scorecard, "call_summary", phrases, judge).selectExpr(
-        "interaction_id",
-        "evaluated_at",
-        "unsupported_words",
-        "summary_faithful",
-        "overall_qa_score",
-        f"{half_up(weighted_mean(usable_scores), 2)} AS criteria_mean",
-        f"{half_up('abs(overall_qa_score - criteria_mean)', 2)} <= {tolerance} AS score_consistent",
-        "(summary_faithful AND score_consistent) IS NOT FALSE AS passed",
-    )
-
-
-def check_drafts(
-    drafts: DataFrame, scorecard: DataFrame, phrases: DataFrame, judge: Backend | None = None
-) -> DataFrame:
-    """Each proposed summary ``with_faithfulness`` to its call's latest transcript; unjudged if the call is unknown."""
-    calls = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
-    paired = skew_join(drafts, latest_per_key(calls, ["interaction_id"], ["evaluated_at"]), "interaction_id", "left")
-    checked = with_faithfulness(spread(paired), "draft_text", phrases, judge)
-    return checked.select("draft_id", "interaction_id", "model_name", "unsupported_words", "summary_faithful")

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from convoqa.learning.judge_calibration import apply_calibration
 from convoqa.models import prompts
 from convoqa.models.backends import Backend
-from convoqa.operators import agreement, scorers
+from convoqa.models.rubric import Rubric
+from convoqa.operators import agreement, faithfulness, scorers
 from convoqa.operators.relational import match_keys, union_all
 from convoqa.plans.judge_tuning import current_prompt
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import JUDGE_CALIBRATION, JUDGED_CALLS, METRICS, REVIEW_DECISIONS, REVIEW_QUEUE, VERDICTS
+from convoqa.sources.tables import (
+    JUDGE_CALIBRATION,
+    JUDGED_CALLS,
+    METRICS,
+    REVIEW_DECISIONS,
+    REVIEW_QUEUE,
+    SUMMARY_VERDICTS,
+    VERDICTS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +102,16 @@ def evaluate_scorers(
     return rates
 
 
+def judge_summaries(
+    namespace: Namespace, scorecard: DataFrame, phrases: DataFrame, rubric: Rubric, judge: Backend | None = None
+) -> DataFrame:
+    """Check every summary and overall score, and store the verdicts with each claim's evidence."""
+    verdicts = faithfulness.judge_faithfulness(scorecard, phrases, rubric, judge)
+    counts = namespace.overwrite(SUMMARY_VERDICTS, verdicts, checked="count(*)", failed="count_if(NOT summary_faithful)")
+    log.info("%(failed)d of %(checked)d summaries state something that their call does not.", counts)
+    return namespace.read(SUMMARY_VERDICTS)
+
+
 def update_latest_metrics(namespace: Namespace, figures: dict[str, float | None]) -> None:
     """Set ``figures`` on the latest calibration run alone, adding their columns if they are missing."""
     history = namespace.find(METRICS)

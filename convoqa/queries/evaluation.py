@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.functions.times import utc_week
 from convoqa.models.backends import Backend, ReplayBackend
-from convoqa.operators import agreement, call_cues, scorers, stitching, summaries
+from convoqa.operators import agreement, call_cues, faithfulness, scorers, stitching
 from convoqa.plans import calibration, dashboards, judge_tuning, settling, transcript_flow
 from convoqa.queries.inputs import Inputs
 from convoqa.sources.namespace import Namespace
@@ -102,13 +102,22 @@ def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_summary_faithfulness(spark: SparkSession, data_dir: str, judge: Backend | None = None) -> DataFrame:
     """Whether each stored summary sticks to its transcript, and its overall score to its criteria."""
     data = Inputs(spark, data_dir)
-    return summaries.judge_faithfulness(data.read_spread(SCORECARD), data.read(SUMMARY_PHRASES), judge)
+    calls, phrases, rubric = data.read_spread(SCORECARD), data.read(SUMMARY_PHRASES), data.rubric("transcript")
+    return calibration.judge_summaries(Namespace.scratch(spark), calls, phrases, rubric, judge).drop("findings")
 
 
 def check_summary_drafts(spark: SparkSession, data_dir: str, judge: Backend | None = None) -> DataFrame:
     """Which of the summaries that models proposed state something that their call does not."""
-    data = Inputs(spark, data_dir)
-    return summaries.check_drafts(data.read(SUMMARY_DRAFTS), data.read(SCORECARD), data.read(SUMMARY_PHRASES), judge)
+    return _checked_drafts(Inputs(spark, data_dir), judge).drop("findings")
+
+
+def align_draft_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim of every proposed summary, with the turn that supports it or the words that nothing supports."""
+    return faithfulness.claim_by_claim(_checked_drafts(Inputs(spark, data_dir)), "draft_id", "interaction_id")
+
+
+def _checked_drafts(data: Inputs, judge: Backend | None = None) -> DataFrame:
+    return faithfulness.check_drafts(data.read(SUMMARY_DRAFTS), data.read(SCORECARD), data.read(SUMMARY_PHRASES), judge)
 
 
 def transcripts_to_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from convoqa.queries import shared_sql as sql
 from convoqa.queries.learning_sql import RECALIBRATE_JUDGE
 from convoqa.queries.offline_sql import GUIDELINE_VERDICTS
 from convoqa.queries.scoring_sql import GATE, SCORED_CONVERSATIONS, judged, rescores
-from convoqa.vocabulary import CALIBRATED_CRITERIA, REPORTED_CRITERIA, score_columns
+from convoqa.vocabulary import CALIBRATED_CRITERIA, REPORTED_CRITERIA, TRANSCRIPT_CRITERIA, score_columns
 
 _JUDGED = judged("gold_scorecard")
 _PAIRS = f"(FROM {_JUDGED} WHERE judge_score IS NOT NULL)"
@@ -114,27 +114,51 @@ FROM (SELECT *, abs(qa_score - judge_score) AS gap FROM {_JUDGED}) LEFT JOIN (
 ) USING (interaction_id)"""
 
 
-def _has_words(text: str, phrase: str) -> str:
-    spaced = (f"concat(' ', array_to_string({sql.words(part)}, ' '), ' ')" for part in (text, phrase))
-    return f"(len({sql.words(phrase)}) > 0 AND contains({', '.join(spaced)}))"
-
-
-CHECK_SUMMARY_DRAFTS = rf"""
-WITH paired AS (
-    FROM summary_drafts LEFT JOIN (
-        SELECT interaction_id, arg_max(full_transcript, (evaluated_at, full_transcript)) AS transcript
-        FROM gold_scorecard GROUP BY interaction_id) USING (interaction_id)),
-excuses AS (
-    SELECT draft_id, string_agg(phrase, ' ') AS allowed FROM paired JOIN summary_phrases
-    ON {_has_words("draft_text", "phrase")} AND (evidence IS NULL OR {_has_words("transcript", "evidence")})
-    GROUP BY draft_id)
-SELECT draft_id, interaction_id, model_name,
-    CASE WHEN draft_text IS NOT NULL AND transcript IS NOT NULL THEN coalesce(array_to_string(list_filter(
-        stated, lambda word, place: list_position(stated, word) = place AND NOT list_contains(said, word)
-            AND (regexp_matches(word, '\d') OR NOT list_contains(excused, word))), ','), '') END AS unsupported_words,
-    unsupported_words = '' AS summary_faithful
-FROM (SELECT *, {sql.words("draft_text")} AS stated, {sql.words("transcript")} AS said,
-    {sql.words("allowed")} AS excused FROM paired LEFT JOIN excuses USING (draft_id))"""
+def _claim_words(text: str) -> str:
+    """Marks between digits stand in as letters while words are split. Each pass finds every other one of a chain."""
+    text = f"lower(coalesce({text}, ''))"
+    for mark, letter in 2 * [(".", "P"), (",", "C"), (":", "T")]:
+        text = rf"regexp_replace({text}, '([0-9])[{mark}]([0-9])', '\1{letter}\2', 'g')"
+    return rf"regexp_extract_all({text}, '[\pL\pN]+')"
+
+
+def _is_said(words: str) -> str:
+    return f"""EXISTS (FROM openings WHERE openings.n = claims.n AND said[start:start + len({words}) - 1] = {words})"""
+
+
+# The columns of judge_summary_faithfulness other than the rationale.
+SUMMARY_VERDICTS = rf"""
+WITH calls AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM gold_scorecard),
+turns AS (
+    SELECT n, {_claim_words("turn")} AS said FROM (
+        SELECT n, unnest(regexp_split_to_array(full_transcript, '(^|\n)(\[[^\]\n]*\] )?\p{{Lu}}+: ')) AS turn FROM calls)),
+openings AS MATERIALIZED (
+    FROM (SELECT *, unnest(range(1, len(said) + 1)) AS start FROM turns)
+    WHERE start = 1 OR said[start - 1] NOT IN ('no', 'not', 'never')),
+pieces AS MATERIALIZED (
+    SELECT n, row_number() OVER () AS claim, {_claim_words("piece")} AS stated
+    FROM (SELECT n, unnest(string_split(call_summary, ';')) AS piece FROM calls)),
+places AS (SELECT *, unnest(range(1, len(stated) + 1)) AS place FROM pieces),
+phrases AS (SELECT evidence, {_claim_words("phrase")} AS wording, {_claim_words("evidence")} AS proof FROM summary_phrases),
+struck AS (
+    SELECT claim, unnest(range(place, place + len(wording))) AS place
+    FROM (FROM places JOIN phrases ON stated[place:place + len(wording) - 1] = wording) claims
+    WHERE evidence IS NULL OR {_is_said("proof")}),
+runs AS (
+    SELECT n, claim, list(stated[place] ORDER BY place) AS run FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY claim ORDER BY place) AS island
+        FROM places ANTI JOIN struck USING (claim, place))
+    GROUP BY n, claim, island),
+invented AS (SELECT n, count(DISTINCT claim) AS found FROM runs claims WHERE NOT {_is_said("run")} GROUP BY n),
+weighted AS (
+    SELECT n, round(sum(weight * score) / nullif(sum(weight), 0), 6) AS weighted_score
+    FROM (UNPIVOT calls ON {", ".join(score_columns(TRANSCRIPT_CRITERIA))} INTO NAME scored VALUE score)
+    JOIN qa_rubric ON rubric_set = 'transcript' AND scored = category || '_score' WHERE score BETWEEN 1 AND 5 GROUP BY n)
+SELECT interaction_id, call_summary,
+    CASE WHEN len({sql.words("call_summary")}) > 0 THEN coalesce(found, 0)::INT END AS invented_claims,
+    invented_claims = 0 AS summary_faithful,
+    round(abs(overall_qa_score - weighted_score), 6) <= 0.5 AS score_consistent
+FROM calls LEFT JOIN invented USING (n) LEFT JOIN weighted USING (n)"""
 
 _RATE = sql.ratio("count(*) FILTER (@)", "count(@)", 4)
 

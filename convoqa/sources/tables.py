@@ -1,6 +1,6 @@
 """Declarations of the tables that the jobs read and write."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from convoqa.functions.times import utc_month
 from convoqa.vocabulary import AUDIO_CRITERIA, CALIBRATED_CRITERIA, TRANSCRIPT_CRITERIA, score_columns
@@ -182,6 +182,7 @@ JUDGED_CALLS = Table("judge_scores", "Each call's score beside the judge's")
 METRICS = Table("eval_quality_metrics", "One row per calibration run, with its gate verdict")
 REVIEW_QUEUE = Table("review_queue", "Calls on which scorer and judge disagree")
 VERDICTS = Table("scorer_verdicts", "Each call's verdict and rationale under every scorer")
+SUMMARY_VERDICTS = Table("summary_verdicts", "Whether each summary keeps to its call, with the evidence for each claim")
 JUDGE_CALIBRATION = Table(
     "judge_calibration",
     "What each judge's verdicts are worth on the supervisors' scale",
@@ -308,6 +309,45 @@ CALL_SESSIONS = Table(
     first_line bigint, last_line bigint, first_batch bigint""",
     partition_by=("first_batch",),
 )
+CALL_EVENTS = Table(
+    "call_events",
+    "Every streamed line and metadata row, and every silence that followed a line, by the batch that brought it",
+    "bronze",
+    """kind string, interaction_id string, direction string, transcript_duration string, transcript_start_time string,
+    transcript_end_time string, line_num bigint, participant_type string, transcribed_text string, date_time string,
+    spoken_second bigint, users string, queue string, duration bigint, skills string, languages string,
+    wrap_up string, division string, batch_id bigint""",
+    partition_by=("batch_id",),
+    looked_up_by="interaction_id",
+)
+LINE_EVENTS = replace(CALL_EVENTS, name="line_events", comment="Every streamed line, and every silence after one")
+CLOSED_CALLS = Table(
+    "closed_calls",
+    "One transcript per call, written when the call is over",
+    "silver",
+    """interaction_id string, direction string, transcript_duration string, transcript_start_time string,
+    transcript_end_time string, full_transcript string, num_utterances bigint""",
+)
+LIVE_CONVERSATIONS = Table(
+    "live_conversations",
+    "One transcript per closed call, with the call's metadata",
+    "silver",
+    f"""{CLOSED_CALLS.schema}, agent_name string, queue string, call_duration_seconds bigint, skills string,
+    language string, wrap_up string, division string, conversation_id string""",
+)
+LIVE_SCORECARD = Table(
+    "live_scorecard",
+    "One row per scored conversation, with the judge's verdict",
+    "gold",
+    f"{SCORECARD.schema}, qa_score double, judge_score int, review_priority string, transcript_preview string",
+)
+LIVE_REVIEW_QUEUE = Table(
+    "live_review_queue",
+    "Closed calls on which scorer and judge disagree",
+    "gold",
+    """interaction_id string, qa_score double, judge_score int, disagreement double, review_priority string,
+    transcript_preview string""",
+)
 STREAMED_SCORES = Table("streamed_scorecard", "Calls scored as they finish", partition_by=("batch_id",))
 MONITOR_VERDICTS = Table("monitor_verdicts", "Checks on the judge's outputs", partition_by=("batch_id",))
 AGREEMENT_TALLIES = Table("agreement_tallies", "What each batch adds to the day's counts", partition_by=("batch_id",))

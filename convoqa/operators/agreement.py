@@ -1,5 +1,7 @@
 """How well the scores agree with a judge model and with supervisors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,18 @@ MIN_AGREEMENT_PERCENT = 80
 
 NEWEST_REVIEW = ("reviewed_at", "review_id")
 
+_JUDGED_BESIDE = ("interaction_id", "agent_name", "queue", "overall_qa_score", "requires_human_review")
 _DISAGREEMENT = "abs(qa_score - judge_score)"
-_REVIEW_PRIORITY = f"""CASE WHEN {_DISAGREEMENT} IS NULL THEN 'UNSCORED'
+REVIEW_PRIORITY = f"""CASE WHEN {_DISAGREEMENT} IS NULL THEN 'UNSCORED'
     WHEN {_DISAGREEMENT} >= 2 THEN 'HIGH' WHEN {_DISAGREEMENT} = 1 THEN 'LOW' END"""
 
 
-def judge_calls(scorecard: DataFrame, judge: Backend, prompt: prompts.Prompt = prompts.JUDGE) -> DataFrame:
-    """Each scored call with its whole ``qa_score`` beside the ``judge_score``, null if unreadable."""
+def judge_calls(
+    scorecard: DataFrame, judge: Backend, prompt: prompts.Prompt = prompts.JUDGE, keep: Sequence[str] = _JUDGED_BESIDE
+) -> DataFrame:
+    """The columns ``keep`` of each call, with its whole ``qa_score`` beside the ``judge_score``, null if unreadable."""
     return judge.ask_signed(scorecard, "interaction_id", "full_transcript", prompt).selectExpr(
-        "interaction_id",
-        "agent_name",
-        "queue",
-        "overall_qa_score",
-        "requires_human_review",
+        *keep,
         "round(overall_qa_score) AS qa_score",
         f"{verdict_score(prompt.reply_column)} AS judge_score",
         "model_name",
@@ -56,7 +57,7 @@ def calibrated_routing(judged: DataFrame) -> DataFrame:
         "was_calibrated",
         "calibrated_score",
         f"{_DISAGREEMENT} AS disagreement",
-        f"coalesce({_REVIEW_PRIORITY}, 'NONE') AS review_priority",
+        f"coalesce({REVIEW_PRIORITY}, 'NONE') AS review_priority",
     )
 
 
@@ -133,7 +134,7 @@ def triage_queue(judged: DataFrame) -> DataFrame:
         "qa_score",
         "judge_score",
         f"{_DISAGREEMENT} AS disagreement",
-        f"{_REVIEW_PRIORITY} AS review_priority",
+        f"{REVIEW_PRIORITY} AS review_priority",
         "transcript_preview",
     ).where("review_priority IS NOT NULL")
 
@@ -145,7 +146,7 @@ def judged_leaderboard(judged: DataFrame) -> DataFrame:
         calls_parsed="count(overall_qa_score)",
         avg_score=AVG_SCORE,
         flagged_calls=FLAGGED,
-        high_priority_reviews=f"count_if({_REVIEW_PRIORITY} = 'HIGH')",
+        high_priority_reviews=f"count_if({REVIEW_PRIORITY} = 'HIGH')",
     )
     return judged.groupBy("agent_name").agg(*figures).orderBy(F.desc("avg_score"), "agent_name")
 
@@ -175,12 +176,12 @@ def final_scores(judged: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     state = f"""CASE WHEN round(human_overall_score) = qa_score THEN 'confirmed'
         WHEN review_id IS NOT NULL THEN 'corrected'
-        WHEN {_REVIEW_PRIORITY} IS NULL THEN 'not_needed' ELSE 'open' END"""
+        WHEN {REVIEW_PRIORITY} IS NULL THEN 'not_needed' ELSE 'open' END"""
     latest = latest_per_key(decisions, ["interaction_id"], NEWEST_REVIEW)
     return skew_join(judged, latest, "interaction_id", "left").selectExpr(
         "interaction_id",
         "overall_qa_score",
-        f"coalesce({_REVIEW_PRIORITY}, 'NONE') AS review_priority",
+        f"coalesce({REVIEW_PRIORITY}, 'NONE') AS review_priority",
         f"{state} AS review_state",
         "review_id",
         "coalesce(human_overall_score, overall_qa_score) AS final_score",

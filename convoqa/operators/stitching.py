@@ -12,6 +12,9 @@ from convoqa.session import materialize, spread
 # Lines that disagree on any of these belong to different conversations.
 CALL_KEY = ("interaction_id", "direction", "transcript_duration", "transcript_start_time", "transcript_end_time")
 
+# What a conversation takes from the phone system's export of calls.
+METADATA = ("users", "queue", "duration", "skills", "languages", "wrap_up", "division")
+
 SEGMENT_LINES = 10_000
 
 _IN_ORDER = r"array_join(sort_array(collect_list(struct(line_num, text))).text, '\n')"

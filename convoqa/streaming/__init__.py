@@ -2,4 +2,5 @@
 
 Each takes a streaming DataFrame, works off everything that has arrived, and stops. Its progress
 is kept in the namespace, so the next call carries on from there without losing or repeating a row.
+The live transcript flow can also run without stopping.
 """

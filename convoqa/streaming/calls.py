@@ -6,10 +6,12 @@ from convoqa.models.backends import Backend
 from convoqa.models.rubric import Rubric
 from convoqa.operators.relational import match_keys
 from convoqa.operators.scoring import score_conversations
-from convoqa.operators.stitching import build_conversations
+from convoqa.operators.stitching import build_conversations, stitch_transcripts
 from convoqa.plans.restitching import apply_delivery, stitched_calls
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import STITCHED_CALLS, STREAMED_SCORES
+from convoqa.sources.revisions import RevisedTables
+from convoqa.sources.tables import CLOSED_CALLS, LINE_EVENTS, STITCHED_CALLS, STREAMED_SCORES
+from convoqa.streaming.closing import DEFAULT_CLOSING, CallFollower, Closing
 from convoqa.streaming.runner import append_batches, drain_batches
 from convoqa.vocabulary import TRANSCRIPT_CRITERIA, score_columns
 
@@ -34,12 +36,22 @@ def stitch_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     return stitched_calls(namespace)
 
 
+def stitch_closed_calls(namespace: Namespace, lines: DataFrame, closing: Closing = DEFAULT_CLOSING) -> DataFrame:
+    """Like ``stitch_lines``, but a call is stitched once, when it closes, and again only for lines that come later."""
+    stitched = RevisedTables(namespace, CLOSED_CALLS, "interaction_id")
+    calls = CallFollower(namespace, LINE_EVENTS, lambda due, _: stitched.upsert(stitch_transcripts(due)), closing)
+    calls.start(lines, None).awaitTermination()
+    calls.finish()
+    return stitched.read(CLOSED_CALLS)
+
+
 def score_finished_calls(
     namespace: Namespace, interactions: DataFrame, lines: DataFrame, rubric: Rubric, scorer: Backend
 ) -> DataFrame:
     """Stitch and score each call when its metadata row arrives, and return the scores so far.
 
-    ``interactions`` is the stream and ``lines`` a stored table.
+    ``interactions`` is the stream and ``lines`` a stored table that already holds the finished calls.
+    Where lines may come after their metadata, use ``live_flow.LiveTranscriptFlow``.
     """
 
     def score(finished: DataFrame) -> DataFrame:

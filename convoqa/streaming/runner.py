@@ -17,14 +17,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _STARTING = threading.Lock()
 
 
-def _drain(stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
-    """Run a stream until it has caught up.
+def _start(
+    stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery], every: str | None = None
+) -> StreamingQuery:
+    """Start a stream that takes a batch ``every`` so often, or else stops once it has caught up.
 
     Unless the session names a state store, state is kept in RocksDB, off the heap. There is one store
     per shuffle partition, and these are never coalesced. On a single machine the stream is therefore
     started with no more partitions than there are cores. The session's settings stay as they were.
     """
-    spark = stream.sparkSession
+    spark, trigger = stream.sparkSession, {"processingTime": every} if every else {"availableNow": True}
     with _STARTING:
         before = {name: spark.conf.get(name, None) for name in (_SHUFFLE_PARTITIONS, _STATE_STORE)}
         try:
@@ -32,29 +34,41 @@ def _drain(stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter
             if is_local(spark):
                 cores = spark.sparkContext.defaultParallelism
                 spark.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
-            query = start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+            return start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger))
         finally:
             for name, value in before.items():
                 spark.conf.unset(name)
                 if value is not None:
                     spark.conf.set(name, value)
-    query.awaitTermination()
 
 
 def drain_into(stream: DataFrame, namespace: Namespace, table: Table) -> DataFrame:
     """Append the stream's rows to ``table`` through Spark's exactly-once file sink, and return the table."""
     namespace.create(table, like=stream)
     checkpoint = namespace.stream_checkpoint(table)
-    _drain(stream, checkpoint, lambda writer: writer.format("parquet").toTable(namespace.sql_name(table)))
+    query = _start(stream, checkpoint, lambda writer: writer.format("parquet").toTable(namespace.sql_name(table)))
+    query.awaitTermination()
     return namespace.read(table)
 
 
+def start_batches(
+    stream: DataFrame,
+    namespace: Namespace,
+    table: Table,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "update",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``handle`` with each micro-batch and its id. After a failure the last batch comes again."""
+    checkpoint = namespace.stream_checkpoint(table)
+    return _start(stream, checkpoint, lambda writer: writer.outputMode(mode).foreachBatch(handle).start(), every)
+
+
 def drain_batches(
     stream: DataFrame, namespace: Namespace, table: Table, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Call ``handle`` with each micro-batch and its id. After a failure the last batch comes again."""
-    checkpoint = namespace.stream_checkpoint(table)
-    _drain(stream, checkpoint, lambda writer: writer.outputMode("update").foreachBatch(handle).start())
+    """Like ``start_batches``, but returns when the stream has caught up."""
+    start_batches(stream, namespace, table, handle).awaitTermination()
 
 
 def append_batches(

@@ -6,7 +6,19 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from convoqa.models.backends import HostedBackend
+from convoqa.models.backends import Backend, HostedBackend
+
+
+class Scripted(Backend):
+    """A model that answers each task with a SQL expression, in which ``{content}`` stands for what it is sent."""
+
+    name = "scripted"
+
+    def __init__(self, **answers: str):
+        self._answers = answers
+
+    def reply(self, prompt, subject, content):
+        return self._answers[prompt.task].replace("{content}", content)
 
 
 def answering(

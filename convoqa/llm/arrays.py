@@ -7,8 +7,6 @@ import pyarrow as pa
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_WIDEST_POLYNOMIAL = 256
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit values, in which every bit depends on every other."""
@@ -27,20 +25,6 @@ def rolling_hashes(values: np.ndarray, width: int, base: int = GOLDEN) -> np.nda
     return (sums[width:] - sums[:count]) * _powers(pow(base, -1, 2**64), count, first=1)
 
 
-def window_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
-    """Like ``rolling_hashes``, but fit to stand for the windows themselves, however wide they are.
-
-    No base tells a Thue-Morse string of 1,024 values from its complement. A wide window is
-    therefore hashed in parts, with a scramble between one part and the next.
-    """
-    part = min(width, _WIDEST_POLYNOMIAL)
-    parts = rolling_hashes(values, part, base)
-    hashes = parts[width - part :]
-    for start in range(0, width - part, part):
-        hashes = mix(hashes) + parts[start : start + len(hashes)]
-    return hashes
-
-
 def _powers(base: int, count: int, first: int | None = None) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[0] = first or base

@@ -5,12 +5,13 @@ anchors. Neighbouring windows mostly share theirs, and form a stretch. Most anch
 the whole corpus, and their text goes nowhere. The other stretches are bucketed by anchor, where an
 operator's own method finds the repeats among them.
 
-A bucket that would hold too many stretches is split as far as it can be, into one bucket for each
-distinct window. Nothing is left to search in those, so they are aggregated instead of gathered.
+In a bucket that would hold too many, equal stretches collapse to their first and last. What is still
+crowded is cut into shorter stretches around longer anchors, until each bucket is small or stands for
+a single window. These buckets then go to the same method as all others.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,8 @@ from convoqa.llm import arrays
 from convoqa.llm.batches import PORTION, map_buckets, map_texts
 from convoqa.llm.documents import IDENTITY, settle
 from convoqa.llm.texts import Bytes, Words
-from convoqa.operators.relational import skew_join
+from convoqa.operators.relational import counted_join, skew_join, union_all
+from convoqa.session import materialize
 
 BUCKET_LIMIT = 256
 SPANS = "removed_spans array<struct<start: int, end: int>>"
@@ -31,6 +33,7 @@ SPANS = "removed_spans array<struct<start: int, end: int>>"
 # Periodic text keeps one anchor for any length; this many windows end a stretch regardless.
 _LONGEST_STRETCH = 2048
 _PLACE = "id long, variant long, start int"
+_EXCERPT = f"{_PLACE}, windows int, key long, text binary"
 
 Units = Bytes | Words
 
@@ -61,16 +64,15 @@ def cut_repeats(rows: DataFrame, search: RepeatSearch, cut: Callable[..., dict],
     ``cut`` takes the units of several texts, and the starts and ends of the spans that repeats cover in them.
     """
     shared = settle(_shared_stretches(rows, search))
-    sparse, crowded = shared.where("NOT crowded"), shared.where("crowded")
-    run_schema = f"{_PLACE}, windows int"
-    repeated = map_buckets(_with_text(sparse, rows, search), [*IDENTITY, "start"], partial(_find, search), run_schema)
-    # Every window of a crowded stretch counts as repeated, unless a spared place cancels it.
-    presumed = crowded.selectExpr(*IDENTITY, "inline(stretches)").drop("key")
-    spared = _spared_places(_with_text(crowded, rows, search), search)
+    sparse, crowded = _with_text(shared.where("NOT crowded"), rows, search), shared.where("crowded")
+    refined = union_all([sparse.limit(0), *_refined(crowded, rows, search)])
+    buckets = sparse.union(refined).drop("windows")
+    repeated = map_buckets(buckets, [*IDENTITY, "start"], partial(_find, search), f"{_PLACE}, windows int")
+    # The crowded windows less those that were searched are those that collapsed, and so have an earlier copy.
     runs = (
-        repeated.union(presumed)
+        repeated.union(crowded.selectExpr(*IDENTITY, "inline(stretches)").drop("key"))
         .withColumn("sign", F.lit(1))
-        .union(spared.selectExpr("*", "1 AS windows", "-1 AS sign"))
+        .union(refined.selectExpr(*repeated.columns, "-1 AS sign"))
         .groupBy(*IDENTITY)
         .agg(F.collect_list(F.struct("start", "windows", "sign")).alias("runs"))
     )
@@ -92,10 +94,15 @@ def _shared_stretches(rows: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _stretches(search: RepeatSearch, batch: pa.RecordBatch) -> dict:
-    units = search.units(batch["text"])
+    row, stretches = _divided(search.units(batch["text"]), search)
+    return _identities(batch, row) | stretches
+
+
+def _divided(units: Units, search: RepeatSearch) -> tuple[np.ndarray, dict]:
+    """The row of each stretch of some texts, and its ``start``, ``windows``, ``key`` and ``anchors``."""
     row, start, windows, key = map(np.concatenate, zip(*_anchor_runs(units, search), strict=True))
     firsts = np.flatnonzero(arrays.changes(row, key, start // _LONGEST_STRETCH))
-    return _identities(batch, row[firsts]) | {
+    return row[firsts], {
         "start": start[firsts].astype(np.int32),
         "windows": np.add.reduceat(windows, firsts).astype(np.int32),
         "key": key[firsts].view(np.int64),
@@ -124,15 +131,15 @@ def _anchor_runs(units: Units, search: RepeatSearch) -> Iterator[tuple[np.ndarra
 
 
 def _with_text(stretches: DataFrame, rows: DataFrame, search: RepeatSearch) -> DataFrame:
-    """One row for each stretch, with its text. All joins take the same ``rows``, so that one shuffle serves them."""
+    """One row for each stretch, with its text. Given the same ``rows``, this shares its shuffle with the cut."""
 
     def excerpts(batch: pa.RecordBatch) -> dict:
         units = search.units(batch["text"])
         row, (start, windows, key) = _unnested(batch["stretches"])
         text = units.cut(units.offsets[row] + start, windows + search.window - 1)
-        return _identities(batch, row) | {"start": start, "key": key, "text": text}
+        return _identities(batch, row) | {"start": start, "windows": windows, "key": key, "text": text}
 
-    return map_texts(skew_join(rows, stretches.hint("merge"), IDENTITY), excerpts, f"{_PLACE}, key long, text binary")
+    return map_texts(skew_join(rows, stretches.hint("merge"), IDENTITY), excerpts, _EXCERPT)
 
 
 def _find(search: RepeatSearch, buckets: pa.RecordBatch) -> dict:
@@ -145,29 +152,36 @@ def _find(search: RepeatSearch, buckets: pa.RecordBatch) -> dict:
     return _identities(buckets, row) | {"start": start.astype(np.int32), "windows": (ends - starts).astype(np.int32)}
 
 
-def _spared_places(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Where the windows of these stretches lie that are no repeats. Windows are compared by a 128-bit hash."""
+def _refined(crowded: DataFrame, rows: DataFrame, search: RepeatSearch) -> Iterator[DataFrame]:
+    """What must be searched of the ``crowded`` stretches, in buckets that are crowded no more.
 
-    def windows(batch: pa.RecordBatch) -> dict:
-        units = search.units(batch["text"])
-        codes, counts = units.codes(), np.diff(units.offsets) - search.window + 1
-        row, step = arrays.owners(counts), arrays.ranges(0, counts)
-        high, low = (
-            arrays.window_hashes(codes, search.window, base)[units.offsets[row] + step].view(np.int64)
-            for base in arrays.MIXERS
-        )
-        start = (batch["start"].to_numpy()[row] + step).astype(np.int32)
-        return _identities(batch, row) | {"start": start, "high": high, "low": low, "copied": batch["copied"].take(row)}
-
-    place = F.struct(*IDENTITY, "start")
-    distinct = stretches.groupBy("text").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    distinct = distinct.selectExpr("text", "first.*", "first <> last AS copied")
-    firsts = (
-        map_texts(distinct, windows, f"{_PLACE}, high long, low long, copied boolean")
-        .groupBy("high", "low")
-        .agg(F.min(place).alias("first"), F.expr("count(*) > 1 OR any(copied) AS repeated"))
-    )
-    return (firsts if search.spare_first else firsts.where("NOT repeated")).select("first.*")
+    Equal windows share every anchor, so they stay together and end up in the same bucket.
+    """
+    if crowded.isEmpty():
+        return
+    stretches = _with_text(crowded, counted_join(rows.drop("row"), crowded.select("id"), "id", "left_semi"), search)
+    while True:
+        place = F.struct(*IDENTITY, "start")
+        ends = stretches.groupBy("windows", "key", "text").agg(F.array(F.min(place), F.max(place)).alias("places"))
+        stretches = settle(ends.selectExpr("inline(array_distinct(places))", "windows", "key", "text"))
+        keys = materialize(stretches.groupBy("key").count().where(f"count > {search.bucket_limit}").select("key"))
+        if search.anchor == search.window or keys.isEmpty():
+            yield stretches
+            return
+        yield skew_join(stretches, keys, "key", "left_anti")
+        search = replace(search, anchor=search.window - (search.window - search.anchor) // 4)
+        stretches = map_texts(skew_join(stretches, keys, "key", "left_semi"), partial(_subdivided, search), _EXCERPT)
+
+
+def _subdivided(search: RepeatSearch, stretches: pa.RecordBatch) -> dict:
+    units = search.units(stretches["text"])
+    row, parts = _divided(units, search)
+    return _identities(stretches, row) | {
+        "start": stretches["start"].to_numpy()[row] + parts["start"],
+        "windows": parts["windows"],
+        "key": parts["key"],
+        "text": units.cut(units.offsets[row] + parts["start"], parts["windows"] + search.window - 1),
+    }
 
 
 def _cut(search: RepeatSearch, cut: Callable[..., dict], batch: pa.RecordBatch) -> dict:

@@ -43,11 +43,12 @@ def test_its_deliveries_are_cut_by_several_tasks_and_are_no_copies_of_one_anothe
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
-def test_one_shuffle_of_the_texts_serves_crowded_buckets_sparse_ones_and_the_cut(redelivered, operator, plan):
+def test_one_shuffle_of_the_texts_serves_the_buckets_and_the_cut(redelivered, operator, plan):
     rare_copy = redelivered.where("doc_id = 1").selectExpr("-doc_id AS doc_id", "text")
     cut = operator(store(redelivered.union(rare_copy), "copied"))
     cut.collect()
-    assert len([step for step in plan(cut).splitlines() if "ReusedExchange" in step and "text#" in step]) == 2
+    assert len([step for step in plan(cut).splitlines() if "ReusedExchange" in step and "text#" in step]) == 1
+    assert len([step for step in plan(cut).splitlines() if "FileScan" in step and "text#" in step]) == 1
 
 
 def test_dropping_near_duplicates_shuffles_it_once_per_task(redelivered, plan):

@@ -21,6 +21,11 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Chats, turn by turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def words_of(text: str) -> str:
     """SQL for the runs between ASCII white space. A null text has none."""
     return f"regexp_extract_all(coalesce({text}, ''), {literal(r'\S+')}, 0)"

@@ -20,6 +20,7 @@ from convoqa.functions.expressions import named
 from convoqa.llm import arrays
 from convoqa.llm.batches import portions
 from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, Encoder, shared_encoder
+from convoqa.operators.relational import skew_join
 
 POOL_PIECES = 2048
 
@@ -43,6 +44,12 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: np.ndarray
 
+    def split(self, length: int) -> tuple["_Piece", "_Piece"]:
+        """Its first ``length`` ids, and the rest."""
+        loss = max(length - (self.length - self.loss_tokens), 0)
+        rest = (self.start + length, self.length - length, self.loss_tokens - loss, self.doc_tokens, self.ids[length:])
+        return self._replace(length=length, loss_tokens=loss, ids=self.ids[:length]), _Piece(self.doc_id, *rest)
+
 
 DEFAULT_LIMITS = Limits()
 
@@ -55,12 +62,14 @@ def pack_documents(
     end_id: int = END_OF_DOCUMENT,
     pool_pieces: int = POOL_PIECES,
     as_bytes: bool = False,
+    max_padding: int | None = None,
 ) -> DataFrame:
     """Tokenizes ``docs`` and packs them: one row for each piece, with its ``token_ids``.
 
     An example is the text and ``end_id``, which bear loss. For instruction data, the column
-    ``prompt`` goes before them and bears none. An example is cut only if it exceeds a limit by
-    itself. A piece is the ``length`` ids from ``start`` of its example's ``doc_tokens``, and its
+    ``prompt`` goes before them and bears none. An example is cut if it exceeds a limit by itself.
+    Given ``max_padding``, one is also cut to fill a sequence that would otherwise be padded by
+    more. A piece is the ``length`` ids from ``start`` of its example's ``doc_tokens``, and its
     last ``loss_tokens`` bear loss. It lies at ``offset`` in the sequence ``sequence_id``. Ids of
     sequences are unique but not consecutive. With ``as_bytes``, ``token_ids`` is not a list but
     little-endian 32-bit integers, ready to be copied into a training batch.
@@ -79,7 +88,7 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(batches, encoder(), limits, end_id)
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        sequences = enumerate(_sequences(pieces, limits, pool_pieces), first_id)
+        sequences = enumerate(_sequences(pieces, limits, pool_pieces, max_padding), first_id)
         while some := list(islice(sequences, 256)):
             yield _as_rows(some, as_bytes)
 
@@ -90,6 +99,20 @@ def pack_documents(
     return rows.sortWithinPartitions("doc_id", "text", "prompt").mapInArrow(pack, schema)
 
 
+def instruction_examples(conversations: DataFrame) -> DataFrame:
+    """Each assistant's turn as ``text``, with the turn that it answers as ``prompt`` and ``conv_id`` as ``doc_id``.
+
+    Repeated rows count once. Of several turns under the preceding number, the least text is the prompt,
+    and without any, as for a null id or number, it is null. No conversation is gathered in one place.
+    An empty table stays empty. Other columns are ignored.
+    """
+    answers = conversations.where("role = 'assistant'").select("conv_id", "turn", "text").distinct()
+    preceding = conversations.where("role IS DISTINCT FROM 'assistant'").groupBy("conv_id", *named(turn="turn + 1L"))
+    prompts = preceding.agg(*named(prompt="min(text)"))
+    answers = answers.withColumn("turn", F.col("turn").cast("long"))
+    return skew_join(answers, prompts, ["conv_id", "turn"], "left").selectExpr("conv_id AS doc_id", "prompt", "text")
+
+
 def assemble_sequences(pieces: DataFrame, length: int = DEFAULT_LIMITS.tokens, pad_id: int = 0) -> DataFrame:
     """The pieces of ``pack_documents``, with their ids as lists, as one row of a training batch per ``sequence_id``.
 
@@ -129,7 +152,9 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, limits: Limits,
                     start = end
 
 
-def _sequences(pieces: Iterator[_Piece], limits: Limits, pool_pieces: int) -> Iterator[list[_Piece]]:
+def _sequences(
+    pieces: Iterator[_Piece], limits: Limits, pool_pieces: int, max_padding: int | None
+) -> Iterator[list[_Piece]]:
     """Fills one sequence after the other from a pool, in which a new piece takes the place of each one that leaves."""
     pool = list(islice(pieces, pool_pieces))
     capacity = np.array(limits, float)
@@ -143,6 +168,12 @@ def _sequences(pieces: Iterator[_Piece], limits: Limits, pool_pieces: int) -> It
             pool[slot] = next(pieces, None)
             demands[:, slot] = _demand(pool[slot]) if pool[slot] else capacity + 1
             waiting -= pool[slot] is None
+        if waiting and max_padding is not None and room[0] > max_padding:
+            heads = longest_heads(demands, room)
+            if (slot := best_fit(heads, room, capacity)) is not None:
+                head, pool[slot] = pool[slot].split(int(heads[0, slot]))
+                demands[:, slot] = _demand(pool[slot])
+                sequence.append(head)
         yield sequence
 
 
@@ -150,6 +181,13 @@ def _demand(piece: _Piece) -> tuple[int, int, int]:
     return piece.length, 1, piece.loss_tokens
 
 
+def longest_heads(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The demands of each piece's longest beginning that keeps within the tokens and the loss of ``room``."""
+    without_loss = demands[0] - demands[2]
+    length = np.maximum(np.minimum(room[0], without_loss + room[2]), 1)
+    return np.stack([length, demands[1], np.maximum(length - without_loss, 0)])
+
+
 def best_fit(demands: np.ndarray, room: np.ndarray, capacity: np.ndarray) -> int | None:
     """Of the columns of ``demands`` that fit into ``room``, the first that is best aligned with it."""
     scores = (room / capacity**2) @ demands * (demands <= room[:, None]).all(axis=0)

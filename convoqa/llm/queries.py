@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoqa.llm.curve_search import nearest_neighbours
-from convoqa.llm.documents import read_documents, read_labels, words_of
+from convoqa.llm.documents import read_conversations, read_documents, read_labels, words_of
 from convoqa.llm.jaccard_join import near_duplicate_groups
 from convoqa.llm.line_dedup import remove_repeated_lines
 from convoqa.llm.merge_dropout import decode_pieces, encode_pieces
-from convoqa.llm.packing import pack_documents
+from convoqa.llm.packing import Limits, instruction_examples, pack_documents
 from convoqa.llm.quality_classifier import train_quality_model, with_quality_scores
 from convoqa.llm.quality_rules import apply_quality_rules
 from convoqa.llm.substring_dedup import remove_repeated_passages
@@ -20,12 +20,16 @@ from convoqa.llm.suffix_dedup import remove_repeated_bytes
 from convoqa.llm.token_files import read_token_files, write_token_files
 from convoqa.llm.tokenizing import ids_crc32, tokenizer_file
 from convoqa.llm.vectors import read_embeddings
-from convoqa.session import fresh_folder
+from convoqa.session import fresh_folder, store
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 STORAGE_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Running text bears loss throughout and may be cut anywhere. Instruction examples are kept whole if they can be.
+TEXT_LIMITS, TEXT_PADDING = Limits(tokens=2048, segments=512, loss_tokens=2048), 16
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
+
 GOOD_SCORE = 0.7
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
@@ -108,11 +112,20 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, each with its ids as bytes and their checksum."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), as_bytes=True).select(
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, TEXT_LIMITS, as_bytes=True, max_padding=TEXT_PADDING).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens", "token_ids"
     )
 
 
+def instruction_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each question with its answer lies in sequences of 2,048 tokens, of which at most 1,536 bear loss."""
+    # Stored first, so that a repeated task gets the same rows to pack.
+    examples = store(instruction_examples(read_conversations(spark, sf_dir)), "examples")
+    pieces = pack_documents(examples, tokenizer_file(PACKING_TOKENIZER), INSTRUCTION_LIMITS, "prompt", as_bytes=True)
+    return pieces.selectExpr("doc_id AS conv_id", "* EXCEPT (doc_id, token_ids)", "crc32(token_ids) AS ids_crc32")
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_documents(spark, sf_dir))

@@ -2,10 +2,11 @@ import random
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from convoqa.llm import queries
-from convoqa.llm.packing import Limits, assemble_sequences, best_fit, pack_documents
+from convoqa.llm.packing import Limits, assemble_sequences, best_fit, instruction_examples, pack_documents
 from convoqa.llm.queries import PACKING_TOKENIZER
 from convoqa.llm.tokenizing import tokenizer_file
 from tests.building import values
@@ -22,12 +23,14 @@ def gapless(pieces, key: str, place: str) -> dict[int, list]:
     return groups
 
 
+@pytest.mark.parametrize("max_padding", [None, 0])
 @pytest.mark.parametrize(("limits", "pool"), [(Limits(), 2048), (Limits(64, 3, 40), 16), (Limits(500, 1, 900), 1)])
-def test_every_id_is_packed_once_within_all_limits(spark, limits, pool):
+def test_every_id_is_packed_once_within_all_limits(spark, limits, pool, max_padding):
     texts = tangled(1) | {5000: prose(random.Random(1), 30_000)}
     prompts = "IF(doc_id % 2 = 0, repeat('Say more. ', 30), NULL) AS question"
     examples = documents(spark, texts).selectExpr("*", prompts)
-    pieces = pack_documents(examples, tokenizer_file(PACKING_TOKENIZER), limits, "question", pool_pieces=pool).collect()
+    settings = {"prompt": "question", "pool_pieces": pool, "max_padding": max_padding}
+    pieces = pack_documents(examples, tokenizer_file(PACKING_TOKENIZER), limits, **settings).collect()
 
     by_document = gapless(pieces, "doc_id", "start")
     for example in examples.collect():
@@ -79,3 +82,73 @@ def test_the_query_leaves_little_padding_and_shuffles_nothing(spark, sample_dir,
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
     assert sum(map(len, ids.values())) > 0.99 * 2048 * len(gapless(pieces, "sequence_id", "offset"))
+
+
+@pytest.mark.parametrize(("shortest", "longest", "count"), [(12, 12, 9000), (1100, 1100, 120), (1025, 1500, 120)])
+def test_awkward_lengths_fill_their_sequences_too(spark, shortest, longest, count):
+    chance = random.Random(3)
+    docs = documents(spark, {number: " a" * (chance.randint(shortest, longest) - 1) for number in range(count)})
+    pieces = queries.packed_pieces(docs.coalesce(1))
+    assert values(pieces, "sum(length) / count(DISTINCT sequence_id) / 2048")[0] >= 0.98
+
+
+def packed_plainly(examples, limits, pool_size, max_padding):
+    """Sequences of (doc_id, start, length, loss) from examples in that form, none of which exceeds a limit."""
+    pool, queue, sequences = examples[:pool_size], examples[pool_size:], []
+
+    def best_of(pieces):
+        room = np.subtract(limits, np.sum([(0, 0, 0), *((each[2], 1, each[3]) for each in sequences[-1])], axis=0))
+        demands = {slot: (each[2], 1, each[3]) for slot, each in enumerate(pieces) if each}
+        fitting = [slot for slot, demand in demands.items() if all(demand <= room)]
+        return max(fitting, key=lambda slot: sum(demands[slot] * room / np.square(limits)), default=None)
+
+    def longest_head(doc_id, start, length, loss):
+        heads = [(doc_id, start, cut, max(cut - length + loss, 0)) for cut in range(1, length)]
+        return None if best_of(heads) is None else heads[best_of(heads)]
+
+    while any(pool):
+        sequences.append([])
+        while (slot := best_of(pool)) is not None:
+            sequences[-1].append(pool[slot])
+            pool[slot] = queue.pop(0) if queue else None
+        heads = [each and longest_head(*each) for each in pool]
+        padding = limits.tokens - sum(each[2] for each in sequences[-1])
+        if padding > max_padding and (slot := best_of(heads)) is not None:
+            sequences[-1].append(heads[slot])
+            pool[slot] = tuple(np.add(pool[slot], (0, heads[slot][2], -heads[slot][2], -heads[slot][3])))
+    return sequences
+
+
+@pytest.mark.parametrize("max_padding", [2, 64])
+def test_pieces_are_placed_as_by_a_plain_packer(spark, max_padding):
+    chance, limits = random.Random(4), Limits(64, 4, 32)
+    sizes = [(chance.randint(0, 30), chance.randint(1, 30)) for _ in range(150)]
+    rows = [(doc_id, " a" * asked, " b" * (answered - 1)) for doc_id, (asked, answered) in enumerate(sizes)]
+    examples = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(1)
+    settings = {"prompt": "question", "pool_pieces": 6, "max_padding": max_padding}
+    pieces = pack_documents(examples, tokenizer_file(PACKING_TOKENIZER), limits, **settings).collect()
+
+    whole = [(doc_id, 0, sum(size), size[1]) for doc_id, size in enumerate(sizes)]
+    placed = [[piece[:4] for piece in sequence] for sequence in gapless(pieces, "sequence_id", "offset").values()]
+    assert placed == packed_plainly(whole, limits, 6, max_padding)
+
+
+def test_the_loss_limit_binds_when_conversations_are_packed(spark, sample_dir):
+    sequences = gapless(queries.instruction_packing(spark, sample_dir).collect(), "sequence_id", "offset").values()
+    used = np.array([np.sum([(piece.length, 1, piece.loss_tokens) for piece in each], axis=0) for each in sequences])
+    turns = {tuple(row.values()) for row in pq.read_table(f"{sample_dir}/conversations.parquet").to_pylist()}
+
+    answers = [ids_of(text, PACKING_TOKENIZER) for *_, role, text in turns if role == "assistant"]
+    assert used[:, 2].sum() == sum(map(len, answers))
+    assert (used <= queries.INSTRUCTION_LIMITS).all()
+    assert np.mean(used[:, 2] > 0.98 * queries.INSTRUCTION_LIMITS.loss_tokens) > 0.5
+
+
+def test_odd_turns_become_their_stated_examples(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "b"), (1, 0, None, "a"), (1, 1, "assistant", "x"), (1, 1, "assistant", "x")]
+    turns += [(1, 2, "assistant", None), (None, None, "assistant", "y"), (2, 0, "user", "unanswered")]
+    chats = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    chats = chats.selectExpr("*", "0 AS prompt")
+    assert values(instruction_examples(chats)) == [(None, None, "y"), (1, None, None), (1, "a", "x")]
+    assert instruction_examples(chats.limit(0)).isEmpty()

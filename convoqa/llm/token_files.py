@@ -6,6 +6,7 @@ tokens. Since a document stores only its offset within its shard, all shards are
 and every text is tokenized once.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from convoqa.llm import arrays
 from convoqa.llm.batches import portions
 from convoqa.llm.tokenizing import END_OF_DOCUMENT, TOKENIZING_PORTION, shared_encoder
 from convoqa.operators.relational import counted_join
+from convoqa.session import source_bytes
 
 _TOKENS = "doc_id long, shard int, shard_start long, shard_end long, token_ids array<int>"
 
@@ -28,7 +30,7 @@ class Layout:
 
     ``dictionary`` stores each id in as few bits as a row group's distinct ids need, and ``delta``
     stores bit-packed differences. A reader skips row groups by their statistics, and the pages
-    within one by the page index.
+    within one by the page index. A shard holds the tokens of at most about ``shard_bytes`` of input.
     """
 
     encoding: str = "dictionary"
@@ -36,6 +38,7 @@ class Layout:
     page_bytes: int = 256 * 2**10
     page_rows: int = 64
     compression: str = "zstd"
+    shard_bytes: int = 256 * 2**20
 
     def options(self) -> dict[str, str | int | bool]:
         """The settings of Spark's Parquet writer."""
@@ -63,8 +66,9 @@ def write_token_files(
 ) -> None:
     """Tokenize ``docs`` into a new ``folder``, in ascending order of ``doc_id``, each followed by ``end_id``.
 
-    There are at most ``spark.sql.shuffle.partitions`` shards. The manifest is written last, so an
-    unfinished corpus cannot be read. Only the submitting machine needs the tokenizer's file.
+    There are ``spark.sql.shuffle.partitions`` shards, or as many more as the input's size calls for.
+    The manifest is written last, so an unfinished corpus cannot be read. Only the submitting machine
+    needs the tokenizer's file.
 
     A null text counts as empty and gives the end id alone; long ones are stored whole. Repeated
     rows are all stored. Ties on ``doc_id`` are broken by the text's hash, and a null id comes last.
@@ -85,7 +89,8 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id"), "variant"
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant", "text")
-    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    ranges = rows.repartitionByRange(_shard_count(docs, layout), *order)
+    shards = ranges.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     shards.mapInArrow(tokenize, _TOKENS).write.options(**layout.options()).parquet(f"{folder}/tokens")
 
     figures = named(n_docs="count(*)", first_doc_id="min(doc_id)", last_doc_id="max(doc_id)", n_tokens="max(shard_end)")
@@ -94,6 +99,13 @@ def write_token_files(
     manifest.write.parquet(f"{folder}/manifest")
 
 
+def _shard_count(docs: DataFrame, layout: Layout) -> int:
+    # The planner knows the size of files. Of other sources it may have only a wild guess, so their partitions count.
+    size = source_bytes(docs) if docs.inputFiles() else math.inf
+    needed = math.ceil(size / layout.shard_bytes) if size < 2**56 else docs.rdd.getNumPartitions()
+    return max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """For each ``shard``: ``n_docs``, ``first_doc_id``, ``last_doc_id``, ``n_tokens`` and its ``start``."""
     return spark.read.parquet(f"{folder}/manifest")

@@ -1,8 +1,9 @@
 """Token ids from a tokenizer of the ``tokenizers`` library, which is spared the words that it has seen before."""
 
+import json
 import os
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +29,22 @@ _MARKS = ".,;:!?\")]#*$%&@+=/"
 _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _PROBE = "It's one, two... 3.5 e.g.\nNew\n\n  line, \r\n\tCafé é 語   x́ ́y (z). end "
 
+# Normalizers that treat each word by itself, and pre-tokenizers that cut wherever texts are cut here.
+_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -38,9 +55,9 @@ class Encoder:
     """Gives the ids that the tokenizer with this JSON ``definition`` gives, without special tokens.
 
     Most tokenizers never merge across white space, so texts are cut into words, and the words' ids
-    are remembered in a cache of bounded size. A tokenizer that gives a probe other ids when it is
-    cut that way is given whole texts. If it ignores case and white space, a word has one
-    entry wherever it stands in a sentence or line.
+    are remembered in a cache of bounded size. That takes a tokenizer which declares only steps known
+    to keep words apart, and which gives a probe the same ids when it is cut. Any other is given whole
+    texts. If it ignores case and white space, a word has one entry wherever it stands in a line.
     """
 
     def __init__(self, definition: str):
@@ -55,7 +72,7 @@ class Encoder:
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._words = pa.array([], pa.binary())
         self._cached, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
-        self.by_word = np.array_equal(self._encode_by_word(probe)[0], expected)
+        self.by_word = _keeps_words_apart(self._tokenizer) and np.array_equal(self._encode_by_word(probe)[0], expected)
         if not self.by_word:
             self._tokenizer = _load(definition)
 
@@ -130,6 +147,25 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    def declared(part: object, sequence: str) -> list[dict]:
+        settings = json.loads(part.__getstate__()) if part is not None else {sequence: []}
+        return settings.get(sequence, [settings])
+
+    def among(steps: list[dict], known: Iterable[dict]) -> bool:
+        return all(any(kind.items() <= step.items() for kind in known) for step in steps)
+
+    splitters, added = declared(tokenizer.pre_tokenizer, "pretokenizers"), tokenizer.get_added_tokens_decoder().values()
+    return (
+        bool(splitters)
+        and among(splitters[:1], _WORD_SPLITTERS)
+        and among(splitters[1:], [{"type": "ByteLevel"}])
+        and among(declared(tokenizer.normalizer, "normalizers"), _WORD_NORMALIZERS)
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    )
+
+
 def _folded(data: np.ndarray) -> np.ndarray:
     """``data`` with spaces for line breaks, and words' initials in lower case unless an accent may follow."""
     data = data.copy()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from convoqa.llm import queries, tokenizing
 from convoqa.llm.token_files import Layout, read_manifest, read_token_files, read_token_range, write_token_files
@@ -51,6 +51,22 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     assert spanning.encode(pa.array(["s s", None]))[0].tolist() == [2, 0]
 
 
+def test_a_merge_across_words_that_no_probe_holds_is_still_applied():
+    symbols = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "of", "ofĠ"]
+    vocabulary = {symbol: number for number, symbol in enumerate(symbols)}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("o", "f"), ("of", "Ġ")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    ids = Encoder(tokenizer.to_str()).encode(pa.array(["of it"]))[0].tolist()
+    assert ids == tokenizer.encode("of it").ids and ids[0] == vocabulary["ofĠ"]
+
+
+def test_a_large_input_gets_more_shards_than_shuffle_partitions(spark, corpus_dir, tmp_path):
+    source = Path(corpus_dir, "documents.parquet")
+    layout, folder = Layout(shard_bytes=source.stat().st_size // 20), str(tmp_path / "tokens")
+    write_token_files(spark.read.parquet(str(source)), tokenizer_file(queries.STORAGE_TOKENIZER), folder, layout=layout)
+    assert read_manifest(spark, folder).count() in (20, 21)
+
+
 @pytest.fixture(scope="module")
 def texts():
     return dict(sorted((tangled(1) | {5000: prose(random.Random(1), 300_000)}).items()))

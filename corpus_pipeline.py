@@ -2,11 +2,13 @@
 
 Each stage takes a session, its predecessor's documents and the data folder. All but the last return
 the columns that they were given, whatever those are named and null or not, with ``n_chars`` kept
-true to the text. Long texts are processed whole, and an empty table stays empty. Where ids tie,
-the text's hash decides which row is the earlier, and a null id comes last.
+true to the text. A stage that cuts a document down to a fragment drops it. Long texts are processed
+whole, and an empty table stays empty. Where ids tie, the text's hash decides which row is the
+earlier, and a null id comes last.
 """
 
 import argparse
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,24 @@ from pyspark.sql import functions as F
 from convoqa.llm.documents import identified, read_documents, restored
 from convoqa.llm.jaccard_join import drop_near_duplicates
 from convoqa.llm.line_dedup import remove_repeated_lines
-from convoqa.llm.quality_rules import apply_quality_rules
+from convoqa.llm.quality_rules import STOP_WORDS, apply_quality_rules
 from convoqa.llm.queries import packed_pieces
 from convoqa.llm.substring_dedup import remove_repeated_passages
 from convoqa.session import build_session, fresh_folder
 from convoqa.sources.storage import matching_paths
 
+# A document that a cut leaves with fewer words is a fragment, which the quality rules would not have let in.
+FEWEST_WORDS_LEFT = 50
+
+# A session setting with the stop words of the corpus's languages, separated by white space.
+STOP_WORDS_SETTING = "spark.convoqa.stopWords"
+
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass all quality rules. Null and empty texts fail; repeated rows pass or fail together."""
-    return restored(apply_quality_rules(_shielded(docs)).where("kept").select("row", "text"), docs.columns)
+    stop_words = spark.conf.get(STOP_WORDS_SETTING, "").split() or STOP_WORDS
+    judged = apply_quality_rules(_shielded(docs), stop_words=stop_words)
+    return restored(judged.where("kept").select("row", "text"), docs.columns)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,9 +95,9 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def _what_is_left(cut: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``cut`` texts with the columns of ``docs``, except those from which the last word was removed."""
-    not_emptied = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    left = restored(cut.where(not_emptied).select("row", "text"), docs.columns)
+    """The ``cut`` texts with the columns of ``docs``, except those of which only a fragment is left."""
+    no_fragment = (F.col("n_removed") == 0) | F.col("text").rlike(rf"\A(?:\s*+\S++){{{FEWEST_WORDS_LEFT}}}")
+    left = restored(cut.where(no_fragment).select("row", "text"), docs.columns)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
@@ -98,8 +108,12 @@ def main() -> None:
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the stages' tables")
     parser.add_argument("--resume", action="store_true", help="go on from the last stage finished in that folder")
+    parser.add_argument("--stop-words", type=Path, help="text file of stop words, for other languages than the default")
     options = parser.parse_args()
-    run(build_session(), options.data, options.output, options.resume)
+    spark = build_session()
+    if options.stop_words:
+        spark.conf.set(STOP_WORDS_SETTING, options.stop_words.read_text("utf-8"))
+    run(spark, options.data, options.output, options.resume)
 
 
 if __name__ == "__main__":

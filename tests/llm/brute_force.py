@@ -8,6 +8,8 @@ from itertools import combinations
 
 Texts = dict[int, str | None]
 
+GOLDEN = 0x9E3779B97F4A7C15
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -154,3 +156,17 @@ def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
             negatives = [row for row in ranking if row[2] != own_label and 50 * high <= 100 * row[0] <= 95 * high]
             triples += [(anchor, positive, rank, row[1], high, row[0]) for rank, row in enumerate(negatives[:3], 1)]
     return sorted(triples)
+
+
+def scrambled(value: int) -> int:
+    """The SplitMix64 finaliser."""
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def word_code(word: bytes) -> int:
+    """The sum, over each eight bytes of a word, of their scramble with the number of bytes left."""
+    parts = (int.from_bytes(word[at : at + 8], "little") + (len(word) - at) * GOLDEN for at in range(0, len(word), 8))
+    return sum(map(scrambled, parts)) % 2**64

@@ -1,9 +1,13 @@
+import hashlib
 import math
+import re
+from collections import Counter
 
 import pytest
 
-from convoqa.llm.fingerprints import build_lexicon, likeness, with_fingerprints
+from convoqa.llm.fingerprints import SUBSET_SHARES, build_lexicon, likeness, with_fingerprints
 from tests.building import values
+from tests.llm.brute_force import scrambled, word_code
 from tests.llm.corpora import by_id, documents, tangled
 
 
@@ -39,3 +43,23 @@ def test_likeness_estimates_the_jaccard_similarity_of_the_terms(spark, size):
 def test_the_end_of_a_very_long_text_counts(spark):
     docs = documents(spark, {1: "filler " * 300_000 + "one", 2: "filler " * 300_000 + "two"})
     assert len(set(values(with_fingerprints(docs, build_lexicon(docs, (0, 1))), "fingerprint"))) == 2
+
+
+def test_signatures_and_subset_hashes_equal_plain_python(spark):
+    texts, band = tangled(5), (math.log(2.5), math.log(50))
+    term_pattern = re.compile(rb"[a-z0-9\x80-\xff]+")
+    terms = {doc_id: set(term_pattern.findall((text or "").encode().lower())) for doc_id, text in texts.items()}
+    counts = Counter(term for some in terms.values() for term in some)
+    lexicon = {term for term, count in counts.items() if band[0] <= math.log(len(texts) / count) <= band[1]}
+
+    def fingerprint(own):
+        codes = sorted(map(word_code, own & lexicon or own), key=lambda code: code ^ 2**63)
+        digits = hashlib.sha1(b"".join(code.to_bytes(8, "little") for code in codes)).hexdigest()
+        for number, share in enumerate(SUBSET_SHARES.tolist(), 1):
+            members = [code for code in codes if code * (scrambled(number) | 1) % 2**64 < int(share * 2**64)]
+            digits += f"{sum(map(scrambled, members)) % 2**64 % 0xFFFF + 1 if members else 0:04x}"
+        return digits
+
+    docs = documents(spark, texts)
+    found = dict(values(with_fingerprints(docs, build_lexicon(docs, band)), "doc_id", "fingerprint"))
+    assert found == {doc_id: fingerprint(own) for doc_id, own in terms.items()} and 0 < len(lexicon) < len(counts)

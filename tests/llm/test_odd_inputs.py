@@ -98,9 +98,9 @@ def test_a_table_without_any_word_keeps_its_rows(spark, operator):
     ("stage", "expected"),
     [
         (corpus_pipeline.filter_by_quality_rules, [None, 1, 1, 2, 2, 3]),
-        (corpus_pipeline.deduplicate_lines, [1, 1, 2, 2, 3, 4, 5]),
+        (corpus_pipeline.deduplicate_lines, [1, 1, 2, 3, 4, 5]),
         (corpus_pipeline.deduplicate_documents, [1, 2, 3, 4, 5]),
-        (corpus_pipeline.deduplicate_passages, [1, 1, 2, 2, 3, 4, 5]),
+        (corpus_pipeline.deduplicate_passages, [1, 1, 2, 3, 4, 5]),
     ],
 )
 def test_a_stage_returns_the_columns_that_it_was_given(spark, awkward, stage, expected):

@@ -23,7 +23,8 @@ def test_every_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir):
 
     later_lines = brute_force.repeated_lines(good, 3)
     lines = {doc_id: brute_force.without(text.split("\n"), later_lines[doc_id]) for doc_id, text in good.items()}
-    assert unlined == {doc_id: "\n".join(kept) for doc_id, kept in lines.items() if "".join(kept).strip()}
+    remains = {doc_id: "\n".join(kept) for doc_id, kept in lines.items()}
+    assert unlined == {doc_id: text for doc_id, text in remains.items() if len(brute_force.words_of(text)) >= 50}
 
     groups = brute_force.jaccard_groups(unlined)
     assert distinct == {first: unlined[first] for _, first in groups.values()}
@@ -31,12 +32,27 @@ def test_every_stage_acts_on_all_that_its_predecessor_kept(spark, corpus_dir):
     later_words = brute_force.repeated_words(distinct, 20)
     words = {i: brute_force.without(brute_force.words_of(text), later_words[i]) for i, text in distinct.items()}
     left = {doc_id: brute_force.words_of(text) for doc_id, text in final.items()}
-    assert left == {doc_id: kept for doc_id, kept in words.items() if kept}
+    assert left == {doc_id: kept for doc_id, kept in words.items() if len(kept) >= 50}
 
     tokens = {doc_id: len(ids_of(text, PACKING_TOKENIZER)) for doc_id, text in final.items()}
     assert dict(values(packed.groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_a_very_long_text_passes_whole_and_its_ending_is_found_again(spark):
+    long = "\n".join(f"The word{number} and the term{number} of line{number} stand alone." for number in range(20_000))
+    docs = documents(spark, {1: long, 2: long[-700:].replace("\n", " ")})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "unused").checkpoint()
+    assert values(docs.groupBy("doc_id").sum("length")) == [(1, len(ids_of(long, PACKING_TOKENIZER)))]
+
+
+def test_other_languages_pass_with_their_own_stop_words(spark, configure):
+    docs = documents(spark, {1: " ".join(f"слово{number} и дело{number}." for number in range(40))})
+    assert corpus_pipeline.filter_by_quality_rules(spark, docs, "unused").isEmpty()
+    configure({corpus_pipeline.STOP_WORDS_SETTING: "и в не на"})
+    assert corpus_pipeline.filter_by_quality_rules(spark, docs, "unused").count() == 1
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

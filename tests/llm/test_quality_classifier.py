@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -6,7 +9,8 @@ from convoqa.llm import queries
 from convoqa.llm.documents import read_documents, read_labels
 from convoqa.llm.quality_classifier import Training, train_quality_model, with_quality_scores
 from tests.building import values
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.brute_force import GOLDEN, scrambled, windows, word_code, words_of
+from tests.llm.corpora import by_id, documents, prose, tangled
 
 
 def labelled(spark, rows):
@@ -49,3 +53,39 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark):
     long = "good " * 100_000
     found = by_id(with_quality_scores(documents(spark, {1: long, 2: long + "bad " * 100_000, 3: long}), model))
     assert found[2].score < found[1].score == pytest.approx(found[3].score)
+
+
+def plain_features(text: str | None, size: int) -> dict[int, float]:
+    kinds = [r"[a-z]|[^\x00-\x7f]", "[A-Z]", "[0-9]", "[.,;:]", "[!?]", "[#*$%&|<>]", "[\"'()-]"]
+    words, counts, features = tuple(words_of(text)), Counter(), {0: 1.0}
+    shapes = [1 + sum(2**bit for bit, kind in enumerate(kinds) if re.search(kind, word)) for word in words]
+    for n in (1, 2):
+        features[n] = (len(windows(words, n)) - len(set(windows(words, n)))) / max(len(words), 1)
+        for gram in windows([word_code(word.encode()) for word in words], n) + windows(shapes, n):
+            code = scrambled(sum(part * GOLDEN**power for power, part in enumerate(gram, 1)))
+            counts[3 + ((code >> 32) * (size - 3) >> 32)] += 1
+    return features | {feature: math.sqrt(count / len(words)) for feature, count in counts.items()}
+
+
+def test_features_updates_and_scores_equal_plain_python(spark):
+    settings, docs = Training(epochs=2, feature_bits=10), documents(spark, tangled(6, 50))
+    z, n = Counter(), Counter()
+
+    def weight(feature):
+        rate = (settings.beta + math.sqrt(n[feature])) / settings.alpha + settings.l2
+        return 0 if abs(z[feature]) <= settings.l1 else (math.copysign(settings.l1, z[feature]) - z[feature]) / rate
+
+    def score(features):
+        return 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in features.items())))
+
+    in_turn = [(doc_id, plain_features(text, 2**10)) for _, doc_id, text in values(docs, "xxhash64(doc_id, 1)", "*")]
+    for doc_id, features in in_turn * settings.epochs:
+        error = score(features) - doc_id % 2
+        for feature, value in features.items():
+            slowing = (math.sqrt(n[feature] + (error * value) ** 2) - math.sqrt(n[feature])) / settings.alpha
+            z[feature] += error * value - slowing * weight(feature)
+            n[feature] += (error * value) ** 2
+
+    model = train_quality_model(docs, docs.selectExpr("doc_id", "int(pmod(doc_id, 2)) AS quality"), settings)
+    expected = {doc_id: score(features) for doc_id, features in in_turn}
+    assert dict(values(with_quality_scores(docs, model), "doc_id", "score")) == pytest.approx(expected, abs=1e-6)

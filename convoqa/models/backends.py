@@ -11,11 +11,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, literals, named, record
+from convoqa.functions.expressions import double_literal, literal, literals, named, record
+from convoqa.models.calling import ONE_ATTEMPT, Caller, CallPolicy
 from convoqa.models.prompts import JUDGE, Prompt
 from convoqa.operators.relational import match_keys, skew_join
 from convoqa.session import temporary_view
 
+# The code for a reply of no characters, as opposed to none at all.
+_SILENCE = "empty_text"
+
 
 class Backend(ABC):
     """Answers prompts about the rows of a DataFrame. A failed request gives a null reply.
@@ -30,14 +34,22 @@ class Backend(ABC):
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
         """An expression for the reply to ``prompt``, given expressions for a row's id and its content."""
 
+    def reply_columns(self, prompts: Sequence[Prompt], subject: str, content: str) -> dict[str, str]:
+        """Like ``reply`` for prompts that are asked together, each under the name ``<task>_reply``."""
+        return {prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts}
+
     def replies(self, prompts: Sequence[Prompt], subject: str, content: str) -> str:
         """Like ``reply``, as a struct with a ``<task>_reply`` field for each prompt."""
-        return record(**{prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts})
+        return record(**self.reply_columns(prompts, subject, content))
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
         """``rows`` with a ``<task>_reply`` column for each prompt. ``subject`` names the id column."""
-        replies = {prompt.reply_column: self.reply(prompt, subject, content) for prompt in prompts}
-        return rows.select("*", *named(**replies))
+        return rows.select("*", *named(**self.reply_columns(prompts, subject, content)))
+
+    def ask_explained(self, rows: DataFrame, subject: str, content: str, prompt: Prompt) -> DataFrame:
+        """Like ``ask`` for one prompt, with an ``error_code`` wherever there is no reply. Empty text may be a reply."""
+        reason = f"IF({prompt.reply_column} IS NULL, 'no_reply', NULL) AS error_code"
+        return self.ask(rows, subject, content, [prompt]).selectExpr("*", reason)
 
     def ask_signed(self, rows: DataFrame, subject: str, content: str, prompt: Prompt) -> DataFrame:
         """Like ``ask`` for one prompt, with the ``model_name`` of whoever replied."""
@@ -84,10 +96,11 @@ class HostedBackend(FallibleBackend):
     """Calls a model of the user's from the executors.
 
     ``connect`` runs once per Spark task and returns a client, which maps a ``Request`` to the
-    reply and may raise. Each task keeps up to ``concurrency`` requests in flight. Spark sizes tasks
-    by bytes rather than by the wait for a model, so give ``tasks`` to spread a small input wider.
-    A lost task's calls are repeated; wrap this in ``plans.inference.StoredBackend`` to retry
-    failures and keep what has been paid for.
+    reply and may raise. Each task keeps up to ``concurrency`` requests in flight, under the quota,
+    deadline and retries of ``policy``. A SQL query that calls the model in several places of one
+    stage spends the quota in each. Spark sizes tasks by bytes rather than by the wait for a model,
+    so give ``tasks`` to spread a small input wider. A lost task's calls are repeated; wrap this in
+    ``plans.inference.StoredBackend`` to keep what has been paid for.
     """
 
     def __init__(
@@ -97,45 +110,57 @@ class HostedBackend(FallibleBackend):
         name: str = "hosted",
         concurrency: int = 4,
         tasks: int | None = None,
+        policy: CallPolicy = ONE_ATTEMPT,
     ):
-        def call_model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            attempt = partial(_attempt, connect())
+        def call_model(batches: Iterator[tuple[pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+            caller = None
             with ThreadPoolExecutor(concurrency) as pool:
-                for batch in batches:
+                for batch, interval in batches:
+                    caller = caller or Caller(connect(), policy, interval.max())
                     requests = map(Request._make, batch.itertuples(index=False))
-                    yield pd.DataFrame(pool.map(attempt, requests), columns=["reply", "error_code"])
+                    yield pd.DataFrame(pool.map(partial(_attempt, caller), requests), columns=["reply", "error_code"])
 
         self.name = name
-        self._tasks = tasks
+        self._tasks, self._policy = tasks, policy.on(spark)
         self._function = f"hosted_model_{uuid.uuid4().hex}"
         # Catalyst would evaluate a deterministic function again for each filter on its result.
         model = F.pandas_udf(call_model, "reply string, error_code string").asNondeterministic()
         spark.udf.register(self._function, model)
 
     def reply(self, prompt: Prompt, subject: str, content: str) -> str:
-        request = f"struct({subject}, {literal(prompt.task)}, {prompt.wording}, {content})"
-        return f"{self._function}({request}).reply"
+        return self.reply_columns([prompt], subject, content)[prompt.reply_column]
+
+    def reply_columns(self, prompts: Sequence[Prompt], subject: str, content: str) -> dict[str, str]:
+        return {each.reply_column: f"{self._answer(each, subject, content, len(prompts))}.reply" for each in prompts}
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
         return super().ask(self._spread(rows), subject, content, prompts)
 
+    def ask_explained(self, rows: DataFrame, subject: str, content: str, prompt: Prompt) -> DataFrame:
+        answered = self._spread(rows).selectExpr("*", f"{self._answer(prompt, subject, content, 1)} AS answer")
+        reply = f"IF(answer.error_code = '{_SILENCE}', '', answer.reply) AS {prompt.reply_column}"
+        return answered.selectExpr(*rows.columns, reply, f"nullif(answer.error_code, '{_SILENCE}') AS error_code")
+
     def send(self, requests: DataFrame) -> DataFrame:
-        answer = f"{self._function}(struct({', '.join(Request._fields)})) AS answer"
+        answer = f"{self._call(', '.join(Request._fields), 1)} AS answer"
         return self._spread(requests).selectExpr("*", answer).selectExpr(*requests.columns, "answer.*")
 
+    def _answer(self, prompt: Prompt, subject: str, content: str, callers_per_task: int) -> str:
+        return self._call(f"{subject}, {literal(prompt.task)}, {prompt.wording}, {content}", callers_per_task)
+
+    def _call(self, request: str, callers_per_task: int) -> str:
+        return f"{self._function}(struct({request}), {double_literal(self._policy.interval(callers_per_task))})"
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._tasks) if self._tasks else rows
 
 
-def _attempt(client: Client, request: Request) -> tuple[str | None, str | None]:
+def _attempt(caller: Caller, request: Request) -> tuple[str | None, str | None]:
     """The reply and no error code, or no reply and an error code."""
     if request.content is None:
         return None, "no_content"
-    try:
-        reply = client(request)
-    except Exception as error:
-        return None, type(error).__name__
-    return (reply, None) if reply else (None, "empty_reply")
+    reply, error_code = caller(request)
+    return (reply, None) if reply else (None, error_code or (_SILENCE if reply == "" else "empty_reply"))
 
 
 class ReplayBackend(FallibleBackend):

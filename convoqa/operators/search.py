@@ -32,6 +32,9 @@ _ROW_VALUES = ", ".join("unix_micros(evaluated_at)" if name == "evaluated_at" el
 _ROW_HASH = f"sha2(to_json(struct({_ROW_VALUES})), 256)"
 _NEEDS_EMBEDDING = "sync_action IN ('insert', 'reembed')"
 
+# Stands for the hashes of an entry whose text could not be embedded, so that the next sync tries again.
+UNEMBEDDED = "unembedded"
+
 
 def current_assessments(gold: DataFrame) -> DataFrame:
     """Each file's latest assessment; among equally recent ones, the smallest row."""
@@ -47,7 +50,15 @@ def _fingerprinted(gold: DataFrame) -> DataFrame:
 
 def index_entries(gold: DataFrame, embed: Embedder) -> DataFrame:
     """One index entry per assessed file."""
-    return embed(_fingerprinted(gold), "transcription").selectExpr(*SEARCH_INDEX.columns)
+    return _embedded(_fingerprinted(gold), embed)
+
+
+def _embedded(rows: DataFrame, embed: Embedder) -> DataFrame:
+    rows = embed(rows, "transcription")
+    if "embedding_error" in rows.columns:
+        failed = F.when(F.isnotnull("embedding_error"), UNEMBEDDED)
+        rows = rows.withColumns({name: F.coalesce(failed, name) for name in ("text_hash", "row_hash")})
+    return rows.selectExpr(*SEARCH_INDEX.columns)
 
 
 def files_to_revisit(index: DataFrame, gold: DataFrame) -> DataFrame:
@@ -64,7 +75,8 @@ def files_assessed_anew(index: DataFrame, gold: DataFrame) -> DataFrame:
     A file with several assessments is always among them, since times alone cannot settle a tie.
     """
     assessed = gold.groupBy("file_path").agg(*named(assessments="count(*)", latest="max(evaluated_at)"))
-    compared = assessed.join(index.selectExpr("file_path", "evaluated_at", "true AS indexed"), "file_path", "full")
+    indexed = index.selectExpr("file_path", "evaluated_at", f"row_hash != '{UNEMBEDDED}' AS indexed")
+    compared = assessed.join(indexed, "file_path", "full")
     return compared.where("(indexed AND assessments = 1 AND latest <=> evaluated_at) IS NOT TRUE").select("file_path")
 
 
@@ -87,9 +99,9 @@ def index_changes(index: DataFrame, gold: DataFrame) -> DataFrame:
 
 def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
     """The index after ``index_changes``. Only new and changed texts are embedded."""
-    embedded = embed(changes.where(_NEEDS_EMBEDDING).drop("embedding"), "transcription")
+    embedded = _embedded(changes.where(_NEEDS_EMBEDDING).drop("embedding"), embed)
     kept = changes.where("sync_action IN ('update', 'unchanged')")
-    return embedded.unionByName(kept).selectExpr(*SEARCH_INDEX.columns)
+    return embedded.unionByName(kept.selectExpr(*SEARCH_INDEX.columns))
 
 
 def file_by_cell(index: DataFrame, folder: str, embed: Embedder, requests: DataFrame, k: int = 5) -> VectorIndex:

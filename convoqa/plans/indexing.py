@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 def build_index(namespace: Namespace, gold: DataFrame, embed: Embedder = hashed_embedding) -> DataFrame:
     """Write the index unless it exists already, and return it."""
     if namespace.find(SEARCH_INDEX) is None:
-        counts = namespace.overwrite(SEARCH_INDEX, search.index_entries(gold, embed), entries="count(*)")
-        log.info("Indexed %(entries)d recordings.", counts)
+        failed = f"count_if(row_hash = '{search.UNEMBEDDED}')"
+        counts = namespace.overwrite(SEARCH_INDEX, search.index_entries(gold, embed), entries="count(*)", failed=failed)
+        log.info("Indexed %(entries)d recordings; %(failed)d are left for the next sync to embed.", counts)
     return namespace.read(SEARCH_INDEX)
 
 

@@ -3,8 +3,13 @@
 A word is a maximal run of Unicode letters or digits, lower-cased.
 """
 
+from collections.abc import Callable
+
 from convoqa.functions.expressions import let, literal, record
 
+# Makes an expression for how alike two texts are, from 0 to 1.
+Similarity = Callable[[str, str], str]
+
 WORD_CHARACTERS = r"\p{L}\p{N}"
 SEPARATOR = f"[^{WORD_CHARACTERS}]"
 
@@ -32,6 +37,11 @@ def words_as_written(text: str) -> str:
     return f"array_remove(split({text}, {literal(f'{SEPARATOR}+')}), '')"
 
 
+def gaps_between_words(text: str) -> str:
+    """What stands before each word of ``text``, and after the last."""
+    return f"split({text}, {literal(f'[{WORD_CHARACTERS}]+')})"
+
+
 def words(text: str) -> str:
     """The words of ``text`` in order; null text has none."""
     return words_as_written(folded(text))

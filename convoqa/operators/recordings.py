@@ -37,7 +37,7 @@ def wav_files(recordings: DataFrame) -> DataFrame:
 
 def manifest(recordings: DataFrame) -> DataFrame:
     """The WAV files without their audio, each with the ``total_files`` of the list."""
-    files = wav_files(recordings).drop("file_content", "file_uri")
+    files = wav_files(recordings).drop("file_content", "file_uri", "row_uri")
     return files.withColumn("total_files", files.selectExpr("count(*)").scalar())
 
 
@@ -138,7 +138,10 @@ def new_call_metadata(recordings: DataFrame, bronze: DataFrame, arrivals: DataFr
         call_timestamp="modified_time",
         ingested_at="current_timestamp()",
     )
-    new_files = not_yet_in(wav_files(recordings) if arrivals is None else arrivals, bronze)
+    if arrivals is None:
+        new_files = not_yet_in(wav_files(recordings), bronze)
+    else:
+        new_files = not_yet_in(arrivals, match_keys(bronze.select("file_path"), arrivals.select("file_path")))
     return measure(new_files, recordings).select("*", *registered).selectExpr(*BRONZE.columns)
 
 

@@ -70,11 +70,11 @@ def match_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> Da
     if not is_large(rows):
         return skew_join(rows, keys, keys.columns, how).selectExpr(*rows.columns)
     keys = materialize(keys)
-    candidates = _with_listed_values(rows, keys) if how == "left_semi" else rows
+    candidates = with_listed_values(rows, keys) if how == "left_semi" else rows
     return _join_by_size(candidates, keys, keys.columns, how).selectExpr(*rows.columns)
 
 
-def _with_listed_values(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_listed_values(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` filtered on each text column of a few ``keys``. Unlike a join, a filter reaches the Parquet reader."""
     names = [name for name, kind in keys.dtypes if kind == "string"]
     listed = collect_at_most(keys.select(*names).dropna(), MAX_LISTED_KEYS) if names else None
@@ -135,6 +135,16 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return numbered.join(F.broadcast(one_row_per_range), "part").selectExpr("serial + shift AS place", *rows.columns)
 
 
+def with_values(rows: DataFrame, **values: str) -> DataFrame:
+    """``rows`` with columns that are each worked out once, in order, however many lambdas use them later.
+
+    Catalyst would inline a plain projection into such a lambda, but leaves a generator alone.
+    """
+    for name, value in values.items():
+        rows = rows.withColumn(name, F.explode(F.array(F.expr(value))))
+    return rows
+
+
 def rows_per_label(label: str, fields_by_label: Mapping[str, Mapping[str, str]]) -> str:
     """A generator that turns one wide row into one row per label, so that one pass serves them all."""
     entries = (record(**{label: literal(name)}, **fields) for name, fields in fields_by_label.items())

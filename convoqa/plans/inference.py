@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from convoqa.functions.expressions import literal, named
 from convoqa.models.backends import Backend, FallibleBackend
 from convoqa.models.prompts import Prompt
-from convoqa.operators.relational import counted_join, in_slices, latest_per_key, match_keys, rows_per_label, skew_join
+from convoqa.operators.relational import (
+    counted_join,
+    in_slices,
+    latest_per_key,
+    match_keys,
+    rows_per_label,
+    skew_join,
+    with_listed_values,
+)
 from convoqa.session import materialize, store
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_STORE
@@ -27,13 +35,20 @@ def run_inference(
     number to give the failures another try.
     """
     stored = StoredBackend(backend, namespace, max_attempts, pause_seconds, retry_each_run=False)
-    return stored.outcomes(stored.with_request_hash(_set_aside(requests, "content")))
+    numbered, audio = _set_aside(requests, "content")
+    return stored.outcomes(stored.with_request_hash(numbered), audio and stored.with_request_hash(audio))
 
 
-def _set_aside(rows: DataFrame, content: str) -> DataFrame:
-    """``rows`` computed and hashed once, and numbered so that they can be picked out where they lie."""
-    marks = named(content_hash=f"xxhash64({content})", row_id="monotonically_increasing_id()")
-    return store(rows.select("*", *marks), "requests")
+def _set_aside(rows: DataFrame, content: str) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` computed and hashed once, and numbered so that they can be picked out where they lie.
+
+    Audio is too much to copy. It is left out of the first result, and the second reads it from its source.
+    """
+    hashed = rows.select("*", *named(content_hash=f"xxhash64({content})"))
+    numbered = hashed.withColumn("row_id", F.monotonically_increasing_id())
+    if dict(rows.dtypes).get(content) == "binary":
+        return store(numbered.withColumn(content, F.lit(None).cast("binary")), "requests"), hashed
+    return store(numbered, "requests"), None
 
 
 @dataclass(frozen=True)
@@ -43,7 +58,8 @@ class StoredBackend(Backend):
     Requests go out in waves, and each wave is stored before the next one resends its failures. A
     request counts as new if its model, instructions or content have changed. One that is still
     unanswered gets ``max_attempts`` more tries in every run, unless ``retry_each_run`` is off.
-    What is due is worked out on hashes alone, so content is never shuffled.
+    What is due is worked out on hashes alone, so content is never shuffled. Audio is not stored
+    either, and comes back from ``ask`` as null.
     """
 
     backend: FallibleBackend
@@ -57,13 +73,13 @@ class StoredBackend(Backend):
         return self.backend.name
 
     def ask(self, rows: DataFrame, subject: str, content: str, prompts: Sequence[Prompt]) -> DataFrame:
-        numbered = _set_aside(rows, content)
+        numbered, audio = _set_aside(rows, content)
         tasks = rows_per_label("task", {prompt.task: {"instructions": prompt.wording} for prompt in prompts})
-        requests = self.with_request_hash(
-            numbered.selectExpr(f"{subject} AS subject_id", tasks, f"{content} AS content", "content_hash", "row_id")
-        )
+        request = (f"{subject} AS subject_id", tasks, f"{content} AS content", "content_hash")
+        requests = self.with_request_hash(numbered.selectExpr(*request, "row_id"))
+        outcomes = self.outcomes(requests, audio and self.with_request_hash(audio.selectExpr(*request)))
         replies = {prompt.reply_column: f"max(IF(task = {literal(prompt.task)}, reply, NULL))" for prompt in prompts}
-        answered = skew_join(requests.select("row_id", *_KEY), self.outcomes(requests), _KEY)
+        answered = skew_join(requests.select("row_id", *_KEY), outcomes, _KEY)
         pivoted = answered.groupBy("row_id").agg(*named(**replies))
         return counted_join(numbered, pivoted, "row_id", "left").selectExpr(*rows.columns, *replies)
 
@@ -75,12 +91,15 @@ class StoredBackend(Backend):
         """``requests`` with the hash under which this model's replies to them are stored."""
         return requests.selectExpr("*", f"xxhash64({literal(self.name)}, instructions, content_hash) AS request_hash")
 
-    def outcomes(self, requests: DataFrame) -> DataFrame:
-        """Sends what is due of these hashed and numbered requests, and returns the last attempt at each."""
+    def outcomes(self, requests: DataFrame, audio: DataFrame | None = None) -> DataFrame:
+        """Sends what is due of these hashed and numbered requests, and returns the last attempt at each.
+
+        If they lack their content, ``audio`` holds the same requests with it.
+        """
         distinct = materialize(requests.groupBy(*_KEY).agg(*named(row_id="min(row_id)")))
         for wave in range(self.max_attempts):
             unanswered = distinct.join(self._last_attempts(distinct), _KEY, "left").where("reply IS NULL")
-            due = unanswered.selectExpr("row_id", "task", "coalesce(attempts, 0) + 1 AS attempt")
+            due = unanswered.selectExpr("row_id", *_KEY, "coalesce(attempts, 0) + 1 AS attempt")
             if not self.retry_each_run:
                 due = due.where(f"attempt <= {self.max_attempts}")
             slices = list(in_slices(due, ["row_id", "task"]))
@@ -88,12 +107,11 @@ class StoredBackend(Backend):
                 break
             time.sleep(self.pause_seconds if wave else 0)
             for some in slices:
-                self._send(requests, some)
+                self._send(_with_content(some, requests, audio))
         return self._last_attempts(distinct)
 
-    def _send(self, requests: DataFrame, due: DataFrame) -> None:
-        nearby = requests.where(F.col("row_id").between(*due.selectExpr("min(row_id)", "max(row_id)").first()))
-        answered = self.backend.send(nearby.join(F.broadcast(due), ["row_id", "task"]))
+    def _send(self, due: DataFrame) -> None:
+        answered = self.backend.send(due)
         outcome = named(
             reply="nullif(reply, '')", error_code="IF(reply != '', NULL, coalesce(error_code, 'empty_reply'))"
         )
@@ -102,3 +120,11 @@ class StoredBackend(Backend):
     def _last_attempts(self, requests: DataFrame) -> DataFrame:
         last = latest_per_key(match_keys(self.namespace.read(REPLY_STORE), requests.select(*_KEY)), _KEY, ["attempt"])
         return last.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
+
+
+def _with_content(due: DataFrame, requests: DataFrame, audio: DataFrame | None) -> DataFrame:
+    """The requests that a slice of keys stands for, picked out where their content lies."""
+    if audio is not None:
+        return with_listed_values(audio, due.select("subject_id")).join(F.broadcast(due), _KEY)
+    nearby = requests.where(F.col("row_id").between(*due.selectExpr("min(row_id)", "max(row_id)").first()))
+    return nearby.join(F.broadcast(due.select("row_id", "task", "attempt")), ["row_id", "task"])

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from convoqa import sql_functions
 from convoqa.functions.expressions import literals, named
 from convoqa.functions.text import word_count
-from convoqa.models.backends import Backend
+from convoqa.models import sign_speech
+from convoqa.models.backends import Backend, HostedBackend
 from convoqa.operators import backlog, enrichment, profiles, recordings, transcription
 from convoqa.operators.relational import rows_per_label, union_all
 from convoqa.plans import audio_flow
 from convoqa.queries.inputs import Inputs
-from convoqa.session import fresh_folder
+from convoqa.session import fresh_folder, is_large
+from convoqa.sources.audio_files import read_audio_table
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, RUBRIC, SILVER
+from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, RUBRIC, SILVER, SPOKEN_RECORDINGS
 from convoqa.vocabulary import AUDIO_CATEGORIES
 
 
@@ -101,9 +103,9 @@ def find_audio_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcribe_audio(spark: SparkSession, data_dir: str, speech: Backend | None = None) -> DataFrame:
-    """Every recording's text from a speech model, by default the logged one, or why there is none."""
-    data = Inputs(spark, data_dir)
-    return transcription.transcribe_audio(data.read(RECORDINGS), speech or data.logged_models())
+    """Every recording's text from a speech model, by default the stand-in, or why there is none."""
+    speech = speech or HostedBackend(spark, sign_speech.connect, "sign speech", concurrency=1)
+    return transcription.transcribe_audio(Inputs(spark, data_dir).read(SPOKEN_RECORDINGS), speech)
 
 
 def transcribe_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +117,9 @@ def transcribe_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, transcribe and assess the recording of each requested speaker, by chaining SQL functions."""
     data = Inputs(spark, data_dir)
-    models, files = data.logged_models(), data.read(RECORDINGS)
+    models, files = data.logged_models(), read_audio_table(data)
     sql_functions.register(spark, [sql_functions.lookup_function(files)])
-    requested = recordings.recordings_of(recordings.find_audio_files(data.requests("speaker"), files), files)
-    sql_functions.register(spark, sql_functions.speech_functions(requested, models))
+    sql_functions.register(spark, sql_functions.speech_functions(files, models))
     sql_functions.register(spark, [sql_functions.call_record_function(models, data.rubric("audio"))])
     analyzed = spark.sql(
         """WITH found AS (SELECT request_id, find_audio_file(request_text) AS file FROM {requests}),
@@ -142,11 +143,11 @@ def sql_function_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the audio flow up, then call each of its twelve SQL functions on the stored data from a later session."""
     data, folder = Inputs(spark, data_dir), fresh_folder(spark, "answers")
     namespace, models = data.working_copy(SILVER, GOLD), data.logged_models()
-    audio_flow.set_up(namespace, data.read(RUBRIC), data.read(RECORDINGS), models, models)
+    audio_flow.set_up(namespace, data.read(RUBRIC), read_audio_table(data), models, models)
 
     later = Inputs(spark.newSession(), data_dir)
     reopened, models = Namespace(later.spark, namespace.location), later.logged_models()
-    audio_flow.register_functions(reopened, later.read(RECORDINGS), models, models)
+    audio_flow.register_functions(reopened, read_audio_table(later), models, models)
     _function_answers(later).write.parquet(folder)
     return spark.read.parquet(folder)
 
@@ -161,6 +162,9 @@ def _function_answers(data: Inputs) -> DataFrame:
 
     sql = data.spark.sql
     heard = sql("SELECT file_path AS wav, transcribe_audio(file_path) AS words FROM find_all_audio_files()")
+    encoded = sql("SELECT file_path, read_audio_base64(file_path) AS audio_base64 FROM find_all_audio_files()")
+    if is_large(data.read(RECORDINGS)):
+        encoded = sql("FROM read_all_audio_base64()")
     listed = sql("SELECT coalesce(max(total_files), 0) AS total_files FROM find_all_audio_files()")
     untranscribed, unassessed = sql("FROM process_all_audio_to_silver()"), sql("FROM enrich_silver_to_gold()")
     return union_all(
@@ -171,8 +175,8 @@ def _function_answers(data: Inputs) -> DataFrame:
                 "wav",
                 transcribe_audio="words",
                 transcribe_and_save_to_silver="transcribe_and_save_to_silver(wav).word_count",
-                read_audio_base64="read_audio_base64(wav)",
             ),
+            answers(encoded, "file_path", read_audio_base64="audio_base64"),
             answers(
                 heard.where("words IS NOT NULL"),
                 "wav",

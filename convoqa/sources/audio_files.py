@@ -1,15 +1,20 @@
-"""Folders of WAV files, read in the layout of the ``recordings`` table."""
+"""Folders of WAV files and tables of audio, read so that a task can also fetch a single recording by itself."""
 
+from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoqa.functions import paths
 from convoqa.sources import storage
-from convoqa.sources.folder import ANY_FILE_AGE
+from convoqa.sources.folder import ANY_FILE_AGE, DataFolder
+from convoqa.sources.tables import RECORDINGS, Table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,6 +37,41 @@ def stream_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_recordings(reader.options(maxFileAge=ANY_FILE_AGE, **_WAV_FILES).load(folder), folder)
 
 
+def read_audio_table(data: DataFolder, table: Table = RECORDINGS) -> DataFrame:
+    """A stored table of recordings, with a ``row_uri`` for ``row_reader`` where tasks can open its files themselves."""
+    rows = data.read(table)
+    if not _can_open(storage.qualified(data.spark, data.path(table))):
+        return rows
+    return rows.selectExpr("*", "concat(_metadata.file_path, '#', _metadata.row_index) AS row_uri")
+
+
+def row_reader():
+    """A function from a ``row_uri`` to that row's audio. It reads one row group, and keeps the last one read."""
+
+    def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=16)
+        def opened(uri: str) -> tuple[pq.ParquetFile, np.ndarray]:
+            file_system, path = FileSystem.from_uri(uri)
+            file = pq.ParquetFile(path, filesystem=file_system)
+            return file, np.cumsum([0, *(file.metadata.row_group(n).num_rows for n in range(file.num_row_groups))])
+
+        @lru_cache(maxsize=1)
+        def contents(uri: str, group: int) -> pa.ChunkedArray:
+            return opened(uri)[0].read_row_group(group, ["file_content"])[0]
+
+        def read(row_uri: str) -> bytes | None:
+            uri, _, row = row_uri.rpartition("#")
+            firsts = opened(uri)[1]
+            group = int(np.searchsorted(firsts, int(row), "right")) - 1
+            return contents(uri, group)[int(row) - firsts[group]].as_py()
+
+        for uris in batches:
+            found = {uri: read(uri) for uri in sorted(uris.drop_null().to_pylist(), key=lambda uri: (len(uri), uri))}
+            yield pa.array([found.get(uri) for uri in uris.to_pylist()], pa.binary())
+
+    return F.arrow_udf(read_all, "binary").asNondeterministic()
+
+
 def file_reader(first_bytes: int | None = None):
     """A function from a ``file_uri`` to the file's content, or to only its first bytes; null if it is gone.
 

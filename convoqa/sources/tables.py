@@ -193,8 +193,15 @@ JUDGE_PROMPTS = Table(
     "judge_prompt_versions",
     "Each version of the judge's instructions and its accuracy",
     "gold",
-    """version int, revised_on date, corrections bigint, instructions string, graded_by string,
-    total_evaluated bigint, mean_absolute_error double, pct_within_1_point double, pct_exact_match double""",
+    """version int, revised_at timestamp, golden_calls bigint, corrections bigint, compared bigint, accuracy double,
+    previous_accuracy double, quality_gate string, instructions string, graded_by string""",
+)
+JUDGE_PROMPT_VERDICTS = Table(
+    "judge_prompt_verdicts",
+    "The golden set as graded under each version of the instructions, and under the one before",
+    "gold",
+    "interaction_id string, human_score int, previous_score int, judge_score int, version int",
+    partition_by=("version",),
 )
 
 # The audio flow.
@@ -205,6 +212,7 @@ RECORDINGS = Table(
     "bronze",
     "source_path string, modified_time timestamp, file_size_bytes bigint, file_content binary",
 )
+SPOKEN_RECORDINGS = replace(RECORDINGS, name="spoken_recordings", comment="Recordings whose audio is complete")
 AUDIO_FILES = Table(
     "bronze_audio_files",
     "One row per audio file that has arrived",
@@ -261,6 +269,8 @@ SEARCH_INDEX = Table(
     partition_by=("evaluation_month",),
     partition_as=utc_month("evaluated_at"),
 )
+CALL_TOPICS = Table("call_topics", "The learned topics of each transcribed recording")
+TOPICS = Table("topics", "Each learned topic with its number of recordings")
 CHECK_LOG = Table(
     "check_results",
     "Every result of every data check",

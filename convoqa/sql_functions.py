@@ -22,7 +22,7 @@ from convoqa.operators import backlog, enrichment, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
 from convoqa.session import temporary_view
-from convoqa.sources.audio_files import file_reader
+from convoqa.sources.audio_files import file_reader, row_reader
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import GOLD, SILVER
 from convoqa.vocabulary import AUDIO_CRITERIA, SUMMARY_WORDS
@@ -115,7 +115,9 @@ def scoring_skill(cues: DataFrame, rubric: Rubric) -> SqlFunction:
     )
 
 
-def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
+def text_functions(
+    cues: DataFrame, rubric: Rubric, similarity: text.Similarity = text.word_overlap
+) -> list[SqlFunction]:
     """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking."""
     lexicon = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values()))
     label_hits, matters = lexicon.hits("body"), f"{lexicon.hits('body', *TOPICAL_TASKS)}.phrase"
@@ -133,8 +135,8 @@ def text_functions(cues: DataFrame, rubric: Rubric) -> list[SqlFunction]:
         SqlFunction(
             "ai_similarity",
             "one string, other string",
-            text.word_overlap("one", "other"),
-            "How many of their words two texts share, from 0 to 1",
+            similarity("one", "other"),
+            "How alike two texts are, from 0 to 1",
         ),
         lexicon.function(
             "ai_summarize",
@@ -232,14 +234,15 @@ def lookup_function(recordings: DataFrame) -> SqlFunction:
 def speech_functions(recordings: DataFrame, speech: Backend) -> list[SqlFunction]:
     """``read_audio`` and ``transcribe_audio``, which take the path of a recording.
 
-    In a folder, they open just that file. A table of audio is joined instead, so narrow a large one
-    with ``recordings_of`` first.
+    For the recordings of ``read_audio_folder`` and ``read_audio_table``, only the place of the audio is
+    looked up, and the task then opens that file or row group. Any other DataFrame is merge-joined.
     """
     listing = temporary_view(files.all_files(recordings))
-    content = f"(SELECT file_content FROM {listing} WHERE file_path = path)"
-    if "file_uri" in recordings.columns:
-        recordings.sparkSession.udf.register(f"{listing}_content", file_reader())
-        content = f"{listing}_content((SELECT max(file_uri) FROM {listing} WHERE file_path = path))"
+    content = f"(SELECT /*+ MERGE */ max(file_content) FROM {listing} WHERE file_path = path)"
+    for place, reader in {"file_uri": file_reader, "row_uri": row_reader}.items():
+        if place in recordings.columns:
+            recordings.sparkSession.udf.register(f"{listing}_content", reader())
+            content = f"{listing}_content((SELECT max({place}) FROM {listing} WHERE file_path = path))"
     return [
         SqlFunction("read_audio", "path string", content, "A recording's bytes; null if there is no such file"),
         SqlFunction(
@@ -286,13 +289,23 @@ def question_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
 
 
 def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubric: Rubric) -> list[SqlFunction]:
-    """All functions that find, read, transcribe and assess recordings."""
+    """All functions that find, read, transcribe and assess recordings.
+
+    ``read_all_audio_base64`` and ``transcribe_all_audio`` work where the audio is scanned,
+    which for many files beats fetching it path by path.
+    """
+    wavs = temporary_view(files.wav_files(recordings))
+    encoded = f"SELECT file_path, {wav.base64_text('file_content')} AS audio_base64 FROM {wavs}"
+    said = speech.reply(prompts.SPEECH, "file_path", "file_content")
+    heard = f"SELECT file_path, {said} AS transcription FROM {wavs}"
     return [
         lookup_function(recordings),
         *speech_functions(recordings, speech),
         call_record_function(model, rubric),
         *question_functions(model, rubric),
         _table_function("find_all_audio_files", f"TABLE {temporary_view(files.manifest(recordings))}", "All WAV files"),
+        _table_function("read_all_audio_base64", encoded, "Every WAV file as base64"),
+        _table_function("transcribe_all_audio", heard, "What is said in every WAV file"),
         SqlFunction("read_audio_base64", "path string", wav.base64_text("read_audio(path)"), "A recording as base64"),
         SqlFunction(
             "transcribe_with_metadata",

@@ -16,6 +16,7 @@ INPUT_TABLES = (
     tables.LINES,
     tables.INTERACTIONS,
     tables.RECORDINGS,
+    tables.SPOKEN_RECORDINGS,
     tables.REPLY_LOG,
     tables.REVIEWS,
     tables.SCORECARD,

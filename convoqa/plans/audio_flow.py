@@ -141,7 +141,8 @@ def _transcribe_batch(
     """The silver rows that one run adds, and the number of files that it took on."""
     bronze, silver = (_among(namespace.read(table), only) for table in (BRONZE, SILVER))
     attempts = namespace.read(TRANSCRIPTION_LOG)
-    rejects = attempts.where("outcome != 'transcribed'").groupBy("file_path").agg(*named(rejections="count(*)"))
+    failures = _among(attempts.where("outcome != 'transcribed'"), only)
+    rejects = failures.groupBy("file_path").agg(*named(rejections="count(*)"))
     pending = skew_join(files.not_yet_in(bronze, silver), rejects, "file_path", "left").fillna({"rejections": 0})
     if max_attempts is not None:
         pending = pending.where(f"rejections < {max_attempts}")
@@ -176,11 +177,11 @@ def enrich_pending(
     A transcript whose rubric reply is missing or unreadable is stored with scores of 0, which lower
     every mean. Without ``keep_unreadable`` it stays pending for the next run instead.
     """
-    pending = enrichment.pending_enrichment(_among(namespace.read(SILVER), only), namespace.read(GOLD))
+    pending = enrichment.pending_enrichment(*(_among(namespace.read(table), only) for table in (SILVER, GOLD)))
     if limit is not None:
         pending = match_keys(pending, transcription.next_batch(pending, limit).select("file_path"))
     rubric = Rubric.load(namespace.read(RUBRIC), "audio")
-    new_rows = materialize(enrichment.assess_transcripts(pending, namespace.read(BRONZE), rubric, model))
+    new_rows = materialize(enrichment.assess_transcripts(materialize(pending), namespace.read(BRONZE), rubric, model))
     if not keep_unreadable:
         new_rows = new_rows.where("parse_ok")
     namespace.append(GOLD, new_rows)

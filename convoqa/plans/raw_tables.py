@@ -23,7 +23,7 @@ _ESSENTIAL_COLUMNS = {
 
 
 class MisshapenExport(Exception):
-    """An export has rows, but none of them has a value for a column that stitching needs."""
+    """An export has rows, but none of them has a field that stitching needs."""
 
 
 def load_raw_exports(namespace: Namespace, lines_folder: str, interactions_folder: str) -> DataFrame:
@@ -42,9 +42,12 @@ def _checked_draft(namespace: Namespace, table: Table, folder: str) -> Draft:
     export = read_export(namespace.spark, folder, table)
     draft = namespace.draft(table, export, rows="count(*)", **{name: f"count({name})" for name in essential})
     filled = draft.measures
-    absent = [name for name in essential if filled["rows"] and not filled[name]]
-    if absent:
-        raise MisshapenExport(f"The export for {table.name} has no values for: {', '.join(absent)}.")
+    if empty := [name for name in essential if filled["rows"] and not filled[name]]:
+        fields = (f"any(array_contains(json_object_keys(value), '{name}')) AS {name}" for name in empty)
+        present = namespace.spark.read.text(folder).selectExpr(*fields).first()
+        if absent := [name for name in empty if not present[name]]:
+            raise MisshapenExport(f"The export for {table.name} has no values for: {', '.join(absent)}.")
+        log.warning("In the export for %s, these are null throughout: %s.", table.name, ", ".join(empty))
     without_id = filled["rows"] - filled[essential[0]]
     log.info("Read %d rows for %s; %d have no id.", filled["rows"], table.name, without_id)
     return draft

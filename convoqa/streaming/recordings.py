@@ -64,8 +64,9 @@ def progress_since(namespace: Namespace, earlier: DataFolder) -> DataFrame:
     for depth, (table, shown) in enumerate(_SHOWN.items()):
         rows = namespace.read(table)
         marks.append(rows.selectExpr("file_path", f"'{table.layer}' AS layer", f"{depth} AS depth"))
-        marks.append(not_yet_in(rows, earlier.read(table)).selectExpr("file_path", f"{depth} AS added_at", *shown))
-        figures[f"{table.layer}_added"] = f"count_if(added_at = {depth})"
+        marks.append(earlier.read(table).selectExpr("file_path", f"{depth} AS earlier_depth"))
+        marks.append(not_yet_in(rows, earlier.read(table)).select("file_path", *shown))
+        figures[f"{table.layer}_added"] = f"count_if(depth = {depth}) - count_if(earlier_depth = {depth})"
     figures |= {name: f"max({name})" for shown in _SHOWN.values() for name in shown}
     per_file = union_all(marks).groupBy("file_path").agg(*named(**figures, catalogued="any(catalogued)"))
     return per_file.where("catalogued").drop("catalogued")

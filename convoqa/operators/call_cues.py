@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from convoqa.functions import judgements
 from convoqa.functions.expressions import literal, named
 from convoqa.functions.numbers import half_up
-from convoqa.functions.text import word_overlap
+from convoqa.functions.text import Similarity, word_overlap
 from convoqa.functions.transcript import AGENT, CALLER
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
-from convoqa.operators.relational import rows_per_label
+from convoqa.operators.relational import rows_per_label, skew_join
 from convoqa.vocabulary import TRANSCRIPT_CRITERIA, score_columns
 
 # Each label column of a call, with its cue task and the label of a call in which no cue is heard.
@@ -137,11 +137,11 @@ def script_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def adherence(scripts: Lexicon, greeting: str, closing: str) -> dict[str, str]:
+def adherence(scripts: Lexicon, greeting: str, closing: str, similarity: Similarity = word_overlap) -> dict[str, str]:
     """Expressions for how closely a spoken greeting and closing follow their scripts, from 0 to 1."""
     expected = scripts.first_phrases("script")
     return {
-        f"{part}_adherence": half_up(word_overlap(spoken, literal(expected.get(part, ""))), 3)
+        f"{part}_adherence": half_up(similarity(spoken, literal(expected.get(part, ""))), 3)
         for part, spoken in (("greeting", greeting), ("closing", closing))
     }
 
@@ -150,3 +150,16 @@ def script_adherence(lines: DataFrame, cues: DataFrame) -> DataFrame:
     """``script_lines``, with how closely each follows its script."""
     scores = adherence(Lexicon(cues, "script"), "actual_greeting", "actual_closing")
     return script_lines(lines).select("*", *named(**scores))
+
+
+def line_adherence(lines: DataFrame, cues: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct agent line with its similarity to both scripts, and whether it opens or closes its call."""
+    spoken = lines.where(f"{_AGENT_TEXT} IS NOT NULL").select("interaction_id", "line_num", "transcribed_text")
+    line = "struct(line_num, transcribed_text)"
+    ends = spoken.groupBy("interaction_id").agg(*named(opening=f"min({line})", closing=f"max({line})"))
+    scores = adherence(Lexicon(cues, "script"), "transcribed_text", "transcribed_text", similarity)
+    return skew_join(spoken.distinct(), ends, "interaction_id").select(
+        *spoken.columns,
+        *named(is_greeting=f"{line} = opening", is_closing=f"{line} = closing"),
+        *named(**{name.replace("adherence", "similarity"): score for name, score in scores.items()}),
+    )

@@ -9,7 +9,7 @@ from convoqa.functions import judgements, replies
 from convoqa.functions.expressions import literal, literals, named
 from convoqa.functions.numbers import half_up, on_scale
 from convoqa.functions.strict_json import json_object
-from convoqa.functions.text import first_match, shortened
+from convoqa.functions.text import Similarity, first_match, shortened, word_overlap
 from convoqa.functions.transcript import AGENT, turns
 from convoqa.models import prompts
 from convoqa.models.backends import Backend
@@ -80,11 +80,13 @@ def score_conversations(conversations: DataFrame, rubric: Rubric, scorer: Backen
     return parse_scorecards(answered, prompt.reply_column)
 
 
-def describe_conversations(conversations: DataFrame, cues: DataFrame, annotator: Backend | None = None) -> DataFrame:
+def describe_conversations(
+    conversations: DataFrame, cues: DataFrame, annotator: Backend | None = None, similarity: Similarity = word_overlap
+) -> DataFrame:
     """``conversations`` with sentiment, three labels, script adherence, a summary and redacted text.
 
     All come from cue phrases. Given an ``annotator``, its usable answers replace the labels, the
-    summary and the redaction.
+    summary and the redaction. For adherence by meaning, pass the ``similarity`` of ``WordVectors``.
     """
     lexicon = Lexicon(cues, "sentiment", "script", *(task for task, _ in CALL_LABELS.values()))
 
@@ -98,7 +100,7 @@ def describe_conversations(conversations: DataFrame, cues: DataFrame, annotator:
     findings = named(
         sentiment=judgements.sentiment_label(hit_count("sentiment", "Positive"), hit_count("sentiment", "Negative")),
         **labels,
-        **adherence(lexicon, "try_element_at(agent_turns, 1)", "try_element_at(agent_turns, -1)"),
+        **adherence(lexicon, "try_element_at(agent_turns, 1)", "try_element_at(agent_turns, -1)", similarity),
         matters=f"array_join(array_distinct({judgements.hits_of('hits', 'category')}.phrase), ', ')",
     )
     summary = """concat(call_category, ', ', replace(disposition, '_', ' '), '; caller ', lower(sentiment), '.',
@@ -135,10 +137,15 @@ def _annotated(described: DataFrame, lexicon: Lexicon, annotator: Backend) -> Da
 
 
 def build_scorecard(
-    conversations: DataFrame, rubric: Rubric, cues: DataFrame, scorer: Backend, annotator: Backend | None = None
+    conversations: DataFrame,
+    rubric: Rubric,
+    cues: DataFrame,
+    scorer: Backend,
+    annotator: Backend | None = None,
+    similarity: Similarity = word_overlap,
 ) -> DataFrame:
     """The rows of the gold scorecard: every answered conversation, scored and described."""
-    described = describe_conversations(score_conversations(conversations, rubric, scorer), cues, annotator)
+    described = describe_conversations(score_conversations(conversations, rubric, scorer), cues, annotator, similarity)
     duration = F.expr(f"cast({first_match('transcript_duration', r'\A(\d{1,9})\z')} AS int)")
     stamped = described.withColumns({"call_duration_seconds": duration, "evaluated_at": F.current_timestamp()})
     return stamped.selectExpr(*SCORECARD.columns)

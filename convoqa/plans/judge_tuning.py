@@ -1,25 +1,24 @@
 """Improving the judge from supervisors' corrections: calibrating its scale and revising its instructions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import named
+from convoqa.functions.expressions import literal, named
 from convoqa.functions.replies import verdict_score
 from convoqa.functions.times import utc_date
 from convoqa.learning.judge_calibration import calibrate, logged_verdicts
-from convoqa.learning.text_models import is_held_out
 from convoqa.models.backends import Backend
 from convoqa.models.prompts import JUDGE, Prompt
-from convoqa.operators.agreement import agreement_figures, human_scores
-from convoqa.operators.relational import latest_per_key, skew_join, union_all
+from convoqa.operators.agreement import MIN_AGREEMENT_PERCENT, agrees_enough, human_scores
+from convoqa.operators.relational import latest_per_key, match_keys
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import JUDGE_CALIBRATION, JUDGE_PROMPTS
+from convoqa.sources.tables import JUDGE_CALIBRATION, JUDGE_PROMPT_VERDICTS, JUDGE_PROMPTS
 
-# Fewer corrections of a verdict than this are no ground for changing the instructions.
+# Fewer corrections of a verdict than this are no ground for a rule.
 MIN_CORRECTIONS = 5
 
 _CORRECTION = "Where you would answer {}, answer {}."
@@ -37,13 +36,6 @@ def store_calibration(namespace: Namespace, judged: DataFrame, reviews: DataFram
     return namespace.read(JUDGE_CALIBRATION)
 
 
-def revised_prompt(corrections: Mapping[int, int]) -> Prompt:
-    """The judge's instructions, extended by what supervisors made of each of its verdicts."""
-    rules = [_CORRECTION.format(given, due) for given, due in sorted(corrections.items()) if given != due]
-    preface = ["Supervisors have corrected your earlier ratings."] if rules else []
-    return Prompt(JUDGE.task, "\n".join([JUDGE.instructions, *preface, *rules]))
-
-
 def current_prompt(namespace: Namespace) -> Prompt:
     """The latest stored version of the judge's instructions, or else the default ones."""
     versions = namespace.find(JUDGE_PROMPTS)
@@ -52,53 +44,84 @@ def current_prompt(namespace: Namespace) -> Prompt:
 
 
 def monthly_schedule(reviews: DataFrame) -> list[date]:
-    """The first day of the first month with reviews, and of the month after each month with reviews."""
-    months = reviews.selectExpr(f"collect_set(trunc({utc_date('reviewed_at')}, 'month')) AS months")
-    days = "array_compact(array_append(transform(months, month -> add_months(month, 1)), array_min(months)))"
-    return sorted(months.selectExpr(days).first()[0])
+    """The first day of the month after each month with reviews."""
+    return sorted(reviews.selectExpr(f"collect_set(last_day({utc_date('reviewed_at')}) + 1)").first()[0])
 
 
 def revise_judge_prompt(
     namespace: Namespace, scorecard: DataFrame, reviews: DataFrame, judge: Backend, schedule: Sequence[date]
 ) -> DataFrame:
-    """Add a version of the instructions for each day of ``schedule`` that has none, and return all versions.
+    """Add a version of the instructions for each day of ``schedule`` after the last revision, and return all versions.
 
-    A version learns from the corrections made before its day. The judge then grades again, under those
-    instructions, a quarter of the reviewed calls that no version learns from. ``graded_by`` names the
-    backend, and so tells a live measurement from a back-test on a log.
+    A version's golden set is the calls reviewed before its day began. Where the judge, under the
+    previous version, differs from the supervisor, that is a correction, and the corrections extend
+    the previous text. Both versions are then compared on the calls that have a verdict under each.
+    ``graded_by`` names the backend, and so tells a live measurement from a back-test on a log.
     """
-    transcripts = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
-    reviewed = skew_join(transcripts, human_scores(reviews), "interaction_id")
-    golden = materialize(latest_per_key(reviewed, ["interaction_id"], ["evaluated_at"]))
-    held_out = is_held_out("interaction_id")
-    first_verdicts = materialize(_grade(golden.where(f"NOT {held_out}"), judge, JUDGE).drop("human_score"))
-
-    def version(number: int, day: date) -> DataFrame:
-        prompt, corrections = _learn_prompt(first_verdicts, reviews.where(f"{utc_date('reviewed_at')} < DATE '{day}'"))
-        facts = {"version": number, "revised_on": day, "corrections": corrections, "instructions": prompt.instructions}
-        accuracy = _accuracy(_grade(golden.where(held_out), judge, prompt._replace(version=number)))
-        return accuracy.withColumns({name: F.lit(value) for name, value in (facts | {"graded_by": judge.name}).items()})
-
-    done = namespace.read(JUDGE_PROMPTS).selectExpr("collect_set(revised_on)").first()[0]
-    versions = [version(number, day) for number, day in enumerate(sorted(set(schedule) - set(done)), len(done))]
-    if versions:
-        namespace.append(JUDGE_PROMPTS, union_all(versions))
+    last = namespace.read(JUDGE_PROMPTS).selectExpr(utc_date("max(revised_at)")).first()[0] or date.min
+    if days := sorted(day for day in set(schedule) if day > last):
+        calls = scorecard.select("interaction_id", "full_transcript", "call_summary", "evaluated_at")
+        calls = match_keys(calls, reviews.select("interaction_id"))
+        reviewed = latest_per_key(calls, ["interaction_id"], ["evaluated_at"])
+        reviewed, prompt = materialize(reviewed), current_prompt(namespace)
+        for day in days:
+            midnight = f"TIMESTAMP '{day} 00:00:00Z'"
+            golden = reviewed.join(human_scores(reviews.where(f"reviewed_at < {midnight}")), "interaction_id")
+            prompt = _add_version(namespace, golden, judge, prompt, midnight)
     return namespace.read(JUDGE_PROMPTS).orderBy("version")
 
 
-def _learn_prompt(verdicts: DataFrame, reviews: DataFrame) -> tuple[Prompt, int]:
-    """The instructions that ``reviews`` call for, and the number of corrections behind them."""
-    scale = calibrate(verdicts.selectExpr("*", "'judge' AS model_name"), reviews).collect()
-    deserved = {row.judge_score: int(row.calibrated_score + 0.5) for row in scale if row.pairs >= MIN_CORRECTIONS}
-    return revised_prompt(deserved), sum(row.pairs for row in scale)
-
-
-def _grade(calls: DataFrame, judge: Backend, prompt: Prompt) -> DataFrame:
+def _add_version(namespace: Namespace, golden: DataFrame, judge: Backend, previous: Prompt, revised_at: str) -> Prompt:
+    golden = golden.withColumn("human_score", F.round("human_score").cast("int"))
+    before = materialize(_graded(golden, judge, previous, "previous_score"))
+    prompt = revised_prompt(previous, before)
+    after = _graded(before, judge, prompt, "judge_score").withColumn("version", F.lit(prompt.version))
+    namespace.overwrite_partitions(JUDGE_PROMPT_VERDICTS, after)
+
+    compared = "count(previous_score + judge_score)"
+    agreeing, agreed = (
+        f"count_if(abs({verdict} - human_score) <= 1 AND previous_score + judge_score IS NOT NULL)"
+        for verdict in ("judge_score", "previous_score")
+    )
+    figures = named(
+        version=str(prompt.version),
+        revised_at=revised_at,
+        golden_calls="count(*)",
+        corrections="count_if(previous_score != human_score)",
+        compared=compared,
+        accuracy=f"try_divide({agreeing}, {compared})",
+        previous_accuracy=f"try_divide({agreed}, {compared})",
+        quality_gate=f"IF({agrees_enough(agreeing, compared, MIN_AGREEMENT_PERCENT)}, 'PASS', 'FAIL')",
+        instructions=literal(prompt.instructions),
+        graded_by=literal(judge.name),
+    )
+    verdicts = namespace.read(JUDGE_PROMPT_VERDICTS).where(f"version = {prompt.version}").drop("version")
+    namespace.append(JUDGE_PROMPTS, verdicts.agg(*figures))
+    return prompt
+
+
+def revised_prompt(previous: Prompt, graded: DataFrame) -> Prompt:
+    """The next version after calls were ``graded`` with a ``previous_score``; the same text if none was corrected.
+
+    It gains a rule for each verdict that supervisors keep moving, and the call that they moved the most.
+    """
+    gap = "struct(abs(human_score - previous_score) AS gap, interaction_id, previous_score, human_score, call_summary)"
+    figures = named(corrections="count_if(previous_score != human_score)", due="int(round(avg(human_score)))")
+    by_verdict = graded.dropna(subset="previous_score").groupBy("previous_score")
+    scale = sorted(by_verdict.agg(*figures, *named(worst=f"max({gap})")).collect())
+    lines = [previous.instructions]
+    if any(verdict.corrections for verdict in scale):
+        _, call, given, due, summary = max((verdict.worst for verdict in scale), key=lambda worst: worst[:2])
+        lines.append(f"Revision {previous.version + 1}. Supervisors corrected ratings that followed the text above.")
+        lines += (
+            _CORRECTION.format(verdict.previous_score, verdict.due)
+            for verdict in scale
+            if verdict.corrections >= MIN_CORRECTIONS and verdict.due != verdict.previous_score
+        )
+        lines.append(f"Call {call} was rated {given} and deserved {due}. {summary or ''}".strip())
+    return Prompt(JUDGE.task, "\n".join(lines), previous.version + 1)
+
+
+def _graded(calls: DataFrame, judge: Backend, prompt: Prompt, into: str) -> DataFrame:
     asked = judge.ask(calls, "interaction_id", "full_transcript", [prompt])
-    graded = asked.selectExpr("interaction_id", f"{verdict_score(prompt.reply_column)} AS judge_score", "human_score")
-    return graded.where("judge_score IS NOT NULL")
-
-
-def _accuracy(graded: DataFrame) -> DataFrame:
-    pairs = graded.selectExpr("judge_score AS qa_score", "round(human_score) AS human_score")
-    return pairs.agg(*named(**agreement_figures("human_score")))
+    return asked.selectExpr(*calls.columns, f"{verdict_score(prompt.reply_column)} AS {into}")

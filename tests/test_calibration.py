@@ -1,10 +1,11 @@
 """The gate, the metrics history and the golden set. All calls, verdicts and reviews are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
 
-from convoqa.models.backends import HostedBackend, ReplayBackend, TrialReplay
+from convoqa.models.backends import HostedBackend, ReplayBackend
 from convoqa.operators import agreement, scorers
 from convoqa.plans import calibration, dashboards, judge_tuning, settling
 from convoqa.plans.golden_set import merge_corrections
@@ -155,18 +156,42 @@ def test_the_golden_set_keeps_the_latest_approved_review_whatever_the_upload_ord
     assert namespace.read(REVIEW_TRAIL).count() == 4
 
 
-def test_each_version_of_the_instructions_is_measured_by_what_the_judge_then_answered(spark, namespace):
-    calls = [f"call-{number}" for number in range(40)]
-    scorecard = frame(spark, SCORECARD, [{"interaction_id": call} for call in calls])
-    reviews = frame(spark, REVIEWS, [review(call, 4.0, reviewed_at=at("2025-10-20")) for call in calls])
-    trials = [{"interaction_id": call, "prompt_version": n, "reply": "23"[n]} for call in calls for n in (0, 1)]
-    judge = TrialReplay.of_judge(frame(spark, tables.JUDGE_TRIALS, trials))
-    schedule = judge_tuning.monthly_schedule(reviews)
-    for _ in range(2):
-        before, after = judge_tuning.revise_judge_prompt(namespace, scorecard, reviews, judge, schedule).collect()
-
-    assert schedule == [date(2025, 10, 1), date(2025, 11, 1)]
-    assert (before.corrections, before.mean_absolute_error, after.mean_absolute_error) == (0, 2, 1)
-    assert (after.version, after.graded_by) == (1, "replayed trials")
-    assert after.corrections + after.total_evaluated == len(calls)
-    assert after.instructions.endswith("Where you would answer 2, answer 4.")
+def test_each_version_learns_from_its_predecessors_mistakes_and_never_from_later_reviews(spark, namespace):
+    def obedient(request):
+        verdict = request.content
+        for revision in request.instructions.split("Revision"):
+            verdict = dict(re.findall(r"would answer (.), answer (.)", revision)).get(verdict, verdict)
+        return verdict
+
+    # Each transcript is the verdict that the judge gives it unless it is told otherwise.
+    months = {"2025-10-31 23:59:59": ("2", 4.0), "2025-11-01": ("1", 2.5)}
+    calls = [(f"{first}-{n}", first, due, time) for time, (first, due) in months.items() for n in range(6)]
+    scorecard = frame(spark, SCORECARD, [{"interaction_id": call[0], "full_transcript": call[1]} for call in calls])
+    reviews = frame(spark, REVIEWS, [review(call, due, reviewed_at=at(time)) for call, _, due, time in calls])
+    judge, schedule = HostedBackend(spark, lambda: obedient), judge_tuning.monthly_schedule(reviews)
+    assert schedule == [date(2025, 11, 1), date(2025, 12, 1)]
+    for days in (schedule[:1], [*schedule, date(2026, 1, 1)], schedule):
+        versions = judge_tuning.revise_judge_prompt(namespace, scorecard, reviews, judge, days)
+
+    assert values(versions, "version", "golden_calls", "corrections", "previous_accuracy", "accuracy") == [
+        (1, 6, 6, 0, 1),
+        (2, 12, 6, 0.5, 1),
+        (3, 12, 0, 1, 1),
+    ]
+    first, second, third = (row.instructions for row in versions.collect())
+    assert "Call 2-5" in first and "answer 1" not in first
+    assert second.startswith(first) and "Call 1-5" in second and third == second
+    assert namespace.read(tables.JUDGE_PROMPT_VERDICTS).count() == 30
+
+
+def test_a_calibration_changes_which_calls_are_queued(spark, namespace):
+    log = frame(spark, REPLY_LOG, [reply(call, "judge", "2") for call in ("reviewed", "good", "poor")])
+    calls = [{"interaction_id": "good", "overall_qa_score": 4.0}, {"interaction_id": "poor", "overall_qa_score": 2.0}]
+
+    def priorities():
+        verdicts = calibration.judge_scorecard(namespace, frame(spark, SCORECARD, calls), ReplayBackend(log))
+        return values(agreement.calibrated_routing(verdicts), "interaction_id", "calibrated_score", "review_priority")
+
+    assert priorities() == [("good", 2, "HIGH"), ("poor", 2, "NONE")]
+    judge_tuning.recalibrate_judge(namespace, log, frame(spark, REVIEWS, [review("reviewed", 3.5)]))
+    assert priorities() == [("good", 3.5, "NONE"), ("poor", 3.5, "HIGH")]

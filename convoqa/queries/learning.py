@@ -1,15 +1,39 @@
-"""Queries that learn from earlier labels and from supervisors' reviews."""
+"""Queries that learn from the calls themselves, from earlier labels and from supervisors' reviews."""
+
+import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convoqa.learning import clustering, rubric_weights, text_models
+from convoqa.learning import clustering, name_tagger, rubric_weights, text_models, topics
+from convoqa.learning.word_vectors import WordVectors
 from convoqa.models.backends import TrialReplay
+from convoqa.operators.call_cues import line_adherence
 from convoqa.operators.transcription import current_transcriptions
 from convoqa.plans import judge_tuning
 from convoqa.queries.inputs import Inputs
-from convoqa.session import fresh_folder
+from convoqa.session import fresh_folder, materialize, spread
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import GOLD, JUDGE_TRIALS, REPLY_LOG, REVIEWS, SCORECARD, SILVER
+from convoqa.sources.tables import (
+    CALL_TOPICS,
+    CUES,
+    GOLD,
+    JUDGE_TRIALS,
+    LINES,
+    REPLY_LOG,
+    REVIEWS,
+    SCORECARD,
+    SILVER,
+    TOPICS,
+)
+
+log = logging.getLogger(__name__)
+
+# The days on which the versions in the log of the judge's trials took effect.
+LOGGED_REVISIONS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1))
+
+# A quarter of all names, which the tagger must find without having seen them.
+_IS_WITHHELD = "md5(lower({})) < '4'"
 
 
 def learn_call_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +68,45 @@ def revise_judge_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judge's instructions as revised month by month from corrections, back-tested on its logged trials."""
     data = Inputs(spark, data_dir)
     reviews, judge = data.read(REVIEWS), TrialReplay.of_judge(data.read(JUDGE_TRIALS))
-    schedule = judge_tuning.monthly_schedule(reviews)
-    return judge_tuning.revise_judge_prompt(Namespace.scratch(spark), data.read(SCORECARD), reviews, judge, schedule)
+    namespace, scorecard = Namespace.scratch(spark), data.read(SCORECARD)
+    versions = judge_tuning.revise_judge_prompt(namespace, scorecard, reviews, judge, LOGGED_REVISIONS)
+    return versions.withColumnRenamed("version", "prompt_version").drop("graded_by")
 
 
 def cluster_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcribed recording in one of eight themes, by its wording."""
     return clustering.cluster_calls(current_transcriptions(Inputs(spark, data_dir).read(SILVER)))
+
+
+def learn_name_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its names masked by a tagger, from which a quarter of the names and their lines were withheld."""
+    data, text = Inputs(spark, data_dir), "transcribed_text"
+    cues, withheld = data.read(CUES), _IS_WITHHELD.format("phrase")
+    lines = data.read_spread(LINES).select("interaction_id", "line_num", text)
+    marked = name_tagger.with_listed(lines, text, cues.where(withheld))
+    lines = materialize(marked.selectExpr(*lines.columns, "array_contains(listed, true) AS held_out"))
+    training, listed = lines.where("NOT held_out"), cues.where(f"NOT {withheld}")
+    tagger = name_tagger.NameTagger.train(training, text, listed, fresh_folder(spark, "model"))
+
+    masked = materialize(tagger.mask(lines, text))
+    quality = name_tagger.masking_quality(masked.where("held_out"), text, cues, _IS_WITHHELD.format("word"))
+    log.info("On the held-out lines, recall of withheld names is %s and precision %s.", *quality.first())
+    return masked.selectExpr("interaction_id", "line_num", "held_out", "masked_text", "size(masked_words) AS masks")
+
+
+def learn_script_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agent line's likeness in meaning to the greeting and closing scripts, by word vectors from all lines."""
+    data = Inputs(spark, data_dir)
+    vectors = WordVectors.train(data.read(LINES), "transcribed_text", fresh_folder(spark, "model"))
+    return line_adherence(data.read(LINES), data.read(CUES), vectors.similarity)
+
+
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transcribed recording's two to five topics and its intent, among topics learned without any list."""
+    texts = materialize(spread(current_transcriptions(Inputs(spark, data_dir).read(SILVER)), "file_path"))
+    model = topics.TopicModel.train(texts, "transcription", fresh_folder(spark, "model"))
+    namespace = Namespace.scratch(spark)
+    assigned = model.assign(texts, "transcription").select("file_path", "topic_rank", "topic", "weight", "is_intent")
+    namespace.overwrite(CALL_TOPICS, assigned)
+    namespace.overwrite(TOPICS, topics.topic_table(namespace.read(CALL_TOPICS)))
+    return namespace.read(CALL_TOPICS)

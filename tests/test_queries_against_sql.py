@@ -68,6 +68,7 @@ PARTLY_STATED = [
     (offline.annotate_in_sql, offline_sql.RECORDING_LABELS, ("summary",)),
     (evaluation.judge_quality_gate, evaluation_sql.GATE_FIGURES, ("evaluated_at",)),
     (evaluation.judge_summary_faithfulness, evaluation_sql.SUMMARY_VERDICTS, ("rationale",)),
+    (learning.revise_judge_prompt, learning_sql.VERSION_ACCURACIES, ("instructions",)),
     (audio.ingest_call_metadata, audio_sql.NEW_CALL_METADATA, ("call_id", "call_timestamp", "ingested_at")),
     (audio.transcribe_pending, audio_sql.NEW_TRANSCRIPTIONS, ("transcribed_at",)),
     (audio.enrich_pending, audio_sql.NEW_ASSESSMENTS, ("evaluated_at",)),

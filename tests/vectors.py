@@ -1,6 +1,7 @@
-"""Word-count vectors computed by brute force."""
+"""Words, phrases and word-count vectors by brute force."""
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import regex
@@ -18,3 +19,12 @@ def unit_vectors(texts: dict[str, str | None]) -> tuple[list[str], np.ndarray]:
     for row, bag in zip(matrix, bags.values(), strict=True):
         row[[columns[word] for word in bag]] = list(bag.values())
     return list(bags), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def has_phrase(text: str | None, phrase: str) -> bool:
+    return _spaced(phrase) in _spaced(text)
+
+
+@cache
+def _spaced(text: str | None) -> str:
+    return f" {' '.join(words(text))} "

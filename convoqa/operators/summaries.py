@@ -1,45 +1,193 @@
-"""Summarising calls, and checking summaries against their calls. No call's result depends on another call."""
+"""Summarising calls with passages that were really said.
 
+A passage is central if it shares weighty words with the call's sentences. That is its degree in the
+graph of their similarities (Erkan and Radev, 2004), worked out through word totals, so that no pairs
+of sentences are formed and no call is gathered in one place. The best passages of each length then
+compete for the words allowed, each less what it repeats of those already chosen (Carbonell and
+Goldstein, 1998).
+"""
+
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from convoqa.functions import judgements
-from convoqa.functions.expressions import literal, named
-from convoqa.functions.masking import without_identifiers
-from convoqa.functions.numbers import half_up, on_scale, weighted_mean
-from convoqa.functions.replies import yes_or_no
-from convoqa.functions.text import WORD_CHARACTERS, long_words, sentences, shortened, words
+from convoqa.functions import claims
+from convoqa.functions.expressions import let, literal, named, record
+from convoqa.functions.text import folded, gaps_between_words, shortened, words, words_as_written
+from convoqa.learning.terms import find_terms
 from convoqa.models import prompts
-from convoqa.models.backends import Backend, NoModel
+from convoqa.models.backends import Backend
 from convoqa.models.lexicon import Lexicon
-from convoqa.models.offline import TOPICAL_TASKS
-from convoqa.operators.call_cues import BY_AGENT, BY_CALLER
-from convoqa.operators.relational import latest_per_key, rows_per_label, skew_join
-from convoqa.session import spread
-from convoqa.vocabulary import SUMMARY_WORDS, TRANSCRIPT_CRITERIA, score_columns
+from convoqa.operators.call_cues import classify_calls
+from convoqa.operators.relational import counted_join, skew_join, with_values
+from convoqa.operators.stitching import CALL_KEY, stitch_transcripts
+from convoqa.session import materialize, spread
+from convoqa.vocabulary import SUMMARY_WORDS
+
+SEPARATOR = " | "
+SHORTEST_PASSAGE = 4
+
+# What a summary must state, and the cue task that tells it.
+DEMANDS = {"issue": "category", "outcome": "disposition"}
+
+_SENTENCE_END = literal(r"[.!?]\s|[。\n]")
+_PLACES = "transform(said, (word, at) -> at)"
+_UNWEIGHTED = 0.01
+
+
+class Passage(NamedTuple):
+    """A stretch of a line from its word ``first`` on. ``issue`` and ``outcome`` say whether it states them."""
 
+    is_sentence: bool
+    centrality: float
+    line_num: int
+    first: int
+    text: str
+    said: list[str]
+    issue: bool
+    outcome: bool
 
-def summarize_calls(lines: DataFrame, cues: DataFrame, max_words: int = SUMMARY_WORDS) -> DataFrame:
-    """Each call's ``call_summary``: the caller's most telling sentence, and the agent's if it is topical and fits.
 
-    A sentence is topical if it has a cue of a category or topic. The first such is the most telling,
-    or else the one richest in long words.
+def summarize_calls(
+    lines: DataFrame,
+    cues: DataFrame | None,
+    max_words: int = SUMMARY_WORDS,
+    weights: DataFrame | None = None,
+    model: Backend | None = None,
+) -> DataFrame:
+    """Each call's ``issue``, ``outcome`` and ``call_summary``, which is empty only if the call has no words.
+
+    Issue and outcome are the most-hit labels of their ``cues``, or null. The summary quotes a cue of
+    each, and gives up the outcome first if ``max_words`` cannot hold both. Its passages are unchanged
+    stretches of a line, of at least four words or the whole line. Long words weigh most, so no call
+    depends on another, unless ``weights`` from ``salient_words`` are given. A ``model`` gets the whole
+    call, and its summary is used wherever it answers.
     """
-    spoken = lines.selectExpr("*", f"explode_outer({sentences('transcribed_text')}) AS sentence")
-    weight = f"""CASE WHEN size(hits) > 0 THEN double('inf')
-        WHEN sentence RLIKE {literal(f"[{WORD_CHARACTERS}]")} THEN {long_words("sentence")} END"""
-    weighed = Lexicon(cues, *TOPICAL_TASKS).with_hits(spoken, "sentence").selectExpr("*", f"{weight} AS weight")
-
-    def best(speaker: str) -> str:
-        sentence = f"max(IF({speaker} AND weight >= 0, struct(weight, -line_num, sentence), NULL)).sentence"
-        return shortened(without_identifiers(sentence), max_words - 1)
-
-    chosen = weighed.groupBy("interaction_id").agg(
-        *named(
-            caller=f"concat('Caller: ', {best(BY_CALLER)})",
-            agent=f"concat('Agent: ', {best(BY_AGENT)})",
-            agent_is_topical=f"any({BY_AGENT} AND weight = double('inf'))",
-        )
+    spoken = lines.select("interaction_id", "line_num", "transcribed_text").distinct()
+    if cues is None:
+        calls = lines.select("interaction_id").distinct().select("*", *named(**dict.fromkeys(DEMANDS, "string(NULL)")))
+        cued = spoken.select("*", *named(**dict.fromkeys(DEMANDS, "cast(array() AS array<string>)")))
+    else:
+        labelled = classify_calls(lines, cues, {name: (task, "") for name, task in DEMANDS.items()})
+        calls = materialize(labelled.withColumns({name: F.nullif(name, F.lit("")) for name in DEMANDS}))
+        spoken = skew_join(spoken, calls, "interaction_id")
+        found = Lexicon(cues, *DEMANDS.values()).with_hits(spoken, "transcribed_text")
+        telling = "array_distinct(filter(hits, hit -> hit.task = '{}' AND hit.label = {}).phrase)"
+        cued = found.withColumns({name: F.expr(telling.format(task, name)) for name, task in DEMANDS.items()})
+
+    @F.arrow_udf("string")
+    def summarize(shortlists: pa.Array) -> pa.Array:
+        chosen = (choose([Passage(**each) for each in listed.as_py()], max_words) for listed in shortlists)
+        return pa.array([SEPARATOR.join(passage.text for passage in passages) for passages in chosen], pa.string())
+
+    rated = _with_centrality(materialize(_passages(spread(cued, "interaction_id", "line_num"), max_words)), weights)
+    alike = rated.groupBy("interaction_id", *DEMANDS, F.size("said"))
+    best = alike.agg(F.max(F.struct(*Passage._fields)).alias("best"))
+    written = best.groupBy("interaction_id").agg(summarize(F.collect_list("best")).alias("call_summary"))
+    summaries = calls.join(written, "interaction_id", "left").fillna({"call_summary": ""})
+    if model is None:
+        return summaries
+    prompt = prompts.summary(str(max_words))
+    whole = summaries.join(_whole_calls(lines), "interaction_id")
+    asked = model.ask(whole, "interaction_id", "full_transcript", [prompt])
+    summary = f"coalesce(nullif({shortened(prompt.reply_column, max_words)}, ''), call_summary) AS call_summary"
+    return asked.selectExpr("interaction_id", *DEMANDS, summary)
+
+
+def salient_words(lines: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``word`` that tells what calls are about, as learned from all of them."""
+    said = words(f"array_join({claims.all_turns('full_transcript')}, ' ')")
+    terms = find_terms(materialize(_whole_calls(lines).selectExpr(f"{said} AS words")))
+    return lines.sparkSession.createDataFrame(pa.table({"word": terms.words, "weight": terms.salience}))
+
+
+def choose(passages: Sequence[Passage], max_words: int) -> list[Passage]:
+    """The passages of a summary, in the order of the call: first what meets the demands, then what adds most."""
+
+    def length(some: Sequence[Passage]) -> int:
+        return sum(len(passage.said) for passage in some)
+
+    def merit(some: Sequence[Passage]) -> tuple:
+        stated = [any(getattr(passage, demand) for passage in some) for demand in DEMANDS]
+        return *stated, -sum(not passage.is_sentence for passage in some), sum(each.centrality for each in some), some
+
+    issues, outcomes = ([passage for passage in passages if getattr(passage, demand)] for demand in DEMANDS)
+    pairs = (pair for pair in product(issues, outcomes) if not pair[0].outcome and not pair[1].issue)
+    chosen = list(max((some for some in [(), *zip(issues + outcomes), *pairs] if length(some) <= max_words), key=merit))
+    while True:
+        heard = {word for passage in chosen for word in passage.said}
+        fitting = (each for each in passages if each.is_sentence and length([*chosen, each]) <= max_words)
+        novel = ((len({*each.said} - heard) / len({*each.said}), each) for each in fitting)
+        gains = [(share * each.centrality, each) for share, each in novel if share > 0.5]
+        if not gains:
+            return sorted(chosen, key=lambda passage: (passage.line_num, passage.first, passage.text))
+        chosen.append(max(gains)[1])
+
+
+def _passages(lines: DataFrame, max_words: int) -> DataFrame:
+    """Each call's distinct sentences, and the shortest stretches around the phrases in ``issue`` and ``outcome``."""
+
+    def occurrences(phrases: str) -> str:
+        starts = f"filter({_PLACES}, at -> slice(said, at + 1, size(phrase)) = phrase)"
+        spans = f"transform({starts}, at -> {record(first='at', past='at + size(phrase)', is_sentence='false')})"
+        return f"flatten(transform(transform({phrases}, cue -> {words('cue')}), phrase -> {spans}))"
+
+    sentence_end = f"least(coalesce(get(starts, number + 1), size(said)), at + {max_words})"
+    sentence = record(first="at", past=sentence_end, is_sentence="true")
+    starts = f"filter({_PLACES}, at -> at = 0 OR gaps[at] RLIKE {_SENTENCE_END})"
+    sentences = let("starts", starts, f"transform(starts, (at, number) -> {sentence})")
+    both = record(first="least(one.first, other.first)", past="greatest(one.past, other.past)", is_sentence="false")
+    nearby = f"filter(outcome, other -> abs(one.first - other.first) < {max_words})"
+    spans = f"{sentences} || issue || outcome || flatten(transform(issue, one -> transform({nearby}, other -> {both})))"
+
+    shortest = min(SHORTEST_PASSAGE, max_words)
+    stretch = "array_join(transform(sequence(first, past - 1), at -> IF(at > first, gaps[at], '') || written[at]), '')"
+    states = {name: f"exists({name}, cue -> cue.first >= first AND cue.past <= past)" for name in DEMANDS}
+    passage = record(
+        text=stretch,
+        said="slice(said, first + 1, past - first)",
+        **states,
+        first="first",
+        is_sentence="span.is_sentence",
+    )
+    passage = let("first", f"greatest(least(span.first, past - {shortest}), 0)", passage)
+    passage = let("past", f"least(greatest(span.past, span.first + {shortest}), size(said))", passage)
+    split = with_values(
+        lines,
+        written=words_as_written("transcribed_text"),
+        gaps=gaps_between_words("transcribed_text"),
+        said=f"transform(written, word -> {folded('word')})",
+        **{name: occurrences(name) for name in DEMANDS},
     )
-    both = "concat(caller, ' ', IF(agent_is_topical, agent, NULL))"
-    summary = f"coalesce(IF({shortened(both, max_words)} = {both}, {both}, NULL), caller, agent, 'Nobody spoke.')"
-    return chosen.selectExpr("interaction_id", f"{summary} AS call_summary")
+    each = f"inline(transform(filter({spans}, span -> span.past - span.first <= {max_words}), span -> {passage}))"
+    distinct = split.selectExpr("interaction_id", "line_num", each).groupBy("interaction_id", "text", "said", *DEMANDS)
+    earliest = distinct.agg(*named(place="min(struct(line_num, first))", is_sentence="any(is_sentence)"))
+    return earliest.selectExpr("* EXCEPT (place)", "place.*", "monotonically_increasing_id() AS passage")
+
+
+def _with_centrality(passages: DataFrame, weights: DataFrame | None) -> DataFrame:
+    uses = passages.selectExpr(
+        "passage", "interaction_id", "is_sentence", "size(said) AS length", "explode(array_distinct(said)) AS word"
+    )
+    if weights is None:
+        uses = uses.selectExpr("*", "IF(length(word) > 4 AND word NOT RLIKE '[0-9]', 1D, NULL) AS weight")
+    else:
+        uses = counted_join(uses, weights, "word", "left")
+    # Whole numbers add up alike in any order.
+    loading = f"bigint(1000 * coalesce(weight, {_UNWEIGHTED}) / sqrt(length))"
+    uses = uses.selectExpr("passage", "xxhash64(interaction_id, word) AS term", "is_sentence", f"{loading} AS loading")
+    totals = uses.groupBy("term").agg(*named(total="sum(IF(is_sentence, loading, 0))"))
+    degrees = skew_join(uses, totals, "term").groupBy("passage").agg(*named(degree="sum(loading * total)"))
+    # A passage with a long number may hold personal data, and is a last resort.
+    centrality = "degree / IF(text RLIKE '[0-9]{3}', 1e9, 1e6) AS centrality"
+    return passages.join(degrees, "passage").selectExpr("*", centrality)
+
+
+def _whole_calls(lines: DataFrame) -> DataFrame:
+    """One transcript for each id, even if its lines disagree on the call's other attributes."""
+    alike = lines.withColumns({name: F.lit("") for name in CALL_KEY[1:]})
+    return stitch_transcripts(alike).select("interaction_id", "full_transcript")

@@ -57,6 +57,13 @@ def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarize_calls(data.read_spread(LINES), data.read(CUES))
 
 
+def summarize_without_cues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call in its most central twenty words, by word weights that are learned from the calls alone."""
+    lines = Inputs(spark, data_dir).read_spread(LINES)
+    found = summaries.summarize_calls(lines, None, weights=summaries.salient_words(lines))
+    return found.select("interaction_id", "call_summary")
+
+
 def write_coaching_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An assessment and specific advice for every exported call, quoting the agent and the rubric."""
     data = Inputs(spark, data_dir)

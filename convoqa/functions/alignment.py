@@ -40,7 +40,7 @@ class Token(NamedTuple):
 
 
 class Support(NamedTuple):
-    """The best ``turn``, from 1, or None if no word matches, and the span of the claim that it leaves ``unsupported``."""
+    """The best ``turn``, from 1, or None if no word matches, and the span of the claim left ``unsupported``."""
 
     turn: int | None
     unsupported: str | None

@@ -44,10 +44,12 @@ def unexcused(word_array: str, phrases: str) -> str:
 
     Gives the unbroken ``runs`` of words that remain, and the first ``turn`` of a phrase that was struck.
     """
-    starts = "filter(transform(stated, (word, place) -> place), at -> slice(stated, at + 1, size(phrase.words)) = phrase.words)"
+    places = "transform(stated, (word, at) -> at)"
+    starts = f"filter({places}, at -> slice(stated, at + 1, size(phrase.words)) = phrase.words)"
     span = record(first="at", past="at + size(phrase.words)", turn="phrase.turn")
     struck = f"flatten(transform({phrases}, phrase -> transform({starts}, at -> {span})))"
-    marked = "transform(stated, (word, at) -> IF(exists(struck, span -> at >= span.first AND at < span.past), '|', word))"
+    is_struck = "exists(struck, span -> at >= span.first AND at < span.past)"
+    marked = f"transform(stated, (word, at) -> IF({is_struck}, '|', word))"
     runs = f"array_remove(transform(split(array_join({marked}, ' '), '[|]'), run -> trim(run)), '')"
     return let("stated", word_array, let("struck", struck, record(runs=runs, turn="array_min(struck.turn)")))
 

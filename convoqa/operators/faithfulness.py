@@ -21,7 +21,7 @@ from convoqa.models import prompts
 from convoqa.models.backends import Backend, NoModel
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
-from convoqa.operators.relational import latest_per_key, match_keys, skew_join
+from convoqa.operators.relational import latest_per_key, match_keys, skew_join, with_values
 from convoqa.operators.scoring import weighted_score
 from convoqa.session import spread
 
@@ -54,7 +54,8 @@ def with_aligned_findings(calls: DataFrame, summary: str, phrases: DataFrame) ->
         found = []
         for stated, spoken in zip(runs, turns, strict=True):
             heard = [alignment.tokens(turn) for turn in spoken.as_py() or ()]
-            found.append([[alignment.support(alignment.tokens(run), heard) for run in each] for each in stated.as_py() or ()])
+            each_claim = (map(alignment.tokens, of_claim) for of_claim in stated.as_py() or ())
+            found.append([[alignment.support(run, heard) for run in of_claim] for of_claim in each_claim])
         return pa.array(found, _SUPPORT)
 
     turns = f"IF(size(flatten(stated.runs)) > 0, transform(turns, turn -> {claims.spelled_out('turn')}), NULL)"
@@ -71,17 +72,14 @@ def _with_claims(
     evidence = f"IF(hit.label IS NULL, NULL, {claims.turn_that_says(claims.claim_words('hit.label'), 'heard')})"
     phrase = record(words=claims.claim_words(read("hit.phrase")), turn=evidence)
     pieces = f"filter(split({summary}, {literal(between_claims)}), claim -> size({words('claim')}) > 0)"
-    steps = {
-        "turns": claims.all_turns("full_transcript"),
-        "heard": f"transform(turns, turn -> {claims.searchable(claims.claim_words('turn'))})",
-        "allowed": f"filter(transform(array_distinct(hits), hit -> {phrase}), phrase -> NOT phrase.turn <=> 0)",
-        "claims": f"IF(turns IS NULL OR size({words(summary)}) = 0, NULL, {pieces})",
-        "stated": f"transform(claims, claim -> {claims.unexcused(claims.claim_words(read('claim')), 'allowed')})",
-    }
-    for name, value in steps.items():
-        # Behind a generator, a value is not worked out again inside the lambdas that use it.
-        used = used.selectExpr("*", f"explode(array({value})) AS {name}")
-    return used
+    return with_values(
+        used,
+        turns=claims.all_turns("full_transcript"),
+        heard=f"transform(turns, turn -> {claims.searchable(claims.claim_words('turn'))})",
+        allowed=f"filter(transform(array_distinct(hits), hit -> {phrase}), phrase -> NOT phrase.turn <=> 0)",
+        claims=f"IF(turns IS NULL OR size({words(summary)}) = 0, NULL, {pieces})",
+        stated=f"transform(claims, claim -> {claims.unexcused(claims.claim_words(read('claim')), 'allowed')})",
+    )
 
 
 def _with_findings(supported: DataFrame, calls: DataFrame) -> DataFrame:
@@ -93,7 +91,8 @@ def _with_findings(supported: DataFrame, calls: DataFrame) -> DataFrame:
         supporting_turn=f"get(turns, {number} - 1)",
         unsupported_words=unsupported,
     )
-    return supported.selectExpr(*calls.columns, f"explode(array(transform(claims, (claim, place) -> {finding}))) AS findings")
+    found = with_values(supported, findings=f"transform(claims, (claim, place) -> {finding})")
+    return found.select(*calls.columns, "findings")
 
 
 def judge_faithfulness(
@@ -137,7 +136,8 @@ def check_drafts(
 
     A draft without words, or about an unknown call, is left unjudged. A ``judge`` that answers has the last word.
     """
-    calls = match_keys(scorecard.select("interaction_id", "full_transcript", "evaluated_at"), drafts.select("interaction_id"))
+    calls = scorecard.select("interaction_id", "full_transcript", "evaluated_at")
+    calls = match_keys(calls, drafts.select("interaction_id"))
     paired = skew_join(drafts, latest_per_key(calls, ["interaction_id"], ["evaluated_at"]), "interaction_id", "left")
     request = r"concat('Summary:\n', draft_text, '\nTranscript:\n', full_transcript)"
     asked = (judge or NoModel()).ask(spread(paired), "interaction_id", request, [prompts.FAITHFULNESS])

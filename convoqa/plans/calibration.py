@@ -107,7 +107,8 @@ def judge_summaries(
 ) -> DataFrame:
     """Check every summary and overall score, and store the verdicts with each claim's evidence."""
     verdicts = faithfulness.judge_faithfulness(scorecard, phrases, rubric, judge)
-    counts = namespace.overwrite(SUMMARY_VERDICTS, verdicts, checked="count(*)", failed="count_if(NOT summary_faithful)")
+    measures = {"checked": "count(*)", "failed": "count_if(NOT summary_faithful)"}
+    counts = namespace.overwrite(SUMMARY_VERDICTS, verdicts, **measures)
     log.info("%(failed)d of %(checked)d summaries state something that their call does not.", counts)
     return namespace.read(SUMMARY_VERDICTS)
 

@@ -131,7 +131,8 @@ SUMMARY_VERDICTS = rf"""
 WITH calls AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM gold_scorecard),
 turns AS (
     SELECT n, {_claim_words("turn")} AS said FROM (
-        SELECT n, unnest(regexp_split_to_array(full_transcript, '(^|\n)(\[[^\]\n]*\] )?\p{{Lu}}+: ')) AS turn FROM calls)),
+        SELECT n, unnest(regexp_split_to_array(full_transcript, '(^|\n)(\[[^\]\n]*\] )?\p{{Lu}}+: ')) AS turn
+        FROM calls)),
 openings AS MATERIALIZED (
     FROM (SELECT *, unnest(range(1, len(said) + 1)) AS start FROM turns)
     WHERE start = 1 OR said[start - 1] NOT IN ('no', 'not', 'never')),
@@ -139,7 +140,8 @@ pieces AS MATERIALIZED (
     SELECT n, row_number() OVER () AS claim, {_claim_words("piece")} AS stated
     FROM (SELECT n, unnest(string_split(call_summary, ';')) AS piece FROM calls)),
 places AS (SELECT *, unnest(range(1, len(stated) + 1)) AS place FROM pieces),
-phrases AS (SELECT evidence, {_claim_words("phrase")} AS wording, {_claim_words("evidence")} AS proof FROM summary_phrases),
+phrases AS (
+    SELECT evidence, {_claim_words("phrase")} AS wording, {_claim_words("evidence")} AS proof FROM summary_phrases),
 struck AS (
     SELECT claim, unnest(range(place, place + len(wording))) AS place
     FROM (FROM places JOIN phrases ON stated[place:place + len(wording) - 1] = wording) claims
@@ -153,7 +155,8 @@ invented AS (SELECT n, count(DISTINCT claim) AS found FROM runs claims WHERE NOT
 weighted AS (
     SELECT n, round(sum(weight * score) / nullif(sum(weight), 0), 6) AS weighted_score
     FROM (UNPIVOT calls ON {", ".join(score_columns(TRANSCRIPT_CRITERIA))} INTO NAME scored VALUE score)
-    JOIN qa_rubric ON rubric_set = 'transcript' AND scored = category || '_score' WHERE score BETWEEN 1 AND 5 GROUP BY n)
+    JOIN qa_rubric ON rubric_set = 'transcript' AND scored = category || '_score'
+    WHERE score BETWEEN 1 AND 5 GROUP BY n)
 SELECT interaction_id, call_summary,
     CASE WHEN len({sql.words("call_summary")}) > 0 THEN coalesce(found, 0)::INT END AS invented_claims,
     invented_claims = 0 AS summary_faithful,

@@ -52,7 +52,8 @@ class RevisedTables:
         digest = "string(sum(cast(xxhash64(to_json(struct(*))) AS decimal(38))))"
         digests = rows.groupBy(self.key).agg(*named(digest=digest))
         known = match_keys(self.namespace.read(self._journal), rows.select(self.key))
-        before = latest_per_key(known, [self.key], ["generation"]).selectExpr(self.key, "generation", "digest AS stored")
+        latest = latest_per_key(known, [self.key], ["generation"])
+        before = latest.selectExpr(self.key, "generation", "digest AS stored")
         changed = materialize(digests.join(before, self.key, "left").where(f"{force} OR NOT digest <=> stored"))
         count, revision = changed.count(), F.lit(uuid.uuid4().hex)
         if count:

@@ -27,7 +27,7 @@ _LINE_COLUMNS = (*CALL_KEY, "line_num", "participant_type", "transcribed_text",
 
 @dataclass(frozen=True)
 class Closing:
-    """A call closes when the latest time seen, less ``delay_seconds``, is over ``silence_seconds`` past its last line."""
+    """A call closes when the latest time seen, less ``delay_seconds``, is over ``silence_seconds`` past its end."""
 
     silence_seconds: int = 120
     delay_seconds: int = 600
@@ -88,7 +88,8 @@ class CallFollower:
     def _is_open(self, last_second: str, batch_id: int) -> str:
         """Whether Spark still holds a call after this batch, whose watermark stems from the batches before it."""
         if batch_id != self._batches_seen:
-            unseen = self._namespace.read(self._events).where(f"batch_id >= {self._batches_seen} AND batch_id < {batch_id}")
+            events = self._namespace.read(self._events)
+            unseen = events.where(f"batch_id >= {self._batches_seen} AND batch_id < {batch_id}")
             self._latest_second = unseen.selectExpr(f"greatest(max(spoken_second), {self._latest_second})").first()[0]
             self._batches_seen = batch_id
         watermark = self._latest_second - self._closing.delay_seconds
@@ -97,10 +98,12 @@ class CallFollower:
     def _settle_calls(self, touched: DataFrame, is_due: str) -> None:
         """Which calls are due is worked out from ids and times. Text is then read from their batches alone."""
         events = self._namespace.read(self._events).where("kind != 'silence'")
-        calls = match_keys(events.select("interaction_id", "spoken_second", "batch_id"), touched.select("interaction_id"))
+        times = events.select("interaction_id", "spoken_second", "batch_id")
+        calls = match_keys(times, touched.select("interaction_id"))
         seen = named(last_second="max(spoken_second)", batches="collect_set(batch_id)")
         due = materialize(calls.groupBy("interaction_id").agg(*seen).where(is_due))
-        batches = due.selectExpr("explode(batches) AS batch").selectExpr("array_join(collect_set(batch), ',')").first()[0]
+        holding = due.selectExpr("explode(batches) AS batch")
+        batches = holding.selectExpr("array_join(collect_set(batch), ',')").first()[0]
         if batches:
             rows = materialize(match_keys(events.where(f"batch_id IN ({batches})"), due.select("interaction_id")))
             metadata = rows.where("kind = 'metadata'").selectExpr("interaction_id AS conversation_id", *METADATA)

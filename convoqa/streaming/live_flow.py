@@ -47,7 +47,7 @@ class LiveTranscriptFlow:
         self._calls = CallFollower(namespace, tables.CALL_EVENTS, self._revise, closing)
 
     def run(self, lines: DataFrame, interactions: DataFrame) -> DataFrame:
-        """Work off what has arrived in the two streams, close the calls that are still open, and return the scorecard."""
+        """Work off what has arrived in both streams, close the calls that are still open, and return the scorecard."""
         self._calls.start(lines, interactions).awaitTermination()
         self._calls.finish()
         return self.scorecard()

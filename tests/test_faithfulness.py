@@ -81,9 +81,10 @@ def test_stored_summaries_must_repeat_the_very_words(spark, phrases):
         ";": None,
         None: None,
     }
-    verdicts = {row.call_summary: row for row in faithfulness.judge_faithfulness(scored(spark, expected), phrases, RUBRIC).collect()}
+    judged = faithfulness.judge_faithfulness(scored(spark, expected), phrases, RUBRIC)
+    verdicts = {row.call_summary: row for row in judged.collect()}
     assert {summary: row.invented_claims for summary, row in verdicts.items()} == expected
-    assert all(row.rationale and row.summary_faithful == {None: None, 0: True}.get(row[2], False) for row in verdicts.values())
+    assert judged.where("length(rationale) > 0 AND summary_faithful <=> (invented_claims = 0)").count() == len(expected)
     mixed = verdicts["approved; not approved; all is well"]
     assert mixed.rationale == 'The call does not support "approved"; "all is well"'
     assert [finding.turn_number for finding in mixed.findings] == [None, 2, None]

@@ -51,7 +51,9 @@ def live_flow(namespace, rubrics, cues, model=MODEL):
 
 def test_a_call_is_handed_over_once_when_it_closes_and_leaves_the_state(namespace, feed):
     handed = []
-    calls = CallFollower(namespace, tables.CALL_EVENTS, lambda due, _: handed.append(values(due, "interaction_id")), CLOSING)
+    calls = CallFollower(
+        namespace, tables.CALL_EVENTS, lambda due, _: handed.append(values(due, "interaction_id")), CLOSING
+    )
     feed([spoken("early", 1, "10:00:00"), spoken("edge", 1, "10:01:00")])
     feed([spoken("early", 2, "10:00:59"), spoken("last", 1, "10:04:00")])
     streams = feed([spoken("untimed", 1, None), line("misdated", 1, None, None, date_time="2999-01-01 00:00:00")])
@@ -118,9 +120,10 @@ def test_a_running_stream_writes_closed_calls_and_an_outage_can_be_made_good(nam
     flow = live_flow(namespace, rubrics, cues, Scripted(scorecard="'{}'", judge="string(NULL)"))
     query, deadline = flow.start(*streams, every="200 milliseconds"), time.monotonic() + 180
     try:
-        while query.isActive and time.monotonic() < deadline and max((p.batchId for p in query.recentProgress), default=0) < 1:
+        while query.isActive and time.monotonic() < deadline and not any(each.batchId for each in query.recentProgress):
             time.sleep(0.2)
-        assert values(flow.scorecard(), "interaction_id", "review_priority") == [("over", "UNSCORED")] and query.isActive
+        assert values(flow.scorecard(), "interaction_id", "review_priority") == [("over", "UNSCORED")]
+        assert query.isActive
     finally:
         query.stop()
 

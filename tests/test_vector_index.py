@@ -52,7 +52,8 @@ def test_every_entry_finds_nine_in_ten_of_its_true_neighbours(spark, data_root):
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -2)
-    query, rank, found, similarity = map(np.array, zip(*values(queries.approx_vector_index(spark, data_dir)), strict=True))
+    hits = values(queries.approx_vector_index(spark, data_dir))
+    query, rank, found, similarity = map(np.array, zip(*hits, strict=True))
     query, found = np.searchsorted(ids, query), np.searchsorted(ids, found)
 
     assert (query == np.repeat(range(len(ids)), 10)).all() and (rank == np.tile(range(1, 11), len(ids))).all()
@@ -97,7 +98,7 @@ def test_copies_are_separate_entries_and_unusable_vectors_none(spark, tmp_path):
     vectors = [*[[2.0, 0.0]] * 400, [0.0, 1.0], *unusable]
     entries = frame(spark, EMBEDDINGS, [{"embedding": vector} for vector in vectors]).drop("label")
     index = VectorIndex.build(entries, str(tmp_path / "index"), 2)
-    expected = [(n, rank, other, float(n <= 400)) for n in range(1, 402) for rank, other in enumerate({1, 2, 3} - {n}, 1)]
+    expected = [(n, *hit, float(n <= 400)) for n in range(1, 402) for hit in enumerate(sorted({1, 2, 3} - {n}), 1)]
     found = index.search(entries.toDF("query_id", "embedding"), 2, others=True)
     assert values(found.hits) == [row for row in expected if row[1] <= 2]
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import double_literal, named
+from convoqa.functions.text import word_count_norm, words
 from convoqa.operators.relational import counted_join
-from convoqa.operators.similarity import word_bags
 from convoqa.session import materialize, store
 
 MAX_UNSETTLED_SHARE = 0.025
@@ -30,7 +30,7 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
     ``MAX_UNSETTLED_SHARE`` of the files lie nearer to another centre, and no cluster is empty while
     another could be split. Every refinement lowers the sum of squared distances, so that point is reached.
     """
-    bags = materialize(word_bags(texts))
+    bags = materialize(_word_bags(texts))
     files = bags.count()
     if not files:
         return bags.selectExpr("file_path", "0 AS cluster_id", "0D AS distance")
@@ -48,6 +48,13 @@ def cluster_calls(texts: DataFrame, k: int = 8, hashed_dimensions: int = 2**14)
         assigned = materialize(bags.join(store(moves, "clusters"), "file_path"))
 
 
+def _word_bags(texts: DataFrame) -> DataFrame:
+    """Each ``file_path`` whose transcription has words, with these ``words`` and the ``norm`` of their counts."""
+    # Behind a generator, the text is not split a second time for the filter.
+    bags = texts.selectExpr("file_path", f"explode(array({words('transcription')})) AS words").where("size(words) > 0")
+    return bags.selectExpr("*", f"{word_count_norm('words')} AS norm")
+
+
 def _hashed_clusters(bags: DataFrame, files: int, k: int, dimensions: int) -> DataFrame:
     """``bags`` with a first ``cluster_id``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from convoqa.functions import paths, wav
 from convoqa.functions.expressions import literals, named
-from convoqa.operators.relational import collect_at_most, first_per_key, in_slices, skew_join, union_all
+from convoqa.operators.relational import collect_at_most, first_per_key, in_slices, match_keys, skew_join, union_all
 from convoqa.session import is_large
 from convoqa.sources.audio_files import file_reader
 from convoqa.sources.tables import BRONZE
@@ -18,16 +18,18 @@ from convoqa.sources.tables import BRONZE
 # Up to this many files are picked out of a scan one by one.
 MAX_LISTED_FILES = 5000
 
+FILE_COLUMNS = (
+    f"{paths.filename('source_path')} AS filename",
+    f"{paths.without_scheme('source_path')} AS file_path",
+    "file_size_bytes",
+    "modified_time",
+    "* EXCEPT (source_path, file_size_bytes, modified_time)",
+)
+
 
 def all_files(recordings: DataFrame) -> DataFrame:
     """``recordings`` under the ``filename`` and ``file_path`` by which all other tables know them."""
-    return recordings.selectExpr(
-        f"{paths.filename('source_path')} AS filename",
-        f"{paths.without_scheme('source_path')} AS file_path",
-        "file_size_bytes",
-        "modified_time",
-        "* EXCEPT (source_path, file_size_bytes, modified_time)",
-    )
+    return recordings.selectExpr(*FILE_COLUMNS)
 
 
 def wav_files(recordings: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def apply_delivery(namespace: Namespace, lines: DataFrame, delivery: str) -> Non
     restitched = stitch_transcripts(match_keys(stored_lines.where(in_months).where(on_dates), touched))
     untouched = match_keys(namespace.read(STITCHED_CALLS).where(on_dates), touched, "left_anti")
     upserted = untouched.unionByName(restitched.selectExpr("*", _CALL_DATE))
-    namespace.overwrite_partitions(STITCHED_CALLS, upserted.hint("rebalance", "call_date"))
+    namespace.replace_partitions(STITCHED_CALLS, upserted.hint("rebalance", "call_date"))
 
 
 def stitched_calls(namespace: Namespace) -> DataFrame:

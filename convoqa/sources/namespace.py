@@ -2,14 +2,14 @@
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from convoqa.functions.expressions import literal, literals, named
-from convoqa.session import fresh_folder, materialize
+from convoqa.session import fresh_folder
 from convoqa.sources import storage
 from convoqa.sources.tables import Table
 
@@ -29,14 +29,14 @@ class Namespace:
     """The tables that jobs write, visible to SQL users as ``<name>.<table>``.
 
     Parquet files cannot be updated, so ``overwrite`` writes ``<location>/<table>/v<n>`` beside the
-    previous version and then points the catalog at it. A job can therefore read the table that it
-    replaces, and one that dies midway leaves the table as it was. Earlier versions stay on storage
-    for the owner's retention rules to expire. A session without a lasting catalog finds the tables
-    again from the folder alone. Each table may have one writer at a time.
+    previous version and then points the catalog at it, and ``replace_partitions`` does the same for
+    single partitions. A job can therefore read what it replaces, and one that dies midway loses
+    nothing. What is ``superseded`` stays on storage for the owner to expire. A session without a
+    lasting catalog finds the tables again from the folder alone. Each table may have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
-        self.spark = spark
+        self.spark, self._opened = spark, set()
         self.location = storage.qualified(spark, str(location))
         self.name = name or f"convoqa_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
@@ -61,8 +61,11 @@ class Namespace:
     def create(self, table: Table, like: DataFrame | None = None) -> None:
         """Create the table unless it exists, with its declared columns or else those of ``like``."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
+            if table.partition_by and table.name not in self._opened:
+                # The last writer may have died between finishing some partitions and telling the catalog.
+                self._point_at_replacements(table, latest_only=True)
             return
-        version = max(self._complete_versions(table), default=0)
+        version = self._current_version(table)
         storage.make_folder(self.spark, self._folder(table, version))
         columns = table.schema or (None if like is None else like.schema.toNullable().toDDL())
         if columns and table.partition_as:
@@ -88,9 +91,24 @@ class Namespace:
         self._insert(table, rows, overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and keep all others."""
+        """Replace the partitions that occur in ``rows`` in place, which suits rows that can be written again."""
         self._insert(table, rows, overwrite=True)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Write the partitions that occur in ``rows`` beside the stored ones, and then switch over to them.
+
+        The table has one partition column. Its values in ``emptied`` are replaced even if no row has them.
+        """
+        self.create(table, like=rows)
+        (column,), prefix = table.partition_by, self._replacement_prefix(table)
+        folder = f"{prefix}{max(storage.numbers_after(self.spark, prefix), default=0) + 1}"
+        filed = _with_partition(table, rows).to(self.spark.table(self.sql_name(table)).schema)
+        filed.write.options(**table.parquet_options, **_WITHOUT_SUCCESS_MARKER).parquet(folder, partitionBy=column)
+        for value in set(emptied) - self._partitions_in(folder).keys():
+            storage.make_folder(self.spark, f"{folder}/{column}={quote(value, safe='')}")
+        storage.make_marker(self.spark, f"{folder}/_SUCCESS")
+        self._point_at_replacements(table, latest_only=True)
+
     def overwrite(self, table: Table, rows: DataFrame, /, **measures: str) -> dict[str, object]:
         """Replace the table's rows and columns. Returns the aggregate ``measures``, taken while writing."""
         draft = self.draft(table, rows, **measures)
@@ -121,22 +139,42 @@ class Namespace:
         self._register(table, draft.version, draft.columns)
 
     def amend(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to just those partitions to which ``partition_as`` assigns the ``touched`` rows."""
-        partitions = f"collect_set({table.partition_as})"
-        before = touched.selectExpr(partitions).first()[0]
-        if not before:
-            return
-        stored, is_touched = self._stored(table), f"{table.partition_by[0]} IN ({literals(before)})"
-        changed = materialize(change(stored.where(is_touched).drop(*table.partition_by)))
-        if set(before) == set(changed.selectExpr(partitions).first()[0]):
-            self.overwrite_partitions(table, changed)
-        else:
-            # Replacing partitions cannot empty one.
-            self.overwrite(table, stored.where(f"NOT {is_touched}").drop(*table.partition_by).unionByName(changed))
-
-    def create_view(self, name: str, query: str) -> None:
-        """Offer ``query`` to SQL users as a view in this namespace."""
+        """Apply ``change`` to just those partitions to which ``partition_as`` assigns the ``touched`` rows.
+
+        Its rows must stay within these partitions, or it fails and changes nothing.
+        """
+        partitions = touched.selectExpr(f"collect_set({table.partition_as})").first()[0]
+        if partitions:
+            listed = literals(partitions)
+            before = self._stored(table).where(f"{table.partition_by[0]} IN ({listed})").drop(*table.partition_by)
+            stays = f"assert_true({table.partition_as} IN ({listed}), 'A row left the amended partitions.') IS NULL"
+            self.replace_partitions(table, change(before).where(stays), partitions)
+
+    def save[T](self, artifact: Table, write: Callable[[str], T]) -> T:
+        """Have ``write`` fill a new folder, as with a model. It becomes the ``saved`` one only if ``write`` returns."""
+        folder = self._folder(artifact, max(self._versions(artifact), default=0) + 1)
+        result = write(f"{folder}/saved")
+        storage.make_marker(self.spark, f"{folder}/_SUCCESS")
+        return result
+
+    def saved(self, artifact: Table) -> str | None:
+        """The folder that was last filled through ``save``, if any."""
+        version = self._current_version(artifact)
+        return f"{self._folder(artifact, version)}/saved" if version else None
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of earlier versions and replaced partitions, which only a query begun before still needs."""
+        version = self._current_version(table)
+        obsolete, current = [self._folder(table, each) for each in self._versions(table) if each < version], {}
+        for partitions in map(self._partitions_in, [self._folder(table, version), *self._replacements(table)]):
+            obsolete += [current[value] for value in partitions if value in current]
+            current |= partitions
+        return obsolete
+
+    def create_view(self, name: str, query: str) -> str:
+        """Offer ``query`` to SQL users as a view in this namespace, and return its full name."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
+        return f"{self.name}.{name}"
 
     def _stored(self, table: Table) -> DataFrame:
         self.create(table)
@@ -160,18 +198,47 @@ class Namespace:
             COMMENT {literal(table.comment)} TBLPROPERTIES ('layer' = {literal(table.layer)})""")
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name(table))
+            self._point_at_replacements(table)
+
+    def _point_at_replacements(self, table: Table, latest_only: bool = False) -> None:
+        self._opened.add(table.name)
+        folders, name = self._replacements(table), self.sql_name(table)
+        locations = {
+            f"PARTITION ({table.partition_by[0]} = {literal(value)})": literal(path)
+            for folder in (folders[-1:] if latest_only else folders)
+            for value, path in self._partitions_in(folder).items()
+        }
+        if locations:
+            listed = " ".join(f"{partition} LOCATION {path}" for partition, path in locations.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+        for partition, path in locations.items():
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {path}")
+
+    def _replacement_prefix(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/replacing-v{self._current_version(table)}/"
+
+    def _replacements(self, table: Table) -> list[str]:
+        """The folders that ``replace_partitions`` has finished for the current version, oldest first."""
+        prefix = self._replacement_prefix(table)
+        return [f"{prefix}{number}" for number in storage.numbers_after(self.spark, prefix, "/_SUCCESS")]
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        paths = storage.matching_paths(self.spark, f"{folder}/*=*")
+        return {unquote(path.rpartition("=")[2]): path for path in paths}
 
     def _folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.name}/v{version}"
 
+    def _current_version(self, table: Table) -> int:
+        return max(self._complete_versions(table), default=0)
+
     def _complete_versions(self, table: Table) -> list[int]:
         """The versions that were written to the end, and version 0, which starts out empty."""
         return [*self._versions(table, "/_SUCCESS"), *({0} & set(self._versions(table)))]
 
     def _versions(self, table: Table, marker: str = "") -> list[int]:
         """The numbers of the table's stored versions, optionally only those that hold a marker file."""
-        paths = storage.matching_paths(self.spark, self._folder(table, "[0-9]*") + marker)
-        return [int(path.removesuffix(marker).rpartition("/v")[2]) for path in paths]
+        return storage.numbers_after(self.spark, self._folder(table, ""), marker)
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def numbers_after(spark: SparkSession, prefix: str, suffix: str = "") -> list[int]:
+    """In ascending order, each number for which the path ``<prefix><number><suffix>`` exists."""
+    name_start = prefix.rpartition("/")[2]
+    paths = matching_paths(spark, f"{prefix}[0-9]*{suffix}")
+    return sorted(int(path.removesuffix(suffix).rpartition("/")[2].removeprefix(name_start)) for path in paths)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

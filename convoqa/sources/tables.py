@@ -219,6 +219,8 @@ AUDIO_FILES = Table(
     "bronze",
     "filename string, file_path string, file_size_bytes bigint, modified_time timestamp, ingested_at timestamp",
 )
+RECORDING_MANIFEST = Table("recording_manifest", "The WAV files that the published functions list", "bronze")
+SPEAKER_RECORDINGS = Table("speaker_recordings", "Each speaker's newest file, for the published functions", "bronze")
 BRONZE = Table(
     "bronze_call_metadata",
     "One row per registered recording",
@@ -269,7 +271,15 @@ SEARCH_INDEX = Table(
     partition_by=("evaluation_month",),
     partition_as=utc_month("evaluated_at"),
 )
-CALL_TOPICS = Table("call_topics", "The learned topics of each transcribed recording")
+SEARCH_CELLS = Table("call_search_cells", "The embeddings of the search index, filed by their nearest centroid")
+TYPICAL_SEARCHES = replace(REQUESTS, name="typical_searches", comment="The requests on which recall is measured")
+CALL_TOPICS = Table(
+    "call_topics",
+    "The learned topics of each transcribed recording",
+    "gold",
+    "file_path string, topic_rank int, topic string, weight double, is_intent boolean",
+    looked_up_by="file_path",
+)
 TOPICS = Table("topics", "Each learned topic with its number of recordings")
 CHECK_LOG = Table(
     "check_results",
@@ -295,6 +305,9 @@ REPLY_STORE = Table(
     attempt int""",
     partition_by=("attempt",),
 )
+NAME_MODEL = Table("name_tagger", "The tagger that finds people's names", "config")
+WORD_MODEL = Table("word_vectors", "The word vectors by which wordings are compared", "config")
+TOPIC_MODEL = Table("topic_model", "The topics that recordings are sorted into", "config")
 EMBEDDINGS = Table(
     "embeddings",
     "Vectors made by an embedding model",

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from convoqa.functions.expressions import named
 from convoqa.functions.times import parse_time
 from convoqa.operators.relational import match_keys
-from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import CALL_SESSIONS, LINE_TIMES
 from convoqa.streaming.runner import drain_batches
@@ -29,7 +28,7 @@ def detect_sessions(namespace: Namespace, lines: DataFrame, silence_seconds: int
         partitions = {batch_id, *match_keys(stored, touched).selectExpr("collect_set(first_batch)").first()[0]}
         renewed = _sessions(match_keys(times.where(f"batch_id >= {min(partitions)}"), touched), silence_seconds)
         others = match_keys(stored.where(stored.first_batch.isin(partitions)), touched, "left_anti")
-        namespace.overwrite_partitions(CALL_SESSIONS, materialize(others.unionByName(renewed)))
+        namespace.replace_partitions(CALL_SESSIONS, others.unionByName(renewed))
 
     timed = lines.selectExpr("interaction_id", "line_num", f"unix_seconds({parse_time('date_time')}) AS spoken_second")
     drain_batches(timed.where("spoken_second IS NOT NULL"), namespace, CALL_SESSIONS, upsert)

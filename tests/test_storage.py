@@ -1,5 +1,6 @@
 """Namespaces and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from tests.building import values
 NOTES = Table("notes", "For the tests", schema="id int, note string")
 DAYS = Table("days", "For the tests", schema="id int, day string", partition_by=("day",))
 FREE = Table("free", "For the tests")
+TENS = Table("tens", "For the tests", schema="id bigint", partition_by=("ten",), partition_as="string(id DIV 10)")
 
 
 def test_appending_matches_columns_by_name(spark, namespace):
@@ -51,10 +53,51 @@ def test_a_table_that_keeps_its_columns_is_repointed_in_place(spark, namespace):
 
 
 def test_amending_can_empty_a_partition(spark, namespace):
-    tens = Table("tens", "For the tests", schema="id bigint", partition_by=("ten",), partition_as="string(id DIV 10)")
-    namespace.append(tens, spark.range(9, 12))
-    namespace.amend(tens, spark.range(10, 11), lambda rows: rows.limit(0))
-    assert values(namespace.read(tens)) == [(9,)]
+    namespace.append(TENS, spark.range(9, 12))
+    namespace.amend(TENS, spark.range(10, 11), lambda rows: rows.limit(0))
+    assert values(namespace.read(TENS)) == [(9,)]
+
+
+def test_amending_touches_no_stored_file_and_is_found_again_with_later_rows(spark, namespace, tmp_path):
+    namespace.append(TENS, spark.range(9, 12))
+    files = set(tmp_path.rglob("*.parquet"))
+    for _ in range(2):
+        namespace.amend(TENS, spark.range(10, 11), lambda rows: rows.selectExpr("id + 2 AS id"))
+    namespace.append(TENS, spark.range(19, 21))
+
+    reopened = Namespace(spark, namespace.location, f"{namespace.name}_reopened")
+    assert values(namespace.read(TENS), "id") == values(reopened.read(TENS), "id") == [9, 14, 15, 19, 20]
+    assert files < set(tmp_path.rglob("*.parquet"))
+    expired = [folder.removeprefix(namespace.location) for folder in namespace.superseded(TENS)]
+    assert expired == ["/tens/v0/ten=1", "/tens/replacing-v0/1/ten=1"]
+
+
+def test_an_amendment_that_strays_into_another_partition_changes_nothing(spark, namespace):
+    namespace.append(TENS, spark.range(9, 12))
+    with pytest.raises(SparkRuntimeException, match="left the amended"):
+        namespace.amend(TENS, spark.range(10, 11), lambda rows: rows.selectExpr("id - 1 AS id"))
+    reopened = Namespace(spark, namespace.location, f"{namespace.name}_reopened")
+    assert values(namespace.read(TENS), "id") == values(reopened.read(TENS), "id") == [9, 10, 11]
+
+
+def test_the_next_job_finishes_a_switch_of_partitions_that_was_cut_short(spark, namespace, monkeypatch):
+    namespace.append(TENS, spark.range(8, 12))
+    monkeypatch.setattr(namespace, "_point_at_replacements", lambda table, latest_only: None)
+    namespace.amend(TENS, spark.range(9, 11), lambda rows: rows.where("id % 2 = 0"))
+    assert values(namespace.read(TENS), "id") == [8, 9, 10, 11]
+    assert values(Namespace(spark, namespace.location).read(TENS), "id") == [8, 10]
+
+
+def test_only_a_finished_save_is_found(namespace):
+    def die(folder):
+        Path(folder.removeprefix("file:")).mkdir(parents=True)
+        raise InterruptedError
+
+    assert namespace.saved(FREE) is None
+    first = namespace.save(FREE, str)
+    with pytest.raises(InterruptedError):
+        namespace.save(FREE, die)
+    assert namespace.saved(FREE) == first != namespace.save(FREE, str) == namespace.saved(FREE)
 
 
 def test_somebody_elses_table_is_not_dropped(spark, namespace):

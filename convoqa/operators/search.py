@@ -9,7 +9,7 @@ from convoqa.models.embedding import Embedder
 from convoqa.operators.nearest_vectors import SIMILARITY_PLACES, nearest_vectors
 from convoqa.operators.questions import FILTERS, request_filters, with_filters_met
 from convoqa.operators.relational import counted_join, first_per_key, match_keys, skew_join, top_k_per_key
-from convoqa.operators.vector_index import VectorIndex
+from convoqa.operators.vector_index import RECALL, VectorIndex
 from convoqa.session import materialize, spread
 from convoqa.sources.tables import GOLD, SEARCH_INDEX
 
@@ -104,23 +104,42 @@ def apply_index_changes(changes: DataFrame, embed: Embedder) -> DataFrame:
     return embedded.unionByName(kept.selectExpr(*SEARCH_INDEX.columns))
 
 
-def file_by_cell(index: DataFrame, folder: str, embed: Embedder, requests: DataFrame, k: int = 5) -> VectorIndex:
-    """Store the index's embeddings as an inverted file, with its recall measured on some typical ``requests``."""
+def file_by_cell(index: DataFrame, folder: str, embed: Embedder, requests: DataFrame | None, k: int = 5) -> VectorIndex:
+    """Store the index's embeddings as an inverted file, with its recall measured on some typical ``requests``.
+
+    Without them it is measured on the calls themselves, which short requests resemble less.
+    """
     dimensions = index.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
-    return VectorIndex.build(_compared(index, "file_path"), folder, dimensions, k, _questions(requests, embed))
+    typical = None if requests is None else _questions(requests, embed)
+    return VectorIndex.build(_versioned(index), folder, dimensions, k, typical)
+
+
+def refile(cells: VectorIndex, index: DataFrame) -> VectorIndex:
+    """The ``cells`` of ``file_by_cell``, brought up to date with ``index``. Changes are found on hashes alone."""
+    compared = cells.entries.select("file_path", "version").join(index, "file_path", "full")
+    differing = materialize(compared.where("NOT version <=> row_hash").select("file_path", "version"))
+    current = materialize(_versioned(match_keys(index, differing.select("file_path"))).dropna(subset="embedding"))
+    outdated = differing.dropna().select("file_path")
+    return cells if current.isEmpty() and outdated.isEmpty() else cells.update(current, outdated)
 
 
 def search_index(
-    index: DataFrame, requests: DataFrame, embed: Embedder, k: int = 5, cells: VectorIndex | None = None
+    index: DataFrame,
+    requests: DataFrame,
+    embed: Embedder,
+    k: int = 5,
+    cells: VectorIndex | None = None,
+    recall: float = RECALL,
 ) -> DataFrame:
     """For each request, the ``k`` index entries within its filters that lie nearest to its text's embedding.
 
-    The search is exact and reads every embedding, unless it is given the ``cells`` of ``file_by_cell``.
+    The search is exact and reads every embedding. Given the ``cells`` of ``file_by_cell``, it reads
+    only as many as it takes to find the share ``recall`` of them.
     """
     if cells is None:
         hits = nearest_vectors(_compared(index, "file_path"), _questions(requests, embed), k, list(FILTERS))
     else:
-        hits = materialize(cells.search(_questions(requests, embed), k, filters=list(FILTERS)).hits)
+        hits = materialize(cells.search(_questions(requests, embed), k, recall, list(FILTERS)).hits)
     return _with_evidence(hits, match_keys(index, hits.select("file_path")))
 
 
@@ -128,8 +147,12 @@ def _questions(requests: DataFrame, embed: Embedder) -> DataFrame:
     return _compared(embed(requests, "request_text"), "request_id")
 
 
-def _compared(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.select(id_column, "embedding", *named(**FILTERS))
+def _versioned(index: DataFrame) -> DataFrame:
+    return _compared(index, "file_path", version="row_hash")
+
+
+def _compared(rows: DataFrame, id_column: str, **further: str) -> DataFrame:
+    return rows.select(id_column, "embedding", *named(**FILTERS, **further))
 
 
 def search_calls(gold: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:

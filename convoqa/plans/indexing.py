@@ -1,4 +1,8 @@
-"""The stored search index over assessed recordings."""
+"""The stored search index over assessed recordings.
+
+It is a table with one embedding per file. Once ``build_cells`` has filed these by cell as well,
+searches read only a part of them, and every sync carries its changes through to the cells.
+"""
 
 import logging
 from collections import Counter
@@ -8,9 +12,10 @@ from pyspark.sql import DataFrame
 from convoqa.models.embedding import Embedder, hashed_embedding
 from convoqa.operators import search
 from convoqa.operators.relational import match_keys
+from convoqa.operators.vector_index import RECALL, VectorIndex
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import SEARCH_INDEX
+from convoqa.sources.tables import SEARCH_CELLS, SEARCH_INDEX, TYPICAL_SEARCHES
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +55,38 @@ def sync_index(
             touched = match_keys(index, stale).unionByName(current)
             namespace.amend(SEARCH_INDEX, touched, lambda old: match_keys(old, stale, "left_anti").unionByName(current))
     log.info("The index went from %d to %d entries.", size, size + actions["insert"] - actions["delete"])
+    sync_cells(namespace, embed)
     left_alone = match_keys(namespace.read(SEARCH_INDEX), revisited, "left_anti")
     unchanged = left_alone.selectExpr("file_path", "'unchanged' AS sync_action")
     return unchanged.unionByName(changes.select("file_path", "sync_action"))
+
+
+def build_cells(namespace: Namespace, requests: DataFrame | None, embed: Embedder = hashed_embedding) -> VectorIndex:
+    """File the index's embeddings by cell anew. Typical ``requests`` are kept for measuring later builds' recall."""
+    if requests is not None:
+        namespace.overwrite(TYPICAL_SEARCHES, requests.select(*TYPICAL_SEARCHES.columns))
+    index, typical = namespace.read(SEARCH_INDEX), namespace.find(TYPICAL_SEARCHES)
+    return namespace.save(SEARCH_CELLS, lambda folder: search.file_by_cell(index, folder, embed, typical))
+
+
+def stored_cells(namespace: Namespace) -> VectorIndex | None:
+    folder = namespace.saved(SEARCH_CELLS)
+    return VectorIndex.open(namespace.spark, folder) if folder else None
+
+
+def sync_cells(namespace: Namespace, embed: Embedder = hashed_embedding) -> None:
+    """Make the cells, if there are any, match the index, and build them anew once they are worn.
+
+    The two are compared as they stand, so this also makes good a sync that died between them.
+    """
+    cells = stored_cells(namespace)
+    if cells and search.refile(cells, namespace.read(SEARCH_INDEX)).is_worn:
+        log.info("The index has changed so much that its cells are fitted again.")
+        build_cells(namespace, None, embed)
+
+
+def search_stored(
+    namespace: Namespace, requests: DataFrame, embed: Embedder = hashed_embedding, k: int = 5, recall: float = RECALL
+) -> DataFrame:
+    """For each request, the ``k`` nearest recordings within its filters, found through the cells if there are any."""
+    return search.search_index(namespace.read_if_any(SEARCH_INDEX), requests, embed, k, stored_cells(namespace), recall)

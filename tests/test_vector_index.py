@@ -8,9 +8,11 @@ import pytest
 
 from convoqa.operators.nearest_vectors import nearest_vectors
 from convoqa.operators.vector_index import VectorIndex
+from convoqa.plans import indexing
 from convoqa.queries import search as queries
+from convoqa.sources import storage
 from convoqa.sources.folder import DataFolder
-from convoqa.sources.tables import EMBEDDINGS
+from convoqa.sources.tables import EMBEDDINGS, GOLD, REQUESTS
 from tests.building import frame, values
 
 
@@ -83,7 +85,7 @@ def test_a_filter_that_only_far_entries_meet_still_fills_every_result(index, ent
 def test_a_query_opens_only_the_files_of_its_cells_and_finds_added_entries(spark, tmp_path):
     index = VectorIndex.build(clustered(spark, 900), str(tmp_path / "index"), 16, k=3)
     newcomer = clustered(spark, 1, first_id=5000)
-    index = index.add(newcomer)
+    index = index.update(newcomer)
     (vector,) = values(newcomer, "embedding")
     for cell in np.argsort(-index.centroids @ vector)[len(index.centroids) // 4 :]:
         for file in Path(index.folder).glob(f"entries/cell={cell}/*.parquet"):
@@ -103,6 +105,63 @@ def test_copies_are_separate_entries_and_unusable_vectors_none(spark, tmp_path):
     assert values(found.hits) == [row for row in expected if row[1] <= 2]
 
 
+def test_an_update_replaces_and_removes_entries_at_once_and_rewrites_no_file(spark, asked, tmp_path, monkeypatch):
+    entries = clustered(spark, 600)
+    before = VectorIndex.build(entries, str(tmp_path / "index"), 16)
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    changed, removed = clustered(spark, 100, first_id=550), spark.range(60)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "make_marker", lambda *_: None)
+        before.update(asked.toDF(*entries.columns), spark.range(600))
+    assert VectorIndex.open(spark, before.folder).segments == (0,)
+    before.update(changed, removed)
+
+    after = VectorIndex.open(spark, before.folder)
+    exact = nearest_vectors(entries.where("vec_id BETWEEN 60 AND 549").union(changed), asked, 5)
+    assert values(after.search(asked, 5, recall=1).hits) == values(exact)
+    assert recall(after.search(asked, 5).hits, exact) >= 0.9
+    assert (before.entries.count(), after.entries.count(), after.is_worn) == (600, 590, False)
+    assert files == {path: path.stat().st_mtime_ns for path in files}
+
+
+def test_later_copies_stand_in_for_removed_ones(spark, tmp_path):
+    entries = frame(spark, EMBEDDINGS, [{"embedding": [1.0, 0.0]}] * 400).drop("label")
+    index = VectorIndex.build(entries, str(tmp_path / "index"), 2)
+    for first_left in (20, 300):
+        index = index.update(entries.limit(0), spark.range(first_left))
+        found = index.search(entries.limit(1).toDF("query_id", "embedding"), 2).hits
+        assert values(found, "vec_id") == [first_left, first_left + 1]
+    assert index.is_worn
+
+
+def test_syncing_the_index_updates_its_cells_and_rebuilds_them_when_worn(spark, namespace):
+    def sync(**texts):
+        # The transcripts are made up for the test.
+        rows = [
+            {"file_path": path, "call_id": path, "transcription": text, "queue_type": "Sales"}
+            for path, text in ({f"call{n}": f"about order{n}" for n in range(20)} | texts).items()
+        ]
+        indexing.sync_index(namespace, frame(spark, GOLD, rows))
+        return indexing.stored_cells(namespace)
+
+    def best_hit():
+        return values(indexing.search_stored(namespace, asked, k=1), "file_path")
+
+    asked = frame(spark, REQUESTS, [{"request_text": "broken router", "queue_type": "Sales"}])
+    assert sync(purged="broken router", edited="late parcel", silent=None) is None
+    built = indexing.build_cells(namespace, asked)
+    assert best_hit() == ["purged"]
+
+    for _ in range(2):
+        cells = sync(edited="Broken router!", silent=None)
+        assert (cells.folder, cells.segments) == (built.folder, (0, 1))
+    assert best_hit() == ["edited"] and cells.entries.count() == 21
+
+    rebuilt = sync(**{f"new{n}": "broken" for n in range(10)})
+    assert rebuilt.folder != built.folder and rebuilt.segments == (0,) and rebuilt.entries.count() == 30
+
+
 def test_an_empty_index_finds_nothing(spark, empty_dir):
     assert queries.approx_vector_index(spark, empty_dir).collect() == []
     assert queries.approx_search_index(spark, empty_dir).collect() == []

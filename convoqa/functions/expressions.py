@@ -1,6 +1,6 @@
 """Helpers for composing SQL expression text safely."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def identifier(name: str) -> str:
+    """``name`` as a quoted SQL identifier, which may also be a path."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def double_literal(number: float | None) -> str:
     """``number`` as a SQL double, without loss."""
     return "double(NULL)" if number is None else f"{float(number)!r}D"
@@ -34,6 +39,13 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def let_all(values: Mapping[str, str], body: str) -> str:
+    """Like ``let`` for several ``values``, each of which may use those before it."""
+    for name, value in reversed(values.items()):
+        body = let(name, value, body)
+    return body
+
+
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

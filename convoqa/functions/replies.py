@@ -34,6 +34,11 @@ def chosen_among(reply: str, label_array: str) -> str:
     return f"get(filter({label_array}, label -> {label} = {answer}), 0)"
 
 
+def fraction(reply: str) -> str:
+    """The number from 0 to 1 that a reply consists of; null for any other."""
+    return f"try_cast({first_match(reply, r'\A\s*(0?\.\d+|0|1(\.0*)?)\s*\z')} AS double)"
+
+
 def yes_or_no(reply: str) -> str:
     """True for a plain yes, false for a plain no, and null for anything else."""
     return f"({chosen_label(reply, ('yes', 'no'))} = 'yes')"

@@ -7,26 +7,29 @@ that the list lacks is not learned as an ordinary word. Training is one aggregat
 and tagging one pass with Viterbi decoding.
 """
 
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import literal, named
+from convoqa.functions.expressions import let, let_all, literal, named, record
 from convoqa.functions.masking import MASK, without_identifiers
 from convoqa.functions.text import folded, gaps_between_words, words, words_as_written
 from convoqa.models.lexicon import Lexicon
 from convoqa.operators.call_cues import BY_AGENT
 from convoqa.operators.relational import with_values
 from convoqa.operators.stitching import stitch_transcripts
-from convoqa.session import store
 from convoqa.sources.tables import CUES
 
 # Features are hashed into this many counters, which bounds the model and keeps the lines' words out of it.
 COUNTERS = 2**20
 
+DESCRIBED_LINES = "array<struct<features: array<int>, certain: array<int>>>"
+
 _SHAPE = "CASE WHEN word RLIKE '[0-9]' THEN 0 WHEN word = lower(word) THEN 1 WHEN word = upper(word) THEN 2 ELSE 3 END"
 _FEATURES = (
     f"{_SHAPE}, line_case, at = 0 OR right(marks[at], 1) IN ('.', '?', '!')",
@@ -43,6 +46,11 @@ _FEATURES = (
 _STEP = f"{COUNTERS} + coalesce(int(get(listed, at - 1)), 2)"
 _CERTAIN = 1e6
 
+# A transcript is cut around its line breaks, and after the time and speaker that open a turn.
+_OPENING = r"(?:\[[^\]\n]{0,40}\] )?\p{Lu}{1,20}: "
+_LINE_START = literal(rf"(?=\n)|(?<=\n)|(?<=: )(?<=(?:\A|\n){_OPENING})")
+_IS_OPENING = literal(rf"\A{_OPENING}\z")
+
 
 @dataclass(frozen=True)
 class NameTagger:
@@ -75,29 +83,48 @@ class NameTagger:
         return cls(spark.read.parquet(f"{folder}/names"), weights, np.log(steps / steps.sum(axis=1, keepdims=True)))
 
     def mask(self, rows: DataFrame, text: str) -> DataFrame:
-        """``rows`` with ``masked_text`` and the ``masked_words``. Listed names are always masked; null stays null."""
-        weights, steps = rows.sparkSession.sparkContext.broadcast(self.weights), self.steps
-
-        @F.arrow_udf("array<boolean>")
-        def decode(features: pa.Array, listed: pa.Array) -> pa.Array:
-            odds = weights.value[features.flatten().to_numpy()].reshape(-1, len(_FEATURES)).sum(axis=1, dtype=float)
-            odds[listed.flatten().to_numpy(zero_copy_only=False)] = _CERTAIN
-            offsets = np.append(0, listed.value_lengths().to_numpy().cumsum())
-            return pa.ListArray.from_arrays(offsets, likeliest_tags(odds, offsets, steps))
-
-        tags = F.explode(F.array(decode(F.flatten("features"), "listed")))
-        replaced = f"zip_with(written, tags, (word, is_name) -> IF(is_name, {literal(MASK)}, word))"
-        rebuilt = f"array_join(zip_with(gaps, {replaced}, (gap, word) -> concat_ws('', gap, word)), '')"
+        """Lines with their ``masked_text`` and ``masked_words``. Listed names are always masked; null stays null."""
+        line = record(features="flatten(features)", certain="cast(listed AS array<int>)")
+        tagged = with_values(_described(rows, text, self.names), tags=f"{self._decoder}(array({line}))")
         results = named(
-            masked_text=f"IF({text} IS NULL, NULL, {rebuilt})", masked_words="filter(written, (word, at) -> tags[at])"
+            masked_text=_rebuilt(text, "gaps", "written", "tags"),
+            masked_words="filter(written, (word, at) -> tags[at])",
         )
-        return _described(rows, text, self.names).withColumn("tags", tags).select(*rows.columns, *results)
+        return tagged.select(*rows.columns, *results)
+
+    def without_names(self, text: str, lines: str) -> str:
+        """An expression for any text with its names masked, given a column that holds its ``described_lines``.
+
+        Spark cannot hand that expression itself to Python, since its lambdas are nested.
+        """
+        return _rebuilt(lines, gaps_between_words(text), words_as_written(text), f"{self._decoder}({lines})")
+
+    def redact(self, rows: DataFrame, text: str, into: str) -> DataFrame:
+        """``rows`` with the column ``into``, which is their ``text`` without identifiers and names."""
+        found = Lexicon(self.names, "person").with_hits(rows, text)
+        found = with_values(found, plain=without_identifiers(text), lines=described_lines("plain", "hits"))
+        return found.withColumn(into, F.expr(self.without_names("plain", "lines"))).drop("hits", "plain", "lines")
 
     def masked_transcripts(self, lines: DataFrame) -> DataFrame:
         """The stitched calls without names and identifiers, for reviewers outside the organisation."""
-        plain = lines.withColumn("transcribed_text", F.expr(without_identifiers("transcribed_text")))
-        masked = self.mask(plain, "transcribed_text").withColumn("transcribed_text", F.col("masked_text"))
-        return stitch_transcripts(store(masked.select(*lines.columns), "masked"))
+        return self.redact(stitch_transcripts(lines), "full_transcript", into="full_transcript")
+
+    @cached_property
+    def _decoder(self) -> str:
+        """A SQL function from some lines' ``features`` to their words' tags. ``certain`` is 1 or -1 to force a tag."""
+        spark, steps, name = self.names.sparkSession, self.steps, f"name_tags_{uuid.uuid4().hex}"
+        weights = spark.sparkContext.broadcast(self.weights)
+
+        def decode(texts: pa.Array) -> pa.Array:
+            features, certain = texts.flatten().flatten()
+            odds = weights.value[features.flatten().to_numpy()].reshape(-1, len(_FEATURES)).sum(axis=1, dtype=float)
+            lengths = (lists.value_lengths().fill_null(0).to_numpy() for lists in (certain, texts))
+            offsets, firsts = (np.append(0, each.cumsum()) for each in lengths)
+            tags = likeliest_tags(odds + _CERTAIN * certain.flatten().to_numpy(), offsets, steps)
+            return pa.ListArray.from_arrays(offsets[firsts], tags)
+
+        spark.udf.register(name, F.arrow_udf(decode, "array<boolean>"))
+        return name
 
 
 def likeliest_tags(odds: np.ndarray, offsets: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -117,6 +144,17 @@ def likeliest_tags(odds: np.ndarray, offsets: np.ndarray, steps: np.ndarray) ->
     return tags
 
 
+def described_lines(text: str, hits: str) -> str:
+    """What a tagger needs to know of each line of ``text``, given the ``hits`` of its names there; null for null.
+
+    Earlier masks are marked as no names, and so are the times and speakers of a transcript.
+    """
+    is_markup = f"line RLIKE {_IS_OPENING} OR word = {literal(MASK.strip('[]'))}"
+    certain = f"zip_with(written, listed, (word, is_listed) -> IF(is_listed, 1, -int({is_markup})))"
+    line = let_all(_listing("line") | _description("line"), record(features="flatten(features)", certain=certain))
+    return let("known", _known(hits), f"transform(split({text}, {_LINE_START}), line -> {line})")
+
+
 def agent_names(lines: DataFrame) -> DataFrame:
     """``person`` cues from the agents' names in the export, for training where there is no list."""
     agents = lines.where(BY_AGENT).select("participant").distinct()
@@ -127,12 +165,7 @@ def agent_names(lines: DataFrame) -> DataFrame:
 def with_listed(rows: DataFrame, text: str, names: DataFrame) -> DataFrame:
     """``rows`` with the words of ``text`` as ``written``, and for each whether it is ``listed`` as a ``person`` cue."""
     found = Lexicon(names, "person").with_hits(rows, text)
-    return with_values(
-        found,
-        known=f"array_distinct(transform(hits, hit -> {folded('hit.phrase')}))",
-        written=words_as_written(f"coalesce({text}, '')"),
-        listed=f"transform(written, word -> array_contains(known, {folded('word')}))",
-    ).drop("hits")
+    return with_values(found, known=_known("hits"), **_listing(text)).drop("hits")
 
 
 def masking_quality(masked: DataFrame, text: str, names: DataFrame, unlisted: str) -> DataFrame:
@@ -151,15 +184,35 @@ def masking_quality(masked: DataFrame, text: str, names: DataFrame, unlisted: st
 
 
 def _described(rows: DataFrame, text: str, names: DataFrame) -> DataFrame:
-    """``with_listed``, with the ``gaps`` around the words and each word's ``features``."""
+    return with_values(with_listed(rows, text, names), **_description(text))
+
+
+def _known(hits: str) -> str:
+    return f"array_distinct(transform({hits}, hit -> {folded('hit.phrase')}))"
+
+
+def _listing(line: str) -> dict[str, str]:
+    return {
+        "written": words_as_written(f"coalesce({line}, '')"),
+        "listed": f"transform(written, word -> array_contains(known, {folded('word')}))",
+    }
+
+
+def _description(line: str) -> dict[str, str]:
+    """The ``gaps`` around the words of a ``_listing``, and each word's ``features``."""
     plain = "regexp_replace(lower(word), '[0-9]+', '0')"
     neighbours = f"transform(written, (word, at) -> IF(listed[at], '<name>', {plain}))"
     hashed = (f"int(pmod(xxhash64({number}, {parts}), {COUNTERS}))" for number, parts in enumerate(_FEATURES))
-    return with_values(
-        with_listed(rows, text, names),
-        gaps=gaps_between_words(f"coalesce({text}, '')"),
-        marks="transform(gaps, gap -> trim(gap))",
-        line_case=f"CASE {text} WHEN lower({text}) THEN 0 WHEN upper({text}) THEN 1 ELSE 2 END",
-        context=f"concat(array('<start>', '<start>'), {neighbours}, array('<end>'))",
-        features=f"transform(written, (word, at) -> array({', '.join(hashed)}))",
-    )
+    return {
+        "gaps": gaps_between_words(f"coalesce({line}, '')"),
+        "marks": "transform(gaps, gap -> trim(gap))",
+        "line_case": f"CASE {line} WHEN lower({line}) THEN 0 WHEN upper({line}) THEN 1 ELSE 2 END",
+        "context": f"concat(array('<start>', '<start>'), {neighbours}, array('<end>'))",
+        "features": f"transform(written, (word, at) -> array({', '.join(hashed)}))",
+    }
+
+
+def _rebuilt(source: str, gaps: str, written: str, tags: str) -> str:
+    replaced = f"zip_with({written}, {tags}, (word, is_name) -> IF(is_name, {literal(MASK)}, word))"
+    pieces = f"zip_with({gaps}, {replaced}, (gap, word) -> concat_ws('', gap, word))"
+    return f"IF({source} IS NULL, NULL, array_join({pieces}, ''))"

@@ -75,8 +75,18 @@ class TopicModel:
 
         Text without words has the one topic ``Unknown``, without a weight.
         """
+        ranked = rows.select("*", F.posexplode_outer(self.ranking()(F.expr(words(text)))).alias("place", "found"))
+        results = named(
+            topic_rank="coalesce(place, 0) + 1",
+            topic="coalesce(found.topic, 'Unknown')",
+            weight="found.weight",
+            is_intent="coalesce(place, 0) = 0",
+        )
+        return ranked.select(*rows.columns, *results)
+
+    def ranking(self):
+        """A function from the words of a text to its main topics, each with its share, the largest first."""
 
-        @F.arrow_udf("array<struct<topic: string, weight: double>>")
         def main_topics(texts: pa.Array) -> pa.Array:
             parts = (self._mixtures(self._weighted(texts.slice(first, 1024))) for first in range(0, len(texts), 1024))
             shares = np.maximum(np.vstack(list(parts)).round(9), 1e-9)
@@ -88,14 +98,7 @@ class TopicModel:
             offsets = np.append(0, kept.sum(axis=1).cumsum())
             return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["topic", "weight"]))
 
-        ranked = rows.select("*", F.posexplode_outer(main_topics(F.expr(words(text)))).alias("place", "found"))
-        results = named(
-            topic_rank="coalesce(place, 0) + 1",
-            topic="coalesce(found.topic, 'Unknown')",
-            weight="found.weight",
-            is_intent="coalesce(place, 0) = 0",
-        )
-        return ranked.select(*rows.columns, *results)
+        return F.arrow_udf(main_topics, "array<struct<topic: string, weight: double>>")
 
     def _weighted(self, texts: pa.Array) -> np.ndarray:
         return presence(texts, self.terms) * self.salience

@@ -40,6 +40,12 @@ def choice(task: str, question: str, labels: Sequence[str]) -> Prompt:
     return Prompt(task, f"{question} Answer with one of these and nothing else: {'; '.join(labels)}.")
 
 
+def script_adherence(part: str, script: str) -> Prompt:
+    """Asks how closely the agent's greeting or closing follows its ``script``."""
+    question = f"How alike in meaning is the agent's {part} in the call below to this script?"
+    return Prompt(f"{part}_adherence", f"{question} Answer with a number from 0 to 1.\nScript: {script}")
+
+
 def guideline(task: str, *rules: str) -> Prompt:
     """Asks whether a text keeps all of some plain-language ``rules``."""
     listed = "".join(f"\n- {rule}" for rule in rules)

@@ -11,6 +11,7 @@ from convoqa.functions.numbers import half_up, on_scale
 from convoqa.functions.strict_json import json_object
 from convoqa.functions.text import Similarity, first_match, shortened, word_overlap
 from convoqa.functions.transcript import AGENT, turns
+from convoqa.learning.name_tagger import NameTagger
 from convoqa.models import prompts
 from convoqa.models.backends import Backend
 from convoqa.models.lexicon import Lexicon
@@ -81,12 +82,17 @@ def score_conversations(conversations: DataFrame, rubric: Rubric, scorer: Backen
 
 
 def describe_conversations(
-    conversations: DataFrame, cues: DataFrame, annotator: Backend | None = None, similarity: Similarity = word_overlap
+    conversations: DataFrame,
+    cues: DataFrame,
+    annotator: Backend | None = None,
+    similarity: Similarity = word_overlap,
+    tagger: NameTagger | None = None,
 ) -> DataFrame:
     """``conversations`` with sentiment, three labels, script adherence, a summary and redacted text.
 
     All come from cue phrases. Given an ``annotator``, its usable answers replace the labels, the
-    summary and the redaction. For adherence by meaning, pass the ``similarity`` of ``WordVectors``.
+    adherence, the summary and the redaction. Without a model, the ``similarity`` of ``WordVectors``
+    measures adherence by meaning, and a ``tagger`` masks the names that no cue lists.
     """
     lexicon = Lexicon(cues, "sentiment", "script", *(task for task, _ in CALL_LABELS.values()))
 
@@ -113,9 +119,11 @@ def describe_conversations(
         .drop("hits", "agent_turns", "matters")
     )
     persons = Lexicon(cues, "person")
-    if annotator is None and not persons.labels("person"):
-        log.warning("There are no 'person' cues and no annotator, so names stay in the redacted transcripts.")
-    described = with_redaction(described, "full_transcript", persons).drop("masks")
+    if tagger is not None:
+        described = tagger.redact(described, "full_transcript", into="unnamed")
+    elif annotator is None and not persons.labels("person"):
+        log.warning("There are no 'person' cues, no tagger and no annotator, so names stay in redacted transcripts.")
+    described = with_redaction(described, "unnamed" if tagger else "full_transcript", persons).drop("masks", "unnamed")
     return described if annotator is None else _annotated(described, lexicon, annotator)
 
 
@@ -127,6 +135,10 @@ def _annotated(described: DataFrame, lexicon: Lexicon, annotator: Backend) -> Da
         if labels
     }
     answers = {name: replies.chosen_label(prompt.reply_column, allowed[name]) for name, prompt in questions.items()}
+    for part, script in lexicon.first_phrases("script").items():
+        if (column := f"{part}_adherence") in described.columns:
+            questions[column] = prompts.script_adherence(part, script)
+            answers[column] = half_up(replies.fraction(questions[column].reply_column), 3)
     answers["call_summary"] = shortened(prompts.SUMMARY.reply_column, SUMMARY_WORDS)
     answers["redacted_transcript"] = prompts.REDACTION.reply_column
     asked = annotator.ask(
@@ -143,9 +155,11 @@ def build_scorecard(
     scorer: Backend,
     annotator: Backend | None = None,
     similarity: Similarity = word_overlap,
+    tagger: NameTagger | None = None,
 ) -> DataFrame:
     """The rows of the gold scorecard: every answered conversation, scored and described."""
-    described = describe_conversations(score_conversations(conversations, rubric, scorer), cues, annotator, similarity)
+    scored = score_conversations(conversations, rubric, scorer)
+    described = describe_conversations(scored, cues, annotator, similarity, tagger)
     duration = F.expr(f"cast({first_match('transcript_duration', r'\A(\d{1,9})\z')} AS int)")
     stamped = described.withColumns({"call_duration_seconds": duration, "evaluated_at": F.current_timestamp()})
     return stamped.selectExpr(*SCORECARD.columns)

@@ -18,6 +18,7 @@ from convoqa.operators import enrichment, reports, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.relational import match_keys, side_by_side, skew_join
 from convoqa.plans.indexing import sync_index
+from convoqa.plans.text_learning import assign_new_topics
 from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import (
@@ -205,6 +206,7 @@ def run_audio_flow(
     backfill_durations(namespace, recordings)
     transcribe_pending(namespace, speech, recordings, limit, max_attempts)
     enrich_pending(namespace, model, limit)
+    assign_new_topics(namespace, namespace.read(SILVER))
     sync_index(namespace, namespace.read(GOLD), embed, find_edits=False)
     return flow_summary(namespace)
 

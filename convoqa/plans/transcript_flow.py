@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from convoqa.functions.text import Similarity, word_overlap
 from convoqa.models.backends import Backend
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, reports, scoring, stitching
 from convoqa.plans import calibration, dashboards
+from convoqa.plans.text_learning import line_models
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import CONVERSATIONS, CUES, INTERACTIONS, LINES, RUBRIC, SCORECARD
@@ -35,10 +35,9 @@ def rebuild_scorecard(
     cues: DataFrame,
     scorer: Backend,
     annotator: Backend | None = None,
-    similarity: Similarity = word_overlap,
 ) -> DataFrame:
-    """Rewrite the gold scorecard and return it."""
-    scorecard = scoring.build_scorecard(conversations, rubric, cues, scorer, annotator, similarity)
+    """Rewrite the gold scorecard, with whatever the namespace has learned about names and wordings, and return it."""
+    scorecard = scoring.build_scorecard(conversations, rubric, cues, scorer, annotator, *line_models(namespace))
     counts = namespace.overwrite(SCORECARD, scorecard, **reports.SCORING_COUNTS)
     log.info("Scored %(total_scored)d calls: %(scores_parsed_ok)d parsed, %(flagged_calls)d flagged.", counts)
     return namespace.read(SCORECARD)
@@ -51,18 +50,16 @@ def run_transcript_flow(
     judge: Backend,
     annotator: Backend | None = None,
     validator: Backend | None = None,
-    similarity: Similarity = word_overlap,
 ) -> DataFrame:
     """Run the whole flow and return the agents' ranking, which is empty if the gate fails.
 
     An ``annotator`` labels, summarises and masks in place of the cue phrases. A ``validator`` grades
     every call once more for the seven scorers, whose pass rates then appear in the validation report.
-    ``similarity`` measures how closely greetings and closings follow their scripts.
     Every stage replaces its table as a whole, so a run that stopped can simply be started again.
     """
     conversations = rebuild_conversations(namespace, source.read(LINES), source.read(INTERACTIONS))
     rubric = Rubric.load(source.read(RUBRIC), "transcript")
-    scorecard = rebuild_scorecard(namespace, conversations, rubric, source.read(CUES), scorer, annotator, similarity)
+    scorecard = rebuild_scorecard(namespace, conversations, rubric, source.read(CUES), scorer, annotator)
     judged = agreement.as_calibrated(calibration.judge_scorecard(namespace, scorecard, judge))
     calibration.record_quality_gate(namespace, judged)
     if validator is not None:

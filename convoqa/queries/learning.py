@@ -5,27 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convoqa.learning import clustering, name_tagger, rubric_weights, text_models, topics
+from convoqa.learning import clustering, name_tagger, rubric_weights, text_models
 from convoqa.learning.word_vectors import WordVectors
 from convoqa.models.backends import TrialReplay
 from convoqa.operators.call_cues import line_adherence
 from convoqa.operators.transcription import current_transcriptions
-from convoqa.plans import judge_tuning
+from convoqa.plans import judge_tuning, text_learning, transcript_flow
 from convoqa.queries.inputs import Inputs
-from convoqa.session import fresh_folder, materialize, spread
+from convoqa.session import fresh_folder, materialize
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import (
-    CALL_TOPICS,
-    CUES,
-    GOLD,
-    JUDGE_TRIALS,
-    LINES,
-    REPLY_LOG,
-    REVIEWS,
-    SCORECARD,
-    SILVER,
-    TOPICS,
-)
+from convoqa.sources.tables import CUES, GOLD, INTERACTIONS, JUDGE_TRIALS, LINES, REPLY_LOG, REVIEWS, SCORECARD, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -103,10 +92,14 @@ def learn_script_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcribed recording's two to five topics and its intent, among topics learned without any list."""
-    texts = materialize(spread(current_transcriptions(Inputs(spark, data_dir).read(SILVER)), "file_path"))
-    model = topics.TopicModel.train(texts, "transcription", fresh_folder(spark, "model"))
-    namespace = Namespace.scratch(spark)
-    assigned = model.assign(texts, "transcription").select("file_path", "topic_rank", "topic", "weight", "is_intent")
-    namespace.overwrite(CALL_TOPICS, assigned)
-    namespace.overwrite(TOPICS, topics.topic_table(namespace.read(CALL_TOPICS)))
-    return namespace.read(CALL_TOPICS)
+    return text_learning.learn_topics(Namespace.scratch(spark), Inputs(spark, data_dir).read(SILVER))
+
+
+def learned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold scorecard, with script adherence by meaning and with names masked whether they are listed or not."""
+    data, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    lines, cues, rubric = data.read(LINES), data.read(CUES), data.rubric("transcript")
+    text_learning.learn_names(namespace, lines, cues)
+    text_learning.learn_wordings(namespace, lines)
+    conversations = transcript_flow.rebuild_conversations(namespace, lines, data.read(INTERACTIONS))
+    return transcript_flow.rebuild_scorecard(namespace, conversations, rubric, cues, data.logged_models())

@@ -117,9 +117,10 @@ def test_the_scorer_receives_the_rubric_and_the_whole_transcript(spark, conversa
 
 def test_an_annotator_replaces_only_what_it_answers_usably(spark, conversation, cues):
     answers = {"sentiment_label": " mixed\n", "call_category_label": "Weather", "summary": "la " * 30}
-    annotator = answering(spark, answers)
+    annotator = answering(spark, answers | {"greeting_adherence": " .8756", "closing_adherence": "1"})
     described = scoring.describe_conversations(conversation, cues, annotator).first()
     assert (described.sentiment, described.call_category) == ("Mixed", "Billing Dispute")
+    assert (described.greeting_adherence, described.closing_adherence) == (0.876, 0)
     assert described.call_summary.split() == ["la"] * 20
     assert "Zoë" not in described.redacted_transcript
 

@@ -65,6 +65,20 @@ class RevisedTables:
             self.namespace.append(self._journal, changed.withColumns(entries))
         return count
 
+    def compact(self) -> None:
+        """Leave each history with its current rows alone, in one revision. No upsert may run meanwhile.
+
+        The rows are copied, named in the journal, and only then parted from the old ones, so that
+        every table has the same rows wherever this stops.
+        """
+        revision = F.lit(uuid.uuid4().hex)
+        for table in self._steps:
+            self.namespace.append(_history(table), self.read(table).withColumn("revision", revision))
+        latest = latest_per_key(self.namespace.read(self._journal), [self.key], ["generation"])
+        self.namespace.overwrite(self._journal, latest.withColumn("revision", revision))
+        for history in map(_history, self._steps):
+            self.namespace.overwrite(history, self.namespace.read(history).where(F.col("revision") == revision))
+
     def read(self, table: Table) -> DataFrame:
         """The current rows of one of the tables."""
         for stored in (self._journal, _history(table)):

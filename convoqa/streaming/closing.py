@@ -59,6 +59,17 @@ class CallFollower:
         last_batch = events.selectExpr("coalesce(max(batch_id), 0)").first()[0]
         self._settle_calls(events.where(self._is_open("spoken_second", last_batch)), "true")
 
+    def compact(self) -> None:
+        """Merge the stored batches, in the order of the calls' ids, so that a late row reads only a little of them.
+
+        The stream must have stopped. The last batch stays apart, since it may come again.
+        """
+        events = self._namespace.read(self._events)
+        last_batch = events.selectExpr("coalesce(max(batch_id), 0)").first()[0]
+        merged = events.withColumn("batch_id", F.expr(f"greatest(batch_id, {last_batch - 1})"))
+        order = ("batch_id", "interaction_id")
+        self._namespace.overwrite(self._events, merged.repartitionByRange(*order).sortWithinPartitions(*order))
+
     def _as_events(self, lines: DataFrame, interactions: DataFrame | None) -> DataFrame:
         # One time far in the future would otherwise close every call from then on.
         spoken = f"IF({parse_time('date_time')} < now() + INTERVAL 1 DAY, {parse_time('date_time')}, NULL)"

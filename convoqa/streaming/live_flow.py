@@ -12,6 +12,7 @@ from convoqa.operators import agreement, scoring, stitching
 from convoqa.operators.relational import match_keys
 from convoqa.plans.inference import StoredBackend
 from convoqa.plans.judge_tuning import current_prompt
+from convoqa.plans.text_learning import line_models
 from convoqa.sources import tables
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.revisions import RevisedTables
@@ -38,7 +39,7 @@ class LiveTranscriptFlow:
         judge: Backend,
         closing: Closing = DEFAULT_CLOSING,
     ):
-        self._namespace, self._rubric, self._cues = namespace, rubric, cues
+        self._namespace, self._rubric, self._cues, self._learned = namespace, rubric, cues, line_models(namespace)
         self._scorer, self._judge = (
             StoredBackend(model, namespace) if isinstance(model, HostedBackend) else model for model in (scorer, judge)
         )
@@ -70,14 +71,19 @@ class LiveTranscriptFlow:
         wanting = conversations.select("interaction_id").exceptAll(judged)
         return self.tables.upsert(match_keys(conversations, wanting), force=True)
 
+    def compact(self) -> None:
+        """Merge the small files that every batch adds. Run it now and then, while the stream is stopped."""
+        self._calls.compact()
+        self.tables.compact()
+
     def _revise(self, lines: DataFrame, interactions: DataFrame) -> None:
         conversations = stitching.build_conversations(lines, interactions).select(*tables.LIVE_CONVERSATIONS.columns)
         log.info("Wrote %d new or changed calls.", self.tables.upsert(conversations))
 
     def _grade(self, conversations: DataFrame) -> DataFrame:
         ids = conversations.select("interaction_id")
-        scorecard = scoring.build_scorecard(conversations, self._rubric, self._cues, self._scorer.about(ids))
-        prompt = current_prompt(self._namespace)
+        scorer, prompt = self._scorer.about(ids), current_prompt(self._namespace)
+        scorecard = scoring.build_scorecard(conversations, self._rubric, self._cues, scorer, None, *self._learned)
         judged = agreement.judge_calls(scorecard, self._judge.about(ids), prompt, keep=scorecard.columns)
         calibration = self._namespace.find(tables.JUDGE_CALIBRATION)
         if calibration is not None:

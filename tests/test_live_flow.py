@@ -132,7 +132,7 @@ def test_a_running_stream_writes_closed_calls_and_an_outage_can_be_made_good(nam
     assert values(recovered.scorecard(), "interaction_id", "judge_score") == [("over", 1)]
 
 
-def test_an_upsert_rewrites_no_file_and_skips_unchanged_keys(spark, namespace):
+def test_an_upsert_rewrites_no_file_and_skips_unchanged_keys_even_after_compaction(spark, namespace):
     table = Table("pairs", "Made-up rows", schema="name string, a int, b int")
     pairs = RevisedTables(namespace, table, "name")
     pairs.upsert(spark.createDataFrame([("same", 1, 1), ("moved", 1, None), ("doubled", 2, 2)], table.schema))
@@ -142,3 +142,21 @@ def test_an_upsert_rewrites_no_file_and_skips_unchanged_keys(spark, namespace):
     assert pairs.upsert(spark.createDataFrame(revised, table.schema)) == 2
     assert values(spark.table(namespace.sql_name(table))) == revised
     assert files < set(pairs.read(table).inputFiles())
+
+    pairs.compact()
+    history = spark.table(f"{namespace.name}.pairs_history")
+    assert values(pairs.read(table)) == values(history, *table.columns) == revised
+    assert pairs.upsert(spark.createDataFrame([("same", 1, 1), ("moved", 3, 3)], table.schema)) == 1
+    assert values(pairs.read(table)) == [*revised[:3], ("moved", 3, 3), ("same", 1, 1)]
+
+
+def test_a_late_line_finds_its_call_among_compacted_batches(namespace, feed):
+    handed = []
+    calls = CallFollower(namespace, tables.CALL_EVENTS, lambda due, _: handed.append(values(due, "line_num")), CLOSING)
+    for number in (1, 2, 3):
+        streams = feed([spoken("call", number, None)])
+    calls.start(*streams).awaitTermination()
+    calls.compact()
+    assert values(namespace.read(tables.CALL_EVENTS), "batch_id") == [1, 1, 2]
+    calls.start(*feed([spoken("call", 4, None)])).awaitTermination()
+    assert handed[-1] == [1, 2, 3, 4]

@@ -20,6 +20,9 @@ from convoqa.session import temporary_view
 
 MAX_COMPILED_CUES = 5000
 
+# Each label of a task becomes a part of the query plan.
+MAX_LABELS = 5000
+
 _HIT_FIELDS = ("cue_id", "task", "label", "phrase")
 _HITS_TYPE = "array<struct<cue_id: bigint, task: string, label: string, phrase: string>>"
 
@@ -54,7 +57,9 @@ class Lexicon:
         else:
             by_label = self._table.where(f"task = {literal(task)}").groupBy("label")
             firsts = by_label.agg(*named(cue_id="min(cue_id)", phrase="min_by(phrase, cue_id)"))
-            cues = firsts.orderBy("cue_id").collect()
+            cues = collect_at_most(firsts.orderBy("cue_id"), MAX_LABELS)
+            if cues is None:
+                raise ValueError(f"The cues of the task {task!r} have more than {MAX_LABELS} labels.")
         phrases = {}
         for cue in cues:
             phrases.setdefault(cue.label, cue.phrase)

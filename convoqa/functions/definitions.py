@@ -1,5 +1,7 @@
 """Expressions under a name, as SQL functions."""
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,15 +22,26 @@ class SqlFunction(NamedTuple):
     inputs: dict[str, str] | None = None
     returns_table: bool = False
 
-    def create(self, spark: SparkSession) -> None:
-        """Make the function callable in this session, replacing any of the same name."""
-        body = self.body
+    def create(self, spark: SparkSession, database: str | None = None) -> None:
+        """Make the function callable in this session or, in a ``database``, in all. It replaces any of its name."""
+        body, prefix = self.body, f"{database}." if database else ""
         if self.inputs:
             parameters = ", ".join([*self.inputs, self.parameters])
-            SqlFunction(f"finish_{self.name}", parameters, body, f"The last step of {self.name}").create(spark)
+            last_step = SqlFunction(f"finish_{self.name}", parameters, body, f"The last step of {self.name}")
+            last_step.create(spark, database)
             arguments = [*self.inputs.values(), *(parameter.split()[0] for parameter in self.parameters.split(","))]
-            body = f"finish_{self.name}({', '.join(arguments)})"
+            body = f"{prefix}{last_step.name}({', '.join(arguments)})"
         spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters})
+            CREATE OR REPLACE {"" if database else "TEMPORARY"} FUNCTION {prefix}{self.name}({self.parameters})
             {"RETURNS TABLE" if self.returns_table else ""} COMMENT {literal(self.comment)}
             RETURN {body}""")
+
+    def calling(self, database: str, names: Iterable[str]) -> "SqlFunction":
+        """This function, finding the functions ``names`` in ``database`` whichever one its caller uses."""
+        literal_or_call = re.compile(rf"'(?:[^'\\]|\\.)*+'|\b({'|'.join(names)})\(", re.DOTALL)
+
+        def qualified(sql: str) -> str:
+            return literal_or_call.sub(lambda found: f"{database}.{found[0]}" if found[1] else found[0], sql)
+
+        inputs = {parameter: qualified(value) for parameter, value in (self.inputs or {}).items()}
+        return self._replace(body=qualified(self.body), inputs=inputs)

@@ -42,9 +42,10 @@ def masked(text: str, names: str) -> str:
     return _replaced(without_identifiers(text), names)
 
 
-def masked_kinds(text: str, names: str, kinds: str) -> str:
-    """Like ``masked``, but only for the kinds in the array ``kinds``: identifiers and ``person``."""
-    for kind, pattern in ({kind: _identifiers(kind) for kind in IDENTIFIER_PATTERNS} | {"person": names}).items():
+def masked_kinds(text: str, kinds: str, names: str | None = None) -> str:
+    """Like ``masked``, but only for the kinds in the array ``kinds``: identifiers and, given ``names``, ``person``."""
+    patterns = {kind: _identifiers(kind) for kind in IDENTIFIER_PATTERNS} | ({"person": names} if names else {})
+    for kind, pattern in patterns.items():
         text = let("rest", text, f"IF(array_contains({kinds}, '{kind}'), {_replaced('rest', pattern)}, rest)")
     return text
 

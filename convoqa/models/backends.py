@@ -182,6 +182,13 @@ class ReplayBackend(FallibleBackend):
         unlogged = named(reply_id="0L", model_name=literal(cls.name), replied_at="0L", error_code="string(NULL)")
         return cls(answers.select("subject_id", "task", "reply", *unlogged))
 
+    @classmethod
+    def of_view(cls, spark: SparkSession, name: str) -> "ReplayBackend":
+        """Answers from a log that the catalog holds, so that its expressions are valid in every session."""
+        backend = cls(spark.table(name))
+        backend._view = name
+        return backend
+
     def by_content(self, rows: DataFrame, subject: str, content: str) -> "ReplayBackend":
         """Answers for the ``content_id`` of a text what was logged for any subject that has it in ``rows``."""
         texts = rows.selectExpr(f"{subject} AS subject_id", f"{content_id(content)} AS content_id").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions import alignment, claims
-from convoqa.functions.expressions import literal, named, record
+from convoqa.functions.expressions import let_all, literal, named, record
 from convoqa.functions.numbers import half_up
 from convoqa.functions.replies import yes_or_no
 from convoqa.functions.text import words
@@ -39,11 +39,24 @@ def with_verbatim_findings(calls: DataFrame, summary: str, phrases: DataFrame) -
     are any, and else the ``turn_number`` and text of a ``supporting_turn``, unless it is mere framing.
     A summary without words, or a missing transcript, gives null.
     """
+    found = allowed_wordings(phrases).with_hits(calls, summary)
+    checked = with_values(found, findings=verbatim_findings(summary, "full_transcript", "hits"))
+    return checked.select(*calls.columns, "findings")
+
+
+def verbatim_findings(summary: str, transcript: str, hits: str) -> str:
+    """An expression for those ``findings``, given the ``hits`` of the ``allowed_wordings`` in the summary."""
     turn = claims.turn_that_says("split(run, ' ')", "heard")
     support = f"""transform(stated.runs, runs -> transform(
         transform(runs, run -> {record(run="run", turn=turn)}),
         sought -> {record(turn="sought.turn", unsupported="IF(sought.turn = 0, sought.run, NULL)")}))"""
-    return _with_findings(_with_claims(calls, summary, phrases, ";").withColumn("support", F.expr(support)), calls)
+    return let_all(_claims(summary, transcript, hits, ";") | {"support": support}, _findings())
+
+
+def allowed_wordings(phrases: DataFrame) -> Lexicon:
+    """The rows of ``summary_phrases`` as cues, each labelled with its evidence."""
+    cues = phrases.selectExpr("phrase_id AS cue_id", "'wording' AS task", "evidence AS cue_label", "phrase")
+    return Lexicon(cues.where(f"size({words('phrase')}) > 0"), "wording")
 
 
 def with_aligned_findings(calls: DataFrame, summary: str, phrases: DataFrame) -> DataFrame:
@@ -59,30 +72,30 @@ def with_aligned_findings(calls: DataFrame, summary: str, phrases: DataFrame) ->
         return pa.array(found, _SUPPORT)
 
     turns = f"IF(size(flatten(stated.runs)) > 0, transform(turns, turn -> {claims.spelled_out('turn')}), NULL)"
-    split = _with_claims(calls, summary, phrases, r";|(?<=[.!?])\s", claims.spelled_out)
-    return _with_findings(split.withColumn("support", align("stated.runs", F.expr(turns))), calls)
+    steps = _claims(summary, "full_transcript", "hits", r";|(?<=[.!?])\s", claims.spelled_out)
+    split = with_values(allowed_wordings(phrases).with_hits(calls, summary), **steps)
+    supported = split.withColumn("support", align("stated.runs", F.expr(turns)))
+    return with_values(supported, findings=_findings()).select(*calls.columns, "findings")
 
 
-def _with_claims(
-    calls: DataFrame, summary: str, phrases: DataFrame, between_claims: str, read: Callable[[str], str] = str
-) -> DataFrame:
-    """Adds the ``turns``, as ``heard`` in searchable form, the ``claims``, and what each has ``stated`` unexcused."""
-    cues = phrases.selectExpr("phrase_id AS cue_id", "'wording' AS task", "evidence AS cue_label", "phrase")
-    used = Lexicon(cues.where(f"size({words('phrase')}) > 0"), "wording").with_hits(calls, summary)
+def _claims(
+    summary: str, transcript: str, hits: str, between_claims: str, read: Callable[[str], str] = str
+) -> dict[str, str]:
+    """The ``turns``, as ``heard`` in searchable form, the ``claims``, and what each has ``stated`` unexcused."""
     evidence = f"IF(hit.label IS NULL, NULL, {claims.turn_that_says(claims.claim_words('hit.label'), 'heard')})"
     phrase = record(words=claims.claim_words(read("hit.phrase")), turn=evidence)
     pieces = f"filter(split({summary}, {literal(between_claims)}), claim -> size({words('claim')}) > 0)"
-    return with_values(
-        used,
-        turns=claims.all_turns("full_transcript"),
-        heard=f"transform(turns, turn -> {claims.searchable(claims.claim_words('turn'))})",
-        allowed=f"filter(transform(array_distinct(hits), hit -> {phrase}), phrase -> NOT phrase.turn <=> 0)",
-        claims=f"IF(turns IS NULL OR size({words(summary)}) = 0, NULL, {pieces})",
-        stated=f"transform(claims, claim -> {claims.unexcused(claims.claim_words(read('claim')), 'allowed')})",
-    )
+    return {
+        "turns": claims.all_turns(transcript),
+        "heard": f"transform(turns, turn -> {claims.searchable(claims.claim_words('turn'))})",
+        "allowed": f"filter(transform(array_distinct({hits}), hit -> {phrase}), phrase -> NOT phrase.turn <=> 0)",
+        "claims": f"IF(turns IS NULL OR size({words(summary)}) = 0, NULL, {pieces})",
+        "stated": f"transform(claims, claim -> {claims.unexcused(claims.claim_words(read('claim')), 'allowed')})",
+    }
 
 
-def _with_findings(supported: DataFrame, calls: DataFrame) -> DataFrame:
+def _findings() -> str:
+    """Each of the ``_claims`` with what its ``support`` amounts to."""
     unsupported = "nullif(array_join(support[place].unsupported, ' … '), '')"
     number = f"IF({unsupported} IS NULL, coalesce(array_min(support[place].turn), stated[place].turn), NULL)"
     finding = record(
@@ -91,8 +104,7 @@ def _with_findings(supported: DataFrame, calls: DataFrame) -> DataFrame:
         supporting_turn=f"get(turns, {number} - 1)",
         unsupported_words=unsupported,
     )
-    found = with_values(supported, findings=f"transform(claims, (claim, place) -> {finding})")
-    return found.select(*calls.columns, "findings")
+    return f"transform(claims, (claim, place) -> {finding})"
 
 
 def judge_faithfulness(

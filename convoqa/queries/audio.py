@@ -11,12 +11,12 @@ from convoqa.models import sign_speech
 from convoqa.models.backends import Backend, HostedBackend
 from convoqa.operators import backlog, enrichment, profiles, recordings, transcription
 from convoqa.operators.relational import rows_per_label, union_all
-from convoqa.plans import audio_flow
+from convoqa.plans import audio_flow, publishing
 from convoqa.queries.inputs import Inputs
 from convoqa.session import fresh_folder, is_large
 from convoqa.sources.audio_files import read_audio_table
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, RUBRIC, SILVER, SPOKEN_RECORDINGS
+from convoqa.sources.tables import BRONZE, GOLD, RECORDINGS, REPLY_LOG, RUBRIC, SILVER, SPOKEN_RECORDINGS
 from convoqa.vocabulary import AUDIO_CATEGORIES
 
 
@@ -121,7 +121,23 @@ def analyze_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     sql_functions.register(spark, [sql_functions.lookup_function(files)])
     sql_functions.register(spark, sql_functions.speech_functions(files, models))
     sql_functions.register(spark, [sql_functions.call_record_function(models, data.rubric("audio"))])
-    analyzed = spark.sql(
+    return _analyzed_speakers(data)
+
+
+def analyze_speaker_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``analyze_speaker``, from a session that registers nothing and finds the functions in the catalog."""
+    data, namespace, folder = Inputs(spark, data_dir), Namespace.scratch(spark), fresh_folder(spark, "answers")
+    models = publishing.published_log(namespace, data.query(REPLY_LOG))
+    publishing.publish_audio_functions(namespace, data.query(RECORDINGS), models, data.rubric("audio"), speech=models)
+
+    client = spark.newSession()
+    client.sql(f"USE {namespace.name}")
+    _analyzed_speakers(Inputs(client, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _analyzed_speakers(data: Inputs) -> DataFrame:
+    analyzed = data.spark.sql(
         """WITH found AS (SELECT request_id, find_audio_file(request_text) AS file FROM {requests}),
             heard AS (SELECT *, transcribe_audio(file.file_path) AS transcription FROM found)
         SELECT *, enrich_single_call(transcription, file.file_path) AS call FROM heard""",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoqa.functions import paths
+from convoqa.functions.expressions import identifier
 from convoqa.sources import storage
 from convoqa.sources.folder import ANY_FILE_AGE, DataFolder
 from convoqa.sources.tables import RECORDINGS, Table
@@ -37,6 +38,13 @@ def stream_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_recordings(reader.options(maxFileAge=ANY_FILE_AGE, **_WAV_FILES).load(folder), folder)
 
 
+def audio_folder_query(spark: SparkSession, folder: str) -> str:
+    """SQL for the recordings of ``read_audio_folder``, which a view in the catalog can hold."""
+    return f"""SELECT path AS source_path, modificationTime AS modified_time, length AS file_size_bytes,
+            content AS file_content
+        FROM binaryFile.{identifier(storage.qualified(spark, folder))} WHERE {paths.is_wav("path")} AND length > 0"""
+
+
 def read_audio_table(data: DataFolder, table: Table = RECORDINGS) -> DataFrame:
     """A stored table of recordings, with a ``row_uri`` for ``row_reader`` where tasks can open its files themselves."""
     rows = data.read(table)

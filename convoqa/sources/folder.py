@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convoqa.functions.expressions import identifier
 from convoqa.sources import storage
 from convoqa.sources.tables import Table
 
@@ -26,6 +27,10 @@ class DataFolder:
         """The table in its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def query(self, table: Table) -> str:
+        """SQL that reads the table, and that a view in the catalog can hold."""
+        return f"SELECT * FROM parquet.{identifier(storage.qualified(self.spark, self.path(table)))}"
+
     def find(self, table: Table) -> DataFrame | None:
         """The table with the columns it is really stored in, or None if it is missing."""
         return self.spark.read.parquet(self.path(table)) if self.has(table) else None

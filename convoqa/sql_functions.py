@@ -2,23 +2,28 @@
 
 They are SQL functions, which Catalyst expands into the calling query: look-ups become joins, and
 nothing leaves the JVM unless a hosted model is called. A function made from a DataFrame sees the
-files that the DataFrame was read from; register it again to take in new ones.
+files that the DataFrame was read from; register it again to take in new ones. One that needs neither
+Python nor a DataFrame can also be published in the catalog, for clients that speak only SQL.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from convoqa.functions import judgements, masking, paths, replies, text, wav
 from convoqa.functions.definitions import SqlFunction
 from convoqa.functions.expressions import let, literal, record
+from convoqa.functions.key_sentences import key_sentences
 from convoqa.functions.strict_json import json_object
+from convoqa.learning.name_tagger import DESCRIBED_LINES, NameTagger, described_lines
+from convoqa.learning.topics import TopicModel
 from convoqa.models import prompts
 from convoqa.models.backends import Backend, HostedBackend, content_id
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.offline import TOPICAL_TASKS, assessment_record
 from convoqa.models.rubric import Rubric
-from convoqa.operators import backlog, enrichment, transcription
+from convoqa.operators import backlog, enrichment, faithfulness, transcription
 from convoqa.operators import recordings as files
 from convoqa.operators.call_cues import CALL_LABELS
 from convoqa.session import temporary_view
@@ -62,11 +67,43 @@ _PLAIN_SENTIMENT = SqlFunction(
 )
 
 
+class Listings(NamedTuple):
+    """Recordings as the catalog knows them: for some of ``operators.recordings``, the view or table of its result."""
+
+    all_files: str
+    wav_files: str
+    manifest: str
+    latest_recording_per_speaker: str
+
+
+Recordings = DataFrame | Listings
+
+
 def register(spark: SparkSession, functions: Iterable[SqlFunction]) -> None:
     """Make ``functions`` callable in this session, replacing any of the same names."""
-    for function in functions:
-        for name in filter(None, (function.name, ALIASES.get(function.name))):
-            function._replace(name=name).create(spark)
+    for function in _with_aliases(functions):
+        function.create(spark)
+
+
+def publish(namespace: Namespace, functions: Sequence[SqlFunction]) -> None:
+    """Store ``functions`` in the catalog, where every session finds them as ``<namespace>.<name>``.
+
+    Spark finds table functions only after ``USE <namespace>``. It refuses a function that calls a
+    hosted or learned model, or that was made from a DataFrame.
+    """
+    names = [function.name for function in functions]
+    for function in _with_aliases(functions):
+        function.calling(namespace.name, names).create(namespace.spark, namespace.name)
+
+
+def _with_aliases(functions: Iterable[SqlFunction]) -> list[SqlFunction]:
+    return [each._replace(name=name) for each in functions for name in (each.name, ALIASES.get(each.name)) if name]
+
+
+def _listing(recordings: Recordings, name: str) -> str:
+    if isinstance(recordings, Listings):
+        return getattr(recordings, name)
+    return temporary_view(getattr(files, name)(recordings))
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -116,12 +153,14 @@ def scoring_skill(cues: DataFrame, rubric: Rubric) -> SqlFunction:
 
 
 def text_functions(
-    cues: DataFrame, rubric: Rubric, similarity: text.Similarity = text.word_overlap
+    cues: DataFrame, rubric: Rubric, similarity: text.Similarity = text.word_overlap, tagger: NameTagger | None = None
 ) -> list[SqlFunction]:
-    """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking."""
+    """All offline functions on text: the two skills, and sentiment, labels, likeness, summary and masking.
+
+    With a ``tagger``, masking also finds the names that are on no list.
+    """
     lexicon = Lexicon(cues, "topic", *(task for task, _ in CALL_LABELS.values()))
     label_hits, matters = lexicon.hits("body"), f"{lexicon.hits('body', *TOPICAL_TASKS)}.phrase"
-    persons = Lexicon(cues, "person")
     return [
         sentiment_skill(cues),
         scoring_skill(cues, rubric),
@@ -141,18 +180,47 @@ def text_functions(
         lexicon.function(
             "ai_summarize",
             f"body string, max_words int DEFAULT {SUMMARY_WORDS}",
-            text.shortened(text.key_sentence("body", matters), "max_words"),
-            "The first sentence that names a topic, or else the most informative one",
-        ),
-        persons.function(
-            "ai_mask",
-            "body string, kinds array<string>",
-            masking.masked_kinds("body", persons.name_pattern("body"), "kinds"),
-            f"The text without these kinds of data: person, {', '.join(masking.IDENTIFIER_PATTERNS)}",
+            key_sentences("body", matters, "max_words"),
+            "The sentences that name a topic or have most in common with the rest",
         ),
+        *_masking_functions(cues, tagger),
     ]
 
 
+def _masking_functions(cues: DataFrame, tagger: NameTagger | None) -> list[SqlFunction]:
+    persons, parameters = Lexicon(tagger.names if tagger else cues, "person"), "body string, kinds array<string>"
+    comment = f"The text without these kinds of data: person, {', '.join(masking.IDENTIFIER_PATTERNS)}"
+    if tagger is None:
+        masked = masking.masked_kinds("body", "kinds", persons.name_pattern("body"))
+        return [persons.function("ai_mask", parameters, masked, comment)]
+    described, lines = described_lines("body", persons.hits("body")), {f"lines {DESCRIBED_LINES}": "name_clues(body)"}
+    unnamed = tagger.without_names("body", "lines")
+    masked = "IF(array_contains(kinds, 'person'), mask_names(plain), plain)"
+    return [
+        persons.function("name_clues", "body string", described, "What the tagger tells names by"),
+        SqlFunction("mask_names", "body string", unnamed, "The text without people's names", lines),
+        SqlFunction("ai_mask", parameters, masked, comment, {"plain string": masking.masked_kinds("body", "kinds")}),
+    ]
+
+
+def claim_function(phrases: DataFrame) -> SqlFunction:
+    """``check_claims``, which holds a summary against its transcript as ``with_verbatim_findings`` does."""
+    wordings = faithfulness.allowed_wordings(phrases)
+    return wordings.function(
+        "check_claims",
+        "summary string, transcript string",
+        faithfulness.verbatim_findings("summary", "transcript", wordings.hits("summary")),
+        "Each claim of a summary, with the turn that supports it or else its unsupported words",
+    )
+
+
+def topic_function(spark: SparkSession, model: TopicModel) -> SqlFunction:
+    """``learned_topics``, which needs no list of topics."""
+    spark.udf.register("rank_learned_topics", model.ranking())
+    ranked = f"rank_learned_topics({text.words('body')})"
+    return SqlFunction("learned_topics", "body string", ranked, "A text's topics with their shares, its intent first")
+
+
 def model_text_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
     """The functions of ``text_functions``, answered by a model. A failed or unusable reply gives nulls."""
 
@@ -163,7 +231,6 @@ def model_text_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
     def parsed(fields: dict[str, str]) -> str:
         return let("document", json_object("reply"), record(**fields))
 
-    number = f"try_cast({text.first_match('reply', r'\A\s*(0?\.\d+|0|1(\.0*)?)\s*\z')} AS double)"
     return [
         answered(
             "ai_skill_sentiment_analysis",
@@ -191,7 +258,7 @@ def model_text_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
             "ai_similarity",
             "one string, other string",
             prompts.SIMILARITY,
-            number,
+            replies.fraction("reply"),
             "How alike two texts are in meaning, from 0 to 1",
             content=r"concat('First: ', one, '\n\nSecond: ', other)",
         ),
@@ -212,11 +279,11 @@ def model_text_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
     ]
 
 
-def lookup_function(recordings: DataFrame) -> SqlFunction:
+def lookup_function(recordings: Recordings) -> SqlFunction:
     """``find_audio_file``, which resolves a request such as "speaker 12"."""
     described = ("file_path", "filename", "file_size_bytes")
     newest = f"""(SELECT max(struct({", ".join(described)}))
-        FROM {temporary_view(files.latest_recording_per_speaker(recordings))}
+        FROM {_listing(recordings, "latest_recording_per_speaker")}
         WHERE speaker_id = {paths.requested_speaker("request")})"""
     outcome = files.lookup_outcome("number", "found.file_path")
     return SqlFunction(
@@ -231,16 +298,17 @@ def lookup_function(recordings: DataFrame) -> SqlFunction:
     )
 
 
-def speech_functions(recordings: DataFrame, speech: Backend) -> list[SqlFunction]:
+def speech_functions(recordings: Recordings, speech: Backend) -> list[SqlFunction]:
     """``read_audio`` and ``transcribe_audio``, which take the path of a recording.
 
     For the recordings of ``read_audio_folder`` and ``read_audio_table``, only the place of the audio is
-    looked up, and the task then opens that file or row group. Any other DataFrame is merge-joined.
+    looked up, and the task then opens that file or row group. Any others are filtered for a constant
+    path, and merge-joined for a column of them.
     """
-    listing = temporary_view(files.all_files(recordings))
+    listing = _listing(recordings, "all_files")
     content = f"(SELECT /*+ MERGE */ max(file_content) FROM {listing} WHERE file_path = path)"
     for place, reader in {"file_uri": file_reader, "row_uri": row_reader}.items():
-        if place in recordings.columns:
+        if isinstance(recordings, DataFrame) and place in recordings.columns:
             recordings.sparkSession.udf.register(f"{listing}_content", reader())
             content = f"{listing}_content((SELECT max({place}) FROM {listing} WHERE file_path = path))"
     return [
@@ -288,13 +356,13 @@ def question_functions(model: Backend, rubric: Rubric) -> list[SqlFunction]:
     return functions
 
 
-def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubric: Rubric) -> list[SqlFunction]:
+def audio_functions(recordings: Recordings, speech: Backend, model: Backend, rubric: Rubric) -> list[SqlFunction]:
     """All functions that find, read, transcribe and assess recordings.
 
     ``read_all_audio_base64`` and ``transcribe_all_audio`` work where the audio is scanned,
     which for many files beats fetching it path by path.
     """
-    wavs = temporary_view(files.wav_files(recordings))
+    wavs = _listing(recordings, "wav_files")
     encoded = f"SELECT file_path, {wav.base64_text('file_content')} AS audio_base64 FROM {wavs}"
     said = speech.reply(prompts.SPEECH, "file_path", "file_content")
     heard = f"SELECT file_path, {said} AS transcription FROM {wavs}"
@@ -303,7 +371,7 @@ def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubr
         *speech_functions(recordings, speech),
         call_record_function(model, rubric),
         *question_functions(model, rubric),
-        _table_function("find_all_audio_files", f"TABLE {temporary_view(files.manifest(recordings))}", "All WAV files"),
+        _table_function("find_all_audio_files", f"TABLE {_listing(recordings, 'manifest')}", "All WAV files"),
         _table_function("read_all_audio_base64", encoded, "Every WAV file as base64"),
         _table_function("transcribe_all_audio", heard, "What is said in every WAV file"),
         SqlFunction("read_audio_base64", "path string", wav.base64_text("read_audio(path)"), "A recording as base64"),
@@ -317,10 +385,10 @@ def audio_functions(recordings: DataFrame, speech: Backend, model: Backend, rubr
     ]
 
 
-def flow_functions(namespace: Namespace, recordings: DataFrame) -> list[SqlFunction]:
+def flow_functions(namespace: Namespace, recordings: Recordings) -> list[SqlFunction]:
     """Table functions that report the audio flow's current backlog, and helpers that need no model."""
     silver, gold = namespace.sql_name(SILVER), namespace.sql_name(GOLD)
-    listing = temporary_view(files.wav_files(recordings))
+    listing = _listing(recordings, "wav_files")
     untranscribed = backlog.TRANSCRIPTION_STATUS.format(files=listing, silver=silver)
     unassessed = backlog.ENRICHMENT_STATUS.format(silver=silver, gold=gold)
     return [

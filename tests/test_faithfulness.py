@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from convoqa import sql_functions
 from convoqa.models.backends import HostedBackend
 from convoqa.models.rubric import Criterion, Rubric
 from convoqa.operators import faithfulness
@@ -90,6 +91,15 @@ def test_stored_summaries_must_repeat_the_very_words(spark, phrases):
     assert [finding.turn_number for finding in mixed.findings] == [None, 2, None]
 
 
+def test_sql_users_get_the_same_findings(spark, phrases):
+    calls = scored(spark, ["Caller raised the broken lamp; the refund was approved; 46", "", None])
+    sql_functions.register(spark, [sql_functions.claim_function(phrases)])
+    found = values(calls, "interaction_id", "check_claims(call_summary, full_transcript)")
+    checked = faithfulness.with_verbatim_findings(calls, "call_summary", phrases)
+    assert found == values(checked, "interaction_id", "findings")
+    assert [finding.turn_number for finding in found[0][1]] == [1, None, None]
+
+
 def test_the_overall_score_may_lie_half_a_point_from_the_weighted_one(spark, phrases):
     calls = [{"overall_qa_score": score, "greeting_score": 2, "empathy_score": 4} for score in (None, 1.99, 2, 3, 3.01)]
     verdicts = faithfulness.judge_faithfulness(frame(spark, SCORECARD, calls), phrases, RUBRIC)

@@ -44,24 +44,23 @@ FULLY_STATED = [
     for queries, statements in MODULES
     for name, query in vars(queries).items()
     if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
-]
+] + [(audio.analyze_speaker_in_sql, audio_sql.ANALYZE_SPEAKER, ())]
+
+DESCRIPTIONS = (
+    "sentiment",
+    "call_category",
+    "disposition",
+    "protocol_adherence",
+    "greeting_adherence",
+    "closing_adherence",
+    "call_summary",
+    "redacted_transcript",
+    "evaluated_at",
+)
 
 PARTLY_STATED = [
-    (
-        scoring.build_scorecard,
-        scoring_sql.SCORED_CONVERSATIONS,
-        (
-            "sentiment",
-            "call_category",
-            "disposition",
-            "protocol_adherence",
-            "greeting_adherence",
-            "closing_adherence",
-            "call_summary",
-            "redacted_transcript",
-            "evaluated_at",
-        ),
-    ),
+    (scoring.build_scorecard, scoring_sql.SCORED_CONVERSATIONS, DESCRIPTIONS),
+    (learning.learned_scorecard, scoring_sql.SCORED_CONVERSATIONS, DESCRIPTIONS),
     (scoring.scoring_requests, scoring_sql.RUBRIC_TEXTS, ("request_text",)),
     (offline.guideline_judge, offline_sql.GUIDELINE_VERDICTS, ("rationale",)),
     (offline.write_coaching_notes, offline_sql.COACHING_EVIDENCE, ("assessment", "coaching_notes")),

@@ -2,6 +2,8 @@
 
 import base64
 
+import pytest
+
 from convoqa import sql_functions
 from convoqa.models.backends import HostedBackend
 from convoqa.models.offline import CueBackend
@@ -10,7 +12,7 @@ from convoqa.plans.audio_flow import register_functions, set_up
 from convoqa.queries.offline import annotate_in_sql
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import RECORDINGS, SILVER
-from tests.building import frame, recording, values
+from tests.building import evaluate, frame, recording, values
 from tests.fakes import answering, echoing, requests_in
 
 
@@ -30,6 +32,22 @@ def test_text_functions(spark, cues, rubrics):
     assert dict(zip(expected, spark.sql(f"SELECT {', '.join(expected)}").first(), strict=True)) == expected
 
 
+@pytest.mark.parametrize(
+    ("max_words", "expected"),
+    [
+        (20, "The broken router keeps blinking. Please replace that router. And where is my parcel?"),
+        (10, "The broken router keeps blinking. And where is my parcel?"),
+        (9, "Please replace that router. And where is my parcel?"),
+        (2, "And where"),
+    ],
+)
+def test_a_summary_takes_the_topic_and_then_central_sentences_that_add_something(spark, cues, max_words, expected):
+    sql_functions.register(spark, sql_functions.text_functions(cues, Rubric(())))
+    call = """Wonderful weather everywhere this morning, [MASKED]. The broken router keeps blinking.
+        The broken router keeps blinking red! Please replace that router. Hi, [MASKED]. And where is my parcel?"""
+    assert evaluate(spark, f"ai_summarize(x, {max_words})", [call, "", None]) == [expected, "", None]
+
+
 def test_a_function_can_be_listed_dropped_and_registered_again(spark, cues):
     skill = sql_functions.sentiment_skill(cues)
     sql_functions.register(spark, [skill, skill])

@@ -9,16 +9,31 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convoqa import queries
+from convoqa import queries, sql_functions
 from convoqa.models.backends import Backend, HostedBackend, ReplayBackend
+from convoqa.models.calling import CallPolicy
 from convoqa.models.defaults import default_cues, default_rubrics
+from convoqa.models.embedding import Embedder, hashed_embedding, hosted_embedder
 from convoqa.models.offline import CueBackend
 from convoqa.models.rubric import Rubric
 from convoqa.operators.agreement import as_calibrated
-from convoqa.plans import audio_flow, audit, dashboards, golden_set, judge_tuning, settling, transcript_flow
+from convoqa.operators.call_cues import line_adherence
+from convoqa.operators.vector_index import RECALL
+from convoqa.plans import (
+    audio_flow,
+    audit,
+    dashboards,
+    golden_set,
+    indexing,
+    judge_tuning,
+    publishing,
+    settling,
+    text_learning,
+    transcript_flow,
+)
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import build_session
-from convoqa.sources.audio_files import read_audio_folder, stream_audio_folder
+from convoqa.sources.audio_files import audio_folder_query, read_audio_folder, stream_audio_folder
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import (
@@ -29,11 +44,17 @@ from convoqa.sources.tables import (
     LINES,
     RECORDINGS,
     REPLY_LOG,
+    REQUESTS,
     REVIEW_TRAIL,
     RUBRIC,
     SCORECARD,
+    SILVER,
+    SUMMARY_PHRASES,
+    TOPICS,
 )
 from convoqa.streaming import calls, monitoring, sessions
+from convoqa.streaming.closing import DEFAULT_CLOSING, Closing
+from convoqa.streaming.live_flow import LiveTranscriptFlow
 from convoqa.streaming.recordings import carry_to_gold, ingest_recordings
 
 _BACKEND_HELP = "'replay' for the reply log, 'cues' for cue phrases, or module:function that connects to a model"
@@ -97,6 +118,61 @@ def _run_transcripts(source: DataFolder, options: argparse.Namespace) -> DataFra
     return transcript_flow.run_transcript_flow(source, namespace, scorer, judge, annotator, validator)
 
 
+def _run_live(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    rubric, closing = Rubric.load(source.read(RUBRIC), "transcript"), Closing(options.silence, options.delay)
+    scorer, judge = (_backend(choice, source, options) for choice in (options.scorer, options.judge))
+    flow = LiveTranscriptFlow(_output(source, options), rubric, source.read(CUES), scorer, judge, closing)
+    if options.compact:
+        flow.compact()
+    if options.retry_unanswered:
+        flow.retry_unanswered()
+    streams = [source.stream(table, options.files_per_batch) for table in (LINES, INTERACTIONS)]
+    if not options.every:
+        return flow.run(*streams)
+    flow.start(*streams, options.every).awaitTermination()
+    return flow.scorecard()
+
+
+def _run_learning(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    """Trains one model, and gives what shows best how it turned out."""
+    namespace = _output(source, options)
+    if options.what == "topics":
+        text_learning.learn_topics(namespace, namespace.read(SILVER))
+        return namespace.read(TOPICS).orderBy("files", ascending=False)
+    lines, cues = source.read(LINES), source.read(CUES)
+    if options.what == "names":
+        masked = text_learning.learn_names(namespace, lines, cues).mask(lines, "transcribed_text")
+        return masked.where("size(masked_words) > 0").select("masked_text")
+    return line_adherence(lines, cues, text_learning.learn_wordings(namespace, lines).similarity).where("is_greeting")
+
+
+def _run_indexing(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    namespace, embed = _output(source, options), _embedder(options)
+    actions = indexing.sync_index(namespace, namespace.read(GOLD), embed)
+    if options.rebuild or indexing.stored_cells(namespace) is None:
+        typical = source.read(REQUESTS).where("kind = 'search'") if source.has(REQUESTS) else None
+        indexing.build_cells(namespace, typical, embed)
+    return actions.groupBy("sync_action").count()
+
+
+def _run_search(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    request = (1, "search", options.text, options.queue, options.sentiment, options.flagged)
+    requests = source.spark.createDataFrame([request], REQUESTS.schema)
+    hits = indexing.search_stored(_output(source, options), requests, _embedder(options), options.show, options.recall)
+    return hits.orderBy("hit_rank").drop("request_id")
+
+
+def _run_publishing(source: DataFolder, options: argparse.Namespace) -> DataFrame:
+    namespace, cues, rubric = _output(source, options), source.read(CUES), Rubric.load(source.read(RUBRIC), "audio")
+    sql_functions.publish(namespace, sql_functions.text_functions(cues, rubric))
+    if source.has(SUMMARY_PHRASES):
+        sql_functions.publish(namespace, [sql_functions.claim_function(source.read(SUMMARY_PHRASES))])
+    if options.wav_folder or source.has(RECORDINGS):
+        audio = audio_folder_query(source.spark, options.wav_folder) if options.wav_folder else source.query(RECORDINGS)
+        publishing.publish_audio_functions(namespace, audio, CueBackend(cues, source.read(RUBRIC)), rubric)
+    return publishing.published_functions(namespace)
+
+
 def _recordings(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     return read_audio_folder(source.spark, options.wav_folder) if options.wav_folder else source.read(RECORDINGS)
 
@@ -107,7 +183,7 @@ def _run_audio(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     recordings = _recordings(source, options)
     audio_flow.set_up(namespace, source.read(RUBRIC), recordings, speech, model)
     summary = audio_flow.run_audio_flow(
-        namespace, recordings, speech, model, limit=options.limit, max_attempts=options.give_up_after
+        namespace, recordings, speech, model, _embedder(options), options.limit, options.give_up_after
     )
     dashboards.publish_audio_dashboard(namespace, namespace.read(GOLD))
     return summary
@@ -172,10 +248,21 @@ def _backend(choice: str, source: DataFolder, options: argparse.Namespace) -> Ba
         return ReplayBackend(source.read(REPLY_LOG))
     if choice == "cues":
         return CueBackend(source.read(CUES), source.read(RUBRIC))
-    hosted = HostedBackend(source.spark, pkgutil.resolve_name(choice), name=choice, tasks=options.model_tasks)
+    connect, policy = pkgutil.resolve_name(choice), _policy(options, attempts=1)
+    hosted = HostedBackend(source.spark, connect, choice, options.concurrency, options.model_tasks, policy)
     return StoredBackend(hosted, _output(source, options), options.attempts)
 
 
+def _embedder(options: argparse.Namespace) -> Embedder:
+    if options.embedder is None:
+        return hashed_embedding
+    return hosted_embedder(pkgutil.resolve_name(options.embedder), policy=_policy(options, options.attempts))
+
+
+def _policy(options: argparse.Namespace, attempts: int) -> CallPolicy:
+    return CallPolicy(options.quota, slots=options.slots, deadline_seconds=options.deadline, attempts=attempts)
+
+
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", default=".", help="folder of input tables, each stored as <table>.parquet")
@@ -187,6 +274,12 @@ def _parser() -> argparse.ArgumentParser:
     asking = argparse.ArgumentParser(add_help=False, parents=[writing])
     asking.add_argument("--attempts", type=int, default=3, help="tries per request in each run")
     asking.add_argument("--model-tasks", type=int, help="number of tasks that call a hosted model")
+    asking.add_argument("--concurrency", type=int, default=4, help="requests that each task keeps in flight")
+    asking.add_argument("--quota", type=int, help="most requests a minute to each hosted model, from all tasks")
+    asking.add_argument("--slots", type=int, help="most tasks that run at once, if the cluster can grow")
+    asking.add_argument("--deadline", type=float, help="seconds after which a request is given up")
+    embedding = argparse.ArgumentParser(add_help=False, parents=[asking])
+    embedding.add_argument("--embedder", help="module:function that connects to an embedding model")
 
     parser = argparse.ArgumentParser(prog="convoqa", description="Grade customer conversations on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -207,7 +300,18 @@ def _parser() -> argparse.ArgumentParser:
     transcripts.add_argument("--skip-validation", action="store_true", help="leave out the seven scorers")
     transcripts.set_defaults(run=_run_transcripts)
 
-    audio = commands.add_parser("audio", parents=[asking], help="register, transcribe, assess, index and report")
+    live = commands.add_parser("live", parents=[asking], help="grade calls as they close, from two streams")
+    live.add_argument("--scorer", default="cues", help=_BACKEND_HELP)
+    live.add_argument("--judge", default="cues", help=_BACKEND_HELP)
+    live.add_argument("--every", help="keep running, with a batch so often, such as '10 seconds'")
+    live.add_argument("--silence", type=int, default=DEFAULT_CLOSING.silence_seconds, help="seconds that end a call")
+    live.add_argument("--delay", type=int, default=DEFAULT_CLOSING.delay_seconds, help="seconds to wait for late lines")
+    live.add_argument("--files-per-batch", type=int, help="most files of each table to take in one micro-batch")
+    live.add_argument("--compact", action="store_true", help="first merge the small files of earlier batches")
+    live.add_argument("--retry-unanswered", action="store_true", help="first ask again what a model left unanswered")
+    live.set_defaults(run=_run_live)
+
+    audio = commands.add_parser("audio", parents=[embedding], help="register, transcribe, assess, index and report")
     audio.add_argument("--speech", required=True, help=_BACKEND_HELP)
     audio.add_argument("--model", default="cues", help=_BACKEND_HELP)
     audio.add_argument("--wav-folder", help="read WAV files from here instead of from the recordings table")
@@ -231,6 +335,26 @@ def _parser() -> argparse.ArgumentParser:
     tuning.add_argument("--judge", default="cues", help=_BACKEND_HELP)
     tuning.set_defaults(run=_run_tuning)
 
+    learning = commands.add_parser("learn", parents=[writing], help="train a model that the flows use from then on")
+    learning.add_argument("what", choices=("names", "wordings", "topics"))
+    learning.set_defaults(run=_run_learning)
+
+    index = commands.add_parser("index", parents=[embedding], help="sync the search index and file it by cell")
+    index.add_argument("--rebuild", action="store_true", help="fit the cells again even if they are not worn")
+    index.set_defaults(run=_run_indexing)
+
+    search = commands.add_parser("search", parents=[embedding], help="find the assessed recordings nearest to a text")
+    search.add_argument("text")
+    search.add_argument("--queue", help="only calls of this queue")
+    search.add_argument("--sentiment", help="only calls of this sentiment")
+    search.add_argument("--flagged", action=argparse.BooleanOptionalAction, help="only calls that need a review")
+    search.add_argument("--recall", type=float, default=RECALL, help="share of the true hits to find; 1 is exact")
+    search.set_defaults(run=_run_search)
+
+    publish = commands.add_parser("publish", parents=[writing], help="store the SQL functions in the catalog")
+    publish.add_argument("--wav-folder", help="offer these WAV files instead of the recordings table")
+    publish.set_defaults(run=_run_publishing)
+
     checks = commands.add_parser("audit", parents=[writing], help="run and log all data checks")
     checks.add_argument("--stored", action="store_true", help="check the tables under --output, not those in --data")
     checks.set_defaults(run=_run_audit)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from convoqa.cli import main
@@ -65,3 +67,35 @@ def test_the_audio_flow_runs_on_nothing_but_a_folder_and_can_be_audited(spark, t
     assert values(spark.table("folder_run.gold_enriched_calls"), "call_category") == ["Billing"]
     lineage = spark.table("folder_run.latest_check_results").where("suite = 'check_lineage'")
     assert values(lineage, "status") == ["PASS"] * 4
+
+
+def test_recordings_that_arrive_after_indexing_can_be_searched_and_have_topics(spark, tmp_path, capsys):
+    (tmp_path / "audio").mkdir()
+    main(["init", "--data", str(tmp_path)])
+    places = ["--data", str(tmp_path), "--output", str(tmp_path / "tables"), "--namespace", "searched_run"]
+    speech = ["--speech", "tests.fakes:connect_to_speech", "--quota", "6000", "--deadline", "30"]
+
+    def take_in(name):
+        (tmp_path / "audio" / name).write_bytes(wav())
+        main(["audio", *places, "--wav-folder", str(tmp_path / "audio"), *speech])
+
+    def hits(*filters):
+        capsys.readouterr()
+        main(["search", "refund invoice", *places, *filters])
+        return re.findall(r"agent_\d+", capsys.readouterr().out)
+
+    take_in("Speaker_4_1.wav")
+    main(["index", *places])
+    main(["learn", "topics", *places])
+    take_in("Speaker_5_1.wav")
+
+    assert hits() == ["agent_004", "agent_005"] and hits("--queue", "Elsewhere") == []
+    assert spark.table("searched_run.call_topics").where("is_intent").count() == 2
+
+
+def test_the_live_flow_can_be_compacted_and_restarted_without_its_catalog(spark, odd_dir, tmp_path):
+    places = ["--data", odd_dir, "--output", str(tmp_path), "--scorer", "replay", "--judge", "replay"]
+    main(["live", *places, "--namespace", "live_first"])
+    main(["live", *places, "--namespace", "live_second", "--compact"])
+    first, second = (values(spark.table(f"{name}.live_scorecard")) for name in ("live_first", "live_second"))
+    assert first and first == second

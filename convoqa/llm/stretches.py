@@ -6,20 +6,23 @@ the whole corpus, and their text goes nowhere. The other stretches are bucketed
 operator's own method finds the repeats among them.
 
 In a bucket that would hold too many, equal stretches collapse to their first and last. What is still
-crowded is cut into shorter stretches around longer anchors, until each bucket is small or stands for
-a single window. These buckets then go to the same method as all others.
+crowded is partitioned around a pivot, as in a quicksort of strings: windows are routed by the first
+unit beside the anchor in which they depart from the bucket's commonest stretch. The resulting
+buckets go to the same method as all others.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from convoqa.functions.expressions import named
 from convoqa.llm import arrays
 from convoqa.llm.batches import PORTION, map_buckets, map_texts
 from convoqa.llm.documents import IDENTITY, settle
@@ -32,6 +35,7 @@ SPANS = "removed_spans array<struct<start: int, end: int>>"
 
 # Periodic text keeps one anchor for any length; this many windows end a stretch regardless.
 _LONGEST_STRETCH = 2048
+_COMPARISONS_AT_ONCE = 2**22
 _PLACE = "id long, variant long, start int"
 _EXCERPT = f"{_PLACE}, windows int, key long, text binary"
 
@@ -49,7 +53,6 @@ class RepeatSearch:
     units: type[Units]
     window: int
     anchor: int
-    spare_first: bool
     find: Callable[[Units, int], tuple[np.ndarray, np.ndarray]]
     bucket_limit: int
 
@@ -94,15 +97,9 @@ def _shared_stretches(rows: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _stretches(search: RepeatSearch, batch: pa.RecordBatch) -> dict:
-    row, stretches = _divided(search.units(batch["text"]), search)
-    return _identities(batch, row) | stretches
-
-
-def _divided(units: Units, search: RepeatSearch) -> tuple[np.ndarray, dict]:
-    """The row of each stretch of some texts, and its ``start``, ``windows``, ``key`` and ``anchors``."""
-    row, start, windows, key = map(np.concatenate, zip(*_anchor_runs(units, search), strict=True))
+    row, start, windows, key, _ = _anchor_runs(search.units(batch["text"]), search)
     firsts = np.flatnonzero(arrays.changes(row, key, start // _LONGEST_STRETCH))
-    return row[firsts], {
+    return _identities(batch, row[firsts]) | {
         "start": start[firsts].astype(np.int32),
         "windows": np.add.reduceat(windows, firsts).astype(np.int32),
         "key": key[firsts].view(np.int64),
@@ -111,9 +108,9 @@ def _divided(units: Units, search: RepeatSearch) -> tuple[np.ndarray, dict]:
     }
 
 
-def _anchor_runs(units: Units, search: RepeatSearch) -> Iterator[tuple[np.ndarray, ...]]:
-    """The row, start, length and anchor hash of each run of windows whose anchor lies in one place."""
-    codes, offsets = units.codes(), units.offsets
+def _anchor_runs(units: Units, search: RepeatSearch) -> tuple[np.ndarray, ...]:
+    """The row, start and length of each run of windows whose anchor lies in one place, and its hash and place."""
+    codes, offsets, found = units.codes(), units.offsets, []
     past_last_window = np.maximum(offsets[1:] - search.window + 1, offsets[:-1])
     text_edges = np.concatenate([offsets, past_last_window])
     place_bits = np.uint64(2 ** (PORTION + search.window).bit_length() - 1)
@@ -125,9 +122,13 @@ def _anchor_runs(units: Units, search: RepeatSearch) -> Iterator[tuple[np.ndarra
         opens[text_edges[(text_edges >= base) & (text_edges < base + len(least))] - base] = True
         firsts = np.flatnonzero(opens)
         row = np.searchsorted(offsets, firsts + base, "right") - 1
-        run = row, firsts + base - offsets[row], np.diff(firsts, append=len(least)), hashes[least[firsts] & place_bits]
+        shift, place = base - offsets[row], (least[firsts] & place_bits).astype(np.int64)
+        run = row, firsts + shift, np.diff(firsts, append=len(least)), hashes[place], place + shift
         within_text = firsts + base < past_last_window[row]
-        yield tuple(column[within_text] for column in run)
+        found.append([column[within_text] for column in run])
+    row, start, windows, key, place = map(np.concatenate, zip(*found, strict=True))
+    firsts = np.flatnonzero(arrays.changes(row, place))
+    return row[firsts], start[firsts], np.add.reduceat(windows, firsts), key[firsts], place[firsts]
 
 
 def _with_text(stretches: DataFrame, rows: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -153,35 +154,80 @@ def _find(search: RepeatSearch, buckets: pa.RecordBatch) -> dict:
 
 
 def _refined(crowded: DataFrame, rows: DataFrame, search: RepeatSearch) -> Iterator[DataFrame]:
-    """What must be searched of the ``crowded`` stretches, in buckets that are crowded no more.
-
-    Equal windows share every anchor, so they stay together and end up in the same bucket.
-    """
+    """What must be searched of the ``crowded`` stretches, in buckets that are crowded no more."""
     if crowded.isEmpty():
         return
-    stretches = _with_text(crowded, counted_join(rows.drop("row"), crowded.select("id"), "id", "left_semi"), search)
+    excerpts = _with_text(crowded, counted_join(rows.drop("row"), crowded.select("id"), "id", "left_semi"), search)
+    stretches, place = excerpts.withColumn("as_pivot", F.lit(False)), f"struct({', '.join(IDENTITY)}, start)"
+    ends = named(places=f"array_distinct(array(min({place}), max({place})))", copies="count(*)")
+    commonest = named(pivot="max(struct(copies, xxhash64(text), text)).text", size="count(*)")
     while True:
-        place = F.struct(*IDENTITY, "start")
-        ends = stretches.groupBy("windows", "key", "text").agg(F.array(F.min(place), F.max(place)).alias("places"))
-        stretches = settle(ends.selectExpr("inline(array_distinct(places))", "windows", "key", "text"))
-        keys = materialize(stretches.groupBy("key").count().where(f"count > {search.bucket_limit}").select("key"))
-        if search.anchor == search.window or keys.isEmpty():
-            yield stretches
+        equal = stretches.groupBy("windows", "key", "text", "as_pivot").agg(*ends)
+        stretches = settle(equal.selectExpr("inline(places)", "* EXCEPT (places)"))
+        buckets = stretches.where("NOT as_pivot").groupBy("key").agg(*commonest)
+        pivots = materialize(buckets.where(f"size > {max(search.bucket_limit, 2)}").drop("size"))
+        if pivots.isEmpty():
+            yield stretches.select(*excerpts.columns)
             return
-        yield skew_join(stretches, keys, "key", "left_anti")
-        search = replace(search, anchor=search.window - (search.window - search.anchor) // 4)
-        stretches = map_texts(skew_join(stretches, keys, "key", "left_semi"), partial(_subdivided, search), _EXCERPT)
-
-
-def _subdivided(search: RepeatSearch, stretches: pa.RecordBatch) -> dict:
-    units = search.units(stretches["text"])
-    row, parts = _divided(units, search)
-    return _identities(stretches, row) | {
-        "start": stretches["start"].to_numpy()[row] + parts["start"],
-        "windows": parts["windows"],
-        "key": parts["key"],
-        "text": units.cut(units.offsets[row] + parts["start"], parts["windows"] + search.window - 1),
-    }
+        yield skew_join(stretches, pivots.select("key"), "key", "left_anti").select(*excerpts.columns)
+        paired, budget = skew_join(stretches, pivots, "key"), _COMPARISONS_AT_ONCE // search.window
+        stretches = map_texts(paired, partial(_around_pivot, search), f"{_EXCERPT}, as_pivot boolean", budget)
+
+
+def _around_pivot(search: RepeatSearch, stretches: pa.RecordBatch) -> dict:
+    """Parts each stretch's windows into those that depart from its ``pivot`` on the left, on the right or nowhere.
+
+    Where a window departs depends on its content alone, so equal windows stay together. Those that
+    are ``as_pivot`` share one bucket, which is bounded: a pivot has only so many different parts.
+    """
+    units, pivots = search.units(stretches["text"]), search.units(stretches["pivot"])
+    row, start, windows, _, anchor = _anchor_runs(units, search)
+    of_row, *_, pivot_anchors = _anchor_runs(pivots, search)
+    pivot_anchor, past = pivot_anchors[np.searchsorted(of_row, row)], start + windows
+    codes, pivot_codes = units.codes(), pivots.codes()
+    at, pivot_at = units.offsets[row] + anchor, pivots.offsets[row] + pivot_anchor
+
+    def departure(step: int, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Going one way from the anchor, the first place that differs or lies beyond the ``room``, and its hash."""
+        run, distance, agreed = arrays.owners(room), arrays.ranges(0, room), room.copy()
+        differs = codes[at[run] + step * distance] != pivot_codes[pivot_at[run] + step * distance]
+        np.minimum.at(agreed, run[differs], distance[differs])
+        sign = arrays.mix((step * (agreed + 1)).view(np.uint64)) + codes.take(at + step * agreed, mode="clip")
+        return anchor + step * agreed, sign
+
+    left, left_sign = departure(-1, np.minimum(anchor - start, pivot_anchor) + 1)
+    right, right_sign = departure(1, np.minimum(past + search.window - 1 - anchor, pivots.offsets[row + 1] - pivot_at))
+    past_same = np.clip(right - search.window + 1, start, past)
+    first_same = np.clip(left + 1, start, past_same)
+
+    def part(first: np.ndarray, end: np.ndarray, sign: np.ndarray, source: Units, anchored: np.ndarray) -> pa.Table:
+        keys = arrays.mix(stretches["key"].to_numpy().view(np.uint64)[row] + sign).view(np.int64)
+        held = np.flatnonzero(first < end)
+        columns = {
+            "start": (stretches["start"].to_numpy()[row] + first)[held].astype(np.int32),
+            "windows": (end - first)[held].astype(np.int32),
+            "key": keys[held],
+            "text": source.cut((anchored - anchor + first)[held], (end - first)[held] + search.window - 1),
+            "as_pivot": np.full(len(held), source is pivots),
+        }
+        return pa.table(_identities(stretches, row[held]) | columns)
+
+    parts = [
+        part(start, first_same, left_sign, units, at),
+        part(first_same, past_same, np.zeros_like(left_sign), pivots, pivot_at),
+        part(past_same, past, right_sign, units, at),
+    ]
+    return _first_and_last(pa.concat_tables(parts))
+
+
+def _first_and_last(parts: pa.Table) -> dict:
+    """Of the parts that differ only in their ``start``, the two outermost. Periodic text has one for every period."""
+    alike = [name for name in parts.column_names if name != "start"]
+    groups = parts.group_by(alike, use_threads=False).aggregate([("start", "min"), ("start", "max")])
+    lasts = groups.filter(pc.field("start_max") > pc.field("start_min")).rename_columns({"start_max": "start"})
+    ends = (rows.select(parts.column_names) for rows in (groups.rename_columns({"start_min": "start"}), lasts))
+    kept = pa.concat_tables(ends)
+    return {name: kept[name].combine_chunks() for name in kept.column_names}
 
 
 def _cut(search: RepeatSearch, cut: Callable[..., dict], batch: pa.RecordBatch) -> dict:

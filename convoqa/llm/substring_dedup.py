@@ -31,9 +31,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, bucket_limit:
     get the same result. Ties on ``doc_id`` are broken by the text's hash, and a null id comes last.
     An empty table stays empty. Other columns are kept, null or not, unless a result has the same name.
     """
-    search = RepeatSearch(
-        Words, min_words, anchor=-(-min_words // 3), spare_first=True, find=_repeats, bucket_limit=bucket_limit
-    )
+    search = RepeatSearch(Words, min_words, anchor=-(-min_words // 3), find=_repeats, bucket_limit=bucket_limit)
     return restored(cut_repeats(identified(docs), search, _remainder, "text string, n_words long"), docs.columns)
 
 

@@ -37,9 +37,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: i
     different documents. An empty table stays empty. Other columns are kept, null or not, unless a
     result has the same name.
     """
-    search = RepeatSearch(
-        Bytes, min_bytes, anchor=-(-min_bytes // 4), spare_first=False, find=_repeats, bucket_limit=bucket_limit
-    )
+    search = RepeatSearch(Bytes, min_bytes, anchor=-(-min_bytes // 4), find=_repeats, bucket_limit=bucket_limit)
     result = cut_repeats(identified(docs), search, _remainder, "kept_bytes binary, n_bytes long")
     return restored(result, [name for name in docs.columns if name != "text"])
 

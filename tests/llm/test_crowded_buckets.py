@@ -35,6 +35,16 @@ def test_near_copies_are_cut_as_by_brute_force(spark, module, operator, definiti
     assert dict(values(operator(documents(spark, texts)), "doc_id", "removed_spans")) == expected
 
 
+@METHODS
+def test_periodic_runs_with_edits_are_cut_as_by_brute_force(spark, module, operator, definition, width):
+    chance = random.Random(1)
+    texts = {
+        n: " ".join(f"{'la ' * chance.randrange(5, 90)}x{chance.randrange(4)}" for _ in range(3)) for n in range(150)
+    }
+    expected = {doc_id: brute_force.spans(places) for doc_id, places in definition(texts, width).items()}
+    assert dict(values(operator(documents(spark, texts), bucket_limit=16), "doc_id", "removed_spans")) == expected
+
+
 @METHODS
 def test_a_crowd_cannot_be_settled_without_the_method(spark, monkeypatch, module, operator, definition, width):
     monkeypatch.setattr(module, "_repeats", lambda stretches, window: (np.zeros(0, int), np.zeros(0, int)))

@@ -56,8 +56,11 @@ def _rendered(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*CALL_KEY, "line_num", f"{text} AS text")
 
 
-def attach_metadata(calls: DataFrame, interactions: DataFrame) -> DataFrame:
-    """``calls`` once per matching row of the phone system's export; calls without one are left out."""
+def attach_metadata(calls: DataFrame, interactions: DataFrame, *carried: str) -> DataFrame:
+    """``calls`` once per matching row of the phone system's export; calls without one are left out.
+
+    ``carried`` names further columns of the export to keep.
+    """
     metadata = interactions.selectExpr(
         "conversation_id AS interaction_id",
         "users AS agent_name",
@@ -68,6 +71,7 @@ def attach_metadata(calls: DataFrame, interactions: DataFrame) -> DataFrame:
         "wrap_up",
         "division",
         "conversation_id",
+        *carried,
     )
     return skew_join(calls, metadata, "interaction_id")
 

@@ -372,6 +372,14 @@ LIVE_REVIEW_QUEUE = Table(
     transcript_preview string""",
 )
 STREAMED_SCORES = Table("streamed_scorecard", "Calls scored as they finish", partition_by=("batch_id",))
+WAITING_CALLS = Table(
+    "waiting_calls",
+    "Streamed metadata rows that have no score yet, for want of lines or of a model's reply",
+    "bronze",
+    """conversation_id string, users string, queue string, duration bigint, skills string, languages string,
+    wrap_up string, division string, batch_id bigint""",
+    partition_by=("batch_id",),
+)
 MONITOR_VERDICTS = Table("monitor_verdicts", "Checks on the judge's outputs", partition_by=("batch_id",))
 AGREEMENT_TALLIES = Table("agreement_tallies", "What each batch adds to the day's counts", partition_by=("batch_id",))
 AGREEMENT_ALERTS = Table("agreement_alerts", "Each judge model's agreement with the scores, day by day")

@@ -6,13 +6,14 @@ from convoqa.models.backends import Backend
 from convoqa.models.rubric import Rubric
 from convoqa.operators.relational import match_keys
 from convoqa.operators.scoring import score_conversations
-from convoqa.operators.stitching import build_conversations, stitch_transcripts
+from convoqa.operators.stitching import attach_metadata, stitch_transcripts
 from convoqa.plans.restitching import apply_delivery, stitched_calls
+from convoqa.session import materialize
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.revisions import RevisedTables
-from convoqa.sources.tables import CLOSED_CALLS, LINE_EVENTS, STITCHED_CALLS, STREAMED_SCORES
+from convoqa.sources.tables import CLOSED_CALLS, LINE_EVENTS, STITCHED_CALLS, STREAMED_SCORES, WAITING_CALLS
 from convoqa.streaming.closing import DEFAULT_CLOSING, CallFollower, Closing
-from convoqa.streaming.runner import append_batches, drain_batches
+from convoqa.streaming.runner import drain_batches
 from convoqa.vocabulary import TRANSCRIPT_CRITERIA, score_columns
 
 STREAMED_SCORE_COLUMNS = (
@@ -50,13 +51,35 @@ def score_finished_calls(
 ) -> DataFrame:
     """Stitch and score each call when its metadata row arrives, and return the scores so far.
 
-    ``interactions`` is the stream and ``lines`` a stored table that already holds the finished calls.
-    Where lines may come after their metadata, use ``live_flow.LiveTranscriptFlow``.
+    ``interactions`` is the stream and ``lines`` a stored table to which whole calls are added. A
+    metadata row that finds no lines, or gets no reply, waits in ``waiting_calls`` and is tried again by
+    each later run, so it is scored once whichever side comes first. Where a call's lines come bit by
+    bit, use ``live_flow.LiveTranscriptFlow``, which also revises scores.
     """
 
-    def score(finished: DataFrame) -> DataFrame:
+    def scores_of(finished: DataFrame) -> DataFrame:
         ids = finished.selectExpr("conversation_id AS interaction_id")
-        conversations = build_conversations(match_keys(lines, ids), finished)
-        return score_conversations(conversations, rubric, scorer.about(ids)).selectExpr(*STREAMED_SCORE_COLUMNS)
+        conversations = attach_metadata(stitch_transcripts(match_keys(lines, ids)), finished, "batch_id")
+        scored = score_conversations(conversations, rubric, scorer.about(ids))
+        return scored.selectExpr(*STREAMED_SCORE_COLUMNS, "batch_id")
 
-    return append_batches(interactions, namespace, STREAMED_SCORES, score)
+    def unscored(finished: DataFrame, of_batches: str = "true") -> DataFrame:
+        keys = ("conversation_id", "batch_id")
+        scores = namespace.read(STREAMED_SCORES).where(of_batches).select("interaction_id", "batch_id").toDF(*keys)
+        return match_keys(finished, match_keys(scores, finished.select(*keys)), "left_anti")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        finished = batch.where("conversation_id IS NOT NULL").selectExpr("*", f"{batch_id}L AS batch_id")
+        namespace.overwrite_partitions(STREAMED_SCORES, scores_of(finished))
+        namespace.overwrite_partitions(WAITING_CALLS, unscored(finished, f"batch_id = {batch_id}"))
+
+    # A late score is filed under its metadata's batch, so a batch that comes again replaces that too.
+    waiting = namespace.read(WAITING_CALLS)
+    if not waiting.isEmpty():
+        waiting = materialize(unscored(waiting))
+        namespace.append(STREAMED_SCORES, scores_of(waiting))
+        namespace.overwrite(WAITING_CALLS, unscored(waiting))
+    drain_batches(interactions, namespace, STREAMED_SCORES, take)
+    if namespace.find(STREAMED_SCORES) is None:
+        namespace.create(STREAMED_SCORES, like=scores_of(waiting))
+    return namespace.read(STREAMED_SCORES).drop("batch_id")

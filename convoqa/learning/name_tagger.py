@@ -5,6 +5,10 @@ weak labels what a name looks like and where one stands: its shape, its first an
 words and marks around it, and whether a name precedes it. The word itself is no feature, so a name
 that the list lacks is not learned as an ordinary word. Training is one aggregation over all lines,
 and tagging one pass with Viterbi decoding.
+
+The model knows only the wordings of its training lines, so two rules back it up. A capitalised word
+after a title or an introduction counts as listed. And a name that is found anywhere in a text is
+masked throughout that text.
 """
 
 import uuid
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import let, let_all, literal, named, record
+from convoqa.functions.expressions import let, let_all, literal, literals, named, record
 from convoqa.functions.masking import MASK, without_identifiers
 from convoqa.functions.text import folded, gaps_between_words, words, words_as_written
 from convoqa.models.lexicon import Lexicon
@@ -30,7 +34,12 @@ COUNTERS = 2**20
 
 DESCRIBED_LINES = "array<struct<features: array<int>, certain: array<int>>>"
 
+# English titles, and the last two words of phrases that introduce a name.
+TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof")
+INTRODUCTIONS = ("name is", "name s", "name was", "surname is", "am called", "m called")
+
 _SHAPE = "CASE WHEN word RLIKE '[0-9]' THEN 0 WHEN word = lower(word) THEN 1 WHEN word = upper(word) THEN 2 ELSE 3 END"
+_CAPITALISED = literal(r"\A\p{Lu}.*\p{Ll}")
 _FEATURES = (
     f"{_SHAPE}, line_case, at = 0 OR right(marks[at], 1) IN ('.', '?', '!')",
     "right(lower(word), 3)",
@@ -43,7 +52,7 @@ _FEATURES = (
 )
 
 # What precedes a word: another word, a name or nothing. These are counted in the counters after the last.
-_STEP = f"{COUNTERS} + coalesce(int(get(listed, at - 1)), 2)"
+_STEP = f"{COUNTERS} + coalesce(int(get(sure, at - 1)), 2)"
 _CERTAIN = 1e6
 
 # A transcript is cut around its line breaks, and after the time and speaker that open a turn.
@@ -66,8 +75,8 @@ class NameTagger:
         names = cues.where("task = 'person'").select(*CUES.columns)
         names.write.parquet(f"{folder}/names")
         described = _described(rows.select(text).distinct(), text, names)
-        each_word = described.selectExpr("listed", "posexplode(features) AS (at, of_word)")
-        seen = each_word.selectExpr("listed[at] AS is_name", f"explode(array_append(of_word, {_STEP})) AS counter")
+        each_word = described.selectExpr("sure", "posexplode(features) AS (at, of_word)")
+        seen = each_word.selectExpr("sure[at] AS is_name", f"explode(array_append(of_word, {_STEP})) AS counter")
         counts = named(names="count_if(is_name)", others="count_if(NOT is_name)")
         seen.groupBy("counter").agg(*counts).write.parquet(f"{folder}/counts")
         return cls.load(rows.sparkSession, folder)
@@ -84,11 +93,12 @@ class NameTagger:
 
     def mask(self, rows: DataFrame, text: str) -> DataFrame:
         """Lines with their ``masked_text`` and ``masked_words``. Listed names are always masked; null stays null."""
-        line = record(features="flatten(features)", certain="cast(listed AS array<int>)")
+        line = record(features="flatten(features)", certain="cast(sure AS array<int>)")
         tagged = with_values(_described(rows, text, self.names), tags=f"{self._decoder}(array({line}))")
+        tagged = with_values(tagged, found=_found("written", "tags"))
         results = named(
-            masked_text=_rebuilt(text, "gaps", "written", "tags"),
-            masked_words="filter(written, (word, at) -> tags[at])",
+            masked_text=_rebuilt(text, "gaps", "written", "found"),
+            masked_words="filter(written, word -> array_contains(found, word))",
         )
         return tagged.select(*rows.columns, *results)
 
@@ -97,7 +107,8 @@ class NameTagger:
 
         Spark cannot hand that expression itself to Python, since its lambdas are nested.
         """
-        return _rebuilt(lines, gaps_between_words(text), words_as_written(text), f"{self._decoder}({lines})")
+        written = words_as_written(text)
+        return _rebuilt(lines, gaps_between_words(text), written, _found(written, f"{self._decoder}({lines})"))
 
     def redact(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """``rows`` with the column ``into``, which is their ``text`` without identifiers and names."""
@@ -150,7 +161,7 @@ def described_lines(text: str, hits: str) -> str:
     Earlier masks are marked as no names, and so are the times and speakers of a transcript.
     """
     is_markup = f"line RLIKE {_IS_OPENING} OR word = {literal(MASK.strip('[]'))}"
-    certain = f"zip_with(written, listed, (word, is_listed) -> IF(is_listed, 1, -int({is_markup})))"
+    certain = f"zip_with(written, sure, (word, is_sure) -> IF(is_sure, 1, -int({is_markup})))"
     line = let_all(_listing("line") | _description("line"), record(features="flatten(features)", certain=certain))
     return let("known", _known(hits), f"transform(split({text}, {_LINE_START}), line -> {line})")
 
@@ -199,20 +210,32 @@ def _listing(line: str) -> dict[str, str]:
 
 
 def _description(line: str) -> dict[str, str]:
-    """The ``gaps`` around the words of a ``_listing``, and each word's ``features``."""
+    """The ``gaps`` around the words of a ``_listing``, which are ``sure`` to be names, and their ``features``."""
+    after_title = f"get(written, at - 1) IN ({literals(TITLES)}) AND marks[at] IN ('', '.')"
+    two_before = "lower(get(written, at - 2) || ' ' || get(written, at - 1))"
+    after_introduction = f"marks[at] = '' AND {two_before} IN ({literals(INTRODUCTIONS)})"
+    introduced = f"word RLIKE {_CAPITALISED} AND ({after_title} OR {after_introduction})"
+    second_name = f"get(introduced, at - 1) AND gaps[at] IN (' ', '-') AND word RLIKE {_CAPITALISED}"
     plain = "regexp_replace(lower(word), '[0-9]+', '0')"
-    neighbours = f"transform(written, (word, at) -> IF(listed[at], '<name>', {plain}))"
+    neighbours = f"transform(written, (word, at) -> IF(sure[at], '<name>', {plain}))"
     hashed = (f"int(pmod(xxhash64({number}, {parts}), {COUNTERS}))" for number, parts in enumerate(_FEATURES))
     return {
         "gaps": gaps_between_words(f"coalesce({line}, '')"),
         "marks": "transform(gaps, gap -> trim(gap))",
+        "introduced": f"transform(written, (word, at) -> ({introduced}) IS TRUE)",
+        "sure": f"transform(written, (word, at) -> listed[at] OR introduced[at] OR ({second_name}) IS TRUE)",
         "line_case": f"CASE {line} WHEN lower({line}) THEN 0 WHEN upper({line}) THEN 1 ELSE 2 END",
         "context": f"concat(array('<start>', '<start>'), {neighbours}, array('<end>'))",
         "features": f"transform(written, (word, at) -> array({', '.join(hashed)}))",
     }
 
 
-def _rebuilt(source: str, gaps: str, written: str, tags: str) -> str:
-    replaced = f"zip_with({written}, {tags}, (word, is_name) -> IF(is_name, {literal(MASK)}, word))"
-    pieces = f"zip_with({gaps}, {replaced}, (gap, word) -> concat_ws('', gap, word))"
+def _found(written: str, tags: str) -> str:
+    """The distinct words that are tagged as names."""
+    return f"array_distinct(array_remove(zip_with({written}, {tags}, (word, is_name) -> IF(is_name, word, '')), ''))"
+
+
+def _rebuilt(source: str, gaps: str, written: str, found: str) -> str:
+    replaced = f"transform({written}, word -> IF(array_contains(found_names, word), {literal(MASK)}, word))"
+    pieces = f"zip_with({gaps}, {let('found_names', found, replaced)}, (gap, word) -> concat_ws('', gap, word))"
     return f"IF({source} IS NULL, NULL, array_join({pieces}, ''))"

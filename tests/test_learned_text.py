@@ -85,6 +85,33 @@ def test_the_agents_names_alone_teach_enough_to_mask_callers(spark, sample_dir,
     assert sum(word in callers for word in after) < 0.1 * sum(word in callers for word in before)
 
 
+@pytest.fixture(scope="module")
+def sample_tagger(spark, sample_dir, tmp_path_factory):
+    data, folder = DataFolder(spark, sample_dir), tmp_path_factory.mktemp("tagger") / "model"
+    return NameTagger.train(data.read(LINES), "transcribed_text", data.read(CUES), str(folder))
+
+
+def test_introduced_names_are_masked_in_wordings_that_training_never_saw(spark, sample_tagger):
+    expected = {
+        "Hello, my name is Quillon.": f"Hello, my name is {MASK}.",
+        "My name's Éowyn Brathwick and I need help": f"My name's {MASK} {MASK} and I need help",
+        "It is for Dr. Ozanne-Thrale, not for Mrs Yelland.": f"It is for Dr. {MASK}-{MASK}, not for Mrs {MASK}.",
+        "My name is on the bill.": "My name is on the bill.",
+        "I know what my name is. Please check the order.": "I know what my name is. Please check the order.",
+    }
+    masked = sample_tagger.mask(spark.createDataFrame([(text,) for text in expected], "text string"), "text")
+    assert dict(values(masked, "text", "masked_text")) == expected
+
+
+def test_a_name_found_once_is_masked_throughout_its_call_and_in_no_other(spark, sample_tagger):
+    mention = "CUSTOMER: The refund for the Quillon account is late."
+    call = f"{mention}\nCUSTOMER: My name is Quillon."
+    calls = spark.createDataFrame([(1, call), (2, mention)], "id int, text string")
+    (_, introduced), (_, other) = values(sample_tagger.redact(calls, "text", "redacted"), "id", "redacted")
+    assert introduced == call.replace("Quillon", MASK)
+    assert other == mention
+
+
 def test_a_reworded_greeting_outscores_other_lines_with_as_many_of_the_scripts_words(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     (script,) = cue_phrases(data, "task = 'script' AND cue_label = 'greeting'")

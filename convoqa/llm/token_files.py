@@ -89,7 +89,9 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id"), "variant"
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant", "text")
-    ranges = rows.repartitionByRange(_shard_count(docs, layout), *order)
+    # Equal rows are told apart by where they were read, so that a flood of them spans several shards.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    ranges = rows.repartitionByRange(_shard_count(docs, layout), *order, "origin")
     shards = ranges.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     shards.mapInArrow(tokenize, _TOKENS).write.options(**layout.options()).parquet(f"{folder}/tokens")
 

@@ -114,6 +114,15 @@ def test_any_range_of_the_stream_can_be_read_across_shards(spark, configure, tmp
         assert [token for _, ids in pieces for token in ids] == stream[start:end]
 
 
+def test_a_flood_of_one_row_spans_several_shards(spark, tmp_path):
+    flood = spark.range(4000, numPartitions=8).selectExpr("7 AS doc_id", "'the same text' AS text")
+    write_token_files(flood, tokenizer_file(queries.STORAGE_TOKENIZER), str(tmp_path))
+    length = len(ids_of("the same text"))
+
+    assert max(values(read_manifest(spark, str(tmp_path)), "n_docs")) <= 2000
+    assert values(read_token_files(spark, str(tmp_path)), "start") == list(range(0, 4000 * length, length))
+
+
 def test_the_query_reports_places_and_checksums(spark, corpus_dir):
     texts = dict(sorted(stored_texts(corpus_dir).items()))
     each = [ids_of(text) for text in texts.values()]

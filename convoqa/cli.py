@@ -55,6 +55,7 @@ from convoqa.sources.tables import (
 from convoqa.streaming import calls, monitoring, sessions
 from convoqa.streaming.closing import DEFAULT_CLOSING, Closing
 from convoqa.streaming.live_flow import LiveTranscriptFlow
+from convoqa.streaming.reconciling import ExportReconciler
 from convoqa.streaming.recordings import carry_to_gold, ingest_recordings
 
 _BACKEND_HELP = "'replay' for the reply log, 'cues' for cue phrases, or module:function that connects to a model"
@@ -65,6 +66,7 @@ _STREAM_SOURCES = {
     "audio": RECORDINGS,
     "stitch": LINES,
     "sessions": LINES,
+    "gaps": LINES,
     "score": INTERACTIONS,
     "monitor": REPLY_LOG,
     "agreement": REPLY_LOG,
@@ -228,6 +230,10 @@ def _run_stream(source: DataFolder, options: argparse.Namespace) -> DataFrame:
             return calls.stitch_lines(namespace, arriving)
         case "sessions":
             return sessions.detect_sessions(namespace, arriving)
+        case "gaps":
+            reconciler = ExportReconciler(namespace)
+            reconciler.start(arriving, source.stream(INTERACTIONS, options.files_per_batch)).awaitTermination()
+            return reconciler.gaps()
         case "score":
             rubric, scorer = Rubric.load(source.read(RUBRIC), "transcript"), _backend(options.scorer, source, options)
             return calls.score_finished_calls(namespace, arriving, source.read(LINES), rubric, scorer)

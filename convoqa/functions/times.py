@@ -11,6 +11,11 @@ def parse_time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {_EXPORT_TIME} THEN try_cast(concat({text}, 'Z') AS timestamp) END"
 
 
+def plausible_time(text: str) -> str:
+    """Like ``parse_time``, but null for over a day ahead. One such time would push a watermark past all to come."""
+    return f"IF({parse_time(text)} < now() + INTERVAL 1 DAY, {parse_time(text)}, NULL)"
+
+
 def export_day(text: str) -> str:
     """The ``yyyy-MM-dd`` with which an exported time begins, or ``unknown``."""
     return f"IF({text} RLIKE {_EXPORT_DAY}, left({text}, 10), 'unknown')"

@@ -380,6 +380,20 @@ WAITING_CALLS = Table(
     wrap_up string, division string, batch_id bigint""",
     partition_by=("batch_id",),
 )
+EXPORT_SIGHTINGS = Table(
+    "export_sightings",
+    "Which export showed which calls in each batch and, without a side, which calls had waited too long",
+    "bronze",
+    "interaction_id string, side string, seen_second bigint, batch_id bigint",
+    partition_by=("batch_id",),
+    looked_up_by="interaction_id",
+)
+EXPORT_GAPS = Table(
+    "export_gaps",
+    "One alert per call whose lines or metadata did not come in time",
+    schema="interaction_id string, missing string",
+    looked_up_by="interaction_id",
+)
 MONITOR_VERDICTS = Table("monitor_verdicts", "Checks on the judge's outputs", partition_by=("batch_id",))
 AGREEMENT_TALLIES = Table("agreement_tallies", "What each batch adds to the day's counts", partition_by=("batch_id",))
 AGREEMENT_ALERTS = Table("agreement_alerts", "Each judge model's agreement with the scores, day by day")

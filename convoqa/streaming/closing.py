@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from convoqa.functions.expressions import named
-from convoqa.functions.times import parse_time
+from convoqa.functions.times import plausible_time
 from convoqa.operators.relational import match_keys, union_all
 from convoqa.operators.stitching import CALL_KEY, METADATA
 from convoqa.session import materialize
@@ -71,8 +71,7 @@ class CallFollower:
         self._namespace.overwrite(self._events, merged.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def _as_events(self, lines: DataFrame, interactions: DataFrame | None) -> DataFrame:
-        # One time far in the future would otherwise close every call from then on.
-        spoken = f"IF({parse_time('date_time')} < now() + INTERVAL 1 DAY, {parse_time('date_time')}, NULL)"
+        spoken = plausible_time("date_time")
         timed = lines.where("interaction_id IS NOT NULL").selectExpr(*_LINE_COLUMNS, f"{spoken} AS spoken_at")
         sessions = (
             timed.select("interaction_id", "spoken_at")

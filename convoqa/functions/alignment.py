@@ -2,7 +2,8 @@
 
 A claim may leave words out, but what it keeps must come in the turn's order, within one sentence.
 Numbers match by value and unit and cannot be skipped, so that no figure attaches to the wrong
-thing. A word in the scope of a negation matches only a word that is negated too.
+thing, whether they are written in digits or in words. A word in the scope of a negation matches only
+a word that is negated too, and what a turn merely supposes ("if it is approved") supports no assertion.
 """
 
 import re
@@ -10,33 +11,44 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from convoqa.functions.claims import NEGATIONS
+from convoqa.functions.spoken_numbers import CARDINAL, ORDINAL, value_of
 
 MATCH, GAP = 2.0, -0.5
 
 # A negation reaches this many words, not counting function words, unless its clause ends first.
 NEGATION_SCOPE = 2
 
-# English words that state nothing by themselves, those that end a clause, the numbers from 0, and units.
-FUNCTION_WORDS = frozenset("a an the is are was were be been has have had do does did of to for that this it".split())
+# English words that state nothing by themselves, those that end a clause, deny or suppose something, and units.
+AUXILIARIES = frozenset("is are was were be been has have had".split())
+FUNCTION_WORDS = AUXILIARIES | frozenset("a an the do does did of to for that this it".split())
 CLAUSE_ENDS = frozenset("and but so because , ; :".split())
-NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve".split()
+DENIALS = frozenset([*NEGATIONS, "without", "nothing", "nobody", "none", "neither", "nor"])
+SUPPOSITIONS = frozenset("if unless whether might could maybe perhaps".split())
 UNITS = "dollar euro pound cent percent second minute hour day week month year".split()
 
+# These ordinals are as often plain words, which a claim may leave out.
+_LOOSE_ORDINALS = ("first", "second")
+
 _TOKEN = re.compile(
-    rf"(?P<number>[0-9]+(?:[.,:][0-9]+)*|{'|'.join(NUMBER_WORDS)})"
+    rf"(?P<day>{ORDINAL})(?![^\W_])|(?P<number>[0-9]+(?:[.,:][0-9]+)*|{CARDINAL})"
     rf"(?:(?<=[0-9])(?P<ordinal>st|nd|rd|th)|\s+(?P<unit>{'|'.join(UNITS)})s?)?(?![^\W_])"
     r"|[^\W_]+|[.,;:!?]"
 )
 
 
 class Token(NamedTuple):
-    """``unit`` is None for a word, and empty for a bare number."""
+    """``unit`` is None for a word, and empty for a bare number.
+
+    In a clause that supposes something, every token is ``conditional``, and its predicate is ``supposed``.
+    """
 
     text: str
     value: str
     unit: str | None
     negated: bool
     follows_negation: bool
+    conditional: bool
+    supposed: bool
 
 
 class Support(NamedTuple):
@@ -48,23 +60,26 @@ class Support(NamedTuple):
 
 def tokens(text: str) -> list[Token]:
     """The words that state something, the numbers and the sentence ends of a text."""
-    found, scope = [], 0
+    found, scope, conditional, word = [], 0, False, ""
     for match in _TOKEN.finditer(text.lower()):
-        word = match[0]
-        scope = 0 if word in CLAUSE_ENDS or word in ".!?" else scope
+        is_predicate, word = word in AUXILIARIES, match[0]
+        if word in CLAUSE_ENDS or word in ".!?":
+            scope, conditional = 0, False
         if word in FUNCTION_WORDS or word in CLAUSE_ENDS:
             continue
-        value, unit = "not" if word in NEGATIONS else word, None
-        if match["number"]:
-            value, unit = _value(match["number"]), "ordinal" if match["ordinal"] else match["unit"] or ""
-        found.append(Token(word, value, unit, scope > 0, bool(found) and found[-1].value == "not"))
+        value, unit = "not" if word in DENIALS else word, None
+        if number := match["number"] or match["day"]:
+            value, unit = _value(number), "ordinal" if match["ordinal"] or match["day"] else match["unit"] or ""
+        follows_negation = bool(found) and found[-1].value == "not"
+        found.append(Token(word, value, unit, scope > 0, follows_negation, conditional, conditional and is_predicate))
         scope = NEGATION_SCOPE if value == "not" else scope - 1
+        conditional = conditional or word in SUPPOSITIONS
     return found
 
 
 def _value(number: str) -> str:
-    if number in NUMBER_WORDS:
-        return str(NUMBER_WORDS.index(number))
+    if number[0].isalpha():
+        return str(value_of(number))
     number = re.sub(r",(?=[0-9]{3}(?![0-9]))", "", number)
     return number.rstrip("0").rstrip(".") if re.fullmatch(r"[0-9]+\.[0-9]+", number) else number
 
@@ -87,7 +102,7 @@ def _aligned_places(claim: Sequence[Token], turn: Sequence[Token]) -> tuple[int,
     nothing = (0.0, ())
     best, previous = (), [nothing] * (len(claim) + 1)
     for said in turn:
-        row, skippable = [nothing], said.unit is None and said.text not in ".!?"
+        row, skippable = [nothing], said.text in _LOOSE_ORDINALS or (said.unit is None and said.text not in ".!?")
         for place, stated in enumerate(claim):
             options = [(row[place][0] + GAP, row[place][1])]
             if skippable:
@@ -103,4 +118,6 @@ def _aligned_places(claim: Sequence[Token], turn: Sequence[Token]) -> tuple[int,
 def _matches(stated: Token, said: Token) -> bool:
     if stated.value != said.value or (stated.unit and stated.unit != said.unit):
         return False
+    if said.supposed and not stated.conditional:
+        return False
     return stated.negated if said.negated else said.follows_negation or not stated.follows_negation

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from convoqa.functions.expressions import named
 from convoqa.llm import arrays
 from convoqa.llm.documents import AFTER_EVERY_ID
-from convoqa.operators.relational import number_rows, skew_join
+from convoqa.operators.relational import match_keys, number_rows, skew_join
 from convoqa.session import store
 
 _IDENTITY = ["tree", "id", "copy"]
@@ -36,6 +36,9 @@ _PATH = "array<struct<slot: int, children: array<string>>>"
 _PROOF = "array<struct<left: string, right: string>>"
 _VERDICTS = f"doc_id long, leaf string, subroot string, root string, proof {_PROOF}, folded_root string"
 
+# A tile's top is a child of its first ancestor. A tile without ancestors is the whole corpus.
+_TILE_TOP = "coalesce(get(path, 0).children[get(path, 0).slot], root)"
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -120,20 +123,50 @@ def build_manifest(docs: DataFrame, shape: Shape = DEFAULT_SHAPE) -> Manifest:
     Ties on ``doc_id`` are broken by the leaf, and a null id comes last. An empty table has an empty
     manifest. Other columns are ignored.
     """
-    leaves = store(_placed(_leaves(docs, shape)), "leaves")
-    tiles = store(_tiles(leaves, shape), "tiles")
-    within_source = store(_paths(_tops(tiles, shape), shape), "paths")
+    leaves, tiles = _laid_out(_digests(docs, shape), shape)
+    return Manifest(leaves, _rooted(tiles, _tops(tiles, shape), shape), shape)
 
-    subroots = number_rows(within_source.where("place = 0").selectExpr("tree AS of_tree", "top AS digest"), ["of_tree"])
-    subroots = store(subroots.selectExpr("of_tree", "'' AS tree", "place - 1 AS place", "digest"), "subroots")
-    above = _paths(subroots.withColumn("size", F.lit(subroots.count())), shape).join(subroots, ["tree", "place"])
-    above = above.selectExpr("of_tree AS tree", "path AS above", "top AS root")
 
-    paths = skew_join(within_source, above, "tree").selectExpr(
-        "tree", "place AS tile", "path || above AS path", "top AS subroot", "root"
-    )
-    places = leaves.select(*_IDENTITY, "doc_id", "place")
-    return Manifest(places, store(tiles.join(paths, ["tree", "tile"]), "manifest"), shape)
+def update_manifest(manifest: Manifest, docs: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """The manifest that a new build would give after a change to the corpus, from the changed documents alone.
+
+    ``docs`` take the place of all rows with their source and ``doc_id``, or are added. The rows that
+    ``removed`` names by these two columns go, unless ``docs`` bring them back. Nulls match nulls, and
+    unknown rows in ``removed`` are ignored. The touched sources are laid out anew from their stored
+    digests. Of the others, only the tiles' tops are hashed again.
+    """
+    shape, fresh = manifest.shape, store(_digests(docs, manifest.shape), "digests")
+    replaced = fresh.drop("digest") if removed is None else fresh.drop("digest").union(removed.select(*_keys()))
+    touched = store(replaced.select("tree").distinct(), "sources")
+    kept = _stored_digests(manifest, match_keys(manifest.tiles, touched))
+    kept = match_keys(kept, replaced.select("tree", "id"), "left_anti")
+    leaves, tiles = _laid_out(kept.unionByName(fresh), shape)
+
+    untouched = match_keys(manifest.tiles, touched, "left_anti")
+    tiers = f"(size + {shape.tile_size - 1}) DIV {shape.tile_size} AS size"
+    tops = _tops(tiles, shape).union(untouched.selectExpr("tree", tiers, "tile AS place", f"{_TILE_TOP} AS digest"))
+    leaves = store(leaves.unionByName(match_keys(manifest.leaves, touched, "left_anti")), "leaves")
+    return Manifest(leaves, _rooted(tiles.union(untouched.select(*tiles.columns)), tops, shape), shape)
+
+
+def changed_documents(before: Manifest, after: Manifest) -> DataFrame:
+    """The ``source``, ``doc_id`` and ``change`` of each document in which two manifests differ. No text is needed.
+
+    The change is ``added``, ``removed`` or ``edited``. A further copy of a row counts as added. Tiles
+    whose tops are equal are not opened, so the leaves must cover ``doc_id``, and the shapes must agree.
+    """
+    if before.shape != after.shape or "doc_id" not in before.shape.fields:
+        raise ValueError("Only manifests of one shape, with doc_id among its fields, can be compared.")
+
+    def differing(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+        tops, other_tops = (side.tiles.selectExpr("tree", "tile", f"{_TILE_TOP} AS top") for side in (own, other))
+        opened = match_keys(own.tiles, tops.subtract(other_tops).drop("top"))
+        return _stored_digests(own, opened).withColumn("sign", F.lit(sign))
+
+    both = differing(before, after, -1).union(differing(after, before, 1))
+    net = both.groupBy("tree", "doc_id", "digest").agg(*named(gained="sum(sign)")).where("gained != 0")
+    change = "CASE WHEN min(gained) > 0 THEN 'added' WHEN max(gained) < 0 THEN 'removed' ELSE 'edited' END"
+    return net.groupBy(*named(source="substr(nullif(tree, ''), 2)"), "doc_id").agg(*named(change=change))
 
 
 def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -149,7 +182,7 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     change to one of them fail the others too. Other columns are ignored.
     """
     shape = manifest.shape
-    found = _leaves(docs, shape).selectExpr(*_IDENTITY, "doc_id AS found_id", "digest AS found")
+    found = _leaves(_digests(docs, shape)).selectExpr(*_IDENTITY, "doc_id AS found_id", "digest AS found")
     matched = store(manifest.leaves.join(found, _IDENTITY, "full"), "matched")
     replacements = (
         matched.where("place IS NOT NULL")
@@ -165,14 +198,50 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return verdicts.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
 
-def _leaves(docs: DataFrame, shape: Shape) -> DataFrame:
-    """Each row's ``_IDENTITY`` and ``digest``, numbered in ``place`` through all trees. No text leaves the scan."""
+def _keys() -> list[Column]:
+    return named(
+        tree="coalesce('+' || source, '')", id=f"coalesce(bigint(doc_id), {AFTER_EVERY_ID})", doc_id="bigint(doc_id)"
+    )
+
+
+def _digests(docs: DataFrame, shape: Shape) -> DataFrame:
+    """Each row's ``_keys`` and ``digest``. No text leaves the scan."""
     values = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in shape.fields)
     framed = (F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("-")) for value in values)
-    ids = named(id=f"coalesce(bigint(doc_id), {AFTER_EVERY_ID})", doc_id="bigint(doc_id)")
-    keys = [*named(tree="coalesce('+' || source, '')"), *ids]
-    digests = store(docs.select(*keys, F.sha2(F.concat(*framed), 256).alias("digest")), "digests")
-    numbered = number_rows(digests, ["tree", "id", "digest"])
+    return docs.select(*_keys(), F.sha2(F.concat(*framed), 256).alias("digest"))
+
+
+def _stored_digests(manifest: Manifest, tiles: DataFrame) -> DataFrame:
+    """The ``_digests`` of the documents in some of a manifest's ``tiles``."""
+    nodes = tiles.selectExpr("tree", "tile", "posexplode(digests) AS (node, digest)")
+    placed = nodes.selectExpr("tree", f"tile * {manifest.shape.tile_size} + node AS place", "digest")
+    return manifest.leaves.join(placed, ["tree", "place"]).select("tree", "id", "doc_id", "digest")
+
+
+def _laid_out(digests: DataFrame, shape: Shape) -> tuple[DataFrame, DataFrame]:
+    """The documents' places, and the ``_tiles`` of their digests."""
+    leaves = store(_placed(_leaves(digests)), "leaves")
+    return leaves.select(*_IDENTITY, "doc_id", "place"), store(_tiles(leaves, shape), "tiles")
+
+
+def _rooted(tiles: DataFrame, tops: DataFrame, shape: Shape) -> DataFrame:
+    """``tiles`` with the ``path`` from each one's top to its ``subroot``, and on to the ``root``."""
+    within_source = store(_paths(tops, shape), "paths")
+
+    subroots = number_rows(within_source.where("place = 0").selectExpr("tree AS of_tree", "top AS digest"), ["of_tree"])
+    subroots = store(subroots.selectExpr("of_tree", "'' AS tree", "place - 1 AS place", "digest"), "subroots")
+    above = _paths(subroots.withColumn("size", F.lit(subroots.count())), shape).join(subroots, ["tree", "place"])
+    above = above.selectExpr("of_tree AS tree", "path AS above", "top AS root")
+
+    paths = skew_join(within_source, above, "tree").selectExpr(
+        "tree", "place AS tile", "path || above AS path", "top AS subroot", "root"
+    )
+    return store(tiles.join(paths, ["tree", "tile"]), "manifest")
+
+
+def _leaves(digests: DataFrame) -> DataFrame:
+    """``_digests`` with their whole ``_IDENTITY``, numbered in ``place`` through all trees."""
+    numbered = number_rows(store(digests, "digests"), ["tree", "id", "digest"])
     tied = numbered.groupBy("tree", "id").agg(*named(first="min(place)", rows="count(*)")).where("rows > 1")
     copy = "place - coalesce(first, place) AS copy"
     return skew_join(numbered, tied, ["tree", "id"], "left").selectExpr(*numbered.columns, copy)

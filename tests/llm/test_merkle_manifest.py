@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from convoqa.llm.merkle_manifest import Manifest, Parent, Shape, build_manifest, verify_documents
+from convoqa.llm.merkle_manifest import (
+    Manifest,
+    Parent,
+    Shape,
+    build_manifest,
+    changed_documents,
+    update_manifest,
+    verify_documents,
+)
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import ODD_TEXTS
@@ -62,6 +70,36 @@ def test_a_stored_manifest_finds_missing_added_and_doubled_documents(spark, tmp_
     assert manifest.root() == built.root() == max(row.root or "" for row in checked)
 
 
+def test_an_update_gives_the_tree_of_the_changed_corpus_and_the_changes_can_be_listed(spark):
+    rows = corpus()
+    edited, dropped, emptied = (next(row for row in rows if row[1] == source) for source in ("hot", None, "x"))
+    same = next(row for row in rows if row[1] == "é")
+    brought = [(*edited[:4], "edited"), same, same, (-9, "hot", None, None, None), (None, "new", "en", 1, "x")]
+    gone = {dropped[:2], emptied[:2], (999, "a")}
+    later = [row for row in rows if row[:2] not in gone | {new[:2] for new in brought}] + brought
+
+    before = build_manifest(spark.createDataFrame(rows, COLUMNS), Shape(tile_levels=2))
+    removed = spark.createDataFrame(list(gone), "doc_id long, source string")
+    after = update_manifest(before, spark.createDataFrame(brought, COLUMNS).withColumn("tree", F.lit(1)), removed)
+    expected = sorted(brute_force.merkle_verdicts(later, later, 3), key=repr)
+    assert verdicts(after, spark.createDataFrame(later, COLUMNS)) == expected
+    assert {tuple(row) for row in changed_documents(before, after).collect()} == {
+        ("hot", edited[0], "edited"),
+        ("hot", -9, "added"),
+        ("é", same[0], "added"),
+        ("new", None, "added"),
+        (None, dropped[0], "removed"),
+        ("x", emptied[0], "removed"),
+    }
+
+
+def test_an_update_with_nothing_changes_nothing(spark):
+    docs = spark.createDataFrame([(1, None, None, None, None)], COLUMNS)
+    before = build_manifest(docs)
+    after = update_manifest(before, docs.limit(0))
+    assert after.root() == before.root() and changed_documents(before, after).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_an_empty_corpus_has_no_root_and_a_lone_leaf_is_its_own(spark, rows):
     docs = spark.createDataFrame(rows, COLUMNS)

@@ -134,12 +134,15 @@ def search_index(
     """For each request, the ``k`` index entries within its filters that lie nearest to its text's embedding.
 
     The search is exact and reads every embedding. Given the ``cells`` of ``file_by_cell``, it reads
-    only as many as it takes to find the share ``recall`` of them.
+    only as many as it takes to find the share ``recall`` of them, or for a recall of 1 to be sure of all.
     """
+    questions, filters = _questions(requests, embed), list(FILTERS)
     if cells is None:
-        hits = nearest_vectors(_compared(index, "file_path"), _questions(requests, embed), k, list(FILTERS))
+        hits = nearest_vectors(_compared(index, "file_path"), questions, k, filters)
+    elif recall >= 1:
+        hits = materialize(cells.search_exactly(questions, k, filters).hits)
     else:
-        hits = materialize(cells.search(_questions(requests, embed), k, recall, list(FILTERS)).hits)
+        hits = materialize(cells.search(questions, k, recall, filters).hits)
     return _with_evidence(hits, match_keys(index, hits.select("file_path")))
 
 

@@ -24,3 +24,16 @@ SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY similari
     file_path, similarity, filename, agent_id, overall_qa_score, calls.sentiment, call_category
 FROM scored JOIN asked USING (request_id) JOIN calls USING (file_path)
 WHERE {MEETS_FILTERS} QUALIFY hit_rank <= 5"""
+
+EXACT_VECTOR_INDEX = """
+WITH entries AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+compared AS (
+    SELECT asked.vec_id AS query_id, held.vec_id,
+        round(list_cosine_similarity(asked.vector, held.vector), 9) AS similarity
+    FROM entries asked JOIN entries held ON held.vec_id <> asked.vec_id WHERE asked.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, vec_id))::INT AS hit_rank,
+    vec_id, similarity
+FROM compared QUALIFY hit_rank <= 10"""

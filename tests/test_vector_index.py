@@ -76,6 +76,17 @@ def test_a_recall_of_one_is_the_exact_search(index, entries, asked):
     assert values(found.hits) == values(nearest_vectors(entries, asked, 7, ["label"])) and found.examined_share == 1
 
 
+def test_the_rims_spare_an_exact_search_most_of_a_clustered_index(index, entries, asked):
+    found = index.search_exactly(asked, 10)
+    assert values(found.hits) == values(nearest_vectors(entries, asked, 10)) and found.examined_share < 0.3
+
+
+def test_an_exact_search_reads_on_where_its_nearest_cells_hold_too_few_hits(index, entries, asked):
+    elsewhere = asked.selectExpr("query_id", "embedding", "int(nullif(query_id % 7, 6)) AS label")
+    found = replace(index, tile=(500, 100)).search_exactly(elsewhere, 5, ["label"]).hits
+    assert values(found) == values(nearest_vectors(entries, elsewhere, 5, ["label"]))
+
+
 def test_a_filter_that_only_far_entries_meet_still_fills_every_result(index, entries, asked):
     elsewhere = asked.selectExpr("query_id", "embedding", "int(nullif(query_id % 7, 6)) AS label")
     found = index.search(elsewhere, 5, filters=["label"]).hits
@@ -87,12 +98,15 @@ def test_a_query_opens_only_the_files_of_its_cells_and_finds_added_entries(spark
     newcomer = clustered(spark, 1, first_id=5000)
     index = index.update(newcomer)
     (vector,) = values(newcomer, "embedding")
-    for cell in np.argsort(-index.centroids @ vector)[len(index.centroids) // 4 :]:
-        for file in Path(index.folder).glob(f"entries/cell={cell}/*.parquet"):
-            file.write_bytes(b"corrupted on purpose: reading this would fail the search")
+    far_cells = np.argsort(-index.centroids @ vector)[len(index.centroids) // 4 :]
+    far_files = [file for cell in far_cells for file in Path(index.folder).glob(f"entries/*/cell={cell}/*.parquet")]
+    assert len(far_files) > len(index.centroids) / 2
+    for file in far_files:
+        file.write_bytes(b"corrupted on purpose: reading this would fail the search")
 
-    found = VectorIndex.open(spark, index.folder).search(newcomer.toDF("query_id", "embedding", "label"), 3)
-    assert values(found.hits)[0] == (5000, 1, 5000, 1.0) and found.examined_share < 0.25
+    index, query = VectorIndex.open(spark, index.folder), newcomer.toDF("query_id", "embedding", "label")
+    for found in (index.search(query, 3), index.search_exactly(query, 1)):
+        assert values(found.hits)[0] == (5000, 1, 5000, 1.0) and found.examined_share < 0.25
 
 
 def test_copies_are_separate_entries_and_unusable_vectors_none(spark, tmp_path):
@@ -120,6 +134,7 @@ def test_an_update_replaces_and_removes_entries_at_once_and_rewrites_no_file(spa
     after = VectorIndex.open(spark, before.folder)
     exact = nearest_vectors(entries.where("vec_id BETWEEN 60 AND 549").union(changed), asked, 5)
     assert values(after.search(asked, 5, recall=1).hits) == values(exact)
+    assert values(after.search_exactly(asked, 5).hits) == values(exact)
     assert recall(after.search(asked, 5).hits, exact) >= 0.9
     assert (before.entries.count(), after.entries.count(), after.is_worn) == (600, 590, False)
     assert files == {path: path.stat().st_mtime_ns for path in files}

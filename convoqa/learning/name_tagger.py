@@ -8,7 +8,8 @@ and tagging one pass with Viterbi decoding.
 
 The model knows only the wordings of its training lines, so two rules back it up. A capitalised word
 after a title or an introduction counts as listed. And a name that is found anywhere in a text is
-masked throughout that text.
+masked throughout that text. The evidence of all calls can be pooled too: a word that is mostly taken
+for a name joins the list, and is then masked even in a call that gives no hint of it.
 """
 
 import uuid
@@ -27,11 +28,15 @@ from convoqa.models.lexicon import Lexicon
 from convoqa.operators.call_cues import BY_AGENT
 from convoqa.operators.relational import with_values
 from convoqa.operators.stitching import stitch_transcripts
+from convoqa.session import materialize
 from convoqa.sources.tables import CUES
 
 # Features are hashed into this many counters, which bounds the model and keeps the lines' words out of it.
 COUNTERS = 2**20
 
+# A word counts as a name everywhere if it is taken for one in this share of the distinct lines that hold it.
+NAME_SHARE = 0.5
+
 DESCRIBED_LINES = "array<struct<features: array<int>, certain: array<int>>>"
 
 # English titles, and the last two words of phrases that introduce a name.
@@ -81,6 +86,13 @@ class NameTagger:
         seen.groupBy("counter").agg(*counts).write.parquet(f"{folder}/counts")
         return cls.load(rows.sparkSession, folder)
 
+    @classmethod
+    def train_and_extend(cls, rows: DataFrame, text: str, cues: DataFrame, folder: str) -> "NameTagger":
+        """Like ``train``, but the names that the model can then ``discover`` in the same lines are listed too."""
+        discovered = materialize(cls.train(rows, text, cues, folder).discover(rows, text))
+        _as_cues(discovered, "discovered").write.parquet(f"{folder}/names", mode="append")
+        return cls.load(rows.sparkSession, folder)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NameTagger":
         stored, counts = spark.read.parquet(f"{folder}/counts").toArrow(), np.zeros((COUNTERS + 3, 2))
@@ -102,6 +114,20 @@ class NameTagger:
         )
         return tagged.select(*rows.columns, *results)
 
+    def discover(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each unlisted ``name``, in lower case, with the distinct ``lines`` that hold it and those ``tagged`` so.
+
+        A word that is more often an ordinary one, as "will" is, is left out. Repeating a line adds no weight.
+        """
+        masked = self.mask(rows.select(text).distinct(), text).select(text, "masked_words")
+        unlisted = f"transform(filter(written, (word, at) -> NOT listed[at]), word -> {folded('word')})"
+        tagged = f"transform(masked_words, word -> {folded('word')})"
+        verdict = record(name="word", is_tagged="array_contains(tagged, word)")
+        verdicts = let("tagged", tagged, f"transform(array_distinct({unlisted}), word -> {verdict})")
+        each_word = with_listed(masked, text, self.names).selectExpr(f"inline({verdicts})")
+        counts = each_word.groupBy("name").agg(*named(lines="count(*)", tagged="count_if(is_tagged)"))
+        return counts.where(f"tagged >= {NAME_SHARE} * lines")
+
     def without_names(self, text: str, lines: str) -> str:
         """An expression for any text with its names masked, given a column that holds its ``described_lines``.
 
@@ -169,8 +195,11 @@ def described_lines(text: str, hits: str) -> str:
 def agent_names(lines: DataFrame) -> DataFrame:
     """``person`` cues from the agents' names in the export, for training where there is no list."""
     agents = lines.where(BY_AGENT).select("participant").distinct()
-    names = agents.selectExpr(f"explode({words('participant')}) AS phrase").distinct()
-    return names.selectExpr("xxhash64(phrase) AS cue_id", "'person' AS task", "'agent' AS cue_label", "phrase")
+    return _as_cues(agents.selectExpr(f"explode({words('participant')}) AS name").distinct(), "agent")
+
+
+def _as_cues(names: DataFrame, label: str) -> DataFrame:
+    return names.select(*named(cue_id="xxhash64(name)", task="'person'", cue_label=literal(label), phrase="name"))
 
 
 def with_listed(rows: DataFrame, text: str, names: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Once a namespace has a name tagger and word vectors, the batch and live transcri
 measure script adherence with them. Once it has topics, the audio flow gives them to new transcripts.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,12 @@ class LineModels(NamedTuple):
 
 
 def learn_names(namespace: Namespace, lines: DataFrame, cues: DataFrame) -> NameTagger:
-    """Train and store the name tagger, on the ``person`` cues or, without any, on the agents' names in the export."""
+    """Train and store the name tagger, on the ``person`` cues or, without any, on the agents' names in the export.
+
+    The further names that it finds in the lines join its list.
+    """
     names = agent_names(lines) if cues.where("task = 'person'").isEmpty() else cues
-    return namespace.save(NAME_MODEL, lambda folder: NameTagger.train(lines, "transcribed_text", names, folder))
+    return namespace.save(NAME_MODEL, partial(NameTagger.train_and_extend, lines, "transcribed_text", names))
 
 
 def learn_wordings(namespace: Namespace, lines: DataFrame) -> WordVectors:

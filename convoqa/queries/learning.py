@@ -83,6 +83,13 @@ def learn_name_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked.selectExpr("interaction_id", "line_num", "held_out", "masked_text", "size(masked_words) AS masks")
 
 
+def discover_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that are spoken in the calls and belong to no agent, as found by a tagger taught on the agents'."""
+    lines, text = Inputs(spark, data_dir).read(LINES), "transcribed_text"
+    tagger = name_tagger.NameTagger.train(lines, text, name_tagger.agent_names(lines), fresh_folder(spark, "model"))
+    return tagger.discover(lines, text)
+
+
 def learn_script_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent line's likeness in meaning to the greeting and closing scripts, by word vectors from all lines."""
     data = Inputs(spark, data_dir)

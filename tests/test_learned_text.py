@@ -85,6 +85,26 @@ def test_the_agents_names_alone_teach_enough_to_mask_callers(spark, sample_dir,
     assert sum(word in callers for word in after) < 0.1 * sum(word in callers for word in before)
 
 
+def test_the_callers_names_are_discovered_from_the_agents(spark, sample_dir, empty_dir):
+    data = DataFolder(spark, sample_dir)
+    spoken = set(words(" ".join(filter(None, values(data.read(LINES), "transcribed_text")))))
+    names = set(map(str.lower, cue_phrases(data, "task = 'person'"))) & spoken
+    callers = names - set(values(agent_names(data.read(LINES)), "phrase"))
+    discovered = set(values(learning.discover_names(spark, sample_dir), "name"))
+    assert len(discovered & callers) >= 0.9 * max(len(callers), len(discovered)), discovered ^ callers
+    assert learning.discover_names(spark, empty_dir).collect() == []
+
+
+def test_a_name_from_one_call_is_masked_in_others_unless_it_is_mostly_a_word(spark, sample_dir, tmp_path):
+    data, mention = DataFolder(spark, sample_dir), "The refund for the quillon account will come."
+    said = ["My name is Quillon.", *["My name is Will."] * 500, "It will come.", "That will do.", None]
+    lines = data.read(LINES).selectExpr("transcribed_text AS text").union(spark.createDataFrame(said, "string"))
+    NameTagger.train_and_extend(lines, "text", data.read(CUES), str(tmp_path / "model"))
+    tagger = NameTagger.load(spark, str(tmp_path / "model"))
+    masked = tagger.mask(spark.createDataFrame([(mention,)], "text string"), "text")
+    assert values(masked, "masked_text") == [mention.replace("quillon", MASK)]
+
+
 @pytest.fixture(scope="module")
 def sample_tagger(spark, sample_dir, tmp_path_factory):
     data, folder = DataFolder(spark, sample_dir), tmp_path_factory.mktemp("tagger") / "model"

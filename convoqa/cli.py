@@ -266,7 +266,13 @@ def _embedder(options: argparse.Namespace) -> Embedder:
 
 
 def _policy(options: argparse.Namespace, attempts: int) -> CallPolicy:
-    return CallPolicy(options.quota, slots=options.slots, deadline_seconds=options.deadline, attempts=attempts)
+    return CallPolicy(
+        options.quota,
+        slots=options.slots,
+        deadline_seconds=options.deadline,
+        attempts=attempts,
+        outage_after=options.outage_after,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -284,6 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--quota", type=int, help="most requests a minute to each hosted model, from all tasks")
     asking.add_argument("--slots", type=int, help="most tasks that run at once, if the cluster can grow")
     asking.add_argument("--deadline", type=float, help="seconds after which a request is given up")
+    asking.add_argument("--outage-after", type=int, help="failures in a row after which a task stops asking")
     embedding = argparse.ArgumentParser(add_help=False, parents=[asking])
     embedding.add_argument("--embedder", help="module:function that connects to an embedding model")
 

@@ -36,6 +36,10 @@ class CallPolicy:
     ``slots`` is the most tasks that run at once: by default the cores that the cluster has when the
     job starts, so set it if the cluster can grow. A request is given up after ``deadline_seconds``.
     It gets ``attempts`` tries, with pauses that double from about ``backoff_seconds``.
+
+    After ``outage_after`` failed tries in a row, a task takes the model to be down. Its requests then
+    fail at once as ``model_unavailable``, but for one every ``outage_seconds``, until one succeeds.
+    An outage thus costs neither a deadline nor a hung thread for every row. Throttling is no outage.
     """
 
     quota: int | None = None
@@ -44,6 +48,8 @@ class CallPolicy:
     deadline_seconds: float | None = None
     attempts: int = 1
     backoff_seconds: float = 1
+    outage_after: int | None = None
+    outage_seconds: float = 30
 
     def on(self, spark: SparkSession) -> "CallPolicy":
         """This policy with its ``slots`` settled."""
@@ -66,6 +72,28 @@ class Outcome(NamedTuple):
     error_code: str | None
 
 
+class _Breaker:
+    """Keeps a task's requests away from a model that has stopped answering."""
+
+    def __init__(self, policy: CallPolicy):
+        self._policy, self._lock = policy, threading.Lock()
+        self._failures, self._next_trial = 0, 0.0
+
+    def lets_through(self) -> bool:
+        with self._lock:
+            if self._policy.outage_after is None or self._failures < self._policy.outage_after:
+                return True
+            if time.monotonic() < self._next_trial:
+                return False
+            self._next_trial = time.monotonic() + self._policy.outage_seconds
+            return True
+
+    def note(self, is_up: bool) -> None:
+        with self._lock:
+            self._failures = 0 if is_up else self._failures + 1
+            self._next_trial = time.monotonic() + self._policy.outage_seconds
+
+
 class Caller:
     """One task's calls to a client, from any number of threads."""
 
@@ -74,20 +102,28 @@ class Caller:
         self._turn = threading.Lock()
         self._next_token = time.monotonic() + interval
         self._paused_until = 0.0
+        self._breaker = _Breaker(policy)
 
     def __call__(self, request: object, attempts: int | None = None) -> Outcome:
+        error_code = "model_unavailable"
         for failures in range(attempts or self._policy.attempts):
+            if not self._breaker.lets_through():
+                break
             if failures:
                 pause = self._policy.backoff_seconds * 2 ** (failures - 1) * random.uniform(0.5, 1.5)
                 time.sleep(min(pause, _LONGEST_PAUSE_SECONDS))
             self._take_token()
             try:
-                return Outcome(self._within_deadline(request), None)
+                answer = self._within_deadline(request)
             except Exception as error:
                 error_code = str(getattr(error, "error_code", None) or type(error).__name__)
-                if isinstance(error, ModelError):
-                    resume = time.monotonic() + min(error.retry_after, _LONGEST_PAUSE_SECONDS)
-                    self._paused_until = max(self._paused_until, resume)
+                retry_after = error.retry_after if isinstance(error, ModelError) else 0
+                resume = time.monotonic() + min(retry_after, _LONGEST_PAUSE_SECONDS)
+                self._paused_until = max(self._paused_until, resume)
+                self._breaker.note(is_up=retry_after > 0)
+            else:
+                self._breaker.note(is_up=True)
+                return Outcome(answer, None)
         return Outcome(None, error_code)
 
     def _take_token(self) -> None:

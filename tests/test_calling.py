@@ -11,6 +11,7 @@ from convoqa.models.backends import HostedBackend
 from convoqa.models.calling import Caller, CallPolicy, ModelError
 from convoqa.models.embedding import hosted_embedder
 from convoqa.plans import indexing
+from convoqa.plans.inference import StoredBackend
 from convoqa.sources.tables import GOLD, SEARCH_INDEX
 from tests.building import frame, values
 
@@ -73,6 +74,36 @@ def test_pauses_double_and_a_throttled_request_holds_back_the_next():
     assert (np.diff(times) >= [0.01, 0.02, 0.04, 0, 0.2]).all()
 
 
+def test_a_model_that_is_down_is_left_alone_until_a_trial_succeeds():
+    caller = Caller(lambda divisor: 6 // divisor, CallPolicy(outage_after=2, outage_seconds=0.5), 0)
+    failed, spared = (None, "ZeroDivisionError"), (None, "model_unavailable")
+    assert [caller(divisor) for divisor in (0, 1, 0, 0, 1)] == [failed, (6, None), failed, failed, spared]
+    time.sleep(0.5)
+    assert [caller(0), caller(1)] == [failed, spared]
+    time.sleep(0.5)
+    assert [caller(2), caller(3)] == [(3, None), (2, None)]
+
+
+def test_throttling_is_no_outage():
+    def client(_):
+        raise ModelError("throttled", retry_after=0.001)
+
+    caller = Caller(client, CallPolicy(outage_after=1), 0)
+    assert {caller(number).error_code for number in range(5)} == {"throttled"}
+
+
+def test_an_outage_costs_a_few_requests_and_the_next_run_answers_every_row(spark, namespace, tmp_path):
+    def replies(client):
+        hosted = HostedBackend(spark, lambda: client, concurrency=1, policy=CallPolicy(outage_after=3))
+        rows = spark.range(0, 200, 1, 2).selectExpr("string(id) AS id")
+        asked = StoredBackend(hosted, namespace, max_attempts=1).ask(rows, "id", "id", [prompts.JUDGE])
+        return values(asked, prompts.JUDGE.reply_column)
+
+    assert replies(noting(tmp_path / "journal", lambda request: 1 // 0)) == [None] * 200
+    assert len(np.loadtxt(tmp_path / "journal")) <= 6
+    assert replies(lambda request: "4") == ["4"] * 200
+
+
 def test_a_quota_that_cannot_be_shared_is_refused():
     with pytest.raises(ValueError, match="cannot be shared by 12"):
         CallPolicy(quota=10, slots=4).interval(callers_per_task=3)

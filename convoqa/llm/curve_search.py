@@ -6,7 +6,8 @@ place. The windows' best entries, by their exact scores, are merged over all cur
 
 How wide a window must be depends on the data: narrow where vectors form clusters, wide where they
 fill the space evenly. The block size is therefore measured, on a sample of the queries, against an
-exact search of all entries.
+exact search of all entries. Each curve costs a shuffle of the vectors, so where a part of the curves
+reaches the recall with blocks of that size, only that part is searched.
 """
 
 import logging
@@ -41,6 +42,9 @@ _ROWS_AT_ONCE = 2048
 # Each curve shuffles every vector once, so a large table takes its curves a few at a time.
 _CURVES_PER_PASS = 2
 
+# On fewer curves, a query beside a cell boundary could miss most of its neighbours, however good the mean recall.
+_FEWEST_CURVES = 8
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -58,12 +62,13 @@ class Tuning:
 
 
 class Neighbours(NamedTuple):
-    """The ``hits``, the ``block_size`` that was chosen, and the ``recall`` against an exact search.
+    """The ``hits``, the number of ``curves`` and the ``block_size`` chosen, and the ``recall`` against exact search.
 
     Recall is measured on a second sample of queries, or on all of them if the first left none.
     """
 
     hits: DataFrame
+    curves: int
     block_size: int
     recall: float
 
@@ -98,21 +103,23 @@ def nearest_neighbours(
         "sqrt(max(aggregate(embedding, 0D, (total, x) -> total + pow(x, 2))) FILTER (WHERE id IS NOT NULL))",
     ).first()
     if not held or not asked:
-        return Neighbours(entries.sparkSession.createDataFrame([], HITS), 0, 1.0)
+        return Neighbours(entries.sparkSession.createDataFrame([], HITS), 0, 0, 1.0)
 
     placed = store(points.join(_places(_keys(points, width, longest, tuning), held), "point"), "curves")
     indexed, probes = placed.where("id IS NOT NULL"), placed.where("id IS NULL").drop("id")
     common_type = F.col("embedding").cast(placed.schema["embedding"].dataType)
     asking = skew_join(queries.select("id", common_type), probes, "embedding")
-    block_size, recall = _calibrate(indexed, asking, held, width, k, tuning)
-    log.info("Blocks of %d of the %d entries give a recall of %.3f.", block_size, held, recall)
+    curves, block_size, recall = _calibrate(indexed, asking, held, width, k, tuning)
+    log.info("On %d curves, blocks of %d of the %d entries give a recall of %.3f.", curves, block_size, held, recall)
 
     best = entries.sparkSession.createDataFrame([], "point long, vec_id long, score double").limit(0)
-    for first in range(0, tuning.curves, curves_per_pass):
-        found = _search_windows(indexed, probes, (first, curves_per_pass), held, block_size, width, k + 1)
+    for first in range(0, curves, curves_per_pass):
+        some = (first, min(curves_per_pass, curves - first))
+        found = _search_windows(indexed, probes, some, held, block_size, width, k + 1)
         best = settle(_merged(best.union(found), "point", k + 1).drop("rank"))
     others = skew_join(asking.selectExpr("id AS query_id", "point"), best, "point").where("vec_id != query_id")
-    return Neighbours(_merged(others, "query_id", k).select("query_id", "rank", "vec_id", "score"), block_size, recall)
+    hits = _merged(others, "query_id", k).select("query_id", "rank", "vec_id", "score")
+    return Neighbours(hits, curves, block_size, recall)
 
 
 def _points(entries: DataFrame, queries: DataFrame, copies: int) -> DataFrame:
@@ -166,8 +173,8 @@ def _places(keys: DataFrame, held: int) -> DataFrame:
 
 def _calibrate(
     indexed: DataFrame, asking: DataFrame, held: int, width: int, k: int, tuning: Tuning
-) -> tuple[int, float]:
-    """The smallest block size that reaches the wanted recall on one sample of queries, and its recall on another."""
+) -> tuple[int, int, float]:
+    """The curves and block size that reach the wanted recall on one sample of queries, and their recall on another."""
     sample = asking.orderBy(F.xxhash64("id", "embedding")).limit(2 * tuning.sample_queries).toArrow()
 
     def search_exactly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,15 +188,19 @@ def _calibrate(
     query = truth["query"].to_numpy()
     starts = as_matrix(sample["places"], tuning.curves, np.int64)[query]
     targets = as_matrix(truth["places"], tuning.curves, np.int64)
+    fitted = query < tuning.sample_queries
 
-    def recall(pairs: np.ndarray, size: int) -> float:
-        first = np.clip((starts[pairs] - size // 2) // size, 0, _last_window(held, size))
-        return float(np.isin(targets[pairs] // size - first, (0, 1)).any(axis=1).mean()) if pairs.any() else 1.0
+    def recall(pairs: np.ndarray, curves: int, size: int) -> float:
+        first = np.clip((starts[pairs, :curves] - size // 2) // size, 0, _last_window(held, size))
+        in_window = np.isin(targets[pairs, :curves] // size - first, (0, 1))
+        return float(in_window.any(axis=1).mean()) if pairs.any() else 1.0
 
-    fitted, size = query < tuning.sample_queries, max(tuning.smallest_block, k + 1)
-    while recall(fitted, size) < tuning.recall:
+    curves, size = tuning.curves, max(tuning.smallest_block, k + 1)
+    while recall(fitted, curves, size) < tuning.recall:
         size = math.ceil(size * 1.1)
-    return size, recall(fitted if fitted.all() else ~fitted, size)
+    while curves > _FEWEST_CURVES and recall(fitted, curves - 1, size) >= tuning.recall:
+        curves -= 1
+    return curves, size, recall(fitted if fitted.all() else ~fitted, curves, size)
 
 
 def _last_window(held: int, block_size: int) -> int:

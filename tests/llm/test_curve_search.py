@@ -66,6 +66,14 @@ def test_clusters_need_narrow_windows_and_noise_wide_ones(spark):
     assert 2 * sizes[0] * tuning.curves < 4000 / 10 and sizes[1] > 4 * sizes[0]
 
 
+def test_curves_that_the_recall_does_not_need_are_not_searched(spark):
+    vectors = clustered(3, 4000, clusters=100)
+    rows = numbered(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    table = embeddings(spark, rows)
+    result = nearest_neighbours(table, table.where("vec_id % 10 = 0"))
+    assert result.curves == 8 and recall(ranked(result.hits), exact_neighbours(rows, 10, 20)) >= 0.95
+
+
 def test_unequal_lengths_and_large_groups_of_copies_keep_the_recall(spark, as_if_large):
     chance = np.random.default_rng(2)
     vectors = clustered(2, 1500) * chance.lognormal(0, 0.3, (1500, 1)).astype(np.float32)

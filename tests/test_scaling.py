@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,7 @@ from convoqa.operators import agreement, call_cues, questions, recordings, relat
 from convoqa.operators.nearest_vectors import nearest_vectors
 from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
 from convoqa.operators.search import best_matches, current_assessments
+from convoqa.operators.vector_index import VectorIndex
 from convoqa.plans import audio_flow
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import spread
@@ -200,3 +202,12 @@ def test_a_search_joins_on_filters_and_words_and_ranks_before_shuffling(odd, pla
     searched = plan(best_matches(current_assessments(odd.read(GOLD)), odd.read(REQUESTS), 5))
     assert re.search(r"BroadcastHashJoin \[filters#\d+, word#\d+\]", searched)
     assert re.search("WindowGroupLimit.*Partial", searched) and searched.count("Exchange hashpartitioning") == 2
+
+
+def test_a_search_in_many_tiles_copies_no_entry_for_them(spark, shuffled_bytes, tmp_path):
+    vectors = spark.range(600, numPartitions=2).select("id", F.array(*map(F.rand, range(64))).alias("embedding"))
+    index = replace(VectorIndex.build(vectors, str(tmp_path / "index"), 64), tile=(100, 100))
+    before = shuffled_bytes()
+    hits = index.search(vectors.toDF("query_id", "embedding"), k=1).hits
+    assert values(hits, "query_id", "id") == [(number, number) for number in range(600)]
+    assert shuffled_bytes() - before < 2 * 600 * 64 * 8

@@ -88,7 +88,7 @@ def summarize_calls(
     alike = rated.groupBy("interaction_id", *DEMANDS, F.size("said"))
     best = alike.agg(F.max(F.struct(*Passage._fields)).alias("best"))
     written = best.groupBy("interaction_id").agg(summarize(F.collect_list("best")).alias("call_summary"))
-    summaries = calls.join(written, "interaction_id", "left").fillna({"call_summary": ""})
+    summaries = calls.join(written.hint("merge"), "interaction_id", "left").fillna({"call_summary": ""})
     if model is None:
         return summaries
     prompt = prompts.summary(str(max_words))
@@ -181,10 +181,12 @@ def _with_centrality(passages: DataFrame, weights: DataFrame | None) -> DataFram
     loading = f"bigint(1000 * coalesce(weight, {_UNWEIGHTED}) / sqrt(length))"
     uses = uses.selectExpr("passage", "xxhash64(interaction_id, word) AS term", "is_sentence", f"{loading} AS loading")
     totals = uses.groupBy("term").agg(*named(total="sum(IF(is_sentence, loading, 0))"))
-    degrees = skew_join(uses, totals, "term").groupBy("passage").agg(*named(degree="sum(loading * total)"))
+    # Spark takes exploded rows to be no larger than the compressed lines they came from, and would broadcast them.
+    linked = skew_join(uses, totals.hint("merge"), "term")
+    degrees = linked.groupBy("passage").agg(*named(degree="sum(loading * total)"))
     # A passage with a long number may hold personal data, and is a last resort.
     centrality = "degree / IF(text RLIKE '[0-9]{3}', 1e9, 1e6) AS centrality"
-    return passages.join(degrees, "passage").selectExpr("*", centrality)
+    return passages.join(degrees.hint("merge"), "passage").selectExpr("*", centrality)
 
 
 def _whole_calls(lines: DataFrame) -> DataFrame:

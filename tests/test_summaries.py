@@ -1,5 +1,6 @@
 """Summaries of calls. All dialogue and personal data is made up for the tests."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -96,3 +97,9 @@ def test_a_model_gets_the_whole_call_and_the_limit(spark, cues):
     model = HostedBackend(spark, lambda: lambda request: f"{request.instructions[-1]} {request.content} and so on")
     lines = frame(spark, LINES, [line("call", 1, "internal", "Hi"), line("call", 2, "external", "Bye", direction="in")])
     assert values(summarize_calls(lines, cues, 6, model=model), "call_summary") == ["6 INTERNAL: Hi EXTERNAL: Bye and"]
+
+
+def test_only_the_word_weights_may_be_broadcast(spark, odd, capsys):
+    weights = spark.createDataFrame([("router", 1.0)], "word string, weight double")
+    summarize_calls(odd.read(LINES), None, weights=weights).explain()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) <= {"word"}

@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from convoqa.models.backends import HostedBackend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, call_cues, questions, recordings, relational, reports, stitching, text_cues
 from convoqa.operators.nearest_vectors import nearest_vectors
 from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
 from convoqa.operators.search import best_matches, current_assessments
+from convoqa.operators.transcription import transcribe_audio
 from convoqa.operators.vector_index import VectorIndex
 from convoqa.plans import audio_flow
 from convoqa.plans.inference import StoredBackend
@@ -211,3 +213,25 @@ def test_a_search_in_many_tiles_copies_no_entry_for_them(spark, shuffled_bytes,
     hits = index.search(vectors.toDF("query_id", "embedding"), k=1).hits
     assert values(hits, "query_id", "id") == [(number, number) for number in range(600)]
     assert shuffled_bytes() - before < 2 * 600 * 64 * 8
+
+
+def test_a_speech_worker_holds_only_a_few_recordings_at_a_time(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "256m"})
+    # The audio is made up for the test: one mebibyte of filler in each file, and twelve in the last.
+    files = spark.range(64, numPartitions=1).selectExpr(
+        "concat('/audio/', id, '.wav') AS source_path",
+        "id AS file_size_bytes",
+        "timestamp_seconds(id) AS modified_time",
+        "binary(repeat('x', IF(id = 63, 12, 1) * 1048576)) AS file_content",
+    )
+
+    def connect():
+        return lambda request: str(len(request.content) // 2**20)
+
+    @F.arrow_udf("long")
+    def batch_bytes(audio: pa.Array) -> pa.Array:
+        return pa.repeat(audio.nbytes, len(audio))
+
+    heard = transcribe_audio(files, HostedBackend(spark, connect, concurrency=1))
+    assert values(heard, "int(transcription)") == [1] * 63 + [12]
+    assert files.select(F.max(batch_bytes("file_content"))).first()[0] < 24 * 2**20

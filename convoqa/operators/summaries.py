@@ -2,21 +2,25 @@
 
 A passage is central if it shares weighty words with the call's sentences. That is its degree in the
 graph of their similarities (Erkan and Radev, 2004), worked out through word totals, so that no pairs
-of sentences are formed and no call is gathered in one place. The best passages of each length then
-compete for the words allowed, each less what it repeats of those already chosen (Carbonell and
-Goldstein, 1998).
+of sentences are formed. The best passages of each length then compete for the words allowed, each less
+what it repeats of those already chosen (Carbonell and Goldstein, 1998).
+
+An ordinary call's lines are gathered, so that its passages and words need no shuffle. A long call is
+never gathered in one place, and its totals are joined to its words instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions import claims
-from convoqa.functions.expressions import let, literal, named, record
+from convoqa.functions.expressions import let, let_all, literal, named, record
 from convoqa.functions.text import folded, gaps_between_words, shortened, words, words_as_written
 from convoqa.learning.terms import find_terms
 from convoqa.models import prompts
@@ -25,7 +29,7 @@ from convoqa.models.lexicon import Lexicon
 from convoqa.operators.call_cues import classify_calls
 from convoqa.operators.relational import counted_join, skew_join, with_values
 from convoqa.operators.stitching import CALL_KEY, stitch_transcripts
-from convoqa.session import materialize, spread
+from convoqa.session import materialize, spread, store
 from convoqa.vocabulary import SUMMARY_WORDS
 
 SEPARATOR = " | "
@@ -34,10 +38,20 @@ SHORTEST_PASSAGE = 4
 # What a summary must state, and the cue task that tells it.
 DEMANDS = {"issue": "category", "outcome": "disposition"}
 
+# A call is long if its lines have more bytes than this.
+LONG_CALL_BYTES = 2**20
+
+# More word weights than this are joined to the words of all calls.
+MAX_LOADED_WEIGHTS = 100_000
+
+_CALLS_AT_ONCE = 512
 _SENTENCE_END = literal(r"[.!?]\s|[。\n]")
 _PLACES = "transform(said, (word, at) -> at)"
 _UNWEIGHTED = 0.01
 
+# A passage with a long number may hold personal data, and is a last resort.
+_LONG_NUMBER = "[0-9]{3}"
+
 
 class Passage(NamedTuple):
     """A stretch of a line from its word ``first`` on. ``issue`` and ``outcome`` say whether it states them."""
@@ -67,27 +81,30 @@ def summarize_calls(
     depends on another, unless ``weights`` from ``salient_words`` are given. A ``model`` gets the whole
     call, and its summary is used wherever it answers.
     """
-    spoken = lines.select("interaction_id", "line_num", "transcribed_text").distinct()
+    spoken = lines.select("interaction_id", "line_num", "transcribed_text")
+    spoken = spoken.where("interaction_id IS NOT NULL AND transcribed_text != ''")
     if cues is None:
         calls = lines.select("interaction_id").distinct().select("*", *named(**dict.fromkeys(DEMANDS, "string(NULL)")))
-        cued = spoken.select("*", *named(**dict.fromkeys(DEMANDS, "cast(array() AS array<string>)")))
+        cued, phrases = spoken, dict.fromkeys(DEMANDS, "cast(array() AS array<string>)")
     else:
         labelled = classify_calls(lines, cues, {name: (task, "") for name, task in DEMANDS.items()})
-        calls = materialize(labelled.withColumns({name: F.nullif(name, F.lit("")) for name in DEMANDS}))
-        spoken = skew_join(spoken, calls, "interaction_id")
-        found = Lexicon(cues, *DEMANDS.values()).with_hits(spoken, "transcribed_text")
-        telling = "array_distinct(filter(hits, hit -> hit.task = '{}' AND hit.label = {}).phrase)"
-        cued = found.withColumns({name: F.expr(telling.format(task, name)) for name, task in DEMANDS.items()})
-
-    @F.arrow_udf("string")
-    def summarize(shortlists: pa.Array) -> pa.Array:
-        chosen = (choose([Passage(**each) for each in listed.as_py()], max_words) for listed in shortlists)
-        return pa.array([SEPARATOR.join(passage.text for passage in passages) for passages in chosen], pa.string())
-
-    rated = _with_centrality(materialize(_passages(spread(cued, "interaction_id", "line_num"), max_words)), weights)
-    alike = rated.groupBy("interaction_id", *DEMANDS, F.size("said"))
-    best = alike.agg(F.max(F.struct(*Passage._fields)).alias("best"))
-    written = best.groupBy("interaction_id").agg(summarize(F.collect_list("best")).alias("call_summary"))
+        calls = store(labelled.withColumns({name: F.nullif(name, F.lit("")) for name in DEMANDS}), "labels")
+        cued = Lexicon(cues, *DEMANDS.values()).with_hits(spoken, "transcribed_text")
+        telling = "array_distinct(filter(line.hits, hit -> hit.task = '{}' AND hit.label = {}).phrase)"
+        phrases = {name: telling.format(task, name) for name, task in DEMANDS.items()}
+
+    sizes = spoken.groupBy("interaction_id").agg(*named(size="sum(octet_length(transcribed_text))"))
+    long_calls = materialize(sizes.where(f"size > {LONG_CALL_BYTES}").select("interaction_id"))
+    cued = cued.select("interaction_id", F.struct(*cued.columns[1:]).alias("line"))
+    writer = _Writer(None if cues is None else calls, _passages(phrases, max_words), max_words)
+    loaded = weights and weights.selectExpr("word", "double(weight) AS weight").limit(MAX_LOADED_WEIGHTS + 1).toArrow()
+    if loaded and len(loaded) > min(MAX_LOADED_WEIGHTS, len(pc.unique(loaded["word"]))):
+        written = writer.by_joins(cued, weights)
+    elif long_calls.isEmpty():
+        written = writer.gathered(cued, loaded)
+    else:
+        written = writer.gathered(counted_join(cued, long_calls, "interaction_id", "left_anti"), loaded)
+        written = written.union(writer.by_joins(counted_join(cued, long_calls, "interaction_id", "left_semi"), weights))
     summaries = calls.join(written.hint("merge"), "interaction_id", "left").fillna({"call_summary": ""})
     if model is None:
         return summaries
@@ -101,7 +118,7 @@ def summarize_calls(
 def salient_words(lines: DataFrame) -> DataFrame:
     """The ``weight`` of each ``word`` that tells what calls are about, as learned from all of them."""
     said = words(f"array_join({claims.all_turns('full_transcript')}, ' ')")
-    terms = find_terms(materialize(_whole_calls(lines).selectExpr(f"{said} AS words")))
+    terms = find_terms(store(_whole_calls(lines).selectExpr(f"{said} AS words"), "words"))
     return lines.sparkSession.createDataFrame(pa.table({"word": terms.words, "weight": terms.salience}))
 
 
@@ -128,8 +145,98 @@ def choose(passages: Sequence[Passage], max_words: int) -> list[Passage]:
         chosen.append(max(gains)[1])
 
 
-def _passages(lines: DataFrame, max_words: int) -> DataFrame:
-    """Each call's distinct sentences, and the shortest stretches around the phrases in ``issue`` and ``outcome``."""
+class _Writer(NamedTuple):
+    """Two ways to the same ``call_summary``, from rows with an ``interaction_id`` and a ``line`` of that call.
+
+    ``passages`` is an expression for those of a line, which may use its call's columns in ``labels``.
+    """
+
+    labels: DataFrame | None
+    passages: str
+    max_words: int
+
+    def gathered(self, lines: DataFrame, weights: pa.Table | None) -> DataFrame:
+        max_words = self.max_words
+
+        @F.arrow_udf("string")
+        def summarize(calls: pa.Array) -> pa.Array:
+            portions = (calls.slice(first, _CALLS_AT_ONCE) for first in range(0, len(calls), _CALLS_AT_ONCE))
+            shortlists = (listed for some in portions for listed in _shortlists(some, weights))
+            return pa.array([_summary(listed, max_words) for listed in shortlists], pa.string())
+
+        calls = lines.groupBy("interaction_id").agg(*named(lines="collect_list(line)"))
+        if self.labels is not None:
+            calls = calls.join(self.labels.hint("shuffle_hash"), "interaction_id")
+        calls = with_values(calls, passages=f"flatten(transform(lines, line -> {self.passages}))")
+        return calls.select("interaction_id", summarize("passages").alias("call_summary"))
+
+    def by_joins(self, lines: DataFrame, weights: DataFrame | None) -> DataFrame:
+        lines, max_words = lines.distinct(), self.max_words
+
+        @F.arrow_udf("string")
+        def summarize(calls: pa.Array) -> pa.Array:
+            shortlists = ([Passage(**each) for each in listed.as_py()] for listed in calls)
+            return pa.array([_summary(listed, max_words) for listed in shortlists], pa.string())
+
+        if self.labels is not None:
+            lines = skew_join(lines, self.labels.hint("merge"), "interaction_id")
+        each = spread(lines, "interaction_id", "line.line_num").selectExpr("interaction_id", f"inline({self.passages})")
+        distinct = each.groupBy("interaction_id", "text", "said", *DEMANDS)
+        earliest = distinct.agg(*named(place="min(struct(line_num, first))", is_sentence="any(is_sentence)"))
+        passages = earliest.selectExpr("* EXCEPT (place)", "place.*", "monotonically_increasing_id() AS passage")
+        alike = _with_centrality(materialize(passages), weights).groupBy("interaction_id", *DEMANDS, F.size("said"))
+        best = alike.agg(F.max(F.struct(*Passage._fields)).alias("best"))
+        return best.groupBy("interaction_id").agg(summarize(F.collect_list("best")).alias("call_summary"))
+
+
+def _summary(shortlist: Sequence[Passage], max_words: int) -> str:
+    return SEPARATOR.join(passage.text for passage in choose(shortlist, max_words))
+
+
+def _shortlists(calls: pa.Array, weights: pa.Table | None) -> list[list[Passage]]:
+    """Of all passages of each call, the best of each length and of each set of demands that it meets."""
+
+    def alike(rows: pa.Table, order: Sequence[str], *keys: str) -> tuple[pa.Table, pa.TableGroupBy]:
+        ranked = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+        numbered = ranked.append_column("row", pa.array(np.arange(len(rows))))
+        return ranked, numbered.group_by(["call", *DEMANDS, *keys], use_threads=False)
+
+    shortlists = [[] for _ in range(len(calls))]
+    if not len(calls.flatten()):
+        return shortlists
+    passages = pa.Table.from_struct_array(calls.flatten()).append_column("call", pc.list_parent_indices(calls))
+    passages, copies = alike(passages, ["line_num", "first"], "text")
+    earliest = copies.aggregate([("row", "min"), ("is_sentence", "any")])
+    passages = passages.take(earliest["row_min"]).drop_columns("is_sentence")
+    passages = passages.append_column("is_sentence", earliest["is_sentence_any"])
+    passages = passages.append_column("length", pc.list_value_length(passages["said"]))
+    passages = passages.append_column("centrality", pa.array(_centralities(passages, weights)))
+    passages, rivals = alike(passages, Passage._fields[:5], "length")
+    best = passages.take(rivals.aggregate([("row", "max")])["row_max"])
+    for call, *fields in zip(*(best[name].to_pylist() for name in ("call", *Passage._fields)), strict=True):
+        shortlists[call].append(Passage(*fields))
+    return shortlists
+
+
+def _centralities(passages: pa.Table, weights: pa.Table | None) -> np.ndarray:
+    """What ``_with_centrality`` gives, for all distinct passages of some calls."""
+    call, length, is_sentence = (passages[name].to_numpy() for name in ("call", "length", "is_sentence"))
+    said = passages["said"].combine_chunks().flatten().dictionary_encode()
+    known = said.dictionary
+    if weights is None:
+        weight = np.where(pc.match_substring_regex(known, "^[^0-9]{5,}$"), 1, _UNWEIGHTED)
+    else:
+        weight = weights["weight"].take(pc.index_in(known, weights["word"])).fill_null(_UNWEIGHTED).to_numpy()
+    uses = np.repeat(np.arange(len(passages)), length) * len(known) + said.indices.to_numpy()
+    passage, word = np.divmod(pc.unique(uses).to_numpy(), len(known))
+    term = pc.dictionary_encode(call[passage] * len(known) + word).indices.to_numpy()
+    loading = np.trunc(1000 * weight[word] / np.sqrt(length[passage]))
+    degree = np.bincount(passage, loading * np.bincount(term, loading * is_sentence[passage])[term])
+    return degree / np.where(pc.match_substring_regex(passages["text"], _LONG_NUMBER), 1e9, 1e6)
+
+
+def _passages(cues: Mapping[str, str], max_words: int) -> str:
+    """The sentences of a ``line``, and the shortest stretches around the phrases that ``cues`` has for each demand."""
 
     def occurrences(phrases: str) -> str:
         starts = f"filter({_PLACES}, at -> slice(said, at + 1, size(phrase)) = phrase)"
@@ -151,22 +258,20 @@ def _passages(lines: DataFrame, max_words: int) -> DataFrame:
         text=stretch,
         said="slice(said, first + 1, past - first)",
         **states,
+        line_num="line.line_num",
         first="first",
         is_sentence="span.is_sentence",
     )
     passage = let("first", f"greatest(least(span.first, past - {shortest}), 0)", passage)
     passage = let("past", f"least(greatest(span.past, span.first + {shortest}), size(said))", passage)
-    split = with_values(
-        lines,
-        written=words_as_written("transcribed_text"),
-        gaps=gaps_between_words("transcribed_text"),
-        said=f"transform(written, word -> {folded('word')})",
-        **{name: occurrences(name) for name in DEMANDS},
-    )
-    each = f"inline(transform(filter({spans}, span -> span.past - span.first <= {max_words}), span -> {passage}))"
-    distinct = split.selectExpr("interaction_id", "line_num", each).groupBy("interaction_id", "text", "said", *DEMANDS)
-    earliest = distinct.agg(*named(place="min(struct(line_num, first))", is_sentence="any(is_sentence)"))
-    return earliest.selectExpr("* EXCEPT (place)", "place.*", "monotonically_increasing_id() AS passage")
+    split = {
+        "written": words_as_written("line.transcribed_text"),
+        "gaps": gaps_between_words("line.transcribed_text"),
+        "said": f"transform(written, word -> {folded('word')})",
+        **{name: occurrences(phrases) for name, phrases in cues.items()},
+    }
+    fitting = f"filter({spans}, span -> span.past - span.first <= {max_words})"
+    return let_all(split, f"transform({fitting}, span -> {passage})")
 
 
 def _with_centrality(passages: DataFrame, weights: DataFrame | None) -> DataFrame:
@@ -184,8 +289,7 @@ def _with_centrality(passages: DataFrame, weights: DataFrame | None) -> DataFram
     # Spark takes exploded rows to be no larger than the compressed lines they came from, and would broadcast them.
     linked = skew_join(uses, totals.hint("merge"), "term")
     degrees = linked.groupBy("passage").agg(*named(degree="sum(loading * total)"))
-    # A passage with a long number may hold personal data, and is a last resort.
-    centrality = "degree / IF(text RLIKE '[0-9]{3}', 1e9, 1e6) AS centrality"
+    centrality = f"degree / IF(text RLIKE '{_LONG_NUMBER}', 1e9, 1e6) AS centrality"
     return passages.join(degrees.hint("merge"), "passage").selectExpr("*", centrality)
 
 

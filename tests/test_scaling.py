@@ -15,11 +15,13 @@ from convoqa.operators import agreement, call_cues, questions, recordings, relat
 from convoqa.operators.nearest_vectors import nearest_vectors
 from convoqa.operators.relational import latest_per_key, match_keys, number_rows, skew_join
 from convoqa.operators.search import best_matches, current_assessments
+from convoqa.operators.summaries import summarize_calls
 from convoqa.operators.transcription import transcribe_audio
 from convoqa.operators.vector_index import VectorIndex
 from convoqa.plans import audio_flow
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import spread
+from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import BRONZE, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
 from tests.building import frame, recording, values
@@ -235,3 +237,9 @@ def test_a_speech_worker_holds_only_a_few_recordings_at_a_time(spark, configure)
     heard = transcribe_audio(files, HostedBackend(spark, connect, concurrency=1))
     assert values(heard, "int(transcription)") == [1] * 63 + [12]
     assert files.select(F.max(batch_bytes("file_content"))).first()[0] < 24 * 2**20
+
+
+def test_summaries_shuffle_lines_but_neither_passages_nor_words(spark, sample_dir, cues, shuffled_bytes):
+    lines = DataFolder(spark, sample_dir).read(LINES)
+    summarize_calls(lines, cues).collect()
+    assert shuffled_bytes() < 3 * lines.selectExpr("sum(octet_length(transcribed_text))").first()[0]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from convoqa.models.backends import HostedBackend
+from convoqa.operators import summaries
 from convoqa.operators.summaries import DEMANDS, SEPARATOR, summarize_calls
 from convoqa.queries import offline
 from convoqa.sources.folder import DataFolder
@@ -103,3 +104,16 @@ def test_only_the_word_weights_may_be_broadcast(spark, odd, capsys):
     weights = spark.createDataFrame([("router", 1.0)], "word string, weight double")
     summarize_calls(odd.read(LINES), None, weights=weights).explain()
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) <= {"word"}
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_long_calls_are_not_gathered_and_get_the_same_summaries(spark, sample_dir, monkeypatch, capsys, weighted):
+    data = DataFolder(spark, sample_dir)
+    weights = spark.createDataFrame([("refund", 0.7), ("the", 0.02), ("you", None)], "word string, weight double")
+    arguments = (data.read(LINES), None, 20, weights) if weighted else (data.read(LINES), data.read(CUES))
+    gathered = values(summarize_calls(*arguments))
+    monkeypatch.setattr(summaries, "LONG_CALL_BYTES", 400)
+    joined = summarize_calls(*arguments)
+    joined.explain()
+    assert "SortMergeJoin [passage" in capsys.readouterr().out
+    assert values(joined) == gathered

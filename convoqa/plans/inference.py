@@ -1,7 +1,7 @@
 """Sending many requests to a model, with retries, without paying for an answer twice."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,13 @@ from convoqa.operators.relational import (
     skew_join,
     with_listed_values,
 )
-from convoqa.session import materialize, store
+from convoqa.session import store
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import REPLY_STORE
 
+# So few requests are picked out where they lie, and so are their stored replies. More are joined by a shuffle.
+FEW_REQUESTS = 50_000
+
 _KEY = ["subject_id", "task", "request_hash"]
 
 
@@ -58,8 +61,8 @@ class StoredBackend(Backend):
     Requests go out in waves, and each wave is stored before the next one resends its failures. A
     request counts as new if its model, instructions or content have changed. One that is still
     unanswered gets ``max_attempts`` more tries in every run, unless ``retry_each_run`` is off.
-    What is due is worked out on hashes alone, so content is never shuffled. Audio is not stored
-    either, and comes back from ``ask`` as null.
+    What is due is worked out on hashes alone, and text is shuffled only for a large wave, once. Audio
+    is neither shuffled nor stored, and comes back from ``ask`` as null.
     """
 
     backend: FallibleBackend
@@ -96,19 +99,18 @@ class StoredBackend(Backend):
 
         If they lack their content, ``audio`` holds the same requests with it.
         """
-        distinct = materialize(requests.groupBy(*_KEY).agg(*named(row_id="min(row_id)")))
+        due = distinct = store(requests.groupBy(*_KEY).agg(*named(row_id="min(row_id)")), "distinct")
         for wave in range(self.max_attempts):
-            unanswered = distinct.join(self._last_attempts(distinct), _KEY, "left").where("reply IS NULL")
+            tried = self._last_attempts(due, "reply IS NOT NULL AS is_answered")
+            unanswered = due.join(tried.hint("merge"), _KEY, "left").where("is_answered IS NOT TRUE")
             due = unanswered.selectExpr("row_id", *_KEY, "coalesce(attempts, 0) + 1 AS attempt")
-            if not self.retry_each_run:
-                due = due.where(f"attempt <= {self.max_attempts}")
-            slices = list(in_slices(due, ["row_id", "task"]))
-            if not slices:
+            due = store(due if self.retry_each_run else due.where(f"attempt <= {self.max_attempts}"), "due")
+            if due.isEmpty():
                 break
             time.sleep(self.pause_seconds if wave else 0)
-            for some in slices:
-                self._send(_with_content(some, requests, audio))
-        return self._last_attempts(distinct)
+            for some in _with_content(due, requests, audio):
+                self._send(some)
+        return self._last_attempts(distinct, "reply", "error_code").join(distinct.hint("merge"), _KEY, "left_semi")
 
     def _send(self, due: DataFrame) -> None:
         answered = self.backend.send(due)
@@ -117,14 +119,22 @@ class StoredBackend(Backend):
         )
         self.namespace.append(REPLY_STORE, answered.select(*_KEY, *outcome, "attempt"))
 
-    def _last_attempts(self, requests: DataFrame) -> DataFrame:
-        last = latest_per_key(match_keys(self.namespace.read(REPLY_STORE), requests.select(*_KEY)), _KEY, ["attempt"])
-        return last.selectExpr(*_KEY, "attempt AS attempts", "reply", "error_code")
+    def _last_attempts(self, requests: DataFrame, *outcome: str) -> DataFrame:
+        """The ``attempts`` and last ``outcome`` of these requests and, if they are many, of all other stored ones."""
+        stored = self.namespace.read(REPLY_STORE)
+        if requests.count() <= FEW_REQUESTS:
+            stored = match_keys(stored, requests.select(*_KEY))
+        return latest_per_key(stored.selectExpr(*_KEY, "attempt AS attempts", *outcome), _KEY, ["attempts"])
 
 
-def _with_content(due: DataFrame, requests: DataFrame, audio: DataFrame | None) -> DataFrame:
-    """The requests that a slice of keys stands for, picked out where their content lies."""
+def _with_content(due: DataFrame, requests: DataFrame, audio: DataFrame | None) -> Iterator[DataFrame]:
+    """The requests that the keys stand for. Only audio comes in slices, since a backend may pay for each anew."""
+    wanted = due.select("row_id", "task", "attempt")
     if audio is not None:
-        return with_listed_values(audio, due.select("subject_id")).join(F.broadcast(due), _KEY)
-    nearby = requests.where(F.col("row_id").between(*due.selectExpr("min(row_id)", "max(row_id)").first()))
-    return nearby.join(F.broadcast(due.select("row_id", "task", "attempt")), ["row_id", "task"])
+        for some in in_slices(due, ["row_id", "task"]):
+            yield with_listed_values(audio, some.select("subject_id")).join(F.broadcast(some), _KEY)
+    elif due.count() <= FEW_REQUESTS:
+        nearby = requests.where(F.col("row_id").between(*due.selectExpr("min(row_id)", "max(row_id)").first()))
+        yield nearby.join(F.broadcast(wanted), ["row_id", "task"])
+    else:
+        yield requests.join(wanted.hint("merge"), ["row_id", "task"])

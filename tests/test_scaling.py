@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from convoqa.models.backends import HostedBackend
+from convoqa.models.backends import HostedBackend, ReplayBackend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, call_cues, questions, recordings, relational, reports, stitching, text_cues
@@ -18,7 +18,7 @@ from convoqa.operators.search import best_matches, current_assessments
 from convoqa.operators.summaries import summarize_calls
 from convoqa.operators.transcription import transcribe_audio
 from convoqa.operators.vector_index import VectorIndex
-from convoqa.plans import audio_flow
+from convoqa.plans import audio_flow, inference
 from convoqa.plans.inference import StoredBackend
 from convoqa.session import spread
 from convoqa.sources.folder import DataFolder
@@ -243,3 +243,30 @@ def test_summaries_shuffle_lines_but_neither_passages_nor_words(spark, sample_di
     lines = DataFolder(spark, sample_dir).read(LINES)
     summarize_calls(lines, cues).collect()
     assert shuffled_bytes() < 3 * lines.selectExpr("sum(octet_length(transcribed_text))").first()[0]
+
+
+def test_a_wave_too_large_to_broadcast_reaches_the_backend_once(spark, namespace, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 4)
+    monkeypatch.setattr(inference, "FEW_REQUESTS", 4, raising=False)
+    # The replies are made up for the test. The first attempt fails for six of the twelve subjects.
+    log = spark.range(24).selectExpr(
+        "id AS reply_id",
+        "string(id % 12) AS subject_id",
+        "'task' AS task",
+        "id AS replied_at",
+        "IF(id < 6, '', string(id)) AS reply",
+        "string(NULL) AS error_code",
+    )
+    sent = []
+
+    class Counting(ReplayBackend):
+        def send(self, requests):
+            sent.append(requests.count())
+            return super().send(requests)
+
+    requests = log.selectExpr("subject_id", "task", "'' AS instructions", "'' AS content")
+    expected = [(n, 2, str(n + 12)) if n < 6 else (n, 1, str(n)) for n in range(12)]
+    for count in (12, 8):
+        outcomes = inference.run_inference(namespace, requests.where(f"subject_id < {count}"), Counting(log))
+        assert values(outcomes, "int(subject_id)", "attempts", "reply") == expected[:count]
+    assert sent == [12, 6]

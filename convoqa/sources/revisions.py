@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoqa.functions.expressions import named
-from convoqa.operators.relational import latest_per_key, match_keys
-from convoqa.session import materialize
+from convoqa.operators.relational import counted_join, latest_per_key, likely_matches
+from convoqa.session import store
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import Table
+from convoqa.sources.tables import TEXT_COMPRESSION, Table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -47,17 +47,22 @@ class RevisedTables:
 
         Nothing is written or derived for a key whose rows are as stored, unless it is ``force``d.
         """
-        rows = materialize(rows)
+        rows = store(rows, "upsert", TEXT_COMPRESSION)
         # A sum depends on no order, and unlike an exclusive or it counts repeated rows.
         digest = "string(sum(cast(xxhash64(to_json(struct(*))) AS decimal(38))))"
         digests = rows.groupBy(self.key).agg(*named(digest=digest))
-        known = match_keys(self.namespace.read(self._journal), rows.select(self.key))
+        known = likely_matches(self.namespace.read(self._journal), rows.select(self.key))
         latest = latest_per_key(known, [self.key], ["generation"])
         before = latest.selectExpr(self.key, "generation", "digest AS stored")
-        changed = materialize(digests.join(before, self.key, "left").where(f"{force} OR NOT digest <=> stored"))
-        count, revision = changed.count(), F.lit(uuid.uuid4().hex)
+        compared = digests.join(before.hint("merge"), self.key, "left")
+        compared = store(compared.selectExpr("*", f"{force} OR NOT digest <=> stored AS differs"), "digests")
+        changed, unchanged = compared.where("differs"), compared.where("NOT differs").select(self.key)
+        count, total = compared.selectExpr("count_if(differs)", "count(*)").first()
+        revision = F.lit(uuid.uuid4().hex)
         if count:
-            rows = match_keys(rows, changed.select(self.key))
+            rows = rows.dropna(subset=self.key)
+            if count < total:
+                rows = counted_join(rows, unchanged, self.key, "left_anti").selectExpr(*rows.columns)
             for table, derive in self._steps.items():
                 self.namespace.append(_history(table), derive(rows).withColumn("revision", revision))
                 rows = self.namespace.read(_history(table)).where(F.col("revision") == revision).drop("revision")
@@ -92,4 +97,6 @@ class RevisedTables:
 
 def _history(table: Table) -> Table:
     columns = f"{table.schema}, revision string"
-    return replace(table, name=f"{table.name}_history", schema=columns, partition_by=("revision",))
+    return replace(
+        table, name=f"{table.name}_history", schema=columns, partition_by=("revision",), compression=TEXT_COMPRESSION
+    )

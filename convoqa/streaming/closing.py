@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from convoqa.functions.expressions import named
 from convoqa.functions.times import plausible_time
-from convoqa.operators.relational import match_keys, union_all
+from convoqa.operators.relational import likely_matches, match_keys, union_all
 from convoqa.operators.stitching import CALL_KEY, METADATA
-from convoqa.session import materialize
+from convoqa.session import store
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import Table
+from convoqa.sources.tables import TEXT_COMPRESSION, Table
 from convoqa.streaming.runner import start_batches
 
 _LINE_COLUMNS = (*CALL_KEY, "line_num", "participant_type", "transcribed_text", "date_time")
@@ -109,12 +109,14 @@ class CallFollower:
         """Which calls are due is worked out from ids and times. Text is then read from their batches alone."""
         events = self._namespace.read(self._events).where("kind != 'silence'")
         times = events.select("interaction_id", "spoken_second", "batch_id")
-        calls = match_keys(times, touched.select("interaction_id"))
+        # Settling a closed call once more changes nothing.
+        calls = likely_matches(times, touched.select("interaction_id"))
         seen = named(last_second="max(spoken_second)", batches="collect_set(batch_id)")
-        due = materialize(calls.groupBy("interaction_id").agg(*seen).where(is_due))
+        due = store(calls.groupBy("interaction_id").agg(*seen).where(is_due), "due")
         holding = due.selectExpr("explode(batches) AS batch")
         batches = holding.selectExpr("array_join(collect_set(batch), ',')").first()[0]
         if batches:
-            rows = materialize(match_keys(events.where(f"batch_id IN ({batches})"), due.select("interaction_id")))
+            rows = match_keys(events.where(f"batch_id IN ({batches})"), due.select("interaction_id"))
+            rows = store(rows, "events", TEXT_COMPRESSION)
             metadata = rows.where("kind = 'metadata'").selectExpr("interaction_id AS conversation_id", *METADATA)
             self._settle(rows.where("kind = 'line'").select(*_LINE_COLUMNS), metadata)

@@ -9,7 +9,7 @@ from convoqa.learning.judge_calibration import apply_calibration
 from convoqa.models.backends import Backend, HostedBackend
 from convoqa.models.rubric import Rubric
 from convoqa.operators import agreement, scoring, stitching
-from convoqa.operators.relational import match_keys
+from convoqa.operators.relational import match_keys, shuffled_if_many
 from convoqa.plans.inference import StoredBackend
 from convoqa.plans.judge_tuning import current_prompt
 from convoqa.plans.text_learning import line_models
@@ -77,7 +77,8 @@ class LiveTranscriptFlow:
         self.tables.compact()
 
     def _revise(self, lines: DataFrame, interactions: DataFrame) -> None:
-        conversations = stitching.build_conversations(lines, interactions).select(*tables.LIVE_CONVERSATIONS.columns)
+        conversations = stitching.build_conversations(lines, shuffled_if_many(interactions))
+        conversations = conversations.select(*tables.LIVE_CONVERSATIONS.columns)
         log.info("Wrote %d new or changed calls.", self.tables.upsert(conversations))
 
     def _grade(self, conversations: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -20,10 +21,11 @@ from convoqa.operators.transcription import transcribe_audio
 from convoqa.operators.vector_index import VectorIndex
 from convoqa.plans import audio_flow, inference
 from convoqa.plans.inference import StoredBackend
-from convoqa.session import spread
+from convoqa.session import shared_folder, spread
 from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
-from convoqa.sources.tables import BRONZE, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
+from convoqa.sources.revisions import RevisedTables
+from convoqa.sources.tables import BRONZE, CLOSED_CALLS, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
 from tests.building import frame, recording, values
 from tests.fakes import answering
 
@@ -270,3 +272,15 @@ def test_a_wave_too_large_to_broadcast_reaches_the_backend_once(spark, namespace
         outcomes = inference.run_inference(namespace, requests.where(f"subject_id < {count}"), Counting(log))
         assert values(outcomes, "int(subject_id)", "attempts", "reply") == expected[:count]
     assert sent == [12, 6]
+
+
+def test_an_upsert_sets_its_text_aside_compressed(spark, namespace):
+    def scratch_bytes():
+        return sum(path.stat().st_size for path in Path(shared_folder(spark)).rglob("*") if path.is_file())
+
+    # The transcripts are made up for the test, and add up to ten megabytes.
+    calls = spark.range(500).selectExpr("string(id) AS interaction_id", "repeat(md5(string(id)), 625) full_transcript")
+    tables, before = RevisedTables(namespace, CLOSED_CALLS, "interaction_id"), scratch_bytes()
+    assert tables.upsert(calls.to(frame(spark, CLOSED_CALLS).schema)) == 500
+    assert scratch_bytes() - before < 10**6
+    assert values(tables.read(CLOSED_CALLS), *calls.columns) == values(calls)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from convoqa.models.backends import Backend
 from convoqa.models.rubric import Rubric
-from convoqa.operators.relational import match_keys
+from convoqa.operators.relational import likely_matches, shuffled_if_many, skew_join
 from convoqa.operators.scoring import score_conversations
 from convoqa.operators.stitching import attach_metadata, stitch_transcripts
 from convoqa.plans.restitching import apply_delivery, stitched_calls
@@ -59,19 +59,24 @@ def score_finished_calls(
 
     def scores_of(finished: DataFrame) -> DataFrame:
         ids = finished.selectExpr("conversation_id AS interaction_id")
-        conversations = attach_metadata(stitch_transcripts(match_keys(lines, ids)), finished, "batch_id")
+        calls = stitch_transcripts(likely_matches(lines, ids))
+        conversations = attach_metadata(calls, shuffled_if_many(finished), "batch_id")
         scored = score_conversations(conversations, rubric, scorer.about(ids))
         return scored.selectExpr(*STREAMED_SCORE_COLUMNS, "batch_id")
 
-    def unscored(finished: DataFrame, of_batches: str = "true") -> DataFrame:
-        keys = ("conversation_id", "batch_id")
-        scores = namespace.read(STREAMED_SCORES).where(of_batches).select("interaction_id", "batch_id").toDF(*keys)
-        return match_keys(finished, match_keys(scores, finished.select(*keys)), "left_anti")
+    def unscored(finished: DataFrame, batch_id: int | None = None) -> DataFrame:
+        scores = namespace.read(STREAMED_SCORES).selectExpr("interaction_id AS conversation_id", "batch_id")
+        if batch_id is None:
+            scores = likely_matches(scores, finished.select("conversation_id"))
+        else:
+            scores = scores.where(f"batch_id = {batch_id}")
+        lacking = skew_join(finished, scores.distinct().hint("merge"), scores.columns, "left_anti")
+        return lacking.select(*finished.columns)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         finished = batch.where("conversation_id IS NOT NULL").selectExpr("*", f"{batch_id}L AS batch_id")
         namespace.overwrite_partitions(STREAMED_SCORES, scores_of(finished))
-        namespace.overwrite_partitions(WAITING_CALLS, unscored(finished, f"batch_id = {batch_id}"))
+        namespace.overwrite_partitions(WAITING_CALLS, unscored(finished, batch_id))
 
     # A late score is filed under its metadata's batch, so a batch that comes again replaces that too.
     waiting = namespace.read(WAITING_CALLS)

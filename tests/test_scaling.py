@@ -26,6 +26,7 @@ from convoqa.sources.folder import DataFolder
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.revisions import RevisedTables
 from convoqa.sources.tables import BRONZE, CLOSED_CALLS, GOLD, INTERACTIONS, LINES, RECORDINGS, REQUESTS, SCORECARD
+from convoqa.streaming.calls import score_finished_calls
 from tests.building import frame, recording, values
 from tests.fakes import answering
 
@@ -284,3 +285,12 @@ def test_an_upsert_sets_its_text_aside_compressed(spark, namespace):
     assert tables.upsert(calls.to(frame(spark, CLOSED_CALLS).schema)) == 500
     assert scratch_bytes() - before < 10**6
     assert values(tables.read(CLOSED_CALLS), *calls.columns) == values(calls)
+
+
+def test_scoring_a_large_batch_broadcasts_hashes_but_no_ids(spark, odd, rubrics, namespace, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "MAX_LISTED_KEYS", 1)
+    write = namespace.overwrite_partitions
+    monkeypatch.setattr(namespace, "overwrite_partitions", lambda table, rows: (rows.explain(), write(table, rows)))
+    scorer, rubric = answering(spark, {"scorecard": "{}"}), Rubric.load(rubrics, "transcript")
+    assert score_finished_calls(namespace, odd.stream(INTERACTIONS), odd.read(LINES), rubric, scorer).count()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"wanted_hash"}

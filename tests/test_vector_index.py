@@ -1,13 +1,15 @@
 """The inverted-file index against brute force."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from convoqa.operators.nearest_vectors import nearest_vectors
-from convoqa.operators.vector_index import VectorIndex
+from convoqa.operators.vector_index import VectorIndex, home_cells
 from convoqa.plans import indexing
 from convoqa.queries import search as queries
 from convoqa.sources import storage
@@ -184,3 +186,15 @@ def test_an_empty_index_finds_nothing(spark, empty_dir):
 
 def test_saved_searches_find_nearly_the_same_calls_through_cells(spark, sample_dir):
     assert recall(queries.approx_search_index(spark, sample_dir), queries.search_index(spark, sample_dir)) >= 0.9
+
+
+def test_filing_a_batch_takes_less_memory_than_the_batch_itself():
+    vectors = np.random.default_rng(0).normal(size=(10_000, 256)).astype(np.float32)
+    embeddings, centroids = pa.array(list(vectors)), np.eye(256)
+    tracemalloc.start()
+    try:
+        homes, (_, peak) = home_cells(embeddings, centroids), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert homes.field("cell").to_pylist() == vectors.argmax(axis=1).tolist()
+    assert peak < vectors.nbytes / 2

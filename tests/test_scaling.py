@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from convoqa.learning.name_tagger import described_lines
 from convoqa.models.backends import HostedBackend, ReplayBackend
 from convoqa.models.lexicon import Lexicon
 from convoqa.models.rubric import Rubric
@@ -294,3 +295,11 @@ def test_scoring_a_large_batch_broadcasts_hashes_but_no_ids(spark, odd, rubrics,
     scorer, rubric = answering(spark, {"scorecard": "{}"}), Rubric.load(rubrics, "transcript")
     assert score_finished_calls(namespace, odd.stream(INTERACTIONS), odd.read(LINES), rubric, scorer).count()
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"wanted_hash"}
+
+
+def test_the_list_alone_decides_the_words_that_open_a_turn(spark):
+    # The transcript is made up for the test.
+    texts = spark.createDataFrame([("[10:05] INTERNAL: Hello there\nADA: Bye",)], "text string")
+    lines = texts.selectExpr(described_lines("text", "array(named_struct('phrase', 'Ada'))")).first()[0]
+    described = [(line.certain, any(line.features)) for line in lines]
+    assert described == [([-1, -1, -1], False), ([0, 0], True), ([1], False), ([0], True)]

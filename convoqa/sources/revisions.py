@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoqa.functions.expressions import named
-from convoqa.operators.relational import counted_join, latest_per_key, likely_matches
+from convoqa.functions.expressions import literals, named
+from convoqa.operators.relational import counted_join, drop_unwanted, latest_per_key, likely_matches
 from convoqa.session import store
 from convoqa.sources.namespace import Namespace
 from convoqa.sources.tables import TEXT_COMPRESSION, Table
@@ -85,10 +85,13 @@ class RevisedTables:
             self.namespace.overwrite(history, self.namespace.read(history).where(F.col("revision") == revision))
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of one of the tables."""
-        for stored in (self._journal, _history(table)):
-            self.namespace.spark.catalog.refreshTable(self.namespace.sql_name(stored))
-        return self.namespace.spark.table(self.namespace.sql_name(table))
+        """The rows that one of the tables has now. Unlike its view, this finds the replaced ones from keys alone."""
+        journal, history = self.namespace.read(self._journal), self.namespace.read(_history(table))
+        # Naming the revisions keeps out an upsert that died midway, and one that begins before the rows are used.
+        revisions = journal.selectExpr("collect_set(revision)").first()[0]
+        finished = f"revision IN ({literals(revisions)})" if revisions else "false"
+        latest = journal.where(finished).groupBy(self.key).agg(*named(revision="max_by(revision, generation)"))
+        return drop_unwanted(history.where(finished), latest).select(*table.columns)
 
     def generations(self) -> DataFrame:
         """For each key, how often its rows have been written."""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from convoqa.functions.expressions import named
 from convoqa.functions.times import plausible_time
-from convoqa.operators.relational import likely_matches, match_keys, union_all
+from convoqa.operators.relational import drop_unwanted, sieve, union_all
 from convoqa.operators.stitching import CALL_KEY, METADATA
 from convoqa.session import store
 from convoqa.sources.namespace import Namespace
@@ -57,7 +57,7 @@ class CallFollower:
         """Settle the calls that are still open, because the input has ended. The stream must have stopped."""
         events = self._namespace.read(self._events)
         last_batch = events.selectExpr("coalesce(max(batch_id), 0)").first()[0]
-        self._settle_calls(events.where(self._is_open("spoken_second", last_batch)), "true")
+        self._settle_calls(self._is_open("spoken_second", last_batch), "true")
 
     def compact(self) -> None:
         """Merge the stored batches, in the order of the calls' ids, so that a late row reads only a little of them.
@@ -92,8 +92,7 @@ class CallFollower:
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._namespace.overwrite_partitions(self._events, batch.withColumn("batch_id", F.lit(batch_id)))
-        arrived = self._namespace.read(self._events).where(f"batch_id = {batch_id}")
-        self._settle_calls(arrived, f"({self._is_open('last_second', batch_id)}) IS NOT TRUE")
+        self._settle_calls(f"batch_id = {batch_id}", f"({self._is_open('last_second', batch_id)}) IS NOT TRUE")
 
     def _is_open(self, last_second: str, batch_id: int) -> str:
         """Whether Spark still holds a call after this batch, whose watermark stems from the batches before it."""
@@ -105,18 +104,21 @@ class CallFollower:
         watermark = self._latest_second - self._closing.delay_seconds
         return f"{last_second} >= {watermark - self._closing.silence_seconds}"
 
-    def _settle_calls(self, touched: DataFrame, is_due: str) -> None:
+    def _settle_calls(self, touches: str, is_due: str) -> None:
         """Which calls are due is worked out from ids and times. Text is then read from their batches alone."""
-        events = self._namespace.read(self._events).where("kind != 'silence'")
-        times = events.select("interaction_id", "spoken_second", "batch_id")
-        # Settling a closed call once more changes nothing.
-        calls = likely_matches(times, touched.select("interaction_id"))
-        seen = named(last_second="max(spoken_second)", batches="collect_set(batch_id)")
-        due = store(calls.groupBy("interaction_id").agg(*seen).where(is_due), "due")
+        events, has_content = self._namespace.read(self._events), "kind != 'silence'"
+        seen = named(
+            touched=f"bool_or({touches})",
+            last_second="max(spoken_second)",
+            batches=f"collect_set(batch_id) FILTER (WHERE {has_content})",
+        )
+        calls = sieve(events, events.where(touches).select("interaction_id")).groupBy("interaction_id").agg(*seen)
+        due = store(calls.where("touched").where(is_due).select("interaction_id", "batches"), "due", TEXT_COMPRESSION)
         holding = due.selectExpr("explode(batches) AS batch")
         batches = holding.selectExpr("array_join(collect_set(batch), ',')").first()[0]
         if batches:
-            rows = match_keys(events.where(f"batch_id IN ({batches})"), due.select("interaction_id"))
-            rows = store(rows, "events", TEXT_COMPRESSION)
+            ids = due.select("interaction_id")
+            candidates = sieve(events.where(f"{has_content} AND batch_id IN ({batches})"), ids)
+            rows = store(drop_unwanted(candidates, ids), "events", TEXT_COMPRESSION)
             metadata = rows.where("kind = 'metadata'").selectExpr("interaction_id AS conversation_id", *METADATA)
             self._settle(rows.where("kind = 'line'").select(*_LINE_COLUMNS), metadata)
